@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what the queries return, against which they are tested.
 
 Each file in ``sql/`` defines one table in the most direct way, with no thought for scale,
-and may read the input tables and the tables that other files define.
+and may read the input tables and the tables that other files define. A file that starts
+with ``-- In place of raw_listings: <table>`` runs, with all it builds on, over that table.
 """
 
 from __future__ import annotations
@@ -20,11 +21,21 @@ def available() -> dict[str, str]:
 
 def statement(name: str) -> str:
     """One self-contained statement for a table, with the tables that it builds on as a WITH clause."""
-    steps = ",\n".join(f"{table} AS MATERIALIZED (\n{available()[table]})" for table in _in_build_order(name))
-    return f"WITH {steps}\nSELECT * FROM {name}"
+    scrape = _other_scrape(name)
+    steps = {"raw_listings": statement(scrape)} if scrape else {}
+    steps |= _building_blocks(name)
+    clauses = ",\n".join(f"{table} AS MATERIALIZED (\n{sql}\n)" for table, sql in steps.items())
+    return f"WITH {clauses}\nSELECT * FROM {name}"
 
 
-def _in_build_order(name: str) -> list[str]:
-    read = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", available()[name])
-    earlier = (step for table in read if table in available() for step in _in_build_order(table))
-    return list(dict.fromkeys([*earlier, name]))
+def _other_scrape(name: str) -> str | None:
+    found = re.match(r"-- In place of raw_listings: (\w+)", available()[name])
+    return found and found[1]
+
+
+def _building_blocks(name: str) -> dict[str, str]:
+    blocks: dict[str, str] = {}
+    for table in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", available()[name]):
+        if table in available() and table not in blocks:
+            blocks |= {table: statement(table)} if _other_scrape(table) else _building_blocks(table)
+    return blocks | {name: available()[name]}
