@@ -111,7 +111,7 @@ class BoostingSettings:
     min_refit_rounds: int = 100
     max_fold_rounds: int = 160
     fold_learning_rate: float = 0.06
-    trees_per_pass: int = 20
+    trees_per_pass: int = 30
     seed: int = 42
 
 

@@ -36,6 +36,18 @@ def box_stats(frame: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     )
 
 
+def view_price_distribution(matches: DataFrame) -> DataFrame:
+    """A histogram of the asking price for the listings of each saved view."""
+    return histograms(matches, {"price": PRICE_BINS["price"]}, ["filter_id"]).drop("measure")
+
+
+def view_rate_boxes(matches: DataFrame) -> DataFrame:
+    """Boxes of the price per square metre by type for each saved view, without the view's own top 1%."""
+    caps = Lookup.of(summarize(matches, ["filter_id"], cap=Quantile("price_per_sqm", 0.99)))
+    shown = caps.join(matches, ["filter_id"], "inner").where("price_per_sqm <= cap")
+    return box_stats(shown, "price_per_sqm", ["filter_id", "property_type"])
+
+
 def rate_boxes(listings: DataFrame) -> DataFrame:
     """Boxes of the price per square metre: by type, by type without the top 1%, and by compound and type."""
     cap = only_row(summarize(listings, cap=Quantile("price_per_sqm", 0.99)))["cap"]

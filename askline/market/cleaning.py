@@ -14,7 +14,7 @@ from askline.config import DEFAULTS, CleaningRules
 from askline.functions import adverts as advert
 from askline.functions.sql import all_of, first_match, mapped, number, one_of, text
 from askline.functions.values import days_between, instant, label
-from askline.operators.frames import derive, project
+from askline.operators.frames import aggregate, derive, project
 from askline.schemas import ADVERT, FLAG_FEATURES, require_columns
 
 AREA_WAS_RECOVERED = "area_recovery_source IN ('title', 'description')"
@@ -103,6 +103,12 @@ def rejects(
     )
 
 
+def count_reasons(audit: DataFrame) -> DataFrame:
+    """The rejects of each rule that excluded any, and how many of them had their area recovered in vain."""
+    recovered = "count_if(area_sqm <> area_value)"
+    return aggregate(audit, ["exclusion_reason"], records="count(*)", recovered_area_rows=recovered)
+
+
 def accepted(screened: DataFrame, rules: CleaningRules = DEFAULTS.cleaning) -> DataFrame:
     """The adverts that fail no rule, with clean labels, model features and log targets."""
     labelled = derive(

@@ -15,6 +15,7 @@ import json
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar
 
 import numpy as np
@@ -58,32 +59,9 @@ class BoostedModel:
     trees: Trees
 
     @classmethod
-    def fit(
-        cls, train: DataFrame, settings: BoostingSettings = DEFAULTS.boosting, validation: DataFrame | None = None
-    ) -> BoostedModel:
-        """Fit ``max_rounds`` trees, or with ``validation`` rows those up to their lowest absolute error."""
-        exact_mean = f"try_divide(sum(bigint(rint(log_price * {_UNIT}))), count(*)) / {_UNIT}"
-        encoder, (records, mean) = together(
-            train.sparkSession,
-            lambda: LevelPremiums.fit(train),
-            lambda: only_row(aggregate(train, records="count(*)", mean=exact_mean)),
-        )
-        trees = Trees.blank(0, settings.max_depth)
-        if not records:
-            return cls(encoder, mean, trees)
-
-        def examples(rows: DataFrame, training: bool) -> DataFrame:
-            return project(encoder.with_inputs(rows, training), "source_order", "inputs", target=f"log_price - {number(mean)}")
-
-        rows = training_table(examples(train, training=True), records)
-        held_out = None if validation is None else pin(examples(validation, training=False))
-        while trees.rounds < settings.max_rounds:
-            trees = trees.then(_next_trees(rows, trees, settings))
-            if held_out is not None and trees.rounds >= min(settings.patience + 1, settings.max_rounds):
-                best, stalled = best_round(_error_curve(held_out, trees), settings.patience)
-                if stalled or trees.rounds == settings.max_rounds:
-                    return cls(encoder, mean, trees.first(best))
-        return cls(encoder, mean, trees)
+    def fit(cls, train: DataFrame, settings: BoostingSettings = DEFAULTS.boosting) -> BoostedModel:
+        """Fit ``max_rounds`` trees."""
+        return Booster(train, settings).model(settings.max_rounds)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         return self._predicted(rows).drop("inputs")
@@ -121,6 +99,53 @@ class BoostedModel:
         return cls(LevelPremiums(Lookup.stored(folder.read("premiums"))), saved["mean_log_price"], trees)
 
 
+class Booster:
+    """A boosted fit in progress. Earlier rounds never change, so it can be extended or cut at will."""
+
+    def __init__(self, train: DataFrame, settings: BoostingSettings = DEFAULTS.boosting) -> None:
+        self.settings, self.trees = settings, Trees.blank(0, settings.max_depth)
+        exact_mean = f"try_divide(sum(bigint(rint(log_price * {_UNIT}))), count(*)) / {_UNIT}"
+        self.encoder, (self.records, self.mean) = together(
+            train.sparkSession,
+            lambda: LevelPremiums.fit(train),
+            lambda: only_row(aggregate(train, records="count(*)", mean=exact_mean)),
+        )
+        self.rows = training_table(self._examples(train, training=True), self.records)
+
+    def model(self, rounds: int) -> BoostedModel:
+        """The model after so many rounds, or after ``max_rounds`` if that is fewer."""
+        while self._is_short_of(rounds):
+            self._advance()
+        return BoostedModel(self.encoder, self.mean, self.trees.first(rounds))
+
+    def stop_early(self, validation: DataFrame, followers: Sequence[Booster] = ()) -> list[BoostedModel]:
+        """This fit cut at its lowest absolute error on the validation rows, and then the ``followers``.
+
+        A follower gets as many rounds, and at least ``min_refit_rounds``. That number can
+        only rise during the search, so followers grow alongside it and no pass is wasted.
+        """
+        settings, best, stalled = self.settings, 1, False
+        held_out = pin(self._examples(validation, training=False))
+        while not stalled and self._is_short_of(settings.max_rounds):
+            behind = [other for other in followers if other._is_short_of(max(best, settings.min_refit_rounds))]
+            together(held_out.sparkSession, *(booster._advance for booster in (self, *behind)))
+            may_end = self.trees.rounds >= min(best + settings.patience, settings.max_rounds)
+            if may_end or len(behind) < len(followers):
+                best, stalled = best_round(_error_curve(held_out, self.trees), settings.patience)
+        refits = (partial(other.model, max(best, settings.min_refit_rounds)) for other in followers)
+        return [self.model(best), *together(held_out.sparkSession, *refits)]
+
+    def _examples(self, rows: DataFrame, training: bool) -> DataFrame:
+        encoded = self.encoder.with_inputs(rows, training)
+        return project(encoded, "source_order", "inputs", target=f"log_price - {number(self.mean)}")
+
+    def _is_short_of(self, rounds: int) -> bool:
+        return self.records > 0 and self.trees.rounds < min(rounds, self.settings.max_rounds)
+
+    def _advance(self) -> None:
+        self.trees = self.trees.then(_next_trees(self.rows, self.trees, self.settings))
+
+
 def best_round(errors: Sequence[float], patience: int) -> tuple[int, bool]:
     """The number of rounds with the lowest error, and whether ``patience`` more brought none lower."""
     best = 0
@@ -164,37 +189,46 @@ def _next_trees(rows: DataFrame, earlier: Trees, settings: BoostingSettings) ->
             **_SHAPE_OPTIONS,
         ).fit(residuals.select("label", array_to_vector("inputs").alias("features")))
         trees = tree_shapes(forest, settings.max_depth)
-        tallies = _leaf_tallies(residuals, trees)
+        leaf, other, total = _leaf_tallies(residuals, trees)
 
     values, width = trees.value.reshape(-1), trees.value.shape[1]
-    trees.cover.flat = tallies.diagonal()
+    trees.cover.put(leaf[other == leaf], total[other == leaf])
     for tree in range(trees.rounds):
-        own = tallies[tree * width : (tree + 1) * width]
-        left_over = own[:, -1] / _UNIT - np.einsum("ij,j", own[:, :-1], values)
+        own = slice(*np.searchsorted(leaf, [tree * width, (tree + 1) * width]))
+        # The residual sum counts as itself, and each shared row takes off what its earlier leaf added.
+        worth = np.append(-values, 1 / _UNIT)[other[own]]
+        left_over = np.bincount(leaf[own] % width, total[own] * worth, width)
         trees.value[tree] = settings.learning_rate * left_over / np.maximum(trees.cover[tree] + settings.leaf_penalty, 1)
     return trees
 
 
-def _leaf_tallies(residuals: DataFrame, trees: Trees) -> np.ndarray:
-    """A row for each leaf: the rows it shares with itself and each earlier leaf, then its residual sum."""
+def _leaf_tallies(residuals: DataFrame, trees: Trees) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted triples of a leaf, itself or an earlier leaf, and the number of rows that they share.
+
+    Leaves are numbered through all trees; one past the last stands for the leaf's residual
+    sum. The settings bound the number of triples, whatever the number of rows.
+    """
     leaves, width = trees.value.size, trees.value.shape[1]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((trees.rounds, width, leaves + 1), np.int64)
-        for batch in batches:
-            places = list(trees.leaves(as_matrix(batch["inputs"])))
-            for tree, leaf in enumerate(places):
-                totals[tree, :, -1] += np.bincount(leaf, batch["label"].to_numpy(), width).astype(np.int64)
-                for other in range(tree + 1):
-                    shared = np.bincount(leaf * width + places[other], minlength=width * width)
-                    totals[tree, :, other * width : (other + 1) * width] += shared.reshape(width, width)
-        cells = np.flatnonzero(totals)
-        yield pa.record_batch({"cell": cells, "total": totals.take(cells)})
-
-    summed = aggregate(residuals.mapInArrow(tally, "cell bigint, total bigint"), ["cell"], total="sum(total)").toArrow()
-    tallies = np.zeros((leaves, leaves + 1))
-    tallies.put(summed["cell"].to_numpy(), summed["total"].to_numpy())
-    return tallies
+        rows = list(batches)
+        if not rows:
+            return
+        table = pa.Table.from_batches(rows)
+        places = list(trees.leaves(as_matrix(table["inputs"])))
+        for tree, place in enumerate(places):
+            shared = [np.bincount(place * width + other, minlength=width**2) for other in places[: tree + 1]]
+            counts = np.concatenate(shared)
+            found = np.flatnonzero(counts > 0)
+            earlier, own, theirs = np.unravel_index(found, (tree + 1, width, width))
+            leaf = tree * width + np.append(own, np.arange(width))
+            other = np.append(earlier * width + theirs, np.full(width, leaves))
+            sums = np.bincount(place, table["label"].to_numpy(), width).astype(np.int64)
+            yield pa.record_batch({"cell": leaf * (leaves + 1) + other, "total": np.append(counts[found], sums)})
+
+    tallies = residuals.mapInArrow(tally, "cell bigint, total bigint")
+    summed = aggregate(tallies, ["cell"], total="sum(total)").toArrow().sort_by("cell")
+    return *np.divmod(summed["cell"].to_numpy(), leaves + 1), summed["total"].to_numpy()
 
 
 def _error_curve(rows: DataFrame, trees: Trees) -> list[int]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from askline.config import DEFAULTS
 from askline.functions.sql import array, number, text
-from askline.operators.frames import aggregate, derive, fan_out, only_row, project, row_count
+from askline.operators.frames import aggregate, derive, fan_out, only_row, project
 from askline.operators.lookup import Lookup
 from askline.operators.quantiles import Quantile, median, summarize
 from askline.operators.ranking import Tally, running_totals
@@ -23,7 +23,7 @@ from askline.sources.workspace import pin
 
 LEVEL = ["feature", "level_name"]
 
-_MIN_TRAINING_TASK_ROWS = 4_000
+_MIN_TRAINING_TASK_ROWS = 2_000
 # Targets are summed as whole multiples of 1 / _UNIT, so the order of summation cannot matter.
 _UNIT = 2**20
 _FOLDS = 5

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
-from dataclasses import astuple, dataclass, replace
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +13,7 @@ from askline.config import DEFAULTS, BoostingSettings, ConfidenceRules
 from askline.functions.pricing import difference, pricing_status
 from askline.functions.sql import number
 from askline.models.baseline import MedianBaseline
-from askline.models.boosting import BoostedModel
+from askline.models.boosting import BoostedModel, Booster
 from askline.models.profile import TrainingProfile
 from askline.models.split import IS_TRAIN, IS_TRAIN_OR_VALIDATION, IS_VALIDATION
 from askline.operators.frames import derive, local_table, only_row
@@ -21,6 +23,7 @@ from askline.session import together
 from askline.sources.tables import Outputs
 
 Predictor = MedianBaseline | BoostedModel
+Refit = tuple[DataFrame, BoostingSettings]
 PREDICTORS = {predictor.kind: predictor for predictor in (BoostedModel, MedianBaseline)}
 
 FAIR_PRICE_COLUMNS = (
@@ -84,17 +87,18 @@ class FairPriceModel:
         return cls(*together(split.sparkSession, *steps))
 
     @classmethod
-    def fit_boosted(
-        cls, split: DataFrame, settings: BoostingSettings = DEFAULTS.boosting, stopped: BoostedModel | None = None
-    ) -> FairPriceModel:
-        """Fit the boosted model. ``stopped`` is the result of ``stop_early``, if that is at hand."""
-        stopped = stopped or stop_early(split, settings)
+    def fit_boosted(cls, split: DataFrame, settings: BoostingSettings = DEFAULTS.boosting) -> FairPriceModel:
+        """Fit the boosted model on listings that have a ``data_split``."""
+        return cls.around(*boost(split, settings, [(split.where(IS_TRAIN_OR_VALIDATION), settings)]), split)
+
+    @classmethod
+    def around(cls, before_refit: Predictor, final: Predictor, split: DataFrame) -> FairPriceModel:
+        """Complete a fitted predictor with the range of its train-only version and with its profile."""
         steps = (
-            lambda: refit(split, stopped, settings),
-            lambda: Calibration.measure(stopped.predict(split.where(IS_VALIDATION))),
+            lambda: Calibration.measure(before_refit.predict(split.where(IS_VALIDATION))),
             lambda: TrainingProfile.fit(split.where(IS_TRAIN_OR_VALIDATION)),
         )
-        return cls(*together(split.sparkSession, *steps))
+        return cls(final, *together(split.sparkSession, *steps))
 
     def price(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_log_price`` and the ``FAIR_PRICE_COLUMNS``."""
@@ -143,16 +147,18 @@ def calibrate_baseline(split: DataFrame) -> Calibration:
     return Calibration.measure(MedianBaseline.fit(split.where(IS_TRAIN)).predict(split.where(IS_VALIDATION)))
 
 
-def stop_early(split: DataFrame, settings: BoostingSettings = DEFAULTS.boosting) -> BoostedModel:
-    """The boosted model of the train rows, cut at the round that suits the validation rows best."""
-    return BoostedModel.fit(split.where(IS_TRAIN), settings, validation=split.where(IS_VALIDATION))
-
+def boost(
+    split: DataFrame, settings: BoostingSettings = DEFAULTS.boosting, refits: Sequence[Refit] = ()
+) -> list[BoostedModel]:
+    """The boosted model of the train rows, stopped early on the validation rows, and then the ``refits``.
 
-def refit(split: DataFrame, stopped: BoostedModel, settings: BoostingSettings = DEFAULTS.boosting) -> BoostedModel:
-    """The final boosted model: as long as ``stopped``, but fitted on the train and validation rows."""
-    final = replace(settings, max_rounds=refit_rounds(stopped, settings))
-    return BoostedModel.fit(split.where(IS_TRAIN_OR_VALIDATION), final)
+    A refit learns from its own rows with its own settings, for as many rounds as proved best.
+    """
+    fits = [(split.where(IS_TRAIN), settings), *refits]
+    first, *followers = together(split.sparkSession, *(partial(Booster, *fit) for fit in fits))
+    return first.stop_early(split.where(IS_VALIDATION), followers)
 
 
-def refit_rounds(stopped: BoostedModel, settings: BoostingSettings) -> int:
-    return max(stopped.trees.rounds, settings.min_refit_rounds)
+def final_boosted_model(split: DataFrame, settings: BoostingSettings = DEFAULTS.boosting) -> BoostedModel:
+    """The predictor of ``FairPriceModel.fit_boosted``, without its range and profile."""
+    return boost(split, settings, [(split.where(IS_TRAIN_OR_VALIDATION), settings)])[1]

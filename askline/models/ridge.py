@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from askline.config import DEFAULTS, RidgeSettings
 from askline.functions.sql import number
 from askline.models.encoding import Preprocessor, training_table
 from askline.operators.frames import aggregate, derive, only_row
+from askline.session import together
 
 # MLlib solves the normal equations up to 4,096 inputs; these govern L-BFGS beyond that.
 _MAX_ITERATIONS = 2_000
@@ -35,28 +36,35 @@ class RidgeModel:
     @classmethod
     def fit(cls, train: DataFrame, settings: RidgeSettings = DEFAULTS.ridge) -> RidgeModel:
         preprocessor = Preprocessor.fit(train, settings.min_level_rows)
-        indicators = dict(sorted(preprocessor.codes.indicator_counts().items()))
-        target = only_row(aggregate(train, records="count(*)", mean="avg(log_price)", spread="stddev_pop(log_price)"))
-        if not target["spread"]:
-            return cls(preprocessor, indicators, target["mean"], None)
+        varies = {name: f"min({value}) < max({value})" for name, value in preprocessor.scaler.scaled().items()}
+        target = {"records": "count(*)", "mean": "avg(log_price)", "spread": "stddev_pop(log_price)"}
+        found, counts = together(
+            train.sparkSession,
+            lambda: only_row(aggregate(train, **target, **varies)),
+            preprocessor.codes.indicator_counts,
+        )
+        # A constant input earns no weight, and would make MLlib's normal equations singular.
+        indicators = {name: count for name, count in sorted(counts.items()) if count > 1}
+        hot = [f"_hot_{name}" for name in indicators]
+        columns = [*(f"_scaled_{name}" for name in varies if found[name]), *hot]
+        if not (found["spread"] and columns):
+            return cls(preprocessor, indicators, found["mean"], None)
 
         inputs = _with_inputs(train, preprocessor, indicators)
-        hot = [f"_hot_{name}" for name in indicators]
-        encoder = OneHotEncoder(inputCols=[f"_index_{name}" for name in indicators], outputCols=hot).fit(inputs)
-        scaled = [f"_scaled_{name}" for name in preprocessor.scaler.centres]
-        assembler = VectorAssembler(inputCols=[*scaled, *hot], outputCol="_features")
-        vectors = assembler.transform(encoder.transform(inputs)).selectExpr("source_order", "log_price", "_features")
+        encoders = [OneHotEncoder(inputCols=[f"_index_{name}" for name in indicators], outputCols=hot)] if hot else []
+        vectorizer = Pipeline(stages=[*encoders, VectorAssembler(inputCols=columns, outputCol="_features")]).fit(inputs)
+        vectors = vectorizer.transform(inputs).selectExpr("source_order", "log_price", "_features")
         regression = LinearRegression(
             featuresCol="_features",
             labelCol="log_price",
             predictionCol="predicted_log_price",
             # MLlib averages the errors and penalises on a standardised target.
-            regParam=settings.penalty * target["spread"] / target["records"],
+            regParam=settings.penalty * found["spread"] / found["records"],
             standardization=False,
             maxIter=_MAX_ITERATIONS,
             tol=_TOLERANCE,
-        ).fit(training_table(vectors, target["records"]))
-        return cls(preprocessor, indicators, target["mean"], PipelineModel([encoder, assembler, regression]))
+        ).fit(training_table(vectors, found["records"]))
+        return cls(preprocessor, indicators, found["mean"], PipelineModel([vectorizer, regression]))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         if self.stages is None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
@@ -15,7 +15,7 @@ from askline.functions.sql import mapped, number, text
 from askline.models.baseline import MedianBaseline
 from askline.models.boosting import BoostedModel
 from askline.models.evaluation import accuracy
-from askline.models.fair_price import refit_rounds, stop_early
+from askline.models.fair_price import Refit, boost
 from askline.models.forest import ForestModel
 from askline.models.ridge import RidgeModel
 from askline.models.split import IS_TRAIN, IS_TRAIN_OR_VALIDATION, IS_VALIDATION, deal_folds
@@ -29,9 +29,11 @@ CANDIDATES: dict[str, Callable[[DataFrame, Settings], Any]] = {
     "baseline": lambda split, settings: MedianBaseline.fit(split.where(IS_TRAIN)),
     "ridge": lambda split, settings: RidgeModel.fit(split.where(IS_TRAIN), settings.ridge),
     "forest": lambda split, settings: ForestModel.fit(split.where(IS_TRAIN), settings.forest),
-    "boosted": lambda split, settings: stop_early(split, settings.boosting),
+    "boosted": lambda split, settings: boost(split, settings.boosting)[0],
 }
 
+_FOLDS = (1, 2)
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -50,10 +52,15 @@ class Trial:
     def run(cls, name: str, split: DataFrame, settings: Settings = DEFAULTS) -> Trial:
         started = time.perf_counter()
         model = CANDIDATES[name](split, settings)
-        fitted = time.perf_counter()
+        return cls.of(name, model, split, time.perf_counter() - started)
+
+    @classmethod
+    def of(cls, name: str, model: Any, split: DataFrame, fit_seconds: float) -> Trial:
+        """The trial of a model that is already fitted."""
+        started = time.perf_counter()
         predicted = model.predict(split.where(IS_VALIDATION))
         predictions = pin(predicted.selectExpr("source_order", "price_egp", "log_price", "predicted_log_price"))
-        return cls(name, model, predictions, fitted - started, time.perf_counter() - fitted)
+        return cls(name, model, predictions, fit_seconds, time.perf_counter() - started)
 
 
 def compare(trials: list[Trial]) -> DataFrame:
@@ -67,27 +74,33 @@ def compare(trials: list[Trial]) -> DataFrame:
     return number_rows(timed, ["mae_egp", "model"], at_most=len(trials))
 
 
-def cross_validate(split: DataFrame, stopped: BoostedModel, settings: BoostingSettings = DEFAULTS.boosting) -> DataFrame:
-    """Errors of the baseline and the boosted model on two folds that share no compound.
+class CrossValidation:
+    """Two folds of the train and validation rows that share no compound.
 
-    Each fold is predicted by models that learned everything, encodings included, from the
-    other. ``stopped`` sets the number of rounds. Fewer than two groups give no rows.
+    Each fold is predicted by models that learned everything, encodings included, from the other.
     """
-    known = split.where(IS_TRAIN_OR_VALIDATION)
-    folds = Lookup.of(deal_folds(known).drop("listings"))
-    dealt = folds.join(known, ["split_group"], "inner")
-    if folds.frame.where("fold = 2").isEmpty():
-        dealt = dealt.limit(0)
-    rounds = min(refit_rounds(stopped, settings), settings.max_fold_rounds)
-
-    def predict_fold(kind: str, fold: int) -> DataFrame:
-        others = dealt.where(f"fold <> {fold}")
-        boosting = replace(settings, max_rounds=rounds, learning_rate=settings.fold_learning_rate, seed=settings.seed + fold)
-        model = BoostedModel.fit(others, boosting) if kind == BoostedModel.kind else MedianBaseline.fit(others)
-        return pin(_priced(model.predict(dealt.where(f"fold = {fold}")), kind, "fold"))
-
-    fits = (partial(predict_fold, kind, fold) for kind in (MedianBaseline.kind, BoostedModel.kind) for fold in (1, 2))
-    return accuracy(union(together(split.sparkSession, *fits)), ["model", "fold"])
+
+    def __init__(self, split: DataFrame) -> None:
+        known = split.where(IS_TRAIN_OR_VALIDATION)
+        folds = Lookup.of(deal_folds(known).drop("listings"))
+        self.dealt = folds.join(known, ["split_group"], "inner")
+        if folds.frame.where("fold = 2").isEmpty():
+            self.dealt = self.dealt.limit(0)
+
+    def refits(self, settings: BoostingSettings = DEFAULTS.boosting) -> list[Refit]:
+        """What ``boost`` must fit to predict each fold."""
+        shorter = replace(settings, max_rounds=settings.max_fold_rounds, learning_rate=settings.fold_learning_rate)
+        return [(self.dealt.where(f"fold <> {fold}"), replace(shorter, seed=settings.seed + fold)) for fold in _FOLDS]
+
+    def errors(self, boosted: Sequence[BoostedModel]) -> DataFrame:
+        """Errors of the baseline and of the fitted ``refits`` on each fold; no rows under two groups."""
+
+        def predict_fold(fold: int, model: BoostedModel) -> DataFrame:
+            baseline, rows = MedianBaseline.fit(self.dealt.where(f"fold <> {fold}")), self.dealt.where(f"fold = {fold}")
+            return pin(union(_priced(each.predict(rows), each.kind, "fold") for each in (baseline, model)))
+
+        folds = together(self.dealt.sparkSession, *(partial(predict_fold, *fit) for fit in zip(_FOLDS, boosted)))
+        return accuracy(union(folds), ["model", "fold"])
 
 
 def _priced(predictions: DataFrame, model: str, *kept: str) -> DataFrame:

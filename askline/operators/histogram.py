@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from askline.functions.sql import number, text
-from askline.operators.frames import aggregate, derive, fan_out, local_table, only_row, union
-
-_BINS_SCHEMA = "measure string, bin_no int, bin_low double, bin_high double, listings bigint"
+from askline.functions.sql import text
+from askline.operators.frames import aggregate, derive, fan_out, project, union
+from askline.operators.lookup import Lookup
 
 
 class Binning(NamedTuple):
@@ -18,34 +17,32 @@ class Binning(NamedTuple):
     bins: int
 
 
-def histograms(frame: DataFrame, measures: Mapping[str, Binning]) -> DataFrame:
-    """Count each measure in bins from its smallest to its largest value, in two scans for all.
+def histograms(frame: DataFrame, measures: Mapping[str, Binning], by: Sequence[str] = ()) -> DataFrame:
+    """Count each group's measures in bins from the smallest to the largest value, in two scans for all.
 
     Empty bins are listed and the last bin is closed. A constant measure gets a range of
     width 1 around its value; a measure without values gets no rows.
     """
-    extremes = only_row(
-        aggregate(frame, **{name: f"array(min({value}), max({value}))" for name, (value, _) in measures.items()})
+    series = [*by, "measure"]
+    variants = ({"measure": text(name), "bins": str(bins), "x": value} for name, (value, bins) in measures.items())
+    values = fan_out(frame, by, variants).where("x IS NOT NULL")
+    margin = "IF(min(x) = max(x), 0.5D, 0D)"
+    spans = Lookup.of(aggregate(values, [*series, "bins"], low=f"min(x) - {margin}", high=f"max(x) + {margin}"))
+    outline = project(
+        derive(spans.frame, bin_no="explode(sequence(0, bins - 1))"),
+        *(*series, "bin_no"),
+        bin_low="low + (high - low) * bin_no / bins",
+        bin_high="IF(bin_no = bins - 1, high, low + (high - low) * (bin_no + 1) / bins)",
+    )
+    placed = project(
+        spans.join(values.drop("bins"), series, "inner"),
+        *series,
+        bin_no="least(int(floor(bins * (x - low) / (high - low))), bins - 1)",
     )
-    empty_bins, placements = [], []
-    for name, (value, bins) in measures.items():
-        low, high = extremes[name]
-        if low is None:
-            continue
-        if low == high:
-            low, high = low - 0.5, high + 0.5
-        edges = [*(low + (high - low) * step / bins for step in range(bins)), high]
-        empty_bins += [(name, step, edges[step], edges[step + 1], 0) for step in range(bins)]
-        place = f"CAST(floor({bins} * ({value} - {number(low)}) / {number(high - low)}) AS INT)"
-        placements.append({"measure": text(name), "bin_no": f"IF({place} >= {bins}, {bins - 1}, {place})"})
-    outline = local_table(frame.sparkSession, empty_bins, _BINS_SCHEMA)
-    if not placements:
-        return outline
-    placed = derive(fan_out(frame, [], placements).where("bin_no IS NOT NULL"), listings="1L")
     return aggregate(
         union([outline, placed]),
-        ["measure", "bin_no"],
+        [*series, "bin_no"],
         bin_low="max(bin_low)",
         bin_high="max(bin_high)",
-        listings="sum(listings)",
+        listings="count(*) - 1",
     )

@@ -7,9 +7,9 @@ import json
 from pyspark.sql import DataFrame
 
 from askline.config import DEFAULTS, CleaningRules, Settings
-from askline.market.cleaning import AREA_WAS_RECOVERED, accepted, rejects, screen
+from askline.market.cleaning import AREA_WAS_RECOVERED, accepted, count_reasons, rejects, screen
 from askline.market.tiers import PRICE_CELL, rank_towns, tier_table
-from askline.operators.frames import aggregate, derive, local_table, only_row, row_count
+from askline.operators.frames import aggregate, derive, only_row, row_count
 from askline.operators.lookup import Lookup
 from askline.reposts.exact import kept_adverts, mark_reposts, removal_audit
 from askline.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
@@ -72,11 +72,9 @@ def prepare_listings(adverts: DataFrame, outputs: Outputs, settings: Settings =
 
     def publish_audit() -> tuple[int, int]:
         audit = outputs.write("exclusion_audit", rejects(screened, rules))
-        # One row per rule.
-        reasons = aggregate(audit, ["exclusion_reason"], records="count(*)", recovered="count_if(area_sqm <> area_value)").collect()
-        summary = local_table(spark, reasons, "reason string, records bigint")
-        outputs.write_csv("exclusion_summary", summary, ["records DESC", "reason"])
-        return sum(row["records"] for row in reasons), sum(row["recovered"] for row in reasons)
+        reasons = outputs.write_summary("exclusion_summary", count_reasons(audit), ["records DESC", "exclusion_reason"])
+        per_rule = reasons.collect()
+        return sum(row["records"] for row in per_rule), sum(row["recovered_area_rows"] for row in per_rule)
 
     def publish_listings() -> DataFrame:
         listings = stage(accepted(screened, rules).selectExpr(*ANALYTICAL_COLUMNS, *_ALSO_STORED))

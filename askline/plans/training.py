@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,9 @@ from askline.market.marts import holdout_predictions
 from askline.models.boosting import BoostedModel
 from askline.models.evaluation import SLICE_DIMENSIONS, accuracy, errors_by_slice
 from askline.models.explain import contribution_rows, explain, mean_contributions, rank_features
-from askline.models.fair_price import FairPriceModel
-from askline.models.selection import CANDIDATES, Trial, compare, cross_validate
-from askline.models.split import IS_TEST
+from askline.models.fair_price import FairPriceModel, boost
+from askline.models.selection import CANDIDATES, CrossValidation, Trial, compare
+from askline.models.split import IS_TEST, IS_TRAIN_OR_VALIDATION
 from askline.schemas import FEATURES
 from askline.session import together
 from askline.sources.tables import Outputs
@@ -24,17 +25,21 @@ def train_with_benchmarks(split: DataFrame, outputs: Outputs, settings: Settings
     """Fit the boosted model, and publish ``model_comparison`` and ``cross_validation`` on the way."""
     spark = outputs.spark
 
-    def boost() -> tuple[Trial, FairPriceModel]:
-        trial = Trial.run(BoostedModel.kind, split, settings)
-        model, _ = together(
+    def train() -> tuple[Trial, FairPriceModel]:
+        folds = CrossValidation(split)
+        refits = [(split.where(IS_TRAIN_OR_VALIDATION), settings.boosting), *folds.refits(settings.boosting)]
+        started = time.perf_counter()
+        stopped, final, *per_fold = boost(split, settings.boosting, refits)
+        trial, model, _ = together(
             spark,
-            lambda: FairPriceModel.fit_boosted(split, settings.boosting, stopped=trial.model),
-            lambda: publish_cross_validation(split, trial.model, outputs, settings),
+            partial(Trial.of, BoostedModel.kind, stopped, split, time.perf_counter() - started),
+            lambda: FairPriceModel.around(stopped, final, split),
+            lambda: publish_cross_validation(folds.errors(per_fold), outputs),
         )
         return trial, model
 
     benchmarks = (partial(Trial.run, name, split, settings) for name in CANDIDATES if name != BoostedModel.kind)
-    (boosted, model), *others = together(spark, boost, *benchmarks)
+    (boosted, model), *others = together(spark, train, *benchmarks)
     publish_comparison([*others, boosted], outputs)
     return model
 
@@ -43,8 +48,8 @@ def publish_comparison(trials: list[Trial], outputs: Outputs) -> DataFrame:
     return outputs.write_summary("model_comparison", compare(trials), ["list_rank"])
 
 
-def publish_cross_validation(split: DataFrame, stopped: BoostedModel, outputs: Outputs, settings: Settings = DEFAULTS) -> DataFrame:
-    return outputs.write_summary("cross_validation", cross_validate(split, stopped, settings.boosting), ["fold", "model"])
+def publish_cross_validation(errors: DataFrame, outputs: Outputs) -> DataFrame:
+    return outputs.write_summary("cross_validation", errors, ["fold", "model"])
 
 
 def publish_error_slices(priced: DataFrame, outputs: Outputs) -> DataFrame:

@@ -43,6 +43,11 @@ def exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.new_outputs(spark, "cleaning").write("exclusion_audit", audit)
 
 
+def exclusion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the adverts that each cleaning rule excludes, to show which rules matter."""
+    return cleaning.count_reasons(cleaning.rejects(cleaning.screen(inputs.scrape(spark, data_dir))))
+
+
 def clean_sale_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the market: plausible residential sales with clean labels, repaired areas and numeric room counts."""
     return inputs.listings(spark, data_dir).selectExpr(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askline.market import views
+from askline.market import charts, views
 from askline.market.marts import opportunities
 from askline.market.tiers import PRICE_CELL, assign_tiers, tier_table
 from askline.models.profile import TrainingProfile
@@ -25,6 +25,16 @@ def filtered_market_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.view_figures(*_bounded_views_and_tiers(spark, data_dir, listings))
 
 
+def filtered_price_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bin the asking prices of the listings that pass each saved view."""
+    return charts.view_price_distribution(_view_matches(spark, data_dir))
+
+
+def filtered_price_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give quartiles and whiskers of the price per square metre by type, for the listings of each saved view."""
+    return charts.view_rate_boxes(_view_matches(spark, data_dir))
+
+
 def filtered_dearest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 200 dearest listings of every saved view."""
     listings = inputs.market(spark, data_dir, *PRICE_CELL, *inputs.BASELINE_COLUMNS, "split_group", "log_price", "title")
@@ -68,6 +78,11 @@ def ranked_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _view_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    listings = inputs.market(spark, data_dir, *PRICE_CELL, "price_egp", "area_sqm")
+    return views.matching_listings(*_bounded_views_and_tiers(spark, data_dir, listings))
+
+
 def _bounded_views_and_tiers(spark: SparkSession, data_dir: str, listings: DataFrame) -> list[DataFrame]:
     saved = inputs.saved_views(spark, data_dir)
     return together(spark, lambda: views.with_default_bounds(saved, listings), lambda: assign_tiers(listings))

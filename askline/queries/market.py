@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from askline.market import charts, summaries
+from askline.market.marts import in_dollars
 from askline.operators.ranking import sample_rows
 from askline.plans import publishing
 from askline.queries import inputs
@@ -33,6 +34,11 @@ def location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.by_location(inputs.market(spark, data_dir, *_PLACED))
 
 
+def busiest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the 100 busiest rows of the location summary in US dollars, for the dashboard's location table."""
+    return in_dollars(location_summary(spark, data_dir).where("list_rank <= 100"))
+
+
 def submarket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise volume and prices for every submarket or compound within its town."""
     return summaries.by_submarket(inputs.market(spark, data_dir, "town", "submarket_or_compound", *_PRICED))

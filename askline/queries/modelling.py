@@ -11,9 +11,9 @@ from askline.market.tiers import PRICE_CELL, tier_table
 from askline.models import explain
 from askline.models.baseline import MedianBaseline
 from askline.models.encoding import CategoryCodes, RobustScaler
-from askline.models.fair_price import refit, stop_early
+from askline.models.fair_price import boost, final_boosted_model
 from askline.models.profile import TrainingProfile
-from askline.models.selection import CANDIDATES, Trial
+from askline.models.selection import CANDIDATES, CrossValidation, Trial
 from askline.models.split import IS_TEST, IS_TRAIN, IS_TRAIN_OR_VALIDATION, IS_VALIDATION, deal_folds
 from askline.operators.frames import derive, project
 from askline.plans import training
@@ -74,7 +74,7 @@ def forest_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit boosted trees on the train rows with early stopping, and predict the validation rows."""
     split = _learning_rows(spark, data_dir)
-    model = stop_early(split)
+    (model,) = boost(split)
     return project(model.predict(split.where(IS_VALIDATION)), *_PREDICTION, best_rounds=str(model.trees.rounds))
 
 
@@ -88,7 +88,9 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def grouped_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how stable the baseline and the boosted model are across two folds that share no compound."""
     split = _learning_rows(spark, data_dir)
-    return training.publish_cross_validation(split, stop_early(split), inputs.new_outputs(spark, "model"))
+    folds = CrossValidation(split)
+    _, *per_fold = boost(split, refits=folds.refits())
+    return training.publish_cross_validation(folds.errors(per_fold), inputs.new_outputs(spark, "model"))
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +108,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the features by how much the final boosted model relies on them."""
-    split = _learning_rows(spark, data_dir)
-    return explain.rank_features(spark, refit(split, stop_early(split)))
+    return explain.rank_features(spark, final_boosted_model(_learning_rows(spark, data_dir)))
 
 
 def explain_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,4 +131,4 @@ def _validation_predictions(candidate: str, split: DataFrame) -> DataFrame:
 
 def _explained_test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     split = _learning_rows(spark, data_dir)
-    return explain.explain(refit(split, stop_early(split)), split.where(IS_TEST), "source_order")
+    return explain.explain(final_boosted_model(split), split.where(IS_TEST), "source_order")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from askline.functions.values import instant
 from askline.market.marts import in_dollars
 from askline.plans import decisions, refresh
-from askline.plans.market_run import output_totals, run_market
+from askline.plans.assurance import check_run, output_totals
+from askline.plans.market_run import run_market
 from askline.queries import inputs
 from askline.session import together
 from askline.sources.workspace import new_folder, stage
@@ -45,6 +46,12 @@ def market_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return output_totals(run())
 
 
+def market_run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a baseline run, then check its tables against each other before anyone relies on them."""
+    scrape = inputs.scrape(spark, data_dir)
+    return check_run(scrape, run_market(scrape, new_folder(spark, "run"), model="baseline"))
+
+
 def published_mart_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a baseline run in EGP, then present its mart, opportunities and locations in US dollars."""
     published = run_market(inputs.scrape(spark, data_dir), new_folder(spark, "run"), model="baseline")

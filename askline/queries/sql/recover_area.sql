@@ -4,10 +4,12 @@ WITH fields AS (
     FROM raw_listings WHERE area_value <= 20
 ), mentions AS (
     SELECT source_order, field, [
-        [figure FOR figure IN regexp_extract_all(body,
-            '(?i)(\p{Nd}+(?:\.\p{Nd}+)?)[\s\v\x85\pZ]*(?:' || unit || ')(?:$|[^\pL\pN_])', 1)
-            IF length(split_part(figure, '.', 1)) BETWEEN 2 AND 4]
-        FOR unit IN ['m²|m2|sq\.?[\s\v\x85\pZ]*m|meters?|metres?|متر(?:[\s\v\x85\pZ]*مربع)?', 'm']
+        [figure FOR figure IN matches IF length(split_part(figure, '.', 1)) BETWEEN 2 AND 4]
+        FOR matches IN [
+            regexp_extract_all(body, '(?i)(\p{Nd}+(?:\.\p{Nd}+)?)[\s\v\x85\pZ]*'
+                || '(?:m²|m2|sq\.?[\s\v\x85\pZ]*m|meters?|metres?|متر(?:[\s\v\x85\pZ]*مربع)?)(?:$|[^\pL\pN_])', 1),
+            regexp_extract_all(body, '(?i)(\p{Nd}+(?:\.\p{Nd}+)?)[\s\v\x85\pZ]*m(?:$|[^\pL\pN_])', 1)
+        ]
     ] AS figures
     FROM fields
 ), found AS (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askline.market.tiers import assign_tiers
 from askline.models.explain import explain, largest_contributions
-from askline.models.fair_price import FairPriceModel, refit, stop_early
+from askline.models.fair_price import FairPriceModel, final_boosted_model
 from askline.models.profile import TrainingProfile
 from askline.models.split import IS_TRAIN_OR_VALIDATION, assign_split
 from askline.plans.valuations import export_report, value_subjects
@@ -86,8 +86,7 @@ def value_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the eight features that move the boosted estimate of each subject most."""
     listings = _market(spark, data_dir, *_FITTED, *inputs.LEARNING_COLUMNS)
-    split = assign_split(listings)
-    facts, model = together(spark, lambda: MarketFacts(listings), lambda: refit(split, stop_early(split)))
+    facts, model = together(spark, lambda: MarketFacts(listings), lambda: final_boosted_model(assign_split(listings)))
     return largest_contributions(explain(model, subjects.complete(inputs.subjects(spark, data_dir), facts), "subject_id"))
 
 
