@@ -38,7 +38,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     checks = check_run(_read_scrape(spark, options), published).collect()
     for check in checks:
-        print(f"{'ok    ' if check.passed else 'FAILED'} {check.check_name} ({check.failures:,} of {check.checked:,} fail)")
+        verdict = "ok" if check.passed else "FAILED"
+        print(f"{verdict:6} {check.check_name} ({check.failures:,} of {check.checked:,} fail)")
     return 0 if all(check.passed for check in checks) else 1
 
 

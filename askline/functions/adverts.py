@@ -86,7 +86,7 @@ def room_count(value: str, zero_words: tuple[str, ...]) -> str:
 
 def amenity_count(value: str) -> str:
     """The number of non-blank items in a pipe-separated list."""
-    return rf"coalesce(regexp_count({value}, r'(?U)[^|\s][^|]*'), 0)"
+    return rf"coalesce(array_size(filter(split({value}, r'\|'), item -> item RLIKE r'(?U)\S')), 0)"
 
 
 def room_densities() -> dict[str, str]:

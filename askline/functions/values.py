@@ -33,7 +33,7 @@ def label(value: str) -> str:
 def present(column: str, sql_type: str) -> str:
     """The value, or null where it is missing: NaN and empty text are missing too."""
     if sql_type == "string":
-        return f"nullif({column}, '')"
+        return f"IF({column} = '', NULL, {column})"
     # Adding zero turns -0.0 into 0.0, so that equal numbers also print and hash alike.
     return f"(nanvl({column}, NULL) + 0D)" if sql_type == "double" else column
 

@@ -56,7 +56,9 @@ def describe(listings: DataFrame, measures: Sequence[str] = DESCRIBED_MEASURES)
         }
 
     wide = summarize(listings, **{f"{m}_{name}": value for m in measures for name, value in statistics(m).items()})
-    return fan_out(wide, [], ({"measure": text(m), **{name: f"{m}_{name}" for name in statistics(m)}} for m in measures))
+    return fan_out(
+        wide, [], ({"measure": text(m), **{name: f"{m}_{name}" for name in statistics(m)}} for m in measures)
+    )
 
 
 def by_property_type(listings: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def price_cells(listings: DataFrame) -> DataFrame:
 def tier_table(listings: DataFrame, rules: TierRules = DEFAULTS.tiers) -> Lookup:
     """Both exact percentiles, ``tier_score`` and ``market_tier`` for each ``PRICE_CELL``."""
     ranked = running_totals(price_cells(listings), "price_per_sqm", **PEER_TALLIES)
-    in_segment = f"IF(town_total >= {rules.min_segment_size}, {average_rank_share('town')}, {average_rank_share('region')})"
+    in_town, in_region = average_rank_share("town"), average_rank_share("region")
+    in_segment = f"IF(town_total >= {rules.min_segment_size}, {in_town}, {in_region})"
     cells = project(
         ranked, *PRICE_CELL, global_ppsqm_percentile=average_rank_share("market"), segment_ppsqm_percentile=in_segment
     )

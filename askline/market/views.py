@@ -56,7 +56,9 @@ def with_default_bounds(views: DataFrame, listings: DataFrame) -> DataFrame:
     return derive(views, **{bound: f"coalesce(nanvl({bound}, NULL), {number(defaults[bound])})" for bound in _BOUNDS})
 
 
-def matching_listings(bounded_views: DataFrame, tiered: DataFrame, rules: CleaningRules = DEFAULTS.cleaning) -> DataFrame:
+def matching_listings(
+    bounded_views: DataFrame, tiered: DataFrame, rules: CleaningRules = DEFAULTS.cleaning
+) -> DataFrame:
     """Each listing once for every view of ``with_default_bounds`` that it passes, with its ``filter_id``."""
     lists = {**_PLACE_LISTS, "tiers": "market_tier"}
     within = [f"{column} BETWEEN {name}_min AND {name}_max" for name, column in _BOUNDED.items()]

@@ -86,7 +86,9 @@ class BoostedModel:
         rows = ((place, *(part.tolist() for part in tree)) for place, tree in enumerate(zip(*self.trees)))
         folder.write("trees", local_table(folder.spark, rows, _TREE_SCHEMA).repartition(1))
         folder.write("premiums", self.encoder.premiums.frame)
-        folder.write_text("boosting.json", json.dumps({"mean_log_price": self.mean_log_price, "depth": self.trees.depth}))
+        folder.write_text(
+            "boosting.json", json.dumps({"mean_log_price": self.mean_log_price, "depth": self.trees.depth})
+        )
 
     @classmethod
     def load(cls, folder: Outputs) -> BoostedModel:
@@ -180,7 +182,9 @@ def _output(trees: Trees) -> Column:
 
 
 def _next_trees(rows: DataFrame, earlier: Trees, settings: BoostingSettings) -> Trees:
-    residuals = project(rows.withColumn("fitted", _output(earlier)), "inputs", label=f"rint((target - fitted) * {_UNIT})")
+    residuals = project(
+        rows.withColumn("fitted", _output(earlier)), "inputs", label=f"rint((target - fitted) * {_UNIT})"
+    )
     with cached(residuals):
         forest = RandomForestRegressor(
             numTrees=min(settings.trees_per_pass, settings.max_rounds - earlier.rounds),
@@ -198,7 +202,9 @@ def _next_trees(rows: DataFrame, earlier: Trees, settings: BoostingSettings) ->
         # The residual sum counts as itself, and each shared row takes off what its earlier leaf added.
         worth = np.append(-values, 1 / _UNIT)[other[own]]
         left_over = np.bincount(leaf[own] % width, total[own] * worth, width)
-        trees.value[tree] = settings.learning_rate * left_over / np.maximum(trees.cover[tree] + settings.leaf_penalty, 1)
+        trees.value[tree] = settings.learning_rate * left_over / np.maximum(
+            trees.cover[tree] + settings.leaf_penalty, 1
+        )
     return trees
 
 
@@ -240,5 +246,7 @@ def _error_curve(rows: DataFrame, trees: Trees) -> list[int]:
             error = np.rint(np.abs(batch["target"].to_numpy() - fitted) * _UNIT).astype(np.int64).sum(axis=1)
             yield pa.record_batch({"round": np.arange(trees.rounds), "error": error})
 
-    totals = dict(aggregate(rows.mapInArrow(errors, "round bigint, error bigint"), ["round"], error="sum(error)").collect())
+    totals = dict(
+        aggregate(rows.mapInArrow(errors, "round bigint, error bigint"), ["round"], error="sum(error)").collect()
+    )
     return [totals.get(place, 0) for place in range(trees.rounds)]

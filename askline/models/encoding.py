@@ -88,7 +88,9 @@ class CategoryCodes:
 
     def long_codes(self, rows: DataFrame, kept: Sequence[str] = ("source_order",)) -> DataFrame:
         """Both codes, in one row per row and feature."""
-        return derive(self.vocabulary.join(feature_levels(rows, kept), LEVEL), ordinal_index="coalesce(ordinal_index, -1)")
+        return derive(
+            self.vocabulary.join(feature_levels(rows, kept), LEVEL), ordinal_index="coalesce(ordinal_index, -1)"
+        )
 
     def with_codes(self, rows: DataFrame, code: str) -> DataFrame:
         """Add the given code of every feature as ``<feature>_code``; it is null for an unseen level."""
@@ -140,7 +142,9 @@ class LevelPremiums:
             compared = means.join(compared, place)
         usual = {name: f"around_{name}" if name in _SURROUNDINGS else f"{overall}L" for name in CATEGORICAL_FEATURES}
         excess = ({"feature": text(name), "level_name": name, "excess": f"rate - {usual[name]}"} for name in usual)
-        folds = aggregate(fan_out(compared, ["fold"], excess), [*LEVEL, "fold"], excess="sum(excess)", records="count(*)")
+        folds = aggregate(
+            fan_out(compared, ["fold"], excess), [*LEVEL, "fold"], excess="sum(excess)", records="count(*)"
+        )
         # One premium without each fold, and a last one from all rows.
         without_fold = array(
             f"sum(IF(fold = {fold}, 0, excess)) / (sum(IF(fold = {fold}, 0, records)) + {_PRIOR_ROWS}) / {_UNIT}"

@@ -72,7 +72,12 @@ def error_distribution(priced: DataFrame) -> DataFrame:
     low, high, visible = map(
         number,
         only_row(
-            summarize(errors, low=Quantile("residual", 0.01), high=Quantile("residual", 0.99), visible=Quantile("relative", 0.95))
+            summarize(
+                errors,
+                low=Quantile("residual", 0.01),
+                high=Quantile("residual", 0.99),
+                visible=Quantile("relative", 0.95),
+            )
         ),
     )
     measures = {

@@ -47,7 +47,9 @@ def largest_contributions(
     explained: DataFrame, limit: int = DEFAULTS.valuation.explained_features, row_id: str = "subject_id"
 ) -> DataFrame:
     """The features that move each row's estimate most, sorted within the row without a shuffle."""
-    entry = struct(weakness="-abs(value)", feature=f"{text_array(FEATURES)}[place]", place="place", contribution="value")
+    entry = struct(
+        weakness="-abs(value)", feature=f"{text_array(FEATURES)}[place]", place="place", contribution="value"
+    )
     strongest = f"slice(sort_array(transform(contributions, (value, place) -> {entry})), 1, {limit})"
     places = explained.selectExpr(row_id, f"{_VALUES} AS shown", f"posexplode({strongest}) AS (position, entry)")
     rows = project(

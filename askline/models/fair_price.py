@@ -83,7 +83,11 @@ class FairPriceModel:
     def fit_baseline(cls, split: DataFrame) -> FairPriceModel:
         """Fit the median baseline on listings that have a ``data_split``."""
         known = split.where(IS_TRAIN_OR_VALIDATION)
-        steps = (lambda: MedianBaseline.fit(known), lambda: calibrate_baseline(split), lambda: TrainingProfile.fit(known))
+        steps = (
+            lambda: MedianBaseline.fit(known),
+            lambda: calibrate_baseline(split),
+            lambda: TrainingProfile.fit(known),
+        )
         return cls(*together(split.sparkSession, *steps))
 
     @classmethod
@@ -102,7 +106,9 @@ class FairPriceModel:
 
     def price(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_log_price`` and the ``FAIR_PRICE_COLUMNS``."""
-        ranged = derive(self.predictor.predict(listings), **dict(zip(FAIR_PRICE_COLUMNS, self.calibration.price_range())))
+        ranged = derive(
+            self.predictor.predict(listings), **dict(zip(FAIR_PRICE_COLUMNS, self.calibration.price_range()))
+        )
         return derive(
             ranged,
             predicted_fair_price_per_sqm="predicted_fair_price / area_sqm",

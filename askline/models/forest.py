@@ -82,7 +82,9 @@ class ForestModel:
         crowds = Lookup.of(aggregate(visits, _BRANCH, parts=f"ceil(count(*) / {task_rows(spark)})"))
         sides = (
             derive(crowds.join(visits, _BRANCH, "inner"), part="pmod(xxhash64(source_order), parts)"),
-            derive(crowds.join(self.subtrees, _BRANCH, "inner", balanced=True), part="explode(sequence(0L, parts - 1))"),
+            derive(
+                crowds.join(self.subtrees, _BRANCH, "inner", balanced=True), part="explode(sequence(0L, parts - 1))"
+            ),
         )
         group = [*_BRANCH, "part"]
         asked, grown = (side.drop("parts").repartition(shuffle_width(spark), *group).groupBy(*group) for side in sides)
@@ -127,7 +129,9 @@ def _finish(drawn: DataFrame, records: int, crown_depth: int, settings: ForestSe
         random = np.random.default_rng([seed, *(rows[name][0].as_py() for name in _BRANCH)])
         weight = rows["weight"].to_numpy().astype(float)
         subtree = grow(as_matrix(rows["inputs"]), rows["log_price"].to_numpy(), weight, *limits, random)
-        nodes = {name: pa.array([getattr(subtree, name).tolist()], pa.list_(kind)) for name, kind in _NODE_TYPES.items()}
+        nodes = {
+            name: pa.array([getattr(subtree, name).tolist()], pa.list_(kind)) for name, kind in _NODE_TYPES.items()
+        }
         return pa.table({**{name: rows[name][:1] for name in _BRANCH}, **nodes})
 
     parts = []

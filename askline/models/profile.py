@@ -40,7 +40,11 @@ class TrainingProfile:
     def fit(cls, rows: DataFrame) -> TrainingProfile:
         measures = {}
         for name in RANGED_FEATURES:
-            measures |= {f"{name}_n": f"count({name})", f"{name}_1": Quantile(name, 0.01), f"{name}_99": Quantile(name, 0.99)}
+            measures |= {
+                f"{name}_n": f"count({name})",
+                f"{name}_1": Quantile(name, 0.01),
+                f"{name}_99": Quantile(name, 0.99),
+            }
         found, support = together(
             rows.sparkSession,
             lambda: only_row(summarize(rows, **measures)),
@@ -53,16 +57,27 @@ class TrainingProfile:
     def from_table(cls, table: DataFrame) -> TrainingProfile:
         """The inverse of ``table``."""
         found = {row["entry"]: row for row in table.where("kind = 'range'").collect()}
-        ranges = {name: CentralRange(found[name]["records"], found[name]["q01"], found[name]["q99"]) for name in RANGED_FEATURES}
+        ranges = {
+            name: CentralRange(found[name]["records"], found[name]["q01"], found[name]["q99"])
+            for name in RANGED_FEATURES
+        }
         levels = table.where("kind = 'level'").selectExpr("entry AS feature", "level_name", "records")
-        support = project(table.where("kind = 'support'"), town="entry", property_type="level_name", model_support_count="records")
+        support = project(
+            table.where("kind = 'support'"), town="entry", property_type="level_name", model_support_count="records"
+        )
         return cls(ranges, levels, Lookup.stored(support))
 
     def table(self) -> DataFrame:
         """The whole profile as rows of three kinds: range, level and support."""
         ranges = (("range", name, "", span.records, span.q01, span.q99) for name, span in self.ranges.items())
         levels = project(self.levels, "level_name", "records", kind="'level'", entry="feature")
-        support = project(self.support.frame, kind="'support'", entry="town", level_name="property_type", records="model_support_count")
+        support = project(
+            self.support.frame,
+            kind="'support'",
+            entry="town",
+            level_name="property_type",
+            records="model_support_count",
+        )
         return union([local_table(levels.sparkSession, ranges, _SCHEMA), levels, support])
 
     def unusual(self) -> dict[str, str]:

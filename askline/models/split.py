@@ -7,17 +7,16 @@ training would look better on the others than it is.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Row
 
 from askline.config import DEFAULTS, Settings, SplitRules
-from askline.functions.sql import array, first_match, text
-from askline.operators.frames import aggregate, derive, local_table, only_row, project
+from askline.functions.sql import first_match, text
+from askline.operators.frames import aggregate, derive, derive_once, local_table, only_row, project
 from askline.operators.lookup import Lookup
 from askline.operators.ranking import number_rows
-from askline.session import together
+from askline.session import shuffle_width, task_rows, together
 from askline.sources.workspace import pin
 
 IS_TRAIN = "data_split = 'train'"
@@ -26,18 +25,6 @@ IS_TEST = "data_split = 'test'"
 IS_TRAIN_OR_VALIDATION = "data_split <> 'test'"
 
 
-@dataclass(frozen=True)
-class Draw:
-    """The groups whose digest under ``seed`` sorts at or before ``last_digest``."""
-
-    seed: int
-    last_digest: str
-
-    @property
-    def condition(self) -> str:
-        return f"{_digest(str(self.seed))} <= {text(self.last_digest)}"
-
-
 def assign_split(listings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``data_split``: train, validation or test."""
     return derive(listings, data_split=split_rule(listings, settings))
@@ -49,38 +36,62 @@ def split_rule(listings: DataFrame, settings: Settings = DEFAULTS) -> str:
     Each hold-out is the one among many pseudo-random draws of groups that is most like the
     whole market in size, mean log price and mix of types. Draws are scored on one row per group.
     """
-    rules = settings.split
-    types = {f"type_{n}": f"count_if(property_type = {text(name)})" for n, name in enumerate(settings.cleaning.property_types)}
+    rules, spark = settings.split, listings.sparkSession
+    types = {
+        f"type_{place}": f"count_if(property_type = {text(name)})"
+        for place, name in enumerate(settings.cleaning.property_types)
+    }
     totals = {"records": "count(*)", "log_total": "sum(log_price)", **types}
 
     def count_groups() -> tuple[DataFrame, int]:
         table = pin(aggregate(listings, ["split_group"], **totals))
         return table, table.count()
 
-    (groups, remaining), market = together(
-        listings.sparkSession,
-        count_groups,
-        lambda: only_row(aggregate(listings, **totals, spread="coalesce(stddev_samp(log_price), 0)")),
-    )
+    def describe_market() -> Row:
+        return only_row(aggregate(listings, **totals, spread="coalesce(stddev_samp(log_price), 0)"))
+
+    (groups, remaining), market = together(spark, count_groups, describe_market)
+    if remaining * rules.draws > task_rows(spark):
+        groups = groups.repartition(shuffle_width(spark), "split_group")
     cases = []
     for name, share, first_seed in (
         ("test", rules.test_group_share, rules.first_test_seed),
         ("validation", rules.validation_group_share, rules.first_validation_seed),
     ):
-        taken = math.ceil(Fraction(str(share)) * remaining)
-        if not taken:
-            continue
-        seeded = derive(groups, seed=f"explode(sequence({first_seed}, {first_seed + rules.draws - 1}))")
-        ordered = number_rows(derive(seeded, digest=_digest("seed")), ["digest"], ["seed"], at_most=rules.draws * remaining)
-        sums = {total: f"sum({total})" for total in totals}
-        draws = aggregate(ordered.where(f"list_rank <= {taken}"), ["seed"], last_digest="max(digest)", **sums).collect()
-        best = min(draws, key=lambda draw: (_imbalance(draw, market, list(types), rules), draw["seed"]))
-        chosen = Draw(best["seed"], best["last_digest"]).condition
-        cases.append((chosen, text(name)))
-        groups, remaining = groups.where(f"NOT {chosen}"), remaining - taken
+        if taken := math.ceil(Fraction(str(share)) * remaining):
+            draws = draw_groups(groups, remaining, taken, range(first_seed, first_seed + rules.draws))
+            best = min(draws, key=lambda draw: (_imbalance(draw, market, list(types), rules), draw["seed"]))
+            chosen = f"{_digest(best['seed'])} <= {text(best['last_digest'])}"
+            cases.append((chosen, text(name)))
+            groups, remaining = groups.where(f"NOT {chosen}"), remaining - taken
     return first_match(cases, "'train'")
 
 
+def draw_groups(groups: DataFrame, size: int, taken: int, seeds: range, deviations: float = 6.0) -> list[Row]:
+    """For each seed, the totals and ``last_digest`` of the first ``taken`` of ``size`` groups by digest.
+
+    Digests are uniform, so the last one taken lies close to ``taken / size``. Groups well
+    before it are merely summed, and only about sqrt(size) around it are sorted. Should the
+    counts show that a seed's last digest lies outside that band, the band is widened.
+    """
+    margin = deviations * (math.sqrt(taken) + 1) / size
+    low, high = (
+        text(f"{min(max(int((taken / size + side) * 16**12), 0), 16**12 - 1):012x}") for side in (-margin, margin)
+    )
+    sums = {name: f"sum({name})" for name in groups.columns if name != "split_group"}
+    seeded = derive_once(derive(groups, seed=f"explode(sequence({seeds[0]}, {seeds[-1]}))"), digest=_digest("seed"))
+    banded = derive(seeded.where(f"left(digest, 12) <= {high}"), digest=f"IF(digest < {low}, '', digest)")
+    running = derive(
+        aggregate(banded, ["seed", "digest"], drawn="count(*)", **sums),
+        drawn="sum(drawn) OVER (PARTITION BY seed ORDER BY digest)",
+    )
+    draws = aggregate(
+        running.where(f"drawn <= {taken}"), ["seed"], drawn="max(drawn)", last_digest="max(digest)", **sums
+    )
+    exact = draws.where(f"drawn = {taken} AND last_digest <> ''").collect()
+    return exact if len(exact) == len(seeds) or margin >= 1 else draw_groups(groups, size, taken, seeds, 4 * deviations)
+
+
 def deal_folds(listings: DataFrame) -> DataFrame:
     """Deal the groups, largest first, each to the fold (1 or 2) that holds fewer rows so far.
 
@@ -102,7 +113,7 @@ def deal_folds(listings: DataFrame) -> DataFrame:
     return project(plan.join(turns, ["listings"]), "split_group", "listings", fold=fold)
 
 
-def _digest(seed: str) -> str:
+def _digest(seed: int | str) -> str:
     return f"md5(concat(string({seed}), ':', split_group))"
 
 

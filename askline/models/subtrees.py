@@ -67,7 +67,9 @@ def grow(
         threshold = np.where(splits, (low.astype(float) + high) / 2, np.inf)
         left_child = 2 * (np.cumsum(splits) - 1)
         next_node = first_node + len(sizes)
-        levels.append((feature, threshold, np.where(splits, next_node + left_child, np.arange(first_node, next_node)), mean))
+        levels.append(
+            (feature, threshold, np.where(splits, next_node + left_child, np.arange(first_node, next_node)), mean)
+        )
 
         finished = 2 * int(splits.sum())
         destination = np.zeros(len(target), dtype=np.min_scalar_type(finished))

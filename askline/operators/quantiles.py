@@ -19,6 +19,8 @@ from askline.operators.lookup import Lookup
 from askline.operators.ranking import Tally, running_totals
 from askline.session import task_rows
 
+# A task that may hold a row can hold this many bare numbers instead.
+_VALUES_PER_ROW = 4
 # Buckets are 0.4% wide, and the whole range of doubles takes under 400,000 of them.
 _BUCKET = "floor(signum(_value) * least(log1p(abs(_value)), 710D) * 256)"
 
@@ -42,7 +44,7 @@ def summarize(frame: DataFrame, by: Sequence[str] = (), /, **measures: str | Qua
     """
     quantiles = {name: measure for name, measure in measures.items() if isinstance(measure, Quantile)}
     ordinary = {name: measure for name, measure in measures.items() if name not in quantiles}
-    if not quantiles or row_count(frame) <= task_rows(frame.sparkSession):
+    if not quantiles or row_count(frame) <= _VALUES_PER_ROW * task_rows(frame.sparkSession):
         summary = _in_one_pass(frame, by, quantiles, ordinary)
     else:
         halves = union([aggregate(frame, by, _records="count(*)", **ordinary), _by_buckets(frame, by, quantiles)])

@@ -59,5 +59,7 @@ def check_run(scrape: DataFrame, outputs: Outputs) -> DataFrame:
 
 def _tally(items: DataFrame, checks: dict[str, str]) -> DataFrame:
     failures = {f"failed_{place}": f"count_if(({holds}) IS NOT TRUE)" for place, holds in enumerate(checks.values())}
-    rows = ({"check_name": text(name), "checked": "checked", "failures": total} for name, total in zip(checks, failures))
+    rows = (
+        {"check_name": text(name), "checked": "checked", "failures": total} for name, total in zip(checks, failures)
+    )
     return fan_out(aggregate(items, checked="count(*)", **failures), [], rows)

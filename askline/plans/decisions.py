@@ -35,14 +35,18 @@ class RunCounts:
 
     @classmethod
     def of(cls, split: DataFrame, excluded_rows: int, recovered_area_rows: int) -> RunCounts:
-        sizes = aggregate(split, final="count(*)", fitted=f"count_if({IS_TRAIN_OR_VALIDATION})", test=f"count_if({IS_TEST})")
+        sizes = aggregate(
+            split, final="count(*)", fitted=f"count_if({IS_TRAIN_OR_VALIDATION})", test=f"count_if({IS_TEST})"
+        )
         final, fitted, test = only_row(sizes)
         return cls(final, excluded_rows, recovered_area_rows, fitted, test)
 
 
 def screening_counts(adverts: DataFrame, rules: CleaningRules = DEFAULTS.cleaning) -> tuple[int, int]:
     """The adverts that cleaning excludes, and those whose area it recovers, kept or not."""
-    counts = aggregate(screen(adverts, rules), excluded="count(exclusion_reason)", recovered=f"count_if({AREA_WAS_RECOVERED})")
+    counts = aggregate(
+        screen(adverts, rules), excluded="count(exclusion_reason)", recovered=f"count_if({AREA_WAS_RECOVERED})"
+    )
     return tuple(only_row(counts))
 
 
@@ -51,16 +55,46 @@ def proposed_decisions(spark: SparkSession, counts: RunCounts) -> DataFrame:
     everything = "All analytical rows"
     decisions = (
         ("Cleaning", "Advertiser codes repeat", "Keep them, but never as a key", "Agents reuse their codes", 0),
-        ("Cleaning", "Which adverts form the market", "Residential sales in EGP", "Only these compare", counts.excluded_rows),
-        ("Cleaning", "Impossibly small areas", "Read the area from the text", "It often states it", counts.recovered_area_rows),
-        ("Cleaning", "Deposits and absurd prices", "Exclude and audit them", "They are no sale prices", "See exclusion summary"),
-        ("Features", "What a model may see", "Structured facts only", "Text and ids give the price away", "All model rows"),
+        (
+            "Cleaning",
+            "Which adverts form the market",
+            "Residential sales in EGP",
+            "Only these compare",
+            counts.excluded_rows,
+        ),
+        (
+            "Cleaning",
+            "Impossibly small areas",
+            "Read the area from the text",
+            "It often states it",
+            counts.recovered_area_rows,
+        ),
+        (
+            "Cleaning",
+            "Deposits and absurd prices",
+            "Exclude and audit them",
+            "They are no sale prices",
+            "See exclusion summary",
+        ),
+        (
+            "Features",
+            "What a model may see",
+            "Structured facts only",
+            "Text and ids give the price away",
+            "All model rows",
+        ),
         ("Tiers", "How to rank a price", "Blend market and segment", "A dear town alone is no luxury", everything),
         ("Model", "What to predict", "The logarithm of the price", "Errors grow with the price", everything),
         ("Model", "How to hold out rows", "By compound or district", "Neighbours are near copies", everything),
         ("Model", "What the final fit learns from", "Train and validation rows", "Tuning is over", counts.fitted_rows),
         ("Scoring", "When a price is unfair", "Outside the 90% range", "It reflects measured errors", counts.test_rows),
-        ("Valuation", "What is comparable", "Nearest of its type and place", "It is easy to explain", "Dashboard inputs"),
+        (
+            "Valuation",
+            "What is comparable",
+            "Nearest of its type and place",
+            "It is easy to explain",
+            "Dashboard inputs",
+        ),
         ("Publishing", "How results are delivered", "Parquet and CSV tables", "Any dashboard reads them", "N/A"),
     )
     today = datetime.now(UTC).date().isoformat()
@@ -72,7 +106,9 @@ def proposed_decisions(spark: SparkSession, counts: RunCounts) -> DataFrame:
     return local_table(spark, rows, _SCHEMA)
 
 
-def record_decisions(spark: SparkSession, path: str, counts: RunCounts, earlier_log: DataFrame | None = None) -> DataFrame:
+def record_decisions(
+    spark: SparkSession, path: str, counts: RunCounts, earlier_log: DataFrame | None = None
+) -> DataFrame:
     """Append the decisions that the CSV log at ``path`` lacks; return all its rows, with ``appended``.
 
     A log that does not exist yet starts as a copy of ``earlier_log``, or empty. Rows already

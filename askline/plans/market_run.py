@@ -64,7 +64,13 @@ def run_market(
         run.model = run.saved_model()
 
     content = only_row(aggregate(scrape, records="count(*)", digest=f"bit_xor(xxhash64({', '.join(SCRAPE)}))"))
-    request = {"scrape": list(content), "model": model, "retrain": retrain, "benchmarks": benchmarks, "settings": settings.to_json()}
+    request = {
+        "scrape": list(content),
+        "model": model,
+        "retrain": retrain,
+        "benchmarks": benchmarks,
+        "settings": settings.to_json(),
+    }
     finished = _resumable_stages(outputs, request)
 
     def record() -> None:

@@ -88,7 +88,12 @@ def prepare_listings(adverts: DataFrame, outputs: Outputs, settings: Settings =
     source, (excluded, recovered_in_vain), cleaned = together(spark, adverts.count, publish_audit, publish_listings)
     final, recovered = only_row(aggregate(cleaned, records="count(*)", recovered=f"count_if({AREA_WAS_RECOVERED})"))
     _check_balance("cleaning", source, final, excluded)
-    counts = {"source_rows": source, "final_rows": final, "excluded_rows": excluded, "recovered_area_rows": recovered + recovered_in_vain}
+    counts = {
+        "source_rows": source,
+        "final_rows": final,
+        "excluded_rows": excluded,
+        "recovered_area_rows": recovered + recovered_in_vain,
+    }
     outputs.write_text("preparation.json", json.dumps(counts, indent=2))
     return cleaned
 

@@ -47,7 +47,11 @@ def read_summary_cells(outputs: Outputs) -> DataFrame:
     def cells(name: str, keys: tuple[str, ...]) -> DataFrame:
         table = outputs.read_csv(name)
         first, second = (*keys, "''")[:2]
-        numbers = ({"column_name": text(column), "cell_value": f"double({column})"} for column in table.columns if column not in keys)
+        numbers = (
+            {"column_name": text(column), "cell_value": f"double({column})"}
+            for column in table.columns
+            if column not in keys
+        )
         return fan_out(table, [f"{text(name)} AS table_name", f"{first} AS key_1", f"{second} AS key_2"], numbers)
 
     return union(cells(name, summary.keys) for name, summary in SUMMARIES.items())

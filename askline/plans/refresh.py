@@ -9,6 +9,7 @@ from askline.functions.values import instant, utc_day
 from askline.market.cleaning import clean, rejects, screen
 from askline.market.summaries import by_location
 from askline.operators.frames import aggregate, derive, project, union
+from askline.operators.lookup import Lookup
 from askline.operators.ranking import first_in_groups
 from askline.schemas import ADVERT, SCRAPE, require_columns
 from askline.session import together
@@ -36,8 +37,16 @@ class CurrentListings:
         """Load the first scrape, unless that was done before."""
         if not self._table.changes.batches():
             sightings = _sightings(scrape, "raw")
-            self._quarantine.write(0, sightings.where(f"NOT {_HAS_ID}"))
-            self._table.upsert(0, _latest(sightings))
+            identified = sightings.where(_HAS_ID)
+            counts = aggregate(identified, ["listing_id"], seen="count(*)")
+            repeated, _ = together(
+                scrape.sparkSession,
+                lambda: Lookup.of(counts.where("seen > 1").drop("seen")),
+                lambda: self._quarantine.write(0, sightings.where(f"NOT {_HAS_ID}")),
+            )
+            # Nearly all listings occur once in a scrape, and these need no comparing.
+            once, again = (repeated.join(identified, ["listing_id"], how) for how in ("anti", "semi"))
+            self._table.upsert(0, union([once, _latest(again)]))
 
     def merge(self, rescrapes: DataFrame) -> None:
         """Insert new listings and update known ones. Only the listings in the batch are written."""
@@ -79,7 +88,9 @@ class ExclusionLog:
         An advert enters with the lowest ``rescrape_id`` of the first day on which it fails.
         """
         failing = self._rejects(rescrapes.where(_HAS_ID), "rescrape", run_date=utc_day("received_at"))
-        first = aggregate(failing, ["listing_id"], entry="min_by(struct(*), struct(run_date, origin_id))").select("entry.*")
+        first = aggregate(
+            failing, ["listing_id"], entry="min_by(struct(*), struct(run_date, origin_id))"
+        ).select("entry.*")
         additions = absent_from(first, self.read(), "listing_id")
         self._table.write(self._table.next_batch(), additions)
 
@@ -96,10 +107,14 @@ def newer_scrape(scrape: DataFrame, rescrapes: DataFrame) -> DataFrame:
     clocks = ["listing_id", "scraped_at", "origin", "origin_id", "sightings"]
     latest = _latest(union([_sightings(scrape, "raw"), _sightings(rescrapes, "rescrape")]).selectExpr(*clocks))
     winners = latest.where("origin = 'rescrape'").selectExpr("origin_id AS rescrape_id")
-    return derive(_once_each(rescrapes).join(winners, "rescrape_id", "semi"), source_order="rescrape_id").selectExpr(*SCRAPE)
+    return derive(
+        _once_each(rescrapes).join(winners, "rescrape_id", "semi"), source_order="rescrape_id"
+    ).selectExpr(*SCRAPE)
 
 
-def publish_locations(current: CurrentListings, outputs: Outputs, rules: CleaningRules = DEFAULTS.cleaning) -> DataFrame:
+def publish_locations(
+    current: CurrentListings, outputs: Outputs, rules: CleaningRules = DEFAULTS.cleaning
+) -> DataFrame:
     """Replace ``location_summary`` by that of the current listings, and return it.
 
     It is recomputed in full: exact medians cannot be patched, and every batch touches the large towns.

@@ -56,7 +56,12 @@ def publish_error_slices(priced: DataFrame, outputs: Outputs) -> DataFrame:
     """Publish ``error_by_<dimension>`` for each dimension, largest group first, and return them as one table."""
     slices = pin(errors_by_slice(priced))
     writes = (
-        partial(outputs.write_csv, f"error_by_{name}", slices.where(f"dimension = '{name}'"), ["sample_size DESC", "level_name"])
+        partial(
+            outputs.write_csv,
+            f"error_by_{name}",
+            slices.where(f"dimension = '{name}'"),
+            ["sample_size DESC", "level_name"],
+        )
         for name in SLICE_DIMENSIONS
     )
     together(outputs.spark, *writes)

@@ -42,7 +42,9 @@ def value_subjects(
     estimated = pin(with_estimate(complete(subjects, facts, settings), model))
 
     def appraise() -> DataFrame:
-        valued = with_warnings(with_suggested_tier(estimated, facts, settings.tiers), model.profile, settings.confidence)
+        valued = with_warnings(
+            with_suggested_tier(estimated, facts, settings.tiers), model.profile, settings.confidence
+        )
         return outputs.write("valuations", valued.selectExpr(*VALUATION_COLUMNS))
 
     def compare() -> None:
@@ -63,5 +65,7 @@ def value_subjects(
 def export_report(estimated: DataFrame, comparables: DataFrame, outputs: Outputs) -> DataFrame:
     """Publish ``valuation_report`` as CSV, each subject's lines in order in one file, and read it back."""
     lines = report_lines(estimated, comparables)
-    outputs.write_csv("valuation_report", lines.repartitionByRange("subject_id").sortWithinPartitions("subject_id", "line_no"))
+    outputs.write_csv(
+        "valuation_report", lines.repartitionByRange("subject_id").sortWithinPartitions("subject_id", "line_no")
+    )
     return outputs.read_csv("valuation_report")

@@ -81,14 +81,21 @@ def list_issues(scrape: DataFrame) -> DataFrame:
         "Placeholders that advertise no property": found["placeholder_rows"],
         "Adverts that may be reposts": blocks["members"],
         "Advertiser codes used more than once": references["rows_involved"],
-        "Bedrooms not given as a number": found["missing_bedrooms"] + found["bedrooms_studio"] + found["bedrooms_7plus"],
-        "Bathrooms not given as a number": found["missing_bathrooms"] + found["bathrooms_none"] + found["bathrooms_7plus"],
+        "Bedrooms not given as a number": found[
+            "missing_bedrooms"
+        ] + found["bedrooms_studio"] + found["bedrooms_7plus"],
+        "Bathrooms not given as a number": found[
+            "missing_bathrooms"
+        ] + found["bathrooms_none"] + found["bathrooms_7plus"],
         "No completion status": found["missing_completion_status"],
         "No payment method": found["missing_payment_method"],
         "No furnishing stated": found["missing_furnished"],
     }
     issues = [
-        *((title, records, 100 * records / found["rows"] if found["rows"] else None) for title, records in affected.items()),
+        *(
+            (title, records, 100 * records / found["rows"] if found["rows"] else None)
+            for title, records in affected.items()
+        ),
         ("Prices and areas span implausible ranges", None, None, *(found[name] for name in extremes)),
         ("Columns with a single value or none", len(constant), *[None] * 5, ", ".join(constant)),
     ]

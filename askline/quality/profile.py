@@ -41,6 +41,8 @@ MISSING_TOKENS = ("", "none", "null", "nan")
 BOOLEAN_TOKENS = ("true", "false", "yes", "no")
 
 _EXAMPLES = 3
+# 16,384 registers, for a standard error of 0.8%.
+_SKETCH_BITS = 14
 _CELL_KINDS = ("missing", "boolean", "integer", "float", "url", "string")
 _COLUMN_NAME = f"{text_array(ADVERT)}[place]"
 
@@ -86,24 +88,32 @@ def column_profile(scrape: DataFrame) -> DataFrame:
     )
 
 
-def approximate_cardinality(scrape: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approximate_cardinality(scrape: DataFrame) -> DataFrame:
     """Exact missing counts and HyperLogLog distinct counts; only the sketches are shuffled."""
-    hashes = array(
-        f"IF({present(name, sql_type)} IS NULL, NULL, xxhash64({name}))" for name, sql_type in ADVERT.items()
-    )
-    cells = require_columns(scrape, ADVERT).selectExpr(f"posexplode({hashes}) AS (place, cell)", "true AS seen")
-    counts = aggregate(
-        union([cells, _every_column(scrape)]),
-        ["place"],
-        missing_count="count(seen) - count(cell)",
-        approx_unique_count=f"approx_count_distinct(cell, {relative_error}D)",
+    measures = {}
+    for name, sql_type in ADVERT.items():
+        value = present(name, sql_type)
+        # The sketch takes whole numbers and text, and skips null and empty text by itself.
+        item = {"double": f"IF({value} IS NULL, NULL, xxhash64({name}))", "boolean": f"int({name})"}.get(sql_type, name)
+        measures[f"{name}_missing"] = f"count_if({value} IS NULL)"
+        measures[f"{name}_sketch"] = f"hll_sketch_agg({item}, {_SKETCH_BITS})"
+    # A union estimates from the registers alone, so the order and repeats of rows cannot matter.
+    columns = (
+        {
+            "column_name": text(name),
+            "missing_count": f"{name}_missing",
+            "approx_unique_count": f"hll_sketch_estimate(hll_union({name}_sketch, {name}_sketch))",
+        }
+        for name in ADVERT
     )
-    return counts.selectExpr(f"{_COLUMN_NAME} AS column_name", "missing_count", "approx_unique_count")
+    return fan_out(aggregate(require_columns(scrape, ADVERT), **measures), [], columns)
 
 
 def value_counts(scrape: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Every raw value of the categorical columns with its frequency, most frequent first."""
-    cells = ({"column_name": text(name), "cell_value": f"coalesce(nullif({name}, ''), '<MISSING>')"} for name in columns)
+    cells = (
+        {"column_name": text(name), "cell_value": f"coalesce(nullif({name}, ''), '<MISSING>')"} for name in columns
+    )
     counts = aggregate(fan_out(scrape, [], cells), ["column_name", "cell_value"], records="count(*)")
     return number_rows(counts, ["records DESC", "cell_value"], by=["column_name"])
 
@@ -163,7 +173,9 @@ def infer_types(records: DataFrame, missing_tokens: Sequence[str] = MISSING_TOKE
         kind=first_match(zip(tests, map(text, _CELL_KINDS)), "'string'"),
     )
     tallies = {f"{kind}_cells": f"count_if(kind = '{kind}')" for kind in _CELL_KINDS}
-    counts = aggregate(union([kinds, _every_column(records)]), ["place"], **tallies, filled="count_if(kind <> 'missing')")
+    counts = aggregate(
+        union([kinds, _every_column(records)]), ["place"], **tallies, filled="count_if(kind <> 'missing')"
+    )
     verdicts = {
         "filled = 0": "'string'",
         "filled = boolean_cells": "'boolean'",

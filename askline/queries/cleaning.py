@@ -100,4 +100,6 @@ def prepare_analytical_listings(spark: SparkSession, data_dir: str) -> DataFrame
 def row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every raw row: placeholder, repost, excluded by which rule, or analytical."""
     fates = preparation.reconcile(inputs.scrape(spark, data_dir))
-    return inputs.new_outputs(spark, "preparation").write_summary("row_reconciliation", fates, ["records DESC", "outcome"])
+    return inputs.new_outputs(spark, "preparation").write_summary(
+        "row_reconciliation", fates, ["records DESC", "outcome"]
+    )

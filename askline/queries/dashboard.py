@@ -37,7 +37,9 @@ def filtered_price_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_dearest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 200 dearest listings of every saved view."""
-    listings = inputs.market(spark, data_dir, *PRICE_CELL, *inputs.BASELINE_COLUMNS, "split_group", "log_price", "title")
+    listings = inputs.market(
+        spark, data_dir, *PRICE_CELL, *inputs.BASELINE_COLUMNS, "split_group", "log_price", "title"
+    )
     dearest, profile = together(
         spark,
         lambda: views.dearest_in_views(*_bounded_views_and_tiers(spark, data_dir, listings)),

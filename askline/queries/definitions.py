@@ -16,7 +16,11 @@ from importlib.resources import files
 def available() -> dict[str, str]:
     """The SQL of every defined table, by name."""
     folder = files("askline.queries") / "sql"
-    return {path.name.removesuffix(".sql"): path.read_text("utf-8") for path in folder.iterdir() if path.name.endswith(".sql")}
+    return {
+        path.name.removesuffix(".sql"): path.read_text("utf-8")
+        for path in folder.iterdir()
+        if path.name.endswith(".sql")
+    }
 
 
 def statement(name: str) -> str:

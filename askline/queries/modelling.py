@@ -55,7 +55,9 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def median_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every listing by the median of its town and type, fitted without and with the validation rows."""
     split = inputs.split_market(spark, data_dir, "town")
-    first, final = together(spark, *(partial(MedianBaseline.fit, split.where(rows)) for rows in (IS_TRAIN, IS_TRAIN_OR_VALIDATION)))
+    first, final = together(
+        spark, *(partial(MedianBaseline.fit, split.where(rows)) for rows in (IS_TRAIN, IS_TRAIN_OR_VALIDATION))
+    )
     both = final.predict(derive(first.predict(split), train_fit_log_price="predicted_log_price"))
     kept = ("source_order", "data_split", "train_fit_log_price")
     return project(both, *kept, final_fit_log_price="predicted_log_price", final_fit_level="fit_level")

@@ -35,7 +35,9 @@ def similar_listing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_repost_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all exact and nearly all strong pairs, searching large blocks by MinHash. Every pair is verified."""
     matches = TextMatches.find(candidate_texts(inputs.scrape(spark, data_dir)), minhash_signatures)
-    return matches.advert_pairs().where("match_rule <> 'balanced'").selectExpr("left_order", "right_order", "match_rule")
+    return matches.advert_pairs().where("match_rule <> 'balanced'").selectExpr(
+        "left_order", "right_order", "match_rule"
+    )
 
 
 def repost_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,9 @@ def published_mart_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     together(
         spark,
         lambda: converted.write("opportunities", in_dollars(published.read("opportunities"))),
-        lambda: converted.write_csv("location_summary", in_dollars(published.read_csv("location_summary")), ["list_rank"]),
+        lambda: converted.write_csv(
+            "location_summary", in_dollars(published.read_csv("location_summary")), ["list_rank"]
+        ),
     )
     return in_dollars(published.read("market_mart")).selectExpr(
         *("source_order", "listing_id", "market_region", "town", "property_type", "area_sqm", "price_usd"),
@@ -76,7 +78,9 @@ def append_decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: decisions.screening_counts(inputs.scrape(spark, data_dir)),
     )
     counts = decisions.RunCounts.of(split, *screening)
-    log = decisions.record_decisions(spark, new_folder(spark, "decisions"), counts, inputs.decision_log(spark, data_dir))
+    log = decisions.record_decisions(
+        spark, new_folder(spark, "decisions"), counts, inputs.decision_log(spark, data_dir)
+    )
     return log.selectExpr("decision_id", "affected_records", "resulting_shape", "appended")
 
 

@@ -21,7 +21,8 @@ WITH listings AS (
             + list_avg([abs(coalesce(own_mix[kind], 0) / size - mix[kind] / n) FOR kind IN map_keys(mix)]), 10), seed
         LIMIT 1)
 ), validation_draws AS (
-    SELECT * FROM (SELECT split_group, unnest(range(90, 140)) AS seed FROM names ANTI JOIN test_groups USING (split_group))
+    SELECT * FROM (SELECT split_group, unnest(range(90, 140)) AS seed FROM names)
+    ANTI JOIN test_groups USING (split_group)
     QUALIFY row_number() OVER (PARTITION BY seed ORDER BY md5(seed || ':' || split_group))
         <= ceil(0.1765 * count(*) OVER (PARTITION BY seed))
 ), validation_groups AS (

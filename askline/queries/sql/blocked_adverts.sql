@@ -1,8 +1,8 @@
 -- The real adverts with their block, their normalised texts and their rank as the one to keep.
 WITH filled AS (
     SELECT source_order, count(cell) AS filled_cells,
-        list(if(column_name = 'agent_id', nullif(regexp_replace(cell, '\.0$', ''), ''), cell) ORDER BY column_no) FILTER (
-            column_name IN ('category', 'property_type', 'location_full', 'bedrooms', 'bathrooms', 'area_value',
+        list(if(column_name = 'agent_id', nullif(regexp_replace(cell, '\.0$', ''), ''), cell) ORDER BY column_no)
+            FILTER (column_name IN ('category', 'property_type', 'location_full', 'bedrooms', 'bathrooms', 'area_value',
                 'price_egp', 'agent_id', 'furnished', 'payment_method')) AS core
     FROM advert_cells GROUP BY source_order
 )

@@ -1,6 +1,7 @@
 -- Reads ASCII, Arabic-Indic and Persian digits; other scripts are left to the unit tests.
 WITH fields AS (
-    SELECT source_order, unnest(['title', 'description']) AS field, replace(unnest([title, description]), ',', '') AS body
+    SELECT source_order, unnest(['title', 'description']) AS field,
+        replace(unnest([title, description]), ',', '') AS body
     FROM raw_listings WHERE area_value <= 20
 ), mentions AS (
     SELECT source_order, field, [

@@ -1,6 +1,7 @@
 -- Every advert with its repaired area, its trimmed labels and the first rule that it fails.
 WITH adverts AS (
-    SELECT * REPLACE (if(isnan(price_egp), NULL, price_egp) AS price_egp, if(isnan(area_value), NULL, area_value) AS area_value,
+    SELECT * REPLACE (if(isnan(price_egp), NULL, price_egp) AS price_egp,
+        if(isnan(area_value), NULL, area_value) AS area_value,
         if(isnan(lat), NULL, lat) AS lat, if(isnan(lon), NULL, lon) AS lon),
         coalesce(nullif(regexp_replace(
             COLUMNS('^(city|town|(?:sub)?district|completion_status|payment_method|furnished|listing_level|.*rooms)$'),

@@ -1,7 +1,7 @@
 -- DuckDB counts edits in bytes, so each block's characters are first mapped onto ASCII.
 WITH alphabets AS (
-    SELECT block_id, array_to_string(list_distinct(string_split(string_agg(title_text || description_text, ''), '')), '')
-        AS alphabet
+    SELECT block_id,
+        array_to_string(list_distinct(string_split(string_agg(title_text || description_text, ''), '')), '') AS alphabet
     FROM blocked_adverts WHERE block_size > 1 GROUP BY block_id
 ), narrowed AS (
     SELECT source_order, block_id, reference, translate(COLUMNS('_text$'), alphabet,

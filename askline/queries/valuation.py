@@ -66,7 +66,9 @@ def valuation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a CSV report with each subject's baseline estimate followed by its comparable listings."""
     listings = _market(spark, data_dir, *_FITTED, *_SHOWN)
     (completed, comparables), model = together(
-        spark, lambda: _completed_and_comparables(inputs.subjects(spark, data_dir), listings), lambda: _baseline(listings)
+        spark, lambda: _completed_and_comparables(
+            inputs.subjects(spark, data_dir), listings
+        ), lambda: _baseline(listings)
     )
     return export_report(subjects.with_estimate(completed, model), comparables, inputs.new_outputs(spark, "valuation"))
 
@@ -87,7 +89,9 @@ def explain_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the eight features that move the boosted estimate of each subject most."""
     listings = _market(spark, data_dir, *_FITTED, *inputs.LEARNING_COLUMNS)
     facts, model = together(spark, lambda: MarketFacts(listings), lambda: final_boosted_model(assign_split(listings)))
-    return largest_contributions(explain(model, subjects.complete(inputs.subjects(spark, data_dir), facts), "subject_id"))
+    return largest_contributions(
+        explain(model, subjects.complete(inputs.subjects(spark, data_dir), facts), "subject_id")
+    )
 
 
 def _market(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -101,5 +105,7 @@ def _baseline(listings: DataFrame) -> FairPriceModel:
 def _completed_and_comparables(requests: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:
     facts = MarketFacts(listings)
     completed = subjects.complete(requests, facts)
-    nearest, tiered = together(listings.sparkSession, lambda: nearest_listings(completed, facts), lambda: assign_tiers(listings))
+    nearest, tiered = together(
+        listings.sparkSession, lambda: nearest_listings(completed, facts), lambda: assign_tiers(listings)
+    )
     return completed, with_listing_details(nearest, tiered, facts)

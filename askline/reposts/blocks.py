@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from askline.functions.adverts import IS_PLACEHOLDER
-from askline.functions.sql import fingerprint, struct
+from askline.functions.sql import array, fingerprint, struct
 from askline.functions.values import digit_string, instant, normalised, present
-from askline.operators.frames import aggregate, derive, derive_once, project
+from askline.operators.frames import aggregate, derive, derive_once
 from askline.operators.lookup import Lookup
 from askline.schemas import ADVERT, SCRAPE, require_columns
 from askline.sources.workspace import stage
@@ -45,10 +45,10 @@ def merit(row_id: str, **carried: str) -> str:
     The latest listing date wins, then the most complete advert, the most images, the
     latest scrape and the lowest id. Nulls lose.
     """
-    filled = " + ".join(f"int({present(name, sql_type)} IS NOT NULL)" for name, sql_type in ADVERT.items())
+    cells = array(f"{present(name, sql_type)} IS NOT NULL" for name, sql_type in ADVERT.items())
     return struct(
         listed=f"unix_micros({instant('listed_date')})",
-        filled=filled,
+        filled=f"size(filter({cells}, filled -> filled))",
         images="images_count",
         scraped=f"unix_micros({instant('scraped_at')})",
         seniority=f"~{row_id}",
@@ -75,14 +75,13 @@ def candidate_texts(scrape: DataFrame) -> DataFrame:
     ``specific_reference`` is the advertiser's code where it can identify a property:
     five characters or more, with a digit.
     """
-    return stage(
-        project(
-            with_copy_key(_possible_members(scrape)),
-            *("source_order", "listing_id", "block_key", "copy_key", "title_text", "description_text"),
-            specific_reference="IF(length(reference) >= 5 AND reference RLIKE '[0-9]', reference, NULL)",
-            merit=merit("source_order", listing_id="listing_id"),
-        )
+    members = derive(
+        _possible_members(scrape),
+        specific_reference="IF(length(reference) >= 5 AND reference RLIKE '[0-9]', reference, NULL)",
+        merit=merit("source_order", listing_id="listing_id"),
     )
+    compared = ("block_key", "copy_key", "title_text", "description_text", "specific_reference", "merit")
+    return stage(with_copy_key(members).selectExpr("source_order", "listing_id", *compared))
 
 
 def _possible_members(scrape: DataFrame) -> DataFrame:

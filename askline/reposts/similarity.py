@@ -118,8 +118,14 @@ def match_rule(same_reference: str) -> str:
     return first_match(
         [
             (f"{worse} = 100", "'exact'"),
-            (f"{worse} >= 95 OR ({better} = 100 AND {worse} >= 90) OR ({same_reference} AND {worse} >= 80)", "'strong'"),
-            (f"{worse} >= 90 OR ({better} = 100 AND {worse} >= 80) OR ({same_reference} AND {better} >= 70)", "'balanced'"),
+            (
+                f"{worse} >= 95 OR ({better} = 100 AND {worse} >= 90) OR ({same_reference} AND {worse} >= 80)",
+                "'strong'",
+            ),
+            (
+                f"{worse} >= 90 OR ({better} = 100 AND {worse} >= 80) OR ({same_reference} AND {better} >= 70)",
+                "'balanced'",
+            ),
         ]
     )
 
@@ -156,12 +162,15 @@ def _candidate_pairs(entries: DataFrame) -> DataFrame:
 def _score(pairs: DataFrame) -> DataFrame:
     """Keep the pairs that meet a rule. Without a shared code, a hopeless comparison stops early."""
     coded = "specific_reference IS NOT NULL"
-    pairs = derive_once(pairs, title_similarity=_similarity("title", f"IF({coded}, 0, 80)"))
+    pairs = _with_similarity(pairs, "title", floor=f"IF({coded}, 0, 80)")
     floor = first_match([(coded, "0"), ("title_similarity = 100", "80"), ("title_similarity >= 90", "90")], "100")
-    pairs = pairs.where("title_similarity IS NOT NULL")
-    pairs = derive_once(pairs, description_similarity=_similarity("description", floor))
+    pairs = pairs.where(f"{floor} < 100 OR a.description = b.description")
+    # What two texts begin and end with alike costs no edits, and in a repost that is nearly all.
+    shorter = "least(a.description_length, b.description_length)"
+    pairs = derive_once(pairs, head=_shared_end("left", shorter))
+    pairs = derive_once(pairs, tail=_shared_end("right", f"{shorter} - head"))
     links = project(
-        pairs.where("description_similarity IS NOT NULL"),
+        _with_similarity(pairs, "description", floor, head="head", tail="tail"),
         *("block_key", "title_similarity", "description_similarity"),
         left_text="least(a.id, b.id)",
         right_text="greatest(a.id, b.id)",
@@ -173,11 +182,21 @@ def _score(pairs: DataFrame) -> DataFrame:
     return links.where("match_rule IS NOT NULL")
 
 
-def _similarity(field: str, floor: str) -> str:
-    """The similarity of one text of ``a`` and ``b``, or null if it is under ``floor``."""
+def _with_similarity(pairs: DataFrame, field: str, floor: str, head: str = "0", tail: str = "0") -> DataFrame:
+    """The pairs whose ``<field>_similarity`` reaches ``floor``, given how much they share at each end."""
     longer = f"greatest(a.{field}_length, b.{field}_length)"
-    edits = f"nullif(levenshtein(a.{field}, b.{field}, int((100L - {floor}) * {longer} DIV 100)), -1)"
-    return f"IF(a.{field} = b.{field}, 100D, 100 * (1 - {edits} / {longer}))"
+    middles = ", ".join(f"substr({side}.{field}, {head} + 1, {side}.{field}_length - {head} - {tail})" for side in "ab")
+    allowed = f"int((100L - {floor}) * {longer} DIV 100)"
+    counted = derive_once(pairs, edits=f"IF(a.{field} = b.{field}, 0, levenshtein({middles}, {allowed}))")
+    similarity = {f"{field}_similarity": f"100 * (1 - edits / greatest({longer}, 1))"}
+    return derive(counted.where("edits >= 0"), **similarity).drop("edits")
+
+
+def _shared_end(end: str, limit: str) -> str:
+    """How many characters, up to ``limit``, both descriptions share at their left or right end."""
+    reach = "found + shiftleft(1, bit)"
+    shared = f"{reach} <= {limit} AND {end}(a.description, {reach}) = {end}(b.description, {reach})"
+    return f"aggregate(sequence(int(log2({limit} + 1)), 0, -1), 0, (found, bit) -> IF({shared}, {reach}, found))"
 
 
 def _tile_counts(rows: DataFrame, keys: list[str], tile_rows: int) -> Lookup:

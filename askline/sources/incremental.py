@@ -34,7 +34,11 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        begun = (int(name.removeprefix(_PREFIX)) for name in files.children(self.spark, self.path) if name.startswith(_PREFIX))
+        begun = (
+            int(name.removeprefix(_PREFIX))
+            for name in files.children(self.spark, self.path)
+            if name.startswith(_PREFIX)
+        )
         return [batch for batch in begun if files.is_committed(self.spark, self._folder(batch))]
 
     def next_batch(self) -> int:

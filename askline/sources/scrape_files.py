@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from askline.functions.adverts import IS_PLACEHOLDER, IS_SALE
-from askline.functions.sql import first_match, text_array
+from askline.functions.sql import array, first_match, text_array
 from askline.functions.values import DECIMAL_PATTERN, INTEGER_PATTERN, digit_string, whole_match
 from askline.operators.frames import aggregate, derive, derive_once, project, spread
 from askline.schemas import ADVERT, DIGIT_COLUMNS
@@ -83,12 +83,12 @@ def typed_records(records: DataFrame) -> DataFrame:
     A cell that does not fit its type becomes null. A malformed record is null throughout.
     """
     kept = [name for name in records.columns if name != "cells"]
-    texts = {name: f"IF(malformed, NULL, nullif(get(cells, {place}), ''))" for place, name in enumerate(ADVERT)}
-    converted = {f"_{name}": _convert(name, sql_type) for name, sql_type in ADVERT.items() if sql_type != "string"}
-    bad = " + ".join(f"int({name[1:]} IS NOT NULL AND {name} IS NULL)" for name in converted)
-    final = {name: digit_string(name) if name in DIGIT_COLUMNS else name for name in ADVERT}
-    final |= {name[1:]: name for name in converted}
-    return project(derive(project(records, *kept, **texts), **converted), *kept, bad_cells=bad, **final)
+    filled = derive(records, cells="IF(malformed, NULL, transform(cells, cell -> nullif(cell, '')))")
+    texts = {name: f"get(cells, {place})" for place, name in enumerate(ADVERT)}
+    converted = {name: _convert(texts[name], sql_type) for name, sql_type in ADVERT.items() if sql_type != "string"}
+    lost = array(f"{texts[name]} IS NOT NULL AND {name} IS NULL" for name in converted)
+    values = texts | {name: digit_string(texts[name]) for name in DIGIT_COLUMNS} | {name: name for name in converted}
+    return project(derive(filled, **converted), *kept, bad_cells=f"size(filter({lost}, bad -> bad))", **values)
 
 
 def well_formed(typed: DataFrame) -> DataFrame:

@@ -83,4 +83,6 @@ def in_ranges(rows: DataFrame, position: str, ranges: int = 3) -> list[DataFrame
     """Cut a table into equally wide, ascending ranges of a whole number that is never null."""
     first, last = only_row(aggregate(rows, first=f"coalesce(min({position}), 0)", last=f"coalesce(max({position}), 0)"))
     edges = [first + (last - first + 1) * step // ranges for step in range(ranges + 1)]
-    return [rows.where(f"{position} BETWEEN {start} AND {end - 1}") for start, end in zip(edges, edges[1:]) if start < end]
+    return [
+        rows.where(f"{position} BETWEEN {start} AND {end - 1}") for start, end in zip(edges, edges[1:]) if start < end
+    ]

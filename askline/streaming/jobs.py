@@ -76,12 +76,16 @@ class ListingCleaning(FolderStream):
 class ListingScoring(FolderStream):
     """Prices each plausible sighting with a saved model, into ``scored_listings`` and ``opportunities``."""
 
-    def __init__(self, outputs: Outputs, model_path: str, inbox: str | None = None, settings: Settings = DEFAULTS) -> None:
+    def __init__(
+        self, outputs: Outputs, model_path: str, inbox: str | None = None, settings: Settings = DEFAULTS
+    ) -> None:
         super().__init__(outputs, inbox, settings)
         self.model = FairPriceModel.load(self.spark, model_path)
 
     def stream(self) -> DataFrame:
-        return clean(self.arrivals(), self.settings.cleaning).selectExpr(*_CLEANED_COLUMNS).dropDuplicates(["rescrape_id"])
+        return clean(
+            self.arrivals(), self.settings.cleaning
+        ).selectExpr(*_CLEANED_COLUMNS).dropDuplicates(["rescrape_id"])
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         shown = ("rescrape_id", *LISTING_CARD, "title", "detail_url", *FAIR_PRICE_COLUMNS, *CONFIDENCE_COLUMNS)
@@ -105,7 +109,8 @@ class RepostRemoval(FolderStream):
 
     def stream(self) -> DataFrame:
         claim = merit("rescrape_id", listing_id="listing_id", title="title", price_egp="nanvl(price_egp, NULL)")
-        claims = project(with_copy_key(with_block_key(self.arrivals())), "rescrape_id", "copy_key", merit=claim)
+        keyed = with_copy_key(with_block_key(derive(self.arrivals(), merit=claim)))
+        claims = keyed.selectExpr("rescrape_id", "copy_key", "merit")
         return aggregate(claims.dropDuplicates(["rescrape_id"]), ["copy_key"], best="max(merit)", group_size="count(*)")
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
@@ -159,7 +164,12 @@ class SubjectValuation(FolderStream):
     layout = SUBJECT
 
     def __init__(
-        self, outputs: Outputs, model_path: str, market: DataFrame, inbox: str | None = None, settings: Settings = DEFAULTS
+        self,
+        outputs: Outputs,
+        model_path: str,
+        market: DataFrame,
+        inbox: str | None = None,
+        settings: Settings = DEFAULTS,
     ) -> None:
         super().__init__(outputs, inbox, settings)
         self.model, self.facts = together(

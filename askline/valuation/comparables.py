@@ -49,7 +49,9 @@ def nearest_listings(
     Ties go to the lowest ``source_order``. With ``slack``, cells that could improve a
     distance by no more than that are skipped; without it the result is exact.
     """
-    scope = first_match([(f"segment_size >= {rules.comparables}", _TOWN), ("home_region IS NOT NULL", _REGION)], _EVERYWHERE)
+    scope = first_match(
+        [(f"segment_size >= {rules.comparables}", _TOWN), ("home_region IS NOT NULL", _REGION)], _EVERYWHERE
+    )
     subjects = derive(completed, scope=scope, place=f"array(town, home_region, '')[{scope}]")
     subjects = subjects.selectExpr("subject_id", *_POINT)
     # Subjects that describe the same property ask one question.
@@ -69,7 +71,9 @@ def nearest_listings(
 def with_listing_details(nearest: DataFrame, tiered: DataFrame, facts: MarketFacts) -> DataFrame:
     """Add the ``COMPARABLE_COLUMNS`` to ``nearest_listings``; missing room counts show the market's median."""
     details = _with_filled_rooms(tiered, facts).selectExpr("source_order", *COMPARABLE_COLUMNS)
-    chosen = Lookup.of(nearest.selectExpr("source_order").distinct()).join(details, ["source_order"], "semi", balanced=True)
+    chosen = Lookup.of(nearest.selectExpr("source_order").distinct()).join(
+        details, ["source_order"], "semi", balanced=True
+    )
     return Lookup.of(chosen).join(nearest, ["source_order"], "inner")
 
 
@@ -105,7 +109,11 @@ def _points(listings: DataFrame, questions: DataFrame, rules: ValuationRules) ->
 
     Listings at one point are equally near to everything, so only the earliest few can ever rank.
     """
-    pools = ({"scope": _TOWN, "place": "town"}, {"scope": _REGION, "place": "market_region"}, {"scope": _EVERYWHERE, "place": "''"})
+    pools = (
+        {"scope": _TOWN, "place": "town"},
+        {"scope": _REGION, "place": "market_region"},
+        {"scope": _EVERYWHERE, "place": "''"},
+    )
     members = fan_out(listings, ["source_order", "property_type", *_TRAITS, "area_sqm"], pools)
     in_demand = Lookup.of(questions.selectExpr(*_POOL).distinct()).join(members, _POOL, "semi")
     earliest = first_in_groups(in_demand, ["source_order"], rules.comparables, _POINT)
@@ -150,23 +158,37 @@ def _cells_worth_probing(questions: DataFrame, cells: Lookup, rules: ValuationRu
     promising = f"{at_least} <= reach + {number(_TIE_MARGIN - slack)}"
     if slack:
         promising += f" OR {at_most} <= reach"
-    return project(cells.join(bounded, _POOL, "inner").where(promising), *_CELL_ID, "area_sqm", "question", "reach", penalty=penalty)
+    return project(
+        cells.join(bounded, _POOL, "inner").where(promising),
+        *_CELL_ID,
+        "area_sqm",
+        "question",
+        "reach",
+        penalty=penalty,
+    )
 
 
 def _closest(probes: DataFrame, points: DataFrame, count: int) -> DataFrame:
     """The best ``count`` listings of each question, among the points next to its probes."""
     merged = pin(running_totals(union([points, probes]), "area_sqm", _CELL_ID, points=Tally("int(question IS NULL)")))
-    by_position = project(merged.where("question IS NULL"), *_CELL_ID, "listings", position="points_upto", listed_area="area_sqm")
+    by_position = project(
+        merged.where("question IS NULL"), *_CELL_ID, "listings", position="points_upto", listed_area="area_sqm"
+    )
+    first, last = f"greatest(points_upto - {count - 1}, 1)", f"least(points_upto + {count}, points_total)"
     neighbours = project(
         merged.where("question IS NOT NULL"),
         *(*_CELL_ID, "question", "area_sqm", "reach", "penalty"),
-        position=f"explode(sequence(greatest(points_upto - {count - 1}, 1), least(points_upto + {count}, points_total)))",
+        position=f"explode(sequence({first}, {last}))",
     )
     measured = derive(
-        Lookup.stored(by_position).join(neighbours.repartition(shuffle_width(probes.sparkSession), "question"), [*_CELL_ID, "position"], "inner"),
+        Lookup.stored(by_position).join(
+            neighbours.repartition(shuffle_width(probes.sparkSession), "question"), [*_CELL_ID, "position"], "inner"
+        ),
         distance="abs(listed_area - area_sqm) / area_sqm + penalty",
     )
     candidates = project(
-        measured.where(f"distance <= reach + {number(_TIE_MARGIN)}"), "question", "distance", source_order="explode(listings)"
+        measured.where(
+            f"distance <= reach + {number(_TIE_MARGIN)}"
+        ), "question", "distance", source_order="explode(listings)"
     )
     return first_in_groups(candidates, ["rint(distance * 1e9D)", "source_order"], count, ["question"])

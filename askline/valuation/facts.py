@@ -47,7 +47,9 @@ class MarketFacts:
     def _home_regions(self) -> Lookup:
         """The region in which most of each town's listings lie."""
         places = aggregate(self.listings, ["town", "market_region"], listings="count(*)")
-        return Lookup.of(aggregate(places, ["town"], home_region="min_by(market_region, struct(-listings, market_region))"))
+        return Lookup.of(
+            aggregate(places, ["town"], home_region="min_by(market_region, struct(-listings, market_region))")
+        )
 
     def _segment_sizes(self) -> Lookup:
         return Lookup.of(aggregate(self.listings, SEGMENT, segment_size="count(*)"))

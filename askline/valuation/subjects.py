@@ -102,10 +102,17 @@ def with_suggested_tier(estimated: DataFrame, facts: MarketFacts, rules: TierRul
     return Lookup.of(project(ranked.where("listings = 0"), *question, **tiers)).join(estimated, question)
 
 
-def with_warnings(completed: DataFrame, profile: TrainingProfile, rules: ConfidenceRules = DEFAULTS.confidence) -> DataFrame:
+def with_warnings(
+    completed: DataFrame, profile: TrainingProfile, rules: ConfidenceRules = DEFAULTS.confidence
+) -> DataFrame:
     """Add ``model_support_count`` in the whole market, ``model_confidence`` and the ``warnings`` behind it."""
-    doubts = {condition: text(f"{name} is outside the central training range") for name, condition in profile.unusual().items()}
-    doubts[f"segment_size < {rules.medium_support}"] = "format_string('Only %d comparable town/type records', segment_size)"
+    doubts = {
+        condition: text(f"{name} is outside the central training range")
+        for name, condition in profile.unusual().items()
+    }
+    doubts[
+        f"segment_size < {rules.medium_support}"
+    ] = "format_string('Only %d comparable town/type records', segment_size)"
     return derive(
         completed,
         model_support_count="segment_size",

@@ -94,4 +94,6 @@ def column(frame: DataFrame, name: str, order: str = "source_order") -> list:
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order."""
-    return sorted(map(tuple, frame.selectExpr(*columns or "*").collect()), key=lambda row: [(x is None, x) for x in row])
+    return sorted(
+        map(tuple, frame.selectExpr(*columns or "*").collect()), key=lambda row: [(x is None, x) for x in row]
+    )

@@ -16,7 +16,7 @@ def test_area_is_recovered_from_text(spark):
         (20.0, "شقة ١٢٠ متر مربع", None, 120, "title"),
         (2.0, "१५० SQ. M", None, 150, "title"),
         (2.0, "𝟙𝟝𝟘 metres", None, 150, "title"),
-        (2.0, "88.5 m2", None, 88.5, "title"),
+        (2.0, "88.5\xa0m2", None, 88.5, "title"),
         (2.0, "3000 sqm plot, 15 sqm shed, 21 sqm room", None, 21, "title"),
         (1.0, "15 sqm terrace, 140 m flat", "Area 95 m", 95, "description"),
         (1.0, None, "2000m", 2000, "description"),
@@ -31,9 +31,11 @@ def test_area_is_recovered_from_text(spark):
 
 
 def test_payment_wording(spark):
-    speaks = ["10% DP", "headquarters", "per \nMONTH", "DownPayment", "بالتقسيط و مقدم", "ربع سنوي", "(dp)"]
+    speaks = ["10% DP", "headquarters", "per\xa0\nMONTH", "DownPayment", "بالتقسيط و مقدم", "ربع سنوي", "(dp)"]
     silent = ["D.P 10%", "DPX", "édp", "dp_", "dp²", "𝐀dp", "permonth", "", None]
-    adverts = scrape(spark, [*({"title": title} for title in speaks + silent), {"title": "per", "description": "month"}])
+    adverts = scrape(
+        spark, [*({"title": title} for title in speaks + silent), {"title": "per", "description": "month"}]
+    )
     assert column(adverts, has_payment_wording()) == [True] * len(speaks) + [False] * len(silent) + [True]
 
 
@@ -72,7 +74,7 @@ def test_audit_trims_places_only_for_adverts_in_scope(spark):
 
 
 def test_labels_are_trimmed_and_regions_respelt(spark):
-    cities = [None, "", "  ", "\tGiza　", "giza", " Demyat", "New Demyat"]
+    cities = [None, "", " \xa0", "\tGiza\u3000", "giza", " Demyat", "New Demyat"]
     regions = column(clean(scrape(spark, ({"city": city} for city in cities))), "market_region")
     assert regions == ["Unknown"] * 3 + ["Giza", "giza", "Damietta", "New Demyat"]
 
@@ -86,7 +88,7 @@ def test_room_counts(spark):
 
 
 def test_amenities_count_repeats_but_not_blanks(spark):
-    lists = ["Pool |  |Pool", "a b|", "|", None]
+    lists = ["Pool | \xa0|Pool", "a b|", "|", None]
     assert column(clean(scrape(spark, ({"amenities": items} for items in lists))), "amenities_count") == [2, 1, 0, 0]
 
 
@@ -108,7 +110,9 @@ def test_times_are_read_strictly(spark):
 
 def test_listing_age_is_never_negative(spark):
     dates = ["2025-08-30T12:00:00Z", "2025-09-02T00:00:00Z", "soon"]
-    assert column(with_listing_age(scrape(spark, ({"listed_date": d} for d in dates))), "listing_age_days") == [1.5, 0, None]
+    assert column(
+        with_listing_age(scrape(spark, ({"listed_date": d} for d in dates))), "listing_age_days"
+    ) == [1.5, 0, None]
 
 
 def test_split_group_is_the_compound_or_else_the_district(spark):
@@ -122,7 +126,9 @@ def test_absent_column_fails_before_any_work(spark):
 
 
 def test_rules_come_from_configuration(spark):
-    settings = Settings.from_json('{"cleaning": {"property_types": ["O\'Neil\\\\s"]}, "tiers": {"min_segment_size": 5}}')
+    settings = Settings.from_json(
+        '{"cleaning": {"property_types": ["O\'Neil\\\\s"]}, "tiers": {"min_segment_size": 5}}'
+    )
     assert settings.tiers == TierRules(min_segment_size=5)
     assert settings.cleaning == CleaningRules(property_types=("O'Neil\\s",))
     assert column(clean(scrape(spark, [{}, {"property_type": "O'Neil\\s"}]), settings.cleaning), "source_order") == [1]

@@ -1,3 +1,4 @@
+import hashlib
 import math
 import random
 from dataclasses import replace
@@ -18,7 +19,7 @@ from askline.models.fair_price import FairPriceModel, boost
 from askline.models.forest import ForestModel
 from askline.models.ridge import RidgeModel
 from askline.models.selection import CrossValidation
-from askline.models.split import IS_TEST, IS_TRAIN, IS_TRAIN_OR_VALIDATION, assign_split, deal_folds
+from askline.models.split import IS_TEST, IS_TRAIN, IS_TRAIN_OR_VALIDATION, assign_split, deal_folds, draw_groups
 from askline.models.subtrees import grow
 from askline.models.trees import Trees
 from askline.operators.frames import derive, local_table
@@ -41,10 +42,21 @@ def log_error(predicted) -> float:
 def test_split_keeps_groups_whole_and_ignores_partitioning(split, either_size):
     again = assign_split(split.repartition(3, "price_egp"))
     assert rows(again, "source_order", "data_split") == rows(split, "source_order", "data_split")
-    assert split.select("split_group", "data_split").distinct().count() == split.select("split_group").distinct().count()
+    assert split.select(
+        "split_group", "data_split"
+    ).distinct().count() == split.select("split_group").distinct().count()
     assert split.where(IS_TEST).count() / split.count() == pytest.approx(0.15, abs=0.03)
 
 
+@pytest.mark.parametrize("deviations", [6, 0.1])
+def test_draws_are_exact_even_from_too_narrow_a_band(spark, deviations):
+    groups = local_table(spark, ((f"é{n}", n) for n in range(3_000)), "split_group string, records bigint")
+    found = {draw.seed: draw for draw in draw_groups(groups, 3_000, 450, range(40, 50), deviations)}
+    for seed in range(40, 50):
+        first = sorted((hashlib.md5(f"{seed}:é{n}".encode()).hexdigest(), n) for n in range(3_000))[:450]
+        assert (found[seed].last_digest, found[seed].records) == (first[-1][0], sum(n for _, n in first))
+
+
 @pytest.mark.parametrize("groups", range(4))
 def test_the_first_groups_go_to_the_hold_outs(spark, groups):
     listings = assign_split(clean(scrape(spark, ({"subdistrict": f"Park {n}"} for n in range(groups)))))
@@ -121,7 +133,9 @@ def test_forest_is_accurate_bounded_and_repeatable(split, either_size):
 
 def test_tree_shapes_route_rows_as_mllib_does(spark):
     inputs = np.random.default_rng(1).normal(size=(300, 3)) * [1, 1e-5, 1e8]
-    table = local_table(spark, ((row.tolist(), float(np.sign(row).sum())) for row in inputs), "x array<double>, label double")
+    table = local_table(
+        spark, ((row.tolist(), float(np.sign(row).sum())) for row in inputs), "x array<double>, label double"
+    )
     table = table.withColumn("features", array_to_vector("x"))
     forest = RandomForestRegressor(numTrees=3, maxDepth=4, leafCol="leaves", seed=1).fit(table)
     theirs = np.array([row.leaves.toArray() for row in forest.transform(table).collect()])
@@ -177,7 +191,11 @@ def test_contributions_equal_shapley_values_by_enumeration():
         right = trees.cover[tree, first + half : first + width].sum() / trees.cover[tree, first : first + width].sum()
         right = float(row[feature] > trees.threshold[tree, node]) if feature in known else right
         sides = enumerate([1 - right, right])
-        return sum(share * expectation(row, known, tree, 2 * node + 1 + n, first + n * half, half) for n, share in sides if share)
+        return sum(
+            share * expectation(row, known, tree, 2 * node + 1 + n, first + n * half, half)
+            for n, share in sides
+            if share
+        )
 
     def worth(row, known):
         return sum(expectation(row, known, tree) for tree in range(3))
@@ -194,7 +212,9 @@ def test_contributions_equal_shapley_values_by_enumeration():
 @pytest.mark.parametrize("fit", [FairPriceModel.fit_baseline, lambda split: FairPriceModel.fit_boosted(split, BRIEF)])
 def test_model_ignores_test_rows_and_survives_saving(spark, split, tmp_path, fit):
     shown = ("source_order", "predicted_fair_price", "lower_fair_price", "model_support_count", "model_confidence")
-    tampered = {name: f"IF({IS_TEST}, 1, {name})" for name in ("price_egp", "log_price", "log_price_per_sqm", "area_sqm")}
+    tampered = {
+        name: f"IF({IS_TEST}, 1, {name})" for name in ("price_egp", "log_price", "log_price_per_sqm", "area_sqm")
+    }
     fit(derive(split, **tampered)).save(spark, str(tmp_path))
     assert rows(FairPriceModel.load(spark, str(tmp_path)).score(split), *shown) == rows(fit(split).score(split), *shown)
     Path(tmp_path, "calibration", "_SUCCESS").unlink()
@@ -206,7 +226,11 @@ def test_model_ignores_test_rows_and_survives_saving(spark, split, tmp_path, fit
 def test_models_cope_with_next_to_no_training_rows(spark, train_rows):
     train, asked = clean(scrape(spark, [{}] * train_rows)), clean(scrape(spark, [{"town": "Elsewhere"}]))
     expected = pytest.approx(math.log(3e6), abs=1e-4) if train_rows else None
-    for model in (RidgeModel.fit(train), ForestModel.fit(train, ForestSettings(trees=20)), BoostedModel.fit(train, BRIEF)):
+    for model in (
+        RidgeModel.fit(train),
+        ForestModel.fit(train, ForestSettings(trees=20)),
+        BoostedModel.fit(train, BRIEF),
+    ):
         assert column(model.predict(asked), "predicted_log_price") == [expected]
 
 

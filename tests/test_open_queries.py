@@ -67,7 +67,9 @@ def test_quantile_estimates(spark, small_dir, listings):
 def test_percentile_estimates(spark, small_dir, listings, either_size):
     found = cleaning.approx_market_tiers(spark, small_dir).toPandas().set_index("source_order").loc[listings.index]
     rates = listings.price_per_sqm
-    in_town, in_region = (rates.groupby([listings[place], listings.property_type]) for place in ("town", "market_region"))
+    in_town, in_region = (
+        rates.groupby([listings[place], listings.property_type]) for place in ("town", "market_region")
+    )
     uses_town = in_town.transform("size") >= 30
     for estimate, peers, applies in (
         (found.global_ppsqm_percentile, rates.groupby(lambda _: 0), rates > 0),
@@ -120,7 +122,9 @@ def test_models_beat_the_baseline_on_validation_rows(learned, baseline, model, b
     assert error < bar * root_mean_square(held_out.log_price - held_out.train_fit_log_price)
     compared = learned["compare_models"].set_index("model").sort_values("list_rank")
     assert compared.mae_egp.is_monotonic_increasing
-    assert compared.mae_egp[model] == pytest.approx((np.exp(predicted.log_price) - np.exp(predicted.predicted_log_price)).abs().mean())
+    assert compared.mae_egp[model] == pytest.approx(
+        (np.exp(predicted.log_price) - np.exp(predicted.predicted_log_price)).abs().mean()
+    )
 
 
 def test_final_model_beats_the_baseline_on_test_rows(learned, baseline):
@@ -143,7 +147,9 @@ def test_contributions_add_up_to_the_final_models_predictions(learned):
     listing = parts.groupby("source_order")
     assert set(listing.size()) == {len(FEATURES)} and parts.base_log_price.nunique() == 1
     predicted = np.log(learned["train_and_evaluate"].set_index("source_order").predicted_fair_price.sort_index())
-    assert (listing.contribution.sum() + listing.base_log_price.first()).tolist() == pytest.approx(predicted.tolist(), abs=1e-9)
+    assert (
+        listing.contribution.sum() + listing.base_log_price.first()
+    ).tolist() == pytest.approx(predicted.tolist(), abs=1e-9)
     means = learned["global_contributions"].set_index("feature").mean_abs_contribution
     assert means.to_dict() == pytest.approx(parts.contribution.abs().groupby(parts.feature).mean().to_dict())
     importance = learned["feature_importance"].set_index("feature")
@@ -165,7 +171,9 @@ def test_trained_run_differs_from_the_baseline_run_only_in_being_closer(learned,
     trained = learned["market_run_with_training"].set_index("source_order").sort_index()
     shared = ["data_split", "market_tier", "model_confidence", "title"]
     assert trained[shared].equals(plain[shared])
-    misses = [np.log(mart.price_egp / mart.predicted_fair_price)[mart.data_split == "test"] for mart in (trained, plain)]
+    misses = [
+        np.log(mart.price_egp / mart.predicted_fair_price)[mart.data_split == "test"] for mart in (trained, plain)
+    ]
     assert root_mean_square(misses[0]) < 0.9 * root_mean_square(misses[1])
 
     newer = learned["market_run_from_saved_model"].set_index("rescrape_id").sort_index()

@@ -93,7 +93,9 @@ def test_command_line_checks_a_run_and_values_subjects(spark, adverts, unbroken,
     outputs.write("scrape", adverts)
     outputs.write("subjects", subjects(spark, [{}, {"area_sqm": 5.0}]))
     assert main(["check", "--root", unbroken.root, "--parquet", outputs.path("scrape")]) == 0
-    assert main(["value", "--root", unbroken.root, "--subjects", outputs.path("subjects"), "--output", outputs.root]) == 0
+    assert main(
+        ["value", "--root", unbroken.root, "--subjects", outputs.path("subjects"), "--output", outputs.root]
+    ) == 0
     assert "valued 1 subjects" in capsys.readouterr().out
     assert [row.line_no for row in outputs.read_csv("valuation_report").collect()] == list(range(9))
     assert rows(outputs.read("rejected_subjects"), "subject_id") == [(1,)]
@@ -157,8 +159,17 @@ def test_merges_commute_and_survive_interruption(spark, outputs, monkeypatch, ba
 def test_exclusion_log_keeps_each_adverts_first_failure(spark, outputs, runs):
     log = ExclusionLog(outputs)
     log.start(scrape(spark, [{"category": "rent"}, {"category": "rent", "listing_id": None}, {}]))
-    seen = [(1, "L2", 11, 0), (2, "L2", 10, 23), (2, "L2", 10, 23), (3, "L2", 10, 1), (4, "L0", 10, 1), (5, None, 10, 1)]
-    failing = ({"rescrape_id": n, "listing_id": name, "received_at": moment(*at), "price_egp": 0.0} for n, name, *at in seen)
+    seen = [
+        (1, "L2", 11, 0),
+        (2, "L2", 10, 23),
+        (2, "L2", 10, 23),
+        (3, "L2", 10, 1),
+        (4, "L0", 10, 1),
+        (5, None, 10, 1),
+    ]
+    failing = (
+        {"rescrape_id": n, "listing_id": name, "received_at": moment(*at), "price_egp": 0.0} for n, name, *at in seen
+    )
     later = rescrapes(spark, failing)
     for days in runs:
         log.append(later.where(days))

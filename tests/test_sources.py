@@ -18,7 +18,22 @@ from tests.builders import NAN, column, rows, scrape
 
 HEADER = ",".join(ADVERT)
 # Made up to be as hard on a CSV reader as possible.
-AWKWARD_TEXTS = ["a\r\nb", "a\rb", "\n", " a\t", '"', 'a""', '"a",b', "a\\", '\\"', "#", "﻿a", "\0", "شقة 😀", "null"]
+AWKWARD_TEXTS = [
+    "a\r\nb",
+    "a\rb",
+    "\n",
+    " a\t",
+    '"',
+    'a""',
+    '"a",b',
+    "a\\",
+    '\\"',
+    "#",
+    "\ufeffa",
+    "\0",
+    "شقة 😀",
+    "null",
+]
 
 
 def record(**cells: str) -> str:
@@ -30,7 +45,7 @@ def exports(spark, *texts: str):
 
 
 def parsed_by_python(text: str) -> list[list[str]]:
-    return [cells for cells in csv.reader(io.StringIO(text.removeprefix("﻿"), newline="")) if cells][1:]
+    return [cells for cells in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if cells][1:]
 
 
 def test_cells_equal_those_of_the_standard_parser(spark, small_dir):
@@ -41,7 +56,9 @@ def test_cells_equal_those_of_the_standard_parser(spark, small_dir):
     expected = [
         (file_id, record_no, cells, len(cells) != len(ADVERT))
         for file_id, text in enumerate(texts)
-        for record_no, cells in enumerate(parsed_by_python(text) if file_id else [*table, ['x""' * 50_000] * 2], start=1)
+        for record_no, cells in enumerate(
+            parsed_by_python(text) if file_id else [*table, ['x""' * 50_000] * 2], start=1
+        )
     ]
     records = split_records(exports(spark, *texts)).where("record_no IS NOT NULL")
     assert rows(records, "file_id", "record_no", "cells", "malformed") == expected
@@ -50,7 +67,7 @@ def test_cells_equal_those_of_the_standard_parser(spark, small_dir):
 def test_malformed_records_are_quarantined_with_their_place(spark, outputs):
     good = record(listing_id="ok", title='5" pipe')
     texts = [
-        f"﻿{HEADER}\r\n\r\n{good}\r\n{good},\r\nshort\r\n \r\n{good}",
+        f"\ufeff{HEADER}\r\n\r\n{good}\r\n{good},\r\nshort\r\n \r\n{good}",
         f"{HEADER}\n{good}\n{good},\"never closed\n{good}\n",
         f"{HEADER.replace('title', 'name')}\n{good}\n",
         f"{HEADER}\n",
@@ -66,7 +83,9 @@ def test_malformed_records_are_quarantined_with_their_place(spark, outputs):
     assert set(rows(records.where("malformed"), "bad_cells", *ADVERT)) == {(0, *[None] * len(ADVERT))}
     assert len(landed) == len(texts) and all(path.read_bytes() == content for path, content in landed.items())
     counts = file_quality(typed_records(split_records(exports(spark, *texts))))
-    assert rows(counts, "file_id", "records", "malformed_records", "missing_price")[2:] == [(2, 1, 1, 0), (3, 0, 0, 0), (4, 0, 0, 0)]
+    assert rows(
+        counts, "file_id", "records", "malformed_records", "missing_price"
+    )[2:] == [(2, 1, 1, 0), (3, 0, 0, 0), (4, 0, 0, 0)]
 
 
 def test_cells_that_do_not_fit_their_type_are_counted(spark):
@@ -107,7 +126,9 @@ def test_deduplicated_source_is_preferred_only_when_whole(spark, tmp_path):
     shown = ("source_used", "title", "price_egp", "agent_id")
     assert rows(read_scrape(spark, str(tmp_path)), *shown) == [("deduplicated", None, None, "7")]
     (tmp_path / "deduplicated" / "_SUCCESS").unlink()
-    assert rows(read_scrape(spark, str(tmp_path)), "source_used", "price_egp") == [("raw", float("-inf")), ("raw", None)]
+    assert rows(
+        read_scrape(spark, str(tmp_path)), "source_used", "price_egp"
+    ) == [("raw", float("-inf")), ("raw", None)]
 
 
 def test_published_csv_tells_null_from_empty_text(spark, outputs):

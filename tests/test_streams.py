@@ -14,7 +14,11 @@ SECOND = [
     *[{"rescrape_id": 4, "price_egp": 5e6, "scraped_at": "2025-09-03T00:00:00"}] * 2,
 ]
 OUTCOMES = [
-    (jobs.ListingCleaning, ["rescrape_id", "outcome"], [(1, "kept"), (2, "not_sale_listing"), (3, "kept"), (4, "kept")]),
+    (
+        jobs.ListingCleaning,
+        ["rescrape_id", "outcome"],
+        [(1, "kept"), (2, "not_sale_listing"), (3, "kept"), (4, "kept")],
+    ),
     (jobs.RepostRemoval, ["rescrape_id", "group_size"], [(2, 1), (3, 2), (4, 1)]),
     (jobs.DailyMarket, ["day(scrape_date)", "sightings", "distinct_listings"], [(1, 2, 2), (3, 1, 0)]),
 ]

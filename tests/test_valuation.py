@@ -66,12 +66,18 @@ def distances(facts, completed):
 def test_limits_are_allowed_and_missing_values_reject_nothing(spark):
     allowed = [{"area_sqm": 21.0, "bedrooms_num": 20.0}, {"area_sqm": NAN, "bathrooms_num": 0.0}, {"area_sqm": None}]
     refused = [{"area_sqm": 20.9}, {"area_sqm": None, "bedrooms_num": -1.0}, {"bathrooms_num": float("inf")}]
-    reasons = column(screen_subjects(subjects(spark, allowed + refused)), "split(rejection_reason, ' ')[0]", "subject_id")
+    reasons = column(
+        screen_subjects(subjects(spark, allowed + refused)), "split(rejection_reason, ' ')[0]", "subject_id"
+    )
     assert reasons == [None, None, None, "area_sqm", "bedrooms_num", "bathrooms_num"]
 
 
 def test_gaps_are_filled_from_type_town_or_market(spark):
-    adverts = [{"lat": 30.0}, {"lat": 31.0, "area_value": 120.0}, {"town": "Brook", "property_type": "Villa", "area_value": 400.0}]
+    adverts = [
+        {"lat": 30.0},
+        {"lat": 31.0, "area_value": 120.0},
+        {"town": "Brook", "property_type": "Villa", "area_value": 400.0},
+    ]
     facts = MarketFacts(clean(scrape(spark, [*adverts, {"town": "Cliff", "lat": 35.0}])))
     asked = subjects(spark, [{"area_sqm": None}, {"area_sqm": NAN, "town": "Brook", "property_type": None}])
     assert rows(complete(asked, facts), "property_type", "area_sqm", "lat", "bedrooms_num", "bathrooms_num") == [
@@ -84,14 +90,18 @@ def test_comparables_equal_brute_force(facts, completed, distances, either_size)
     expected = [
         (subject, place, listing, pytest.approx(1 / (1 + pool[listing])))
         for subject, pool in sorted(distances.items())
-        for place, listing in enumerate(sorted(pool, key=lambda listing: (round(pool[listing], 9), listing))[:8], start=1)
+        for place, listing in enumerate(
+            sorted(pool, key=lambda listing: (round(pool[listing], 9), listing))[:8], start=1
+        )
     ]
     assert rows(nearest_listings(completed, facts)) == expected
 
 
 def test_slack_bounds_the_loss_at_every_rank(facts, completed, distances):
     found = rows(nearest_listings(completed, facts, slack=0.05))
-    assert len({(subject, listing) for subject, _, listing, _ in found}) == sum(min(len(p), 8) for p in distances.values())
+    assert len(
+        {(subject, listing) for subject, _, listing, _ in found}
+    ) == sum(min(len(p), 8) for p in distances.values())
     for subject, place, listing, score in found:
         pool = distances[subject]
         assert score == pytest.approx(1 / (1 + pool[listing]))
