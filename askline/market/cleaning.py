@@ -97,8 +97,8 @@ def rejects(
     places = {name: f"IF(area_sqm IS NULL, {name}, {label(name)})" for name in ("town", "district")}
     return project(
         derive(screened.where("exclusion_reason IS NOT NULL"), **places),
-        *(*ids, "listing_id", "property_type", "category", "price_egp", "area_value", "area_sqm"),
-        *("city", "town", "district", "subdistrict", "title", "detail_url", "exclusion_reason"),
+        *ids, "listing_id", "property_type", "category", "price_egp", "area_value", "area_sqm",
+        "city", "town", "district", "subdistrict", "title", "detail_url", "exclusion_reason",
         exclusion_detail=mapped("exclusion_reason", details, "''"),
     )
 

@@ -10,28 +10,30 @@ from askline.models.evaluation import with_errors
 from askline.models.fair_price import CONFIDENCE_COLUMNS, FAIR_PRICE_COLUMNS
 from askline.operators.frames import project, sort_keys
 
+# The default exchange rate.
 EGP_PER_USD = 48.0
 
+# The layout of the market mart.
 MART_COLUMNS = (
-    *("source_order", "listing_id", "detail_url", "property_type", "market_region", "town", "district"),
-    *("submarket_or_compound", "lat", "lon", "bedrooms_num", "bathrooms_num", "area_sqm", "area_original"),
-    *("area_recovery_source", "price_egp", "price_per_sqm", "furnished", "payment_method", "completion_status"),
-    *("listing_level", "listed_date", "listing_age_days", "amenities_count", "images_count", "is_premium"),
-    *("is_featured", "has_view_360", "new_city_indicator", "compound_status", "luxury_location_indicator"),
-    *("market_tier", "tier_score", "data_split", "split_group", "title", *FAIR_PRICE_COLUMNS, *CONFIDENCE_COLUMNS),
+    "source_order", "listing_id", "detail_url", "property_type", "market_region", "town", "district",
+    "submarket_or_compound", "lat", "lon", "bedrooms_num", "bathrooms_num", "area_sqm", "area_original",
+    "area_recovery_source", "price_egp", "price_per_sqm", "furnished", "payment_method", "completion_status",
+    "listing_level", "listed_date", "listing_age_days", "amenities_count", "images_count", "is_premium",
+    "is_featured", "has_view_360", "new_city_indicator", "compound_status", "luxury_location_indicator",
+    "market_tier", "tier_score", "data_split", "split_group", "title", *FAIR_PRICE_COLUMNS, *CONFIDENCE_COLUMNS,
 )
 # What describes a listing in the smaller tables.
 LISTING_CARD = (
-    *("listing_id", "property_type", "market_region", "town", "district", "submarket_or_compound"),
-    *("area_sqm", "bedrooms_num", "bathrooms_num", "price_egp"),
+    "listing_id", "property_type", "market_region", "town", "district", "submarket_or_compound",
+    "area_sqm", "bedrooms_num", "bathrooms_num", "price_egp",
 )
 # The columns of published tables that hold an amount in EGP.
 MONEY_COLUMNS = frozenset(
     (
-        *("price", "price_egp", "price_per_sqm", "mean_price", "median_price", "median_price_per_sqm"),
-        *("predicted_fair_price", "lower_fair_price", "upper_fair_price", "predicted_fair_price_per_sqm"),
-        *("predicted_price", "lower_price", "upper_price", "predicted_price_per_sqm", "median_fair_price"),
-        *("absolute_error", "mae_egp", "rmse_egp", "median_ae_egp"),
+        "price", "price_egp", "price_per_sqm", "mean_price", "median_price", "median_price_per_sqm",
+        "predicted_fair_price", "lower_fair_price", "upper_fair_price", "predicted_fair_price_per_sqm",
+        "predicted_price", "lower_price", "upper_price", "predicted_price_per_sqm", "median_fair_price",
+        "absolute_error", "mae_egp", "rmse_egp", "median_ae_egp",
     )
 )
 
@@ -47,8 +49,8 @@ def opportunities(scored: DataFrame, row_id: str = "source_order") -> DataFrame:
     """The listings priced outside their fair range, with the size of the gap."""
     return project(
         scored.where("pricing_status <> 'Fairly priced'"),
-        *(row_id, *LISTING_CARD, *_FAIR_RANGE),
-        *("actual_vs_fair_pct", "pricing_status", "model_confidence", "detail_url", "title"),
+        row_id, *LISTING_CARD, *_FAIR_RANGE,
+        "actual_vs_fair_pct", "pricing_status", "model_confidence", "detail_url", "title",
         opportunity_magnitude="abs(actual_vs_fair_pct)",
     )
 
@@ -62,8 +64,8 @@ def most_credible_first(found: DataFrame) -> DataFrame:
 def holdout_predictions(priced: DataFrame) -> DataFrame:
     """Each listing's fair price beside its asking price, with the error."""
     return with_errors(priced).selectExpr(
-        *("source_order", *LISTING_CARD, "price_per_sqm", "market_tier", *_FAIR_RANGE),
-        *("absolute_error", "absolute_percentage_error", "pricing_status"),
+        "source_order", *LISTING_CARD, "price_per_sqm", "market_tier", *_FAIR_RANGE,
+        "absolute_error", "absolute_percentage_error", "pricing_status",
     )
 
 

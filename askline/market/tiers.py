@@ -77,7 +77,7 @@ def assign_approximate_tiers(listings: DataFrame, rules: TierRules = DEFAULTS.ti
     searches = {
         f"_{scope}_{side}": (values, comparison)
         for scope, values in (
-            ("global", f"CAST({array(map(number, market['knots'] if market else []))} AS ARRAY<DOUBLE>)"),
+            ("global", f"CAST({array(map(number, market['knots'] if market else [None]))} AS ARRAY<DOUBLE>)"),
             ("segment", "coalesce(_town, _region)"),
         )
         for side, comparison in (("below", "<"), ("upto", "<="))

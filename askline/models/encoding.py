@@ -18,12 +18,15 @@ from askline.operators.lookup import Lookup
 from askline.operators.quantiles import Quantile, median, summarize
 from askline.operators.ranking import Tally, running_totals
 from askline.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
-from askline.session import task_rows, together
+from askline.session import together
 from askline.sources.workspace import pin
 
 LEVEL = ["feature", "level_name"]
 
-_MIN_TRAINING_TASK_ROWS = 2_000
+# Training tasks hold between so many rows, and come in multiples of _TASK_STEP where they can.
+_MIN_TASK_ROWS = 2_000
+_MAX_TASK_ROWS = 100_000
+_TASK_STEP = 8
 # Targets are summed as whole multiples of 1 / _UNIT, so the order of summation cannot matter.
 _UNIT = 2**20
 _FOLDS = 5
@@ -38,11 +41,9 @@ def feature_levels(rows: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
 
 
 def training_table(rows: DataFrame, records: int) -> DataFrame:
-    """Store training rows in an order that depends on their ids alone, so that seeded fits repeat."""
-    spark = rows.sparkSession
-    worthwhile = min(math.ceil(records / _MIN_TRAINING_TASK_ROWS), spark.sparkContext.defaultParallelism)
-    tasks = max(worthwhile, math.ceil(records / max(task_rows(spark), _MIN_TRAINING_TASK_ROWS)), 1)
-    return pin(rows.repartition(tasks, "source_order").sortWithinPartitions("source_order"))
+    """Store training rows in an order that depends on their ids alone, so that seeded fits repeat on any cluster."""
+    tasks = min(math.ceil(records / _MIN_TASK_ROWS), _TASK_STEP * math.ceil(records / _MAX_TASK_ROWS / _TASK_STEP))
+    return pin(rows.repartition(max(tasks, 1), "source_order").sortWithinPartitions("source_order"))
 
 
 @dataclass(frozen=True)

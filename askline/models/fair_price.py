@@ -72,49 +72,55 @@ class Calibration:
 
 
 @dataclass(frozen=True)
-class FairPriceModel:
-    """All that scoring needs. The range is calibrated before the predictor is refitted on validation rows."""
+class CalibratedModel:
+    """A predictor with its fair range, which is measured before the predictor is refitted on validation rows."""
 
     predictor: Predictor
     calibration: Calibration
+
+    def price(self, listings: DataFrame) -> DataFrame:
+        """Add ``predicted_log_price`` and the ``FAIR_PRICE_COLUMNS``."""
+        fair, lower, upper = self.calibration.price_range()
+        predicted = self.predictor.predict(listings)
+        return derive(
+            derive(predicted, predicted_fair_price=fair, lower_fair_price=lower, upper_fair_price=upper),
+            predicted_fair_price_per_sqm="predicted_fair_price / area_sqm",
+            actual_vs_fair_pct=f"{difference('price_egp', 'predicted_fair_price')} / predicted_fair_price",
+            pricing_status=pricing_status(),
+        )
+
+
+@dataclass(frozen=True)
+class FairPriceModel(CalibratedModel):
+    """All that scoring needs: a calibrated model that also knows what it was trained on."""
+
     profile: TrainingProfile
 
     @classmethod
     def fit_baseline(cls, split: DataFrame) -> FairPriceModel:
         """Fit the median baseline on listings that have a ``data_split``."""
-        known = split.where(IS_TRAIN_OR_VALIDATION)
-        steps = (
-            lambda: MedianBaseline.fit(known),
-            lambda: calibrate_baseline(split),
-            lambda: TrainingProfile.fit(known),
+        model, profile = together(
+            split.sparkSession,
+            lambda: calibrated_baseline(split),
+            lambda: TrainingProfile.fit(split.where(IS_TRAIN_OR_VALIDATION)),
         )
-        return cls(*together(split.sparkSession, *steps))
+        return cls(model.predictor, model.calibration, profile)
 
     @classmethod
     def fit_boosted(cls, split: DataFrame, settings: BoostingSettings = DEFAULTS.boosting) -> FairPriceModel:
         """Fit the boosted model on listings that have a ``data_split``."""
-        return cls.around(*boost(split, settings, [(split.where(IS_TRAIN_OR_VALIDATION), settings)]), split)
+        before_refit, final = boost(split, settings, [(split.where(IS_TRAIN_OR_VALIDATION), settings)])
+        return cls.from_fits(before_refit, final, split)
 
     @classmethod
-    def around(cls, before_refit: Predictor, final: Predictor, split: DataFrame) -> FairPriceModel:
+    def from_fits(cls, before_refit: Predictor, final: Predictor, split: DataFrame) -> FairPriceModel:
         """Complete a fitted predictor with the range of its train-only version and with its profile."""
-        steps = (
+        calibration, profile = together(
+            split.sparkSession,
             lambda: Calibration.measure(before_refit.predict(split.where(IS_VALIDATION))),
             lambda: TrainingProfile.fit(split.where(IS_TRAIN_OR_VALIDATION)),
         )
-        return cls(final, *together(split.sparkSession, *steps))
-
-    def price(self, listings: DataFrame) -> DataFrame:
-        """Add ``predicted_log_price`` and the ``FAIR_PRICE_COLUMNS``."""
-        ranged = derive(
-            self.predictor.predict(listings), **dict(zip(FAIR_PRICE_COLUMNS, self.calibration.price_range()))
-        )
-        return derive(
-            ranged,
-            predicted_fair_price_per_sqm="predicted_fair_price / area_sqm",
-            actual_vs_fair_pct=f"{difference('price_egp', 'predicted_fair_price')} / predicted_fair_price",
-            pricing_status=pricing_status(),
-        )
+        return cls(final, calibration, profile)
 
     def score(self, listings: DataFrame, rules: ConfidenceRules = DEFAULTS.confidence) -> DataFrame:
         """``price`` and the ``CONFIDENCE_COLUMNS``."""
@@ -148,11 +154,21 @@ class FairPriceModel:
         return cls(*together(spark, *steps))
 
 
-def calibrate_baseline(split: DataFrame) -> Calibration:
+def baseline_range(split: DataFrame) -> Calibration:
     """The validation errors of the baseline that was fitted on the train rows alone."""
     return Calibration.measure(MedianBaseline.fit(split.where(IS_TRAIN)).predict(split.where(IS_VALIDATION)))
 
 
+def calibrated_baseline(split: DataFrame) -> CalibratedModel:
+    """The baseline of the train and validation rows, with the range of ``baseline_range``."""
+    final, calibration = together(
+        split.sparkSession,
+        lambda: MedianBaseline.fit(split.where(IS_TRAIN_OR_VALIDATION)),
+        lambda: baseline_range(split),
+    )
+    return CalibratedModel(final, calibration)
+
+
 def boost(
     split: DataFrame, settings: BoostingSettings = DEFAULTS.boosting, refits: Sequence[Refit] = ()
 ) -> list[BoostedModel]:

@@ -30,7 +30,7 @@ def histograms(frame: DataFrame, measures: Mapping[str, Binning], by: Sequence[s
     spans = Lookup.of(aggregate(values, [*series, "bins"], low=f"min(x) - {margin}", high=f"max(x) + {margin}"))
     outline = project(
         derive(spans.frame, bin_no="explode(sequence(0, bins - 1))"),
-        *(*series, "bin_no"),
+        *series, "bin_no",
         bin_low="low + (high - low) * bin_no / bins",
         bin_high="IF(bin_no = bins - 1, high, low + (high - low) * (bin_no + 1) / bins)",
     )

@@ -17,8 +17,8 @@ from askline.sources.tables import read_csv, write_csv
 from askline.sources.workspace import pin
 
 LOG_COLUMNS = (
-    *("decision_id", "phase", "decided_on", "issue", "options_presented", "recommended_option", "selected_option"),
-    *("selection_reason", "affected_records", "work_done", "resulting_shape", "reversibility", "notes"),
+    "decision_id", "phase", "decided_on", "issue", "options_presented", "recommended_option", "selected_option",
+    "selection_reason", "affected_records", "work_done", "resulting_shape", "reversibility", "notes",
 )
 _SCHEMA = ", ".join(f"{name} string" for name in LOG_COLUMNS)
 

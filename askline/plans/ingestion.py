@@ -17,7 +17,7 @@ def ingest_exports(folder: str, outputs: Outputs) -> DataFrame:
 
     The files are only read. Returns all records as stored, the malformed ones as nulls.
     """
-    typed = stage(typed_records(split_records(read_landed(outputs.spark, folder))))
+    typed = stage(typed_records(split_records(read_landed(outputs.spark.read, folder))))
     adverts, quarantine = together(
         outputs.spark,
         lambda: outputs.write("adverts", well_formed(typed)),

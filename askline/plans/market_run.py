@@ -25,14 +25,16 @@ from askline.session import together
 from askline.sources.tables import Outputs
 
 STAGES = ("deduplicate", "prepare", "train", "publish")
-LISTING_TABLES = (
-    *("deduplicated_listings", "repost_audit", "exclusion_audit", "cleaned_listings"),
-    *("market_mart", "test_predictions", "opportunities"),
-)
+# The tables of listings that each stage publishes.
+_STAGE_TABLES = {
+    "deduplicate": ("deduplicated_listings", "repost_audit"),
+    "prepare": ("exclusion_audit", "cleaned_listings"),
+    "train": (),
+    "publish": ("market_mart", "test_predictions", "opportunities"),
+}
+LISTING_TABLES = tuple(name for stage in STAGES for name in _STAGE_TABLES[stage])
 
 _STATE = "run_state.json"
-# A stage counts as done only while these of its tables are still whole.
-_PROOF = {"deduplicate": LISTING_TABLES[:2], "prepare": LISTING_TABLES[2:4], "train": ("model/profile",)}
 
 
 def run_market(
@@ -63,25 +65,14 @@ def run_market(
         # Without a saved model the run must fail before it replaces any output.
         run.model = run.saved_model()
 
-    content = only_row(aggregate(scrape, records="count(*)", digest=f"bit_xor(xxhash64({', '.join(SCRAPE)}))"))
-    request = {
-        "scrape": list(content),
-        "model": model,
-        "retrain": retrain,
-        "benchmarks": benchmarks,
-        "settings": settings.to_json(),
-    }
+    request = run.request()
     finished = _resumable_stages(outputs, request)
-
-    def record() -> None:
-        status = "complete" if len(finished) == len(STAGES) else "unfinished"
-        outputs.write_text(_STATE, json.dumps({"status": status, "finished": finished, "request": request}, indent=2))
-
-    record()
+    _write_state(outputs, request, finished)
+    steps = dict(zip(STAGES, (run.deduplicate, run.prepare, run.train, run.publish)))
     for stage in STAGES[len(finished) : STAGES.index(stop_after) + 1]:
-        getattr(run, stage)()
+        steps[stage]()
         finished.append(stage)
-        record()
+        _write_state(outputs, request, finished)
     return outputs
 
 
@@ -103,6 +94,12 @@ class _Run:
     settings: Settings
     model: FairPriceModel | None = None
 
+    def request(self) -> dict:
+        """What must be the same for a restart to be the same run: the scrape's content and the options."""
+        content = aggregate(self.scrape, records="count(*)", digest=f"bit_xor(xxhash64({', '.join(SCRAPE)}))")
+        options = {"model": self.kind, "retrain": self.retrain, "benchmarks": self.benchmarks}
+        return {"scrape": only_row(content).asDict(), **options, "settings": json.loads(self.settings.to_json())}
+
     def saved_model(self) -> FairPriceModel:
         return FairPriceModel.load(self.outputs.spark, self.outputs.path("model"))
 
@@ -140,14 +137,19 @@ class _Run:
             counts = RunCounts.of(listings, prepared["excluded_rows"], prepared["recovered_area_rows"])
             record_decisions(outputs.spark, outputs.path("decision_log"), counts, self.decision_log)
 
-        steps = [lambda: write_summaries(listings, outputs), write_marts, log_decisions]
+        steps = [lambda: write_summaries(listings, outputs), write_marts]
         if self.retrain:
-            steps.append(lambda: evaluate_on_test_rows(model, listings, outputs))
+            steps += [lambda: evaluate_on_test_rows(model, listings, outputs), log_decisions]
         tables, *_ = together(outputs.spark, *steps)
         shown = ["test_metrics", "model_comparison"] if isinstance(model.predictor, BoostedModel) else ["test_metrics"]
         write_report(listings, tables, outputs, [name for name in shown if outputs.has(name)])
 
 
+def _write_state(outputs: Outputs, request: dict, finished: list[str]) -> None:
+    status = "complete" if len(finished) == len(STAGES) else "unfinished"
+    outputs.write_text(_STATE, json.dumps({"status": status, "finished": finished, "request": request}, indent=2))
+
+
 def _read_state(outputs: Outputs) -> dict:
     try:
         return json.loads(outputs.read_text(_STATE))
@@ -156,6 +158,7 @@ def _read_state(outputs: Outputs) -> dict:
 
 
 def _resumable_stages(outputs: Outputs, request: dict) -> list[str]:
+    """The finished stages of an interrupted run of the same request, as far as their tables are still whole."""
     state = _read_state(outputs)
     if state.get("status") != "unfinished" or state["request"] != request:
         return []

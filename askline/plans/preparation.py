@@ -19,8 +19,8 @@ from askline.sources.tables import Outputs
 from askline.sources.workspace import stage
 
 ANALYTICAL_COLUMNS = (
-    *("source_order", "listing_id", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES, "price_egp", "price_per_sqm"),
-    *("log_price", "area_original", "area_recovery_source", "split_group"),
+    "source_order", "listing_id", *CATEGORICAL_FEATURES, *NUMERIC_FEATURES, "price_egp", "price_per_sqm",
+    "log_price", "area_original", "area_recovery_source", "split_group",
 )
 TIER_COLUMNS = ("tier_score", "market_tier", "luxury_location_indicator")
 _ALSO_STORED = ("log_price_per_sqm", "market_region_original", "title", "detail_url", "listed_date")

@@ -132,7 +132,7 @@ def location_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         *place,
         "coalesce(listings_before, 0) AS listings_before",
         "coalesce(listings, 0) AS listings",
-        *("median_price_per_sqm_before", "median_price_per_sqm", "median_price"),
+        "median_price_per_sqm_before", "median_price_per_sqm", "median_price",
         "median_price_per_sqm / median_price_per_sqm_before AS price_ratio",
     )
 

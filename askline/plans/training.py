@@ -33,7 +33,7 @@ def train_with_benchmarks(split: DataFrame, outputs: Outputs, settings: Settings
         trial, model, _ = together(
             spark,
             partial(Trial.of, BoostedModel.kind, stopped, split, time.perf_counter() - started),
-            lambda: FairPriceModel.around(stopped, final, split),
+            lambda: FairPriceModel.from_fits(stopped, final, split),
             lambda: publish_cross_validation(folds.errors(per_fold), outputs),
         )
         return trial, model

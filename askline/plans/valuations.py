@@ -23,8 +23,8 @@ from askline.valuation.subjects import (
 )
 
 VALUATION_COLUMNS = (
-    *("subject_id", "town", "property_type", "area_sqm", *ESTIMATE_COLUMNS, "tier_score", "market_tier"),
-    *("model_support_count", "model_confidence", "warnings"),
+    "subject_id", "town", "property_type", "area_sqm", *ESTIMATE_COLUMNS, "tier_score", "market_tier",
+    "model_support_count", "model_confidence", "warnings",
 )
 
 

@@ -14,8 +14,8 @@ from askline.schemas import FEATURES
 from askline.session import together
 
 _TIER_RESULT = (
-    *("source_order", "price_per_sqm", "global_ppsqm_percentile", "segment_ppsqm_percentile"),
-    *("tier_score", "market_tier"),
+    "source_order", "price_per_sqm", "global_ppsqm_percentile", "segment_ppsqm_percentile",
+    "tier_score", "market_tier",
 )
 
 
@@ -51,18 +51,18 @@ def exclusion_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_sale_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the market: plausible residential sales with clean labels, repaired areas and numeric room counts."""
     return inputs.listings(spark, data_dir).selectExpr(
-        *("source_order", "listing_id", "property_type", "market_region_original", "market_region", "town"),
-        *("district", "submarket_or_compound", "completion_status", "payment_method", "furnished", "listing_level"),
-        *("price_egp", "area_original", "area_sqm", "area_recovery_source", "price_per_sqm", "bedrooms_num"),
-        *("bathrooms_num", "lat", "lon", "title", "detail_url"),
+        "source_order", "listing_id", "property_type", "market_region_original", "market_region", "town",
+        "district", "submarket_or_compound", "completion_status", "payment_method", "furnished", "listing_level",
+        "price_egp", "area_original", "area_sqm", "area_recovery_source", "price_per_sqm", "bedrooms_num",
+        "bathrooms_num", "lat", "lon", "title", "detail_url",
     )
 
 
 def location_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say whether each listing lies in a new city and in a named compound, and give its leakage group."""
     return inputs.listings(spark, data_dir).selectExpr(
-        *("source_order", "town", "district", "submarket_or_compound"),
-        *("new_city_indicator", "compound_status", "split_group"),
+        "source_order", "town", "district", "submarket_or_compound",
+        "new_city_indicator", "compound_status", "split_group",
     )
 
 

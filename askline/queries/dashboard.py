@@ -37,17 +37,15 @@ def filtered_price_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filtered_dearest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 200 dearest listings of every saved view."""
-    listings = inputs.market(
-        spark, data_dir, *PRICE_CELL, *inputs.BASELINE_COLUMNS, "split_group", "log_price", "title"
-    )
+    listings = inputs.market(spark, data_dir, *PRICE_CELL, *inputs.PROFILE_COLUMNS, "title")
     dearest, profile = together(
         spark,
         lambda: views.dearest_in_views(*_bounded_views_and_tiers(spark, data_dir, listings)),
         lambda: TrainingProfile.fit(assign_split(listings).where(IS_TRAIN_OR_VALIDATION)),
     )
     return profile.with_confidence(dearest).selectExpr(
-        *("filter_id", "list_rank", "source_order", "title", "market_region", "town", "district", "property_type"),
-        *("area_sqm", "price_egp", "price_per_sqm", "market_tier", "model_confidence"),
+        "filter_id", "list_rank", "source_order", "title", "market_region", "town", "district", "property_type",
+        "area_sqm", "price_egp", "price_per_sqm", "market_tier", "model_confidence",
     )
 
 
@@ -58,14 +56,15 @@ def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: views.map_samples(inputs.saved_views(spark, data_dir), listings), lambda: tier_table(listings)
     )
     return tiers.join(points, PRICE_CELL).selectExpr(
-        *("filter_id", "source_order", "town", "lat", "lon", "area_sqm", "price_egp", "price_per_sqm"),
-        *("market_tier", "centre_lat", "centre_lon"),
+        "filter_id", "source_order", "town", "lat", "lon", "area_sqm", "price_egp", "price_per_sqm",
+        "market_tier", "centre_lat", "centre_lon",
     )
 
 
 def compare_compounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the compounds chosen in every saved view on price, type mix, luxury share and fair price."""
-    return views.compared_compounds(inputs.saved_views(spark, data_dir), inputs.scored_tiered_market(spark, data_dir))
+    listings = inputs.priced_tiered_market(spark, data_dir, "submarket_or_compound")
+    return views.compared_compounds(inputs.saved_views(spark, data_dir), listings)
 
 
 def ranked_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +73,8 @@ def ranked_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = views.matching_opportunities(inputs.saved_views(spark, data_dir), found)
     inputs.new_outputs(spark, "views").write_csv("view_opportunities", matches, ["filter_id", *views.OPPORTUNITY_ORDER])
     return views.largest_opportunities(matches).selectExpr(
-        *("filter_id", "list_rank", "source_order", "title", "town", "district", "property_type", "area_sqm"),
-        *("price_egp", "predicted_fair_price", "actual_vs_fair_pct", "opportunity_magnitude", "pricing_status"),
+        "filter_id", "list_rank", "source_order", "title", "town", "district", "property_type", "area_sqm",
+        "price_egp", "predicted_fair_price", "actual_vs_fair_pct", "opportunity_magnitude", "pricing_status",
         "model_confidence",
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askline.market.cleaning import clean
 from askline.market.tiers import PRICE_CELL, assign_tiers, tier_table
-from askline.models.fair_price import FairPriceModel
+from askline.models.fair_price import FairPriceModel, calibrated_baseline
 from askline.models.profile import RANGED_FEATURES
 from askline.models.split import assign_split
 from askline.schemas import CATEGORICAL_FEATURES, FEATURES
@@ -14,9 +14,12 @@ from askline.session import together
 from askline.sources.tables import Outputs, read_input
 from askline.sources.workspace import new_folder, stage
 
-# The columns that the baseline with its range and profile needs, and those that the learned models need.
-BASELINE_COLUMNS = ("price_egp", *RANGED_FEATURES, *CATEGORICAL_FEATURES)
-LEARNING_COLUMNS = ("price_egp", "log_price_per_sqm", *FEATURES)
+# The columns that are needed to split the market, to fit and apply the baseline, to profile
+# the training rows, and to fit the learned models.
+SPLIT_COLUMNS = ("split_group", "property_type", "log_price")
+BASELINE_COLUMNS = (*SPLIT_COLUMNS, "town", "price_egp", "area_sqm")
+PROFILE_COLUMNS = (*BASELINE_COLUMNS, *RANGED_FEATURES, *CATEGORICAL_FEATURES)
+LEARNING_COLUMNS = (*BASELINE_COLUMNS, "log_price_per_sqm", *FEATURES)
 
 
 def scrape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,24 +61,33 @@ def market(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def tiered_market(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``market`` with percentiles and tiers."""
     return assign_tiers(market(spark, data_dir, *PRICE_CELL, *columns))
 
 
 def split_market(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return assign_split(market(spark, data_dir, "split_group", "property_type", "log_price", *columns))
+    """``market`` with its ``data_split``."""
+    return assign_split(market(spark, data_dir, *SPLIT_COLUMNS, *columns))
 
 
-def scored_market(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    split = split_market(spark, data_dir, *BASELINE_COLUMNS, *columns)
-    return FairPriceModel.fit_baseline(split).score(split)
+def priced_market(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``split_market`` with the baseline's fair prices."""
+    return _priced(market(spark, data_dir, *BASELINE_COLUMNS, *columns))
+
 
+def priced_tiered_market(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``priced_market`` with tiers."""
+    rows = market(spark, data_dir, *BASELINE_COLUMNS, *PRICE_CELL, *columns)
+    tiers, priced = together(spark, lambda: tier_table(rows), lambda: _priced(rows))
+    return tiers.join(priced, PRICE_CELL)
 
-def scored_tiered_market(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    rows = market(spark, data_dir, "split_group", "log_price", *PRICE_CELL, *BASELINE_COLUMNS, *columns)
 
-    def score() -> DataFrame:
-        split = assign_split(rows)
-        return FairPriceModel.fit_baseline(split).score(split)
+def scored_market(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """``priced_market`` with the confidence in each fair price."""
+    split = split_market(spark, data_dir, *PROFILE_COLUMNS, *columns)
+    return FairPriceModel.fit_baseline(split).score(split)
+
 
-    tiers, scored = together(spark, lambda: tier_table(rows), score)
-    return tiers.join(scored, PRICE_CELL)
+def _priced(rows: DataFrame) -> DataFrame:
+    split = assign_split(rows)
+    return calibrated_baseline(split).price(split)

@@ -56,7 +56,7 @@ def feature_missingness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count listings and their share of the market by region, by tier and by pricing status."""
-    return summaries.shares(inputs.scored_tiered_market(spark, data_dir))
+    return summaries.shares(inputs.priced_tiered_market(spark, data_dir))
 
 
 def top_towns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def grouped_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save what a model is trained on: central ranges, category levels, and rows per town and type."""
-    known = inputs.split_market(spark, data_dir, *inputs.BASELINE_COLUMNS).where(IS_TRAIN_OR_VALIDATION)
+    known = inputs.split_market(spark, data_dir, *inputs.PROFILE_COLUMNS).where(IS_TRAIN_OR_VALIDATION)
     return inputs.new_outputs(spark, "model").write("profile", TrainingProfile.fit(known).table())
 
 

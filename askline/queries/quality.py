@@ -32,8 +32,8 @@ def read_preferred_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return union(
         read_scrape(spark, outputs.path(folder)).selectExpr(
-            *(f"'{folder}' AS folder", "source_order", "source_used", "listing_id", "title", "description", "town"),
-            *("price_egp", "area_value", "lat", "bedrooms", "images_count", "is_premium", "agent_id", "scraped_at"),
+            f"'{folder}' AS folder", "source_order", "source_used", "listing_id", "title", "description", "town",
+            "price_egp", "area_value", "lat", "bedrooms", "images_count", "is_premium", "agent_id", "scraped_at",
         )
         for folder in ("raw_only", "both")
     )

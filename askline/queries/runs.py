@@ -64,9 +64,9 @@ def published_mart_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     return in_dollars(published.read("market_mart")).selectExpr(
-        *("source_order", "listing_id", "market_region", "town", "property_type", "area_sqm", "price_usd"),
-        *("price_per_sqm_usd", "predicted_fair_price_usd", "lower_fair_price_usd", "upper_fair_price_usd"),
-        *("actual_vs_fair_pct", "market_tier", "pricing_status"),
+        "source_order", "listing_id", "market_region", "town", "property_type", "area_sqm", "price_usd",
+        "price_per_sqm_usd", "predicted_fair_price_usd", "lower_fair_price_usd", "upper_fair_price_usd",
+        "actual_vs_fair_pct", "market_tier", "pricing_status",
     )
 
 
@@ -91,8 +91,8 @@ def upsert_rescrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch in in_periods(inputs.rescrapes(spark, data_dir), "received_at"):
         current.merge(batch)
     return current.read().selectExpr(
-        *("listing_id", "origin", "origin_id", f"{instant('scraped_at')} AS scraped_time", "sightings", "category"),
-        *("property_type", "town", "title", "price_egp", "area_value", "furnished"),
+        "listing_id", "origin", "origin_id", f"{instant('scraped_at')} AS scraped_time", "sightings", "category",
+        "property_type", "town", "title", "price_egp", "area_value", "furnished",
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askline.market.marts import most_credible_first, opportunities
 from askline.models import evaluation
-from askline.models.fair_price import CONFIDENCE_COLUMNS, FAIR_PRICE_COLUMNS, calibrate_baseline
+from askline.models.fair_price import CONFIDENCE_COLUMNS, FAIR_PRICE_COLUMNS, baseline_range
 from askline.models.profile import TrainingProfile
 from askline.models.split import IS_TEST, IS_TRAIN_OR_VALIDATION
 from askline.plans.training import publish_error_slices
@@ -15,19 +15,19 @@ from askline.queries import inputs
 
 def calibrate_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrate and save the 90% fair-price range from the validation errors of the baseline before its refit."""
-    calibration = calibrate_baseline(inputs.split_market(spark, data_dir, "town", "price_egp"))
+    calibration = baseline_range(inputs.split_market(spark, data_dir, *inputs.BASELINE_COLUMNS))
     return inputs.new_outputs(spark, "model").write("calibration", calibration.table(spark))
 
 
 def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every listing a fair price and range, and call it underpriced, fairly priced or overpriced."""
-    scored = inputs.scored_market(spark, data_dir, "listing_id")
-    return scored.selectExpr("source_order", "listing_id", "data_split", "price_egp", *FAIR_PRICE_COLUMNS)
+    priced = inputs.priced_market(spark, data_dir, "listing_id")
+    return priced.selectExpr("source_order", "listing_id", "data_split", "price_egp", *FAIR_PRICE_COLUMNS)
 
 
 def listing_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say how far each listing's fair price can be trusted, from its training support and unusual sizes."""
-    split = inputs.split_market(spark, data_dir, *inputs.BASELINE_COLUMNS)
+    split = inputs.split_market(spark, data_dir, *inputs.PROFILE_COLUMNS)
     profile = TrainingProfile.fit(split.where(IS_TRAIN_OR_VALIDATION))
     return profile.with_confidence(split).selectExpr("source_order", *CONFIDENCE_COLUMNS)
 
@@ -40,29 +40,29 @@ def pricing_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure accuracy and range coverage on the test listings, beside the train and validation figures."""
-    return evaluation.accuracy_by_split(inputs.scored_market(spark, data_dir))
+    return evaluation.accuracy_by_split(inputs.priced_market(spark, data_dir))
 
 
 def error_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the model is weak: test errors by property type, region, tier and town."""
-    test_rows = inputs.scored_tiered_market(spark, data_dir).where(IS_TEST)
+    test_rows = inputs.priced_tiered_market(spark, data_dir).where(IS_TEST)
     return publish_error_slices(test_rows, inputs.new_outputs(spark, "evaluation"))
 
 
 def worst_test_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten test listings whose fair price misses the asking price by most."""
-    return evaluation.worst_errors(inputs.scored_market(spark, data_dir, "listing_id").where(IS_TEST)).selectExpr(
-        *("list_rank", "source_order", "listing_id", "property_type", "town", "area_sqm", "price_egp"),
-        *("predicted_fair_price", "absolute_error", "absolute_percentage_error", "pricing_status"),
+    return evaluation.worst_errors(inputs.priced_market(spark, data_dir, "listing_id").where(IS_TEST)).selectExpr(
+        "list_rank", "source_order", "listing_id", "property_type", "town", "area_sqm", "price_egp",
+        "predicted_fair_price", "absolute_error", "absolute_percentage_error", "pricing_status",
     )
 
 
 def error_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bin the residuals and the relative errors of the test listings."""
-    return evaluation.error_distribution(inputs.scored_market(spark, data_dir).where(IS_TEST))
+    return evaluation.error_distribution(inputs.priced_market(spark, data_dir).where(IS_TEST))
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give asking and fair prices of the test listings without the dearest 1%, for the calibration chart."""
-    shown = evaluation.without_extremes(inputs.scored_market(spark, data_dir).where(IS_TEST))
+    shown = evaluation.without_extremes(inputs.priced_market(spark, data_dir).where(IS_TEST))
     return shown.selectExpr("source_order", "price_egp", "predicted_fair_price", "cap")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askline.models.fair_price import CONFIDENCE_COLUMNS, FAIR_PRICE_COLUMNS, FairPriceModel
 from askline.queries import inputs
+from askline.session import together
 from askline.streaming import jobs
 from askline.streaming.feeds import in_periods, in_ranges
 from askline.valuation.facts import FACT_COLUMNS
@@ -21,15 +22,15 @@ def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean adverts as they arrive, sending each to the cleaned table or to the audit exactly once."""
     job = jobs.ListingCleaning(inputs.new_outputs(spark, "stream"))
     return job.replay(_rescrape_deliveries(spark, data_dir)).selectExpr(
-        *("rescrape_id", "listing_id", "outcome", "market_region", "town", "submarket_or_compound", "property_type"),
-        *("price_egp", "area_sqm", "area_recovery_source", "price_per_sqm", "bedrooms_num", "bathrooms_num"),
+        "rescrape_id", "listing_id", "outcome", "market_region", "town", "submarket_or_compound", "property_type",
+        "price_egp", "area_sqm", "area_recovery_source", "price_per_sqm", "bedrooms_num", "bathrooms_num",
     )
 
 
 def stream_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving adverts against the saved baseline, and raise the mispriced ones as opportunities."""
     outputs = inputs.new_outputs(spark, "stream")
-    split = inputs.split_market(spark, data_dir, *inputs.BASELINE_COLUMNS)
+    split = inputs.split_market(spark, data_dir, *inputs.PROFILE_COLUMNS)
     FairPriceModel.fit_baseline(split).save(spark, outputs.path("model"))
     scored = jobs.ListingScoring(outputs, outputs.path("model")).replay(_rescrape_deliveries(spark, data_dir))
     return scored.selectExpr(
@@ -48,11 +49,15 @@ def stream_daily_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_value_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer valuation requests as they arrive, from the saved baseline and the stored market."""
+    """Answer valuation requests as they arrive, from the saved baseline and the published market."""
     outputs = inputs.new_outputs(spark, "stream")
-    split = inputs.split_market(spark, data_dir, *inputs.BASELINE_COLUMNS, *FACT_COLUMNS)
-    FairPriceModel.fit_baseline(split).save(spark, outputs.path("model"))
-    job = jobs.SubjectValuation(outputs, outputs.path("model"), split)
+    split = inputs.split_market(spark, data_dir, *inputs.PROFILE_COLUMNS, *FACT_COLUMNS)
+    market, _ = together(
+        spark,
+        lambda: outputs.write("market", split.selectExpr(*FACT_COLUMNS)),
+        lambda: FairPriceModel.fit_baseline(split).save(spark, outputs.path("model")),
+    )
+    job = jobs.SubjectValuation(outputs, outputs.path("model"), market)
     return job.replay(in_periods(inputs.subjects(spark, data_dir), "requested_at")).drop("rejection_reason")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askline.market.tiers import assign_tiers
 from askline.models.explain import explain, largest_contributions
-from askline.models.fair_price import FairPriceModel, final_boosted_model
+from askline.models.fair_price import CalibratedModel, FairPriceModel, calibrated_baseline, final_boosted_model
 from askline.models.profile import TrainingProfile
 from askline.models.split import IS_TRAIN_OR_VALIDATION, assign_split
 from askline.plans.valuations import export_report, value_subjects
@@ -18,7 +18,7 @@ from askline.valuation import subjects
 from askline.valuation.comparables import nearest_listings, with_listing_details
 from askline.valuation.facts import FACT_COLUMNS, MarketFacts
 
-_FITTED = ("split_group", "log_price", *inputs.BASELINE_COLUMNS)
+# The further columns by which comparables are matched, and those with which they are shown.
 _MATCHED = ("furnished", "payment_method")
 _SHOWN = ("title", "district", "submarket_or_compound", "price_egp", "detail_url")
 
@@ -32,7 +32,7 @@ def complete_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subject_price_and_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each subject's price and range with the baseline, and place the estimate in the market's tiers."""
-    listings = _market(spark, data_dir, *_FITTED)
+    listings = _market(spark, data_dir, *inputs.BASELINE_COLUMNS)
     facts, model = together(spark, lambda: MarketFacts(listings), lambda: _baseline(listings))
     estimated = subjects.with_estimate(subjects.complete(inputs.subjects(spark, data_dir), facts), model)
     tiered = subjects.with_suggested_tier(estimated, facts)
@@ -41,7 +41,7 @@ def subject_price_and_tier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subject_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label how reliable each subject's valuation is, and say why."""
-    listings = _market(spark, data_dir, *_FITTED)
+    listings = _market(spark, data_dir, *inputs.PROFILE_COLUMNS)
     facts, profile = together(
         spark,
         lambda: MarketFacts(listings),
@@ -64,7 +64,7 @@ def approx_comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valuation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a CSV report with each subject's baseline estimate followed by its comparable listings."""
-    listings = _market(spark, data_dir, *_FITTED, *_SHOWN)
+    listings = _market(spark, data_dir, *inputs.BASELINE_COLUMNS, *_MATCHED, *_SHOWN)
     (completed, comparables), model = together(
         spark, lambda: _completed_and_comparables(
             inputs.subjects(spark, data_dir), listings
@@ -75,7 +75,7 @@ def valuation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the boosted model, then value all subjects with it: price, range, tier and confidence."""
-    listings = _market(spark, data_dir, *_FITTED, *_SHOWN, *inputs.LEARNING_COLUMNS)
+    listings = _market(spark, data_dir, *_SHOWN, *inputs.LEARNING_COLUMNS)
     outputs = inputs.new_outputs(spark, "valuation")
     tiered, _ = together(
         spark,
@@ -87,7 +87,7 @@ def value_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_valuations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the eight features that move the boosted estimate of each subject most."""
-    listings = _market(spark, data_dir, *_FITTED, *inputs.LEARNING_COLUMNS)
+    listings = _market(spark, data_dir, *inputs.LEARNING_COLUMNS)
     facts, model = together(spark, lambda: MarketFacts(listings), lambda: final_boosted_model(assign_split(listings)))
     return largest_contributions(
         explain(model, subjects.complete(inputs.subjects(spark, data_dir), facts), "subject_id")
@@ -98,8 +98,8 @@ def _market(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return inputs.market(spark, data_dir, *FACT_COLUMNS, *columns)
 
 
-def _baseline(listings: DataFrame) -> FairPriceModel:
-    return FairPriceModel.fit_baseline(assign_split(listings))
+def _baseline(listings: DataFrame) -> CalibratedModel:
+    return calibrated_baseline(assign_split(listings))
 
 
 def _completed_and_comparables(requests: DataFrame, listings: DataFrame) -> tuple[DataFrame, DataFrame]:

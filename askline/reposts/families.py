@@ -33,7 +33,7 @@ def family_members(matches: TextMatches) -> DataFrame:
     adverts = matches.members.selectExpr("source_order", "listing_id", "copy_key")
     return project(
         Lookup.of(placed.selectExpr("copy_key", "match_rule", *shown)).join(adverts, ["copy_key"], "inner"),
-        *("match_rule", "source_order", "listing_id", *shown),
+        "match_rule", "source_order", "listing_id", *shown,
         is_canonical="source_order = canonical_source_order",
     )
 

@@ -92,7 +92,7 @@ class TextMatches:
         links = tiles.renamed(copy_key="right_key").join(pin(links), ["right_key", "shared_reference"])
         left = project(
             Lookup.of(links).renamed(left_key="copy_key").join(copies, end, "inner"),
-            *("shared_reference", "title_similarity", "description_similarity"),
+            "shared_reference", "title_similarity", "description_similarity",
             copy_key="right_key",
             other_order="source_order",
             other_reference="specific_reference",
@@ -171,7 +171,7 @@ def _score(pairs: DataFrame) -> DataFrame:
     pairs = derive_once(pairs, tail=_shared_end("right", f"{shorter} - head"))
     links = project(
         _with_similarity(pairs, "description", floor, head="head", tail="tail"),
-        *("block_key", "title_similarity", "description_similarity"),
+        "block_key", "title_similarity", "description_similarity",
         left_text="least(a.id, b.id)",
         right_text="greatest(a.id, b.id)",
         left_key="IF(a.id < b.id, a.key, b.key)",

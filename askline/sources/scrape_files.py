@@ -7,7 +7,8 @@ read as one text, as any multi-line CSV must be, and cut up by two regular expre
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql.streaming import DataStreamReader
 
 from askline.functions.adverts import IS_PLACEHOLDER, IS_SALE
 from askline.functions.sql import array, first_match, text_array
@@ -46,13 +47,14 @@ def land(exports: DataFrame, folder: str) -> None:
     project(spread(exports, "file_id"), "file_id", value=body).write.mode("append").partitionBy("file_id").text(folder)
 
 
-def read_landed(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """The files of ``land`` as rows of ``file_id`` and ``csv_text``."""
-    reader = spark.readStream if streaming else spark.read
-    # Taking the id from the path works even for a stream that starts on an empty folder.
-    file_id = r"bigint(regexp_extract(_metadata.file_path, r'file_id=(-?\d+)/[^/]*$'))"
+def read_landed(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """All files under a folder as rows of ``file_id`` and ``csv_text``.
+
+    A file of ``land`` has its id in its path. Any other is identified by a hash of its path.
+    """
+    stated = r"try_cast(regexp_extract(_metadata.file_path, r'file_id=(-?\d+)/[^/]*$') AS BIGINT)"
     texts = reader.schema("value string").text(folder, wholetext=True, recursiveFileLookup=True)
-    return project(texts, file_id=file_id, csv_text="value")
+    return project(texts, file_id=f"coalesce({stated}, xxhash64(_metadata.file_path))", csv_text="value")
 
 
 def split_records(exports: DataFrame) -> DataFrame:

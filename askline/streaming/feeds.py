@@ -7,17 +7,20 @@ from collections.abc import Iterable, Mapping
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from askline.config import DEFAULTS, Settings
 from askline.functions.values import utc_day
 from askline.operators.frames import aggregate, only_row
 from askline.schemas import RESCRAPE, ddl
+from askline.session import shuffle_width
 from askline.sources import files
 from askline.sources.incremental import BatchTable
 from askline.sources.tables import Outputs
 
+_BYTES_PER_TASK = 128 << 20
+
 
 class FolderStream(ABC):
     """A streaming job that reads new files from an inbox and writes tables under ``outputs``.
@@ -68,7 +71,11 @@ class FolderStream(ABC):
         return self.result()
 
     def arrivals(self) -> DataFrame:
-        return self.spark.readStream.schema(ddl(self.layout)).parquet(self.inbox)
+        return self.reader().schema(ddl(self.layout)).parquet(self.inbox)
+
+    def reader(self) -> DataStreamReader:
+        """A reader that works off a backlog in batches of one wave of tasks."""
+        return self.spark.readStream.option("maxBytesPerTrigger", _BYTES_PER_TASK * shuffle_width(self.spark))
 
     def table(self, name: str, schema: StructType | str | None = None) -> BatchTable:
         return BatchTable(self.spark, self.outputs.path(name), schema)

@@ -19,7 +19,7 @@ from askline.operators.lookup import Lookup
 from askline.operators.quantiles import median, summarize
 from askline.plans.preparation import ANALYTICAL_COLUMNS
 from askline.reposts.blocks import merit, with_block_key, with_copy_key
-from askline.schemas import SUBJECT
+from askline.schemas import ADVERT, PERSONAL_PREFIXES, SUBJECT
 from askline.session import together
 from askline.sources import scrape_files
 from askline.sources.incremental import KeyedTable
@@ -39,7 +39,7 @@ class ExportIngestion(FolderStream):
         scrape_files.land(rows, self.inbox)
 
     def stream(self) -> DataFrame:
-        exports = scrape_files.read_landed(self.spark, self.inbox, streaming=True)
+        exports = scrape_files.read_landed(self.reader(), self.inbox)
         return scrape_files.typed_records(scrape_files.split_records(exports))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
@@ -59,7 +59,8 @@ class ListingCleaning(FolderStream):
     """Sends each sighting to ``cleaned_listings`` or to the ``exclusion_audit``."""
 
     def stream(self) -> DataFrame:
-        return screen(self.arrivals().dropDuplicates(["rescrape_id"]), self.settings.cleaning)
+        unused = [name for name in ADVERT if name.startswith(("description", *PERSONAL_PREFIXES))]
+        return screen(self.arrivals(), self.settings.cleaning).drop(*unused).dropDuplicates(["rescrape_id"])
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         rules = self.settings.cleaning
@@ -185,8 +186,8 @@ class SubjectValuation(FolderStream):
         with cached(with_estimate(complete(rows, self.facts, settings), self.model)) as estimated:
             tiered = with_suggested_tier(estimated, self.facts, settings.tiers)
             answers = with_warnings(tiered, self.model.profile, settings.confidence).selectExpr(
-                *(*request, "true AS accepted", "predicted_price", "lower_price", "upper_price"),
-                *("market_tier", "model_confidence", "warnings"),
+                *request, "true AS accepted", "predicted_price", "lower_price", "upper_price",
+                "market_tier", "model_confidence", "warnings",
             )
             self.table("answers").write(batch, union([answers, refusals]))
 

@@ -27,8 +27,8 @@ from askline.sources.workspace import pin
 from askline.valuation.facts import MarketFacts
 
 COMPARABLE_COLUMNS = (
-    *("title", "town", "district", "submarket_or_compound", "property_type", "area_sqm", "bedrooms_num"),
-    *("bathrooms_num", "price_egp", "price_per_sqm", "market_tier", "detail_url", "lat", "lon"),
+    "title", "town", "district", "submarket_or_compound", "property_type", "area_sqm", "bedrooms_num",
+    "bathrooms_num", "price_egp", "price_per_sqm", "market_tier", "detail_url", "lat", "lon",
 )
 
 _TOWN, _REGION, _EVERYWHERE = "0", "1", "2"
@@ -63,7 +63,7 @@ def nearest_listings(
     answers = Lookup.of(_closest(probes, located.selectExpr(*_CELL_ID, "area_sqm", "listings"), rules.comparables))
     return project(
         answers.join(questions.join(subjects, _POINT, "inner"), ["question"], "inner"),
-        *("subject_id", "list_rank", "source_order"),
+        "subject_id", "list_rank", "source_order",
         similarity_score="1 / (1 + distance)",
     )
 
@@ -92,7 +92,7 @@ def report_lines(estimated: DataFrame, comparables: DataFrame) -> DataFrame:
     )
     comparable_lines = project(
         comparables,
-        *("subject_id", "title", *shared, "similarity_score", "detail_url"),
+        "subject_id", "title", *shared, "similarity_score", "detail_url",
         line_no="int(list_rank)",
         row_type="'Comparable Listing'",
         price="price_egp",
@@ -177,7 +177,7 @@ def _closest(probes: DataFrame, points: DataFrame, count: int) -> DataFrame:
     first, last = f"greatest(points_upto - {count - 1}, 1)", f"least(points_upto + {count}, points_total)"
     neighbours = project(
         merged.where("question IS NOT NULL"),
-        *(*_CELL_ID, "question", "area_sqm", "reach", "penalty"),
+        *_CELL_ID, "question", "area_sqm", "reach", "penalty",
         position=f"explode(sequence({first}, {last}))",
     )
     measured = derive(

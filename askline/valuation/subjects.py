@@ -9,7 +9,7 @@ from askline.functions.adverts import location_kinds, room_densities
 from askline.functions.pricing import RELATIVE_TOLERANCE, confidence, tier_columns
 from askline.functions.sql import first_match, mapped, number, text
 from askline.market.tiers import PEER_TALLIES
-from askline.models.fair_price import FairPriceModel
+from askline.models.fair_price import CalibratedModel
 from askline.models.profile import RANGED_FEATURES, SEGMENT, TrainingProfile
 from askline.operators.frames import derive, project, union
 from askline.operators.lookup import Lookup
@@ -64,7 +64,7 @@ def complete(subjects: DataFrame, facts: MarketFacts, settings: Settings = DEFAU
     return derive(filled, **room_densities()).drop(*(f"town_{name}" for name in TOWN_FEATURES))
 
 
-def with_estimate(completed: DataFrame, model: FairPriceModel) -> DataFrame:
+def with_estimate(completed: DataFrame, model: CalibratedModel) -> DataFrame:
     """Add the ``ESTIMATE_COLUMNS``."""
     price, lower, upper = model.calibration.price_range()
     return derive(

@@ -101,8 +101,8 @@ def test_times_are_read_strictly(spark):
         "1970-01-01T23:00:00+23:00": 0,
     }
     unreadable = [
-        *("2025-02-30T00:00:00Z", "2025-01-01T24:00:00", "2025-01-01T00:00:60", "2025-01-01", "2025-01-01 00:00:00"),
-        *("2025-01-01T00:00:00\n", "2025-01-01T00:00:00.1234567", "0000-01-01T00:00:00", "recently", "", None),
+        "2025-02-30T00:00:00Z", "2025-01-01T24:00:00", "2025-01-01T00:00:60", "2025-01-01", "2025-01-01 00:00:00",
+        "2025-01-01T00:00:00\n", "2025-01-01T00:00:00.1234567", "0000-01-01T00:00:00", "recently", "", None,
     ]
     adverts = scrape(spark, ({"listed_date": written} for written in [*readable, *unreadable]))
     assert column(adverts, f"unix_micros({instant('listed_date')})") == [*readable.values(), *[None] * len(unreadable)]

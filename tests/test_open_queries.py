@@ -18,11 +18,11 @@ def listings(small_dir):
 def learned(spark, small_dir):
     """The queries that fit models, each run on its own from the raw scrape."""
     fitting = [
-        *(modelling.boosted_price_model, modelling.forest_price_model, modelling.ridge_price_model),
-        *(modelling.compare_models, modelling.grouped_cross_validation, modelling.train_and_evaluate),
-        *(modelling.feature_importance, modelling.explain_listings, modelling.global_contributions),
-        *(valuation.value_properties, valuation.explain_valuations),
-        *(runs.market_run_with_training, runs.market_run_from_saved_model),
+        modelling.boosted_price_model, modelling.forest_price_model, modelling.ridge_price_model,
+        modelling.compare_models, modelling.grouped_cross_validation, modelling.train_and_evaluate,
+        modelling.feature_importance, modelling.explain_listings, modelling.global_contributions,
+        valuation.value_properties, valuation.explain_valuations,
+        runs.market_run_with_training, runs.market_run_from_saved_model,
     ]
     results = together(spark, *(lambda query=query: query(spark, small_dir).toArrow() for query in fitting))
     return {query.__name__: result.to_pandas() for query, result in zip(fitting, results)}
