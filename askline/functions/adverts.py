@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from askline.config import CleaningRules
 from askline.functions.sql import number, one_of, struct, text
-from askline.functions.values import DECIMAL_PATTERN, any_script_number, trimmed
+from askline.functions.values import DECIMAL_PATTERN, any_script_number, in_any_case, whole_match
 
 IS_PLACEHOLDER = "(listing_type <=> 'project_recommendation')"
-IS_SALE = "lower(category) = 'buy'"
+IS_SALE = in_any_case("category", "buy")
 
 # Ways of writing "square metres" in English and Arabic, as regular expressions.
 AREA_UNITS = ("m²", "m2", r"sq\.?\s*m", "meters?", "metres?", r"متر(?:\s*مربع)?")
@@ -70,8 +72,9 @@ def has_payment_wording() -> str:
     return f"({content} RLIKE r'(?iU)(?=[{initials}])(?:{wording})')"
 
 
-def room_token(value: str) -> str:
-    return f"lower({trimmed(value)})"
+def is_room_word(value: str, *words: str) -> str:
+    """Whether a room field holds one of the words, whatever its case and padding."""
+    return whole_match(value, rf"(?U:\s*)(?i:{'|'.join(map(re.escape, words))})(?U:\s*)")
 
 
 def room_count(value: str, zero_words: tuple[str, ...]) -> str:
@@ -79,7 +82,7 @@ def room_count(value: str, zero_words: tuple[str, ...]) -> str:
     figure = rf"regexp_extract(replace({value}, '+'), r'(?U)\A\s*({DECIMAL_PATTERN})\s*\z')"
     return f"""CASE
         WHEN length({value}) = 1 AND {value} BETWEEN '0' AND '9' THEN CAST(ascii({value}) - 48 AS DOUBLE)
-        WHEN {one_of(room_token(value), zero_words)} THEN 0D
+        WHEN {is_room_word(value, *zero_words)} THEN 0D
         ELSE {any_script_number(f"nullif({figure}, '')")}
     END"""
 
@@ -111,4 +114,4 @@ def split_group() -> str:
 
 
 def _is_broad_submarket() -> str:
-    return "submarket_or_compound = 'Unknown' OR contains(lower(submarket_or_compound), 'compounds')"
+    return "submarket_or_compound = 'Unknown' OR submarket_or_compound RLIKE '(?i)compounds'"

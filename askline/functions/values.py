@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import unicodedata
 from functools import cache
+from itertools import product
 
-from askline.functions.sql import text
+from askline.functions.sql import one_of, text
 
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
@@ -30,6 +31,11 @@ def label(value: str) -> str:
     return f"coalesce(nullif({trimmed(value)}, ''), 'Unknown')"
 
 
+def in_any_case(value: str, word: str) -> str:
+    """Whether the value is a short word in any case. Unlike ``lower``, a list of spellings reaches the scan."""
+    return one_of(value, map("".join, product(*zip(word.lower(), word.upper()))))
+
+
 def present(column: str, sql_type: str) -> str:
     """The value, or null where it is missing: NaN and empty text are missing too."""
     if sql_type == "string":

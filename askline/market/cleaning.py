@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from askline.config import DEFAULTS, CleaningRules
 from askline.functions import adverts as advert
 from askline.functions.sql import all_of, first_match, mapped, number, one_of, text
-from askline.functions.values import days_between, instant, label
+from askline.functions.values import days_between, in_any_case, instant, label
 from askline.operators.frames import aggregate, derive, project
 from askline.schemas import ADVERT, FLAG_FEATURES, require_columns
 
@@ -35,7 +35,7 @@ def scope_rules(rules: CleaningRules) -> list[Rule]:
     return [
         Rule("not_sale_listing", advert.IS_SALE),
         Rule("property_type_out_of_scope", one_of("property_type", rules.property_types)),
-        Rule("non_egp_currency", "upper(price_currency) = 'EGP'"),
+        Rule("non_egp_currency", in_any_case("price_currency", "EGP")),
         Rule("invalid_nonpositive_price", "price_egp > 0"),
         Rule("invalid_nonpositive_area", "area_value > 0"),
     ]

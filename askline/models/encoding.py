@@ -24,7 +24,7 @@ from askline.sources.workspace import pin
 LEVEL = ["feature", "level_name"]
 
 # Training tasks hold between so many rows, and come in multiples of _TASK_STEP where they can.
-_MIN_TASK_ROWS = 2_000
+_MIN_TASK_ROWS = 4_000
 _MAX_TASK_ROWS = 100_000
 _TASK_STEP = 8
 # Targets are summed as whole multiples of 1 / _UNIT, so the order of summation cannot matter.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from askline.functions.adverts import IS_PLACEHOLDER, room_token
+from askline.functions.adverts import IS_PLACEHOLDER, is_room_word
 from askline.functions.sql import text
 from askline.functions.values import instant, present, whole_match
 from askline.operators.frames import aggregate, fan_out, local_table, only_row
@@ -34,10 +34,10 @@ METRICS = {
     **{f"missing_{name}": f"{present(name, ADVERT[name])} IS NULL" for name in _EXPECTED_FIELDS},
     "nonpositive_price": "price_egp <= 0",
     "nonpositive_area": "area_value <= 0",
-    "bedrooms_studio": f"{room_token('bedrooms')} = 'studio'",
-    "bathrooms_none": f"{room_token('bathrooms')} = 'none'",
-    "bedrooms_7plus": f"{room_token('bedrooms')} = '7+'",
-    "bathrooms_7plus": f"{room_token('bathrooms')} = '7+'",
+    "bedrooms_studio": is_room_word("bedrooms", "studio"),
+    "bathrooms_none": is_room_word("bathrooms", "none"),
+    "bedrooms_7plus": is_room_word("bedrooms", "7+"),
+    "bathrooms_7plus": is_room_word("bathrooms", "7+"),
     "malformed_urls": f"detail_url <> '' AND NOT {whole_match('detail_url', _WEB_ADDRESS)}",
     "invalid_listed_date": f"{instant('listed_date')} IS NULL",
     "invalid_scraped_at": f"{instant('scraped_at')} IS NULL",
