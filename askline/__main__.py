@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from askline.config import DEFAULTS, Settings
 from askline.models.fair_price import PREDICTORS
 from askline.plans.assurance import check_run
+from askline.plans.ingestion import as_scrape, ingest_exports
 from askline.plans.market_run import is_complete, run_market
 from askline.plans.valuations import value_subjects
 from askline.session import build_session
@@ -20,54 +21,85 @@ from askline.sources.tables import Outputs
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session()
-    settings = Settings.from_json(files.read_text(spark, options.settings)) if options.settings else DEFAULTS
-    published = Outputs(spark, options.root)
+    return options.command(SparkSession.getActiveSession() or build_session(), options)
+
+
+def ingest(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Turn a folder of the scraper's CSV exports into a scrape, setting malformed records aside."""
+    outputs = Outputs(spark, options.output)
+    ingest_exports(options.exports, outputs)
+    adverts = outputs.write("scrape", as_scrape(outputs.read("adverts"))).count()
+    print(f"read {adverts:,} adverts into {outputs.path('scrape')}; quarantined {outputs.read('quarantine').count():,}")
+    return 0
+
+
+def run(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Turn a scrape into a scored market, summaries and a report."""
+    scrape, settings = _scrape(spark, options), _settings(spark, options)
+    published = run_market(scrape, options.root, model=options.model, retrain=options.retrain, settings=settings)
+    print(published.read_text("report.md"))
+    return 0
+
+
+def check(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Check the tables of a finished run against its scrape and each other."""
+    results = check_run(_scrape(spark, options), _finished_run(spark, options)).collect()
+    for result in results:
+        verdict = "ok" if result.passed else "FAILED"
+        print(f"{verdict:6} {result.check_name} ({result.failures:,} of {result.checked:,} fail)")
+    return 0 if all(result.passed for result in results) else 1
 
-    if options.command == "run":
-        scrape = _read_scrape(spark, options)
-        run_market(scrape, options.root, model=options.model, retrain=options.retrain, settings=settings)
-        print(published.read_text("report.md"))
-        return 0
-    if not is_complete(published):
-        raise SystemExit(f"{options.root} holds no complete run")
-    if options.command == "value":
-        subjects, market = spark.read.parquet(options.subjects), published.read("market_mart")
-        valued = value_subjects(subjects, market, published.path("model"), Outputs(spark, options.output), settings)
-        print(f"valued {valued.count():,} subjects into {options.output}")
-        return 0
-    checks = check_run(_read_scrape(spark, options), published).collect()
-    for check in checks:
-        verdict = "ok" if check.passed else "FAILED"
-        print(f"{verdict:6} {check.check_name} ({check.failures:,} of {check.checked:,} fail)")
-    return 0 if all(check.passed for check in checks) else 1
+
+def value(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Value a table of properties with the model and the market of a finished run."""
+    published, outputs = _finished_run(spark, options), Outputs(spark, options.output)
+    subjects, market = spark.read.parquet(options.subjects), published.read("market_mart")
+    valued = value_subjects(subjects, market, published.path("model"), outputs, _settings(spark, options))
+    print(f"valued {valued.count():,} subjects into {options.output}")
+    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="askline", description="Asking-price analytics for property listings.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    run = commands.add_parser("run", help="turn a scrape into a scored market, summaries and a report")
-    check = commands.add_parser("check", help="check the tables of a finished run against its scrape")
-    value = commands.add_parser("value", help="value a table of properties with the model and market of a run")
-    for command in (run, check, value):
-        command.add_argument("--root", required=True, help="the run's output folder")
-        command.add_argument("--settings", help="a JSON file that overrides default settings")
-    for command in (run, check):
-        source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--parquet", help="the scrape as a Parquet table")
-        source.add_argument("--csv", help="a folder with the scrape as CSV in deduplicated/ or raw/")
-    run.add_argument("--model", choices=list(PREDICTORS), default="boosted")
-    run.add_argument("--no-retrain", dest="retrain", action="store_false", help="score with the saved model")
-    value.add_argument("--subjects", required=True, help="the properties to value, as a Parquet table")
-    value.add_argument("--output", required=True, help="the folder for the valuations")
+    commands = parser.add_subparsers(required=True)
+    parsers = {
+        command: commands.add_parser(command.__name__, help=command.__doc__) for command in (ingest, run, check, value)
+    }
+    for command, arguments in parsers.items():
+        arguments.set_defaults(command=command)
+        if command is not ingest:
+            arguments.add_argument("--root", required=True, help="the run's output folder")
+        if command in (run, check):
+            source = arguments.add_mutually_exclusive_group(required=True)
+            source.add_argument("--parquet", help="the scrape as a Parquet table")
+            source.add_argument("--csv", help="a folder with the scrape as CSV in deduplicated/ or raw/")
+        if command in (run, value):
+            arguments.add_argument("--settings", help="a JSON file that overrides default settings")
+        if command in (ingest, value):
+            arguments.add_argument("--output", required=True, help="the folder for the results")
+    parsers[ingest].add_argument("--exports", required=True, help="the folder of CSV files")
+    parsers[run].add_argument("--model", choices=list(PREDICTORS), default="boosted")
+    parsers[run].add_argument("--no-retrain", dest="retrain", action="store_false", help="score with the saved model")
+    parsers[value].add_argument("--subjects", required=True, help="the properties to value, as a Parquet table")
     return parser
 
 
-def _read_scrape(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _scrape(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     if options.parquet:
         return spark.read.parquet(options.parquet)
     return read_scrape(spark, options.csv).drop("source_used")
 
 
+def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
+    return Settings.from_json(files.read_text(spark, options.settings)) if options.settings else DEFAULTS
+
+
+def _finished_run(spark: SparkSession, options: argparse.Namespace) -> Outputs:
+    published = Outputs(spark, options.root)
+    if not is_complete(published):
+        raise SystemExit(f"{options.root} holds no complete run")
+    return published
+
+
 if __name__ == "__main__":
     raise SystemExit(main())

@@ -1,50 +1,33 @@
 """The fair-price model: gradient-boosted trees with early stopping.
 
-Textbook boosting scans the data once for every level of every tree, thousands of times in
-all, and MLlib's version cannot wait out a plateau. Here each pass fits many rounds at once:
-
-1. MLlib grows the shapes of the next trees together, on the current residuals;
-2. one scan counts how the rows of their leaves overlap;
-3. those counts give each tree, in turn, exactly the leaf values that boosting would: the
-   learning rate times the mean residual left by all rounds before it.
+MLlib's own boosting runs a job for every level of every tree and cannot wait out
+a plateau, so the trees are added by ``boosting_pass``, many at a time.
 """
 
 from __future__ import annotations
 
 import json
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askline.config import DEFAULTS, BoostingSettings
 from askline.functions.sql import number
+from askline.models.boosting_pass import UNIT, error_curve, next_trees, tree_output
 from askline.models.encoding import LevelPremiums, training_table
 from askline.models.trees import Trees, as_matrix
 from askline.operators.frames import aggregate, derive, local_table, only_row, project
 from askline.operators.lookup import Lookup
 from askline.session import together
 from askline.sources.tables import Outputs
-from askline.sources.workspace import cached, pin
-
-# Residuals are whole multiples of 1 / _UNIT, so their sums do not depend on the order of the tasks.
-_UNIT = 2**16
-# The trees of a pass see different rows and features, so that they differ from one another.
-_SHAPE_OPTIONS = {
-    "bootstrap": False,
-    "subsamplingRate": 0.6,
-    "featureSubsetStrategy": "0.4",
-    "minInstancesPerNode": 10,
-    "maxBins": 48,
-}
+from askline.sources.workspace import pin
+
 _TREE_SCHEMA = "round int, feature array<bigint>, threshold array<double>, value array<double>, cover array<double>"
 
 
@@ -79,7 +62,7 @@ class BoostedModel:
         return derive(explained, base_log_price=f"{number(self.mean_log_price)} + {number(trees.mean_output())}")
 
     def _predicted(self, rows: DataFrame) -> DataFrame:
-        raised = self.encoder.with_inputs(rows).withColumn("_trees", _output(self.trees))
+        raised = self.encoder.with_inputs(rows).withColumn("_trees", tree_output(self.trees))
         return derive(raised, predicted_log_price=f"{number(self.mean_log_price)} + _trees").drop("_trees")
 
     def save(self, folder: Outputs) -> None:
@@ -106,7 +89,7 @@ class Booster:
 
     def __init__(self, train: DataFrame, settings: BoostingSettings = DEFAULTS.boosting) -> None:
         self.settings, self.trees = settings, Trees.blank(0, settings.max_depth)
-        exact_mean = f"try_divide(sum(bigint(rint(log_price * {_UNIT}))), count(*)) / {_UNIT}"
+        exact_mean = f"try_divide(sum(bigint(rint(log_price * {UNIT}))), count(*)) / {UNIT}"
         self.encoder, (self.records, self.mean) = together(
             train.sparkSession,
             lambda: LevelPremiums.fit(train),
@@ -133,7 +116,7 @@ class Booster:
             together(held_out.sparkSession, *(booster._advance for booster in (self, *behind)))
             may_end = self.trees.rounds >= min(best + settings.patience, settings.max_rounds)
             if may_end or len(behind) < len(followers):
-                best, stalled = best_round(_error_curve(held_out, self.trees), settings.patience)
+                best, stalled = best_round(error_curve(held_out, self.trees), settings.patience)
         refits = (partial(other.model, max(best, settings.min_refit_rounds)) for other in followers)
         return [self.model(best), *together(held_out.sparkSession, *refits)]
 
@@ -145,7 +128,7 @@ class Booster:
         return self.records > 0 and self.trees.rounds < min(rounds, self.settings.max_rounds)
 
     def _advance(self) -> None:
-        self.trees = self.trees.then(_next_trees(self.rows, self.trees, self.settings))
+        self.trees = self.trees.then(next_trees(self.rows, self.trees, self.settings))
 
 
 def best_round(errors: Sequence[float], patience: int) -> tuple[int, bool]:
@@ -157,96 +140,3 @@ def best_round(errors: Sequence[float], patience: int) -> tuple[int, bool]:
         elif place - best >= patience:
             return best + 1, True
     return best + 1, False
-
-
-def tree_shapes(forest: RandomForestRegressionModel, depth: int) -> Trees:
-    """The splits of an MLlib forest, which it prints in pre-order; the leaves are left blank."""
-    shapes = Trees.blank(forest.getNumTrees, depth)
-    printed = iter(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: ", forest.toDebugString))
-    for tree in range(shapes.rounds):
-        pending = [0]
-        while pending:
-            node, (feature, threshold) = pending.pop(), next(printed)
-            if feature:
-                shapes.feature[tree, node], shapes.threshold[tree, node] = int(feature), float(threshold)
-                pending += [2 * node + 2, 2 * node + 1]
-    return shapes
-
-
-def _output(trees: Trees) -> Column:
-    @F.arrow_udf("double")
-    def tree_output(inputs: pa.Array) -> pa.Array:
-        return pa.array(trees.predict(as_matrix(inputs)))
-
-    return tree_output("inputs") if trees.rounds else F.lit(0.0)
-
-
-def _next_trees(rows: DataFrame, earlier: Trees, settings: BoostingSettings) -> Trees:
-    residuals = project(
-        rows.withColumn("fitted", _output(earlier)), "inputs", label=f"rint((target - fitted) * {_UNIT})"
-    )
-    with cached(residuals):
-        forest = RandomForestRegressor(
-            numTrees=min(settings.trees_per_pass, settings.max_rounds - earlier.rounds),
-            maxDepth=settings.max_depth,
-            seed=settings.seed + earlier.rounds,
-            **_SHAPE_OPTIONS,
-        ).fit(residuals.select("label", array_to_vector("inputs").alias("features")))
-        trees = tree_shapes(forest, settings.max_depth)
-        leaf, other, total = _leaf_tallies(residuals, trees)
-
-    values, width = trees.value.reshape(-1), trees.value.shape[1]
-    trees.cover.put(leaf[other == leaf], total[other == leaf])
-    for tree in range(trees.rounds):
-        own = slice(*np.searchsorted(leaf, [tree * width, (tree + 1) * width]))
-        # The residual sum counts as itself, and each shared row takes off what its earlier leaf added.
-        worth = np.append(-values, 1 / _UNIT)[other[own]]
-        left_over = np.bincount(leaf[own] % width, total[own] * worth, width)
-        trees.value[tree] = settings.learning_rate * left_over / np.maximum(
-            trees.cover[tree] + settings.leaf_penalty, 1
-        )
-    return trees
-
-
-def _leaf_tallies(residuals: DataFrame, trees: Trees) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted triples of a leaf, itself or an earlier leaf, and the number of rows that they share.
-
-    Leaves are numbered through all trees; one past the last stands for the leaf's residual
-    sum. The settings bound the number of triples, whatever the number of rows.
-    """
-    leaves, width = trees.value.size, trees.value.shape[1]
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = list(batches)
-        if not rows:
-            return
-        table = pa.Table.from_batches(rows)
-        places = list(trees.leaves(as_matrix(table["inputs"])))
-        for tree, place in enumerate(places):
-            shared = [np.bincount(place * width + other, minlength=width**2) for other in places[: tree + 1]]
-            counts = np.concatenate(shared)
-            found = np.flatnonzero(counts > 0)
-            earlier, own, theirs = np.unravel_index(found, (tree + 1, width, width))
-            leaf = tree * width + np.append(own, np.arange(width))
-            other = np.append(earlier * width + theirs, np.full(width, leaves))
-            sums = np.bincount(place, table["label"].to_numpy(), width).astype(np.int64)
-            yield pa.record_batch({"cell": leaf * (leaves + 1) + other, "total": np.append(counts[found], sums)})
-
-    tallies = residuals.mapInArrow(tally, "cell bigint, total bigint")
-    summed = aggregate(tallies, ["cell"], total="sum(total)").toArrow().sort_by("cell")
-    return *np.divmod(summed["cell"].to_numpy(), leaves + 1), summed["total"].to_numpy()
-
-
-def _error_curve(rows: DataFrame, trees: Trees) -> list[int]:
-    """The total absolute error after each round, in units of 1 / _UNIT."""
-
-    def errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fitted = np.cumsum(list(trees.outputs(as_matrix(batch["inputs"]))), axis=0)
-            error = np.rint(np.abs(batch["target"].to_numpy() - fitted) * _UNIT).astype(np.int64).sum(axis=1)
-            yield pa.record_batch({"round": np.arange(trees.rounds), "error": error})
-
-    totals = dict(
-        aggregate(rows.mapInArrow(errors, "round bigint, error bigint"), ["round"], error="sum(error)").collect()
-    )
-    return [totals.get(place, 0) for place in range(trees.rounds)]

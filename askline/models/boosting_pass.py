@@ -1,0 +1,139 @@
+"""One pass of gradient boosting, which fits many trees in the same few scans.
+
+Textbook boosting scans the data once for every level of every tree, thousands of times
+in all. Here, instead:
+
+1. MLlib grows the shapes of the next trees together, on the current residuals;
+2. one scan counts how the rows of their leaves overlap;
+3. those counts give each tree, in turn, exactly the leaf values that boosting would: the
+   learning rate times the mean residual left by all trees before it.
+
+The rows have ``inputs`` and a ``target``.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from askline.config import BoostingSettings
+from askline.models.trees import Trees, as_matrix
+from askline.operators.frames import aggregate, project
+from askline.session import ship_by_value
+from askline.sources.workspace import cached
+
+ship_by_value(__name__)
+
+# Residuals are whole multiples of 1 / UNIT, so their sums do not depend on the order of the tasks.
+UNIT = 2**16
+# The trees of a pass see different rows and features, so that they differ from one another.
+_SHAPE_OPTIONS = {
+    "bootstrap": False,
+    "subsamplingRate": 0.6,
+    "featureSubsetStrategy": "0.4",
+    "minInstancesPerNode": 10,
+    "maxBins": 48,
+}
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def tree_output(trees: Trees) -> Column:
+    """The sum of the trees' outputs for a row's ``inputs``."""
+
+    @F.arrow_udf("double")
+    def output(inputs: pa.Array) -> pa.Array:
+        return pa.array(trees.predict(as_matrix(inputs)))
+
+    return output("inputs") if trees.rounds else F.lit(0.0)
+
+
+def next_trees(rows: DataFrame, earlier: Trees, settings: BoostingSettings) -> Trees:
+    """The trees that follow the ``earlier`` ones."""
+    rate, penalty = settings.learning_rate, settings.leaf_penalty
+    fitted = rows.withColumn("fitted", tree_output(earlier))
+    with cached(project(fitted, "inputs", label=f"rint((target - fitted) * {UNIT})")) as residuals:
+        forest = RandomForestRegressor(
+            numTrees=min(settings.trees_per_pass, settings.max_rounds - earlier.rounds),
+            maxDepth=settings.max_depth,
+            seed=settings.seed + earlier.rounds,
+            **_SHAPE_OPTIONS,
+        ).fit(residuals.select("label", array_to_vector("inputs").alias("features")))
+        trees = tree_shapes(forest, settings.max_depth)
+        tallies = residuals.mapInArrow(lambda batches: _tally(batches, trees), "cell bigint, total bigint")
+        # The number of cells is fixed by the settings, so one task can take the totals of any table.
+        totals = aggregate(tallies, ["cell"], total="sum(total)").repartition(1)
+        schema = "value array<double>, cover array<double>"
+        leaves = totals.mapInArrow(lambda batches: _solve(batches, trees, rate, penalty), schema).collect()
+    return trees._replace(**{part: np.array([tree[part] for tree in leaves]) for part in ("value", "cover")})
+
+
+def error_curve(rows: DataFrame, trees: Trees) -> list[int]:
+    """The total absolute error after each tree, in units of 1 / UNIT."""
+
+    def errors(batches: Batches) -> Batches:
+        for batch in batches:
+            fitted = np.cumsum(list(trees.outputs(as_matrix(batch["inputs"]))), axis=0)
+            error = np.rint(np.abs(batch["target"].to_numpy() - fitted) * UNIT).astype(np.int64).sum(axis=1)
+            yield pa.record_batch({"tree": np.arange(trees.rounds), "error": error})
+
+    totals = aggregate(rows.mapInArrow(errors, "tree bigint, error bigint"), ["tree"], error="sum(error)")
+    found = dict(totals.collect())
+    return [found.get(tree, 0) for tree in range(trees.rounds)]
+
+
+def tree_shapes(forest: RandomForestRegressionModel, depth: int) -> Trees:
+    """The splits of an MLlib forest, which it prints in pre-order; the leaves are left blank."""
+    shapes = Trees.blank(forest.getNumTrees, depth)
+    printed = iter(re.findall(r"If \(feature (\d+) <= (\S+)\)|Predict: ", forest.toDebugString))
+    for tree in range(shapes.rounds):
+        pending = [0]
+        while pending:
+            node, (feature, threshold) = pending.pop(), next(printed)
+            if feature:
+                shapes.feature[tree, node], shapes.threshold[tree, node] = int(feature), float(threshold)
+                pending += [2 * node + 2, 2 * node + 1]
+    return shapes
+
+
+def _tally(batches: Batches, trees: Trees) -> Batches:
+    """One task's share of a sparse matrix with a row for each leaf of each tree.
+
+    A leaf's row holds the number of rows that it shares with itself and with every leaf of
+    an earlier tree, and in a last column the sum of its residuals.
+    """
+    routed = [(list(trees.leaves(as_matrix(batch["inputs"]))), batch["label"].to_numpy()) for batch in batches]
+    if not routed:
+        return
+    places, residuals = map(np.hstack, zip(*routed))
+    leaves, width = trees.value.size, trees.value.shape[1]
+    for tree, place in enumerate(places):
+        shared = np.hstack([np.bincount(place * width + other, minlength=width**2) for other in places[: tree + 1]])
+        found = np.flatnonzero(shared > 0)
+        earlier, own, theirs = np.unravel_index(found, (tree + 1, width, width))
+        row = tree * width + np.append(own, np.arange(width))
+        column = np.append(earlier * width + theirs, np.full(width, leaves))
+        sums = np.bincount(place, residuals, width).astype(np.int64)
+        yield pa.record_batch({"cell": row * (leaves + 1) + column, "total": np.append(shared[found], sums)})
+
+
+def _solve(batches: Batches, trees: Trees, rate: float, penalty: float) -> Batches:
+    """Each tree's leaf values and training rows, from the summed matrix of ``_tally``."""
+    cells = pa.Table.from_batches(batches).sort_by("cell")
+    (row, column), total = np.divmod(cells["cell"].to_numpy(), trees.value.size + 1), cells["total"].to_numpy()
+    value, cover, width = np.zeros(trees.value.shape), np.zeros(trees.value.shape), trees.value.shape[1]
+    cover.put(row[row == column], total[row == column])
+    for tree in range(trees.rounds):
+        own = slice(*np.searchsorted(row, [tree * width, (tree + 1) * width]))
+        # The residual sum counts as itself, and each shared row takes off what its earlier leaf added.
+        worth = np.append(-value, 1 / UNIT)[column[own]]
+        left_over = np.bincount(row[own] % width, total[own] * worth, width)
+        value[tree] = rate * left_over / np.maximum(cover[tree] + penalty, 1)
+    yield pa.record_batch({"value": value.tolist(), "cover": cover.tolist()})

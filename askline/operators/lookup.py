@@ -58,9 +58,7 @@ class Lookup:
         """
         aliases = {key: f"_lookup_{key}" for key in keys}
         table = self.frame.withColumnsRenamed(aliases)
-        if self.small:
-            table = table.hint("broadcast")
-        elif not balanced and (hot_slots := _hot_slots(rows, keys)):
+        if not (self.small or balanced) and (hot_slots := _hot_slots(rows, keys)):
             # The salt depends on the row alone, so a retried task sends it to the same place.
             identity = [name for name, sql_type in rows.dtypes if sql_type == "bigint" and name not in keys]
             row_hash = f"xxhash64({', '.join(identity or rows.columns)})"
@@ -69,7 +67,8 @@ class Lookup:
             table = derive(table, _lookup_salt=f"explode(sequence(0L, {copies} - 1))")
             aliases["_salt"] = "_lookup_salt"
         condition = all_of(f"{key} <=> {alias}" for key, alias in aliases.items())
-        return rows.join(table, F.expr(condition), how).drop("_salt", *aliases.values())
+        strategy = "broadcast" if self.small else "merge"
+        return rows.join(table.hint(strategy), F.expr(condition), how).drop("_salt", *aliases.values())
 
 
 def _slot(frame: DataFrame, keys: Sequence[str]) -> str:

@@ -14,7 +14,6 @@ _BOOKKEEPING = {
     "every advert is kept or audited as a repost": "scrape = deduplicated_listings + repost_audit",
     "every kept advert is cleaned or excluded": "deduplicated_listings = cleaned_listings + exclusion_audit",
     "every cleaned listing is in the mart once": "cleaned_listings = market_mart AND market_mart <= 1",
-    "the test predictions are the mart's test rows": "test_predictions = held_out",
     "the opportunities are the mart's mispriced rows": "opportunities = mispriced",
 }
 _MART_RULES = {
@@ -38,19 +37,27 @@ def output_totals(outputs: Outputs) -> DataFrame:
 
 
 def check_run(scrape: DataFrame, outputs: Outputs) -> DataFrame:
-    """One row per check of a run that trained its model, with the items ``checked`` and the ``failures``."""
+    """One row per check of a run, with the items ``checked`` and the ``failures``.
+
+    A run without training splits nothing, so it has no test predictions of its own to check.
+    """
     mart = outputs.read("market_mart")
+    bookkeeping, published = dict(_BOOKKEEPING), list(LISTING_TABLES)
+    if mart.where("data_split IS NOT NULL").isEmpty():
+        published.remove("test_predictions")
+    else:
+        bookkeeping["the test predictions are the mart's test rows"] = "test_predictions = held_out"
     tables = {
-        **{name: outputs.read(name) for name in LISTING_TABLES},
+        **{name: outputs.read(name) for name in published},
         "scrape": scrape,
         "held_out": mart.where("data_split = 'test'"),
         "mispriced": mart.where("pricing_status <> 'Fairly priced'"),
     }
     mentions = union(project(table, "source_order", holder=text(name)) for name, table in tables.items())
     adverts = aggregate(mentions, ["source_order"], **{name: f"count_if(holder = {text(name)})" for name in tables})
-    groups = aggregate(mart, ["split_group"], undivided="min(data_split) = max(data_split)")
+    groups = aggregate(mart, ["split_group"], undivided="min(data_split) <=> max(data_split)")
     results = [
-        _tally(adverts, _BOOKKEEPING),
+        _tally(adverts, bookkeeping),
         _tally(mart, _MART_RULES),
         _tally(groups, {"no compound spans two splits": "undivided"}),
     ]

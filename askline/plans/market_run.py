@@ -162,4 +162,4 @@ def _resumable_stages(outputs: Outputs, request: dict) -> list[str]:
     state = _read_state(outputs)
     if state.get("status") != "unfinished" or state["request"] != request:
         return []
-    return list(takewhile(lambda stage: all(map(outputs.has, _PROOF[stage])), state["finished"]))
+    return list(takewhile(lambda stage: all(map(outputs.has, _STAGE_TABLES[stage])), state["finished"]))

@@ -10,7 +10,7 @@ from askline.reposts.blocks import candidate_rows, candidate_texts
 from askline.reposts.exact import VERDICT_COLUMNS
 from askline.reposts.families import family_members, rule_impact
 from askline.reposts.signatures import minhash_signatures
-from askline.reposts.similarity import TextMatches
+from askline.reposts.similarity import STRONG, TextMatches
 
 
 def remove_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def similar_listing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_repost_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all exact and nearly all strong pairs, searching large blocks by MinHash. Every pair is verified."""
-    matches = TextMatches.find(candidate_texts(inputs.scrape(spark, data_dir)), minhash_signatures)
+    matches = TextMatches.find(candidate_texts(inputs.scrape(spark, data_dir)), minhash_signatures, STRONG)
     return matches.advert_pairs().where("match_rule <> 'balanced'").selectExpr(
         "left_order", "right_order", "match_rule"
     )

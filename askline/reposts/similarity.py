@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -20,17 +21,31 @@ from askline.functions.sql import all_of, first_match, struct
 from askline.operators.frames import aggregate, derive, derive_once, project, union
 from askline.operators.lookup import Lookup
 from askline.reposts.signatures import lossless_signatures
-from askline.session import shuffle_width
+from askline.session import shuffle_width, together
 from askline.sources.workspace import pin
 
 # Blocks with more distinct texts than this are searched by signature.
 DIRECT_BLOCK_TEXTS = 128
 _TILE_TEXTS = 32
 _TILE_COPIES = 256
+# A shorter shared end costs less to compare than to measure.
+_WORTH_SKIPPING = 16
 
 Signatures = Callable[[DataFrame], DataFrame]
 
 
+class Floors(NamedTuple):
+    """The similarity that a rule asks of both texts, of one if the other is identical, and under a shared code."""
+
+    both: int
+    one: int
+    coded: int
+
+
+STRONG = Floors(both=95, one=90, coded=80)
+BALANCED = Floors(both=90, one=80, coded=70)
+
+
 @dataclass(frozen=True)
 class TextMatches:
     """The matches among the distinct texts of ``candidate_texts``.
@@ -50,87 +65,76 @@ class TextMatches:
         cls,
         members: DataFrame,
         signatures: Signatures = lossless_signatures,
+        floors: Floors = BALANCED,
         direct_block_texts: int = DIRECT_BLOCK_TEXTS,
     ) -> TextMatches:
+        """Compare the texts. With ``STRONG`` floors the search is cheaper and may miss merely balanced links."""
         content = ["copy_key", "block_key", "title_text", "description_text"]
         texts = pin(aggregate(members, content, text_id="min(source_order)", copies="count(*)", best="max(merit)"))
         blocks = Lookup.of(aggregate(texts, ["block_key"], rivals="count(*)").where("rivals > 1"))
         contested = blocks.join(texts.selectExpr("text_id", *content), ["block_key"], "inner")
 
-        codes = members.where("specific_reference IS NOT NULL").selectExpr("copy_key", "specific_reference").distinct()
-        entries = [
-            derive(contested.where(f"rivals <= {direct_block_texts}"), signatures="array(0L)"),
-            derive(Lookup.of(codes).join(contested, ["copy_key"], "inner", balanced=True), signatures="array(0L)"),
-        ]
+        coded = members.where("specific_reference IS NOT NULL").selectExpr(*content, "specific_reference").distinct()
+        coded = Lookup.stored(texts.selectExpr("copy_key", "text_id")).join(coded, ["copy_key"])
+        # Texts that share a code, or a small block, meet under one common signature.
+        entries = [derive(union([contested.where(f"rivals <= {direct_block_texts}"), coded]), signatures="array(0L)")]
         if not blocks.frame.where(f"rivals > {direct_block_texts}").isEmpty():
-            crowded = pin(contested.where(f"rivals > {direct_block_texts}").repartition(_width(texts), "text_id"))
+            crowded = pin(
+                contested.where(f"rivals > {direct_block_texts}").repartition(
+                    shuffle_width(texts.sparkSession), "text_id"
+                )
+            )
             entries.append(crowded.join(signatures(crowded), "text_id"))
-        return cls(members, texts, _score(_candidate_pairs(pin(union(entries)))))
+        return cls(members, texts, _score(_candidate_pairs(pin(union(entries)), floors), floors))
 
     def advert_pairs(self) -> DataFrame:
         """Every matching pair of adverts, ``left_order`` < ``right_order``, exact copies included."""
-        identical = project(
-            self.texts.where("copies > 1"),
-            left_key="copy_key",
-            right_key="copy_key",
-            title_similarity="100D",
-            description_similarity="100D",
-        )
-        # A link through a code adds pairs only where the texts do not match by themselves.
-        needed = self.links.where(f"shared_reference IS NULL OR {match_rule('false')} IS NULL")
-        links = union([needed.selectExpr(*identical.columns, "shared_reference"), identical])
-
-        copies = project(
-            self.members,
-            "copy_key",
-            "source_order",
-            "specific_reference",
-            shared_reference="explode(array_distinct(array(NULL, specific_reference)))",
-        )
+        verdict = {"title_similarity": "100D", "description_similarity": "100D", "match_rule": "'exact'"}
+        identical = project(self.texts.where("copies > 1"), left_key="copy_key", right_key="copy_key", **verdict)
+        # An advert stands at the end of the links of its text, and of those through its own code.
         end = ["copy_key", "shared_reference"]
-        tiles = _tile_counts(copies, end, _TILE_COPIES)
-        links = tiles.renamed(copy_key="right_key").join(pin(links), ["right_key", "shared_reference"])
+        adverts = self.members.selectExpr("copy_key", "source_order", "specific_reference")
+        copies = derive(adverts, shared_reference="explode(array_distinct(array(NULL, specific_reference)))")
+        links, tiles = together(
+            copies.sparkSession,
+            lambda: pin(union([self.links.selectExpr(*identical.columns, "shared_reference"), identical])),
+            lambda: _tile_counts(copies, end, _TILE_COPIES),
+        )
+        links = Lookup.of(tiles.renamed(copy_key="right_key").join(links, ["right_key", "shared_reference"]))
         left = project(
-            Lookup.of(links).renamed(left_key="copy_key").join(copies, end, "inner"),
-            "shared_reference", "title_similarity", "description_similarity",
+            links.renamed(left_key="copy_key").join(copies, end, "inner"),
+            "shared_reference",
+            *verdict,
             copy_key="right_key",
             other_order="source_order",
             other_reference="specific_reference",
-            same_text="copy_key = right_key",
             tile="explode(sequence(0, coalesce(tiles, 1) - 1))",
         )
         right = derive(tiles.join(copies, end), tile="int(pmod(xxhash64(source_order), coalesce(tiles, 1)))")
-        pairs = _join_tiles(left, right, [*end, "tile"]).where("NOT same_text OR other_order < source_order")
-        return project(
-            pairs,
-            left_order="least(source_order, other_order)",
-            right_order="greatest(source_order, other_order)",
-            title_similarity="title_similarity",
-            description_similarity="description_similarity",
-            match_rule=match_rule("specific_reference = other_reference"),
+        # Each pair counts once: copies in one direction, and adverts with one code through that code.
+        right_link = "(shared_reference IS NOT NULL) = coalesce(specific_reference = other_reference, false)"
+        once = f"IF(match_rule = 'exact', other_order < source_order, {right_link})"
+        return _join_tiles(left, right, [*end, "tile"]).where(once).selectExpr(
+            "least(source_order, other_order) AS left_order",
+            "greatest(source_order, other_order) AS right_order",
+            *verdict,
         )
 
 
-def match_rule(same_reference: str) -> str:
+def _match_rule(same_reference: str) -> str:
     """The strictest rule that a pair meets (exact, strong or balanced), or null."""
     better = "greatest(title_similarity, description_similarity)"
     worse = "least(title_similarity, description_similarity)"
-    return first_match(
-        [
-            (f"{worse} = 100", "'exact'"),
-            (
-                f"{worse} >= 95 OR ({better} = 100 AND {worse} >= 90) OR ({same_reference} AND {worse} >= 80)",
-                "'strong'",
-            ),
-            (
-                f"{worse} >= 90 OR ({better} = 100 AND {worse} >= 80) OR ({same_reference} AND {better} >= 70)",
-                "'balanced'",
-            ),
-        ]
-    )
+
+    def meets(floors: Floors, under_a_code: str) -> str:
+        by_text = f"{worse} >= {floors.both} OR ({better} = 100 AND {worse} >= {floors.one})"
+        return f"{by_text} OR ({same_reference} AND {under_a_code} >= {floors.coded})"
+
+    rules = {f"{worse} = 100": "'exact'", meets(STRONG, worse): "'strong'", meets(BALANCED, better): "'balanced'"}
+    return first_match(rules.items())
 
 
-def _candidate_pairs(entries: DataFrame) -> DataFrame:
+def _candidate_pairs(entries: DataFrame, floors: Floors) -> DataFrame:
     """The texts ``a`` and ``b`` that share block, code (or none) and a signature, each pair once."""
     meeting = ["block_key", "specific_reference", "signature"]
     entry = struct(
@@ -148,8 +152,8 @@ def _candidate_pairs(entries: DataFrame) -> DataFrame:
     left = project(tiled, *meeting, a="entry", tile_a="own", tile_b="explode(sequence(own, coalesce(tiles, 1) - 1))")
     right = project(tiled, *meeting, b="entry", tile_a="explode(sequence(0, own))", tile_b="own")
     similar_lengths = all_of(
-        f"5 * least(a.{field}_length, b.{field}_length) >= 4 * greatest(a.{field}_length, b.{field}_length)"
-        for field in ("title", "description")
+        f"100L * least(a.{length}, b.{length}) >= {floors.one}L * greatest(a.{length}, b.{length})"
+        for length in ("title_length", "description_length")
     )
     worth_comparing = [
         "tile_a < tile_b OR a.id < b.id",
@@ -159,11 +163,16 @@ def _candidate_pairs(entries: DataFrame) -> DataFrame:
     return _join_tiles(left, right, [*meeting, "tile_a", "tile_b"]).where(all_of(worth_comparing))
 
 
-def _score(pairs: DataFrame) -> DataFrame:
-    """Keep the pairs that meet a rule. Without a shared code, a hopeless comparison stops early."""
+def _score(pairs: DataFrame, floors: Floors) -> DataFrame:
+    """Keep the pairs that meet a rule. The titles decide how alike the descriptions have to be."""
     coded = "specific_reference IS NOT NULL"
-    pairs = _with_similarity(pairs, "title", floor=f"IF({coded}, 0, 80)")
-    floor = first_match([(coded, "0"), ("title_similarity = 100", "80"), ("title_similarity >= 90", "90")], "100")
+    pairs = _with_similarity(pairs, "title", floor=f"IF({coded}, 0, {floors.one})")
+    demands = {
+        coded: f"IF(title_similarity >= {floors.coded}, 0, {floors.coded})",
+        "title_similarity = 100": str(floors.one),
+        f"title_similarity >= {floors.both}": str(floors.both),
+    }
+    floor = first_match(demands.items(), "100")
     pairs = pairs.where(f"{floor} < 100 OR a.description = b.description")
     # What two texts begin and end with alike costs no edits, and in a repost that is nearly all.
     shorter = "least(a.description_length, b.description_length)"
@@ -177,7 +186,7 @@ def _score(pairs: DataFrame) -> DataFrame:
         left_key="IF(a.id < b.id, a.key, b.key)",
         right_key="IF(a.id < b.id, b.key, a.key)",
         shared_reference="specific_reference",
-        match_rule=match_rule(coded),
+        match_rule=_match_rule(coded),
     )
     return links.where("match_rule IS NOT NULL")
 
@@ -193,10 +202,11 @@ def _with_similarity(pairs: DataFrame, field: str, floor: str, head: str = "0",
 
 
 def _shared_end(end: str, limit: str) -> str:
-    """How many characters, up to ``limit``, both descriptions share at their left or right end."""
+    """How many characters, up to ``limit``, both descriptions share at their left or right end; 0 if few."""
     reach = "found + shiftleft(1, bit)"
     shared = f"{reach} <= {limit} AND {end}(a.description, {reach}) = {end}(b.description, {reach})"
-    return f"aggregate(sequence(int(log2({limit} + 1)), 0, -1), 0, (found, bit) -> IF({shared}, {reach}, found))"
+    search = f"aggregate(sequence(int(log2({limit} + 1)), 0, -1), 0, (found, bit) -> IF({shared}, {reach}, found))"
+    return f"IF({end}(a.description, {_WORTH_SKIPPING}) = {end}(b.description, {_WORTH_SKIPPING}), {search}, 0)"
 
 
 def _tile_counts(rows: DataFrame, keys: list[str], tile_rows: int) -> Lookup:
@@ -210,10 +220,8 @@ def _tile_counts(rows: DataFrame, keys: list[str], tile_rows: int) -> Lookup:
 
 def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """An inner join, null keys matching, spread over all tasks however few bytes it shuffles."""
-    tile = f"struct({', '.join(keys)})"
-    left, right = (derive(side, _tile=tile).repartition(_width(left), "_tile") for side in (left, right))
+    tile = f"to_json(struct({', '.join(keys)}))"
+    left, right = (
+        derive(side, _tile=tile).repartition(shuffle_width(left.sparkSession), "_tile") for side in (left, right)
+    )
     return left.join(right.drop(*keys).hint("merge"), "_tile").drop("_tile")
-
-
-def _width(frame: DataFrame) -> int:
-    return shuffle_width(frame.sparkSession)

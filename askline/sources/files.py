@@ -22,6 +22,12 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def mark_committed(spark: SparkSession, folder: str) -> None:
+    """Call after a write, since a cluster may be set not to mark finished folders by itself."""
+    if not is_committed(spark, folder):
+        write_text(spark, f"{folder}/_SUCCESS", "")
+
+
 def is_half_written(spark: SparkSession, path: str) -> bool:
     """Whether a Spark job began to write here and did not finish. Files from elsewhere never are."""
     if is_committed(spark, path):

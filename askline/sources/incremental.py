@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from askline.operators.frames import derive, union
 from askline.operators.ranking import first_in_groups
 from askline.sources import files
+from askline.sources.tables import write_parquet
 
 _PREFIX = "batch-"
 
@@ -29,7 +30,7 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store a batch and return it as stored."""
-        rows.write.mode("overwrite").parquet(self._folder(batch))
+        write_parquet(rows, self._folder(batch))
         return self.spark.read.schema(rows.schema).parquet(self._folder(batch))
 
     def batches(self) -> list[int]:

@@ -22,11 +22,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_parquet(frame: DataFrame, path: str) -> None:
+    frame.write.mode("overwrite").parquet(path)
+    files.mark_committed(frame.sparkSession, path)
+
+
 def write_csv(frame: DataFrame, path: str, mode: str = "overwrite", compression: str = "none") -> None:
     """Write UTF-8 CSV with a header, keeping every character of every value."""
     frame.write.options(**_CSV_DIALECT).csv(
         path, mode=mode, compression=compression, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
+    files.mark_committed(frame.sparkSession, path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
@@ -56,7 +62,7 @@ class Outputs:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Publish a Parquet table and return it as stored."""
-        frame.write.mode("overwrite").parquet(self.path(name))
+        write_parquet(frame, self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:

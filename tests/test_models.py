@@ -14,7 +14,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from askline.config import BoostingSettings, ForestSettings
 from askline.market.cleaning import clean
 from askline.models.baseline import MedianBaseline
-from askline.models.boosting import BoostedModel, Booster, best_round, tree_shapes
+from askline.models.boosting import BoostedModel, Booster, best_round
+from askline.models.boosting_pass import tree_shapes
 from askline.models.fair_price import FairPriceModel, boost
 from askline.models.forest import ForestModel
 from askline.models.ridge import RidgeModel

@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
+from askline.quality.profile import approximate_cardinality
 from askline.queries import cleaning, dashboard, inputs, market, modelling, quality, reposts, runs, valuation
 from askline.schemas import FEATURES
 from askline.session import together
+from tests.builders import rows
 from tests.comparison import assert_same_table, defined
 
 
@@ -50,6 +52,13 @@ def test_cardinality_estimates(spark, small_dir):
     assert ((found.approx_unique_count - exact.unique_count).abs() <= np.maximum(0.05 * exact.unique_count, 1)).all()
 
 
+def test_repeated_and_reordered_rows_leave_the_cardinality_estimates_unchanged(spark, small_dir):
+    scrape = inputs.scrape(spark, small_dir)
+    shuffled = scrape.union(scrape).repartition(5, "title")
+    estimates = [rows(approximate_cardinality(table).drop("missing_count")) for table in (scrape, shuffled)]
+    assert estimates[0] == estimates[1]
+
+
 def test_quantile_estimates(spark, small_dir, listings):
     found = market.approx_location_quantiles(spark, small_dir).collect()
     assert len(found) == 1 + listings.market_region.nunique() + listings.groupby(["market_region", "town"]).ngroups

@@ -10,7 +10,7 @@ from askline.plans.assurance import check_run
 from askline.plans.decisions import LOG_COLUMNS, RunCounts, record_decisions
 from askline.plans.market_run import LISTING_TABLES, is_complete, run_market
 from askline.plans.refresh import CurrentListings, ExclusionLog, location_changes, publish_locations
-from askline.schemas import PERSONAL_PREFIXES
+from askline.schemas import ADVERT, PERSONAL_PREFIXES
 from askline.sources.incremental import KeyedTable
 from askline.sources.tables import Outputs, read_csv, write_csv
 from tests.builders import column, moment, rescrapes, rows, scrape, subjects, varied_adverts
@@ -77,6 +77,7 @@ def test_run_without_training_uses_only_the_saved_model(spark, adverts, outputs)
     newer = scrape(spark, [{"price_egp": 1e6}, {"price_egp": 9e7}, {"town": "Newtown"}])
     mart = run_market(newer, outputs.root, retrain=False).read("market_mart")
     assert stored_files(outputs.path("model")) == saved
+    assert all(row.passed for row in check_run(newer, outputs).collect())
     assert column(mart, "data_split") == [None] * 3
     assert column(mart, "pricing_status")[:2] == ["Underpriced", "Overpriced"]
     assert len(set(column(mart, "predicted_fair_price")[:2])) == 1
@@ -101,6 +102,17 @@ def test_command_line_checks_a_run_and_values_subjects(spark, adverts, unbroken,
     assert rows(outputs.read("rejected_subjects"), "subject_id") == [(1,)]
 
 
+def test_command_line_reads_any_folder_of_exports(spark, outputs, tmp_path):
+    exports = tmp_path / "exports"
+    exports.mkdir()
+    blanks = "," * (len(ADVERT) - 1)
+    for name in ("a", "b"):
+        (exports / f"{name}.csv").write_text(f"{','.join(ADVERT)}\n{name}1{blanks}\ntorn\n{name}2{blanks}", "utf-8-sig")
+    assert main(["ingest", "--exports", str(exports), "--output", outputs.root]) == 0
+    assert column(outputs.read("scrape"), "source_order") == [1, 3, 4, 6]
+    assert "".join(column(outputs.read("scrape"), "listing_id")) in ("a1a2b1b2", "b1b2a1a2")
+
+
 def test_decision_log_starts_empty_and_is_not_touched_again(spark, outputs):
     log = record_decisions(spark, outputs.root, COUNTS)
     assert rows(log, "resulting_shape", "appended") == [("12,345 analytical rows", True)] * 12

@@ -8,7 +8,7 @@ from askline.reposts.blocks import candidate_rows, candidate_texts
 from askline.reposts.exact import kept_adverts, mark_reposts
 from askline.reposts.families import family_members, rule_impact
 from askline.reposts.signatures import minhash_signatures
-from askline.reposts.similarity import TextMatches
+from askline.reposts.similarity import STRONG, TextMatches
 from tests.builders import NAN, column, rows, scrape
 
 ALPHABET = "abcdefghéشقة𐐨"
@@ -100,9 +100,12 @@ def test_pairs_equal_brute_force(spark, crowded_block, either_size, direct_block
 
 def test_minhash_finds_nearly_all_strong_pairs_and_no_false_ones(spark, crowded_block):
     adverts, expected = crowded_block
-    matches = TextMatches.find(candidate_texts(scrape(spark, adverts)), minhash_signatures, direct_block_texts=4)
+    matches = TextMatches.find(
+        candidate_texts(scrape(spark, adverts)), minhash_signatures, STRONG, direct_block_texts=4
+    )
     found = set(rows(matches.advert_pairs()))
     exact, strong = ({pair for pair in expected if pair[-1] == rule} for rule in ("exact", "strong"))
+    assert {pair for pair in strong if min(pair[2:4]) < 90} <= found
     assert exact <= found <= set(expected)
     assert len(strong & found) >= 0.95 * len(strong)
 
