@@ -13,6 +13,7 @@ from askline.plans.assurance import check_run
 from askline.plans.ingestion import as_scrape, ingest_exports
 from askline.plans.market_run import is_complete, run_market
 from askline.plans.valuations import value_subjects
+from askline.schemas import MissingColumnsError
 from askline.session import build_session
 from askline.sources import files
 from askline.sources.scrapes import read_scrape
@@ -21,7 +22,10 @@ from askline.sources.tables import Outputs
 
 def main(argv: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(argv)
-    return options.command(SparkSession.getActiveSession() or build_session(), options)
+    try:
+        return options.command(SparkSession.getActiveSession() or build_session(), options)
+    except (FileNotFoundError, MissingColumnsError) as problem:
+        raise SystemExit(f"askline: {problem}") from problem
 
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -97,7 +101,7 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
 def _finished_run(spark: SparkSession, options: argparse.Namespace) -> Outputs:
     published = Outputs(spark, options.root)
     if not is_complete(published):
-        raise SystemExit(f"{options.root} holds no complete run")
+        raise FileNotFoundError(f"{options.root} holds no complete run")
     return published
 
 

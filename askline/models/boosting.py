@@ -6,7 +6,6 @@ a plateau, so the trees are added by ``boosting_pass``, many at a time.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -69,13 +68,11 @@ class BoostedModel:
         rows = ((place, *(part.tolist() for part in tree)) for place, tree in enumerate(zip(*self.trees)))
         folder.write("trees", local_table(folder.spark, rows, _TREE_SCHEMA).repartition(1))
         folder.write("premiums", self.encoder.premiums.frame)
-        folder.write_text(
-            "boosting.json", json.dumps({"mean_log_price": self.mean_log_price, "depth": self.trees.depth})
-        )
+        folder.write_json("boosting.json", {"mean_log_price": self.mean_log_price, "depth": self.trees.depth})
 
     @classmethod
     def load(cls, folder: Outputs) -> BoostedModel:
-        saved = json.loads(folder.read_text("boosting.json"))
+        saved = folder.read_json("boosting.json")
         rows = sorted(folder.read("trees").collect())
         trees = Trees.blank(len(rows), saved["depth"])
         for row in rows:

@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from askline.config import DEFAULTS
 from askline.functions.sql import array, struct, text, text_array
 from askline.models.boosting import BoostedModel
-from askline.operators.frames import aggregate, derive, fan_out, local_table, project
+from askline.operators.frames import aggregate, derive, fan_out, local_table, project, row_count
 from askline.operators.ranking import number_rows
 from askline.schemas import FEATURES
 from askline.session import shuffle_width
 
+_MIN_TASK_ROWS = 400
 _VALUES = array(f"string({name})" for name in FEATURES)
 _READING = {
     "direction": "IF(contribution >= 0, 'Raises estimate', 'Lowers estimate')",
@@ -28,8 +29,9 @@ def rank_features(spark: SparkSession, model: BoostedModel) -> DataFrame:
 
 
 def explain(model: BoostedModel, rows: DataFrame, row_id: str) -> DataFrame:
-    """Add each row's ``contributions``. They cost far more than a shuffle, so every core gets rows."""
-    return model.with_contributions(rows.repartition(shuffle_width(rows.sparkSession), row_id))
+    """Add each row's ``contributions``. They cost far more than a shuffle, so the rows are shared out first."""
+    tasks = min(row_count(rows) // _MIN_TASK_ROWS + 1, shuffle_width(rows.sparkSession))
+    return model.with_contributions(rows.repartition(tasks, row_id))
 
 
 def contribution_rows(explained: DataFrame, row_id: str = "source_order") -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
@@ -129,21 +128,21 @@ class FairPriceModel(CalibratedModel):
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model. Its manifest is voided first and written last, so half a model never loads."""
         folder = Outputs(spark, path)
-        folder.write_text(_MANIFEST, "{}")
+        folder.write_json(_MANIFEST, {})
         together(
             spark,
             lambda: self.predictor.save(folder),
             lambda: folder.write("calibration", self.calibration.table(spark)),
             lambda: folder.write("profile", self.profile.table()),
         )
-        folder.write_text(_MANIFEST, json.dumps({"kind": self.predictor.kind, "features": _FEATURE_LISTS}, indent=2))
+        folder.write_json(_MANIFEST, {"kind": self.predictor.kind, "features": _FEATURE_LISTS})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FairPriceModel:
         folder = Outputs(spark, path)
-        manifest = json.loads(folder.read_text(_MANIFEST))
+        manifest = folder.read_json(_MANIFEST, default={})
         if not manifest:
-            raise FileNotFoundError(f"the model at {path} was not saved to the end")
+            raise FileNotFoundError(f"there is no saved model at {path}: its manifest is absent or unfinished")
         if manifest["features"] != _FEATURE_LISTS:
             raise ValueError(f"the model at {path} was trained on other features")
         steps = (

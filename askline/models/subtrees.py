@@ -10,6 +10,10 @@ from askline.session import ship_by_value
 
 ship_by_value(__name__)
 
+_CACHED_VALUES = 8_000
+# A smaller gain is rounding noise.
+_NO_GAIN = 1e-18
+
 
 class Subtree(NamedTuple):
     """Nodes in breadth-first order. ``child`` is a node's left child, and a leaf is its own."""
@@ -48,34 +52,61 @@ def grow(
         node = np.repeat(np.arange(len(sizes)), sizes)
         mass = np.add.reduceat(weight[rows], starts)
         mean = np.add.reduceat((weight * target)[rows], starts) / mass
-
         deviation = np.zeros(len(target))
         deviation[rows] = weight[rows] * (target[rows] - mean[node])
-        left_mass = np.cumsum(weight[order], axis=1) - (np.cumsum(mass) - mass)[node]
-        gain = np.cumsum(deviation[order], axis=1) ** 2 / np.maximum(left_mass * (mass[node] - left_mass), 1)
-        values = np.take_along_axis(columns, order, axis=1)
-        gain[:, :-1] *= values[:, :-1] < values[:, 1:]
+
         tried = random.random((len(columns), len(sizes))).argsort(axis=0) < features_tried
-        gain *= np.repeat(tried, sizes, axis=1)
+        gain, best_feature = _rate_cuts(columns, order, weight, deviation, np.repeat(tried, sizes, axis=1), mass, node)
         left_rows = np.arange(len(rows)) - starts[node] + 1
-        best = gain.max(axis=0) * (np.minimum(left_rows, sizes[node] - left_rows) >= min_leaf_rows)
-
-        cut = np.lexsort((-best, node))[starts]
-        splits = (best[cut] > 1e-18) & (len(levels) < depth)
-        feature = gain[:, cut].argmax(axis=0)
-        low, high = values[feature, cut], values[feature, np.minimum(cut + 1, len(rows) - 1)]
-        threshold = np.where(splits, (low.astype(float) + high) / 2, np.inf)
-        left_child = 2 * (np.cumsum(splits) - 1)
-        next_node = first_node + len(sizes)
-        levels.append(
-            (feature, threshold, np.where(splits, next_node + left_child, np.arange(first_node, next_node)), mean)
-        )
+        gain *= np.minimum(left_rows, sizes[node] - left_rows) >= min_leaf_rows
+        peaks = np.flatnonzero(gain == np.maximum.reduceat(gain, starts)[node])
+        cut = peaks[np.searchsorted(peaks, starts)]
+        feature, splits = best_feature[cut], (gain[cut] > _NO_GAIN) & (len(levels) < depth)
+
+        low, high = (columns[feature, order[feature, place]] for place in (cut, np.minimum(cut + 1, len(rows) - 1)))
+        next_node, left_child = first_node + len(sizes), 2 * (np.cumsum(splits) - 1)
+        child = np.where(splits, next_node + left_child, np.arange(first_node, next_node))
+        levels.append((feature, np.where(splits, (low.astype(float) + high) / 2, np.inf), child, mean))
 
         finished = 2 * int(splits.sum())
         destination = np.zeros(len(target), dtype=np.min_scalar_type(finished))
         goes_right = columns[feature[node], rows] > low[node]
         destination[rows] = np.where(splits[node], left_child[node] + goes_right, finished)
         sizes, first_node = np.bincount(destination[rows], minlength=finished)[:finished], next_node
-        regrouped = np.argsort(destination[order], axis=1, kind="stable")[:, : sizes.sum()]
-        order = np.take_along_axis(order, regrouped, axis=1)
+        for some in _few_at_a_time(order):
+            order[some] = _take_by_row(order[some], np.argsort(destination.take(order[some]), axis=1, kind="stable"))
+        order = order[:, : sizes.sum()]
     return Subtree(*map(np.concatenate, zip(*levels)))
+
+
+def _rate_cuts(
+    columns: np.ndarray,
+    order: np.ndarray,
+    weight: np.ndarray,
+    deviation: np.ndarray,
+    tried: np.ndarray,
+    mass: np.ndarray,
+    node: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """For a cut after each position of ``order``, the best gain and the feature that gives it."""
+    best, best_feature = np.zeros(len(node)), np.zeros(len(node), np.int64)
+    own_mass, earlier_mass = mass[node], (np.cumsum(mass) - mass)[node]
+    for some in _few_at_a_time(order):
+        left_mass = weight.take(order[some]).cumsum(axis=1) - earlier_mass
+        gain = deviation.take(order[some]).cumsum(axis=1) ** 2 / np.maximum(left_mass * (own_mass - left_mass), 1)
+        values = _take_by_row(columns[some], order[some])
+        gain[:, :-1] *= tried[some, :-1] & (values[:, :-1] < values[:, 1:])
+        for feature, own in enumerate(gain, start=some.start):
+            np.putmask(best_feature, own > best, feature)
+            np.maximum(best, own, out=best)
+    return best, best_feature
+
+
+def _few_at_a_time(order: np.ndarray) -> list[slice]:
+    """Runs of features whose working arrays stay in the processor's cache."""
+    step = max(_CACHED_VALUES // order.shape[1], 1)
+    return [slice(start, start + step) for start in range(0, len(order), step)]
+
+
+def _take_by_row(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return matrix.take(places + np.arange(len(matrix))[:, None] * matrix.shape[1])

@@ -72,7 +72,7 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
 
 
-def spread(frame: DataFrame, row_id: str) -> DataFrame:
+def spread(frame: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits, ahead of heavy work on each row."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame if frame.rdd.getNumPartitions() * 2 > cores else frame.repartition(cores, row_id)
+    return frame if frame.rdd.getNumPartitions() * 2 > cores else frame.repartition(cores, key)

@@ -86,17 +86,18 @@ def top_rows(frame: DataFrame, order: Sequence[str], limit: int, by: Sequence[st
     The last term of ``order`` must tell the rows of a group apart. Each group is first
     thinned in separate heats, so its final sort sees a bounded number of rows.
     """
-    if by:
-        tie_breaker = order[-1].removesuffix(" DESC")
-        heat = f"pmod(xxhash64({tie_breaker}), {shuffle_width(frame.sparkSession)})"
-        finalists = first_in_groups(frame, order, limit, [*by, heat]).drop("list_rank")
-    else:
-        finalists = frame.orderBy(*sort_keys(order)).limit(limit)
+    if not by:
+        return number_rows(frame.orderBy(*sort_keys(order)).limit(limit), order, at_most=limit)
+    heat = f"pmod(xxhash64({order[-1].removesuffix(' DESC')}), {shuffle_width(frame.sparkSession)})"
+    finalists = first_in_groups(frame, order, limit, [*by, heat]).drop("list_rank")
     return first_in_groups(finalists, order, limit, by)
 
 
 def first_in_groups(frame: DataFrame, order: Sequence[str], limit: int, by: Sequence[str]) -> DataFrame:
-    """``top_rows`` for groups that are known to be small."""
+    """``top_rows`` in a single shuffle, for small groups or a small limit.
+
+    For limits up to 1,000, Spark cuts each group to the limit in every task before it shuffles.
+    """
     numbered = derive(frame, list_rank=f"row_number() OVER ({_window(by, order)})").where(f"list_rank <= {limit}")
     return derive(numbered, list_rank="CAST(list_rank AS BIGINT)")
 
@@ -110,7 +111,7 @@ def sample_rows(frame: DataFrame, size: int, row_id: str, seed: int, by: Sequenc
     drawn = derive(frame, _lot=f"shiftrightunsigned(xxhash64({row_id}, {seed}), 1)")
     order = ["_lot", row_id]
     if not by:
-        return top_rows(drawn, order, size).drop("_lot", "list_rank")
+        return drawn.orderBy(*order).limit(size).drop("_lot")
     # Counting lots by their number of bits shows which need no sorting: all but about 2 x size.
     drawn = derive(drawn, _bits="floor(log2(_lot + 1D))")
     counts = derive(

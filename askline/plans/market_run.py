@@ -78,7 +78,7 @@ def run_market(
 
 def is_complete(outputs: Outputs) -> bool:
     """Whether the last run under this root wrote all its outputs."""
-    return _read_state(outputs).get("status") == "complete"
+    return outputs.read_json(_STATE, default={}).get("status") == "complete"
 
 
 @dataclass
@@ -133,7 +133,7 @@ class _Run:
             outputs.write("opportunities", most_credible_first(opportunities(mart)))
 
         def log_decisions() -> None:
-            prepared = json.loads(outputs.read_text("preparation.json"))
+            prepared = outputs.read_json("preparation.json")
             counts = RunCounts.of(listings, prepared["excluded_rows"], prepared["recovered_area_rows"])
             record_decisions(outputs.spark, outputs.path("decision_log"), counts, self.decision_log)
 
@@ -147,19 +147,12 @@ class _Run:
 
 def _write_state(outputs: Outputs, request: dict, finished: list[str]) -> None:
     status = "complete" if len(finished) == len(STAGES) else "unfinished"
-    outputs.write_text(_STATE, json.dumps({"status": status, "finished": finished, "request": request}, indent=2))
-
-
-def _read_state(outputs: Outputs) -> dict:
-    try:
-        return json.loads(outputs.read_text(_STATE))
-    except (FileNotFoundError, json.JSONDecodeError):
-        return {}
+    outputs.write_json(_STATE, {"status": status, "finished": finished, "request": request})
 
 
 def _resumable_stages(outputs: Outputs, request: dict) -> list[str]:
     """The finished stages of an interrupted run of the same request, as far as their tables are still whole."""
-    state = _read_state(outputs)
+    state = outputs.read_json(_STATE, default={})
     if state.get("status") != "unfinished" or state["request"] != request:
         return []
     return list(takewhile(lambda stage: all(map(outputs.has, _STAGE_TABLES[stage])), state["finished"]))

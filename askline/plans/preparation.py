@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 
 from askline.config import DEFAULTS, CleaningRules, Settings
@@ -94,7 +92,7 @@ def prepare_listings(adverts: DataFrame, outputs: Outputs, settings: Settings =
         "excluded_rows": excluded,
         "recovered_area_rows": recovered + recovered_in_vain,
     }
-    outputs.write_text("preparation.json", json.dumps(counts, indent=2))
+    outputs.write_json("preparation.json", counts)
     return cleaned
 
 

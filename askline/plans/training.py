@@ -22,7 +22,10 @@ from askline.sources.workspace import pin
 
 
 def train_with_benchmarks(split: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> FairPriceModel:
-    """Fit the boosted model, and publish ``model_comparison`` and ``cross_validation`` on the way."""
+    """Fit the boosted model, and publish ``model_comparison`` and ``cross_validation`` on the way.
+
+    All fits run side by side, so the times in the comparison are longer than each would take alone.
+    """
     spark = outputs.spark
 
     def train() -> tuple[Trial, FairPriceModel]:

@@ -16,6 +16,8 @@ from askline.functions.values import DECIMAL_PATTERN, INTEGER_PATTERN, digit_str
 from askline.operators.frames import aggregate, derive, derive_once, project, spread
 from askline.schemas import ADVERT, DIGIT_COLUMNS
 
+# Spark lists each top-level folder in a task of its own, so there should be few of them.
+_SHARDS = 61
 _FILE_QUALITY = {
     "records": "count(record_no)",
     "malformed_records": "count_if(malformed)",
@@ -35,7 +37,7 @@ _CLOSED_CELL = rf'(?:"{_QUOTED_BODY}"|(?!"))[^,]*+'
 
 
 def land(exports: DataFrame, folder: str) -> None:
-    """Add each row's ``csv_text`` to a folder as a file of its own, under ``file_id=<id>``."""
+    """Add each row's ``csv_text`` to a folder as a file of its own, under ``shard=<n>/file_id=<id>``."""
     # The writer ends every file with a line feed, so the text must neither double nor absorb it.
     body = first_match(
         [
@@ -44,7 +46,8 @@ def land(exports: DataFrame, folder: str) -> None:
         ],
         "csv_text",
     )
-    project(spread(exports, "file_id"), "file_id", value=body).write.mode("append").partitionBy("file_id").text(folder)
+    texts = project(exports, "file_id", shard=f"pmod(file_id, {_SHARDS})", value=body)
+    spread(texts, "shard").write.mode("append").partitionBy("shard", "file_id").text(folder)
 
 
 def read_landed(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:

@@ -71,7 +71,7 @@ class Outputs:
     def write_csv(self, name: str, frame: DataFrame, order: Sequence[str] = ()) -> None:
         """Publish a CSV table with its schema. Its part files, taken by name, follow ``order``."""
         write_csv(frame.orderBy(*sort_keys(order)) if order else frame, self.path(name))
-        files.write_text(self.spark, f"{self.path(name)}/_schema.json", frame.schema.json())
+        self.write_json(f"{name}/_schema.json", frame.schema.jsonValue())
 
     def write_summary(self, name: str, frame: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """``write_csv`` for a result that is costly to derive: it is computed once, and returned."""
@@ -81,8 +81,7 @@ class Outputs:
 
     def read_csv(self, name: str) -> DataFrame:
         path = self._finished(name)
-        schema = StructType.fromJson(json.loads(files.read_text(self.spark, f"{path}/_schema.json")))
-        return read_csv(self.spark, path, schema)
+        return read_csv(self.spark, path, StructType.fromJson(self.read_json(f"{name}/_schema.json")))
 
     def write_text(self, name: str, content: str) -> None:
         files.write_text(self.spark, self.path(name), content)
@@ -92,6 +91,18 @@ class Outputs:
             raise FileNotFoundError(f"{self.path(name)} does not exist")
         return files.read_text(self.spark, self.path(name))
 
+    def write_json(self, name: str, document: dict) -> None:
+        self.write_text(name, json.dumps(document, indent=2))
+
+    def read_json(self, name: str, default: dict | None = None) -> dict:
+        """A document, or ``default``, if one is given, where it is absent or was cut off."""
+        try:
+            return json.loads(self.read_text(name))
+        except (FileNotFoundError, json.JSONDecodeError):
+            if default is None:
+                raise
+            return default
+
     def _finished(self, name: str) -> str:
         if not self.has(name):
             raise FileNotFoundError(f"there is no finished table at {self.path(name)}")

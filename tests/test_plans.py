@@ -1,4 +1,3 @@
-import json
 from pathlib import Path
 
 import pytest
@@ -45,7 +44,7 @@ def test_run_publishes_consistent_tables_without_personal_fields(adverts, unbrok
     assert not all(row.passed for row in check_run(adverts.where("source_order > 0"), unbroken).collect())
     assert not [name for name in unbroken.read("market_mart").columns if name.startswith((*PERSONAL_PREFIXES, "descr"))]
     counts = {"source_rows": 302, "final_rows": 301, "excluded_rows": 1, "recovered_area_rows": 1}
-    assert json.loads(unbroken.read_text("preparation.json")) == counts
+    assert unbroken.read_json("preparation.json") == counts
     assert "| listings | 301 |" in unbroken.read_text("report.md")
     assert [row.list_rank for row in unbroken.read_csv("tier_summary").collect()] == [1, 2, 3, 4]
 
