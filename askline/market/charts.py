@@ -57,5 +57,5 @@ def rate_boxes(listings: DataFrame) -> DataFrame:
         {"scope": "'type_trimmed'", name: "''", "shown": f"price_per_sqm <= {number(cap)}"},
         {"scope": "'compound'", name: name, "shown": f"{name} <> 'Unknown'"},
     )
-    rates = fan_out(listings, ["property_type", "price_per_sqm"], scopes).where("shown")
+    rates = fan_out(listings, ["source_order", "property_type", "price_per_sqm"], scopes).where("shown")
     return box_stats(rates, "price_per_sqm", ["scope", name, "property_type"])

@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -130,13 +131,14 @@ class LevelPremiums:
     def fit(cls, train: DataFrame) -> LevelPremiums:
         rows = project(train, "source_order", *CATEGORICAL_FEATURES, rate=f"bigint(log_price_per_sqm * {_UNIT})")
         mean = "sum(rate) DIV nullif(count(*), 0)"
+
+        def mean_around(name: str) -> Lookup:
+            return Lookup.of(aggregate(rows, _SURROUNDINGS[name], **{f"around_{name}": mean}))
+
         overall, *surroundings = together(
             train.sparkSession,
             lambda: only_row(aggregate(rows, mean=mean))["mean"] or 0,
-            *(
-                lambda name=name, place=place: Lookup.of(aggregate(rows, place, **{f"around_{name}": mean}))
-                for name, place in _SURROUNDINGS.items()
-            ),
+            *(partial(mean_around, name) for name in _SURROUNDINGS),
         )
         compared = derive(rows, fold=_fold())
         for place, means in zip(_SURROUNDINGS.values(), surroundings):

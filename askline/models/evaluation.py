@@ -69,17 +69,8 @@ def error_distribution(priced: DataFrame) -> DataFrame:
     ``in_view`` is false for the bins of the relative error beyond its 0.95 quantile.
     """
     errors = project(priced, residual=f"{_RESIDUAL} / 1000000", relative=f"abs({_RESIDUAL}) / price_egp")
-    low, high, visible = map(
-        number,
-        only_row(
-            summarize(
-                errors,
-                low=Quantile("residual", 0.01),
-                high=Quantile("residual", 0.99),
-                visible=Quantile("relative", 0.95),
-            )
-        ),
-    )
+    limits = {"low": Quantile("residual", 0.01), "high": Quantile("residual", 0.99), "seen": Quantile("relative", 0.95)}
+    low, high, visible = map(number, only_row(summarize(errors, **limits)))
     measures = {
         "residual_millions": Binning(f"least(greatest(residual, {low}), {high})", 45),
         "percentage_error": Binning("relative", 50),

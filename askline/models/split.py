@@ -75,9 +75,7 @@ def draw_groups(groups: DataFrame, size: int, taken: int, seeds: range, deviatio
     counts show that a seed's last digest lies outside that band, the band is widened.
     """
     margin = deviations * (math.sqrt(taken) + 1) / size
-    low, high = (
-        text(f"{min(max(int((taken / size + side) * 16**12), 0), 16**12 - 1):012x}") for side in (-margin, margin)
-    )
+    low, high = _digest_prefix(taken / size - margin), _digest_prefix(taken / size + margin)
     sums = {name: f"sum({name})" for name in groups.columns if name != "split_group"}
     seeded = derive_once(derive(groups, seed=f"explode(sequence({seeds[0]}, {seeds[-1]}))"), digest=_digest("seed"))
     banded = derive(seeded.where(f"left(digest, 12) <= {high}"), digest=f"IF(digest < {low}, '', digest)")
@@ -117,7 +115,14 @@ def _digest(seed: int | str) -> str:
     return f"md5(concat(string({seed}), ':', split_group))"
 
 
+def _digest_prefix(share: float) -> str:
+    """A literal of the twelve hex digits below which that share of all digests lies."""
+    return text(f"{min(max(int(share * 16**12), 0), 16**12 - 1):012x}")
+
+
 def _imbalance(draw: Row, market: Row, types: list[str], rules: SplitRules) -> float:
+    """How far a draw is from the wanted size, and from the market's mean log price and mix of types."""
+
     def gap(total: str) -> float:
         return abs(draw[total] / draw["records"] - market[total] / market["records"])
 

@@ -66,7 +66,7 @@ def row_count(frame: DataFrame) -> int:
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few Python rows as a DataFrame that needs no Python worker to be read."""
+    """A few Python rows as a DataFrame that needs no Python worker to be read. Short rows end in nulls."""
     layout = StructType.fromDDL(schema)
     records = [dict(zip(layout.names, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)

@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 
 from askline.functions.sql import all_of
 from askline.operators.frames import aggregate, derive, only_row, project
+from askline.schemas import ROW_IDS
 from askline.session import broadcast_bytes, shuffle_width, task_rows
 from askline.sources.workspace import pin
 
@@ -59,10 +60,7 @@ class Lookup:
         aliases = {key: f"_lookup_{key}" for key in keys}
         table = self.frame.withColumnsRenamed(aliases)
         if not (self.small or balanced) and (hot_slots := _hot_slots(rows, keys)):
-            # The salt depends on the row alone, so a retried task sends it to the same place.
-            identity = [name for name, sql_type in rows.dtypes if sql_type == "bigint" and name not in keys]
-            row_hash = f"xxhash64({', '.join(identity or rows.columns)})"
-            rows = derive(rows, _salt=f"pmod({row_hash}, {_salts(rows, keys, hot_slots)})")
+            rows = derive(rows, _salt=f"pmod({_row_hash(rows, keys)}, {_salts(rows, keys, hot_slots)})")
             copies = _salts(table, list(aliases.values()), hot_slots)
             table = derive(table, _lookup_salt=f"explode(sequence(0L, {copies} - 1))")
             aliases["_salt"] = "_lookup_salt"
@@ -71,6 +69,12 @@ class Lookup:
         return rows.join(table.hint(strategy), F.expr(condition), how).drop("_salt", *aliases.values())
 
 
+def _row_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """A hash that tells the rows of one key apart. It depends on the row alone, so a retried task repeats it."""
+    ids = [name for name in ROW_IDS if name in rows.columns and name not in keys]
+    return f"xxhash64({', '.join(ids or rows.columns)})"
+
+
 def _slot(frame: DataFrame, keys: Sequence[str]) -> str:
     return f"pmod(xxhash64({', '.join(keys)}), {_SLOTS_PER_TASK * shuffle_width(frame.sparkSession)})"
 

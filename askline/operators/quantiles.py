@@ -18,6 +18,7 @@ from askline.operators.frames import aggregate, derive, project, row_count, unio
 from askline.operators.lookup import Lookup
 from askline.operators.ranking import Tally, running_totals
 from askline.session import task_rows
+from askline.sources.workspace import pin
 
 # A task that may hold a row can hold this many bare numbers instead.
 _VALUES_PER_ROW = 4
@@ -90,7 +91,12 @@ def _by_buckets(frame: DataFrame, by: Sequence[str], quantiles: Mapping[str, Qua
     )
     wanted = Lookup.of(buckets.where(holds_a_rank).drop("_records"))
 
-    near = aggregate(wanted.join(values, bucket, "inner"), [*bucket, "_below", "_last", "_value"], _copies="count(*)")
+    if wanted.small:
+        inside = wanted.join(values, bucket, "inner")
+        near = aggregate(inside, [*bucket, "_below", "_last", "_value"], _copies="count(*)")
+    else:
+        # The join has to shuffle, so a value that many rows share is first made one row.
+        near = wanted.join(pin(aggregate(values, [*bucket, "_value"], _copies="count(*)")), bucket, "inner")
     ranked = running_totals(near, "_value", bucket, _rank=Tally("_copies"))
     neighbours, results = {}, {}
     for name in quantiles:

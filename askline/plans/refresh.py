@@ -88,10 +88,8 @@ class ExclusionLog:
         An advert enters with the lowest ``rescrape_id`` of the first day on which it fails.
         """
         failing = self._rejects(rescrapes.where(_HAS_ID), "rescrape", run_date=utc_day("received_at"))
-        first = aggregate(
-            failing, ["listing_id"], entry="min_by(struct(*), struct(run_date, origin_id))"
-        ).select("entry.*")
-        additions = absent_from(first, self.read(), "listing_id")
+        first = aggregate(failing, ["listing_id"], entry="min_by(struct(*), struct(run_date, origin_id))")
+        additions = absent_from(first.select("entry.*"), self.read(), "listing_id")
         self._table.write(self._table.next_batch(), additions)
 
     def read(self) -> DataFrame:

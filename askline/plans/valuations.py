@@ -11,8 +11,9 @@ from askline.models.fair_price import FairPriceModel
 from askline.session import together
 from askline.sources.tables import Outputs
 from askline.sources.workspace import pin
-from askline.valuation.comparables import nearest_listings, report_lines, with_listing_details
+from askline.valuation.comparables import nearest_listings, with_listing_details
 from askline.valuation.facts import MarketFacts
+from askline.valuation.report import report_lines
 from askline.valuation.subjects import (
     ESTIMATE_COLUMNS,
     complete,

@@ -77,29 +77,24 @@ def list_issues(scrape: DataFrame) -> DataFrame:
         lambda: only_row(repeated_keys(scrape, ["reference"])),
         lambda: constant_columns(scrape),
     )
-    affected = {
-        "Placeholders that advertise no property": found["placeholder_rows"],
-        "Adverts that may be reposts": blocks["members"],
-        "Advertiser codes used more than once": references["rows_involved"],
-        "Bedrooms not given as a number": found[
-            "missing_bedrooms"
-        ] + found["bedrooms_studio"] + found["bedrooms_7plus"],
-        "Bathrooms not given as a number": found[
-            "missing_bathrooms"
-        ] + found["bathrooms_none"] + found["bathrooms_7plus"],
-        "No completion status": found["missing_completion_status"],
-        "No payment method": found["missing_payment_method"],
-        "No furnishing stated": found["missing_furnished"],
+
+    def affecting(*metrics: str, records: int = 0) -> tuple[int, float | None]:
+        records += sum(found[name] for name in metrics)
+        return records, 100 * records / found["rows"] if found["rows"] else None
+
+    issues = {
+        "Placeholders that advertise no property": affecting("placeholder_rows"),
+        "Adverts that may be reposts": affecting(records=blocks["members"]),
+        "Advertiser codes used more than once": affecting(records=references["rows_involved"]),
+        "Bedrooms not given as a number": affecting("missing_bedrooms", "bedrooms_studio", "bedrooms_7plus"),
+        "Bathrooms not given as a number": affecting("missing_bathrooms", "bathrooms_none", "bathrooms_7plus"),
+        "No completion status": affecting("missing_completion_status"),
+        "No payment method": affecting("missing_payment_method"),
+        "No furnishing stated": affecting("missing_furnished"),
+        "Prices and areas span implausible ranges": (None, None, *(found[name] for name in extremes)),
+        "Columns with a single value or none": (len(constant), None, *(None for _ in extremes), ", ".join(constant)),
     }
-    issues = [
-        *(
-            (title, records, 100 * records / found["rows"] if found["rows"] else None)
-            for title, records in affected.items()
-        ),
-        ("Prices and areas span implausible ranges", None, None, *(found[name] for name in extremes)),
-        ("Columns with a single value or none", len(constant), *[None] * 5, ", ".join(constant)),
-    ]
-    numbered = ((f"Q{place:03}", *issue) for place, issue in enumerate(issues, start=1))
+    numbered = ((f"Q{place:03}", title, *issues[title]) for place, title in enumerate(issues, start=1))
     return local_table(scrape.sparkSession, numbered, _ISSUE_SCHEMA)
 
 

@@ -65,10 +65,9 @@ def approx_comparable_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def valuation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export a CSV report with each subject's baseline estimate followed by its comparable listings."""
     listings = _market(spark, data_dir, *inputs.BASELINE_COLUMNS, *_MATCHED, *_SHOWN)
+    requests = inputs.subjects(spark, data_dir)
     (completed, comparables), model = together(
-        spark, lambda: _completed_and_comparables(
-            inputs.subjects(spark, data_dir), listings
-        ), lambda: _baseline(listings)
+        spark, lambda: _completed_and_comparables(requests, listings), lambda: _baseline(listings)
     )
     return export_report(subjects.with_estimate(completed, model), comparables, inputs.new_outputs(spark, "valuation"))
 

@@ -67,6 +67,9 @@ DIGIT_COLUMNS = ("internal_id", "agent_id", "broker_id", "broker_phone", "contac
 # Columns with these prefixes identify people and are never quoted in reports.
 PERSONAL_PREFIXES = ("agent_", "broker_", "contact_")
 
+# The columns that identify a row of the input tables.
+ROW_IDS = ("source_order", "rescrape_id", "subject_id")
+
 SCRAPE = {"source_order": "bigint", **ADVERT}
 RESCRAPE = {"rescrape_id": "bigint", **ADVERT, "received_at": "timestamp"}
 SUBJECT = {

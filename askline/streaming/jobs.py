@@ -1,8 +1,8 @@
 """The streaming jobs.
 
 A sighting may be delivered again, or late, after any delay and must still count exactly
-once. So the jobs set no watermark: the ids seen stay in the state store, which on a
-cluster should be RocksDB.
+once. So the jobs set no watermark: the ids seen stay in the state store, which
+``build_session`` therefore keeps on disk, in RocksDB.
 """
 
 from __future__ import annotations

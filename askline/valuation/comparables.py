@@ -33,7 +33,8 @@ COMPARABLE_COLUMNS = (
 
 _TOWN, _REGION, _EVERYWHERE = "0", "1", "2"
 _POOL = ["scope", "place", "property_type"]
-_TRAITS = ["bedrooms_num", "bathrooms_num", "furnished", "payment_method"]
+_ROOMS = ["bedrooms_num", "bathrooms_num"]
+_TRAITS = [*_ROOMS, "furnished", "payment_method"]
 _POINT = [*_POOL, *_TRAITS, "area_sqm"]
 _CELL_ID = ["scope", "cell"]
 _SAMPLED_AREAS = 32
@@ -71,37 +72,13 @@ def nearest_listings(
 def with_listing_details(nearest: DataFrame, tiered: DataFrame, facts: MarketFacts) -> DataFrame:
     """Add the ``COMPARABLE_COLUMNS`` to ``nearest_listings``; missing room counts show the market's median."""
     details = _with_filled_rooms(tiered, facts).selectExpr("source_order", *COMPARABLE_COLUMNS)
-    chosen = Lookup.of(nearest.selectExpr("source_order").distinct()).join(
-        details, ["source_order"], "semi", balanced=True
-    )
+    wanted = Lookup.of(nearest.selectExpr("source_order").distinct())
+    chosen = wanted.join(details, ["source_order"], "semi", balanced=True)
     return Lookup.of(chosen).join(nearest, ["source_order"], "inner")
 
 
-def report_lines(estimated: DataFrame, comparables: DataFrame) -> DataFrame:
-    """For each subject, line 0 with its estimate and then one line per comparable listing."""
-    shared = ("area_sqm", "bedrooms_num", "bathrooms_num", "town", "district", "submarket_or_compound")
-    subject_lines = estimated.selectExpr(
-        "subject_id",
-        "0 AS line_no",
-        "'Subject Property' AS row_type",
-        "format_string('Valuation for %s in %s, %s', property_type, district, town) AS title",
-        "predicted_price AS price",
-        *shared,
-        "1D AS similarity_score",
-        "'' AS detail_url",
-    )
-    comparable_lines = project(
-        comparables,
-        "subject_id", "title", *shared, "similarity_score", "detail_url",
-        line_no="int(list_rank)",
-        row_type="'Comparable Listing'",
-        price="price_egp",
-    )
-    return union([subject_lines, comparable_lines])
-
-
 def _with_filled_rooms(listings: DataFrame, facts: MarketFacts) -> DataFrame:
-    return derive(listings, **{name: f"coalesce({name}, {number(facts.overall[name])})" for name in _TRAITS[:2]})
+    return derive(listings, **{name: f"coalesce({name}, {number(facts.overall[name])})" for name in _ROOMS})
 
 
 def _points(listings: DataFrame, questions: DataFrame, rules: ValuationRules) -> DataFrame:
@@ -147,6 +124,7 @@ def _cells_worth_probing(questions: DataFrame, cells: Lookup, rules: ValuationRu
         f" + IF(furnished = cell_furnished, 0D, {number(rules.furnished_weight)})"
         f" + IF(payment_method = cell_payment_method, 0D, {number(rules.payment_weight)}))"
     )
+    # Any run of so many sampled areas is that many listings, none further away than the run's ends.
     run = rules.comparables
     starts = [f"least({start}, size(areas) - {run})" for start in range(0, _SAMPLED_AREAS, 4)]
     spans = (f"greatest(area_sqm - areas[{start}], areas[{start} + {run - 1}] - area_sqm)" for start in starts)
@@ -157,15 +135,10 @@ def _cells_worth_probing(questions: DataFrame, cells: Lookup, rules: ValuationRu
     bounded = aggregate(cells.join(shared_out, _POOL, "inner"), ["question", *_POINT], reach=f"min({at_most})")
     promising = f"{at_least} <= reach + {number(_TIE_MARGIN - slack)}"
     if slack:
+        # The cell that set the reach must stay, or too few listings might be found.
         promising += f" OR {at_most} <= reach"
-    return project(
-        cells.join(bounded, _POOL, "inner").where(promising),
-        *_CELL_ID,
-        "area_sqm",
-        "question",
-        "reach",
-        penalty=penalty,
-    )
+    probes = cells.join(bounded, _POOL, "inner").where(promising)
+    return project(probes, *_CELL_ID, "area_sqm", "question", "reach", penalty=penalty)
 
 
 def _closest(probes: DataFrame, points: DataFrame, count: int) -> DataFrame:
@@ -175,20 +148,14 @@ def _closest(probes: DataFrame, points: DataFrame, count: int) -> DataFrame:
         merged.where("question IS NULL"), *_CELL_ID, "listings", position="points_upto", listed_area="area_sqm"
     )
     first, last = f"greatest(points_upto - {count - 1}, 1)", f"least(points_upto + {count}, points_total)"
+    placed = merged.where("question IS NOT NULL").repartition(shuffle_width(probes.sparkSession), "question")
     neighbours = project(
-        merged.where("question IS NOT NULL"),
-        *_CELL_ID, "question", "area_sqm", "reach", "penalty",
-        position=f"explode(sequence({first}, {last}))",
+        placed, *_CELL_ID, "question", "area_sqm", "reach", "penalty", position=f"explode(sequence({first}, {last}))"
     )
     measured = derive(
-        Lookup.stored(by_position).join(
-            neighbours.repartition(shuffle_width(probes.sparkSession), "question"), [*_CELL_ID, "position"], "inner"
-        ),
+        Lookup.stored(by_position).join(neighbours, [*_CELL_ID, "position"], "inner"),
         distance="abs(listed_area - area_sqm) / area_sqm + penalty",
     )
-    candidates = project(
-        measured.where(
-            f"distance <= reach + {number(_TIE_MARGIN)}"
-        ), "question", "distance", source_order="explode(listings)"
-    )
+    within_reach = measured.where(f"distance <= reach + {number(_TIE_MARGIN)}")
+    candidates = project(within_reach, "question", "distance", source_order="explode(listings)")
     return first_in_groups(candidates, ["rint(distance * 1e9D)", "source_order"], count, ["question"])

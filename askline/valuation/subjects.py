@@ -110,9 +110,8 @@ def with_warnings(
         condition: text(f"{name} is outside the central training range")
         for name, condition in profile.unusual().items()
     }
-    doubts[
-        f"segment_size < {rules.medium_support}"
-    ] = "format_string('Only %d comparable town/type records', segment_size)"
+    too_few = f"segment_size < {rules.medium_support}"
+    doubts[too_few] = "format_string('Only %d comparable town/type records', segment_size)"
     return derive(
         completed,
         model_support_count="segment_size",

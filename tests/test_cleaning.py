@@ -110,9 +110,8 @@ def test_times_are_read_strictly(spark):
 
 def test_listing_age_is_never_negative(spark):
     dates = ["2025-08-30T12:00:00Z", "2025-09-02T00:00:00Z", "soon"]
-    assert column(
-        with_listing_age(scrape(spark, ({"listed_date": d} for d in dates))), "listing_age_days"
-    ) == [1.5, 0, None]
+    aged = with_listing_age(scrape(spark, ({"listed_date": date} for date in dates)))
+    assert column(aged, "listing_age_days") == [1.5, 0, None]
 
 
 def test_split_group_is_the_compound_or_else_the_district(spark):

@@ -43,9 +43,7 @@ def log_error(predicted) -> float:
 def test_split_keeps_groups_whole_and_ignores_partitioning(split, either_size):
     again = assign_split(split.repartition(3, "price_egp"))
     assert rows(again, "source_order", "data_split") == rows(split, "source_order", "data_split")
-    assert split.select(
-        "split_group", "data_split"
-    ).distinct().count() == split.select("split_group").distinct().count()
+    assert len(set(rows(split, "split_group", "data_split"))) == len(set(rows(split, "split_group")))
     assert split.where(IS_TEST).count() / split.count() == pytest.approx(0.15, abs=0.03)
 
 

@@ -156,9 +156,8 @@ def test_contributions_add_up_to_the_final_models_predictions(learned):
     listing = parts.groupby("source_order")
     assert set(listing.size()) == {len(FEATURES)} and parts.base_log_price.nunique() == 1
     predicted = np.log(learned["train_and_evaluate"].set_index("source_order").predicted_fair_price.sort_index())
-    assert (
-        listing.contribution.sum() + listing.base_log_price.first()
-    ).tolist() == pytest.approx(predicted.tolist(), abs=1e-9)
+    totals = listing.contribution.sum() + listing.base_log_price.first()
+    assert totals.tolist() == pytest.approx(predicted.tolist(), abs=1e-9)
     means = learned["global_contributions"].set_index("feature").mean_abs_contribution
     assert means.to_dict() == pytest.approx(parts.contribution.abs().groupby(parts.feature).mean().to_dict())
     importance = learned["feature_importance"].set_index("feature")

@@ -93,9 +93,8 @@ def test_command_line_checks_a_run_and_values_subjects(spark, adverts, unbroken,
     outputs.write("scrape", adverts)
     outputs.write("subjects", subjects(spark, [{}, {"area_sqm": 5.0}]))
     assert main(["check", "--root", unbroken.root, "--parquet", outputs.path("scrape")]) == 0
-    assert main(
-        ["value", "--root", unbroken.root, "--subjects", outputs.path("subjects"), "--output", outputs.root]
-    ) == 0
+    folders = ["--root", unbroken.root, "--output", outputs.root]
+    assert main(["value", "--subjects", outputs.path("subjects"), *folders]) == 0
     assert "valued 1 subjects" in capsys.readouterr().out
     assert [row.line_no for row in outputs.read_csv("valuation_report").collect()] == list(range(9))
     assert rows(outputs.read("rejected_subjects"), "subject_id") == [(1,)]

@@ -83,9 +83,8 @@ def test_malformed_records_are_quarantined_with_their_place(spark, outputs):
     assert set(rows(records.where("malformed"), "bad_cells", *ADVERT)) == {(0, *[None] * len(ADVERT))}
     assert len(landed) == len(texts) and all(path.read_bytes() == content for path, content in landed.items())
     counts = file_quality(typed_records(split_records(exports(spark, *texts))))
-    assert rows(
-        counts, "file_id", "records", "malformed_records", "missing_price"
-    )[2:] == [(2, 1, 1, 0), (3, 0, 0, 0), (4, 0, 0, 0)]
+    per_file = rows(counts, "file_id", "records", "malformed_records", "missing_price")
+    assert per_file == [(0, 5, 3, 2), (1, 2, 1, 1), (2, 1, 1, 0), (3, 0, 0, 0), (4, 0, 0, 0)]
 
 
 def test_cells_that_do_not_fit_their_type_are_counted(spark):
@@ -126,9 +125,8 @@ def test_deduplicated_source_is_preferred_only_when_whole(spark, tmp_path):
     shown = ("source_used", "title", "price_egp", "agent_id")
     assert rows(read_scrape(spark, str(tmp_path)), *shown) == [("deduplicated", None, None, "7")]
     (tmp_path / "deduplicated" / "_SUCCESS").unlink()
-    assert rows(
-        read_scrape(spark, str(tmp_path)), "source_used", "price_egp"
-    ) == [("raw", float("-inf")), ("raw", None)]
+    fallback = read_scrape(spark, str(tmp_path))
+    assert rows(fallback, "source_used", "price_egp") == [("raw", float("-inf")), ("raw", None)]
 
 
 def test_published_csv_tells_null_from_empty_text(spark, outputs):
