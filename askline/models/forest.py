@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from askline.config import DEFAULTS, ForestSettings
@@ -35,19 +35,65 @@ ship_by_value(__name__)
 _BRANCH = ["tree", "branch"]
 _TYPICAL_BRANCH_ROWS = 16_000
 _MIN_CROWN_DEPTH = 2
+# This bounds the part of the forest that MLlib holds in memory.
+_MAX_CROWN_DEPTH = 10
 _NODE_TYPES = {"feature": pa.int8(), "threshold": pa.float64(), "child": pa.int32(), "value": pa.float32()}
 _SUBTREE_SCHEMA = (
-    "tree int, branch int, feature array<tinyint>, threshold array<double>, child array<int>, value array<float>"
+    "tree int, branch bigint, feature array<tinyint>, threshold array<double>, child array<int>, value array<float>"
 )
 
 
+@dataclass(frozen=True)
+class Crown:
+    """The top levels of all trees.
+
+    A branch too ``crowded`` for one task forks again by a hash of the inputs, as often as
+    its distinct inputs need.
+    """
+
+    top: RandomForestRegressionModel
+    crowded: Lookup | None = None
+
+    @classmethod
+    def fit(cls, rows: DataFrame, records: int, settings: ForestSettings) -> Crown:
+        needed = max(math.ceil(math.log2(records / _TYPICAL_BRANCH_ROWS)), _MIN_CROWN_DEPTH)
+        depth = min(needed, _MAX_CROWN_DEPTH, settings.max_depth)
+        # A target in whole 1024ths sums exactly, so the crown does not depend on task timing.
+        labelled = derive(rows, label="rint(log_price * 1024)")
+        top = RandomForestRegressor(
+            numTrees=settings.trees,
+            maxDepth=depth,
+            minInstancesPerNode=max(records // 2 ** (depth + 2), 10 * settings.min_leaf_rows),
+            featureSubsetStrategy=str(_features_tried(settings)),
+            seed=settings.seed,
+            leafCol="branches",
+        ).fit(labelled.select("label", array_to_vector("inputs").alias("features")))
+        limit = task_rows(rows.sparkSession)
+        if records <= limit:
+            return cls(top)
+        forks = f"ceil(approx_count_distinct(xxhash64(inputs), 0.1D) / {limit})"
+        sizes = aggregate(cls(top).visits(rows), _BRANCH, records="count(*)", forks=forks)
+        crowded = Lookup.of(sizes.where(f"records > {limit}").drop("records"))
+        return cls(top, None if crowded.frame.isEmpty() else crowded)
+
+    def visits(self, rows: DataFrame) -> DataFrame:
+        """One row per row and tree, with the ``branch`` that it falls in and whether that ``forked``."""
+        routed = self.top.transform(rows.withColumn("features", array_to_vector("inputs")))
+        branches = F.posexplode(vector_to_array("branches").cast("array<bigint>")).alias(*_BRANCH)
+        visits = routed.select(*rows.columns, branches)
+        if self.crowded is None:
+            return derive(visits, forked="false")
+        fork = f"branch + shiftleft(pmod(xxhash64(inputs, tree), coalesce(forks, 1)), {_MAX_CROWN_DEPTH})"
+        return derive(self.crowded.join(visits, _BRANCH), branch=fork, forked="forks IS NOT NULL").drop("forks")
+
+
 @dataclass(frozen=True)
 class ForestModel:
     """Averages its trees. Without a ``crown`` there were no training rows, and it predicts null."""
 
     preprocessor: Preprocessor
     target_range: tuple[float | None, float | None]
-    crown: RandomForestRegressionModel | None = None
+    crown: Crown | None = None
     subtrees: DataFrame | None = None
 
     @classmethod
@@ -57,38 +103,22 @@ class ForestModel:
         if not records:
             return cls(preprocessor, (lowest, highest))
         rows = training_table(_inputs(train, preprocessor, "log_price"), records)
-        depth = max(math.ceil(math.log2(records / _TYPICAL_BRANCH_ROWS)), _MIN_CROWN_DEPTH)
-        depth = min(depth, settings.max_depth)
-        # A target in whole 1024ths sums exactly, so the crown does not depend on task timing.
-        labelled = derive(rows, label=f"rint((log_price - {number(lowest)}) * 1024)")
-        crown = RandomForestRegressor(
-            numTrees=settings.trees,
-            maxDepth=depth,
-            minInstancesPerNode=max(records // 2 ** (depth + 2), 10 * settings.min_leaf_rows),
-            featureSubsetStrategy=str(_features_tried(settings)),
-            seed=settings.seed,
-            leafCol="branches",
-        ).fit(labelled.select("label", array_to_vector("inputs").alias("features")))
-        drawn = derive(_visits(rows, crown), weight=_bootstrap_weight(settings.seed)).where("weight > 0")
-        return cls(preprocessor, (lowest, highest), crown, pin(_finish(drawn, records, depth, settings)))
+        crown = Crown.fit(rows, records, settings)
+        drawn = derive(crown.visits(rows), weight=_bootstrap_weight(settings.seed)).where("weight > 0")
+        subtrees = _finish(_merge_copies(drawn), settings.max_depth - crown.top.getMaxDepth(), settings)
+        return cls(preprocessor, (lowest, highest), crown, pin(subtrees))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_log_price`` to rows that have a unique ``source_order``."""
         if self.crown is None:
             return derive(rows, predicted_log_price=number(None))
-        spark = rows.sparkSession
-        visits = _visits(pin(_inputs(rows, self.preprocessor)), self.crown)
-        # A crowded branch is served by several tasks, each with its own copy of the subtree.
-        crowds = Lookup.of(aggregate(visits, _BRANCH, parts=f"ceil(count(*) / {task_rows(spark)})"))
-        sides = (
-            derive(crowds.join(visits, _BRANCH, "inner"), part="pmod(xxhash64(source_order), parts)"),
-            derive(
-                crowds.join(self.subtrees, _BRANCH, "inner", balanced=True), part="explode(sequence(0L, parts - 1))"
-            ),
-        )
-        group = [*_BRANCH, "part"]
-        asked, grown = (side.drop("parts").repartition(shuffle_width(spark), *group).groupBy(*group) for side in sides)
-        votes = asked.cogroup(grown).applyInArrow(_vote, "source_order bigint, vote float")
+        visits = self.crown.visits(pin(_inputs(rows, self.preprocessor)))
+        # A branch with many visitors is served by several tasks, each with its own copy of the subtree.
+        demand = Lookup.of(aggregate(visits, _BRANCH, parts=f"ceil(count(*) / {task_rows(rows.sparkSession)})"))
+        asked = derive(demand.join(visits, _BRANCH, "inner"), part="pmod(xxhash64(source_order), parts)")
+        grown = derive(demand.join(self.subtrees, _BRANCH, "inner"), part="explode(sequence(0L, parts - 1))")
+        meetings = _by_branch(asked.drop("parts"), "part").cogroup(_by_branch(grown.drop("parts"), "part"))
+        votes = meetings.applyInArrow(_vote, "source_order bigint, vote float")
         means = aggregate(votes, ["source_order"], _mean_vote="avg(vote)")
         lowest, highest = map(number, self.target_range)
         within_range = f"least(greatest(_mean_vote, {lowest}), {highest})"
@@ -101,12 +131,6 @@ def _inputs(rows: DataFrame, preprocessor: Preprocessor, *kept: str) -> DataFram
     return project(preprocessor.codes.with_codes(rows, "ordinal_index"), "source_order", *kept, inputs=inputs)
 
 
-def _visits(rows: DataFrame, crown: RandomForestRegressionModel) -> DataFrame:
-    """One row per row and tree, with the ``branch`` of the crown that it falls in."""
-    routed = crown.transform(rows.withColumn("features", array_to_vector("inputs")))
-    return routed.select(*rows.columns, F.posexplode(vector_to_array("branches").cast("array<int>")).alias(*_BRANCH))
-
-
 def _bootstrap_weight(seed: int) -> str:
     """How often a tree draws a row: a Poisson(1) count that is fixed by a hash."""
     uniform = f"shiftrightunsigned(xxhash64(source_order, tree, {seed}), 11)"
@@ -118,31 +142,36 @@ def _features_tried(settings: ForestSettings) -> int:
     return max(round(settings.feature_share * len(FEATURES)), 1)
 
 
-def _finish(drawn: DataFrame, records: int, crown_depth: int, settings: ForestSettings) -> DataFrame:
-    """Grow a subtree on each branch. One that is still too large for a task stays a single leaf."""
-    spark = drawn.sparkSession
-    limits = (settings.max_depth - crown_depth, settings.min_leaf_rows, _features_tried(settings))
-    seed = settings.seed
+def _merge_copies(drawn: DataFrame) -> DataFrame:
+    """Make one weighted row of the rows of a forked branch that have equal inputs: nothing can part them."""
+    merged = aggregate(
+        drawn.where("forked"),
+        [*_BRANCH, "inputs"],
+        source_order="min(source_order)",
+        log_price="double(sum(weight * CAST(log_price AS DECIMAL(12, 9)))) / sum(weight)",
+        weight="sum(weight)",
+    )
+    return union([drawn.where("NOT forked").drop("forked"), merged])
+
+
+def _finish(drawn: DataFrame, depth: int, settings: ForestSettings) -> DataFrame:
+    """Grow a subtree of at most ``depth`` more levels on the rows of each branch."""
+    limits, seed = (depth, settings.min_leaf_rows, _features_tried(settings)), settings.seed
 
     def grow_branch(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("source_order")
         random = np.random.default_rng([seed, *(rows[name][0].as_py() for name in _BRANCH)])
         weight = rows["weight"].to_numpy().astype(float)
-        subtree = grow(as_matrix(rows["inputs"]), rows["log_price"].to_numpy(), weight, *limits, random)
-        nodes = {
-            name: pa.array([getattr(subtree, name).tolist()], pa.list_(kind)) for name, kind in _NODE_TYPES.items()
-        }
+        subtree = grow(as_matrix(rows["inputs"]), rows["log_price"].to_numpy(), weight, *limits, random)._asdict()
+        nodes = {name: pa.array([subtree[name].tolist()], pa.list_(kind)) for name, kind in _NODE_TYPES.items()}
         return pa.table({**{name: rows[name][:1] for name in _BRANCH}, **nodes})
 
-    parts = []
-    if records > task_rows(spark):
-        means = aggregate(drawn, _BRANCH, records="count(*)", mean="float(sum(weight * log_price) / sum(weight))")
-        crowded = Lookup.of(means.where(f"records > {task_rows(spark)}"))
-        drawn = crowded.join(drawn, _BRANCH, "anti")
-        leaf = {"feature": "0Y", "threshold": number(math.inf), "child": "0", "value": "mean"}
-        parts.append(project(crowded.frame, *_BRANCH, **{name: array([value]) for name, value in leaf.items()}))
-    branches = drawn.repartition(shuffle_width(spark), *_BRANCH).groupBy(*_BRANCH)
-    return union([branches.applyInArrow(grow_branch, _SUBTREE_SCHEMA), *parts])
+    return _by_branch(drawn).applyInArrow(grow_branch, _SUBTREE_SCHEMA)
+
+
+def _by_branch(frame: DataFrame, *further: str) -> GroupedData:
+    """Groups that are spread over all tasks, since their work is far heavier than their bytes."""
+    return frame.repartition(shuffle_width(frame.sparkSession), *_BRANCH, *further).groupBy(*_BRANCH, *further)
 
 
 def _vote(visits: pa.Table, subtrees: pa.Table) -> pa.Table:

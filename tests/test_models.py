@@ -130,6 +130,14 @@ def test_forest_is_accurate_bounded_and_repeatable(split, either_size):
     assert column(ForestModel.fit(train.repartition(3), settings).predict(unseen), "predicted_log_price") == values
 
 
+def test_forest_keeps_growing_where_a_third_of_the_rows_are_copies(spark, tight_limits):
+    listings = stage(clean(scrape(spark, [*varied_adverts(600), *[{}] * 300])))
+    model = ForestModel.fit(listings, ForestSettings(trees=12))
+    predicted = stage(model.predict(listings))
+    assert set(column(predicted.where("source_order >= 600"), "round(predicted_log_price, 1)")) == {14.9}
+    assert log_error(predicted) < 0.5 * log_error(MedianBaseline.fit(listings).predict(listings))
+
+
 def test_tree_shapes_route_rows_as_mllib_does(spark):
     inputs = np.random.default_rng(1).normal(size=(300, 3)) * [1, 1e-5, 1e8]
     table = local_table(
