@@ -77,6 +77,7 @@ class Encoder:
         data, text_offsets = joined_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = _is_word_start(data[:-1], data[1:])
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
