@@ -30,7 +30,8 @@ def label_components(links: DataFrame) -> DataFrame:
             links = relabel(links, end, merges[-1])
     if not merges:
         return links.toDF("node", "component")
-    return pin(reduce(lambda later, earlier: relabel(earlier, "component", later), reversed(merges)))
+    labels = reduce(lambda later, earlier: relabel(earlier, "component", later), reversed(merges))
+    return pin(labels.select("node", "component"))
 
 
 def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
