@@ -1,181 +1,162 @@
 """The random forest benchmark.
 
-Deep trees are mostly tiny nodes, for which a pass over the cluster is a waste. So MLlib
-grows only the crown of every tree, on all rows. The rows are then shuffled to the branch
-they fall in, and each branch is finished inside one task, as in PLANET (Panda et al.,
-2009). The finished branches stay a table, however large the forest.
+Deep trees are mostly tiny nodes, for which a pass over the cluster is a waste. So only the crown
+is grown by such passes. The rows are then shuffled to the branch they fall in, and each branch is
+finished inside one task, as in PLANET (Panda et al., 2009). The finished branches stay a table,
+however large the forest. Every input is binned once, at its exact quantiles, and travels as a byte.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from askline.config import DEFAULTS, ForestSettings
-from askline.functions.sql import array, first_match, number
-from askline.models.encoding import Preprocessor, training_table
-from askline.models.subtrees import Subtree, grow
+from askline.functions.sql import array, number
+from askline.models.crown import Crown, bins_of, grow_crown
+from askline.models.encoding import Preprocessor
+from askline.models.subtrees import BINS, Subtree, grow
 from askline.models.trees import as_matrix
-from askline.operators.frames import aggregate, derive, only_row, project, union
+from askline.operators.frames import aggregate, derive, local_table, only_row, project, union
 from askline.operators.lookup import Lookup
+from askline.operators.ranking import Tally, running_totals
 from askline.schemas import CATEGORICAL_FEATURES, FEATURES
-from askline.session import ship_by_value, shuffle_width, task_rows
+from askline.session import ship_by_value, shuffle_width, task_rows, together
 from askline.sources.workspace import pin
 
 ship_by_value(__name__)
 
-_BRANCH = ["tree", "branch"]
-_TYPICAL_BRANCH_ROWS = 16_000
-_MIN_CROWN_DEPTH = 2
-# This bounds the part of the forest that MLlib holds in memory.
-_MAX_CROWN_DEPTH = 10
-_NODE_TYPES = {"feature": pa.int8(), "threshold": pa.float64(), "child": pa.int32(), "value": pa.float32()}
-_SUBTREE_SCHEMA = (
-    "tree int, branch bigint, feature array<tinyint>, threshold array<double>, child array<int>, value array<float>"
-)
+# Targets are whole multiples of 1 / _UNIT above the lowest log price.
+_UNIT = 2**20
+_VISIT = np.dtype([("source_order", "<i8"), ("target", "<i4"), ("draws", "u1"), ("bins", "u1", len(FEATURES))])
+_SUBTREE_SCHEMA = ", ".join(["branch bigint", *(f"{name} array<int>" for name in Subtree._fields)])
 
 
 @dataclass(frozen=True)
-class Crown:
-    """The top levels of all trees.
+class ForestModel:
+    """Averages its trees. Without a ``crown`` there were no training rows, and it predicts null.
 
-    A branch too ``crowded`` for one task forks again by a hash of the inputs, as often as
-    its distinct inputs need.
+    ``edges`` holds, for each input, the upper ends of all its bins but the last.
     """
 
-    top: RandomForestRegressionModel
-    crowded: Lookup | None = None
-
-    @classmethod
-    def fit(cls, rows: DataFrame, records: int, settings: ForestSettings) -> Crown:
-        needed = max(math.ceil(math.log2(records / _TYPICAL_BRANCH_ROWS)), _MIN_CROWN_DEPTH)
-        depth = min(needed, _MAX_CROWN_DEPTH, settings.max_depth)
-        # A target in whole 1024ths sums exactly, so the crown does not depend on task timing.
-        labelled = derive(rows, label="rint(log_price * 1024)")
-        top = RandomForestRegressor(
-            numTrees=settings.trees,
-            maxDepth=depth,
-            minInstancesPerNode=max(records // 2 ** (depth + 2), 10 * settings.min_leaf_rows),
-            featureSubsetStrategy=str(_features_tried(settings)),
-            seed=settings.seed,
-            leafCol="branches",
-        ).fit(labelled.select("label", array_to_vector("inputs").alias("features")))
-        limit = task_rows(rows.sparkSession)
-        if records <= limit:
-            return cls(top)
-        forks = f"ceil(approx_count_distinct(xxhash64(inputs), 0.1D) / {limit})"
-        sizes = aggregate(cls(top).visits(rows), _BRANCH, records="count(*)", forks=forks)
-        crowded = Lookup.of(sizes.where(f"records > {limit}").drop("records"))
-        return cls(top, None if crowded.frame.isEmpty() else crowded)
-
-    def visits(self, rows: DataFrame) -> DataFrame:
-        """One row per row and tree, with the ``branch`` that it falls in and whether that ``forked``."""
-        routed = self.top.transform(rows.withColumn("features", array_to_vector("inputs")))
-        branches = F.posexplode(vector_to_array("branches").cast("array<bigint>")).alias(*_BRANCH)
-        visits = routed.select(*rows.columns, branches)
-        if self.crowded is None:
-            return derive(visits, forked="false")
-        fork = f"branch + shiftleft(pmod(xxhash64(inputs, tree), coalesce(forks, 1)), {_MAX_CROWN_DEPTH})"
-        return derive(self.crowded.join(visits, _BRANCH), branch=fork, forked="forks IS NOT NULL").drop("forks")
-
-
-@dataclass(frozen=True)
-class ForestModel:
-    """Averages its trees. Without a ``crown`` there were no training rows, and it predicts null."""
-
     preprocessor: Preprocessor
     target_range: tuple[float | None, float | None]
+    edges: tuple[list[float], ...] = ()
     crown: Crown | None = None
     subtrees: DataFrame | None = None
 
     @classmethod
     def fit(cls, train: DataFrame, settings: ForestSettings = DEFAULTS.forest) -> ForestModel:
-        preprocessor = Preprocessor.fit(train)
-        records, lowest, highest = only_row(aggregate(train, n="count(*)", low="min(log_price)", high="max(log_price)"))
+        """The same rows and settings give the same forest, however they are partitioned or limited."""
+        spark = train.sparkSession
+        preprocessor, (records, lowest, highest) = together(
+            spark,
+            lambda: Preprocessor.fit(train),
+            lambda: only_row(aggregate(train, n="count(*)", low="min(log_price)", high="max(log_price)")),
+        )
         if not records:
             return cls(preprocessor, (lowest, highest))
-        rows = training_table(_inputs(train, preprocessor, "log_price"), records)
-        crown = Crown.fit(rows, records, settings)
-        drawn = derive(crown.visits(rows), weight=_bootstrap_weight(settings.seed)).where("weight > 0")
-        subtrees = _finish(_merge_copies(drawn), settings.max_depth - crown.top.getMaxDepth(), settings)
-        return cls(preprocessor, (lowest, highest), crown, pin(subtrees))
+        inputs = pin(_inputs(train, preprocessor, target=f"rint((log_price - {number(lowest)}) * {_UNIT})"))
+        edges = _quantile_edges(inputs)
+        rows = pin(_binned(inputs, edges))
+        crown, leaves = grow_crown(rows, records, settings)
+        ready = local_table(spark, ((node, [0], [BINS], [0], [mean]) for node, mean in leaves.items()), _SUBTREE_SCHEMA)
+        grown = _finish(_visits(rows, crown, bootstrap=True, skipped=leaves), crown, settings)
+        return cls(preprocessor, (lowest, highest), edges, crown, pin(union([ready, grown])))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_log_price`` to rows that have a unique ``source_order``."""
         if self.crown is None:
             return derive(rows, predicted_log_price=number(None))
-        visits = self.crown.visits(pin(_inputs(rows, self.preprocessor)))
+        visits = pin(_visits(_binned(_inputs(rows, self.preprocessor, target="0"), self.edges), self.crown))
         # A branch with many visitors is served by several tasks, each with its own copy of the subtree.
-        demand = Lookup.of(aggregate(visits, _BRANCH, parts=f"ceil(count(*) / {task_rows(rows.sparkSession)})"))
-        asked = derive(demand.join(visits, _BRANCH, "inner"), part="pmod(xxhash64(source_order), parts)")
-        grown = derive(demand.join(self.subtrees, _BRANCH, "inner"), part="explode(sequence(0L, parts - 1))")
+        parts = f"ceil(sum(length(visitors)) / {_VISIT.itemsize * task_rows(rows.sparkSession)})"
+        demand = Lookup.of(aggregate(visits, ["branch"], parts=parts))
+        asked = derive(demand.join(visits, ["branch"], "inner"), part="pmod(xxhash64(visitors), parts)")
+        grown = derive(demand.join(self.subtrees, ["branch"], "inner"), part="explode(sequence(0L, parts - 1))")
         meetings = _by_branch(asked.drop("parts"), "part").cogroup(_by_branch(grown.drop("parts"), "part"))
-        votes = meetings.applyInArrow(_vote, "source_order bigint, vote float")
+        votes = meetings.applyInArrow(_vote, "source_order bigint, vote int")
         means = aggregate(votes, ["source_order"], _mean_vote="avg(vote)")
         lowest, highest = map(number, self.target_range)
-        within_range = f"least(greatest(_mean_vote, {lowest}), {highest})"
+        within_range = f"least({lowest} + _mean_vote / {_UNIT}, {highest})"
         return project(rows.join(means, "source_order", "left"), *rows.columns, predicted_log_price=within_range)
 
 
-def _inputs(rows: DataFrame, preprocessor: Preprocessor, *kept: str) -> DataFrame:
+def _inputs(rows: DataFrame, preprocessor: Preprocessor, target: str) -> DataFrame:
     ordinals = (f"coalesce({name}_code, -1)" for name in CATEGORICAL_FEATURES)
     inputs = array(f"float({value})" for value in (*preprocessor.scaler.scaled().values(), *ordinals))
-    return project(preprocessor.codes.with_codes(rows, "ordinal_index"), "source_order", *kept, inputs=inputs)
+    coded = preprocessor.codes.with_codes(rows, "ordinal_index")
+    return project(coded, "source_order", inputs=inputs, target=f"BIGINT({target})")
+
+
+def _quantile_edges(rows: DataFrame) -> tuple[list[float], ...]:
+    """A value's bin is the quantile in which its middle rank among all rows lies."""
+    values = aggregate(rows.selectExpr("posexplode(inputs) AS (feature, value)"), ["feature", "value"], n="count(*)")
+    ranked = running_totals(values, "value", ["feature"], rank=Tally("n"))
+    binned = derive(ranked, bin=f"(2 * rank_upto - rank_tied) * {BINS // 2} DIV rank_total")
+    ends = aggregate(aggregate(binned, ["feature", "bin"], last="max(value)"), ["feature"], ends="collect_list(last)")
+    return tuple(sorted(own)[:-1] for _, own in sorted(ends.collect()))
+
+
+def _binned(rows: DataFrame, edges: tuple[list[float], ...]) -> DataFrame:
+    @F.arrow_udf("array<tinyint>")
+    def bins(inputs: pa.Array) -> pa.Array:
+        numbers = np.column_stack(list(map(np.searchsorted, edges, as_matrix(inputs).T)))
+        return pa.ListArray.from_arrays(np.arange(0, numbers.size + 1, len(edges)), numbers.astype(np.int8).ravel())
+
+    return rows.withColumn("bins", bins("inputs")).drop("inputs")
 
 
-def _bootstrap_weight(seed: int) -> str:
-    """How often a tree draws a row: a Poisson(1) count that is fixed by a hash."""
-    uniform = f"shiftrightunsigned(xxhash64(source_order, tree, {seed}), 11)"
-    shares = accumulate(math.exp(-1) / math.factorial(times) for times in range(8))
-    return first_match(((f"{uniform} < {int(share * 2**53)}", str(times)) for times, share in enumerate(shares)), "8")
+def _visits(rows: DataFrame, crown: Crown, bootstrap: bool = False, skipped: Collection[int] = ()) -> DataFrame:
+    """For each batch of rows and each ``branch`` that it reaches, the ``visitors`` as one array of ``_VISIT``."""
 
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            visitors = np.empty(len(batch), _VISIT)
+            visitors["source_order"], visitors["target"] = batch["source_order"], batch["target"]
+            visitors["bins"] = bins_of(batch)
+            for root in crown.roots:
+                visitors["draws"] = crown.draws(root, visitors["source_order"]) if bootstrap else 1
+                drawn = visitors.compress(visitors["draws"])
+                branches = crown.branches(root, drawn["bins"])
+                reached, counts = np.unique(branches, return_counts=True)
+                groups = zip(reached.tolist(), np.split(drawn.take(np.argsort(branches)), np.cumsum(counts)))
+                if packed := {branch: group.tobytes() for branch, group in groups if branch not in skipped}:
+                    yield pa.record_batch({"branch": list(packed), "visitors": list(packed.values())})
 
-def _features_tried(settings: ForestSettings) -> int:
-    return max(round(settings.feature_share * len(FEATURES)), 1)
+    return rows.mapInArrow(route, "branch bigint, visitors binary")
 
 
-def _merge_copies(drawn: DataFrame) -> DataFrame:
-    """Make one weighted row of the rows of a forked branch that have equal inputs: nothing can part them."""
-    merged = aggregate(
-        drawn.where("forked"),
-        [*_BRANCH, "inputs"],
-        source_order="min(source_order)",
-        log_price="double(sum(weight * CAST(log_price AS DECIMAL(12, 9)))) / sum(weight)",
-        weight="sum(weight)",
-    )
-    return union([drawn.where("NOT forked").drop("forked"), merged])
+def _unpacked(visits: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(visits["visitors"].to_pylist()), _VISIT)
 
 
-def _finish(drawn: DataFrame, depth: int, settings: ForestSettings) -> DataFrame:
-    """Grow a subtree of at most ``depth`` more levels on the rows of each branch."""
-    limits, seed = (depth, settings.min_leaf_rows, _features_tried(settings)), settings.seed
+def _finish(visits: DataFrame, crown: Crown, settings: ForestSettings) -> DataFrame:
+    """Grow each branch down to the forest's depth."""
+    max_depth, min_leaf_rows = settings.max_depth, settings.min_leaf_rows
 
-    def grow_branch(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("source_order")
-        random = np.random.default_rng([seed, *(rows[name][0].as_py() for name in _BRANCH)])
-        weight = rows["weight"].to_numpy().astype(float)
-        subtree = grow(as_matrix(rows["inputs"]), rows["log_price"].to_numpy(), weight, *limits, random)._asdict()
-        nodes = {name: pa.array([subtree[name].tolist()], pa.list_(kind)) for name, kind in _NODE_TYPES.items()}
-        return pa.table({**{name: rows[name][:1] for name in _BRANCH}, **nodes})
+    def grow_branch(own: pa.Table) -> pa.Table:
+        rows, branch = _unpacked(own), own["branch"][0].as_py()
+        examples = (rows["bins"], rows["target"], rows["draws"].astype(np.int64))
+        subtree = grow(*examples, branch, max_depth - crown.depth_of(branch), min_leaf_rows, crown.features_tried)
+        nodes = {name: pa.array([part.astype(np.int32)]) for name, part in subtree._asdict().items()}
+        return pa.table({"branch": [branch], **nodes})
 
-    return _by_branch(drawn).applyInArrow(grow_branch, _SUBTREE_SCHEMA)
+    return _by_branch(visits).applyInArrow(grow_branch, _SUBTREE_SCHEMA)
 
 
 def _by_branch(frame: DataFrame, *further: str) -> GroupedData:
     """Groups that are spread over all tasks, since their work is far heavier than their bytes."""
-    return frame.repartition(shuffle_width(frame.sparkSession), *_BRANCH, *further).groupBy(*_BRANCH, *further)
+    return frame.repartition(shuffle_width(frame.sparkSession), "branch", *further).groupBy("branch", *further)
 
 
 def _vote(visits: pa.Table, subtrees: pa.Table) -> pa.Table:
     if not (len(visits) and len(subtrees)):
-        return pa.table({"source_order": pa.array([], pa.int64()), "vote": pa.array([], pa.float32())})
-    subtree = Subtree(*(subtrees[name][0].values.to_numpy() for name in Subtree._fields))
-    return pa.table({"source_order": visits["source_order"], "vote": subtree.predict(as_matrix(visits["inputs"]))})
+        return pa.table({"source_order": pa.array([], pa.int64()), "vote": pa.array([], pa.int32())})
+    rows, subtree = _unpacked(visits), Subtree(*(subtrees[name][0].values.to_numpy() for name in Subtree._fields))
+    return pa.table({"source_order": rows["source_order"].copy(), "vote": subtree.predict(rows["bins"])})

@@ -1,7 +1,12 @@
-"""The lower branches of a regression tree, grown from rows that fit in one task."""
+"""The lower branches of a regression tree, grown from rows that fit in one task.
+
+Inputs are bin numbers, and targets and weights are whole numbers. Every sum is therefore exact,
+and a split does not depend on the order of the rows or on where they were added up.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -10,9 +15,10 @@ from askline.session import ship_by_value
 
 ship_by_value(__name__)
 
-_CACHED_VALUES = 8_000
+BINS = 256
 # A smaller gain is rounding noise.
-_NO_GAIN = 1e-18
+NO_GAIN = 1e-3
+_CACHED_VALUES = 8_000
 
 
 class Subtree(NamedTuple):
@@ -34,45 +40,45 @@ def grow(
     inputs: np.ndarray,
     target: np.ndarray,
     weight: np.ndarray,
+    root: int,
     depth: int,
     min_leaf_rows: int,
-    features_tried: int,
-    random: np.random.Generator,
+    features_tried: Callable[[np.ndarray], np.ndarray],
 ) -> Subtree:
     """Split by squared error, all nodes of one level at a time.
 
-    ``order`` lists the unfinished rows once per feature, by node and then by that feature,
-    so one running sum rates every possible split of every node.
+    Node n has the children 2n and 2n + 1, and ``features_tried`` gives a row of flags for each such
+    number. Of equally good splits the one with the fewest rows on the left wins, then the first feature.
+    ``order`` lists the unfinished rows once per feature, by node and then by that feature, so one
+    running sum rates every possible split of every node.
     """
-    columns = np.ascontiguousarray(inputs.T)
+    columns, weighted = np.ascontiguousarray(inputs.T), weight * target
     order = np.argsort(columns, axis=1, kind="stable")
-    sizes, first_node, levels = np.array([len(target)]), 0, []
+    numbers, sizes, first_node, levels = np.array([root]), np.array([len(target)]), 0, []
     while len(sizes):
         starts, rows = np.cumsum(sizes) - sizes, order[0]
         node = np.repeat(np.arange(len(sizes)), sizes)
-        mass = np.add.reduceat(weight[rows], starts)
-        mean = np.add.reduceat((weight * target)[rows], starts) / mass
-        deviation = np.zeros(len(target))
-        deviation[rows] = weight[rows] * (target[rows] - mean[node])
+        mass, total = (np.add.reduceat(values[rows], starts) for values in (weight, weighted))
 
-        tried = random.random((len(columns), len(sizes))).argsort(axis=0) < features_tried
-        gain, best_feature = _rate_cuts(columns, order, weight, deviation, np.repeat(tried, sizes, axis=1), mass, node)
+        tried = np.repeat(features_tried(numbers).T, sizes, axis=1)
+        gain, best_feature = _rate_cuts(columns, order, tried, node, (weight, mass), (weighted, total))
         left_rows = np.arange(len(rows)) - starts[node] + 1
         gain *= np.minimum(left_rows, sizes[node] - left_rows) >= min_leaf_rows
         peaks = np.flatnonzero(gain == np.maximum.reduceat(gain, starts)[node])
         cut = peaks[np.searchsorted(peaks, starts)]
-        feature, splits = best_feature[cut], (gain[cut] > _NO_GAIN) & (len(levels) < depth)
+        feature, splits = best_feature[cut], (gain[cut] > NO_GAIN) & (len(levels) < depth)
 
         low, high = (columns[feature, order[feature, place]] for place in (cut, np.minimum(cut + 1, len(rows) - 1)))
         next_node, left_child = first_node + len(sizes), 2 * (np.cumsum(splits) - 1)
         child = np.where(splits, next_node + left_child, np.arange(first_node, next_node))
-        levels.append((feature, np.where(splits, (low.astype(float) + high) / 2, np.inf), child, mean))
+        levels.append((feature, np.where(splits, (low.astype(int) + high) // 2, BINS), child, total // mass))
 
         finished = 2 * int(splits.sum())
         destination = np.zeros(len(target), dtype=np.min_scalar_type(finished))
         goes_right = columns[feature[node], rows] > low[node]
         destination[rows] = np.where(splits[node], left_child[node] + goes_right, finished)
         sizes, first_node = np.bincount(destination[rows], minlength=finished)[:finished], next_node
+        numbers = (2 * numbers[splits, None] + [0, 1]).ravel()
         for some in _few_at_a_time(order):
             order[some] = _take_by_row(order[some], np.argsort(destination.take(order[some]), axis=1, kind="stable"))
         order = order[:, : sizes.sum()]
@@ -80,20 +86,19 @@ def grow(
 
 
 def _rate_cuts(
-    columns: np.ndarray,
-    order: np.ndarray,
-    weight: np.ndarray,
-    deviation: np.ndarray,
-    tried: np.ndarray,
-    mass: np.ndarray,
-    node: np.ndarray,
+    columns: np.ndarray, order: np.ndarray, tried: np.ndarray, node: np.ndarray, *sums: tuple[np.ndarray, np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For a cut after each position of ``order``, the best gain and the feature that gives it."""
+    """For a cut after each position of ``order``, the best gain and the feature that gives it.
+
+    ``sums`` holds the weights, and then the weighted targets, each by row and by node.
+    """
     best, best_feature = np.zeros(len(node)), np.zeros(len(node), np.int64)
-    own_mass, earlier_mass = mass[node], (np.cumsum(mass) - mass)[node]
+    mass, total = (by_node[node].astype(float) for _, by_node in sums)
+    earlier = [(by_row, (np.cumsum(by_node) - by_node)[node]) for by_row, by_node in sums]
     for some in _few_at_a_time(order):
-        left_mass = weight.take(order[some]).cumsum(axis=1) - earlier_mass
-        gain = deviation.take(order[some]).cumsum(axis=1) ** 2 / np.maximum(left_mass * (own_mass - left_mass), 1)
+        left_mass, left_total = (by_row.take(order[some]).cumsum(axis=1) - before for by_row, before in earlier)
+        left_mass = left_mass.astype(float)
+        gain = np.square(left_total - left_mass * (total / mass)) / np.maximum(left_mass * (mass - left_mass), 1)
         values = _take_by_row(columns[some], order[some])
         gain[:, :-1] *= tried[some, :-1] & (values[:, :-1] < values[:, 1:])
         for feature, own in enumerate(gain, start=some.start):
