@@ -78,10 +78,14 @@ class SplitRules:
 
 @dataclass(frozen=True)
 class RidgeSettings:
-    """The linear benchmark. Levels rarer than ``min_level_rows`` share one indicator."""
+    """The linear benchmark. Levels rarer than ``min_level_rows`` share one indicator.
+
+    A fit that has not reached the minimum within ``max_iterations`` is an error.
+    """
 
     penalty: float = 10.0
     min_level_rows: int = 20
+    max_iterations: int = 10_000
 
 
 @dataclass(frozen=True)
@@ -97,21 +101,16 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The boosted fair-price model.
-
-    ``trees_per_pass`` is the number of rounds whose tree shapes are found in the same
-    scans of the data; 1 gives textbook boosting at many times the cost.
-    """
+    """The boosted fair-price model."""
 
     max_rounds: int = 380
     max_depth: int = 7
     learning_rate: float = 0.055
-    leaf_penalty: float = 5.0
+    min_leaf_rows: int = 20
     patience: int = 60
     min_refit_rounds: int = 100
     max_fold_rounds: int = 160
     fold_learning_rate: float = 0.06
-    trees_per_pass: int = 20
     seed: int = 42
 
 

@@ -1,32 +1,35 @@
-"""The fair-price model: gradient-boosted trees with early stopping.
+"""The fair-price model: MLlib's gradient-boosted trees, cut at the best round on validation rows.
 
-MLlib's own boosting runs a job for every level of every tree and cannot wait out
-a plateau, so the trees are added by ``boosting_pass``, many at a time.
+Every tree is grown on all training rows, all features and the residuals of all trees before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askline.config import DEFAULTS, BoostingSettings
 from askline.functions.sql import number
-from askline.models.boosting_pass import UNIT, error_curve, next_trees, tree_output
 from askline.models.encoding import LevelPremiums, training_table
 from askline.models.trees import Trees, as_matrix
-from askline.operators.frames import aggregate, derive, local_table, only_row, project
+from askline.operators.frames import aggregate, derive, local_table, only_row
 from askline.operators.lookup import Lookup
+from askline.schemas import FEATURES
 from askline.session import together
+from askline.sources import files
 from askline.sources.tables import Outputs
-from askline.sources.workspace import pin
+from askline.sources.workspace import shared_folder
 
+# The mean is taken over whole multiples of 1 / _UNIT, so it does not depend on the order of the tasks.
+_UNIT = 2**16
 _TREE_SCHEMA = "round int, feature array<bigint>, threshold array<double>, value array<double>, cover array<double>"
 
 
@@ -35,15 +38,48 @@ class BoostedModel:
     """Predicts ``mean_log_price`` plus the output of its trees; null if it had no training rows."""
 
     kind: ClassVar[str] = "boosted"
+    features: ClassVar[Sequence[str]] = FEATURES
 
     encoder: LevelPremiums
     mean_log_price: float | None
     trees: Trees
 
     @classmethod
-    def fit(cls, train: DataFrame, settings: BoostingSettings = DEFAULTS.boosting) -> BoostedModel:
-        """Fit ``max_rounds`` trees."""
-        return Booster(train, settings).model(settings.max_rounds)
+    def fit(
+        cls, train: DataFrame, settings: BoostingSettings = DEFAULTS.boosting, validation: DataFrame | None = None
+    ) -> BoostedModel:
+        """Fit ``max_rounds`` trees. With ``validation`` rows, keep them up to ``best_round`` by absolute error."""
+        spark = train.sparkSession
+        exact_mean = f"try_divide(sum(bigint(rint(log_price * {_UNIT}))), count(*)) / {_UNIT}"
+        encoder, (records, mean) = together(
+            spark,
+            lambda: LevelPremiums.fit(train),
+            lambda: only_row(aggregate(train, records="count(*)", mean=exact_mean)),
+        )
+        if not records:
+            return cls(encoder, mean, Trees.blank(0, settings.max_depth))
+
+        def examples(rows: DataFrame, training: bool) -> DataFrame:
+            encoded = derive(encoder.with_inputs(rows, training), label=f"log_price - {number(mean)}")
+            return encoded.select("source_order", "label", array_to_vector("inputs").alias("features"))
+
+        fitted = GBTRegressor(
+            maxIter=settings.max_rounds,
+            maxDepth=settings.max_depth,
+            # MLlib's gradient of the squared loss is twice the residual. Its first tree is not shrunk.
+            stepSize=settings.learning_rate / 2,
+            minInstancesPerNode=settings.min_leaf_rows,
+            seed=settings.seed,
+        ).fit(training_table(examples(train, training=True), records))
+        model = cls(encoder, mean, as_arrays(spark, fitted))
+        if validation is None:
+            return model
+        errors = fitted.evaluateEachIteration(examples(validation, training=False), "absolute")
+        return model.first(best_round(errors, settings.patience))
+
+    def first(self, rounds: int) -> BoostedModel:
+        """The model as it was after so many rounds."""
+        return replace(self, trees=self.trees.first(rounds))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         return self._predicted(rows).drop("inputs")
@@ -61,7 +97,13 @@ class BoostedModel:
         return derive(explained, base_log_price=f"{number(self.mean_log_price)} + {number(trees.mean_output())}")
 
     def _predicted(self, rows: DataFrame) -> DataFrame:
-        raised = self.encoder.with_inputs(rows).withColumn("_trees", tree_output(self.trees))
+        trees = self.trees
+
+        @F.arrow_udf("double")
+        def output(inputs: pa.Array) -> pa.Array:
+            return pa.array(trees.predict(as_matrix(inputs)))
+
+        raised = self.encoder.with_inputs(rows).withColumn("_trees", output("inputs"))
         return derive(raised, predicted_log_price=f"{number(self.mean_log_price)} + _trees").drop("_trees")
 
     def save(self, folder: Outputs) -> None:
@@ -81,59 +123,35 @@ class BoostedModel:
         return cls(LevelPremiums(Lookup.stored(folder.read("premiums"))), saved["mean_log_price"], trees)
 
 
-class Booster:
-    """A boosted fit in progress. Earlier rounds never change, so it can be extended or cut at will."""
-
-    def __init__(self, train: DataFrame, settings: BoostingSettings = DEFAULTS.boosting) -> None:
-        self.settings, self.trees = settings, Trees.blank(0, settings.max_depth)
-        exact_mean = f"try_divide(sum(bigint(rint(log_price * {UNIT}))), count(*)) / {UNIT}"
-        self.encoder, (self.records, self.mean) = together(
-            train.sparkSession,
-            lambda: LevelPremiums.fit(train),
-            lambda: only_row(aggregate(train, records="count(*)", mean=exact_mean)),
-        )
-        self.rows = training_table(self._examples(train, training=True), self.records)
-
-    def model(self, rounds: int) -> BoostedModel:
-        """The model after so many rounds, or after ``max_rounds`` if that is fewer."""
-        while self._is_short_of(rounds):
-            self._advance()
-        return BoostedModel(self.encoder, self.mean, self.trees.first(rounds))
-
-    def stop_early(self, validation: DataFrame, followers: Sequence[Booster] = ()) -> list[BoostedModel]:
-        """This fit cut at its lowest absolute error on the validation rows, and then the ``followers``.
-
-        A follower gets as many rounds, and at least ``min_refit_rounds``. That number can
-        only rise during the search, so followers grow alongside it and no pass is wasted.
-        """
-        settings, best, stalled = self.settings, 1, False
-        held_out = pin(self._examples(validation, training=False))
-        while not stalled and self._is_short_of(settings.max_rounds):
-            behind = [other for other in followers if other._is_short_of(max(best, settings.min_refit_rounds))]
-            together(held_out.sparkSession, *(booster._advance for booster in (self, *behind)))
-            may_end = self.trees.rounds >= min(best + settings.patience, settings.max_rounds)
-            if may_end or len(behind) < len(followers):
-                best, stalled = best_round(error_curve(held_out, self.trees), settings.patience)
-        refits = (partial(other.model, max(best, settings.min_refit_rounds)) for other in followers)
-        return [self.model(best), *together(held_out.sparkSession, *refits)]
-
-    def _examples(self, rows: DataFrame, training: bool) -> DataFrame:
-        encoded = self.encoder.with_inputs(rows, training)
-        return project(encoded, "source_order", "inputs", target=f"log_price - {number(self.mean)}")
-
-    def _is_short_of(self, rounds: int) -> bool:
-        return self.records > 0 and self.trees.rounds < min(rounds, self.settings.max_rounds)
-
-    def _advance(self) -> None:
-        self.trees = self.trees.then(next_trees(self.rows, self.trees, self.settings))
-
-
-def best_round(errors: Sequence[float], patience: int) -> tuple[int, bool]:
-    """The number of rounds with the lowest error, and whether ``patience`` more brought none lower."""
+def best_round(errors: Sequence[float], patience: int) -> int:
+    """The number of rounds with the lowest error before ``patience`` rounds in a row bring none lower."""
     best = 0
     for place, error in enumerate(errors):
         if error < errors[best]:
             best = place
         elif place - best >= patience:
-            return best + 1, True
-    return best + 1, False
+            break
+    return best + 1
+
+
+def as_arrays(spark: SparkSession, fitted: GBTRegressionModel) -> Trees:
+    """MLlib's trees, weighted, in the form that explanations need. Their nodes come from the model's saved table."""
+    with files.temporary_folder(spark, shared_folder(spark)) as folder:
+        fitted.save(f"{folder}/model")
+        table = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*").toArrow()
+    nodes = {(node["treeID"], node["id"]): node for node in table.to_pylist()}
+    depth = fitted.getMaxDepth()
+    trees = Trees.blank(fitted.getNumTrees, depth)
+    for tree, weight in enumerate(fitted.treeWeights):
+        pending = [(nodes[tree, 0], 1)]
+        while pending:
+            node, place = pending.pop()
+            if node["leftChild"] < 0:
+                leaf = (place << depth + 1 - place.bit_length()) - 2**depth
+                trees.value[tree, leaf], trees.cover[tree, leaf] = weight * node["prediction"], node["rawCount"]
+            else:
+                trees.feature[tree, place - 1] = node["split"]["featureIndex"]
+                (trees.threshold[tree, place - 1],) = node["split"]["leftCategoriesOrThreshold"]
+                left, right = (nodes[tree, node[side]] for side in ("leftChild", "rightChild"))
+                pending += [(left, 2 * place), (right, 2 * place + 1)]
+    return trees

@@ -24,10 +24,7 @@ from askline.sources.workspace import pin
 
 LEVEL = ["feature", "level_name"]
 
-# Training tasks hold between so many rows, and come in multiples of _TASK_STEP where they can.
-_MIN_TASK_ROWS = 4_000
-_MAX_TASK_ROWS = 100_000
-_TASK_STEP = 8
+_TRAINING_TASK_ROWS = 50_000
 # Targets are summed as whole multiples of 1 / _UNIT, so the order of summation cannot matter.
 _UNIT = 2**20
 _FOLDS = 5
@@ -43,8 +40,8 @@ def feature_levels(rows: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
 
 def training_table(rows: DataFrame, records: int) -> DataFrame:
     """Store training rows in an order that depends on their ids alone, so that seeded fits repeat on any cluster."""
-    tasks = min(math.ceil(records / _MIN_TASK_ROWS), _TASK_STEP * math.ceil(records / _MAX_TASK_ROWS / _TASK_STEP))
-    return pin(rows.repartition(max(tasks, 1), "source_order").sortWithinPartitions("source_order"))
+    tasks = max(math.ceil(records / _TRAINING_TASK_ROWS), 1)
+    return pin(rows.repartition(tasks, "source_order").sortWithinPartitions("source_order"))
 
 
 @dataclass(frozen=True)
@@ -96,7 +93,7 @@ class CategoryCodes:
 
     def with_codes(self, rows: DataFrame, code: str) -> DataFrame:
         """Add the given code of every feature as ``<feature>_code``; it is null for an unseen level."""
-        return _join_levels(rows, self.vocabulary, code)
+        return join_levels(rows, self.vocabulary, code)
 
     def indicator_counts(self) -> dict[str, int]:
         """The number of one-hot indicators of each feature."""
@@ -121,15 +118,17 @@ class LevelPremiums:
     """Encodes a level as its premium in log price per square metre, shrunk towards 0.
 
     That orders thousands of compound names by what matters, so a tree can separate them in
-    one split. A training row gets the premium learned from the other four fifths of the
-    rows, so that its own price never leaks into its inputs. An unseen level gets 0.
+    one split. A training row gets the premium learned from the other four fifths of the split
+    groups, so it knows as little about its own compound, and its own reposts, as a held-out
+    row does. An unseen level gets 0.
     """
 
     premiums: Lookup
 
     @classmethod
     def fit(cls, train: DataFrame) -> LevelPremiums:
-        rows = project(train, "source_order", *CATEGORICAL_FEATURES, rate=f"bigint(log_price_per_sqm * {_UNIT})")
+        rate = f"bigint(log_price_per_sqm * {_UNIT})"
+        rows = project(train, "source_order", "split_group", *CATEGORICAL_FEATURES, rate=rate)
         mean = "sum(rate) DIV nullif(count(*), 0)"
 
         def mean_around(name: str) -> Lookup:
@@ -160,15 +159,16 @@ class LevelPremiums:
         numbers = [f"least(greatest(nanvl(double({name}), NULL), -1e9D), 1e9D)" for name in NUMERIC_FEATURES]
         choice = _fold() if training else _FOLDS
         levels = [f"coalesce({name}_code[{choice}], 0D)" for name in CATEGORICAL_FEATURES]
-        encoded = derive(_join_levels(rows, self.premiums, "premium"), inputs=array([*numbers, *levels]))
+        encoded = derive(join_levels(rows, self.premiums, "premium"), inputs=array([*numbers, *levels]))
         return encoded.drop(*(f"{name}_code" for name in CATEGORICAL_FEATURES))
 
 
 def _fold() -> str:
-    return f"int(pmod(xxhash64(source_order), {_FOLDS}))"
+    return f"int(pmod(xxhash64(split_group), {_FOLDS}))"
 
 
-def _join_levels(rows: DataFrame, table: Lookup, value: str) -> DataFrame:
+def join_levels(rows: DataFrame, table: Lookup, value: str) -> DataFrame:
+    """Add, as ``<feature>_code``, what a table of levels holds for each categorical feature of a row."""
     for name in CATEGORICAL_FEATURES:
         rows = table.part(f"feature = {text(name)}", **{name: "level_name", f"{name}_code": value}).join(rows, [name])
     return rows

@@ -50,9 +50,6 @@ class Trees(NamedTuple):
     def depth(self) -> int:
         return self.feature.shape[1].bit_length()
 
-    def then(self, later: Trees) -> Trees:
-        return Trees(*map(np.concatenate, zip(self, later)))
-
     def first(self, rounds: int) -> Trees:
         return Trees(*(part[:rounds] for part in self))
 
