@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,15 @@ from askline.models.encoding import Preprocessor, training_table
 from askline.operators.frames import aggregate, derive, only_row
 from askline.session import together
 
-# MLlib solves the normal equations up to 4,096 inputs; these govern L-BFGS beyond that.
-_MAX_ITERATIONS = 2_000
-_TOLERANCE = 1e-14
+# MLlib solves the normal equations up to this many inputs. Beyond that it iterates until the loss stops falling.
+_MAX_DIRECT_INPUTS = 4_096
+_LOSS_TOLERANCE = 1e-14
+# At the minimum the gradient vanishes. This much of it may be left, per row and unit of the target's spread.
+_GRADIENT_TOLERANCE = 1e-6
+
+
+class NotConvergedError(RuntimeError):
+    """The solver stopped before it had reached the minimum."""
 
 
 @dataclass(frozen=True)
@@ -40,7 +48,7 @@ class RidgeModel:
         target = {"records": "count(*)", "mean": "avg(log_price)", "spread": "stddev_pop(log_price)"}
         found, counts = together(
             train.sparkSession,
-            lambda: only_row(aggregate(train, **target, **varies)),
+            lambda: only_row(aggregate(train, **target, sample_spread="stddev_samp(log_price)", **varies)),
             preprocessor.codes.indicator_counts,
         )
         # A constant input earns no weight, and would make MLlib's normal equations singular.
@@ -54,16 +62,23 @@ class RidgeModel:
         encoders = [OneHotEncoder(inputCols=[f"_index_{name}" for name in indicators], outputCols=hot)] if hot else []
         vectorizer = Pipeline(stages=[*encoders, VectorAssembler(inputCols=columns, outputCol="_features")]).fit(inputs)
         vectors = vectorizer.transform(inputs).selectExpr("source_order", "log_price", "_features")
+        vectors = training_table(vectors, found["records"])
+        direct = len(columns) - len(hot) + sum(indicators.values()) <= _MAX_DIRECT_INPUTS
+        # MLlib averages the errors and penalises on a standardised target; its two solvers standardise differently.
+        target_scale = found["spread"] if direct else found["sample_spread"]
         regression = LinearRegression(
             featuresCol="_features",
             labelCol="log_price",
             predictionCol="predicted_log_price",
-            # MLlib averages the errors and penalises on a standardised target.
-            regParam=settings.penalty * found["spread"] / found["records"],
+            solver="auto" if direct else "l-bfgs",
+            regParam=settings.penalty * target_scale / found["records"],
             standardization=False,
-            maxIter=_MAX_ITERATIONS,
-            tol=_TOLERANCE,
-        ).fit(training_table(vectors, found["records"]))
+            maxIter=settings.max_iterations,
+            tol=_LOSS_TOLERANCE,
+        ).fit(vectors)
+        left = _steepest_slope(regression, vectors, settings.penalty) / found["records"] / found["spread"]
+        if not left <= _GRADIENT_TOLERANCE:
+            raise NotConvergedError(f"the ridge fit stopped at a gradient of {left:.2g}; raise max_iterations")
         return cls(preprocessor, indicators, found["mean"], PipelineModel([vectorizer, regression]))
 
     def predict(self, rows: DataFrame) -> DataFrame:
@@ -73,6 +88,16 @@ class RidgeModel:
         return predicted.selectExpr(*rows.columns, "predicted_log_price")
 
 
+def _steepest_slope(regression: LinearRegressionModel, vectors: DataFrame, penalty: float) -> float:
+    """The largest part of the objective's gradient, that of each input measured against the input's own size."""
+    residual, inputs = F.col("log_price") - F.col("predicted_log_price"), F.col("_features")
+    # A summary takes only positive weights, so the rows above and below the fit are summed apart.
+    sides = (Summarizer.sum(inputs, F.greatest(sign * residual, F.lit(1e-30))) for sign in (1, -1))
+    sums = only_row(regression.transform(vectors).select(*sides, Summarizer.std(inputs)))
+    above, below, spread = (vector.toArray() for vector in sums)
+    return np.abs((above - below - penalty * regression.coefficients.toArray()) / np.maximum(spread, 1)).max()
+
+
 def _with_inputs(rows: DataFrame, preprocessor: Preprocessor, indicators: dict[str, int]) -> DataFrame:
     # An unseen level takes the last index, which the encoder drops.
     indexes = (
