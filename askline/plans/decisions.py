@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from askline.models.split import IS_TEST, IS_TRAIN_OR_VALIDATION
 from askline.operators.frames import aggregate, derive, local_table, only_row, union
 from askline.sources import files
 from askline.sources.incremental import absent_from
-from askline.sources.tables import read_csv, write_csv
+from askline.sources.tables import read_csv_files, write_csv
 from askline.sources.workspace import pin
 
 LOG_COLUMNS = (
@@ -21,6 +22,7 @@ LOG_COLUMNS = (
     "selection_reason", "affected_records", "work_done", "resulting_shape", "reversibility", "notes",
 )
 _SCHEMA = ", ".join(f"{name} string" for name in LOG_COLUMNS)
+_REWRITE = "_rewrite-"
 
 
 @dataclass(frozen=True)
@@ -111,18 +113,38 @@ def record_decisions(
 ) -> DataFrame:
     """Append the decisions that the CSV log at ``path`` lacks; return all its rows, with ``appended``.
 
-    A log that does not exist yet starts as a copy of ``earlier_log``, or empty. Rows already
-    in the log never change, except that columns an older log lacks become empty text.
+    A log that does not exist yet starts as a copy of ``earlier_log``, or empty. Rows already in the
+    log never change, except that columns a file lacks become empty text. Further columns are kept.
     """
-    stored = any(not name.startswith(("_", ".")) for name in files.children(spark, path))
-    if stored:
-        earlier_log = read_csv(spark, path)
-    log = local_table(spark, [], _SCHEMA) if earlier_log is None else earlier_log
-    # Pinned, because the files that it came from may be replaced below.
-    complete = pin(log.selectExpr(*(name if name in log.columns else f"'' AS {name}" for name in LOG_COLUMNS)))
-    if not stored or tuple(log.columns) != LOG_COLUMNS:
-        write_csv(complete, path)
-    additions = pin(absent_from(proposed_decisions(spark, counts), complete, "decision_id").orderBy("decision_id"))
+    _finish_rewrites(spark, path)
+    stored = read_csv_files(spark, path)
+    parts = stored or [local_table(spark, [], _SCHEMA) if earlier_log is None else earlier_log]
+    columns = list(dict.fromkeys([*LOG_COLUMNS, *(name for part in parts for name in part.columns)]))
+    log = pin(union(_with_columns(part, columns) for part in parts))
+    absent = absent_from(proposed_decisions(spark, counts), log, "decision_id").orderBy("decision_id")
+    additions = pin(_with_columns(absent, columns))
+    if not stored or any(part.columns != columns for part in stored):
+        write_csv(log.coalesce(1), f"{path}/{_REWRITE}{uuid4().hex}")
+        _finish_rewrites(spark, path)
     if not additions.isEmpty():
         write_csv(additions, path, mode="append")
-    return union([derive(complete, appended="false"), derive(additions, appended="true")])
+    return union([derive(log, appended="false"), derive(additions, appended="true")])
+
+
+def _with_columns(part: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns, whose names may be anything that a person types into a header."""
+    numbered = part.toDF(*(f"c{place}" for place in range(len(part.columns))))
+    cells = (f"c{part.columns.index(name)}" if name in part.columns else "''" for name in columns)
+    return numbered.selectExpr(*cells).toDF(*columns)
+
+
+def _finish_rewrites(spark: SparkSession, path: str) -> None:
+    """Put a log that was completely rewritten in place of the files it was made from, which stay on record.
+
+    The new log is one file and moves in last, so a run that stops at any point can finish this later.
+    """
+    for rewrite in (f"{path}/{name}" for name in files.children(spark, path) if name.startswith(_REWRITE)):
+        if files.is_committed(spark, rewrite) and (new := files.data_files(spark, rewrite)):
+            for name in files.data_files(spark, path):
+                files.move(spark, f"{path}/{name}", f"{rewrite}/_superseded")
+            files.move(spark, f"{rewrite}/{new[0]}", path)

@@ -45,6 +45,19 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder that Spark's readers do not skip as hidden."""
+    return [name for name in children(spark, folder) if not name.startswith(("_", "."))]
+
+
+def move(spark: SparkSession, path: str, folder: str) -> None:
+    """Move a file into a folder, which is made if need be."""
+    make_folder(spark, folder)
+    file_system, location = _open(spark, path)
+    if not file_system.rename(location, _open(spark, f"{folder}/{location.getName()}")[1]):
+        raise OSError(f"{path} could not be moved to {folder}")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     file_system, location = _open(spark, folder)
     file_system.mkdirs(location)

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askline.functions.sql import text
 from askline.functions.values import digit_string
-from askline.operators.frames import project
+from askline.operators.frames import local_table, project, union
 from askline.schemas import DIGIT_COLUMNS, SCRAPE, ddl, require_columns
 from askline.sources import files
-from askline.sources.tables import read_csv, write_csv
+from askline.sources.tables import read_csv_files, write_csv
 
 # The sources that a folder may hold, most preferred first, with their compression.
 SOURCES = {"deduplicated": "gzip", "raw": "none"}
@@ -24,13 +24,14 @@ def export_scrape(scrape: DataFrame, folder: str, source: str) -> None:
 def read_scrape(spark: SparkSession, folder: str) -> DataFrame:
     """Read the first of ``SOURCES`` that is there in full, and name it in ``source_used``.
 
-    Empty text and NaN become null, and ids and phone numbers lose a trailing ``.0``. A
-    record that does not fit the declared schema fails the read rather than being lost.
+    Lines may end in LF or CRLF. Empty text and NaN become null, and ids and phone numbers lose a
+    trailing ``.0``. A record that does not fit the declared schema fails the read rather than being lost.
     """
+    options = {"mode": "FAILFAST", "positiveInf": "Infinity", "negativeInf": "-Infinity"}
     for source in SOURCES:
         path = f"{folder}/{source}"
         if files.children(spark, path) and not files.is_half_written(spark, path):
-            rows = read_csv(spark, path, ddl(SCRAPE), mode="FAILFAST", positiveInf="Infinity", negativeInf="-Infinity")
+            rows = union(read_csv_files(spark, path, ddl(SCRAPE), **options) or [local_table(spark, [], ddl(SCRAPE))])
             return project(rows, **{name: _tidied(name) for name in SCRAPE}, source_used=text(source))
     raise FileNotFoundError(f"{folder} holds none of the sources {', '.join(SOURCES)}")
 

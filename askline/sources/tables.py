@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -35,7 +36,9 @@ def write_csv(frame: DataFrame, path: str, mode: str = "overwrite", compression:
     files.mark_committed(frame.sparkSession, path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: StructType | str | None = None, **options
+) -> DataFrame:
     """Read what ``write_csv`` wrote: an empty cell is null and a quoted empty cell is empty text.
 
     The header is checked against the schema. Without a schema all columns are strings.
@@ -44,15 +47,35 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return spark.read.options(**dialect).csv(path, schema=schema)
 
 
+def read_csv_files(spark: SparkSession, folder: str, schema: str | None = None, **options) -> list[DataFrame]:
+    """The files of a folder that people or other tools may have written, as a table per header and line ending.
+
+    The parts of one Spark write are alike, so only one of them is opened to see which it has.
+    """
+    writes: dict[str, list[str]] = {}
+    for name in files.data_files(spark, folder):
+        writes.setdefault(re.sub(r"^part-\d+-", "part-", name), []).append(f"{folder}/{name}")
+    layouts: dict[str, list[str]] = {}
+    for paths in writes.values():
+        if header := spark.read.text(paths, lineSep="\n").first():
+            layouts.setdefault(header["value"], []).extend(paths)
+    return [
+        read_csv(spark, paths, schema, lineSep="\r\n" if header.endswith("\r") else "\n", **options)
+        for header, paths in layouts.items()
+    ]
+
+
 @dataclass(frozen=True)
 class Outputs:
     """The tables and documents that jobs publish under one root folder.
 
     Writing a name again replaces it. A table whose writer did not finish cannot be read.
+    ``written`` names the tables published through this object, as against those found in the folder.
     """
 
     spark: SparkSession
     root: str
+    written: list[str] = field(default_factory=list, compare=False)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -63,6 +86,7 @@ class Outputs:
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Publish a Parquet table and return it as stored."""
         write_parquet(frame, self.path(name))
+        self.written.append(name)
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
     def read(self, name: str) -> DataFrame:
@@ -72,6 +96,7 @@ class Outputs:
         """Publish a CSV table with its schema. Its part files, taken by name, follow ``order``."""
         write_csv(frame.orderBy(*sort_keys(order)) if order else frame, self.path(name))
         self.write_json(f"{name}/_schema.json", frame.schema.jsonValue())
+        self.written.append(name)
 
     def write_summary(self, name: str, frame: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """``write_csv`` for a result that is costly to derive: it is computed once, and returned."""

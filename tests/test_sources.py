@@ -9,7 +9,7 @@ from askline.operators.frames import local_table
 from askline.plans.ingestion import ingest_exports
 from askline.quality.profile import infer_types
 from askline.queries import inputs
-from askline.schemas import ADVERT
+from askline.schemas import ADVERT, SCRAPE
 from askline.sources.incremental import BatchTable, KeyedTable
 from askline.sources.scrape_files import file_quality, land, split_records, typed_records
 from askline.sources.scrapes import export_scrape, read_scrape
@@ -116,6 +116,15 @@ def test_scrape_survives_csv_unchanged(spark, tmp_path):
     assert rows(read_scrape(spark, str(tmp_path)).drop("source_used")) == rows(adverts)
 
 
+def test_a_scrape_may_end_its_lines_either_way(spark, tmp_path):
+    adverts = scrape(spark, ({"title": text, "scraped_at": text} for text in ["plain", "a\r\nb", "a\nb,"] * 2))
+    (tmp_path / "raw").mkdir()
+    for name, ending, own in (("dos", "\r\n", adverts.collect()[:3]), ("unix", "\n", adverts.collect()[3:])):
+        with (tmp_path / "raw" / f"{name}.csv").open("w", encoding="utf-8-sig", newline="") as file:
+            csv.writer(file, lineterminator=ending).writerows([SCRAPE, *own])
+    assert rows(read_scrape(spark, str(tmp_path)).drop("source_used")) == rows(adverts)
+
+
 def test_deduplicated_source_is_preferred_only_when_whole(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="none of the sources"):
         read_scrape(spark, str(tmp_path))
