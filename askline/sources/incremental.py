@@ -33,17 +33,16 @@ class BatchTable:
         write_parquet(rows, self._folder(batch))
         return self.spark.read.schema(rows.schema).parquet(self._folder(batch))
 
-    def batches(self) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        begun = (
-            int(name.removeprefix(_PREFIX))
-            for name in files.children(self.spark, self.path)
-            if name.startswith(_PREFIX)
-        )
-        return [batch for batch in begun if files.is_committed(self.spark, self._folder(batch))]
+    def batches(self, after: int = -1) -> list[int]:
+        """The numbers of the finished batches above ``after``, ascending."""
+        return [batch for batch in self._begun() if batch > after and self._is_finished(batch)]
+
+    def latest(self) -> int | None:
+        """The last finished batch. Earlier ones are not looked into."""
+        return next(filter(self._is_finished, reversed(self._begun())), None)
 
     def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
+        return 0 if (latest := self.latest()) is None else latest + 1
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones."""
@@ -54,6 +53,13 @@ class BatchTable:
             raise FileNotFoundError(f"there is no finished batch at {self.path}")
         return self.spark.read.parquet(*folders)
 
+    def _begun(self) -> list[int]:
+        names = files.children(self.spark, self.path)
+        return [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
+
+    def _is_finished(self, batch: int) -> bool:
+        return files.is_committed(self.spark, self._folder(batch))
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{_PREFIX}{batch:09}"
 
@@ -82,13 +88,15 @@ class KeyedTable:
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which hold each key at most once."""
         self.changes.write(batch, rows)
-        if batch - max(self.snapshots.batches(), default=0) >= self.max_pending:
+        if batch - (self.snapshots.latest() or 0) >= self.max_pending:
             self.snapshots.write(batch, self.read())
 
     def read(self) -> DataFrame:
-        changes, snapshots = self.changes.batches(), self.snapshots.batches()
-        base = self.snapshots.read(snapshots[-1:]) if snapshots else self.changes.read(changes[:1])
-        pending = [batch for batch in changes if batch > (snapshots[-1] if snapshots else changes[0])]
+        if (snapshot := self.snapshots.latest()) is None:
+            changes = self.changes.batches()
+            base, pending = self.changes.read(changes[:1]), changes[1:]
+        else:
+            base, pending = self.snapshots.read([snapshot]), self.changes.batches(after=snapshot)
         if not pending:
             return base
         reader = BatchTable(self.spark, self.changes.path, base.schema)

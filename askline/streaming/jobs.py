@@ -14,7 +14,7 @@ from askline.functions.values import utc_day
 from askline.market.cleaning import accepted, clean, rejects, screen
 from askline.market.marts import LISTING_CARD, opportunities
 from askline.models.fair_price import CONFIDENCE_COLUMNS, FAIR_PRICE_COLUMNS, FairPriceModel
-from askline.operators.frames import aggregate, derive, only_row, project, union
+from askline.operators.frames import aggregate, derive, project, union
 from askline.operators.lookup import Lookup
 from askline.operators.quantiles import median, summarize
 from askline.plans.preparation import ANALYTICAL_COLUMNS
@@ -24,7 +24,7 @@ from askline.session import together
 from askline.sources import scrape_files
 from askline.sources.incremental import KeyedTable
 from askline.sources.tables import Outputs
-from askline.sources.workspace import cached
+from askline.sources.workspace import cached, pin
 from askline.streaming.feeds import FolderStream
 from askline.valuation.facts import MarketFacts
 from askline.valuation.subjects import complete, rejected_subjects, with_estimate, with_suggested_tier, with_warnings
@@ -125,8 +125,9 @@ class RepostRemoval(FolderStream):
 class DailyMarket(FolderStream):
     """Keeps supply and prices per day, town and type in ``daily_market``.
 
-    An exact median needs all of a day's values. They are kept in the ``sightings`` table
-    rather than in one key's state, and each batch recomputes just the days and places it touches.
+    An exact median needs all of a day's values. They are kept in the ``sightings`` table, a folder
+    per day, rather than in one key's state. A batch opens only the days it touches, and recomputes
+    only its own places there.
     """
 
     keys = ("scrape_date", "town", "property_type")
@@ -141,10 +142,13 @@ class DailyMarket(FolderStream):
         return measured.where("scrape_date IS NOT NULL").dropDuplicates(["rescrape_id"])
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        sightings = self.table("sightings", rows.schema)
-        touched = Lookup.of(sightings.write(batch, rows).selectExpr(*self.keys).distinct())
-        earliest = only_row(aggregate(touched.frame, day="coalesce(unix_date(min(scrape_date)), 0)"))["day"]
-        recent = sightings.read().where(f"scrape_date >= date_from_unix_date({earliest})")
+        folder = self.outputs.path("sightings")
+        fresh = pin(derive(rows, day="unix_date(scrape_date)", batch=str(batch)))
+        writer = fresh.hint("rebalance", "day").write.partitionBy("day", "batch")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(folder, mode="overwrite")
+        touched = Lookup.of(fresh.selectExpr(*self.keys).distinct())
+        days = (f"{folder}/day={day}" for (day,) in fresh.select("day").distinct().collect())
+        recent = self.spark.read.schema(rows.schema).parquet(*days, recursiveFileLookup=True)
         revised = summarize(
             touched.join(recent, self.keys, "semi"),
             self.keys,

@@ -6,13 +6,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Row
 
-from askline.market.tiers import price_cells
 from askline.models.profile import RANGED_FEATURES, SEGMENT
 from askline.operators.frames import aggregate, only_row
 from askline.operators.lookup import Lookup
 from askline.operators.quantiles import median, summarize
 from askline.session import together
-from askline.sources.workspace import pin
+from askline.valuation.ranks import PriceRanks
 
 # Features that nobody is asked for; a subject takes those of a typical listing of its town.
 TOWN_FEATURES = ("lat", "lon", "images_count", "listing_age_days", "amenities_count")
@@ -30,9 +29,8 @@ class MarketFacts:
         )
 
     @cached_property
-    def prices(self) -> DataFrame:
-        """The number of listings at each price per square metre in each place."""
-        return pin(price_cells(self.listings))
+    def price_ranks(self) -> PriceRanks:
+        return PriceRanks(self.listings)
 
     def _overall(self) -> Row:
         return only_row(summarize(self.listings, **{name: median(name) for name in (*RANGED_FEATURES, *TOWN_FEATURES)}))

@@ -8,13 +8,12 @@ from askline.config import DEFAULTS, ConfidenceRules, Settings, TierRules, Valua
 from askline.functions.adverts import location_kinds, room_densities
 from askline.functions.pricing import RELATIVE_TOLERANCE, confidence, tier_columns
 from askline.functions.sql import first_match, mapped, number, text
-from askline.market.tiers import PEER_TALLIES
 from askline.models.fair_price import CalibratedModel
 from askline.models.profile import RANGED_FEATURES, SEGMENT, TrainingProfile
-from askline.operators.frames import derive, project, union
+from askline.operators.frames import aggregate, derive, fan_out
 from askline.operators.lookup import Lookup
-from askline.operators.ranking import Tally, running_totals
 from askline.schemas import FLAG_FEATURES, SUBJECT, require_columns
+from askline.valuation import ranks
 from askline.valuation.facts import TOWN_FEATURES, MarketFacts
 
 ESTIMATE_COLUMNS = ("predicted_log_price", "predicted_price", "lower_price", "upper_price", "predicted_price_per_sqm")
@@ -79,27 +78,20 @@ def with_estimate(completed: DataFrame, model: CalibratedModel) -> DataFrame:
 def with_suggested_tier(estimated: DataFrame, facts: MarketFacts, rules: TierRules = DEFAULTS.tiers) -> DataFrame:
     """Add ``tier_score`` and ``market_tier`` from the shares of listings at or under the estimate.
 
-    The distinct estimates are sorted in among the market's prices as rows without weight,
-    so one running total answers them all. A small town segment gives way to the town's
-    region, and an unknown town to the whole property type.
+    A small town segment gives way to the town's region, and an unknown town to the whole property type.
     """
     question = [*SEGMENT, "predicted_price_per_sqm"]
-    probes = project(
-        estimated.where("predicted_price_per_sqm IS NOT NULL"),
-        *question,
-        market_region="home_region",
-        price_per_sqm=f"predicted_price_per_sqm * {number(1 + RELATIVE_TOLERANCE)}",
-        listings="0L",
-    )
-    tallies = {**PEER_TALLIES, "type": Tally("listings", ("property_type",))}
-    ranked = running_totals(union([facts.prices, probes.distinct()]), "price_per_sqm", **tallies)
-    share = {name: f"try_divide({name}_upto, {name}_total)" for name in tallies}
-    segment = first_match(
-        [(f"town_total >= {rules.min_segment_size}", share["town"]), ("market_region IS NULL", share["type"])],
-        share["region"],
-    )
-    tiers = tier_columns(share["market"], f"coalesce({segment}, {share['market']})", rules)
-    return Lookup.of(project(ranked.where("listings = 0"), *question, **tiers)).join(estimated, question)
+    fallbacks = [
+        (f"segment_size >= {rules.min_segment_size}", ranks.SAME_TOWN_AND_TYPE),
+        ("market_region IS NULL", ranks.SAME_TYPE),
+    ]
+    sets = ({"peers": ranks.WHOLE_MARKET}, {"peers": first_match(fallbacks, ranks.SAME_REGION_AND_TYPE)})
+    priced = derive(estimated.where("predicted_price_per_sqm IS NOT NULL"), market_region="home_region")
+    price = f"predicted_price_per_sqm * {number(1 + RELATIVE_TOLERANCE)}"
+    placed = facts.price_ranks.with_share(derive(fan_out(priced, question, sets).distinct(), price_per_sqm=price))
+    market, segment = (f"max(IF(peers {test} {ranks.WHOLE_MARKET}, share, NULL))" for test in ("=", "<>"))
+    tiers = aggregate(placed, question, **tier_columns(market, f"coalesce({segment}, {market})", rules))
+    return Lookup.of(tiers).join(estimated, question)
 
 
 def with_warnings(
