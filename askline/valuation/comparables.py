@@ -4,13 +4,13 @@ A subject's pool is its type in its town; in the town's region if that is too sm
 everywhere if the market lacks the town. The distance to a listing is the relative gap in
 area plus fixed penalties for rooms, furnishing and payment method.
 
-Listings that agree on everything but area form a cell. All of a cell shares one penalty,
-so within it the search is one-dimensional:
+Listings that agree on everything but area form a cell, and such subjects form a kind. The penalty
+between a kind and a cell is worked out once, and within a cell the search is one-dimensional:
 
-1. a summary of each cell bounds a subject's distance to it from below and from above,
-   which rules out all but a few cells;
-2. subjects are sorted in among the areas of their remaining cells, and only the nearest
-   areas on either side are measured.
+1. a sample of areas from a kind's nearest cells gives each subject a reach, within which it is
+   sure to have enough comparables;
+2. a subject meets only the cells whose penalty is about its reach or less;
+3. it is sorted in among the areas of these cells, and the nearest on either side are measured.
 """
 
 from __future__ import annotations
@@ -35,11 +35,14 @@ _TOWN, _REGION, _EVERYWHERE = "0", "1", "2"
 _POOL = ["scope", "place", "property_type"]
 _ROOMS = ["bedrooms_num", "bathrooms_num"]
 _TRAITS = [*_ROOMS, "furnished", "payment_method"]
-_POINT = [*_POOL, *_TRAITS, "area_sqm"]
+_KIND = [*_POOL, *_TRAITS]
+_POINT = [*_KIND, "area_sqm"]
 _CELL_ID = ["scope", "cell"]
 _SAMPLED_AREAS = 32
 # Distances are compared to nine decimals, so a bound must leave this much room.
 _TIE_MARGIN = 2e-9
+_DISTANCE = "(abs(listed_area - area_sqm) / area_sqm + penalty)"
+_NEAREST_FIRST = [f"rint({_DISTANCE} * 1e9D)", "source_order"]
 
 
 def nearest_listings(
@@ -47,26 +50,28 @@ def nearest_listings(
 ) -> DataFrame:
     """``subject_id``, ``list_rank``, ``source_order`` and ``similarity_score`` of each subject's comparables.
 
-    Ties go to the lowest ``source_order``. With ``slack``, cells that could improve a
-    distance by no more than that are skipped; without it the result is exact.
+    Ties go to the lowest ``source_order``. Subjects that describe the same property ask one question.
+    With ``slack``, so do those whose areas are so alike that no distance, rank by rank, can grow by more
+    than that. The number of questions then stops growing with the number of subjects.
     """
     scope = first_match(
         [(f"segment_size >= {rules.comparables}", _TOWN), ("home_region IS NOT NULL", _REGION)], _EVERYWHERE
     )
     subjects = derive(completed, scope=scope, place=f"array(town, home_region, '')[{scope}]")
-    subjects = subjects.selectExpr("subject_id", *_POINT)
-    # Subjects that describe the same property ask one question.
-    questions = Lookup.of(aggregate(subjects, _POINT, question="min(subject_id)"))
-    points = _points(_with_filled_rooms(facts.listings, facts), questions.frame, rules)
+    subjects = pin(subjects.selectExpr("subject_id", *_POINT))
+    kinds = pin(aggregate(subjects, _KIND, kind="min(subject_id)"))
+    points = _points(_with_filled_rooms(facts.listings, facts), kinds, rules)
     cells = _cells(points)
-    probes = _cells_worth_probing(questions.frame, cells, rules, slack)
-    located = cells.part("true", *_POOL, *_TRAITS, "cell").join(points, [*_POOL, *_TRAITS], "inner")
+    penalised = pin(_with_penalty(cells, kinds, rules))
+
+    asked = pin(_with_asked_area(_with_reach(subjects, penalised, rules.comparables), slack))
+    questions = Lookup.of(aggregate(asked, ["kind", "asked_area"], question="min(subject_id)", reach="max(reach)"))
+    probes = _cells_worth_probing(questions.frame.withColumnRenamed("asked_area", "area_sqm"), penalised)
+    located = cells.part("true", *_KIND, "cell").join(points, _KIND, "inner")
     answers = Lookup.of(_closest(probes, located.selectExpr(*_CELL_ID, "area_sqm", "listings"), rules.comparables))
-    return project(
-        answers.join(questions.join(subjects, _POINT, "inner"), ["question"], "inner"),
-        "subject_id", "list_rank", "source_order",
-        similarity_score="1 / (1 + distance)",
-    )
+    answered = answers.join(questions.join(asked, ["kind", "asked_area"], "inner"), ["question"], "inner")
+    ranked = first_in_groups(answered, _NEAREST_FIRST, rules.comparables, ["subject_id"])
+    return project(ranked, "subject_id", "list_rank", "source_order", similarity_score=f"1 / (1 + {_DISTANCE})")
 
 
 def with_listing_details(nearest: DataFrame, tiered: DataFrame, facts: MarketFacts) -> DataFrame:
@@ -81,7 +86,7 @@ def _with_filled_rooms(listings: DataFrame, facts: MarketFacts) -> DataFrame:
     return derive(listings, **{name: f"coalesce({name}, {number(facts.overall[name])})" for name in _ROOMS})
 
 
-def _points(listings: DataFrame, questions: DataFrame, rules: ValuationRules) -> DataFrame:
+def _points(listings: DataFrame, kinds: DataFrame, rules: ValuationRules) -> DataFrame:
     """The distinct areas of each cell of the pools in demand, with the ``listings`` that could win there.
 
     Listings at one point are equally near to everything, so only the earliest few can ever rank.
@@ -92,7 +97,7 @@ def _points(listings: DataFrame, questions: DataFrame, rules: ValuationRules) ->
         {"scope": _EVERYWHERE, "place": "''"},
     )
     members = fan_out(listings, ["source_order", "property_type", *_TRAITS, "area_sqm"], pools)
-    in_demand = Lookup.of(questions.selectExpr(*_POOL).distinct()).join(members, _POOL, "semi")
+    in_demand = Lookup.of(kinds.selectExpr(*_POOL).distinct()).join(members, _POOL, "semi")
     earliest = first_in_groups(in_demand, ["source_order"], rules.comparables, _POINT)
     return pin(aggregate(earliest, _POINT, listings="collect_list(source_order)"))
 
@@ -103,7 +108,7 @@ def _cells(points: DataFrame) -> Lookup:
     return Lookup.of(
         aggregate(
             points,
-            [*_POOL, *_TRAITS],
+            _KIND,
             cell="min(array_min(listings))",
             smallest="min(area_sqm)",
             largest="max(area_sqm)",
@@ -112,33 +117,51 @@ def _cells(points: DataFrame) -> Lookup:
     )
 
 
-def _cells_worth_probing(questions: DataFrame, cells: Lookup, rules: ValuationRules, slack: float) -> DataFrame:
-    """For each question, the cells that may hold something within its ``reach``.
-
-    The reach is a distance within which one cell alone is known to have enough listings.
-    """
-    cells = cells.renamed(**{name: f"cell_{name}" for name in _TRAITS})
+def _with_penalty(cells: Lookup, kinds: DataFrame, rules: ValuationRules) -> DataFrame:
+    """Each kind of subject beside each cell of its pool, with the ``penalty`` between them."""
     penalty = (
-        f"({number(rules.bedroom_weight)} * abs(bedrooms_num - cell_bedrooms_num)"
+        f"{number(rules.bedroom_weight)} * abs(bedrooms_num - cell_bedrooms_num)"
         f" + {number(rules.bathroom_weight)} * abs(bathrooms_num - cell_bathrooms_num)"
         f" + IF(furnished = cell_furnished, 0D, {number(rules.furnished_weight)})"
-        f" + IF(payment_method = cell_payment_method, 0D, {number(rules.payment_weight)}))"
+        f" + IF(payment_method = cell_payment_method, 0D, {number(rules.payment_weight)})"
     )
-    # Any run of so many sampled areas is that many listings, none further away than the run's ends.
-    run = rules.comparables
-    starts = [f"least({start}, size(areas) - {run})" for start in range(0, _SAMPLED_AREAS, 4)]
-    spans = (f"greatest(area_sqm - areas[{start}], areas[{start} + {run - 1}] - area_sqm)" for start in starts)
-    at_most = f"IF(size(areas) >= {run}, {penalty} + least({', '.join(spans)}) / area_sqm, double('inf'))"
-    at_least = f"{penalty} + greatest(smallest - area_sqm, area_sqm - largest, 0D) / area_sqm"
-
-    shared_out = questions.repartition(shuffle_width(questions.sparkSession), "question")
-    bounded = aggregate(cells.join(shared_out, _POOL, "inner"), ["question", *_POINT], reach=f"min({at_most})")
-    promising = f"{at_least} <= reach + {number(_TIE_MARGIN - slack)}"
-    if slack:
-        # The cell that set the reach must stay, or too few listings might be found.
-        promising += f" OR {at_most} <= reach"
-    probes = cells.join(bounded, _POOL, "inner").where(promising)
-    return project(probes, *_CELL_ID, "area_sqm", "question", "reach", penalty=penalty)
+    pairs = cells.renamed(**{name: f"cell_{name}" for name in _TRAITS}).join(kinds, _POOL, "inner")
+    return project(pairs, *_KIND, "kind", "cell", "smallest", "largest", "areas", penalty=penalty)
+
+
+def _with_reach(subjects: DataFrame, penalised: DataFrame, count: int) -> DataFrame:
+    """Each subject's ``kind`` and ``reach``: the ``count``-th best distance to the sampled areas of its best cells."""
+    nearest = first_in_groups(penalised, ["penalty", "cell"], 2 * count, ["kind"])
+    sampled = "flatten(collect_list(transform(areas, area -> struct(area AS area, penalty))))"
+    samples = Lookup.of(aggregate(nearest, [*_KIND, "kind"], samples=sampled))
+    distances = "sort_array(transform(samples, one -> abs(one.area - area_sqm) / area_sqm + one.penalty))"
+    reach = f"coalesce(get({distances}, {count - 1}), double('inf'))"
+    return project(samples.join(subjects, _KIND, "inner"), "subject_id", "kind", "area_sqm", reach=reach)
+
+
+def _with_asked_area(subjects: DataFrame, slack: float) -> DataFrame:
+    """Add ``asked_area``, the area rounded on a logarithmic grid, and widen the reach to suit it.
+
+    Rounding by a factor f changes every 1 + distance by f at most. So the listing found for a rank is
+    worse than the best one by no more than (1 + reach) x (f x f - 1), and the grid keeps that within ``slack``.
+    """
+    step = f"log1p({number(slack)} / pow(1.5D, ceil(log(1.5D, 1 + reach))))"
+    rounded = f"IF({step} > 0, exp(rint(ln(area_sqm) / {step}) * {step}), area_sqm)"
+    return derive(subjects, asked_area=rounded, reach=f"(1 + reach) * exp({step} / 2) - 1")
+
+
+def _cells_worth_probing(questions: DataFrame, penalised: DataFrame) -> DataFrame:
+    """For each question, the cells that may hold something within its ``reach``.
+
+    A kind's cells lie in rings of doubling penalty, and a question joins only the rings that it reaches.
+    """
+    ring = "floor(log2(1 + 8 * least({}, 1e3D)))"
+    limit = f"reach + {number(_TIE_MARGIN)}"
+    rings = project(penalised, "kind", *_CELL_ID, "smallest", "largest", "penalty", ring=ring.format("penalty"))
+    reached = derive(questions, ring=f"explode(sequence(0L, {ring.format(limit)}))")
+    at_least = "penalty + greatest(smallest - area_sqm, area_sqm - largest, 0D) / area_sqm"
+    probes = Lookup.stored(rings).join(reached, ["kind", "ring"], "inner").where(f"{at_least} <= {limit}")
+    return probes.selectExpr(*_CELL_ID, "area_sqm", "question", "reach", "penalty")
 
 
 def _closest(probes: DataFrame, points: DataFrame, count: int) -> DataFrame:
@@ -152,10 +175,8 @@ def _closest(probes: DataFrame, points: DataFrame, count: int) -> DataFrame:
     neighbours = project(
         placed, *_CELL_ID, "question", "area_sqm", "reach", "penalty", position=f"explode(sequence({first}, {last}))"
     )
-    measured = derive(
-        Lookup.stored(by_position).join(neighbours, [*_CELL_ID, "position"], "inner"),
-        distance="abs(listed_area - area_sqm) / area_sqm + penalty",
-    )
-    within_reach = measured.where(f"distance <= reach + {number(_TIE_MARGIN)}")
-    candidates = project(within_reach, "question", "distance", source_order="explode(listings)")
-    return first_in_groups(candidates, ["rint(distance * 1e9D)", "source_order"], count, ["question"])
+    measured = Lookup.stored(by_position).join(neighbours, [*_CELL_ID, "position"], "inner")
+    within_reach = measured.where(f"{_DISTANCE} <= reach + {number(_TIE_MARGIN)}")
+    found = ("question", "listed_area", "penalty")
+    candidates = project(within_reach, *found, "area_sqm", source_order="explode(listings)")
+    return first_in_groups(candidates, _NEAREST_FIRST, count, ["question"]).selectExpr(*found, "source_order")

@@ -1,11 +1,13 @@
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
 from askline.market.cleaning import clean
 from askline.operators.frames import derive
 from askline.sources.workspace import stage
+from askline.valuation import comparables
 from askline.valuation.comparables import nearest_listings
 from askline.valuation.facts import MarketFacts
 from askline.valuation.subjects import complete, screen_subjects, with_suggested_tier
@@ -108,6 +110,15 @@ def test_slack_bounds_the_loss_at_every_rank(facts, completed, distances):
         assert pool[listing] <= sorted(pool.values())[place - 1] + 0.05
 
 
+def test_slack_lets_subjects_of_nearly_equal_area_share_their_probes(spark, facts):
+    crowd = complete(subjects(spark, ({"area_sqm": 90 + n / 7, "bedrooms_num": 2.0} for n in range(400))), facts)
+    with patch.object(comparables, "_closest", wraps=comparables._closest) as search:
+        exact, near = (rows(nearest_listings(crowd, facts, slack=slack)) for slack in (0, 0.05))
+    assert all(0 <= 1 / found[3] - 1 / best[3] + 1e-9 <= 0.05 for best, found in zip(exact, near, strict=True))
+    probes = [call.args[0].count() for call in search.call_args_list]
+    assert probes[1] < probes[0] / 10
+
+
 def test_suggested_tier_equals_brute_force(facts, completed, either_size):
     estimated = derive(completed, predicted_price_per_sqm="exp(ln(10000 * (1 + subject_id % 9)))")
     market = facts.listings.collect()
