@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from askline.functions.sql import all_of
-from askline.operators.frames import aggregate, derive, only_row, project
+from askline.operators.frames import aggregate, derive, only_row, project, union
 from askline.schemas import ROW_IDS
 from askline.session import broadcast_bytes, shuffle_width, task_rows
 from askline.sources.workspace import pin
 
 _SLOTS_PER_TASK = 16
+_BLOOM_HASHES = 3
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,23 @@ class Lookup:
         strategy = "broadcast" if self.small else "merge"
         return rows.join(table.hint(strategy), F.expr(condition), how).drop("_salt", *aliases.values())
 
+    def sifted_join(self, rows: DataFrame, key: str, how: str, balanced: bool = False) -> DataFrame:
+        """A left or inner ``join`` for wide rows of which few have a match.
+
+        Where the table is too large to broadcast, a Bloom filter of its keys that just fits the limit is
+        broadcast instead, and only the rows that pass it are shuffled.
+        """
+        if self.small:
+            return self.join(rows, [key], how)
+        word = f"pmod(xxhash64({key}), {max(broadcast_bytes(rows.sparkSession) // 16, 1)})"
+        bits = f"({' | '.join(f'shiftleft(1L, hash({key}, {seed}) & 63)' for seed in range(_BLOOM_HASHES))})"
+        bloom = pin(aggregate(derive(self.frame, _word=word), ["_word"], _bits=f"bit_or({bits})"))
+        tested = rows.join(F.broadcast(bloom), F.expr(f"_word = {word}"), "left")
+        passes = F.expr(f"(_bits & {bits}) <=> {bits}")
+        passed, others = (tested.where(condition).drop("_word", "_bits") for condition in (passes, ~passes))
+        matched = self.join(passed, [key], how, balanced)
+        return union([matched, others]) if how == "left" else matched
+
 
 def _row_hash(rows: DataFrame, keys: Sequence[str]) -> str:
     """A hash that tells the rows of one key apart. It depends on the row alone, so a retried task repeats it."""

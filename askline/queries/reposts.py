@@ -9,8 +9,9 @@ from askline.queries import inputs
 from askline.reposts.blocks import candidate_rows, candidate_texts
 from askline.reposts.exact import VERDICT_COLUMNS
 from askline.reposts.families import family_members, rule_impact
+from askline.reposts.rules import STRONG
 from askline.reposts.signatures import minhash_signatures
-from askline.reposts.similarity import STRONG, TextMatches
+from askline.reposts.similarity import TextMatches
 
 
 def remove_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +34,9 @@ def similar_listing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_repost_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give all exact and nearly all strong pairs, searching large blocks by MinHash. Every pair is verified."""
-    matches = TextMatches.find(candidate_texts(inputs.scrape(spark, data_dir)), minhash_signatures, STRONG)
+    """Give all exact and nearly all strong pairs, searching every block by MinHash. Every pair is verified."""
+    texts = candidate_texts(inputs.scrape(spark, data_dir))
+    matches = TextMatches.find(texts, minhash_signatures, STRONG, direct_block_texts=0)
     return matches.advert_pairs().where("match_rule <> 'balanced'").selectExpr(
         "left_order", "right_order", "match_rule"
     )

@@ -92,4 +92,4 @@ def _possible_members(scrape: DataFrame) -> DataFrame:
     adverts = with_block_key(require_columns(scrape, SCRAPE))
     hashed = derive(adverts, _block_hash=f"xxhash64({', '.join(_BLOCK_VALUES)})")
     shared = aggregate(hashed, ["_block_hash"], members="count(*)").where("members > 1").drop("members")
-    return Lookup.of(shared).join(hashed, ["_block_hash"], "semi").drop("_block_hash")
+    return Lookup.of(shared).sifted_join(hashed, "_block_hash", "inner").drop("_block_hash")

@@ -24,7 +24,7 @@ def mark_reposts(scrape: DataFrame) -> DataFrame:
     groups = aggregate(members, ["copy_key"], best="max(merit)", copies="count(*)").where("copies > 1")
     winners = project(groups, "copy_key", _winner="best.source_order", _winner_listing="best.listing_id")
     losers = Lookup.of(winners).join(members, ["copy_key"], "inner").where("source_order <> _winner")
-    marked = Lookup.of(losers.drop("copy_key", "merit")).join(scrape, ["source_order"], balanced=True)
+    marked = Lookup.of(losers.drop("copy_key", "merit")).sifted_join(scrape, "source_order", "left", balanced=True)
 
     def by_outcome(placeholder: str, repost: str, kept: str) -> str:
         return first_match([(IS_PLACEHOLDER, placeholder), ("_winner IS NOT NULL", repost)], kept)

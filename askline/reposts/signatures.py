@@ -9,14 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from askline.functions.sql import array
-from askline.operators.frames import aggregate, derive, project
+from askline.functions.sql import array, text
+from askline.operators.frames import aggregate, derive, fan_out, project
 from askline.operators.lookup import Lookup
+from askline.reposts.rules import STRONG
+from askline.sources.workspace import pin
 
 _GRAM = 3
 _SHINGLE = 4
-_BANDS = 24
-_HASHES_PER_TEXT_AND_BAND = 2
+_BANDS = 32
+_HASHES_PER_BAND = 4
+_FIELDS = ("title", "description")
+# A block's template is the shingles that over half of its texts, and over this many, have.
+_TEMPLATE_TEXTS = 100
+# Two unrelated fillings of a template's gap take at least this many edits per character.
+_EDITS_PER_OWN_CHARACTER = 0.6
 
 
 def lossless_signatures(texts: DataFrame) -> DataFrame:
@@ -48,27 +55,50 @@ def lossless_signatures(texts: DataFrame) -> DataFrame:
 
 
 def minhash_signatures(texts: DataFrame) -> DataFrame:
-    """MinHash bands that nearly every pair meeting the strong text rule shares.
+    """Signatures that nearly every pair meeting the strong text rule shares, and few others do.
 
-    A band joins two minimum hashes of the title's shingles to two of the description's.
-    With one text 90% alike, or both 95%, and the edits spread as badly as can be, a band
-    agrees with probability 0.18, and at least one of 24 with probability 0.99.
+    Only telling shingles are sketched: those that some other text of the block has too, but that are
+    not part of its template. Texts that share 60% of these agree on one of 32 bands of four minimum
+    hashes with probability 0.99. Texts that are little else than the template can match without a
+    telling shingle, so they get further signatures in common.
     """
-    seeds = range(_BANDS * _HASHES_PER_TEXT_AND_BAND)
-    fields = ("title_text", "description_text")
-    sketches = [
-        aggregate(
-            project(texts, "text_id", shingle=f"explode({_hashed_pieces(field, _SHINGLE)})"),
-            ["text_id"],
-            **{f"{field}_{seed}": f"min(xxhash64(shingle, {seed}))" for seed in seeds},
-        )
-        for field in fields
-    ]
-    bands = (
-        f"xxhash64({', '.join(f'{field}_{seed}' for field in fields for seed in seeds[band::_BANDS])})"
-        for band in range(_BANDS)
+    pieces = ({"field": text(field), "pieces": _hashed_pieces(f"{field}_text", _SHINGLE)} for field in _FIELDS)
+    text_key = ["block_key", "text_id"]
+    shingles = pin(fan_out(texts, text_key, pieces)).selectExpr("*", "posexplode(pieces) AS (place, shingle)")
+    shingles = shingles.drop("pieces")
+    blocks = Lookup.of(aggregate(texts, ["block_key"], usual=f"greatest(count(*) DIV 2, {_TEMPLATE_TEXTS})"))
+    uses = aggregate(shingles, ["block_key", "shingle"], uses="count(DISTINCT text_id)").where("uses > 1")
+    shared = Lookup.of(project(blocks.join(uses, ["block_key"]), "block_key", "shingle", template="uses > usual"))
+    # A character is a text's own if no shingle of the template covers it.
+    covering = f"PARTITION BY text_id, field ORDER BY place ROWS {_SHINGLE - 1} PRECEDING"
+    marked = derive(shared.join(shingles, ["block_key", "shingle"]), covered=f"max(template) OVER ({covering})")
+    profiles = aggregate(
+        marked,
+        ["text_id"],
+        telling="collect_set(IF(NOT template, shingle, NULL))",
+        **{f"own_{field}": f"count_if(field = {text(field)} AND covered IS NOT TRUE)" for field in _FIELDS},
     )
-    return project(sketches[0].join(sketches[1], "text_id"), "text_id", signatures=array(bands))
+
+    def near_template(field: str, floor: int) -> str:
+        return f"own_{field} * {_EDITS_PER_OWN_CHARACTER}D <= {100 - floor} * length({field}_text) / 100"
+
+    by_template = (
+        f"IF({near_template('title', STRONG.both)} AND {near_template('description', STRONG.both)}, 0L, NULL)",
+        f"IF({near_template('description', STRONG.one)}, xxhash64('title', title_text), NULL)",
+        f"IF({near_template('title', STRONG.one)}, xxhash64('description', description_text), NULL)",
+    )
+    minima = (f"array_min(transform(telling, one -> xxhash64(one, band, {n})))" for n in range(_HASHES_PER_BAND))
+    bands = f"IF(size(telling) > 0, transform(sequence(1, {_BANDS}), band -> xxhash64({', '.join(minima)})), array())"
+    every = f"explode(array_distinct(concat({bands}, array_compact({array(by_template)}))))"
+    return _one_per_gathering(pin(project(texts.join(profiles, "text_id"), *text_key, signature=every)))
+
+
+def _one_per_gathering(signed: DataFrame) -> DataFrame:
+    """Rename signatures after the texts that have them, so that a text travels once to each different company."""
+    company = {"members": "count(*)", "company": "bit_xor(xxhash64(text_id))"}
+    gatherings = Lookup.of(aggregate(signed, ["block_key", "signature"], **company).where("members > 1"))
+    met = gatherings.join(signed, ["block_key", "signature"], "inner")
+    return aggregate(met, ["text_id"], signatures="collect_set(company)")
 
 
 def _hashed_pieces(value: str, width: int) -> str:

@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from askline.functions.sql import all_of, first_match, struct
 from askline.operators.frames import aggregate, derive, derive_once, project, union
 from askline.operators.lookup import Lookup
+from askline.reposts.rules import BALANCED, Floors, match_rule
 from askline.reposts.signatures import lossless_signatures
 from askline.session import shuffle_width, together
 from askline.sources.workspace import pin
@@ -34,18 +34,6 @@ _WORTH_SKIPPING = 16
 Signatures = Callable[[DataFrame], DataFrame]
 
 
-class Floors(NamedTuple):
-    """The similarity that a rule asks of both texts, of one if the other is identical, and under a shared code."""
-
-    both: int
-    one: int
-    coded: int
-
-
-STRONG = Floors(both=95, one=90, coded=80)
-BALANCED = Floors(both=90, one=80, coded=70)
-
-
 @dataclass(frozen=True)
 class TextMatches:
     """The matches among the distinct texts of ``candidate_texts``.
@@ -68,7 +56,10 @@ class TextMatches:
         floors: Floors = BALANCED,
         direct_block_texts: int = DIRECT_BLOCK_TEXTS,
     ) -> TextMatches:
-        """Compare the texts. With ``STRONG`` floors the search is cheaper and may miss merely balanced links."""
+        """Compare the texts. With ``STRONG`` floors the search is cheaper and may miss merely balanced links.
+
+        Blocks of up to ``direct_block_texts`` skip the signatures, which only lossless ones should allow.
+        """
         content = ["copy_key", "block_key", "title_text", "description_text"]
         texts = pin(aggregate(members, content, text_id="min(source_order)", copies="count(*)", best="max(merit)"))
         blocks = Lookup.of(aggregate(texts, ["block_key"], rivals="count(*)").where("rivals > 1"))
@@ -121,19 +112,6 @@ class TextMatches:
         )
 
 
-def _match_rule(same_reference: str) -> str:
-    """The strictest rule that a pair meets (exact, strong or balanced), or null."""
-    better = "greatest(title_similarity, description_similarity)"
-    worse = "least(title_similarity, description_similarity)"
-
-    def meets(floors: Floors, under_a_code: str) -> str:
-        by_text = f"{worse} >= {floors.both} OR ({better} = 100 AND {worse} >= {floors.one})"
-        return f"{by_text} OR ({same_reference} AND {under_a_code} >= {floors.coded})"
-
-    rules = {f"{worse} = 100": "'exact'", meets(STRONG, worse): "'strong'", meets(BALANCED, better): "'balanced'"}
-    return first_match(rules.items())
-
-
 def _candidate_pairs(entries: DataFrame, floors: Floors) -> DataFrame:
     """The texts ``a`` and ``b`` that share block, code (or none) and a signature, each pair once."""
     meeting = ["block_key", "specific_reference", "signature"]
@@ -186,7 +164,7 @@ def _score(pairs: DataFrame, floors: Floors) -> DataFrame:
         left_key="IF(a.id < b.id, a.key, b.key)",
         right_key="IF(a.id < b.id, b.key, a.key)",
         shared_reference="specific_reference",
-        match_rule=_match_rule(coded),
+        match_rule=match_rule(coded),
     )
     return links.where("match_rule IS NOT NULL")
 

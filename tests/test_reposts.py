@@ -1,14 +1,20 @@
 import random
 from itertools import combinations
+from string import ascii_lowercase
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from askline.operators.lookup import Lookup
+from askline.queries.reposts import approx_repost_pairs
+from askline.reposts import similarity as pair_search
 from askline.reposts.blocks import candidate_rows, candidate_texts
 from askline.reposts.exact import kept_adverts, mark_reposts
 from askline.reposts.families import family_members, rule_impact
+from askline.reposts.rules import STRONG
 from askline.reposts.signatures import minhash_signatures
-from askline.reposts.similarity import STRONG, TextMatches
+from askline.reposts.similarity import TextMatches
 from tests.builders import NAN, column, rows, scrape
 
 ALPHABET = "abcdefghéشقة𐐨"
@@ -110,6 +116,37 @@ def test_minhash_finds_nearly_all_strong_pairs_and_no_false_ones(spark, crowded_
     assert len(strong & found) >= 0.95 * len(strong)
 
 
+def test_a_block_from_one_template_is_not_searched_pair_by_pair(spark, tmp_path):
+    draw, adverts, planted = random.Random(3), [], set()
+    for order in range(5_000):
+        unit, view, finish = ("".join(draw.choices(ascii_lowercase, k=12)) for _ in range(3))
+        description = f"Unit {unit} in our new tower has a view of {view}, comes with {finish} and is ready to move into."
+        if order % 25 == 1:
+            description = adverts[-1]["description"].replace("tower", "towers" if order % 50 == 1 else "Tower")
+            planted.add((order - 1, order, "strong" if order % 50 == 1 else "exact"))
+        adverts.append({"description": description})
+    # These differ from the bare template by so little that they match without sharing anything else.
+    adverts[-3:] = ({"description": description.replace(unit, n).replace(view, "").replace(finish, "")} for n in "123")
+    planted |= {(*pair, "strong") for pair in combinations(range(4_997, 5_000), 2)}
+    compared = {}
+    for size in (1_250, 5_000):
+        scrape(spark, adverts[:size]).write.parquet(f"{tmp_path}/{size}/raw_listings.parquet")
+        with patch.object(pair_search, "_score", wraps=pair_search._score) as scoring:
+            found = set(rows(approx_repost_pairs(spark, f"{tmp_path}/{size}")))
+        compared[size] = scoring.call_args.args[0].count()
+    assert found == planted
+    assert compared[5_000] < min(8 * compared[1_250], 5_000)
+
+
+def test_lone_adverts_are_not_shuffled_when_nothing_can_be_broadcast(spark, tight_limits):
+    adverts = scrape(spark, [{"agent_id": str(n % 900)} for n in range(1_000)])
+    with patch.object(Lookup, "join", autospec=True, side_effect=Lookup.join) as join:
+        assert mark_reposts(adverts).where("outcome = 'repost'").count() == 100
+    shuffled = [call.args[1] for call in join.call_args_list if not call.args[0].small]
+    sharing_a_block, reposts = (side.count() for side in shuffled if "description" in side.columns)
+    assert 200 <= sharing_a_block < 230 and 100 <= reposts < 130
+
+
 def test_a_large_group_of_copies_gives_each_pair_once(spark):
     adverts = [{"description": "a" * 30}] * 300 + [{"description": "a" * 29}] * 3
     pairs = TextMatches.find(candidate_texts(scrape(spark, adverts))).advert_pairs()
