@@ -1,23 +1,23 @@
 """Answers to saved dashboard views, for all views at once.
 
-A view is a row of lists and bounds. Each is expanded to the property types it lets
-through, so that views and listings meet in an equi-join.
+A view is a row of lists and bounds. Views are filed under the property types they let through.
+Each listing is tested once against those of its type, and stored with the ids of the views it passes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from askline.config import DEFAULTS, CleaningRules
 from askline.functions.sql import all_of, number, text, text_array
 from askline.market.summaries import SUBMARKET_MEASURES, TYPICAL_LISTING, busiest_compounds
-from askline.operators.frames import aggregate, derive, fan_out, only_row, project
+from askline.operators.frames import aggregate, derive, fan_out, only_row, project, row_count
 from askline.operators.lookup import Lookup
 from askline.operators.quantiles import Quantile, median, summarize
 from askline.operators.ranking import number_rows, sample_rows, top_rows
-from askline.sources.workspace import pin
+from askline.sources.workspace import pin, stage
 
 OPPORTUNITY_ORDER = ("round(opportunity_magnitude, 9) DESC", "source_order")
 
@@ -33,6 +33,7 @@ _FACET_PARENTS = {
     "completion_status": "''",
     "listing_level": "''",
 }
+_VIEWS_PER_BUNDLE = 1_000
 _PLACE_LISTS = {"regions": "market_region", "towns": "town"}
 _BOUNDED = {"area": "area_sqm", "price": "price_egp"}
 _BOUNDS = tuple(f"{name}_{end}" for name in _BOUNDED for end in ("min", "max"))
@@ -59,11 +60,12 @@ def with_default_bounds(views: DataFrame, listings: DataFrame) -> DataFrame:
 def matching_listings(
     bounded_views: DataFrame, tiered: DataFrame, rules: CleaningRules = DEFAULTS.cleaning
 ) -> DataFrame:
-    """Each listing once for every view of ``with_default_bounds`` that it passes, with its ``filter_id``."""
+    """Each listing's type, area and prices, once for every view of ``with_default_bounds`` that it passes."""
     lists = {**_PLACE_LISTS, "tiers": "market_tier"}
-    within = [f"{column} BETWEEN {name}_min AND {name}_max" for name, column in _BOUNDED.items()]
+    within = [f"{column} BETWEEN view.{name}_min AND view.{name}_max" for name, column in _BOUNDED.items()]
     controls = bounded_views.selectExpr("filter_id", "property_types", *lists, *_BOUNDS)
-    return _matches(controls, tiered, [*_chosen(lists), *within], rules)
+    kept = ["source_order", "property_type", "price_per_sqm", *_BOUNDED.values()]
+    return _matches(controls, tiered, [*_chosen(lists), *within], rules, kept)
 
 
 def view_figures(bounded_views: DataFrame, tiered: DataFrame, rules: CleaningRules = DEFAULTS.cleaning) -> DataFrame:
@@ -127,7 +129,7 @@ def matching_opportunities(
         statuses=f"coalesce(statuses, {text_array(['Underpriced', 'Overpriced'])})",
         confidences=f"coalesce(confidences, {text_array(['High', 'Medium'])})",
     )
-    wanted = ["array_contains(statuses, pricing_status)", "array_contains(confidences, model_confidence)"]
+    wanted = ["array_contains(view.statuses, pricing_status)", "array_contains(view.confidences, model_confidence)"]
     return _matches(controls, opportunities, wanted, rules)
 
 
@@ -138,11 +140,22 @@ def largest_opportunities(matches: DataFrame, limit: int = 500) -> DataFrame:
 
 def _chosen(lists: Mapping[str, str]) -> list[str]:
     """A null or empty list lets everything pass."""
-    return [f"{name} IS NULL OR size({name}) = 0 OR array_contains({name}, {column})" for name, column in lists.items()]
+    return [
+        f"coalesce(array_size(view.{name}), 0) = 0 OR array_contains(view.{name}, {column})"
+        for name, column in lists.items()
+    ]
 
 
-def _matches(controls: DataFrame, rows: DataFrame, conditions: list[str], rules: CleaningRules) -> DataFrame:
+def _matches(
+    controls: DataFrame, rows: DataFrame, conditions: list[str], rules: CleaningRules, kept: Sequence[str] = ()
+) -> DataFrame:
+    """``filter_id`` and the ``kept`` columns, or all, for each row and each ``view`` whose conditions it meets."""
+    kept = kept or rows.columns
     types = f"IF(size(property_types) > 0, array_distinct(property_types), {text_array(rules.property_types)})"
-    by_type = derive(controls, property_type=f"explode({types})").where("property_type IS NOT NULL")
-    joined = Lookup.stored(by_type.drop("property_types")).join(rows, ["property_type"], "inner")
-    return joined.where(all_of(conditions)).selectExpr("filter_id", *rows.columns)
+    # A bundle is one cell of a row, so a very long list of views is cut into several.
+    bundle = f"pmod(xxhash64(filter_id), {row_count(controls) // _VIEWS_PER_BUNDLE + 1})"
+    filed = project(controls, view="struct(*)", bundle=bundle, property_type=f"explode({types})")
+    bundles = aggregate(filed.dropna(subset="property_type"), ["property_type", "bundle"], views="collect_list(view)")
+    passed = f"filter(views, view -> {all_of(conditions)}).filter_id"
+    tested = stage(project(Lookup.of(bundles).join(rows, ["property_type"], "inner"), *kept, filter_ids=passed))
+    return tested.selectExpr("explode(filter_ids) AS filter_id", *kept)

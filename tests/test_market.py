@@ -78,6 +78,16 @@ def test_views_with_odd_lists_and_bounds(spark, either_size):
     assert column(figures, "listings", "filter_id") == [3, 2, 0, 0, 0]
 
 
+def test_view_matches_are_worked_out_once(spark, tight_limits, capsys):
+    tiered = assign_tiers(clean(scrape(spark, [{}, {"town": "Brook"}])))
+    saved = views.with_default_bounds(table(spark, VIEW, [{"filter_id": 1}, {"filter_id": 2, "towns": ["Brook"]}]), tiered)
+    matches = views.matching_listings(saved, tiered)
+    assert rows(matches, "filter_id", "source_order") == [(1, 0), (1, 1), (2, 1)]
+    matches.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Exchange" not in plan and "title" not in plan
+
+
 def test_only_money_is_converted(spark):
     errors = local_table(spark, [(96.0, 0.5, 100.0)], "mae_egp double, mape double, area_sqm double")
     assert in_dollars(errors).first().asDict() == {"mae_usd": 2, "mape": 0.5, "area_sqm": 100}
