@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from askline.operators.frames import aggregate, derive, fan_out, only_row, project
 from askline.operators.lookup import Lookup
 from askline.session import ship_by_value, task_rows
-from askline.sources.workspace import pin
+from askline.sources.workspace import pin, stage
 
 ship_by_value(__name__)
 
@@ -39,7 +39,8 @@ def connected_components(edges: DataFrame, region: str, by: Sequence[str] = ())
         merges.append(_merge_into_neighbours(edges, by, step))
         for end in ("left_node", "right_node"):
             edges = _follow(edges, end, merges[-1], by)
-        edges = pin(edges.where("left_node <> right_node").distinct())
+        # A checkpoint would inherit the joins' size estimate, whose digits then triple with every step.
+        edges = stage(edges.where("left_node <> right_node").distinct())
 
     bundles = derive(edges, _bundle=f"pmod(xxhash64({region}), {math.ceil(load['total'] / limit)})").drop(region)
     layout = project(edges, *by, node="left_node", component="right_node").schema
