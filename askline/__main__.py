@@ -8,12 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from askline.config import DEFAULTS, Settings
+from askline.market.marts import in_dollars
 from askline.models.fair_price import PREDICTORS
+from askline.models.manifest import Manifest
 from askline.plans.assurance import check_run
-from askline.plans.ingestion import as_scrape, ingest_exports
-from askline.plans.market_run import is_complete, run_market
+from askline.plans.ingestion import ingest_exports, numbered
+from askline.plans.market_run import is_complete, run_from_exports, run_market
 from askline.plans.valuations import value_subjects
-from askline.schemas import MissingColumnsError
+from askline.schemas import SCRAPE, MissingColumnsError
 from askline.session import build_session
 from askline.sources import files
 from askline.sources.scrapes import read_scrape
@@ -32,15 +34,18 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> int:
     """Turn a folder of the scraper's CSV exports into a scrape, setting malformed records aside."""
     outputs = Outputs(spark, options.output)
     ingest_exports(options.exports, outputs)
-    adverts = outputs.write("scrape", as_scrape(outputs.read("adverts"))).count()
+    adverts = outputs.write("scrape", numbered(outputs.read("adverts")).select(*SCRAPE)).count()
     print(f"read {adverts:,} adverts into {outputs.path('scrape')}; quarantined {outputs.read('quarantine').count():,}")
     return 0
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Turn a scrape into a scored market, summaries and a report."""
-    scrape, settings = _scrape(spark, options), _settings(spark, options)
-    published = run_market(scrape, options.root, model=options.model, retrain=options.retrain, settings=settings)
+    choices = {"model": options.model, "retrain": options.retrain, "settings": _settings(spark, options)}
+    if options.exports:
+        published = run_from_exports(spark, options.exports, options.root, **choices)
+    else:
+        published = run_market(_scrape(spark, options), options.root, **choices)
     print(published.read_text("report.md"))
     return 0
 
@@ -58,17 +63,26 @@ def value(spark: SparkSession, options: argparse.Namespace) -> int:
     """Value a table of properties with the model and the market of a finished run."""
     published, outputs = _finished_run(spark, options), Outputs(spark, options.output)
     subjects, market = spark.read.parquet(options.subjects), published.read("market_mart")
-    valued = value_subjects(subjects, market, published.path("model"), outputs, _settings(spark, options))
+    settings = _settings(spark, options)
+    valued = value_subjects(subjects, market, published.path("model"), outputs, settings, options.egp_per_usd)
     print(f"valued {valued.count():,} subjects into {options.output}")
     return 0
 
 
+def describe(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Show how a run's saved model was trained and how accurate it proved."""
+    table = Manifest.load(spark, Outputs(spark, options.root).path("model")).table(spark)
+    shown = table if options.egp_per_usd is None else in_dollars(table, options.egp_per_usd)
+    for name, content in shown.first().asDict().items():
+        print(f"{name:16} {'' if content is None else content}")
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="askline", description="Asking-price analytics for property listings.")
     commands = parser.add_subparsers(required=True)
-    parsers = {
-        command: commands.add_parser(command.__name__, help=command.__doc__) for command in (ingest, run, check, value)
-    }
+    actions = (ingest, run, check, value, describe)
+    parsers = {command: commands.add_parser(command.__name__, help=command.__doc__) for command in actions}
     for command, arguments in parsers.items():
         arguments.set_defaults(command=command)
         if command is not ingest:
@@ -77,6 +91,10 @@ def _parser() -> argparse.ArgumentParser:
             source = arguments.add_mutually_exclusive_group(required=True)
             source.add_argument("--parquet", help="the scrape as a Parquet table")
             source.add_argument("--csv", help="a folder with the scrape as CSV in deduplicated/ or raw/")
+            if command is run:
+                source.add_argument("--exports", help="the scraper's own CSV file, or a folder of them")
+        if command in (value, describe):
+            arguments.add_argument("--egp-per-usd", type=float, help="give amounts in US dollars, at this rate")
         if command in (run, value):
             arguments.add_argument("--settings", help="a JSON file that overrides default settings")
         if command in (ingest, value):

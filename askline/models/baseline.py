@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -25,6 +26,7 @@ class MedianBaseline:
     """Predicts the median log price of the town and type, else of the type, else of all rows."""
 
     kind: ClassVar[str] = "baseline"
+    features: ClassVar[Sequence[str]] = ("town", "property_type")
 
     medians: Lookup
     by_type: dict[str, float]

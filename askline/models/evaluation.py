@@ -29,6 +29,12 @@ _MEASURES = {
     "mape": f"avg({_ERROR} / greatest(price_egp, 1))",
     "smape": f"avg(2 * {_ERROR} / greatest(price_egp + predicted_fair_price, 1))",
 }
+# The errors of a slice of the listings, in which a price equal to its estimate up to rounding has none.
+SLICE_MEASURES = {
+    "mae_egp": f"avg(abs({_RESIDUAL}))",
+    "median_ae_egp": median(f"abs({_RESIDUAL})"),
+    "mape": f"avg(abs({_RESIDUAL}) / price_egp)",
+}
 
 
 def accuracy(priced: DataFrame, by: Sequence[str] = (), /, **extra: str) -> DataFrame:
@@ -48,14 +54,8 @@ def with_errors(priced: DataFrame) -> DataFrame:
 def errors_by_slice(priced: DataFrame, dimensions: Sequence[str] = SLICE_DIMENSIONS) -> DataFrame:
     """Errors for every value of every dimension."""
     levels = ({"dimension": text(name), "level_name": name} for name in dimensions)
-    return summarize(
-        fan_out(derive(priced, error=f"abs({_RESIDUAL})"), ["error", "price_egp"], levels),
-        ["dimension", "level_name"],
-        sample_size="count(*)",
-        mae_egp="avg(error)",
-        median_ae_egp=median("error"),
-        mape="avg(error / price_egp)",
-    )
+    slices = fan_out(priced, ["price_egp", "predicted_fair_price"], levels)
+    return summarize(slices, ["dimension", "level_name"], sample_size="count(*)", **SLICE_MEASURES)
 
 
 def worst_errors(priced: DataFrame, limit: int = 10) -> DataFrame:

@@ -3,21 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import asdict, astuple, dataclass, replace
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from askline.config import DEFAULTS, BoostingSettings, ConfidenceRules
+from askline.config import DEFAULTS, BoostingSettings, ConfidenceRules, Settings
 from askline.functions.pricing import difference, pricing_status
 from askline.functions.sql import number
 from askline.models.baseline import MedianBaseline
-from askline.models.boosting import BoostedModel, Booster
+from askline.models.boosting import BoostedModel
+from askline.models.evaluation import accuracy
+from askline.models.manifest import Manifest
 from askline.models.profile import TrainingProfile
-from askline.models.split import IS_TRAIN, IS_TRAIN_OR_VALIDATION, IS_VALIDATION
-from askline.operators.frames import derive, local_table, only_row
+from askline.models.split import IS_TEST, IS_TRAIN, IS_TRAIN_OR_VALIDATION, IS_VALIDATION
+from askline.operators.frames import aggregate, derive, local_table, only_row
 from askline.operators.quantiles import Quantile, median, summarize
-from askline.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from askline.session import together
 from askline.sources.tables import Outputs
 
@@ -35,9 +38,6 @@ FAIR_PRICE_COLUMNS = (
 )
 CONFIDENCE_COLUMNS = ("model_support_count", "out_of_distribution_flags", "model_confidence")
 
-_MANIFEST = "manifest.json"
-_FEATURE_LISTS = {"numeric": list(NUMERIC_FEATURES), "categorical": list(CATEGORICAL_FEATURES)}
-
 
 @dataclass(frozen=True)
 class Calibration:
@@ -125,28 +125,51 @@ class FairPriceModel(CalibratedModel):
         """``price`` and the ``CONFIDENCE_COLUMNS``."""
         return self.profile.with_confidence(self.price(listings), rules)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model. Its manifest is voided first and written last, so half a model never loads."""
+    def save(self, path: str, split: DataFrame, settings: Settings = DEFAULTS) -> None:
+        """Write the model, and a manifest of the ``split`` and the ``settings`` that it was fitted with.
+
+        The manifest is voided first and written last, so half a model never loads.
+        """
+        spark, predictor = split.sparkSession, self.predictor
         folder = Outputs(spark, path)
-        folder.write_json(_MANIFEST, {})
-        together(
+        parts = {"train_rows": IS_TRAIN, "validation_rows": IS_VALIDATION, "test_rows": IS_TEST}
+        log_error = "sqrt(avg(pow(log_price - predicted_log_price, 2)))"
+        Manifest.void(folder)
+        sizes, errors, *_ = together(
             spark,
-            lambda: self.predictor.save(folder),
+            lambda: only_row(aggregate(split, **{name: f"count_if({rows})" for name, rows in parts.items()})),
+            lambda: only_row(accuracy(self.price(split.where(IS_TEST)), rmse_log=log_error)),
+            lambda: predictor.save(folder),
             lambda: folder.write("calibration", self.calibration.table(spark)),
             lambda: folder.write("profile", self.profile.table()),
         )
-        folder.write_json(_MANIFEST, {"kind": self.predictor.kind, "features": _FEATURE_LISTS})
+        Manifest(
+            kind=predictor.kind,
+            target="log_price",
+            features=list(predictor.features),
+            rounds=predictor.trees.rounds if isinstance(predictor, BoostedModel) else None,
+            settings=asdict(settings),
+            split_sizes=sizes.asDict(),
+            calibration=asdict(self.calibration),
+            test_metrics=errors.asDict(),
+        ).save(folder)
+
+    @classmethod
+    def is_saved_at(cls, spark: SparkSession, path: str) -> bool:
+        """Whether a whole, readable model lies there."""
+        try:
+            cls.load(spark, path)
+        except (FileNotFoundError, KeyError, ValueError, PySparkException, Py4JJavaError):
+            return False
+        return True
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> FairPriceModel:
-        folder = Outputs(spark, path)
-        manifest = folder.read_json(_MANIFEST, default={})
-        if not manifest:
-            raise FileNotFoundError(f"there is no saved model at {path}: its manifest is absent or unfinished")
-        if manifest["features"] != _FEATURE_LISTS:
+        folder, manifest = Outputs(spark, path), Manifest.load(spark, path)
+        if manifest.features != list(PREDICTORS[manifest.kind].features):
             raise ValueError(f"the model at {path} was trained on other features")
         steps = (
-            lambda: PREDICTORS[manifest["kind"]].load(folder),
+            lambda: PREDICTORS[manifest.kind].load(folder),
             lambda: Calibration(*only_row(folder.read("calibration"))),
             lambda: TrainingProfile.from_table(folder.read("profile")),
         )
@@ -173,11 +196,20 @@ def boost(
 ) -> list[BoostedModel]:
     """The boosted model of the train rows, stopped early on the validation rows, and then the ``refits``.
 
-    A refit learns from its own rows with its own settings, for as many rounds as proved best.
+    The refits are those of ``refit``. They grow alongside the first fit and are cut to length afterwards.
     """
-    fits = [(split.where(IS_TRAIN), settings), *refits]
-    first, *followers = together(split.sparkSession, *(partial(Booster, *fit) for fit in fits))
-    return first.stop_early(split.where(IS_VALIDATION), followers)
+    fits = [(split.where(IS_TRAIN), settings, split.where(IS_VALIDATION)), *refits]
+    stopped, *others = together(split.sparkSession, *(partial(BoostedModel.fit, *fit) for fit in fits))
+    return [stopped, *(other.first(_refit_rounds(stopped, own)) for other, (_, own) in zip(others, refits))]
+
+
+def refit(stopped: BoostedModel, rows: DataFrame, settings: BoostingSettings) -> BoostedModel:
+    """A model of other rows, with as many rounds as proved best and at least ``min_refit_rounds``."""
+    return BoostedModel.fit(rows, replace(settings, max_rounds=_refit_rounds(stopped, settings)))
+
+
+def _refit_rounds(stopped: BoostedModel, settings: BoostingSettings) -> int:
+    return min(max(stopped.trees.rounds, settings.min_refit_rounds), settings.max_rounds)
 
 
 def final_boosted_model(split: DataFrame, settings: BoostingSettings = DEFAULTS.boosting) -> BoostedModel:

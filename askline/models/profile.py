@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from askline.config import DEFAULTS, ConfidenceRules
 from askline.functions.pricing import confidence
 from askline.functions.sql import number
-from askline.models.encoding import LEVEL, feature_levels
+from askline.models.encoding import LEVEL, feature_levels, join_levels
 from askline.operators.frames import aggregate, derive, local_table, only_row, project, union
 from askline.operators.lookup import Lookup
 from askline.operators.quantiles import Quantile, summarize
+from askline.schemas import CATEGORICAL_FEATURES
 from askline.session import together
 
 RANGED_FEATURES = ("area_sqm", "bedrooms_num", "bathrooms_num")
@@ -95,3 +96,9 @@ class TrainingProfile:
             out_of_distribution_flags=" + ".join(f"int({condition})" for condition in self.unusual().values()),
         )
         return derive(counted, model_confidence=confidence("model_support_count", "out_of_distribution_flags", rules))
+
+    def with_novelty(self, listings: DataFrame) -> DataFrame:
+        """Add ``has_unseen_level``: whether any categorical feature has a value that no training row had."""
+        counted = join_levels(listings, Lookup.of(self.levels), "records")
+        unseen = " OR ".join(f"{name}_code IS NULL" for name in CATEGORICAL_FEATURES)
+        return project(counted, *listings.columns, has_unseen_level=unseen)

@@ -39,7 +39,7 @@ _FOLDS = (1, 2)
 class Trial:
     """One of ``CANDIDATES``, fitted on the train rows and applied to the validation rows.
 
-    The times are wall-clock and include preprocessing; trials that run together share the cluster.
+    The times are wall-clock and include preprocessing, so nothing else should run meanwhile.
     """
 
     name: str
@@ -52,15 +52,10 @@ class Trial:
     def run(cls, name: str, split: DataFrame, settings: Settings = DEFAULTS) -> Trial:
         started = time.perf_counter()
         model = CANDIDATES[name](split, settings)
-        return cls.of(name, model, split, time.perf_counter() - started)
-
-    @classmethod
-    def of(cls, name: str, model: Any, split: DataFrame, fit_seconds: float) -> Trial:
-        """The trial of a model that is already fitted."""
-        started = time.perf_counter()
+        fitted = time.perf_counter()
         predicted = model.predict(split.where(IS_VALIDATION))
         predictions = pin(predicted.selectExpr("source_order", "price_egp", "log_price", "predicted_log_price"))
-        return cls(name, model, predictions, fit_seconds, time.perf_counter() - started)
+        return cls(name, model, predictions, fitted - started, time.perf_counter() - fitted)
 
 
 def compare(trials: list[Trial]) -> DataFrame:

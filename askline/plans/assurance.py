@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from askline.functions.sql import text
 from askline.operators.frames import aggregate, derive, fan_out, local_table, project, union
-from askline.plans.market_run import LISTING_TABLES
+from askline.plans.market_run import LISTING_TABLES, tables_of_last_run
 from askline.sources.tables import Outputs
 
 # Each check, as a condition on the number of times that one advert occurs in each table.
@@ -43,7 +43,7 @@ def check_run(scrape: DataFrame, outputs: Outputs) -> DataFrame:
     """
     mart = outputs.read("market_mart")
     bookkeeping, published = dict(_BOOKKEEPING), list(LISTING_TABLES)
-    if mart.where("data_split IS NOT NULL").isEmpty():
+    if "test_predictions" not in tables_of_last_run(outputs):
         published.remove("test_predictions")
     else:
         bookkeeping["the test predictions are the mart's test rows"] = "test_predictions = held_out"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from askline.operators.frames import aggregate, derive, project, union
 from askline.operators.lookup import Lookup
 from askline.operators.ranking import Tally, running_totals
-from askline.schemas import ADVERT, SCRAPE
+from askline.schemas import ADVERT
 from askline.session import together
 from askline.sources.scrape_files import quarantined, read_landed, split_records, typed_records, well_formed
 from askline.sources.tables import Outputs
@@ -29,10 +29,10 @@ def ingest_exports(folder: str, outputs: Outputs) -> DataFrame:
     return records.selectExpr("file_id", "record_no", "malformed", "bad_cells", *ADVERT)
 
 
-def as_scrape(adverts: DataFrame) -> DataFrame:
-    """Ingested ``adverts`` as one scrape, whose ``source_order`` follows the files and their records."""
+def numbered(adverts: DataFrame) -> DataFrame:
+    """Make one scrape of ingested ``adverts``, by a ``source_order`` that follows the files and their records."""
     lengths = aggregate(adverts, ["file_id"], length="max(record_no)")
     offsets = project(
         running_totals(lengths, "file_id", places=Tally("length")), "file_id", start="places_upto - length"
     )
-    return derive(Lookup.of(offsets).join(adverts, ["file_id"]), source_order="start + record_no").selectExpr(*SCRAPE)
+    return derive(Lookup.of(offsets).join(adverts, ["file_id"]), source_order="start + record_no")

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+import warnings
+from dataclasses import dataclass, field
 from functools import cached_property
 from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from askline.config import DEFAULTS, Settings
 from askline.market.marts import market_mart, most_credible_first, opportunities
 from askline.models.baseline import MedianBaseline
 from askline.models.boosting import BoostedModel
 from askline.models.fair_price import PREDICTORS, FairPriceModel
+from askline.models.manifest import Manifest
 from askline.models.split import assign_split
 from askline.operators.frames import aggregate, derive, only_row
 from askline.plans.decisions import RunCounts, record_decisions
+from askline.plans.ingestion import ingest_exports, numbered
 from askline.plans.preparation import deduplicate, prepare_listings
 from askline.plans.publishing import write_report, write_summaries
 from askline.plans.training import evaluate_on_test_rows, train_with_benchmarks
@@ -25,14 +28,11 @@ from askline.session import together
 from askline.sources.tables import Outputs
 
 STAGES = ("deduplicate", "prepare", "train", "publish")
-# The tables of listings that each stage publishes.
-_STAGE_TABLES = {
-    "deduplicate": ("deduplicated_listings", "repost_audit"),
-    "prepare": ("exclusion_audit", "cleaned_listings"),
-    "train": (),
-    "publish": ("market_mart", "test_predictions", "opportunities"),
-}
-LISTING_TABLES = tuple(name for stage in STAGES for name in _STAGE_TABLES[stage])
+# The tables of listings that a run with training publishes.
+LISTING_TABLES = (
+    "deduplicated_listings", "repost_audit", "exclusion_audit", "cleaned_listings",
+    "market_mart", "test_predictions", "opportunities",
+)
 
 _STATE = "run_state.json"
 
@@ -54,8 +54,9 @@ def run_market(
     saved under ``root`` scores the new scrape. ``benchmarks`` also compares and cross-validates
     a boosted model. ``decision_log`` seeds the run's own copy of that journal.
 
-    Progress is recorded after each stage. An unfinished run that is started again with
-    the same scrape and options resumes where it stopped; any other start begins afresh.
+    Each finished stage is recorded with the tables that it wrote. An unfinished run that is started
+    again with the same scrape and options resumes after the last stage whose results are still whole;
+    any other start begins afresh. A run without training warns of changed cleaning rules.
     """
     if model not in PREDICTORS or stop_after not in STAGES:
         raise ValueError(f"model must be one of {list(PREDICTORS)} and stop_after one of {list(STAGES)}")
@@ -64,18 +65,39 @@ def run_market(
     if not retrain:
         # Without a saved model the run must fail before it replaces any output.
         run.model = run.saved_model()
+        if changed := run.manifest().changed_cleaning(settings):
+            warnings.warn(f"the saved model was trained under other cleaning rules: {', '.join(changed)}", stacklevel=2)
 
     request = run.request()
-    finished = _resumable_stages(outputs, request)
-    _write_state(outputs, request, finished)
+    run.resume(request)
+    run.record(request)
     steps = dict(zip(STAGES, (run.deduplicate, run.prepare, run.train, run.publish)))
-    for stage in STAGES[len(finished) : STAGES.index(stop_after) + 1]:
+    for stage in STAGES[len(run.finished) : STAGES.index(stop_after) + 1]:
+        before = len(outputs.written)
         steps[stage]()
-        finished.append(stage)
-        _write_state(outputs, request, finished)
+        run.finished[stage] = sorted(outputs.written[before:])
+        run.record(request)
     return outputs
 
 
+def run_from_exports(spark: SparkSession, exports: str, root: str, **options) -> Outputs:
+    """``run_market`` on the scraper's own CSV file, or a folder of them, which are only read.
+
+    Also publishes the ``adverts``, the ``quarantine`` of malformed records, and ``record_origins``,
+    which gives the ``file_id`` and ``record_no`` behind each ``source_order``.
+    """
+    outputs = Outputs(spark, root)
+    ingest_exports(exports, outputs)
+    adverts = numbered(outputs.read("adverts"))
+    outputs.write("record_origins", adverts.select("source_order", "file_id", "record_no"))
+    return run_market(adverts.select(*SCRAPE), root, **options)
+
+
+def tables_of_last_run(outputs: Outputs) -> list[str]:
+    """The tables that the stages of the last run under this root wrote. Any other is left from an earlier one."""
+    return [name for names in outputs.read_json(_STATE, default={}).get("tables", {}).values() for name in names]
+
+
 def is_complete(outputs: Outputs) -> bool:
     """Whether the last run under this root wrote all its outputs."""
     return outputs.read_json(_STATE, default={}).get("status") == "complete"
@@ -93,6 +115,7 @@ class _Run:
     decision_log: DataFrame | None
     settings: Settings
     model: FairPriceModel | None = None
+    finished: dict[str, list[str]] = field(default_factory=dict)
 
     def request(self) -> dict:
         """What must be the same for a restart to be the same run: the scrape's content and the options."""
@@ -100,6 +123,25 @@ class _Run:
         options = {"model": self.kind, "retrain": self.retrain, "benchmarks": self.benchmarks}
         return {"scrape": only_row(content).asDict(), **options, "settings": json.loads(self.settings.to_json())}
 
+    def resume(self, request: dict) -> None:
+        """Take over the finished stages of an interrupted run of the same request, as far as they are still whole."""
+        outputs = self.outputs
+        state = outputs.read_json(_STATE, default={})
+        tables = state.get("tables", {}) if state.get("status") == "unfinished" and state["request"] == request else {}
+
+        def is_whole(stage: str) -> bool:
+            has_model = stage != "train" or FairPriceModel.is_saved_at(outputs.spark, outputs.path("model"))
+            return has_model and all(map(outputs.has, tables[stage]))
+
+        self.finished = {stage: tables[stage] for stage in takewhile(is_whole, tables)}
+
+    def record(self, request: dict) -> None:
+        status = "complete" if len(self.finished) == len(STAGES) else "unfinished"
+        self.outputs.write_json(_STATE, {"status": status, "tables": self.finished, "request": request})
+
+    def manifest(self) -> Manifest:
+        return Manifest.load(self.outputs.spark, self.outputs.path("model"))
+
     def saved_model(self) -> FairPriceModel:
         return FairPriceModel.load(self.outputs.spark, self.outputs.path("model"))
 
@@ -123,7 +165,7 @@ class _Run:
             self.model = train_with_benchmarks(self.listings, self.outputs, self.settings)
         else:
             self.model = FairPriceModel.fit_boosted(self.listings, self.settings.boosting)
-        self.model.save(self.outputs.spark, self.outputs.path("model"))
+        self.model.save(self.outputs.path("model"), self.listings, self.settings)
 
     def publish(self) -> None:
         outputs, listings, model = self.outputs, self.listings, self.model or self.saved_model()
@@ -141,18 +183,15 @@ class _Run:
         if self.retrain:
             steps += [lambda: evaluate_on_test_rows(model, listings, outputs), log_decisions]
         tables, *_ = together(outputs.spark, *steps)
-        shown = ["test_metrics", "model_comparison"] if isinstance(model.predictor, BoostedModel) else ["test_metrics"]
-        write_report(listings, tables, outputs, [name for name in shown if outputs.has(name)])
-
-
-def _write_state(outputs: Outputs, request: dict, finished: list[str]) -> None:
-    status = "complete" if len(finished) == len(STAGES) else "unfinished"
-    outputs.write_json(_STATE, {"status": status, "finished": finished, "request": request})
-
-
-def _resumable_stages(outputs: Outputs, request: dict) -> list[str]:
-    """The finished stages of an interrupted run of the same request, as far as their tables are still whole."""
-    state = outputs.read_json(_STATE, default={})
-    if state.get("status") != "unfinished" or state["request"] != request:
-        return []
-    return list(takewhile(lambda stage: all(map(outputs.has, _STAGE_TABLES[stage])), state["finished"]))
+        write_report(listings, tables, outputs, self.model_sections())
+
+    def model_sections(self) -> dict[str, list[Row]]:
+        """What the report says about the model in use. Nothing comes from a table of an earlier run."""
+        manifest = self.manifest()
+        sections = {"test_metrics": [Row(**manifest.test_metrics)]}
+        if "model_comparison" in self.finished["train"]:
+            sections["model_comparison"] = self.outputs.read_csv("model_comparison").collect()
+        if changed := manifest.changed_cleaning(self.settings):
+            rules = (Row(rule=name, in_training=str(saved), now=str(now)) for name, (saved, now) in changed.items())
+            sections["changed_cleaning_rules"] = list(rules)
+        return sections

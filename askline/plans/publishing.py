@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -58,18 +58,18 @@ def read_summary_cells(outputs: Outputs) -> DataFrame:
 
 
 def write_report(
-    tiered: DataFrame, tables: dict[str, DataFrame], outputs: Outputs, model_tables: Sequence[str] = ()
+    tiered: DataFrame, tables: dict[str, DataFrame], outputs: Outputs, further: Mapping[str, list[Row]] | None = None
 ) -> DataFrame:
     """Write ``report.md`` and return its headline figures.
 
-    ``tables`` holds the location, property type and tier summaries. ``model_tables`` names
-    published tables of a few rows each, such as ``model_comparison``, to show as well.
+    ``tables`` holds the location, property type and tier summaries. ``further`` has the few
+    rows of each other section to show, such as ``model_comparison``.
     """
     figures = pin(summaries.overview(tiered, tables["location_summary"], tables["property_type_summary"]))
     sections = {
         "headline_figures": [Row(figure=name, value=value) for name, value in only_row(figures).asDict().items()],
         "market_tiers": tables["tier_summary"].collect(),
-        **{name: outputs.read_csv(name).collect() for name in model_tables},
+        **(further or {}),
     }
     paragraphs = ["# Market report", "Amounts are asking prices in EGP, not the prices of completed sales."]
     for name, rows in sections.items():

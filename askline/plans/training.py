@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import time
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from askline.config import DEFAULTS, Settings
-from askline.market.marts import holdout_predictions
+from askline.functions.sql import text
+from askline.market.marts import EGP_PER_USD, holdout_predictions, in_dollars
 from askline.models.boosting import BoostedModel
 from askline.models.evaluation import SLICE_DIMENSIONS, accuracy, errors_by_slice
 from askline.models.explain import contribution_rows, explain, mean_contributions, rank_features
-from askline.models.fair_price import FairPriceModel, boost
+from askline.models.fair_price import FairPriceModel, refit
+from askline.models.manifest import Manifest
 from askline.models.selection import CANDIDATES, CrossValidation, Trial, compare
 from askline.models.split import IS_TEST, IS_TRAIN_OR_VALIDATION
+from askline.operators.frames import derive, union
 from askline.schemas import FEATURES
 from askline.session import together
 from askline.sources.tables import Outputs
@@ -24,26 +26,19 @@ from askline.sources.workspace import pin
 def train_with_benchmarks(split: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> FairPriceModel:
     """Fit the boosted model, and publish ``model_comparison`` and ``cross_validation`` on the way.
 
-    All fits run side by side, so the times in the comparison are longer than each would take alone.
+    The candidates are tried one after another, so that each is timed by itself.
     """
     spark = outputs.spark
-
-    def train() -> tuple[Trial, FairPriceModel]:
-        folds = CrossValidation(split)
-        refits = [(split.where(IS_TRAIN_OR_VALIDATION), settings.boosting), *folds.refits(settings.boosting)]
-        started = time.perf_counter()
-        stopped, final, *per_fold = boost(split, settings.boosting, refits)
-        trial, model, _ = together(
-            spark,
-            partial(Trial.of, BoostedModel.kind, stopped, split, time.perf_counter() - started),
-            lambda: FairPriceModel.from_fits(stopped, final, split),
-            lambda: publish_cross_validation(folds.errors(per_fold), outputs),
-        )
-        return trial, model
-
-    benchmarks = (partial(Trial.run, name, split, settings) for name in CANDIDATES if name != BoostedModel.kind)
-    (boosted, model), *others = together(spark, train, *benchmarks)
-    publish_comparison([*others, boosted], outputs)
+    trials = {name: Trial.run(name, split, settings) for name in CANDIDATES}
+    stopped, folds = trials[BoostedModel.kind].model, CrossValidation(split)
+    refits = [(split.where(IS_TRAIN_OR_VALIDATION), settings.boosting), *folds.refits(settings.boosting)]
+    final, *per_fold = together(spark, *(partial(refit, stopped, *fit) for fit in refits))
+    model, *_ = together(
+        spark,
+        lambda: FairPriceModel.from_fits(stopped, final, split),
+        lambda: publish_cross_validation(folds.errors(per_fold), outputs),
+        lambda: publish_comparison(list(trials.values()), outputs),
+    )
     return model
 
 
@@ -96,3 +91,18 @@ def evaluate_on_test_rows(model: FairPriceModel, tiered_split: DataFrame, output
             outputs.write_summary("mean_contributions", mean_contributions(explained), ["list_rank"])
 
     return together(spark, measure, interpret)[0]
+
+
+def performance_in_dollars(training: Outputs, outputs: Outputs, egp_per_usd: float = EGP_PER_USD) -> DataFrame:
+    """Publish ``model_performance_usd`` and ``test_predictions_usd``, and return the former.
+
+    It has the candidates' errors on the validation rows and the final model's on the test rows.
+    The tables of the finished ``training`` are only read, and nothing is fitted.
+    """
+    kind = Manifest.load(training.spark, training.path("model")).kind
+    candidates = derive(training.read_csv("model_comparison"), data_split="'validation'", records="validation_rows")
+    final = derive(training.read_csv("test_metrics"), data_split="'test'", model=text(kind))
+    shown = ("model", "data_split", "records", "mae_egp", "rmse_egp", "median_ae_egp", "r2", "mape")
+    errors = in_dollars(union([candidates, final]).select(*shown), egp_per_usd)
+    outputs.write("test_predictions_usd", in_dollars(training.read("test_predictions"), egp_per_usd))
+    return outputs.write_summary("model_performance_usd", errors, ["data_split DESC", "mae_usd"])

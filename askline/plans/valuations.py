@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from askline.config import DEFAULTS, Settings
+from askline.market.marts import in_dollars
 from askline.models.boosting import BoostedModel
 from askline.models.explain import explain, largest_contributions
 from askline.models.fair_price import FairPriceModel
@@ -30,13 +31,18 @@ VALUATION_COLUMNS = (
 
 
 def value_subjects(
-    subjects: DataFrame, tiered: DataFrame, model_path: str, outputs: Outputs, settings: Settings = DEFAULTS
+    subjects: DataFrame,
+    tiered: DataFrame,
+    model_path: str,
+    outputs: Outputs,
+    settings: Settings = DEFAULTS,
+    egp_per_usd: float | None = None,
 ) -> DataFrame:
     """Publish and return ``valuations``. Nothing is fitted.
 
     ``tiered`` is a stored market with tiers, such as a run's mart. Also publishes
     ``rejected_subjects``, ``comparables``, the ``valuation_report`` and, for a boosted
-    model, each subject's largest ``contributions``.
+    model, each subject's largest ``contributions``. With ``egp_per_usd`` the report is in US dollars.
     """
     spark, rules = outputs.spark, settings.valuation
     model, facts = together(spark, lambda: FairPriceModel.load(spark, model_path), lambda: MarketFacts(tiered))
@@ -50,7 +56,7 @@ def value_subjects(
 
     def compare() -> None:
         comparables = with_listing_details(nearest_listings(estimated, facts, rules), tiered, facts)
-        export_report(estimated, outputs.write("comparables", comparables), outputs)
+        export_report(estimated, outputs.write("comparables", comparables), outputs, egp_per_usd)
 
     def justify() -> None:
         if isinstance(model.predictor, BoostedModel):
@@ -63,9 +69,13 @@ def value_subjects(
     return together(spark, appraise, compare, justify, set_aside)[0]
 
 
-def export_report(estimated: DataFrame, comparables: DataFrame, outputs: Outputs) -> DataFrame:
+def export_report(
+    estimated: DataFrame, comparables: DataFrame, outputs: Outputs, egp_per_usd: float | None = None
+) -> DataFrame:
     """Publish ``valuation_report`` as CSV, each subject's lines in order in one file, and read it back."""
     lines = report_lines(estimated, comparables)
+    if egp_per_usd is not None:
+        lines = in_dollars(lines, egp_per_usd)
     outputs.write_csv(
         "valuation_report", lines.repartitionByRange("subject_id").sortWithinPartitions("subject_id", "line_no")
     )

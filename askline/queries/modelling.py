@@ -7,19 +7,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from askline.config import DEFAULTS
-from askline.market.tiers import PRICE_CELL, tier_table
+from askline.market.tiers import assign_tiers
 from askline.models import explain
 from askline.models.baseline import MedianBaseline
 from askline.models.encoding import CategoryCodes, RobustScaler
-from askline.models.fair_price import boost, final_boosted_model
+from askline.models.fair_price import FairPriceModel, boost, final_boosted_model
+from askline.models.manifest import Manifest
 from askline.models.profile import TrainingProfile
 from askline.models.selection import CANDIDATES, CrossValidation, Trial
 from askline.models.split import IS_TEST, IS_TRAIN, IS_TRAIN_OR_VALIDATION, IS_VALIDATION, deal_folds
-from askline.operators.frames import derive, project
+from askline.operators.frames import derive, project, union
 from askline.plans import training
 from askline.queries import inputs
 from askline.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from askline.session import together
+from askline.sources.tables import Outputs
 
 _PREDICTION = ("source_order", "log_price", "predicted_log_price")
 
@@ -83,7 +85,7 @@ def boosted_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the four candidate models on the same validation rows, by error in EGP and by time."""
     split = _learning_rows(spark, data_dir)
-    trials = together(spark, *(partial(Trial.run, name, split) for name in CANDIDATES))
+    trials = [Trial.run(name, split) for name in CANDIDATES]
     return training.publish_comparison(trials, inputs.new_outputs(spark, "model"))
 
 
@@ -97,15 +99,21 @@ def grouped_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, calibrate and save the boosted model, publish its evaluation, and give its test predictions."""
-    split = _learning_rows(spark, data_dir, "listing_id", "price_per_sqm")
-    outputs = inputs.new_outputs(spark, "training")
-    model, tiers = together(spark, lambda: training.train_with_benchmarks(split, outputs), lambda: tier_table(split))
-    predictions, _ = together(
-        spark,
-        lambda: training.evaluate_on_test_rows(model, tiers.join(split, PRICE_CELL), outputs),
-        lambda: model.save(spark, outputs.path("model")),
-    )
-    return predictions
+    return _published_training(spark, data_dir).read("test_predictions")
+
+
+def model_performance_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report a finished training's validation and test errors in US dollars, from its saved outputs."""
+    return training.performance_in_dollars(_published_training(spark, data_dir), inputs.new_outputs(spark, "dollars"))
+
+
+def describe_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the baseline and the boosted model, and give what each says of its settings, split and accuracy."""
+    split, outputs = _learning_rows(spark, data_dir), inputs.new_outputs(spark, "models")
+    fits = {"baseline": FairPriceModel.fit_baseline, "boosted": FairPriceModel.fit_boosted}
+    for name, fit in fits.items():
+        fit(split).save(outputs.path(name), split)
+    return union(Manifest.load(spark, outputs.path(name)).table(spark) for name in fits)
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +135,18 @@ def _learning_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return inputs.split_market(spark, data_dir, *inputs.LEARNING_COLUMNS, *columns)
 
 
+def _published_training(spark: SparkSession, data_dir: str) -> Outputs:
+    split = _learning_rows(spark, data_dir, "listing_id", "price_per_sqm")
+    outputs = inputs.new_outputs(spark, "training")
+    model = training.train_with_benchmarks(split, outputs)
+    together(
+        spark,
+        lambda: training.evaluate_on_test_rows(model, assign_tiers(split), outputs),
+        lambda: model.save(outputs.path("model"), split),
+    )
+    return outputs
+
+
 def _validation_predictions(candidate: str, split: DataFrame) -> DataFrame:
     return CANDIDATES[candidate](split, DEFAULTS).predict(split.where(IS_VALIDATION)).selectExpr(*_PREDICTION)
 

@@ -7,12 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from askline.functions.values import instant
-from askline.market.marts import in_dollars
+from askline.market.marts import EGP_PER_USD, in_dollars
 from askline.plans import decisions, refresh
 from askline.plans.assurance import check_run, output_totals
-from askline.plans.market_run import run_market
+from askline.plans.market_run import run_from_exports, run_market
+from askline.plans.valuations import value_subjects
 from askline.queries import inputs
 from askline.session import together
+from askline.sources.scrape_files import land
 from askline.sources.workspace import new_folder, stage
 from askline.streaming.feeds import in_periods
 
@@ -39,6 +41,14 @@ def market_run_from_saved_model(spark: SparkSession, data_dir: str) -> DataFrame
     return run_market(newer, root, retrain=False).read("market_mart").withColumnRenamed("source_order", "rescrape_id")
 
 
+def market_run_from_scrape_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run everything with the baseline straight from the scraper's CSV files; name mart rows by file and record."""
+    landing = new_folder(spark, "exports")
+    land(inputs.exports(spark, data_dir), landing)
+    published = run_from_exports(spark, landing, new_folder(spark, "run"), model="baseline")
+    return published.read("record_origins").join(published.read("market_mart"), "source_order").drop("source_order")
+
+
 def market_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a baseline run once its model is saved, start it again, and give control totals of its tables."""
     run = partial(run_market, inputs.scrape(spark, data_dir), new_folder(spark, "run"), model="baseline")
@@ -70,6 +80,14 @@ def published_mart_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def published_valuations_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a trained run, then export every subject's estimate and its comparables from that mart in US dollars."""
+    published = run_market(inputs.scrape(spark, data_dir), new_folder(spark, "run"), benchmarks=False)
+    requests, outputs = inputs.subjects(spark, data_dir), inputs.new_outputs(spark, "valuation")
+    value_subjects(requests, published.read("market_mart"), published.path("model"), outputs, egp_per_usd=EGP_PER_USD)
+    return outputs.read_csv("valuation_report")
+
+
 def append_decision_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the run's decisions, with the listings that each affects, to a copy of the log that lacks them."""
     split, screening = together(

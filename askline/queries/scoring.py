@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from askline.market.marts import most_credible_first, opportunities
 from askline.models import evaluation
-from askline.models.fair_price import CONFIDENCE_COLUMNS, FAIR_PRICE_COLUMNS, baseline_range
+from askline.models.fair_price import CONFIDENCE_COLUMNS, FAIR_PRICE_COLUMNS, FairPriceModel, baseline_range
 from askline.models.profile import TrainingProfile
 from askline.models.split import IS_TEST, IS_TRAIN_OR_VALIDATION
+from askline.plans.monitoring import report_drift
 from askline.plans.training import publish_error_slices
 from askline.queries import inputs
 
@@ -66,3 +67,10 @@ def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give asking and fair prices of the test listings without the dearest 1%, for the calibration chart."""
     shown = evaluation.without_extremes(inputs.priced_market(spark, data_dir).where(IS_TEST))
     return shown.selectExpr("source_order", "price_egp", "predicted_fair_price", "cap")
+
+
+def monitor_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track week by week how the saved baseline holds up on later scrapes, beside its test figures."""
+    split, outputs = inputs.split_market(spark, data_dir, *inputs.LEARNING_COLUMNS), inputs.new_outputs(spark, "drift")
+    FairPriceModel.fit_baseline(split).save(outputs.path("model"), split)
+    return report_drift(outputs.path("model"), split.where(IS_TEST), inputs.rescrapes(spark, data_dir), outputs)

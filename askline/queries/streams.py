@@ -31,7 +31,7 @@ def stream_score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving adverts against the saved baseline, and raise the mispriced ones as opportunities."""
     outputs = inputs.new_outputs(spark, "stream")
     split = inputs.split_market(spark, data_dir, *inputs.PROFILE_COLUMNS)
-    FairPriceModel.fit_baseline(split).save(spark, outputs.path("model"))
+    FairPriceModel.fit_baseline(split).save(outputs.path("model"), split)
     scored = jobs.ListingScoring(outputs, outputs.path("model")).replay(_rescrape_deliveries(spark, data_dir))
     return scored.selectExpr(
         "rescrape_id", "listing_id", "town", "property_type", "price_egp", *FAIR_PRICE_COLUMNS, *CONFIDENCE_COLUMNS
@@ -55,7 +55,7 @@ def stream_value_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     market, _ = together(
         spark,
         lambda: outputs.write("market", split.selectExpr(*FACT_COLUMNS)),
-        lambda: FairPriceModel.fit_baseline(split).save(spark, outputs.path("model")),
+        lambda: FairPriceModel.fit_baseline(split).save(outputs.path("model"), split),
     )
     job = jobs.SubjectValuation(outputs, outputs.path("model"), market)
     return job.replay(in_periods(inputs.subjects(spark, data_dir), "requested_at")).drop("rejection_reason")

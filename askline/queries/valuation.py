@@ -69,17 +69,18 @@ def valuation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     (completed, comparables), model = together(
         spark, lambda: _completed_and_comparables(requests, listings), lambda: _baseline(listings)
     )
-    return export_report(subjects.with_estimate(completed, model), comparables, inputs.new_outputs(spark, "valuation"))
+    estimated = subjects.with_estimate(completed, model)
+    return export_report(estimated, comparables, inputs.new_outputs(spark, "valuation")).drop("source_order")
 
 
 def value_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the boosted model, then value all subjects with it: price, range, tier and confidence."""
     listings = _market(spark, data_dir, *_SHOWN, *inputs.LEARNING_COLUMNS)
-    outputs = inputs.new_outputs(spark, "valuation")
+    split, outputs = assign_split(listings), inputs.new_outputs(spark, "valuation")
     tiered, _ = together(
         spark,
         lambda: stage(assign_tiers(listings)),
-        lambda: FairPriceModel.fit_boosted(assign_split(listings)).save(spark, outputs.path("model")),
+        lambda: FairPriceModel.fit_boosted(split).save(outputs.path("model"), split),
     )
     return value_subjects(inputs.subjects(spark, data_dir), tiered, outputs.path("model"), outputs)
 

@@ -8,12 +8,13 @@ from askline.operators.frames import project, union
 
 
 def report_lines(estimated: DataFrame, comparables: DataFrame) -> DataFrame:
-    """For each subject, line 0 with its estimate and then one line per comparable listing."""
+    """For each subject, line 0 with its estimate and then one line per comparable, named by ``source_order``."""
     shared = ("area_sqm", "bedrooms_num", "bathrooms_num", "town", "district", "submarket_or_compound")
     subject_lines = estimated.selectExpr(
         "subject_id",
         "0 AS line_no",
         "'Subject Property' AS row_type",
+        "BIGINT(NULL) AS source_order",
         "format_string('Valuation for %s in %s, %s', property_type, district, town) AS title",
         "predicted_price AS price",
         *shared,
@@ -22,7 +23,7 @@ def report_lines(estimated: DataFrame, comparables: DataFrame) -> DataFrame:
     )
     comparable_lines = project(
         comparables,
-        "subject_id", "title", *shared, "similarity_score", "detail_url",
+        "subject_id", "source_order", "title", *shared, "similarity_score", "detail_url",
         line_no="int(list_rank)",
         row_type="'Comparable Listing'",
         price="price_egp",

@@ -9,26 +9,27 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor
 
-from askline.config import BoostingSettings, ForestSettings
+from askline.config import BoostingSettings, ForestSettings, RidgeSettings
 from askline.market.cleaning import clean
 from askline.models.baseline import MedianBaseline
-from askline.models.boosting import BoostedModel, Booster, best_round
-from askline.models.boosting_pass import tree_shapes
-from askline.models.fair_price import FairPriceModel, boost
+from askline.models.boosting import BoostedModel, as_arrays, best_round
+from askline.models.encoding import LevelPremiums
+from askline.models.fair_price import FairPriceModel, boost, refit
 from askline.models.forest import ForestModel
-from askline.models.ridge import RidgeModel
+from askline.models.ridge import NotConvergedError, RidgeModel
 from askline.models.selection import CrossValidation
 from askline.models.split import IS_TEST, IS_TRAIN, IS_TRAIN_OR_VALIDATION, assign_split, deal_folds, draw_groups
 from askline.models.subtrees import grow
 from askline.models.trees import Trees
 from askline.operators.frames import derive, local_table
 from askline.schemas import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
+from askline.session import TASK_ROWS
 from askline.sources.workspace import stage
 from tests.builders import column, rows, scrape, varied_adverts
 
-BRIEF = BoostingSettings(max_rounds=8, min_refit_rounds=4, max_fold_rounds=4, patience=3, trees_per_pass=4)
+BRIEF = BoostingSettings(max_rounds=8, min_refit_rounds=4, max_fold_rounds=4, patience=3, min_leaf_rows=10)
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +83,7 @@ def test_baseline_falls_back_from_town_to_type_to_market(spark, either_size):
     assert column(predicted, "fit_level") == ["town_type", "type", "global"]
 
 
-def test_ridge_equals_the_closed_form(split):
+def closed_form_ridge(split, min_level_rows: int) -> np.ndarray:
     table = split.orderBy("source_order").select(*FEATURES, "data_split", "log_price").toPandas()
     train = table["data_split"] == "train"
     numbers = table[list(NUMERIC_FEATURES)].astype(float)
@@ -91,19 +92,34 @@ def test_ridge_equals_the_closed_form(split):
     blocks = [(filled - centre) / (filled[train].quantile(0.75) - filled[train].quantile(0.25)).replace(0, 1)]
     for name in CATEGORICAL_FEATURES:
         uses = table[name].map(table.loc[train, name].value_counts())
-        blocks.append(pd.get_dummies(table[name].where(uses >= 20, "rare").where(uses.notna()), dtype=float))
+        blocks.append(pd.get_dummies(table[name].where(uses >= min_level_rows, "rare").where(uses.notna()), dtype=float))
     inputs = np.hstack(blocks)
     inputs -= inputs[train].mean(axis=0)
     target = table.loc[train, "log_price"].to_numpy()
     weights = np.linalg.solve(inputs[train].T @ inputs[train] + 10 * np.eye(inputs.shape[1]), inputs[train].T @ target)
+    return target.mean() + inputs @ weights
+
+
+def test_ridge_equals_the_closed_form(split):
     predicted = column(RidgeModel.fit(split.where(IS_TRAIN)).predict(split), "predicted_log_price")
-    assert predicted == pytest.approx(target.mean() + inputs @ weights, abs=1e-9)
+    assert predicted == pytest.approx(closed_form_ridge(split, 20), abs=1e-9)
+
+
+def test_ridge_with_thousands_of_inputs_reaches_the_closed_form_or_says_so(spark):
+    adverts = ({**advert, "district": f"D{n}", "subdistrict": f"S{n}"} for n, advert in enumerate(varied_adverts(2_060)))
+    wide = stage(derive(clean(scrape(spark, adverts)), data_split="'train'"))
+    model = RidgeModel.fit(wide, RidgeSettings(min_level_rows=1))
+    assert sum(model.indicators.values()) > 4_096
+    assert column(model.predict(wide), "predicted_log_price") == pytest.approx(closed_form_ridge(wide, 1), abs=1e-5)
+    with pytest.raises(NotConvergedError):
+        RidgeModel.fit(wide, RidgeSettings(min_level_rows=1, max_iterations=5))
 
 
 def test_subtree_equals_a_recursive_search():
     draw = np.random.default_rng(2)
-    inputs = np.column_stack([draw.normal(size=90), draw.integers(0, 4, 90), np.ones(90)]).astype(np.float32)
-    target, weight = inputs[:, 0] * inputs[:, 1] + draw.normal(size=90), draw.integers(1, 4, 90).astype(float)
+    inputs = np.column_stack([draw.integers(0, 256, 90), draw.integers(0, 4, 90), np.ones(90)]).astype(np.uint8)
+    target = 1_000 * inputs[:, 0].astype(int) * inputs[:, 1] + draw.integers(0, 100_000, 90)
+    weight = draw.integers(1, 4, 90)
     expected = np.zeros(90)
 
     def squared_error(part):
@@ -117,17 +133,33 @@ def test_subtree_equals_a_recursive_search():
             search(half, depth - 1)
 
     search(np.arange(90), 5)
-    assert grow(inputs, target, weight, 5, 3, 3, draw).predict(inputs) == pytest.approx(expected)
+    grown = grow(inputs, target, weight, 1, 5, 3, lambda nodes: np.ones((len(nodes), 3), bool))
+    assert grown.predict(inputs) == pytest.approx(np.floor(expected))
 
 
-def test_forest_is_accurate_bounded_and_repeatable(split, either_size):
+def test_forest_is_accurate_bounded_and_the_same_at_any_limit(split, request):
     train, unseen = split.where(IS_TRAIN), split.where(f"NOT {IS_TRAIN}")
     settings = ForestSettings(trees=12)
     predicted = stage(ForestModel.fit(train, settings).predict(unseen))
     assert log_error(predicted) < 0.95 * log_error(MedianBaseline.fit(train).predict(unseen))
     values, known = column(predicted, "predicted_log_price"), column(train, "log_price")
     assert min(known) <= min(values) and max(values) <= max(known)
-    assert column(ForestModel.fit(train.repartition(3), settings).predict(unseen), "predicted_log_price") == values
+    request.getfixturevalue("tight_limits")
+    spread_out = ForestModel.fit(train.repartition(3), settings)
+    assert len(spread_out.crown.numbers) > 10 * settings.trees
+    assert column(spread_out.predict(unseen), "predicted_log_price") == values
+
+
+def test_no_path_of_the_forest_exceeds_its_depth(spark, split, tight_limits):
+    spark.conf.set(TASK_ROWS, "100")
+    model = ForestModel.fit(split, ForestSettings(trees=4, max_depth=3))
+    depths = []
+    for subtree in model.subtrees.collect():
+        below = {0: model.crown.depth_of(subtree.branch)}
+        for node, child in enumerate(subtree.child):
+            below |= {} if child == node else dict.fromkeys((child, child + 1), below[node] + 1)
+        depths += below.values()
+    assert max(depths) == 3
 
 
 def test_forest_keeps_growing_where_a_third_of_the_rows_are_copies(spark, tight_limits):
@@ -138,45 +170,59 @@ def test_forest_keeps_growing_where_a_third_of_the_rows_are_copies(spark, tight_
     assert log_error(predicted) < 0.5 * log_error(MedianBaseline.fit(listings).predict(listings))
 
 
-def test_tree_shapes_route_rows_as_mllib_does(spark):
+def test_tree_arrays_predict_as_mllib_does(spark):
     inputs = np.random.default_rng(1).normal(size=(300, 3)) * [1, 1e-5, 1e8]
     table = local_table(
         spark, ((row.tolist(), float(np.sign(row).sum())) for row in inputs), "x array<double>, label double"
     )
     table = table.withColumn("features", array_to_vector("x"))
-    forest = RandomForestRegressor(numTrees=3, maxDepth=4, leafCol="leaves", seed=1).fit(table)
-    theirs = np.array([row.leaves.toArray() for row in forest.transform(table).collect()])
-    ours = [np.unique(leaves, return_inverse=True)[1] for leaves in tree_shapes(forest, 4).leaves(inputs)]
-    assert np.array_equal(np.transpose(ours), theirs)
-
-
-def test_every_round_fits_what_all_earlier_rounds_left(split):
-    booster = Booster(split.where(IS_TRAIN), BRIEF)
-    trees, examples = booster.model(8).trees, booster.rows.collect()
-    residual = np.array([row.target for row in examples])
-    for value, cover, leaf in zip(trees.value, trees.cover, trees.leaves(np.array([row.inputs for row in examples]))):
+    fitted = GBTRegressor(maxIter=3, maxDepth=4, minInstancesPerNode=20, seed=1).fit(table)
+    theirs = [row.prediction for row in fitted.transform(table).collect()]
+    assert as_arrays(spark, fitted).predict(inputs) == pytest.approx(theirs, abs=1e-12)
+
+
+def test_every_tree_is_split_and_filled_by_what_all_earlier_trees_left(split):
+    train = split.where(IS_TRAIN)
+    model = BoostedModel.fit(train, replace(BRIEF, learning_rate=0.5))
+    examples, trees = model.encoder.with_inputs(train, training=True).collect(), model.trees
+    inputs = np.array([row.inputs for row in examples])
+    residual = np.array([row.log_price for row in examples]) - model.mean_log_price
+    cuts = {cut: inputs[:, cut[0]] > cut[1] for cut in zip(trees.feature.ravel(), trees.threshold.ravel())}
+    cuts = {cut: right for cut, right in cuts.items() if min(right.sum(), (~right).sum()) >= BRIEF.min_leaf_rows}
+    roots = list(zip(trees.feature[:, 0], trees.threshold[:, 0]))
+    for tree, (value, cover, leaf) in enumerate(zip(trees.value, trees.cover, trees.leaves(inputs))):
+        gains = {cut: np.corrcoef(right, residual)[0, 1] ** 2 for cut, right in cuts.items()}
+        assert gains[roots[tree]] == pytest.approx(max(gains.values()))
         assert np.array_equal(cover, np.bincount(leaf, minlength=len(cover)))
-        mean_left_over = np.bincount(leaf, residual, len(cover)) / (cover + BRIEF.leaf_penalty)
-        assert value == pytest.approx(BRIEF.learning_rate * mean_left_over, abs=1e-6)
+        mean_left_over = np.bincount(leaf, residual, len(cover)) / np.maximum(cover, 1)
+        assert value == pytest.approx((0.5 if tree else 1) * mean_left_over, abs=1e-9)
         residual -= value[leaf]
+    assert len(set(roots)) > 3
+
+
+def test_a_training_row_learns_no_premium_from_its_own_compound(split):
+    train = split.where(f"{IS_TRAIN} AND compound_status = 'Named submarket/compound'")
+    encoder, premium = LevelPremiums.fit(train), f"inputs[{FEATURES.index('submarket_or_compound')}]"
+    assert set(column(encoder.with_inputs(train, training=True), premium)) == {0}
+    assert any(column(encoder.with_inputs(train), premium))
 
 
 def test_a_refit_grown_alongside_equals_one_fitted_afterwards(split):
     known = split.where(IS_TRAIN_OR_VALIDATION)
-    stopped, refit = boost(split, BRIEF, [(known, BRIEF)])
-    afterwards = BoostedModel.fit(known.repartition(5), replace(BRIEF, max_rounds=stopped.trees.rounds))
-    assert all(map(np.array_equal, refit.trees, afterwards.trees))
+    stopped, alongside = boost(split, BRIEF, [(known, BRIEF)])
+    assert all(map(np.array_equal, alongside.trees, refit(stopped, known.repartition(5), BRIEF).trees))
 
 
 def test_patience_ends_the_search():
-    assert best_round([5, 4, 4, 6, 3, 3], patience=3) == (5, False)
-    assert best_round([5, 4, 4, 6, 7, 1], patience=3) == (2, True)
+    assert best_round([5, 4, 4, 6, 3, 3], patience=3) == 5
+    assert best_round([5, 4, 4, 6, 7, 1], patience=3) == 2
 
 
 def test_boosting_stops_when_validation_rows_get_worse(split):
-    contrary = derive(split, log_price="IF(data_split = 'validation', 32 - log_price, log_price)")
-    stopped, refit = boost(contrary, BRIEF, [(split, BRIEF)])
-    assert (stopped.trees.rounds, refit.trees.rounds) == (1, BRIEF.min_refit_rounds)
+    first_round = BoostedModel.fit(split.where(IS_TRAIN), replace(BRIEF, max_rounds=1)).predict(split)
+    contrary = stage(derive(first_round, log_price="IF(data_split = 'validation', predicted_log_price, log_price)"))
+    stopped, final = boost(contrary, BRIEF, [(split, BRIEF)])
+    assert (stopped.trees.rounds, final.trees.rounds) == (1, BRIEF.min_refit_rounds)
 
 
 def test_contributions_equal_shapley_values_by_enumeration():
@@ -222,7 +268,7 @@ def test_model_ignores_test_rows_and_survives_saving(spark, split, tmp_path, fit
     tampered = {
         name: f"IF({IS_TEST}, 1, {name})" for name in ("price_egp", "log_price", "log_price_per_sqm", "area_sqm")
     }
-    fit(derive(split, **tampered)).save(spark, str(tmp_path))
+    fit(derive(split, **tampered)).save(str(tmp_path), split)
     assert rows(FairPriceModel.load(spark, str(tmp_path)).score(split), *shown) == rows(fit(split).score(split), *shown)
     Path(tmp_path, "calibration", "_SUCCESS").unlink()
     with pytest.raises(FileNotFoundError, match="calibration"):

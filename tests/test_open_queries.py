@@ -1,8 +1,12 @@
 """Queries without one right answer: estimates stay within their bounds, and models beat the baseline."""
 
+from concurrent.futures import Future
+
 import numpy as np
 import pytest
 
+from askline.config import DEFAULTS
+from askline.models.boosting import BoostedModel
 from askline.quality.profile import approximate_cardinality
 from askline.queries import cleaning, dashboard, inputs, market, modelling, quality, reposts, runs, valuation
 from askline.schemas import FEATURES
@@ -18,15 +22,30 @@ def listings(small_dir):
 
 @pytest.fixture(scope="module")
 def learned(spark, small_dir):
-    """The queries that fit models, each run on its own from the raw scrape."""
+    """The queries that fit models, each run from the raw scrape. Boosted fits of equal rows are made only once."""
+    fit, fits = BoostedModel.fit, {}
+
+    def fit_once(train, settings=DEFAULTS.boosting, validation=None):
+        digest = f"bit_xor(xxhash64(source_order, log_price, {', '.join(FEATURES)}))"
+        request = (settings, *(part and part.selectExpr(digest).first()[0] for part in (train, validation)))
+        if fits.setdefault(request, own := Future()) is own:
+            try:
+                own.set_result(fit(train, settings, validation))
+            except Exception as problem:
+                own.set_exception(problem)
+        return fits[request].result()
+
     fitting = [
         modelling.boosted_price_model, modelling.forest_price_model, modelling.ridge_price_model,
         modelling.compare_models, modelling.grouped_cross_validation, modelling.train_and_evaluate,
         modelling.feature_importance, modelling.explain_listings, modelling.global_contributions,
         valuation.value_properties, valuation.explain_valuations,
-        runs.market_run_with_training, runs.market_run_from_saved_model,
+        modelling.describe_saved_models, modelling.model_performance_in_usd,
+        runs.market_run_with_training, runs.market_run_from_saved_model, runs.published_valuations_in_usd,
     ]
-    results = together(spark, *(lambda query=query: query(spark, small_dir).toArrow() for query in fitting))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(BoostedModel, "fit", fit_once)
+        results = together(spark, *(lambda query=query: query(spark, small_dir).toArrow() for query in fitting))
     return {query.__name__: result.to_pandas() for query, result in zip(fitting, results)}
 
 
@@ -188,3 +207,37 @@ def test_trained_run_differs_from_the_baseline_run_only_in_being_closer(learned,
     expected = defined("newer_listings", small_dir).to_pandas().set_index("source_order").sort_index()
     assert newer.tier_score.to_dict() == expected.tier_score.to_dict() and newer.data_split.isna().all()
     assert root_mean_square(np.log(newer.price_egp / newer.predicted_fair_price)) < 0.9 * root_mean_square(misses[1])
+
+
+def test_saved_models_describe_their_training(learned, baseline, small_dir):
+    described = learned["describe_saved_models"].set_index("model")
+    plain, boosted = described.loc["baseline"], described.loc["boosted"]
+    for part, size in baseline.data_split.value_counts().items():
+        assert set(described[f"{part}_rows"]) == {size}
+    expected = defined("holdout_metrics", small_dir).to_pandas().set_index("data_split").loc["test"].to_dict()
+    expected |= defined("calibrate_interval", small_dir).to_pylist()[0]
+    for name in ("q05", "q95", "mae_egp", "rmse_egp", "r2", "median_ae_egp", "mape", "smape"):
+        assert plain[name] == pytest.approx(expected[name])
+    assert (plain.features, boosted.features) == ("town, property_type", ", ".join(FEATURES))
+    assert np.isnan(plain.rounds) and 100 <= boosted.rounds <= 380
+    assert (boosted.random_seed, boosted.max_depth, boosted.learning_rate) == (42, 7, 0.055)
+    tested = learned["train_and_evaluate"]
+    assert boosted.rmse_log == pytest.approx(root_mean_square(np.log(tested.price_egp / tested.predicted_fair_price)))
+
+
+def test_dollar_errors_are_the_saved_ones_at_the_rate(learned):
+    dollars = learned["model_performance_in_usd"].set_index(["data_split", "model"])
+    compared = learned["compare_models"].set_index("model")
+    assert (48 * dollars.mae_usd["validation"]).to_dict() == pytest.approx(compared.mae_egp.to_dict())
+    assert dollars.r2["validation"].to_dict() == pytest.approx(compared.r2.to_dict())
+    assert len(dollars) == 5 and dollars.records["test", "boosted"] == len(learned["train_and_evaluate"])
+    assert 48 * dollars.mae_usd["test", "boosted"] == pytest.approx(learned["train_and_evaluate"].absolute_error.mean())
+
+
+def test_dollar_valuations_compare_with_the_published_mart(learned, small_dir):
+    report = learned["published_valuations_in_usd"].set_index(["line_no", "subject_id"]).sort_index()
+    mart = defined("market_run_with_baseline", small_dir).to_pandas().set_index("source_order")
+    comparables = report.drop(0)
+    assert comparables.price_usd.tolist() == (mart.price_egp[comparables.source_order] / 48).tolist()
+    assert sorted(report.loc[0].index) == sorted(learned["value_properties"].subject_id)
+    assert report.source_order[0].isna().all() and 0.75 < (report.price_usd[0] / report.price_usd[1]).median() < 1.33

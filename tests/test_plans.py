@@ -1,15 +1,20 @@
+import csv
 from pathlib import Path
 
 import pytest
 
 from askline.__main__ import main
+from askline.config import Settings
+from askline.models.manifest import Manifest
 from askline.operators.frames import local_table
 from askline.plans import market_run
 from askline.plans.assurance import check_run
 from askline.plans.decisions import LOG_COLUMNS, RunCounts, record_decisions
-from askline.plans.market_run import LISTING_TABLES, is_complete, run_market
+from askline.plans.market_run import LISTING_TABLES, is_complete, run_market, tables_of_last_run
+from askline.plans.monitoring import report_drift
 from askline.plans.refresh import CurrentListings, ExclusionLog, location_changes, publish_locations
 from askline.schemas import ADVERT, PERSONAL_PREFIXES
+from askline.sources import files
 from askline.sources.incremental import KeyedTable
 from askline.sources.tables import Outputs, read_csv, write_csv
 from tests.builders import column, moment, rescrapes, rows, scrape, subjects, varied_adverts
@@ -59,7 +64,7 @@ def test_crashed_run_resumes_and_ends_like_an_unbroken_one(spark, adverts, unbro
 
     run_market(adverts, outputs.root, model="baseline")
     assert is_complete(outputs)
-    assert all(stored_files(outputs.path(name)) == files for name, files in reused.items())
+    assert all(stored_files(outputs.path(name)) == before for name, before in reused.items())
     for name in LISTING_TABLES[3:]:
         assert_same_table(outputs.read(name).toArrow(), unbroken.read(name).toArrow())
 
@@ -83,6 +88,62 @@ def test_run_without_training_uses_only_the_saved_model(spark, adverts, outputs)
     assert column(mart, "model_support_count")[2] == 0
 
 
+def test_a_damaged_model_is_trained_again_and_old_tables_stay_out_of_the_report(spark, adverts, outputs):
+    outputs.write_csv("model_comparison", local_table(spark, [["of an earlier run"]], "model string"))
+    run_market(adverts, outputs.root, model="baseline", stop_after="train")
+    reused = stored_files(outputs.path("cleaned_listings"))
+    for part in Path(outputs.path("model/medians")).glob("part-*"):
+        part.write_text("deliberately corrupted")
+    run_market(adverts, outputs.root, model="baseline")
+    assert is_complete(outputs) and stored_files(outputs.path("cleaned_listings")) == reused
+    assert "earlier run" not in outputs.read_text("report.md") and "model_comparison" not in tables_of_last_run(outputs)
+
+    stricter = Settings.from_json('{"cleaning": {"max_area": 300}}')
+    with pytest.warns(UserWarning, match="max_area"):
+        run_market(adverts, outputs.root, retrain=False, settings=stricter)
+    assert "| max_area | 2000.0 | 300 |" in outputs.read_text("report.md")
+
+
+def test_the_saved_model_describes_itself(spark, unbroken, outputs, capsys):
+    manifest, mart = Manifest.load(spark, unbroken.path("model")), unbroken.read("market_mart")
+    assert manifest.split_sizes == {f"{part}_rows": size for part, size in mart.groupBy("data_split").count().collect()}
+    assert manifest.test_metrics["mae_egp"] == pytest.approx(unbroken.read_csv("test_metrics").first().mae_egp)
+    assert manifest.changed_cleaning(Settings()) == {}
+    assert main(["describe", "--root", unbroken.root, "--egp-per-usd", "50"]) == 0
+    assert f"mae_usd          {manifest.test_metrics['mae_egp'] / 50}" in capsys.readouterr().out
+    outputs.write_text("manifest.json", '{"kind": "base')
+    with pytest.raises(FileNotFoundError, match="unreadable"):
+        Manifest.load(spark, outputs.root)
+
+
+def test_drift_is_reported_by_utc_week(spark, unbroken, outputs):
+    sunday, monday = "2025-09-15T01:00:00+03:00", "2025-09-15T00:00:00"
+    seen = [(1, sunday, "Ashby"), (1, sunday, "Ashby"), (2, monday, "Newtown"), (3, monday, "Ashby"), (4, "?", "ashby")]
+    usual = unbroken.read("market_mart").where("data_split = 'train'").first()
+    place = {"district": usual.district, "subdistrict": usual.submarket_or_compound}
+    later = rescrapes(spark, (dict(zip(("rescrape_id", "scraped_at", "town"), row), **place) for row in seen))
+    report = report_drift(unbroken.path("model"), unbroken.read("cleaned_listings").limit(0), later, outputs)
+    assert rows(report, "period", "records", "unseen_level_share", "mape_ratio") == [
+        ("2025-09-08", 1, 0, None),
+        ("2025-09-15", 2, 0.5, None),
+        ("undated", 1, 1, None),
+    ]
+
+
+def test_a_run_straight_from_exports_equals_one_from_their_scrape(spark, adverts, unbroken, outputs, tmp_path):
+    records = [["" if cell is None else cell for cell in row] for row in adverts.select(*ADVERT).collect()]
+    exports = {1: (records[:100], "\r\n"), 2: ([["torn"], *records[100:]], "\n"), 3: (records[:100], "\n")}
+    for file_id, (own, ending) in exports.items():
+        (folder := tmp_path / "exports" / f"file_id={file_id}").mkdir(parents=True)
+        with (folder / "export.csv").open("w", encoding="utf-8-sig", newline="") as file:
+            csv.writer(file, lineterminator=ending).writerows([ADVERT, *own])
+    assert main(["run", "--exports", f"{tmp_path}/exports", "--root", outputs.root, "--model", "baseline"]) == 0
+    assert rows(outputs.read("quarantine"), "file_id", "record_no") == [(2, 1)]
+    mart = outputs.read("market_mart").join(outputs.read("record_origins"), "source_order")
+    assert rows(mart.where("listing_id IN ('L0', 'L100')"), "file_id", "record_no") == [(1, 1), (2, 2)]
+    assert_same_table(*(run.read("market_mart").drop("source_order").toArrow() for run in (outputs, unbroken)))
+
+
 def test_unfinished_run_is_not_resumed_with_another_scrape(spark, outputs):
     for price in (1e6, 2e6):
         run_market(scrape(spark, [{"price_egp": price}]), outputs.root, stop_after="deduplicate")
@@ -128,6 +189,24 @@ def test_older_decision_log_keeps_its_rows_and_gains_columns(spark, outputs):
     assert rows(stored.where("phase = ''"), "decision_id", "notes") == older
 
 
+@pytest.mark.parametrize("moves_before_crash", [None, 0, 1, 2])
+def test_a_hand_kept_decision_log_loses_no_cell(spark, tmp_path, monkeypatch, moves_before_crash):
+    typed = 'decision_id,Owner (e.g. me),notes\r\nD001,Sam,KEEP THIS\r\nD008,,"two\r\nlines, ""quoted"""\r\n'
+    (tmp_path / "journal.csv").write_bytes(typed.encode("utf-8-sig"))
+    (tmp_path / "later.csv").write_text("notes,decision_id\nanother,D002")
+    if moves_before_crash is not None:
+        steps = iter([*[files.move] * moves_before_crash, crash])
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(files, "move", lambda *paths: next(steps)(*paths))
+            record_decisions(spark, str(tmp_path), COUNTS)
+    assert record_decisions(spark, str(tmp_path), COUNTS).count() == 3 + 11
+    assert rows(read_csv(spark, str(tmp_path)).where("phase = ''"), "decision_id", "`Owner (e.g. me)`", "notes") == [
+        ("D001", "Sam", "KEEP THIS"),
+        ("D002", "", "another"),
+        ("D008", None, 'two\r\nlines, "quoted"'),
+    ]
+
+
 def sightings(spark):
     later, earlier = "2025-09-05T00:00:00", "2025-08-01T00:00:00"
     seen = [

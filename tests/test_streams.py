@@ -1,10 +1,20 @@
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from askline.market.cleaning import clean
+from askline.models.fair_price import FairPriceModel
+from askline.models.split import assign_split
+from askline.operators.frames import local_table
 from askline.queries import inputs, streams
+from askline.schemas import ADVERT
 from askline.sources.scrape_files import file_quality, split_records, typed_records
+from askline.sources.workspace import stage
 from askline.streaming import jobs
-from tests.builders import rescrapes, rows
+from askline.valuation import facts
+from tests.builders import rescrapes, rows, scrape, subjects, varied_adverts
 
 FIRST = [{"rescrape_id": 1, "listing_id": "A"}, {"rescrape_id": 2, "category": "rent"}]
 # A repeat of the first delivery, a better repost of it that comes late, and an advert of a later day.
@@ -24,20 +34,68 @@ OUTCOMES = [
 ]
 
 
-@pytest.mark.parametrize(("job_type", "columns", "expected"), OUTCOMES)
-def test_a_batch_written_but_not_committed_counts_once(spark, outputs, job_type, columns, expected):
-    job_type(outputs).replay([rescrapes(spark, FIRST)])
+@pytest.fixture(scope="module")
+def market(spark):
+    return stage(assign_split(stage(clean(scrape(spark, varied_adverts(200))))))
+
+
+@pytest.fixture(scope="module")
+def model_path(market, tmp_path_factory) -> str:
+    path = str(tmp_path_factory.mktemp("model"))
+    FairPriceModel.fit_baseline(market).save(path, market)
+    return path
+
+
+def after_a_crash(new_job, first, second, third):
+    """A job's result when its second batch is written, but the job fails before Spark commits it."""
+    new_job().replay([first])
+    interrupted = new_job()
+    write_batch = interrupted.write_batch
 
     def write_then_crash(batch_rows, batch):
-        job_type.write_batch(interrupted, batch_rows, batch)
+        write_batch(batch_rows, batch)
         raise OSError("a failure made up for the test")
 
-    interrupted = job_type(outputs)
     interrupted.write_batch = write_then_crash
     with pytest.raises(StreamingQueryException):
-        interrupted.replay([rescrapes(spark, SECOND)])
+        interrupted.replay([second])
+    return new_job().replay([third])
+
+
+@pytest.mark.parametrize(("job_type", "columns", "expected"), OUTCOMES)
+def test_a_batch_written_but_not_committed_counts_once(spark, outputs, job_type, columns, expected):
+    deliveries = (rescrapes(spark, seen) for seen in (FIRST, SECOND, FIRST + SECOND))
+    assert rows(after_a_crash(lambda: job_type(outputs), *deliveries), *columns) == expected
+
+
+def test_each_sighting_is_scored_once_after_a_crash(spark, outputs, model_path):
+    deliveries = (rescrapes(spark, seen) for seen in (FIRST, SECOND, FIRST + SECOND))
+    scored = after_a_crash(lambda: jobs.ListingScoring(outputs, model_path), *deliveries)
+    assert rows(scored, "rescrape_id", "predicted_fair_price > 0") == [(1, True), (3, True), (4, True)]
+
+
+def test_each_file_is_ingested_once_after_a_crash(spark, outputs):
+    texts = ((n, "\n".join([",".join(ADVERT), *["torn"] * n])) for n in (1, 2, 3))
+    deliveries = (local_table(spark, [row], "file_id bigint, csv_text string") for row in texts)
+    counts = after_a_crash(lambda: jobs.ExportIngestion(outputs), *deliveries)
+    assert rows(counts, "file_id", "malformed_records") == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_each_request_is_answered_once_and_each_job_ranks_the_market_once(spark, outputs, model_path, market):
+    deliveries = (subjects(spark, [{"subject_id": n, "area_sqm": area}]) for n, area in enumerate([90.0, 80.0, 5.0]))
+    with patch.object(facts, "PriceRanks", wraps=facts.PriceRanks) as ranking:
+        answers = after_a_crash(lambda: jobs.SubjectValuation(outputs, model_path, market), *deliveries)
+    assert rows(answers, "subject_id", "market_tier IS NOT NULL") == [(0, True), (1, True), (2, False)]
+    # Three jobs have run four batches.
+    assert ranking.call_count == 3
+
 
-    assert rows(job_type(outputs).replay([rescrapes(spark, FIRST + SECOND)]), *columns) == expected
+def test_a_batch_opens_only_the_days_that_it_touches(spark, outputs):
+    job = jobs.DailyMarket(outputs)
+    job.replay([rescrapes(spark, FIRST)])
+    (earlier_day,) = Path(outputs.path("sightings")).rglob("part-*")
+    earlier_day.write_text("deliberately corrupted")
+    assert rows(job.replay([rescrapes(spark, SECOND[2:])]), "day(scrape_date)", "sightings") == [(1, 1), (3, 1)]
 
 
 def test_streamed_files_are_counted_like_files_read_at_once(spark, small_dir):
