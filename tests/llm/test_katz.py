@@ -70,10 +70,10 @@ def test_packed_arrays_come_back_unchanged(values, kind):
     assert back.dtype == given.dtype and back.tobytes() == given.tobytes()
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_scores_of_a_saved_model_equal_the_plain_model(spark, tmp_path, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(2, 3), (3, 4_096)])
+def test_scores_of_a_saved_model_equal_the_plain_model(spark, tmp_path, order, fan_out):
     training, scored = TRAINING + ODD_ROWS, TRAINING[75:85] + UNSEEN + ODD_ROWS
-    KatzModel.fit(documents(spark, training), order).save(str(tmp_path))
+    KatzModel.fit(documents(spark, training), order, fan_out).save(str(tmp_path))
     found = KatzModel.load(spark, str(tmp_path)).score(documents(spark, scored)).collect()
     plain = PlainKatz([text for _, text in training], order)
     expected = [(doc_id, *plain.scores(text)) for doc_id, text in scored]
