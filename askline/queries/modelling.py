@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,7 +94,9 @@ def grouped_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how stable the baseline and the boosted model are across two folds that share no compound."""
     split = _learning_rows(spark, data_dir)
     folds = CrossValidation(split)
-    _, *per_fold = boost(split, refits=folds.refits())
+    # The folds' rounds are capped, so the search need not look further than one patience beyond that cap.
+    search = replace(DEFAULTS.boosting, max_rounds=DEFAULTS.boosting.max_fold_rounds + DEFAULTS.boosting.patience)
+    _, *per_fold = boost(split, search, folds.refits())
     return training.publish_cross_validation(folds.errors(per_fold), inputs.new_outputs(spark, "model"))
 
 

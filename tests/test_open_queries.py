@@ -1,6 +1,7 @@
 """Queries without one right answer: estimates stay within their bounds, and models beat the baseline."""
 
 from concurrent.futures import Future
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -27,13 +28,15 @@ def learned(spark, small_dir):
 
     def fit_once(train, settings=DEFAULTS.boosting, validation=None):
         digest = f"bit_xor(xxhash64(source_order, log_price, {', '.join(FEATURES)}))"
-        request = (settings, *(part and part.selectExpr(digest).first()[0] for part in (train, validation)))
+        is_fold = settings.learning_rate == settings.fold_learning_rate
+        longest = replace(settings, max_rounds=settings.max_fold_rounds if is_fold else DEFAULTS.boosting.max_rounds)
+        request = (longest, *(part and part.selectExpr(digest).first()[0] for part in (train, validation)))
         if fits.setdefault(request, own := Future()) is own:
             try:
-                own.set_result(fit(train, settings, validation))
+                own.set_result(fit(train, longest, validation))
             except Exception as problem:
                 own.set_exception(problem)
-        return fits[request].result()
+        return fits[request].result().first(settings.max_rounds)
 
     fitting = [
         modelling.boosted_price_model, modelling.forest_price_model, modelling.ridge_price_model,
