@@ -27,16 +27,17 @@ def pack(pieces: DataFrame, capacity: int, nearly_full: float = 0.99, leaf_items
     """Give each row, by its ``length``, a ``sequence_id`` and a gapless ``offset`` in that sequence.
 
     Other columns pass through, unless they have one of these two names. Repeated rows are packed
-    separately, and an empty table gives an empty result. A length that is null or outside 1 to
-    ``capacity`` fails the job. A leaf gets up to about ``leaf_items`` pieces and any other node
-    four times as many; bins that are too many to share a node stay as they are.
+    separately, and an empty table gives an empty result. A row whose length is null or outside 1 to
+    ``capacity`` gets nulls for its place. A leaf gets up to about ``leaf_items`` pieces and any other
+    node four times as many; bins that are too many to share a node stay as they are.
     """
-    length = f"IF(length BETWEEN 1 AND {capacity}, BIGINT(length), raise_error('a piece does not fit a sequence'))"
-    items = store(project(pieces, item="monotonically_increasing_id()", fill=length, row="struct(*)"))
-    whole, parts = items.where(f"fill = {capacity}"), items.where(f"fill < {capacity}")
+    items = store(project(pieces, item="monotonically_increasing_id()", fill="BIGINT(length)", row="struct(*)"))
+    shares_a_bin = f"fill BETWEEN 1 AND {capacity - 1}"
+    parts, others = items.where(shares_a_bin), items.where(f"({shares_a_bin}) IS NOT TRUE")
+    alone = project(others, "row", bin=f"IF(fill = {capacity}, item, NULL)", offset=f"IF(fill = {capacity}, 0L, NULL)")
     bins = project(parts, "fill", bin="item", members="array(named_struct('item', item, 'offset', 0L))")
     places = _merge_up(bins, capacity, nearly_full, leaf_items).selectExpr("bin", "inline(members)")
-    placed = union([project(whole, "row", bin="item", offset="0L"), parts.join(places.hint("shuffle_hash"), "item")])
+    placed = union([alone, parts.join(places.hint("shuffle_hash"), "item")])
     located = F.col("row").withField("sequence_id", F.col("bin")).withField("offset", F.col("offset"))
     return placed.select(located.alias("row")).select("row.*")
 

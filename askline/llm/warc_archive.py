@@ -44,9 +44,9 @@ class Archive:
     def of_records(cls, records: DataFrame, root: str) -> Archive:
         """Archive rows of ``record_id``, ``header`` and ``payload``, such as those of ``read_warc``.
 
-        A null payload is empty, and a repeated record is kept as often as it occurs.
+        A null payload is empty, and a row without a header is no record. A repeated record is kept each time.
         """
-        addressed = _addressed(records, "payload", "record_id", "header")
+        addressed = _addressed(records.where("header IS NOT NULL"), "payload", "record_id", "header")
         return cls._write(project(addressed, "record_id", "header", "address", inline="true"), addressed, root)
 
     @classmethod

@@ -27,7 +27,8 @@ def test_words_and_bytes_of_a_slice():
 
 
 def test_only_verified_heavy_keys_are_broadcast(spark):
-    keyed = spark.range(0, 30_000, numPartitions=7).selectExpr("id", "IF(id < 10000, -1, IF(id % 100 = 0, -2, id)) AS k")
+    key = "IF(id < 10000, -1, IF(id % 100 = 0, -2, id)) AS k"
+    keyed = spark.range(0, 30_000, numPartitions=7).selectExpr("id", key)
     assert bag(heavy_groups(keyed, "k", size="count(*)", last="max(id)")) == [(-1, 10_000, 9_999), (-2, 200, 29_900)]
 
 

@@ -16,7 +16,8 @@ ROWS = [(n, prose(DRAW, DRAW.randint(8, 80), SYLLABLES[lang]), lang) for n, lang
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return LanguageIdentifier.fit(documents(spark, [*ROWS[:120], *ODD_ROWS, (500, None, "zz"), (501, "1 2", "zz")]), BRIEF)
+    without_letters = [(500, None, "zz"), (501, "1 2", "zz")]
+    return LanguageIdentifier.fit(documents(spark, [*ROWS[:120], *ODD_ROWS, *without_letters]), BRIEF)
 
 
 def test_gradients_equal_finite_differences():

@@ -33,10 +33,10 @@ def by_comparing_all_lines(rows: list[tuple], rule: LineRule) -> list[tuple]:
             bare = line.strip(" \t\r")
             lines += bool(bare)
             rivals = (other for other in seen if min(len(other), len(bare)) >= rule.min_fuzzy_chars)
-            match = next((other for other in rivals if plain_distance(other, bare, rule.max_edits) <= rule.max_edits), None)
+            close = (other for other in rivals if plain_distance(other, bare, rule.max_edits) <= rule.max_edits)
             if bare and bare in seen:
                 exact += 1
-            elif match:
+            elif match := next(close, None):
                 near.append((line_no, *seen[match], plain_distance(match, bare, rule.max_edits)))
             else:
                 kept.append(line)

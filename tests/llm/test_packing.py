@@ -77,5 +77,10 @@ def test_bins_that_cannot_merge_do_not_gather_in_one_node(spark):
     assert fills(placed) == [6] * 300
 
 
+def test_a_row_that_cannot_be_packed_keeps_no_place(spark):
+    placed = pack(local_table(spark, zip([None, 0, 10, 11]), "length int"), 10)
+    assert bag(placed.select("length", "offset")) == bag([(None, None), (0, None), (10, 0), (11, None)])
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     assert pack(token_pieces(documents(spark, []), default_tokenizer(), 64, end_id=2), 64).isEmpty()

@@ -50,7 +50,8 @@ def test_undisguised_personal_data_is_listed_and_nothing_else(spark, small_dir,
 
 
 def test_exact_copies_are_near_copies_too(spark, small_dir, corpus):
-    exact, near = (by_document(query, spark, small_dir) for query in (queries.exact_duplicates, queries.near_duplicate_groups))
+    exact = by_document(queries.exact_duplicates, spark, small_dir)
+    near = by_document(queries.near_duplicate_groups, spark, small_dir)
     assert exact.kept.sum() == corpus.text.map(lowered).nunique() > near.component_id.nunique()
     assert near.component_id[exact.keep_id].tolist() == near.component_id.tolist()
     for doc_id in random.Random(1).sample(list(corpus.index), 20):

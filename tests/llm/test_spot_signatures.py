@@ -12,7 +12,7 @@ from tests.llm.corpora import ODD_ROWS, bag, documents, groups_by_all_pairs, pro
 def plain_signatures(text: str | None, rule: SpotRule = SpotRule()) -> frozenset:
     words = regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
     anchors = [place for place, word in enumerate(words) if word in COMMON_WORDS] or range(len(words))
-    following = {place: [word for word in words[place + 1 : place + 60] if word not in COMMON_WORDS] for place in anchors}
+    following = {at: [word for word in words[at + 1 : at + 60] if word not in COMMON_WORDS] for at in anchors}
     step = rule.spot_distance
     chains = {(words[place], *rest[step - 1 :: step][: rule.chain_length]) for place, rest in following.items()}
     return frozenset(chains or [()])
@@ -53,7 +53,8 @@ def test_pruning_loses_no_link_even_on_the_threshold(spark, threshold):
     groups = groups_by_all_pairs(sets, lambda left, right: jaccard(left, right) >= threshold)
     nodes = range(len(sets))
     assert 20 < len(set(groups.values())) < 250
-    assert smallest_ids(nodes, [labels.get(node, node) for node in nodes]) == smallest_ids(nodes, [*map(groups.get, sets)])
+    found = smallest_ids(nodes, [labels.get(node, node) for node in nodes])
+    assert found == smallest_ids(nodes, [groups[elements] for elements in sets])
 
 
 def test_classes_equal_brute_force(spark):

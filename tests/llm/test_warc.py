@@ -61,8 +61,10 @@ def test_foreign_records_survive_archive_and_export_byte_for_byte(spark, tmp_pat
     written = sorted((tmp_path / "out").glob("part-*"))
     assert b"".join(gzip.decompress(path.read_bytes()) for path in written) == b"".join(records)
 
-    spark.read.parquet(f"{archive.root}/headers").write.parquet(f"{tmp_path}/damaged/headers")
-    derive(spark.read.parquet(f"{archive.root}/payloads"), payload="X'00'").write.parquet(f"{tmp_path}/damaged/payloads")
+    headers, payloads = (spark.read.parquet(f"{archive.root}/{name}") for name in ("headers", "payloads"))
+    headers.write.parquet(f"{tmp_path}/damaged/headers")
+    # The payloads are deliberately corrupted.
+    derive(payloads, payload="X'00'").write.parquet(f"{tmp_path}/damaged/payloads")
     with pytest.raises(PySparkException, match="missing or damaged"):
         Archive(spark, f"{tmp_path}/damaged").records().collect()
 
