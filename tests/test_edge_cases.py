@@ -29,7 +29,7 @@ def dirty(spark):
     others = [
         {"listing_id": "", "title": "", "price_egp": NAN, "bedrooms": "studio", "internal_id": "7", "reference": "R1"},
         {"listing_id": "", "title": None, "price_egp": 0.0, "bedrooms": "7+", "category": "", "detail_url": "ftp://x"},
-        {"title": "🙂 é ", "price_egp": -5.0, "bedrooms": None, "category": "BUY", "listed_date": "2025-02-30T00:00:00Z"},
+        {"title": "🙂 é ", "price_egp": -5.0, "bedrooms": None, "category": "BUY", "listed_date": "2025-02-30"},
     ]
     return stage(scrape(spark, [twice, twice, *others]))
 
@@ -162,16 +162,30 @@ def test_listed_levels_appear_without_listings_and_facets_follow_their_parent(ma
 
 def test_an_unset_list_takes_the_default_and_an_empty_one_matches_nothing(spark):
     lists = ", ".join(f"{name} array<string>" for name in ("statuses", "confidences", "property_types"))
-    saved = local_table(spark, [(1,), (2, []), (3, None, ["Low"], []), (4, None, None, ["Villa"])], f"filter_id int, {lists}")
-    found = local_table(
-        spark,
-        [(7, "Overpriced", "High", "Villa", 0.5), (6, "Underpriced", "Medium", "Chalet", 0.5), (5, "Overpriced", "Low", "Villa", 9.0)],
-        "source_order int, pricing_status string, model_confidence string, property_type string, opportunity_magnitude double",
-    )
+    choices = [(1,), (2, []), (3, None, ["Low"], []), (4, None, None, ["Villa"])]
+    saved = local_table(spark, choices, f"filter_id int, {lists}")
+    gaps = [
+        (7, 0.5, "Overpriced", "High", "Villa"),
+        (6, 0.5, "Underpriced", "Medium", "Chalet"),
+        (5, 9.0, "Overpriced", "Low", "Villa"),
+    ]
+    labels = "pricing_status string, model_confidence string, property_type string"
+    found = local_table(spark, gaps, f"source_order int, opportunity_magnitude double, {labels}")
     ranked = views.largest_opportunities(views.matching_opportunities(saved, found))
     assert rows(ranked, "filter_id", "list_rank", "source_order") == [(1, 1, 6), (1, 2, 7), (3, 1, 5), (4, 1, 7)]
 
 
+def test_compounds_of_one_name_are_compared_as_one_and_unknown_never(spark, market):
+    scored = derive(market, market_tier="IF(town = 'Dale', 'Luxury', 'Affordable')", predicted_fair_price="price_egp")
+    choices = [(1, None), (2, ["Elm Park", "Elm Park", "Unknown", None, "Nowhere"]), (3, [])]
+    compared = views.compared_compounds(local_table(spark, choices, "filter_id int, compounds array<string>"), scored)
+    assert rows(compared, "filter_id", "submarket_or_compound", "type_count", "luxury_share", "is_leader") == [
+        (1, "Ash Park", 2, 0.1, True),
+        (1, "Elm Park", 1, 0, False),
+        (2, "Elm Park", 1, 0, True),
+    ]
+
+
 def test_error_measures(spark):
     priced = local_table(spark, [(100.0, 150.0, "A"), (200.0, 200.0, "A"), (300.0, 200.0, "B")], PRICED)
     expected = (3, 50, math.sqrt(12_500 / 3), 1 - 12_500 / 20_000, 50, (1 / 2 + 1 / 3) / 3, 0.8 / 3)

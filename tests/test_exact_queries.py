@@ -3,7 +3,11 @@
 import importlib
 import inspect
 import pkgutil
+import random
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from askline import queries
@@ -19,6 +23,20 @@ DEFINED = {
 }
 # Between them, these use every operator that works differently on large tables.
 SIZE_SENSITIVE = ["market_run_with_baseline", "valuation_report", "filtered_price_boxes", "encode_categories"]
+# Between them, these read every column of the adverts.
+WHOLE_ROW = ["inspect_raw_listings", "issue_inventory", "repost_components", "market_run_with_baseline"]
+
+
+@pytest.fixture(scope="module")
+def odd_dir(tiny_dir, tmp_path_factory) -> str:
+    """The smallest scrape, deliberately corrupted: nulls in every column, repeated rows and repeated keys."""
+    draw, scrape = random.Random(1), pq.read_table(f"{tiny_dir}/raw_listings.parquet").drop_columns("source_order")
+    holed = [pc.if_else([draw.random() < 0.03 for _ in cells], None, cells) for cells in scrape.columns]
+    repeated = pa.table(holed, scrape.column_names).take([*range(len(scrape)), *draw.choices(range(20), k=60)])
+    folder = tmp_path_factory.mktemp("odd")
+    numbers = pa.array(range(2**40, 2**40 + 3 * len(repeated), 3))
+    pq.write_table(repeated.add_column(0, "source_order", numbers), folder / "raw_listings.parquet")
+    return str(folder)
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -35,6 +53,11 @@ def test_query_equals_its_definition_when_nothing_fits_one_task(spark, tiny_dir,
     assert_same_table(DEFINED[name](spark, tiny_dir).toArrow(), defined(name, tiny_dir))
 
 
+@pytest.mark.parametrize("name", WHOLE_ROW)
+def test_query_equals_its_definition_on_odd_rows(spark, odd_dir, name):
+    assert_same_table(DEFINED[name](spark, odd_dir).toArrow(), defined(name, odd_dir))
+
+
 def test_cleaning_is_one_scan_with_pushed_filters_and_pruned_columns(spark, tiny_dir, capsys):
     DEFINED["location_labels"](spark, tiny_dir).explain("formatted")
     plan = capsys.readouterr().out

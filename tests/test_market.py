@@ -80,8 +80,8 @@ def test_views_with_odd_lists_and_bounds(spark, either_size):
 
 def test_view_matches_are_worked_out_once(spark, tight_limits, capsys):
     tiered = assign_tiers(clean(scrape(spark, [{}, {"town": "Brook"}])))
-    saved = views.with_default_bounds(table(spark, VIEW, [{"filter_id": 1}, {"filter_id": 2, "towns": ["Brook"]}]), tiered)
-    matches = views.matching_listings(saved, tiered)
+    saved = table(spark, VIEW, [{"filter_id": 1}, {"filter_id": 2, "towns": ["Brook"]}])
+    matches = views.matching_listings(views.with_default_bounds(saved, tiered), tiered)
     assert rows(matches, "filter_id", "source_order") == [(1, 0), (1, 1), (2, 1)]
     matches.explain()
     plan = capsys.readouterr().out

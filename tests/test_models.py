@@ -92,7 +92,8 @@ def closed_form_ridge(split, min_level_rows: int) -> np.ndarray:
     blocks = [(filled - centre) / (filled[train].quantile(0.75) - filled[train].quantile(0.25)).replace(0, 1)]
     for name in CATEGORICAL_FEATURES:
         uses = table[name].map(table.loc[train, name].value_counts())
-        blocks.append(pd.get_dummies(table[name].where(uses >= min_level_rows, "rare").where(uses.notna()), dtype=float))
+        levels = table[name].where(uses >= min_level_rows, "rare").where(uses.notna())
+        blocks.append(pd.get_dummies(levels, dtype=float))
     inputs = np.hstack(blocks)
     inputs -= inputs[train].mean(axis=0)
     target = table.loc[train, "log_price"].to_numpy()
@@ -106,7 +107,7 @@ def test_ridge_equals_the_closed_form(split):
 
 
 def test_ridge_with_thousands_of_inputs_reaches_the_closed_form_or_says_so(spark):
-    adverts = ({**advert, "district": f"D{n}", "subdistrict": f"S{n}"} for n, advert in enumerate(varied_adverts(2_060)))
+    adverts = ({**one, "district": f"D{n}", "subdistrict": f"S{n}"} for n, one in enumerate(varied_adverts(2_060)))
     wide = stage(derive(clean(scrape(spark, adverts)), data_split="'train'"))
     model = RidgeModel.fit(wide, RidgeSettings(min_level_rows=1))
     assert sum(model.indicators.values()) > 4_096

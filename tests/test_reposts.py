@@ -120,7 +120,7 @@ def test_a_block_from_one_template_is_not_searched_pair_by_pair(spark, tmp_path)
     draw, adverts, planted = random.Random(3), [], set()
     for order in range(5_000):
         unit, view, finish = ("".join(draw.choices(ascii_lowercase, k=12)) for _ in range(3))
-        description = f"Unit {unit} in our new tower has a view of {view}, comes with {finish} and is ready to move into."
+        description = f"Unit {unit} in our new tower has a view of {view}, comes with {finish} and is ready for you."
         if order % 25 == 1:
             description = adverts[-1]["description"].replace("tower", "towers" if order % 50 == 1 else "Tower")
             planted.add((order - 1, order, "strong" if order % 50 == 1 else "exact"))
