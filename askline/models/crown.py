@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from askline.config import ForestSettings
-from askline.models.subtrees import BINS, NO_GAIN
+from askline.models.subtrees import NO_GAIN
 from askline.models.trees import as_matrix
 from askline.operators.frames import aggregate, derive, project
 from askline.schemas import FEATURES

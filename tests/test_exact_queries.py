@@ -21,6 +21,7 @@ DEFINED = {
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if name in definitions.available() and query.__module__ == module.__name__
 }
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 # Between them, these use every operator that works differently on large tables.
 SIZE_SENSITIVE = ["market_run_with_baseline", "valuation_report", "filtered_price_boxes", "encode_categories"]
 # Between them, these read every column of the adverts.
@@ -45,7 +46,7 @@ def test_query_equals_its_definition(spark, small_dir, name, capsys):
     assert_same_table(result.toArrow(), defined(name, small_dir))
     result.explain()
     plan = capsys.readouterr().out
-    assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("name", SIZE_SENSITIVE)
@@ -54,8 +55,15 @@ def test_query_equals_its_definition_when_nothing_fits_one_task(spark, tiny_dir,
 
 
 @pytest.mark.parametrize("name", WHOLE_ROW)
-def test_query_equals_its_definition_on_odd_rows(spark, odd_dir, name):
+def test_query_equals_its_definition_on_odd_rows(spark, odd_dir, name, monkeypatch, capsys):
+    """The plans of all tables that are checkpointed or written on the way are checked as well."""
+    frame_type = type(spark.range(0))
+    checkpoint, writer = frame_type.checkpoint, frame_type.write.fget
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: frame.explain() or checkpoint(frame))
+    monkeypatch.setattr(frame_type, "write", property(lambda frame: frame.explain() or writer(frame)))
     assert_same_table(DEFINED[name](spark, odd_dir).toArrow(), defined(name, odd_dir))
+    plans = capsys.readouterr().out
+    assert not [step for step in UNSCALABLE_STEPS if step in plans]
 
 
 def test_cleaning_is_one_scan_with_pushed_filters_and_pruned_columns(spark, tiny_dir, capsys):
