@@ -64,12 +64,14 @@ def nearest_listings(
     cells = _cells(points)
     penalised = pin(_with_penalty(cells, kinds, rules))
 
-    asked = pin(_with_asked_area(_with_reach(subjects, penalised, rules.comparables), slack))
-    questions = Lookup.of(aggregate(asked, ["kind", "asked_area"], question="min(subject_id)", reach="max(reach)"))
-    probes = _cells_worth_probing(questions.frame.withColumnRenamed("asked_area", "area_sqm"), penalised)
+    asked = pin(derive(_with_reach(subjects, penalised, rules.comparables), area_class=_area_class(slack)))
+    spread = "sqrt(max(area_sqm) / min(area_sqm))"
+    middle = {"asked_area": f"min(area_sqm) * {spread}", "asked_reach": f"(1 + max(reach)) * {spread} - 1"}
+    questions = Lookup.of(aggregate(asked, ["kind", "area_class"], question="min(subject_id)", **middle))
+    probes = _cells_worth_probing(questions.renamed(asked_area="area_sqm", asked_reach="reach").frame, penalised)
     located = cells.part("true", *_KIND, "cell").join(points, _KIND, "inner")
     answers = Lookup.of(_closest(probes, located.selectExpr(*_CELL_ID, "area_sqm", "listings"), rules.comparables))
-    answered = answers.join(questions.join(asked, ["kind", "asked_area"], "inner"), ["question"], "inner")
+    answered = answers.join(questions.join(asked, ["kind", "area_class"], "inner"), ["question"], "inner")
     ranked = first_in_groups(answered, _NEAREST_FIRST, rules.comparables, ["subject_id"])
     return project(ranked, "subject_id", "list_rank", "source_order", similarity_score=f"1 / (1 + {_DISTANCE})")
 
@@ -139,15 +141,14 @@ def _with_reach(subjects: DataFrame, penalised: DataFrame, count: int) -> DataFr
     return project(samples.join(subjects, _KIND, "inner"), "subject_id", "kind", "area_sqm", reach=reach)
 
 
-def _with_asked_area(subjects: DataFrame, slack: float) -> DataFrame:
-    """Add ``asked_area``, the area rounded on a logarithmic grid, and widen the reach to suit it.
+def _area_class(slack: float) -> str:
+    """An expression that names an area's step on a logarithmic grid. A class is searched at its middle area.
 
-    Rounding by a factor f changes every 1 + distance by f at most. So the listing found for a rank is
+    Moving an area by a factor f changes every 1 + distance by f at most. So the listing found for a rank is
     worse than the best one by no more than (1 + reach) x (f x f - 1), and the grid keeps that within ``slack``.
     """
     step = f"log1p({number(slack)} / pow(1.5D, ceil(log(1.5D, 1 + reach))))"
-    rounded = f"IF({step} > 0, exp(rint(ln(area_sqm) / {step}) * {step}), area_sqm)"
-    return derive(subjects, asked_area=rounded, reach=f"(1 + reach) * exp({step} / 2) - 1")
+    return f"concat({step}, ' ', IF({step} > 0, rint(ln(area_sqm) / {step}), area_sqm))"
 
 
 def _cells_worth_probing(questions: DataFrame, penalised: DataFrame) -> DataFrame:
