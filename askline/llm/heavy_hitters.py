@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askline.operators.frames import aggregate, derive
+from askline.functions.sql import text
+from askline.operators.frames import aggregate, derive, only_row
 from askline.session import shuffle_width
 from askline.sources.workspace import pin
 
@@ -22,13 +25,13 @@ def heavy_groups(rows: DataFrame, key: str, /, **measures: str) -> DataFrame:
     are never more than 10,000 counters, and so never more result rows.
     """
     counters = min(max(_COUNTERS_PER_TASK * shuffle_width(rows.sparkSession), _FEWEST_COUNTERS), _MOST_COUNTERS)
-    candidates = rows.stat.freqItems([key], 1 / counters).select(F.explode(f"{key}_freqItems").alias(key))
-    counted = aggregate(rows.join(F.broadcast(candidates), key, "semi"), [key], _rows="count(*)", **measures)
+    (candidates,) = only_row(rows.stat.freqItems([key], 1 / counters))
+    counted = aggregate(rows.where(among(key, candidates)), [key], _rows="count(*)", **measures)
     return pin(counted.where(F.col("_rows") > max(rows.count() / counters, 1)).drop("_rows"))
 
 
 def with_group_totals(rows: DataFrame, key: str, /, **measures: str) -> DataFrame:
-    """Add to each row the named aggregates over all rows with its ``key``, a non-null string or number.
+    """Add to each row the named aggregates over all rows with its ``key``, a non-null string or integer.
 
     Rows of heavy groups get them from a broadcast and are not shuffled at all. The other rows,
     whose groups are known to be small, are shuffled by key. ``rows`` is scanned several times.
@@ -36,3 +39,9 @@ def with_group_totals(rows: DataFrame, key: str, /, **measures: str) -> DataFram
     heavy = F.broadcast(heavy_groups(rows, key, **measures))
     over_key = {name: f"{measure} OVER (PARTITION BY {key})" for name, measure in measures.items()}
     return rows.join(heavy, key).unionByName(derive(rows.join(heavy, key, "anti"), **over_key))
+
+
+def among(key: str, values: Iterable[str | int]) -> str:
+    """The condition that a key is one of a bounded list of values."""
+    listed = ", ".join(text(value) if isinstance(value, str) else f"{value}L" for value in values)
+    return f"{key} IN ({listed})" if listed else "false"

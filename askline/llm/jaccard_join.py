@@ -16,9 +16,9 @@ import math
 from pyspark.sql import DataFrame
 
 from askline.llm.components import label_components, relabel
-from askline.llm.heavy_hitters import with_group_totals
+from askline.llm.heavy_hitters import among, heavy_groups
 from askline.llm.scratch import store, stored
-from askline.operators.frames import aggregate, derive, derive_once, project
+from askline.operators.frames import aggregate, derive, derive_once, project, union
 from askline.operators.ranking import first_in_groups
 from askline.sources.workspace import pin
 
@@ -41,7 +41,7 @@ def similar_groups(sets: DataFrame, threshold: float) -> DataFrame:
         stored(first_in_groups(contenders, ["node"], 1, ["digest"])) as distinct,
     ):
         postings = _postings(distinct, bound)
-        hubs = aggregate(postings, ["list"], hub="min(struct(oddness, node)).node")
+        hubs = pin(aggregate(postings, ["list"], hub="min(struct(oddness, node)).node"))
         spokes = project(postings.join(hubs, "list"), left_node="node", right_node="hub")
         first = label_components(_verified(spokes, distinct, threshold))
 
@@ -54,8 +54,14 @@ def similar_groups(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _shared_elements(sets: DataFrame, bound: float) -> DataFrame:
-    """The sets that can be similar to another, with the elements they share with any, rarest first."""
-    elements = with_group_totals(sets.selectExpr("node", "explode(elements) AS element"), "element", uses="count(*)")
+    """The sets that can be similar to another, with the elements they share with any, rarest first.
+
+    The few elements that would crowd a task need no count: they are shared, and simply come last.
+    """
+    every = sets.selectExpr("node", "explode(elements) AS element")
+    is_heavy = among("element", (element for (element,) in heavy_groups(every, "element").collect()))
+    counted = derive(every.where(f"NOT {is_heavy}"), uses="count(*) OVER (PARTITION BY element)")
+    elements = union([counted, derive(every.where(is_heavy), uses=f"{2**63 - 1}L")])
     in_order = "sort_array(collect_list(struct(uses, element))).element"
     shared = aggregate(elements.where("uses > 1"), ["node"], shared=in_order)
     return shared.join(sets.select("node", "size", "digest"), "node").where(f"size(shared) >= {bound}D * size")
@@ -84,10 +90,11 @@ def _pairs_across_groups(postings: DataFrame, bound: float) -> DataFrame:
     """The pairs of a list that are in different components and whose lengths and positions allow a match.
 
     One of the two is outside the list's largest component, so that component is never joined to itself.
+    Both sides of each join are stored tables, which lets adaptive execution split a very long list.
     """
     groups = aggregate(postings, ["list", "component"], members="count(*)")
-    largest = aggregate(groups, ["list"], largest="max(struct(members, component)).component")
-    outsiders = postings.join(largest, "list").where("component <> largest")
+    largest = pin(aggregate(groups, ["list"], largest="max(struct(members, component)).component"))
+    outsiders = pin(postings.join(largest, "list").where("component <> largest"))
     met = project(outsiders, "list", a="struct(*)").join(project(postings, "list", b="struct(*)"), "list")
     open_pairs = met.where(
         "(a.component < b.component OR b.component = a.largest) AND NOT (a.visiting AND b.visiting)"
