@@ -167,4 +167,5 @@ def _deal(spark: SparkSession, tree: SplittingTree) -> DataFrame:
                 yield pa.record_batch({"source_no": sources, "block": blocks, **places})
 
     shards = spark.range(tree.shards, numPartitions=min(tree.shards, shuffle_width(spark)))
-    return shards.mapInArrow(draw, "source_no bigint, block bigint, shard bigint, slot bigint")
+    # Spark would take this table to be as small as the list of shards, and broadcast it.
+    return shards.mapInArrow(draw, "source_no bigint, block bigint, shard bigint, slot bigint").hint("shuffle_hash")
