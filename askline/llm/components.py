@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from askline.llm.scratch import store
 from askline.operators.frames import aggregate, derive, fan_out, project
 from askline.sources.workspace import pin
 
@@ -21,7 +22,8 @@ def label_components(links: DataFrame) -> DataFrame:
     the joins of a node with very many links.
     """
     merges: list[DataFrame] = []
-    while not (links := pin(links.where("left_node <> right_node").select(*_ENDS).distinct())).isEmpty():
+    # A checkpoint would inherit the joins' size estimate, whose digits then triple with every step.
+    while not (links := store(links.where("left_node <> right_node").select(*_ENDS).distinct())).isEmpty():
         step = len(merges)
         lower = f"IF(xxhash64(left_node, {step}) < xxhash64(right_node, {step}), left_node, right_node)"
         offers = fan_out(links, (), ({"node": end, "offer": lower} for end in _ENDS))
@@ -31,7 +33,7 @@ def label_components(links: DataFrame) -> DataFrame:
     if not merges:
         return links.toDF("node", "component")
     labels = reduce(lambda later, earlier: relabel(earlier, "component", later), reversed(merges))
-    return pin(labels.select("node", "component"))
+    return store(labels.select("node", "component"))
 
 
 def relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
