@@ -7,8 +7,8 @@ area plus fixed penalties for rooms, furnishing and payment method.
 Listings that agree on everything but area form a cell, and such subjects form a kind. The penalty
 between a kind and a cell is worked out once, and within a cell the search is one-dimensional:
 
-1. a sample of areas from a kind's nearest cells gives each subject a reach, within which it is
-   sure to have enough comparables;
+1. a sample of listings from a kind's nearest cells gives each subject a full set of stand-ins,
+   and the farthest of these is its reach: nothing beyond can rank;
 2. a subject meets only the cells whose penalty is about its reach or less;
 3. it is sorted in among the areas of these cells, and the nearest on either side are measured.
 """
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from askline.config import DEFAULTS, ValuationRules
-from askline.functions.sql import array, first_match, number
+from askline.functions.sql import array, first_match, number, struct
 from askline.operators.frames import aggregate, derive, fan_out, project, union
 from askline.operators.lookup import Lookup
 from askline.operators.ranking import Tally, first_in_groups, running_totals
@@ -38,6 +38,7 @@ _TRAITS = [*_ROOMS, "furnished", "payment_method"]
 _KIND = [*_POOL, *_TRAITS]
 _POINT = [*_KIND, "area_sqm"]
 _CELL_ID = ["scope", "cell"]
+_SUBJECT = ["subject_id", "area_sqm"]
 _SAMPLED_AREAS = 32
 # Distances are compared to nine decimals, so a bound must leave this much room.
 _TIE_MARGIN = 2e-9
@@ -51,8 +52,10 @@ def nearest_listings(
     """``subject_id``, ``list_rank``, ``source_order`` and ``similarity_score`` of each subject's comparables.
 
     Ties go to the lowest ``source_order``. Subjects that describe the same property ask one question.
-    With ``slack``, so do those whose areas are so alike that no distance, rank by rank, can grow by more
-    than that. The number of questions then stops growing with the number of subjects.
+
+    ``slack`` is how much a distance may grow, rank by rank. The search then stops that far short of the
+    reach, where a stand-in is good enough, and a subject with close stand-ins asks nothing. Subjects with
+    alike areas share a question. A rank loses by one of these savings or the other, never by both.
     """
     scope = first_match(
         [(f"segment_size >= {rules.comparables}", _TOWN), ("home_region IS NOT NULL", _REGION)], _EVERYWHERE
@@ -63,16 +66,23 @@ def nearest_listings(
     points = _points(_with_filled_rooms(facts.listings, facts), kinds, rules)
     cells = _cells(points)
     penalised = pin(_with_penalty(cells, kinds, rules))
+    located = cells.part("true", *_KIND, "cell", "areas").join(points, _KIND, "inner")
+    located = pin(project(located, *_CELL_ID, "area_sqm", "listings", sampled="array_contains(areas, area_sqm)"))
+    provided = pin(_with_stand_ins(subjects, penalised, located.where("sampled"), rules.comparables))
 
-    asked = pin(derive(_with_reach(subjects, penalised, rules.comparables), area_class=_area_class(slack)))
+    reach = f"coalesce(get(stand_ins, {rules.comparables - 1}).distance, double('inf')) - {number(slack)}"
+    asked = project(provided, *_SUBJECT, "kind", reach=reach).where("reach >= 0")
+    asked = derive(asked, area_class=_area_class(slack))
     spread = "sqrt(max(area_sqm) / min(area_sqm))"
     middle = {"asked_area": f"min(area_sqm) * {spread}", "asked_reach": f"(1 + max(reach)) * {spread} - 1"}
     questions = Lookup.of(aggregate(asked, ["kind", "area_class"], question="min(subject_id)", **middle))
     probes = _cells_worth_probing(questions.renamed(asked_area="area_sqm", asked_reach="reach").frame, penalised)
-    located = cells.part("true", *_KIND, "cell").join(points, _KIND, "inner")
-    answers = Lookup.of(_closest(probes, located.selectExpr(*_CELL_ID, "area_sqm", "listings"), rules.comparables))
+    answers = Lookup.of(_closest(probes, located.drop("sampled"), rules.comparables))
     answered = answers.join(questions.join(asked, ["kind", "area_class"], "inner"), ["question"], "inner")
-    ranked = first_in_groups(answered, _NEAREST_FIRST, rules.comparables, ["subject_id"])
+
+    candidates = union([answered, provided.selectExpr(*_SUBJECT, "inline(stand_ins)")])
+    candidates = candidates.select(*_SUBJECT, "listed_area", "penalty", "source_order").repartition("subject_id")
+    ranked = first_in_groups(candidates.distinct(), _NEAREST_FIRST, rules.comparables, ["subject_id"])
     return project(ranked, "subject_id", "list_rank", "source_order", similarity_score=f"1 / (1 + {_DISTANCE})")
 
 
@@ -101,7 +111,7 @@ def _points(listings: DataFrame, kinds: DataFrame, rules: ValuationRules) -> Dat
     members = fan_out(listings, ["source_order", "property_type", *_TRAITS, "area_sqm"], pools)
     in_demand = Lookup.of(kinds.selectExpr(*_POOL).distinct()).join(members, _POOL, "semi")
     earliest = first_in_groups(in_demand, ["source_order"], rules.comparables, _POINT)
-    return pin(aggregate(earliest, _POINT, listings="collect_list(source_order)"))
+    return pin(aggregate(earliest, _POINT, listings="sort_array(collect_list(source_order))"))
 
 
 def _cells(points: DataFrame) -> Lookup:
@@ -128,17 +138,21 @@ def _with_penalty(cells: Lookup, kinds: DataFrame, rules: ValuationRules) -> Dat
         f" + IF(payment_method = cell_payment_method, 0D, {number(rules.payment_weight)})"
     )
     pairs = cells.renamed(**{name: f"cell_{name}" for name in _TRAITS}).join(kinds, _POOL, "inner")
-    return project(pairs, *_KIND, "kind", "cell", "smallest", "largest", "areas", penalty=penalty)
-
-
-def _with_reach(subjects: DataFrame, penalised: DataFrame, count: int) -> DataFrame:
-    """Each subject's ``kind`` and ``reach``: the ``count``-th best distance to the sampled areas of its best cells."""
-    nearest = first_in_groups(penalised, ["penalty", "cell"], 2 * count, ["kind"])
-    sampled = "flatten(collect_list(transform(areas, area -> struct(area AS area, penalty))))"
-    samples = Lookup.of(aggregate(nearest, [*_KIND, "kind"], samples=sampled))
-    distances = "sort_array(transform(samples, one -> abs(one.area - area_sqm) / area_sqm + one.penalty))"
-    reach = f"coalesce(get({distances}, {count - 1}), double('inf'))"
-    return project(samples.join(subjects, _KIND, "inner"), "subject_id", "kind", "area_sqm", reach=reach)
+    return project(pairs, *_KIND, "kind", "cell", "smallest", "largest", penalty=penalty)
+
+
+def _with_stand_ins(subjects: DataFrame, penalised: DataFrame, sampled: DataFrame, count: int) -> DataFrame:
+    """Each subject's ``kind`` and ``stand_ins``: the ``count`` nearest sampled listings of its best cells, in order."""
+    best_cells = first_in_groups(penalised, ["penalty", "cell"], 2 * count, ["kind"])
+    offered = Lookup.stored(project(sampled, *_CELL_ID, "area_sqm", "listings")).join(best_cells, _CELL_ID, "inner")
+    points = "collect_list(struct(area_sqm AS area, penalty, listings))"
+    samples = Lookup.of(aggregate(offered, [*_KIND, "kind"], points=points))
+    measured = "transform(points, one -> struct(abs(one.area - area_sqm) / area_sqm + one.penalty AS far, one AS at))"
+    listing = struct(distance="one.far", listed_area="one.at.area", penalty="one.at.penalty", source_order="id")
+    nearest_points = f"slice(sort_array({measured}), 1, {count})"
+    listings = f"flatten(transform({nearest_points}, one -> transform(one.at.listings, id -> {listing})))"
+    stand_ins = f"slice({listings}, 1, {count})"
+    return project(samples.join(subjects, _KIND, "inner"), *_SUBJECT, "kind", stand_ins=stand_ins)
 
 
 def _area_class(slack: float) -> str:

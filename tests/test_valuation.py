@@ -119,6 +119,17 @@ def test_slack_lets_subjects_of_nearly_equal_area_share_their_probes(spark, fact
     assert probes[1] < probes[0] / 10
 
 
+def test_a_subject_whose_stand_ins_lie_within_the_slack_probes_nothing(spark):
+    market = MarketFacts(stage(clean(scrape(spark, [{"area_value": 100.0 + n % 4} for n in range(12)]))))
+    asked = complete(subjects(spark, [{"area_sqm": 100.0}]), market)
+    like_the_market = market.listings.select("furnished", "payment_method").first().asDict()
+    asked = derive(asked, **{name: f"'{value}'" for name, value in like_the_market.items()})
+    with patch.object(comparables, "_closest", wraps=comparables._closest) as search:
+        found = rows(nearest_listings(asked, market, slack=0.05))
+    assert [listing for _, _, listing, _ in found] == [0, 4, 8, 1, 5, 9, 2, 6]
+    assert search.call_args.args[0].isEmpty()
+
+
 def test_suggested_tier_equals_brute_force(facts, completed, either_size):
     estimated = derive(completed, predicted_price_per_sqm="exp(ln(10000 * (1 + subject_id % 9)))")
     market = facts.listings.collect()
