@@ -9,7 +9,7 @@ between a kind and a cell is worked out once, and within a cell the search is on
 
 1. a sample of listings from a kind's nearest cells gives each subject a full set of stand-ins,
    and the farthest of these is its reach: nothing beyond can rank;
-2. a subject meets only the cells whose penalty is about its reach or less;
+2. a subject meets only the cells that the sample leaves open and whose penalty is about its reach or less;
 3. it is sorted in among the areas of these cells, and the nearest on either side are measured.
 """
 
@@ -68,7 +68,9 @@ def nearest_listings(
     penalised = pin(_with_penalty(cells, kinds, rules))
     located = cells.part("true", *_KIND, "cell", "areas").join(points, _KIND, "inner")
     located = pin(project(located, *_CELL_ID, "area_sqm", "listings", sampled="array_contains(areas, area_sqm)"))
-    provided = pin(_with_stand_ins(subjects, penalised, located.where("sampled"), rules.comparables))
+    best_cells = first_in_groups(penalised, ["penalty", "cell"], 2 * rules.comparables, ["kind"])
+    provided = pin(_with_stand_ins(subjects, best_cells, located.where("sampled"), rules.comparables))
+    open_cells = penalised.join(best_cells.where("fully_sampled"), ["kind", "cell"], "anti")
 
     reach = f"coalesce(get(stand_ins, {rules.comparables - 1}).distance, double('inf')) - {number(slack)}"
     asked = project(provided, *_SUBJECT, "kind", reach=reach).where("reach >= 0")
@@ -76,7 +78,7 @@ def nearest_listings(
     spread = "sqrt(max(area_sqm) / min(area_sqm))"
     middle = {"asked_area": f"min(area_sqm) * {spread}", "asked_reach": f"(1 + max(reach)) * {spread} - 1"}
     questions = Lookup.of(aggregate(asked, ["kind", "area_class"], question="min(subject_id)", **middle))
-    probes = _cells_worth_probing(questions.renamed(asked_area="area_sqm", asked_reach="reach").frame, penalised)
+    probes = _cells_worth_probing(questions.renamed(asked_area="area_sqm", asked_reach="reach").frame, open_cells)
     answers = Lookup.of(_closest(probes, located.drop("sampled"), rules.comparables))
     answered = answers.join(questions.join(asked, ["kind", "area_class"], "inner"), ["question"], "inner")
 
@@ -122,6 +124,7 @@ def _cells(points: DataFrame) -> Lookup:
             points,
             _KIND,
             cell="min(array_min(listings))",
+            distinct_areas="count(*)",
             smallest="min(area_sqm)",
             largest="max(area_sqm)",
             areas=f"array_distinct(approx_percentile(area_sqm, {shares}, 200))",
@@ -138,20 +141,22 @@ def _with_penalty(cells: Lookup, kinds: DataFrame, rules: ValuationRules) -> Dat
         f" + IF(payment_method = cell_payment_method, 0D, {number(rules.payment_weight)})"
     )
     pairs = cells.renamed(**{name: f"cell_{name}" for name in _TRAITS}).join(kinds, _POOL, "inner")
-    return project(pairs, *_KIND, "kind", "cell", "smallest", "largest", penalty=penalty)
+    kept = (*_KIND, "kind", "cell", "smallest", "largest")
+    return project(pairs, *kept, fully_sampled="size(areas) = distinct_areas", penalty=penalty)
 
 
-def _with_stand_ins(subjects: DataFrame, penalised: DataFrame, sampled: DataFrame, count: int) -> DataFrame:
+def _with_stand_ins(subjects: DataFrame, best_cells: DataFrame, sampled: DataFrame, count: int) -> DataFrame:
     """Each subject's ``kind`` and ``stand_ins``: the ``count`` nearest sampled listings of its best cells, in order."""
-    best_cells = first_in_groups(penalised, ["penalty", "cell"], 2 * count, ["kind"])
     offered = Lookup.stored(project(sampled, *_CELL_ID, "area_sqm", "listings")).join(best_cells, _CELL_ID, "inner")
     points = "collect_list(struct(area_sqm AS area, penalty, listings))"
     samples = Lookup.of(aggregate(offered, [*_KIND, "kind"], points=points))
-    measured = "transform(points, one -> struct(abs(one.area - area_sqm) / area_sqm + one.penalty AS far, one AS at))"
-    listing = struct(distance="one.far", listed_area="one.at.area", penalty="one.at.penalty", source_order="id")
-    nearest_points = f"slice(sort_array({measured}), 1, {count})"
-    listings = f"flatten(transform({nearest_points}, one -> transform(one.at.listings, id -> {listing})))"
-    stand_ins = f"slice({listings}, 1, {count})"
+    distance = "(abs(point.area - area_sqm) / area_sqm + point.penalty)"
+    rank = f"rint({distance} * 1e9D)"
+    # The best listings lie at the points whose own first listings are the best.
+    in_order = f"sort_array(transform(points, point -> {struct(rank=rank, first='point.listings[0]', point='point')}))"
+    listing = struct(rank=rank, source_order="id", distance=distance, listed_area="point.area", penalty="point.penalty")
+    listings = f"transform(slice({in_order}, 1, {count}).point, point -> transform(point.listings, id -> {listing}))"
+    stand_ins = f"slice(sort_array(flatten({listings})), 1, {count})"
     return project(samples.join(subjects, _KIND, "inner"), *_SUBJECT, "kind", stand_ins=stand_ins)
 
 
@@ -175,7 +180,7 @@ def _cells_worth_probing(questions: DataFrame, penalised: DataFrame) -> DataFram
     rings = project(penalised, "kind", *_CELL_ID, "smallest", "largest", "penalty", ring=ring.format("penalty"))
     reached = derive(questions, ring=f"explode(sequence(0L, {ring.format(limit)}))")
     at_least = "penalty + greatest(smallest - area_sqm, area_sqm - largest, 0D) / area_sqm"
-    probes = Lookup.stored(rings).join(reached, ["kind", "ring"], "inner").where(f"{at_least} <= {limit}")
+    probes = Lookup.of(rings).join(reached, ["kind", "ring"], "inner").where(f"{at_least} <= {limit}")
     return probes.selectExpr(*_CELL_ID, "area_sqm", "question", "reach", "penalty")
 
 
