@@ -8,8 +8,8 @@ from askline.operators.frames import aggregate, derive, project, union
 from askline.operators.lookup import Lookup
 from askline.operators.ranking import Tally, running_totals
 from askline.schemas import ADVERT
-from askline.session import together
-from askline.sources.scrape_files import quarantined, read_landed, split_records, typed_records, well_formed
+from askline.session import together, whole_file_bytes
+from askline.sources.scrape_files import landed_records, quarantined, read_landed, typed_records, well_formed
 from askline.sources.tables import Outputs
 from askline.sources.workspace import stage
 
@@ -19,7 +19,8 @@ def ingest_exports(folder: str, outputs: Outputs) -> DataFrame:
 
     The files are only read. Returns all records as stored, the malformed ones as nulls.
     """
-    typed = stage(typed_records(split_records(read_landed(outputs.spark.read, folder))))
+    landed = read_landed(outputs.spark.read, folder, whole_file_bytes(outputs.spark))
+    typed = stage(typed_records(landed_records(landed)))
     adverts, quarantine = together(
         outputs.spark,
         lambda: outputs.write("adverts", well_formed(typed)),

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.askline.taskRows"
 BROADCAST_BYTES = "spark.askline.broadcastBytes"
+WHOLE_FILE_BYTES = "spark.askline.wholeFileBytes"
 
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _RECOMMENDED = {
@@ -41,6 +42,11 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(32 << 20)))
 
 
+def whole_file_bytes(spark: SparkSession) -> int:
+    """The largest CSV export that a single task reads as one text."""
+    return int(spark.conf.get(WHOLE_FILE_BYTES, str(16 << 20)))
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which heavy work is spread."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -1,8 +1,9 @@
 """The scraper's CSV exports: landing them in a folder, and reading them record by record.
 
 Spark's CSV reader can say neither which record of a file a row was, nor whether it had
-the wrong number of cells or merely a bad value. A quarantine needs both, so each file is
-read as one text, as any multi-line CSV must be, and cut up by two regular expressions.
+the wrong number of cells or merely a bad value. A quarantine needs both, so the files are
+read as text and cut up by ``csv_records``: small ones whole and without a shuffle, large ones
+by many tasks at once.
 """
 
 from __future__ import annotations
@@ -13,8 +14,11 @@ from pyspark.sql.streaming import DataStreamReader
 from askline.functions.adverts import IS_PLACEHOLDER, IS_SALE
 from askline.functions.sql import array, first_match, text_array
 from askline.functions.values import DECIMAL_PATTERN, INTEGER_PATTERN, digit_string, whole_match
-from askline.operators.frames import aggregate, derive, derive_once, project, spread
+from askline.operators.frames import aggregate, derive, derive_once, project, spread, union
+from askline.operators.lookup import Lookup
 from askline.schemas import ADVERT, DIGIT_COLUMNS
+from askline.sources.csv_records import cells_of, join_lines, records_of
+from askline.sources.workspace import stage
 
 # Spark lists each top-level folder in a task of its own, so there should be few of them.
 _SHARDS = 61
@@ -28,13 +32,6 @@ _FILE_QUALITY = {
 }
 FILE_QUALITY_SCHEMA = ", ".join(f"{name} bigint" for name in ("file_id", *_FILE_QUALITY))
 
-# A quote is special only at the start of a cell; one that never closes runs to the end of the file.
-# All repeats are possessive, so that matching takes linear time and no stack.
-_QUOTED_BODY = r'(?:[^"]++|"")*+'
-_CELL = rf'(?:"{_QUOTED_BODY}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_CELL}(?:,{_CELL})*+)"
-_CLOSED_CELL = rf'(?:"{_QUOTED_BODY}"|(?!"))[^,]*+'
-
 
 def land(exports: DataFrame, folder: str) -> None:
     """Add each row's ``csv_text`` to a folder as a file of its own, under ``shard=<n>/file_id=<id>``."""
@@ -50,14 +47,31 @@ def land(exports: DataFrame, folder: str) -> None:
     spread(texts, "shard").write.mode("append").partitionBy("shard", "file_id").text(folder)
 
 
-def read_landed(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """All files under a folder as rows of ``file_id`` and ``csv_text``.
+def read_landed(reader: DataFrameReader | DataStreamReader, folder: str, whole_bytes: int) -> DataFrame:
+    """The text of all files under a folder, for ``landed_records``.
 
+    A file of up to ``whole_bytes`` is one row, and a larger one is a row per line, with its ``block``.
     A file of ``land`` has its id in its path. Any other is identified by a hash of its path.
     """
     stated = r"try_cast(regexp_extract(_metadata.file_path, r'file_id=(-?\d+)/[^/]*$') AS BIGINT)"
-    texts = reader.schema("value string").text(folder, wholetext=True, recursiveFileLookup=True)
-    return project(texts, file_id=f"coalesce({stated}, xxhash64(_metadata.file_path))", csv_text="value")
+    hashed = "xxhash64(_metadata.file_path)"
+    file = f"struct(coalesce({stated}, {hashed}) AS id, {hashed} AS path)"
+
+    def texts(whole: bool) -> DataFrame:
+        return reader.schema("value string").text(folder, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
+
+    small = texts(whole=True).where(f"_metadata.file_size <= {whole_bytes}")
+    large = texts(whole=False).where(f"_metadata.file_size > {whole_bytes}")
+    lines = project(large, "value", file=file, block="_metadata.file_block_start")
+    return union([project(small, "value", file=file), lines])
+
+
+def landed_records(landed: DataFrame) -> DataFrame:
+    """``split_records`` of the files of ``read_landed``. Their size changes the work, but not the result."""
+    terminated = r"IF(endswith(value, '\n'), value, concat(value, '\n'))"
+    of_small_files = split_records(project(landed.where("block IS NULL"), file_id="file.id", csv_text=terminated))
+    lines = project(landed.where("block IS NOT NULL"), "file", "block", line="value")
+    return of_small_files if lines.isEmpty() else union([of_small_files, _records_of_lines(lines)])
 
 
 def split_records(exports: DataFrame) -> DataFrame:
@@ -67,19 +81,12 @@ def split_records(exports: DataFrame) -> DataFrame:
     file has another header. A file without records gives one row with a null ``record_no``.
     """
     content = r"IF(startswith(csv_text, '\uFEFF'), substr(csv_text, 2), csv_text)"
-    lines = derive_once(exports, lines=f"regexp_extract_all({content}, r'{_RECORD}')")
-    files = derive_once(lines, known_header=f"{_cells('get(lines, 0)')} <=> {text_array(ADVERT)}")
+    lines = derive_once(exports, lines=records_of(content))
+    files = derive_once(lines, known_header=_is_header("get(lines, 0)"))
     records = files.selectExpr(
         "file_id", "known_header", "posexplode_outer(slice(lines, 2, size(lines))) AS (place, record_text)"
     )
-    return project(
-        derive_once(records, cells=_cells("record_text")),
-        "file_id",
-        "record_text",
-        "cells",
-        record_no="place + 1L",
-        malformed=f"IF(place IS NULL, NULL, NOT (known_header AND array_size(cells) <=> {len(ADVERT)}))",
-    )
+    return _with_cells(derive(records, record_no="place + 1L"))
 
 
 def typed_records(records: DataFrame) -> DataFrame:
@@ -110,13 +117,24 @@ def file_quality(typed: DataFrame) -> DataFrame:
     return aggregate(typed, ["file_id"], **_FILE_QUALITY)
 
 
-def _cells(record: str) -> str:
-    """A record's unquoted cells, or null if it has a quote that never closes."""
-    quoted = f"""r'(?s)\\A"({_QUOTED_BODY})"(.*)'"""
-    unquoted = f"""concat(replace(regexp_extract(cell, {quoted}, 1), '""', '"'), regexp_extract(cell, {quoted}, 2))"""
-    written = f"regexp_extract_all(concat({record}, ','), r'({_CLOSED_CELL}),')"
-    closed = whole_match(record, f"{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+")
-    return f"""IF({closed}, transform({written}, cell -> IF(startswith(cell, '"'), {unquoted}, cell)), NULL)"""
+def _records_of_lines(lines: DataFrame) -> DataFrame:
+    """A file without records is stood for by its header or, lacking even that, by its empty lines."""
+    records = stage(join_lines(lines))
+    known_header = f"bool_or(IF(number = 0, {_is_header('record_text')}, false))"
+    files = Lookup.of(aggregate(records, ["file"], known_header=known_header, last="max(number)"))
+    kept = files.join(records, ["file"]).where("number > 0 OR number <=> last")
+    own_text = "IF(number > 0, record_text, NULL)"
+    return _with_cells(derive(kept, file_id="file.id", record_no="nullif(number, 0)", record_text=own_text))
+
+
+def _is_header(record: str) -> str:
+    return f"{cells_of(record)} <=> {text_array(ADVERT)}"
+
+
+def _with_cells(records: DataFrame) -> DataFrame:
+    cut = derive_once(records, cells=cells_of("record_text"))
+    malformed = f"IF(record_no IS NULL, NULL, NOT (known_header AND array_size(cells) <=> {len(ADVERT)}))"
+    return project(cut, "file_id", "record_text", "cells", "record_no", malformed=malformed)
 
 
 def _convert(cell: str, sql_type: str) -> str:

@@ -20,7 +20,7 @@ from askline.operators.quantiles import median, summarize
 from askline.plans.preparation import ANALYTICAL_COLUMNS
 from askline.reposts.blocks import merit, with_block_key, with_copy_key
 from askline.schemas import ADVERT, PERSONAL_PREFIXES, SUBJECT
-from askline.session import together
+from askline.session import together, whole_file_bytes
 from askline.sources import scrape_files
 from askline.sources.incremental import KeyedTable
 from askline.sources.tables import Outputs
@@ -39,16 +39,15 @@ class ExportIngestion(FolderStream):
         scrape_files.land(rows, self.inbox)
 
     def stream(self) -> DataFrame:
-        exports = scrape_files.read_landed(self.reader(), self.inbox)
-        return scrape_files.typed_records(scrape_files.split_records(exports))
+        return scrape_files.read_landed(self.reader(), self.inbox, whole_file_bytes(self.spark))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        with cached(rows):
-            self.table("adverts").write(batch, scrape_files.well_formed(rows))
+        with cached(scrape_files.typed_records(scrape_files.landed_records(rows))) as typed:
+            self.table("adverts").write(batch, scrape_files.well_formed(typed))
             together(
                 self.spark,
-                lambda: self.table("quarantine").write(batch, scrape_files.quarantined(rows)),
-                lambda: self.table("file_quality").write(batch, scrape_files.file_quality(rows)),
+                lambda: self.table("quarantine").write(batch, scrape_files.quarantined(typed)),
+                lambda: self.table("file_quality").write(batch, scrape_files.file_quality(typed)),
             )
 
     def result(self) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from askline.session import BROADCAST_BYTES, TASK_ROWS, build_session
+from askline.session import BROADCAST_BYTES, TASK_ROWS, WHOLE_FILE_BYTES, build_session
 from askline.sources.tables import Outputs
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -62,6 +62,17 @@ def tight_limits(spark) -> Iterator[None]:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def tiny_file_blocks(spark) -> Iterator[None]:
+    """Makes a file of a few kilobytes count as large, and be read in several blocks."""
+    limits = {WHOLE_FILE_BYTES: "1000", "spark.sql.files.maxPartitionBytes": "1500"}
+    for name, value in limits.items():
+        spark.conf.set(name, value)
+    yield
+    for name in limits:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(params=["fits one task", "spread over tasks"])
 def either_size(request) -> None:
     """Runs a test once on the paths for small tables and once on those for large ones."""

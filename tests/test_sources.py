@@ -1,6 +1,7 @@
 import csv
 import io
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from askline.quality.profile import infer_types
 from askline.queries import inputs
 from askline.schemas import ADVERT, SCRAPE
 from askline.sources.incremental import BatchTable, KeyedTable
-from askline.sources.scrape_files import file_quality, land, split_records, typed_records
+from askline.sources.scrape_files import file_quality, land, landed_records, read_landed, split_records, typed_records
 from askline.sources.scrapes import export_scrape, read_scrape
 from askline.sources.workspace import shared_folder, stage
 from tests.builders import NAN, column, rows, scrape
@@ -87,6 +88,28 @@ def test_malformed_records_are_quarantined_with_their_place(spark, outputs):
     assert per_file == [(0, 5, 3, 2), (1, 2, 1, 1), (2, 1, 1, 0), (3, 0, 0, 0), (4, 0, 0, 0)]
 
 
+def test_files_read_in_blocks_give_the_records_of_files_read_whole(spark, tmp_path, tiny_file_blocks):
+    draw, good = random.Random(5), record(title='"a ""b""\r\n\n,c"', town='5" pipe')
+    # Made-up noise, in which quotes open and close at every kind of place.
+    noise = ["".join(draw.choices(['"', '""', ",", ",", "\n", "\r\n", "\r", "a", "é"], k=3_000)) for _ in range(6)]
+    texts = [
+        *(f"{HEADER}\n{text}" for text in noise),
+        f"\ufeff\r\n{HEADER}\r\n" + f"{good}\r\n\r\n" * 60 + record(title='"' + "long\n\n" * 900 + '"'),
+        f'{HEADER}\n{good}\n"never closed\r\n' + "line\n" * 700,
+        f"\ufeff\ufeff{HEADER}\n{good}\r",
+        f"{HEADER}\n\n",
+        "\r\n\n",
+    ]
+    for number, text in enumerate(texts):
+        (tmp_path / f"export {number}.csv").write_bytes(text.encode())
+    whole, mixed, in_blocks = (read_landed(spark.read, str(tmp_path), limit) for limit in (10**6, 1_000, 0))
+    assert whole.count() == len(texts) < in_blocks.select("file", "block").distinct().count() / 3
+    expected = Counter(map(repr, landed_records(whole).collect()))
+    assert sum("malformed=False" in row for row in expected) == 62
+    for landed in (mixed, in_blocks):
+        assert Counter(map(repr, landed_records(landed).collect())) == expected
+
+
 def test_cells_that_do_not_fit_their_type_are_counted(spark):
     fitting = record(price_egp="-1.5e3", lat=".5", images_count="+7", is_premium="TRUE", agent_id="7.0.0", town=" A ")
     unfit = record(price_egp="3d", lat="nan", lon=" 1", images_count="2147483648", is_premium="yes", agent_id='""')

@@ -101,3 +101,16 @@ def test_a_batch_opens_only_the_days_that_it_touches(spark, outputs):
 def test_streamed_files_are_counted_like_files_read_at_once(spark, small_dir):
     at_once = file_quality(typed_records(split_records(inputs.exports(spark, small_dir))))
     assert rows(streams.stream_scrape_files(spark, small_dir)) == rows(at_once)
+
+
+def test_a_large_export_is_streamed_as_lines_and_never_read_whole(spark, outputs, tiny_file_blocks):
+    header, advert = ",".join(ADVERT), '"two\nlines"' + "," * (len(ADVERT) - 1)
+    texts = [(1, f"{header}\n{advert}\n"), (2, f"{header}\n" + f"{advert}\n" * 80 + "short\n")]
+    job = jobs.ExportIngestion(outputs)
+    job.deliver(local_table(spark, texts, "file_id bigint, csv_text string"))
+    job.catch_up()
+    assert rows(job.result(), "file_id", "records", "malformed_records") == [(1, 1, 0), (2, 81, 1)]
+    scan = job.stream().writeStream.format("noop").trigger(availableNow=True)
+    query = scan.start(checkpointLocation=outputs.path("scan"))
+    query.awaitTermination()
+    assert sorted(source.numInputRows for source in query.recentProgress[0].sources) == [1, 162]
