@@ -24,7 +24,7 @@ from askline.functions.sql import text
 from askline.llm.heavy_hitters import with_group_totals
 from askline.llm.scratch import stored, write_table
 from askline.llm.warc_files import RECORD_END, parse_records
-from askline.operators.frames import derive, project
+from askline.operators.frames import aggregate, derive, project, union
 from askline.operators.lookup import Lookup
 
 _PAGE_URN = "urn:askline:page:"
@@ -44,10 +44,20 @@ class Archive:
     def of_records(cls, records: DataFrame, root: str) -> Archive:
         """Archive rows of ``record_id``, ``header`` and ``payload``, such as those of ``read_warc``.
 
-        A null payload is empty, and a row without a header is no record. A repeated record is kept each time.
+        A revisit record without a payload gets the address of the record that it refers to, if that is
+        among the rows. A null payload is empty, and a row without a header is no record. A repeated
+        record is kept each time; where records with different payloads share an id, the lowest address counts.
         """
         addressed = _addressed(records.where("header IS NOT NULL"), "payload", "record_id", "header")
-        return cls._write(project(addressed, "record_id", "header", "address", inline="true"), addressed, root)
+        is_revisit = f"length(payload) = 0 AND {_header_field('WARC-Type')} = 'revisit'"
+        original = f"IF({is_revisit}, nullif({_header_field('WARC-Refers-To')}, ''), NULL)"
+        with stored(project(addressed, "record_id", "header", "address", original=original)) as facts:
+            named = facts.where("original IS NULL AND record_id IS NOT NULL")
+            originals = aggregate(derive(named, original="record_id"), ["original"], revisited="min(address)")
+            resolved = Lookup.of(originals).join(facts.where("original IS NOT NULL"), ["original"])
+            revisits = derive(resolved, address="coalesce(revisited, address)")
+            headers = derive(union([facts.where("original IS NULL"), revisits]), inline="original IS NULL")
+            return cls._write(headers.select("record_id", "header", "address", "inline"), addressed, root)
 
     @classmethod
     def of_pages(cls, pages: DataFrame, root: str, captured_at: datetime | None = None) -> Archive:
@@ -75,7 +85,7 @@ class Archive:
             return cls._write(headers, addressed, root)
 
     def records(self) -> DataFrame:
-        """``record_id``, the original ``record``, and its ``payload``, which a page's revisit record only refers to.
+        """``record_id``, the original ``record``, and its ``payload``, which a revisit record only refers to.
 
         A payload that is missing, or does not have the digest it is stored under, fails the job.
         The records of a very frequent payload are salted over several tasks.
@@ -120,6 +130,13 @@ def _addressed(rows: DataFrame, payload: str, *kept: str) -> DataFrame:
     return derive(project(rows, *kept, payload=f"coalesce({payload}, X'')"), address="sha2(payload, 256)")
 
 
+def _header_field(name: str) -> str:
+    """An expression for a one-word WARC field of ``header``, or the empty text. HTTP fields are not searched."""
+    warc_fields = r"substring_index(decode(header, 'ISO-8859-1'), '\r\n\r\n', 1)"
+    value = rf"regexp_extract({warc_fields}, r'(?i)\n{name}:[ \t]*(\S+)')"
+    return f"CAST(encode({value}, 'ISO-8859-1') AS STRING)"
+
+
 def _page_header(captured_at: datetime | None) -> str:
     """An expression for the WARC and HTTP headers of a page. Fields whose value is null are left out."""
     date = text(f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")

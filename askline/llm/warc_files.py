@@ -10,9 +10,11 @@ from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RECORD_END = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_LEVEL = 6
 _RECORDS_PER_BATCH = 256
 
 
@@ -62,10 +64,26 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return contents.mapInArrow(cut, "record_id string, header binary, payload binary")
 
 
-def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the binary column ``record`` to a new folder, as one WARC file per task.
+def write_warc(records: DataFrame, path: str, compressed: bool = True) -> None:
+    """Write the binary column ``record`` to a new folder, as one WARC file per task. A null is no record.
 
+    Each record is compressed as a gzip member of its own, so that a reader can start at any of them.
     Spark's text writer passes bytes through unchanged, and its commit protocol makes retries safe.
+    It ends each row with a separator, which is therefore cut from the row, and names the files ``.txt``.
     """
-    bodies = records.selectExpr(f"CAST(substring(record, 1, length(record) - {len(RECORD_END)}) AS STRING)")
-    bodies.write.text(path, compression=compression, lineSep=RECORD_END.decode())
+    present = records.select("record").where("record IS NOT NULL")
+    if compressed:
+        present.select(F.arrow_udf(_open_members, "binary")("record").cast("string")).write.text(path, lineSep="\0")
+    else:
+        bodies = present.selectExpr(f"CAST(substring(record, 1, length(record) - {len(RECORD_END)}) AS STRING)")
+        bodies.write.text(path, lineSep=RECORD_END.decode())
+
+
+def _open_members(records: pa.Array) -> pa.Array:
+    """Each record in gzip, short of a final zero byte.
+
+    A member ends with the highest byte of its length. Where that is not zero, an empty member follows.
+    """
+    empty = gzip.compress(b"", mtime=0)
+    members = (gzip.compress(record.as_py(), _GZIP_LEVEL, mtime=0) for record in records)
+    return pa.array([(member + empty if member[-1] else member)[:-1] for member in members], pa.binary())

@@ -1,4 +1,5 @@
 import gzip
+import zlib
 from base64 import b32encode
 from hashlib import sha1
 from io import BytesIO
@@ -69,6 +70,35 @@ def test_foreign_records_survive_archive_and_export_byte_for_byte(spark, tmp_pat
         Archive(spark, f"{tmp_path}/damaged").records().collect()
 
 
+@pytest.mark.parametrize("compressed", [True, False])
+def test_revisits_find_their_payload_again_after_export_and_import(spark, tmp_path, compressed):
+    archive = Archive.of_pages(local_table(spark, PAGES, LAYOUT), f"{tmp_path}/first")
+    write_warc(archive.records(), f"{tmp_path}/files", compressed)
+    imported = Archive.of_records(read_warc(spark, f"{tmp_path}/files"), f"{tmp_path}/second")
+    assert bag(imported.records()) == bag(archive.records())
+
+
+def test_a_revisit_of_an_absent_record_keeps_its_bytes_and_has_no_payload(spark, tmp_path):
+    header = record(1, "revisit\r\nWARC-Refers-To: <urn:x:0>", b"").removesuffix(b"\r\n\r\n")
+    rows = [("<urn:x:1>", header, None), ("<urn:x:0>", None, b"no header")]
+    table = local_table(spark, rows, "record_id string, header binary, payload binary")
+    archive = Archive.of_records(table, str(tmp_path))
+    assert bag(archive.records()) == [("<urn:x:1>", b"", header + b"\r\n\r\n")]
+
+
+def test_every_exported_record_can_be_decompressed_alone(spark, tmp_path):
+    records = [record(number, "resource", b"a" * size, "text/plain") for number, size in enumerate((5, 2**24, 0))]
+    write_warc(local_table(spark, zip([*records, None]), "record binary").coalesce(1), f"{tmp_path}/out")
+    (path,) = (tmp_path / "out").glob("part-*")
+    members, rest = [], path.read_bytes()
+    while rest:
+        reader = zlib.decompressobj(wbits=31)
+        members.append(reader.decompress(rest))
+        assert reader.eof
+        rest = reader.unused_data
+    assert [sha1(member).digest() for member in members if member] == [sha1(one).digest() for one in records]
+
+
 @pytest.mark.parametrize("content", [b"<html>", record(1, "resource", b"abc")[:-5], b"WARC/1.1\r\n"])
 def test_a_broken_file_is_an_error(content):
     with pytest.raises(ValueError):
