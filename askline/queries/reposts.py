@@ -34,7 +34,7 @@ def similar_listing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_repost_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give all exact and nearly all strong pairs, searching every block by MinHash. Every pair is verified."""
+    """Give all exact and nearly all strong pairs, by MinHash or, in a templated block, losslessly. All are verified."""
     texts = candidate_texts(inputs.scrape(spark, data_dir))
     matches = TextMatches.find(texts, minhash_signatures, STRONG, direct_block_texts=0)
     return matches.advert_pairs().where("match_rule <> 'balanced'").selectExpr(

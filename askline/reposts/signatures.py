@@ -2,7 +2,8 @@
 
 Each function takes distinct texts (``block_key``, ``text_id``, ``title_text`` and
 ``description_text``) and returns ``text_id`` with an array of ``signatures``. Only
-texts of one block that share a signature are then compared.
+texts of one block that share a signature are then compared. A function may add a
+``sketch``, by which ``sketches_allow`` rules out more pairs.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from askline.functions.sql import array, text
-from askline.operators.frames import aggregate, derive, fan_out, project
+from askline.operators.frames import aggregate, derive, fan_out, project, union
 from askline.operators.lookup import Lookup
 from askline.reposts.rules import STRONG
 from askline.sources.workspace import pin
@@ -22,8 +23,8 @@ _HASHES_PER_BAND = 4
 _FIELDS = ("title", "description")
 # A block's template is the shingles that over half of its texts, and over this many, have.
 _TEMPLATE_TEXTS = 100
-# Two unrelated fillings of a template's gap take at least this many edits per character.
-_EDITS_PER_OWN_CHARACTER = 0.6
+_SKETCH_WORDS = 16
+_TEXT_KEY = ("block_key", "text_id")
 
 
 def lossless_signatures(texts: DataFrame) -> DataFrame:
@@ -57,40 +58,90 @@ def lossless_signatures(texts: DataFrame) -> DataFrame:
 def minhash_signatures(texts: DataFrame) -> DataFrame:
     """Signatures that nearly every pair meeting the strong text rule shares, and few others do.
 
-    Only telling shingles are sketched: those that some other text of the block has too, but that are
-    not part of its template. Texts that share 60% of these agree on one of 32 bands of four minimum
-    hashes with probability 0.99. Texts that are little else than the template can match without a
-    telling shingle, so they get further signatures in common.
+    Only telling shingles are sketched: those that some other text of the block has too. Texts that
+    share 60% of these agree on one of 32 bands of four minimum hashes with probability 0.99.
+
+    In a block with a template that would be nearly every pair, while the fillings alone do not tell
+    how alike whole texts are. Such a block gets lossless signatures instead, and each text a ``sketch``.
+    """
+    pieces = f"array_distinct(concat({', '.join(_hashed_pieces(f'{field}_text', _SHINGLE) for field in _FIELDS)}))"
+    shingles = pin(project(texts, *_TEXT_KEY, pieces=pieces)).selectExpr(*_TEXT_KEY, "explode(pieces) AS shingle")
+    shared = Lookup.of(aggregate(shingles, ["block_key", "shingle"], uses="count(*)").where("uses > 1"))
+    blocks = aggregate(texts, ["block_key"], usual=f"greatest(count(*) DIV 2, {_TEMPLATE_TEXTS})")
+    blocks = blocks.join(aggregate(shared.frame, ["block_key"], most_uses="max(uses)"), "block_key")
+    templated = Lookup.of(blocks.where("most_uses > usual").drop("most_uses"))
+
+    telling = shared.join(templated.join(shingles, ["block_key"], "anti"), ["block_key", "shingle"], "semi")
+    minima = (f"array_min(transform(telling, one -> xxhash64(one, band, {n})))" for n in range(_HASHES_PER_BAND))
+    bands = f"explode(array_distinct(transform(sequence(1, {_BANDS}), band -> xxhash64({', '.join(minima)}))))"
+    signed = project(aggregate(telling, _TEXT_KEY, telling="collect_list(shingle)"), *_TEXT_KEY, signature=bands)
+    if templated.frame.isEmpty():
+        return _one_per_gathering(pin(signed))
+    grams = _counted_grams(templated.join(texts, ["block_key"], "inner"))
+    return _one_per_gathering(pin(union([signed, _rarest_grams(grams)]))).join(_sketches(grams), "text_id", "left")
+
+
+def sketches_allow(left: str, right: str, edits: str) -> str:
+    """A condition that holds if two texts are within ``edits``, each of which spoils at most three trigrams.
+
+    It also holds for texts without a sketch.
     """
-    pieces = ({"field": text(field), "pieces": _hashed_pieces(f"{field}_text", _SHINGLE)} for field in _FIELDS)
-    text_key = ["block_key", "text_id"]
-    shingles = pin(fan_out(texts, text_key, pieces)).selectExpr("*", "posexplode(pieces) AS (place, shingle)")
-    shingles = shingles.drop("pieces")
-    blocks = Lookup.of(aggregate(texts, ["block_key"], usual=f"greatest(count(*) DIV 2, {_TEMPLATE_TEXTS})"))
-    uses = aggregate(shingles, ["block_key", "shingle"], uses="count(DISTINCT text_id)").where("uses > 1")
-    shared = Lookup.of(project(blocks.join(uses, ["block_key"]), "block_key", "shingle", template="uses > usual"))
-    # A character is a text's own if no shingle of the template covers it.
-    covering = f"PARTITION BY text_id, field ORDER BY place ROWS {_SHINGLE - 1} PRECEDING"
-    marked = derive(shared.join(shingles, ["block_key", "shingle"]), covered=f"max(template) OVER ({covering})")
-    profiles = aggregate(
-        marked,
-        ["text_id"],
-        telling="collect_set(IF(NOT template, shingle, NULL))",
-        **{f"own_{field}": f"count_if(field = {text(field)} AND covered IS NOT TRUE)" for field in _FIELDS},
+    lost = " + ".join(f"bit_count({left}[{word}] & ~{right}[{word}])" for word in range(_SKETCH_WORDS))
+    return f"{left} IS NULL OR {lost} <= {_GRAM} * ({edits})"
+
+
+def _counted_grams(texts: DataFrame) -> DataFrame:
+    """Every trigram of both fields with its ``uses`` in the block. ``other`` is a hash of the text's other field."""
+    fields = (
+        {
+            "field": text(field),
+            "size": f"length({field}_text)",
+            "other": f"xxhash64({other}_text)",
+            "pieces": _hashed_pieces(f"{field}_text", _GRAM),
+        }
+        for field, other in zip(_FIELDS, reversed(_FIELDS))
     )
+    pieces = pin(fan_out(texts, [*_TEXT_KEY, "usual"], fields))
+    grams = pieces.selectExpr("*", "posexplode(pieces) AS (place, gram)").drop("pieces")
+    gram_key = ["block_key", "field", "gram"]
+    return pin(Lookup.of(aggregate(grams, gram_key, uses="count(DISTINCT text_id)")).join(grams, gram_key))
 
-    def near_template(field: str, floor: int) -> str:
-        return f"own_{field} * {_EDITS_PER_OWN_CHARACTER}D <= {100 - floor} * length({field}_text) / 100"
 
-    by_template = (
-        f"IF({near_template('title', STRONG.both)} AND {near_template('description', STRONG.both)}, 0L, NULL)",
-        f"IF({near_template('description', STRONG.one)}, xxhash64('title', title_text), NULL)",
-        f"IF({near_template('title', STRONG.one)}, xxhash64('description', description_text), NULL)",
+def _rarest_grams(grams: DataFrame) -> DataFrame:
+    """A row for each ``signature`` of a text; every pair meeting the strong text rule shares one.
+
+    Of ``edits`` + 1 trigrams that do not overlap, one survives. So if both texts take trigrams, rarest
+    first, until they hold as many, both hold their rarest common one. Either one field is equal and
+    the other gets the wider budget, or both are close and the block's more selective field will do.
+    """
+    # Trigrams that start a multiple of their width apart do not overlap.
+    apart = f"row_number() OVER (PARTITION BY text_id, field, place % {_GRAM} ORDER BY uses, gram)"
+
+    def needed_for(floor: int) -> str:
+        enough = f"IF(apart > size * {100 - floor}L DIV {floor}, struct(uses, gram), NULL)"
+        return f"struct(uses, gram) <= min({enough}) OVER (PARTITION BY text_id, field)"
+
+    marked = derive(derive(grams, apart=apart), for_one=needed_for(STRONG.one), for_both=needed_for(STRONG.both))
+    taken = marked.where("for_one AND uses > 1").select(*_TEXT_KEY, "field", "other", "gram", "for_both")
+    rarest = pin(taken.distinct())
+    close = rarest.where("for_both")
+    crowds = aggregate(close, ["block_key", "field", "gram"], members="count(*)")
+    costs = aggregate(crowds, ["block_key", "field"], pairs="sum(members * members)")
+    selective = Lookup.of(aggregate(costs, ["block_key"], field="min(struct(pairs, field)).field"))
+    return union(
+        [
+            project(rarest, *_TEXT_KEY, signature="xxhash64(field, other, gram)"),
+            project(selective.join(close, ["block_key", "field"], "semi"), *_TEXT_KEY, signature="gram"),
+        ]
     )
-    minima = (f"array_min(transform(telling, one -> xxhash64(one, band, {n})))" for n in range(_HASHES_PER_BAND))
-    bands = f"IF(size(telling) > 0, transform(sequence(1, {_BANDS}), band -> xxhash64({', '.join(minima)})), array())"
-    every = f"explode(array_distinct(concat({bands}, array_compact({array(by_template)}))))"
-    return _one_per_gathering(pin(project(texts.join(profiles, "text_id"), *text_key, signature=every)))
+
+
+def _sketches(grams: DataFrame) -> DataFrame:
+    """For each text a bitmap of its trigrams that are not the template's."""
+    bit = "IF(uses <= usual, shiftleft(1L, INT(gram & 63)), 0L)"
+    placed = derive(grams, word=f"pmod(shiftright(gram, 6), {_SKETCH_WORDS})", bit=bit)
+    words = (f"bit_or(IF(word = {word}, bit, 0L))" for word in range(_SKETCH_WORDS))
+    return aggregate(placed, ["text_id"], sketch=array(words))
 
 
 def _one_per_gathering(signed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ Edit distances are costly, so they are computed as rarely as exactness allows:
 
 * identical copies are collapsed to one text before anything is compared;
 * in a large block, only texts that share a signature meet;
-* lengths rule out pairs before titles do, and titles before descriptions;
+* lengths and sketches rule out pairs before titles do, and titles before descriptions;
 * the texts under one signature are cut into tiles, so no task gets a whole crowd.
 """
 
@@ -20,7 +20,7 @@ from askline.functions.sql import all_of, first_match, struct
 from askline.operators.frames import aggregate, derive, derive_once, project, union
 from askline.operators.lookup import Lookup
 from askline.reposts.rules import BALANCED, Floors, match_rule
-from askline.reposts.signatures import lossless_signatures
+from askline.reposts.signatures import lossless_signatures, sketches_allow
 from askline.session import shuffle_width, together
 from askline.sources.workspace import pin
 
@@ -68,7 +68,8 @@ class TextMatches:
         coded = members.where("specific_reference IS NOT NULL").selectExpr(*content, "specific_reference").distinct()
         coded = Lookup.stored(texts.selectExpr("copy_key", "text_id")).join(coded, ["copy_key"])
         # Texts that share a code, or a small block, meet under one common signature.
-        entries = [derive(union([contested.where(f"rivals <= {direct_block_texts}"), coded]), signatures="array(0L)")]
+        direct = union([contested.where(f"rivals <= {direct_block_texts}"), coded])
+        entries = [derive(direct, signatures="array(0L)", sketch="CAST(NULL AS array<bigint>)")]
         if not blocks.frame.where(f"rivals > {direct_block_texts}").isEmpty():
             crowded = pin(
                 contested.where(f"rivals > {direct_block_texts}").repartition(
@@ -123,6 +124,7 @@ def _candidate_pairs(entries: DataFrame, floors: Floors) -> DataFrame:
         title_length="length(title_text)",
         description_length="length(description_text)",
         signatures="signatures",
+        sketch="sketch",
     )
     signed = project(entries, *meeting[:2], "text_id", entry=entry, signature="explode(array_distinct(signatures))")
     tiled = _tile_counts(signed, meeting, _TILE_TEXTS).join(signed, meeting)
@@ -133,9 +135,14 @@ def _candidate_pairs(entries: DataFrame, floors: Floors) -> DataFrame:
         f"100L * least(a.{length}, b.{length}) >= {floors.one}L * greatest(a.{length}, b.{length})"
         for length in ("title_length", "description_length")
     )
+    edited_length = " + ".join(
+        f"IF(a.{field} = b.{field}, 0, greatest(a.{field}_length, b.{field}_length))"
+        for field in ("title", "description")
+    )
     worth_comparing = [
         "tile_a < tile_b OR a.id < b.id",
         f"specific_reference IS NOT NULL OR ({similar_lengths})",
+        sketches_allow("a.sketch", "b.sketch", f"({edited_length}) * {100 - floors.one}L DIV 100"),
         "signature = array_min(array_intersect(a.signatures, b.signatures))",
     ]
     return _join_tiles(left, right, [*meeting, "tile_a", "tile_b"]).where(all_of(worth_comparing))

@@ -138,6 +138,25 @@ def test_a_block_from_one_template_is_not_searched_pair_by_pair(spark, tmp_path)
     assert compared[5_000] < min(8 * compared[1_250], 5_000)
 
 
+def test_a_template_with_numbered_fillings_loses_no_strong_pair(spark, tmp_path):
+    # Adverts made up for the test: the number is in both texts, only in the title, or only in the description.
+    units = [f"{floor}{door:02}" for floor in range(10, 19) for door in range(1, 13)]
+    numbers = [*zip(units, units), *((unit, "") for unit in units[::11]), *(("", unit) for unit in units[::11])]
+    adverts = [
+        {
+            "title": f"unit {in_title or 'one'} flat for sale in velmora gardens",
+            "description": f"unit {in_description or 'one'} has a view of the lake and is ready",
+            "reference": "sale",
+        }
+        for in_title, in_description in numbers
+    ]
+    expected = [(*pair[:2], pair[-1]) for pair in every_matching_pair(adverts) if pair[-1] != "balanced"]
+    scrape(spark, adverts).write.parquet(f"{tmp_path}/raw_listings.parquet")
+    found = rows(approx_repost_pairs(spark, str(tmp_path)))
+    assert len(found) == len(expected) > 3_000
+    assert found == expected
+
+
 def test_lone_adverts_are_not_shuffled_when_nothing_can_be_broadcast(spark, tight_limits):
     adverts = scrape(spark, [{"agent_id": str(n % 900)} for n in range(1_000)])
     with patch.object(Lookup, "join", autospec=True, side_effect=Lookup.join) as join:
