@@ -1,7 +1,8 @@
-"""Levenshtein distance up to a small limit."""
+"""Levenshtein distance up to a limit."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from os.path import commonprefix
 
 import numpy as np
@@ -37,7 +38,40 @@ def banded_distance(left: str, right: str, limit: int) -> int:
     return distance
 
 
+def banded_distances(lefts: Sequence[str], rights: Sequence[str], limit: int) -> np.ndarray:
+    """``banded_distance`` of many pairs at once, which pays where strings are long and bands are wide.
+
+    The bands lie side by side in one integer, with spare bits between them to catch the carries. Shorter
+    pairs are padded with a common ending, which costs no edits.
+    """
+    pairs, columns, width = len(lefts), max(map(len, rights)), 2 * limit + 1
+    lane = width // 8 + 1
+    rows = np.full((pairs, max(columns, *map(len, lefts)) + 8 * lane), -1, np.int32)
+    characters = np.full((columns, pairs, 1), -1, np.int32)
+    rows[:, :limit] = -2
+    for pair, (left, right) in enumerate(zip(lefts, rights)):
+        rows[pair, limit : limit + len(left)], characters[: len(right), pair, 0] = code_points(left), code_points(right)
+    gaps = np.array([len(left) - len(right) for left, right in zip(lefts, rights)])
+    last_byte, last_bit = np.divmod(8 * lane * np.arange(pairs) + limit + gaps.clip(-limit, limit), 8)
+    band, falls = (int.from_bytes((2**bits - 1).to_bytes(lane, "little") * pairs, "little") for bits in (width, limit))
+    rises, distances = band ^ falls, np.abs(gaps)
+    for column in range(columns):
+        equal = np.packbits(rows[:, column : column + 8 * lane] == characters[column], bitorder="little")
+        matches = int.from_bytes(equal.tobytes(), "little")
+        unchanged = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
+        distances += ~np.frombuffer(unchanged.to_bytes(lane * pairs, "little"), np.uint8)[last_byte] >> last_bit & 1
+        if column % width == 0 and distances.min() > limit:
+            break
+        gains, losses, above = falls | band ^ (unchanged | rises), unchanged & rises, unchanged >> 1 & band
+        rises, falls = losses | band ^ (above | gains), above & gains
+    return np.minimum(distances, limit + 1)
+
+
+def code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 def parity_sketch(text: str) -> np.uint64:
     """Which of 64 classes of characters occur an odd number of times. One edit changes two bits at most."""
-    classes = np.frombuffer(text.encode("utf-32-le"), "<u4") % 64
+    classes = code_points(text) % 64
     return np.bitwise_xor.reduce(np.uint64(1) << classes.astype(np.uint64))

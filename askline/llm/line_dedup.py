@@ -1,12 +1,13 @@
 """Removing the lines that repeat, exactly or nearly, an earlier line anywhere in the corpus.
 
 Exact repeats fall to a digest before anything else is done, so a frequent line is indexed once.
-The distinct lines then meet in a segment index, as hashes only. Text is fetched, and edit
-distances are computed, just for the lines that met another.
+The distinct lines then meet in a segment index, as hashes only: one index for the short lines, whose
+edit budget is fixed, and one for the long lines. Edit distances are computed just for lines that met.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 
 from askline.llm.documents import IDENTITY, attach, identified
 from askline.llm.edit_join import SegmentIndex
+from askline.llm.relative_join import RelativeIndex
 from askline.llm.scratch import store, stored
-from askline.operators.frames import aggregate, derive, derive_once, project
+from askline.operators.frames import aggregate, derive, derive_once, project, union
 from askline.operators.ranking import first_in_groups
 
 _PLACE = (*IDENTITY, "line_no")
@@ -23,15 +25,27 @@ _PLACE = (*IDENTITY, "line_no")
 
 @dataclass(frozen=True)
 class LineRule:
-    """Lines match if they are equal, or within ``max_edits`` when both have at least ``min_fuzzy_chars``.
+    """Lines match if they are equal, or close when both have at least ``min_fuzzy_chars``.
 
     In a shorter line a couple of edits make another statement rather than a variant of the same one.
+    Close is within ``max_edits``, or within ``edit_percent`` (1 to 25) of the longer line's length,
+    which lets a long line differ by whole words.
     Spaces, tabs and carriage returns around a line are ignored. ``bucket_rows`` affects only the work.
     """
 
     max_edits: int = 2
     min_fuzzy_chars: int = 16
     bucket_rows: int = 2_000
+    edit_percent: int = 5
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.edit_percent <= 25:
+            raise ValueError(f"edit_percent must be between 1 and 25, not {self.edit_percent}")
+
+    @property
+    def long_chars(self) -> int:
+        """The length from which ``edit_percent`` allows more than ``max_edits``."""
+        return math.ceil(100 * (self.max_edits + 1) / self.edit_percent)
 
 
 def dedup_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -83,11 +97,17 @@ def _cleaned(documents: DataFrame, rule: LineRule) -> DataFrame:
 def _verdicts(documents: DataFrame, rule: LineRule) -> DataFrame:
     """``kept`` and ``near_copies`` of every document in which some line occurs for the first time."""
     index = SegmentIndex(rule.max_edits, rule.bucket_rows)
-    with stored(_first_occurrences(documents, index, rule.min_fuzzy_chars)) as lines:
+    near_long = f"size >= {max(rule.long_chars - rule.max_edits - 1, rule.min_fuzzy_chars)}"
+    with stored(_first_occurrences(documents, index, rule)) as lines:
         meetings = index.meetings(lines.select("id", "buckets"))
-        with stored(_with_text(documents, lines.join(meetings, "id", "semi"))) as strings:
-            originals = project(strings, match_id="id", of_doc_id="doc_id", of_line_no="rank.line_no")
-            matches = index.earlier_matches(meetings, strings).join(originals, "match_id")
+        compared = union([lines.where(near_long), lines.where(f"NOT {near_long}").join(meetings, "id", "semi")])
+        with stored(_with_text(documents, compared)) as strings:
+            short_matches = index.earlier_matches(meetings, strings.where(f"size < {rule.long_chars}"))
+            long_matches = RelativeIndex(rule.edit_percent).earlier_matches(strings.where(near_long))
+            originals = project(strings, "rank", match_id="id", of_doc_id="doc_id", of_line_no="rank.line_no")
+            found = union([short_matches, long_matches]).join(originals, "match_id")
+            earliest = aggregate(found, ["id"], best="min(struct(rank, match_id, of_doc_id, of_line_no, edits))")
+            matches = earliest.select("id", "best.*")
             evidence = "struct(line_no, of_doc_id, of_line_no, edits)"
             return store(
                 aggregate(
@@ -99,21 +119,21 @@ def _verdicts(documents: DataFrame, rule: LineRule) -> DataFrame:
             )
 
 
-def _first_occurrences(documents: DataFrame, index: SegmentIndex, min_fuzzy_chars: int) -> DataFrame:
-    """The first place of each distinct line, with an ``id`` and its ``buckets``. Tasks drop their own repeats."""
+def _first_occurrences(documents: DataFrame, index: SegmentIndex, rule: LineRule) -> DataFrame:
+    """The first place of each distinct line, with ``id``, ``size`` and ``buckets``. Tasks drop their own repeats."""
     texts = identified(documents, lines=f"transform({_split('text')}, line -> {_trimmed('line')})")
     lines = texts.selectExpr(*IDENTITY, "posexplode_outer(lines) AS (line_no, line)").where("line <> ''")
-    buckets = f"IF(size >= {min_fuzzy_chars}, {index.buckets('line', 'size')}, NULL)"
-    hashed = project(derive(lines, size="length(line)"), *_PLACE, digest="unhex(sha1(line))", buckets=buckets)
+    buckets = f"IF(size >= {rule.min_fuzzy_chars} AND size < {rule.long_chars}, {index.buckets('line', 'size')}, NULL)"
+    hashed = project(derive(lines, size="length(line)"), *_PLACE, "size", digest="unhex(sha1(line))", buckets=buckets)
     firsts = first_in_groups(hashed, _PLACE, 1, ["digest"])
-    return project(firsts, *_PLACE, "buckets", id="monotonically_increasing_id()")
+    return project(firsts, *_PLACE, "size", "buckets", id="monotonically_increasing_id()")
 
 
 def _with_text(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """``id``, ``doc_id``, ``rank`` and ``string`` of some of the first occurrences."""
+    """``id``, ``doc_id``, ``rank``, ``string`` and ``size`` of some of the first occurrences."""
     wanted = aggregate(lines, IDENTITY, wanted="collect_list(struct(id, line_no))")
     owners = attach(documents.select("doc_id", "text"), wanted).dropDuplicates(list(IDENTITY))
     fetch = f"line -> struct(line.id AS id, line.line_no AS line_no, {_trimmed('lines[line.line_no]')} AS string)"
     found = derive_once(owners, lines=_split("document.text"))
     found = found.selectExpr(*IDENTITY, "document.doc_id", f"inline(transform(wanted, {fetch}))")
-    return project(found, "id", "doc_id", "string", rank=f"struct({', '.join(_PLACE)})")
+    return project(found, "id", "doc_id", "string", size="length(string)", rank=f"struct({', '.join(_PLACE)})")

@@ -85,7 +85,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that repeat an earlier one exactly or within two edits."""
+    """Each document without the lines that repeat an earlier one exactly, within two edits or to 95%."""
     return line_dedup.dedup_lines(read_documents(spark, data_dir))
 
 

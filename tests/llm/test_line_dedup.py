@@ -1,10 +1,13 @@
 import random
 from functools import cache
 
+import numpy as np
 import pytest
 
-from askline.llm.edit_distance import banded_distance, parity_sketch
+from askline.llm.edit_distance import banded_distance, banded_distances, parity_sketch
 from askline.llm.line_dedup import LineRule, dedup_lines, drop_repeated_lines
+from askline.llm.relative_join import RelativeIndex
+from askline.operators.frames import local_table
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
 
@@ -18,6 +21,25 @@ def plain_distance(left: str, right: str, limit: int) -> int:
     return 1 + min(plain_distance(left[same + a :], right[same + b :], limit - 1) for a, b in skips)
 
 
+def table_distance(left: str, right: str) -> int:
+    """By filling in the whole table."""
+    steps = np.arange(len(right) + 1)
+    distances, letters = steps, np.array([ord(letter) for letter in right], int)
+    for place, letter in enumerate(left, start=1):
+        without_insertions = np.minimum(distances[1:] + 1, distances[:-1] + (letters != ord(letter)))
+        distances = np.minimum.accumulate(np.append(place, without_insertions) - steps) + steps
+    return int(distances[-1])
+
+
+def edits_if_close(left: str, right: str, rule: LineRule) -> int | None:
+    if (edits := plain_distance(left, right, rule.max_edits)) <= rule.max_edits:
+        return edits
+    budget = max(len(left), len(right)) * rule.edit_percent // 100
+    if budget > rule.max_edits and abs(len(left) - len(right)) <= budget:
+        return edits if (edits := table_distance(left, right)) <= budget else None
+    return None
+
+
 def mistyped(draw: random.Random, text: str, edits: int) -> str:
     for _ in range(edits):
         place = draw.randint(0, len(text))
@@ -33,11 +55,11 @@ def by_comparing_all_lines(rows: list[tuple], rule: LineRule) -> list[tuple]:
             bare = line.strip(" \t\r")
             lines += bool(bare)
             rivals = (other for other in seen if min(len(other), len(bare)) >= rule.min_fuzzy_chars)
-            close = (other for other in rivals if plain_distance(other, bare, rule.max_edits) <= rule.max_edits)
+            close = (other for other in rivals if edits_if_close(other, bare, rule) is not None)
             if bare and bare in seen:
                 exact += 1
             elif match := next(close, None):
-                near.append((line_no, *seen[match], plain_distance(match, bare, rule.max_edits)))
+                near.append((line_no, *seen[match], edits_if_close(match, bare, rule)))
             else:
                 kept.append(line)
             seen.setdefault(bare, (doc_id, line_no))
@@ -73,6 +95,46 @@ def test_removed_lines_equal_brute_force(spark, rule):
     assert found(spark, rows, rule) == bag(expected)
 
 
+@pytest.mark.parametrize("limit", [0, 3, 4, 11, 40])
+def test_distances_of_many_pairs_equal_the_whole_table(limit):
+    draw = random.Random(limit)
+    lefts = ["".join(draw.choices("ab", k=draw.randint(0, 90))) for _ in range(300)]
+    rights = [mistyped(draw, left, draw.randint(0, 2 * limit + 2)) for left in lefts]
+    expected = [min(table_distance(*pair), limit + 1) for pair in zip(lefts, rights)]
+    assert banded_distances(lefts, rights, limit).tolist() == expected
+
+
+def test_a_long_line_with_another_word_is_a_near_repeat(spark):
+    line = prose(random.Random(7), 60).replace("\n", " ")
+    rows = [(1, f"{line} north {line}"), (2, f"{line} seaside {line}")]
+    assert (2, 1, 0, 1, [(0, 1, 0, 7)], "") in found(spark, rows, LineRule())
+
+
+def test_long_lines_equal_brute_force(spark):
+    # Lines made up for the test, and corrupted to land on both sides of their budgets.
+    draw = random.Random(8)
+    stock = ["".join(draw.choices("abcdeé ", k=size)) for size in (56, 58, 60, 71, 90, 113, 180, 300)] + ["la " * 30]
+    lines = [mistyped(draw, line, draw.randint(0, len(line) // 12)) for line in stock for _ in range(16)]
+    lines += [stock[6] + "x" * extra for extra in (10, 0, 9)] + [f"{'=' * 60} {n * 7919:06}" for n in range(80)]
+    draw.shuffle(lines)
+    rows = [(n, "\n".join(lines[n::40])) for n in range(40)]
+    expected = by_comparing_all_lines(rows, LineRule())
+    assert sum(copy[3] > 2 for row in expected for copy in row[4]) > 50
+    assert found(spark, rows, LineRule()) == bag(expected)
+
+
+def test_evenly_spread_edits_are_found_with_the_filter_in_parts(spark):
+    # Lines made up for the test; a copy gains a character after every 19, which spends its whole budget.
+    draw, rows, expected = random.Random(9), [], []
+    for size in range(57, 400):
+        line = "".join(draw.choices("abcdefgh", k=size))
+        copy = "".join(letter + "#" * (n % 19 == 9 and n < size // 19 * 19) for n, letter in enumerate(line))
+        rows += [(n, n, len(text), text) for n, text in enumerate(draw.sample([line, copy], 2), start=2 * size)]
+        expected.append((2 * size + 1, 2 * size, size // 19))
+    strings = local_table(spark, rows, "id bigint, rank bigint, size int, string string")
+    assert bag(RelativeIndex(5, filter_words=1_000).earlier_matches(strings)) == bag(expected)
+
+
 def test_lines_from_one_template_are_split_up_without_losing_a_match(spark):
     draw, rule = random.Random(6), LineRule(bucket_rows=25)
     lines = (f"Posted in the open forum by user {draw.randrange(10**5)} on a rainy day" for _ in range(150))
