@@ -18,7 +18,6 @@ from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from fractions import Fraction
 from functools import partial
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +36,6 @@ from askline.llm.packets import (
     gather,
     join_blocks,
     map_rows,
-    plan_route,
-    relay_sums,
     to_packets,
 )
 from askline.llm.scratch import store, stored, write_table
@@ -85,21 +82,17 @@ class KatzModel:
     tables: list[ShardedTable]
 
     @classmethod
-    def fit(cls, documents: DataFrame, order: int = 2, fan_out: int = 4_096) -> KatzModel:
-        """Count all n-grams up to ``order`` in all texts. Null is the empty text, and repeated rows count each time.
-
-        ``fan_out`` bounds the packets into which a task cuts its n-grams, and has no effect on the model.
-        """
+    def fit(cls, documents: DataFrame, order: int = 2) -> KatzModel:
+        """Count all n-grams up to ``order`` in all texts. Null is the empty text; repeated rows count each time."""
         size = only_row(aggregate(documents, size="sum(octet_length(text))"))["size"] or 0
-        route = plan_route(max(math.ceil(size / _TEXT_BYTES_PER_SHARD), shuffle_width(documents.sparkSession)), fan_out)
-        packets = map_blocks(documents, partial(_count_block, order=order, shards=route[0]), _GRAMS)
-        packets = relay_sums(packets, route, _key_of)
+        shards = max(math.ceil(size / _TEXT_BYTES_PER_SHARD), shuffle_width(documents.sparkSession))
+        packets = map_blocks(documents, partial(_count_block, order=order, shards=shards), _GRAMS)
         schema = f"{_GRAMS}, seen bigint, tally array<bigint>"
         with stored(packets.groupBy("n", "shard").applyInArrow(_count_shard, schema)) as grams:
             estimates = _estimate(grams, order)
             by_order = [grams.where(f"n = {n}").select("shard", *_GRAM) for n in range(1, order + 1)]
             counts = (map_rows(part, _keyed_counts, "shard bigint, key binary, count binary") for part in by_order)
-            tables = [ShardedTable(store(part), route) for part in counts]
+            tables = [ShardedTable(store(part), shards) for part in counts]
             for n in range(2, order + 1):
                 tables[n - 2] = _with_backoffs(by_order[n - 1], tables[: n - 1], estimates)
         return cls(estimates, tables)
@@ -124,7 +117,7 @@ class KatzModel:
         """Write the model to a folder that holds none yet."""
         for n, table in enumerate(self.tables, start=1):
             write_table(table.frame, f"{root}/order={n}")
-        manifest = {"route": self.tables[0].route, "estimates": asdict(self.estimates)}
+        manifest = {"shards": self.tables[0].shards, "estimates": asdict(self.estimates)}
         files.write_text(self.tables[0].frame.sparkSession, f"{root}/_model.json", json.dumps(manifest))
 
     @classmethod
@@ -132,7 +125,9 @@ class KatzModel:
         manifest = json.loads(files.read_text(spark, f"{root}/_model.json"))
         estimates = Estimates(**manifest["estimates"])
         frames = (spark.read.parquet(f"{root}/order={n}") for n in range(1, len(estimates.discounts) + 1))
-        return cls(estimates, [ShardedTable(frame, manifest["route"]) for frame in frames])
+        # Older models give their number of shards as the last entry of a route.
+        shards = manifest["shards"] if "shards" in manifest else manifest["route"][-1]
+        return cls(estimates, [ShardedTable(frame, shards) for frame in frames])
 
 
 def good_turing_discounts(tally: Sequence[int]) -> list[float]:
@@ -203,7 +198,7 @@ def _with_backoffs(grams: DataFrame, lower: Sequence[ShardedTable], estimates: E
     The n-grams of a context lie in all shards. Each shard sends the context its share of three sums,
     so not even the most frequent context brings its n-grams together.
     """
-    order, route = len(lower) + 1, lower[-1].route
+    order, shards = len(lower) + 1, lower[-1].shards
 
     def context_sums(shard: Row, found: list[Arrays]) -> Iterator[Row]:
         counts, suffix_counts = expand(shard["count"]), found[0]["count"]
@@ -213,14 +208,14 @@ def _with_backoffs(grams: DataFrame, lower: Sequence[ShardedTable], estimates: E
             covered = estimates.discounted(order - 1, suffix_counts) / found[1]["total"]
         sums = {"total": counts, "spare": counts - estimates.discounted(order, counts), "covered": covered}
         keys, sums = combine(expand(shard["context"]), sums)
-        return to_packets(keys, {"key": keys, **sums}, route[0])
+        return to_packets(keys, {"key": keys, **sums}, shards)
 
     parts = (lambda shard: expand(shard["suffix"]), lambda shard: expand(shard["middle"]))
     schema = "shard bigint, key binary, total binary, spare binary, covered binary"
     with join_blocks(derive(grams, block="shard"), list(zip(reversed(lower), parts)), context_sums, schema) as sums:
-        by_shard = lower[-1].frame.groupBy("shard").cogroup(relay_sums(sums, route, itemgetter("key")).groupBy("shard"))
+        by_shard = lower[-1].frame.groupBy("shard").cogroup(sums.groupBy("shard"))
         schema = "shard bigint, key binary, count binary, total binary, backoff binary"
-        return ShardedTable(store(by_shard.applyInArrow(_normalise_shard, schema)), route)
+        return ShardedTable(store(by_shard.applyInArrow(_normalise_shard, schema)), shards)
 
 
 def _normalise_shard(table: pa.Table, packets: pa.Table) -> pa.Table:

@@ -4,14 +4,10 @@ A corpus has about as many n-grams as words, and a Spark row for each would take
 room of the text. So a task sorts its keys, cuts them into ranges called *shards*, and sends each
 range as one row, a *packet*, whose cells are compressed arrays. Spark shuffles packets by shard.
 Keys are hashes and each task sends a key once, so shards are even however frequent a key is.
-
-With very many shards a packet would hold next to nothing. Packets then travel by way of *relays*,
-each of which takes a wide range of keys from some of the senders and cuts it more finely.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -25,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from askline.llm.scratch import store, stored
-from askline.operators.frames import aggregate, derive, union
+from askline.llm.scratch import stored
+from askline.operators.frames import union
 
 Arrays = dict[str, np.ndarray]
 Row = dict[str, object]
@@ -92,38 +88,12 @@ def arrow_layout(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def plan_route(shards: int, fan_out: int) -> list[int]:
-    """The number of key ranges at each hop on the way to ``shards``, when a sender makes about ``fan_out`` packets."""
-    return [shards] if shards <= fan_out else [*plan_route(math.ceil(shards / fan_out), fan_out), shards]
-
-
-def relay_sums(packets: DataFrame, route: Sequence[int], key_of: Callable[[Arrays], np.ndarray]) -> DataFrame:
-    """Carry packets that were cut for the first hop of a route to its last one, combining them at every relay."""
-    if len(route) == 1:
-        return packets
-    names = [name for name, kind in packets.dtypes if kind == "binary"]
-    layout = to_arrow_schema(packets.schema)
-
-    def forward(received: pa.Table) -> pa.Table:
-        rows = received.to_pylist()
-        arrays = gather(rows, *names)
-        finer = to_packets(*combine(key_of(arrays), arrays), route[1])
-        return pa.Table.from_pylist([rows[0] | packet for packet in finer], layout)
-
-    addressed = derive(packets, relay=f"pmod(xxhash64({', '.join(names)}), {math.ceil(route[-1] / route[0])})")
-    relays = addressed.groupBy(*(name for name in addressed.columns if name not in names))
-    return relay_sums(relays.applyInArrow(forward, packets.schema), route[1:], key_of)
-
-
 @dataclass(frozen=True)
 class ShardedTable:
-    """A row for each shard that has keys: ``shard``, its ascending ``key`` array, and arrays of values.
-
-    ``route``, from ``plan_route``, ends in the number of shards.
-    """
+    """A row for each of the ``shards`` that has keys: ``shard``, its ascending ``key`` array, and arrays of values."""
 
     frame: DataFrame
-    route: Sequence[int]
+    shards: int
 
     @property
     def values(self) -> list[str]:
@@ -131,18 +101,16 @@ class ShardedTable:
 
     def answer(self, blocks: DataFrame, keys_of: Callable[[Row], np.ndarray]) -> DataFrame:
         """Packets with the values of the distinct keys of each row of ``blocks``; zeros for an absent key."""
-        ranges = self.route[0]
+        shards = self.shards
 
         def ask(block: Row) -> Iterator[Row]:
             keys = np.sort(keys_of(block))
             keys = keys[_differs_from_previous(keys)]
-            return (packet | {"block": block["block"]} for packet in to_packets(keys, {"key": keys}, ranges))
+            return (packet | {"block": block["block"]} for packet in to_packets(keys, {"key": keys}, shards))
 
         requests = map_rows(blocks, ask, "block bigint, shard bigint, key binary")
         schema = ", ".join(["block bigint", "shard bigint", *(f"{name} binary" for name in self.values)])
-        if len(self.route) == 1:
-            return self._reply(requests, schema)
-        return self._reply_by_relay(requests, blocks.count() // ranges + 1, schema)
+        return self._reply(requests, schema)
 
     def _reply(self, requests: DataFrame, schema: str) -> DataFrame:
         names, layout = self.values, arrow_layout(schema)
@@ -163,23 +131,6 @@ class ShardedTable:
 
         return requests.groupBy("shard").cogroup(self.frame.groupBy("shard")).applyInArrow(reply, schema)
 
-    def _reply_by_relay(self, requests: DataFrame, relays_per_range: int, schema: str) -> DataFrame:
-        """A relay is a block whose keys are those of the requests it received, and which deals the answers out."""
-
-        def keys_of(relay: Row) -> np.ndarray:
-            return gather(relay["requests"], "key")["key"]
-
-        def deal_out(relay: Row, found: list[Arrays]) -> Iterator[Row]:
-            ends = np.cumsum([0, *(len(expand(request["key"])) for request in relay["requests"])])
-            for request, (first, last) in zip(relay["requests"], pairwise(ends)):
-                yield request | {name: compress(values[first:last]) for name, values in found[0].items()}
-
-        addressed = derive(requests, relay=f"shard * {relays_per_range} + pmod(xxhash64(block), {relays_per_range})")
-        relays = aggregate(addressed, ["relay"], requests="collect_list(struct(block, shard, key))")
-        onward = [(ShardedTable(self.frame, self.route[1:]), keys_of)]
-        with stored(relays.toDF("block", "requests")) as relays, join_blocks(relays, onward, deal_out, schema) as dealt:
-            return store(dealt)
-
 
 @contextmanager
 def join_blocks(

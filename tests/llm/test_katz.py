@@ -2,10 +2,12 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from askline.llm import katz
 from askline.llm.katz import KatzModel, good_turing_discounts
 from askline.llm.packets import compress, expand
 from tests.llm.corpora import ODD_ROWS, documents, prose, words_of
@@ -70,10 +72,10 @@ def test_packed_arrays_come_back_unchanged(values, kind):
     assert back.dtype == given.dtype and back.tobytes() == given.tobytes()
 
 
-@pytest.mark.parametrize(("order", "fan_out"), [(2, 3), (3, 4_096)])
-def test_scores_of_a_saved_model_equal_the_plain_model(spark, tmp_path, order, fan_out):
+@pytest.mark.parametrize("order", [2, 3])
+def test_scores_of_a_saved_model_equal_the_plain_model(spark, tmp_path, order):
     training, scored = TRAINING + ODD_ROWS, TRAINING[75:85] + UNSEEN + ODD_ROWS
-    KatzModel.fit(documents(spark, training), order, fan_out).save(str(tmp_path))
+    KatzModel.fit(documents(spark, training), order).save(str(tmp_path))
     found = KatzModel.load(spark, str(tmp_path)).score(documents(spark, scored)).collect()
     plain = PlainKatz([text for _, text in training], order)
     expected = [(doc_id, *plain.scores(text)) for doc_id, text in scored]
@@ -82,6 +84,15 @@ def test_scores_of_a_saved_model_equal_the_plain_model(spark, tmp_path, order, f
         assert row[:3] == wanted[:3] and row[3:] == pytest.approx(wanted[3:], rel=1e-9)
 
 
+def test_counts_reach_very_many_shards_in_one_exchange(spark):
+    many_shards = patch.object(katz, "shuffle_width", return_value=5_000)
+    with many_shards, patch.object(katz, "stored", wraps=katz.stored) as spy:
+        model = KatzModel.fit(documents(spark, TRAINING[:5]))
+    assert spy.call_args.args[0]._jdf.queryExecution().analyzed().toString().count("FlatMapGroupsInArrow") == 1
+    (found,) = model.score(documents(spark, UNSEEN[:1])).collect()
+    assert found[1:] == pytest.approx(PlainKatz([text for _, text in TRAINING[:5]], 2).scores(UNSEEN[0][1]), rel=1e-9)
+
+
 def test_empty_tables_fit_and_score(spark):
     model = KatzModel.fit(documents(spark, []))
     assert [tuple(row) for row in model.score(documents(spark, [(1, "a b")])).collect()] == [(1, 3, 0, 0.0, 0.0)]
