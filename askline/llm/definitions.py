@@ -58,3 +58,43 @@ SELECT doc_id, held_out, count(*) AS n_tokens, count(uses) AS n_known, train_tok
 FROM tokens LEFT JOIN counts USING (token), totals
 GROUP BY ALL
 """
+
+# The result of ``benchmark_matches``, by scoring every document that shares a term with an item.
+BM25_RANKING = r"""
+WITH texts AS (
+    SELECT true AS is_item, item_id AS id, 0 AS row_no, text FROM benchmark
+    UNION ALL
+    SELECT false, doc_id, row_number() OVER (), text FROM documents
+), counts AS MATERIALIZED (
+    SELECT is_item, id, row_no, term, count(*) AS tf
+    FROM (
+        SELECT is_item, id, row_no, unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+        )) AS term
+        FROM texts
+    )
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, row_no, term, tf,
+        sum(tf) OVER (PARTITION BY row_no) AS length,
+        count(*) OVER (PARTITION BY term) AS holders,
+        count(DISTINCT row_no) OVER () AS documents,
+        sum(tf) OVER () AS all_terms
+    FROM counts
+    WHERE NOT is_item
+), scores AS (
+    SELECT items.id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * documents + 2) / (2 * holders + 1)))::BIGINT
+            * (1000000000 * postings.tf // (1000 * postings.tf + 8 * (10 + 90 * length * documents // all_terms)))
+    )::BIGINT AS score
+    FROM counts AS items JOIN postings USING (term)
+    WHERE is_item
+    GROUP BY items.id, doc_id, postings.row_no
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id NULLS LAST)::INT AS rank,
+    doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""
