@@ -22,6 +22,9 @@ JOBS = (
     queries.language_model_scores,
     queries.source_mix,
     queries.packed_sequences,
+    queries.benchmark_matches,
+    queries.collapsed_loops,
+    queries.formatted_chats,
 )
 
 
@@ -40,8 +43,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="askline.llm", description="Prepare text for training language models.")
     commands = parser.add_subparsers(required=True)
     for job in JOBS:
-        arguments = commands.add_parser(job.__name__, help=job.__doc__)
-        arguments.add_argument("--data", required=True, help="the folder with documents.parquet or pages.parquet")
+        arguments = commands.add_parser(job.__name__, help=job.__doc__.replace("%", "%%"))
+        arguments.add_argument("--data", required=True, help="the folder of input tables, such as documents.parquet")
         arguments.add_argument("--output", required=True, help="a new folder for the result")
         arguments.set_defaults(job=job)
     return parser

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askline.llm import exact_dedup, line_dedup, packing, simhash
+from askline.llm import chat, exact_dedup, lexical_search, line_dedup, packing, periodic_runs, simhash
 from askline.llm.katz import KatzModel
 from askline.llm.language_id import LanguageIdentifier
 from askline.llm.mixing import Recipe, plan_mix
@@ -94,6 +94,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_mix(read_documents(spark, data_dir), TRAINING_MIX).usage()
 
 
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by BM25, which shows where items have leaked."""
+    return lexical_search.search(read_documents(spark, data_dir), read_input(spark, data_dir, "benchmark"))
+
+
+def collapsed_loops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's periodic runs of words, and its text with every run cut to one period."""
+    return periodic_runs.find_runs(read_documents(spark, data_dir))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation as a training text, with the spans on which loss is taken."""
+    return chat.format_conversations(read_input(spark, data_dir, "conversations"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of a document's id leaves that remainder. A null id is in no fold."""
     return F.expr(f"crc32(CAST(doc_id AS STRING)) % {of} <=> {fold}")

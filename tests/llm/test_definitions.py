@@ -19,13 +19,15 @@ def data_dir(tiny_dir, tmp_path_factory) -> str:
     sample, folder = pq.read_table(f"{tiny_dir}/documents.parquet"), tmp_path_factory.mktemp("corpus")
     odd = pa.Table.from_pylist([{"doc_id": -n, "text": text} for n, text in enumerate(ODD_TEXTS, 1)], sample.schema)
     pq.write_table(pa.concat_tables([sample, odd]), folder / "documents.parquet")
+    pq.write_table(pq.read_table(f"{tiny_dir}/benchmark.parquet"), folder / "benchmark.parquet")
     return str(folder)
 
 
 def stated(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.create_function("crc32", lambda text: crc32(text.encode()), ["VARCHAR"], "BIGINT")
-        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
@@ -35,6 +37,7 @@ def stated(sql: str, data_dir: str) -> pa.Table:
         pytest.param(queries.exact_duplicates, definitions.EXACT_DUPLICATES, id="copies"),
         pytest.param(queries.source_mix, definitions.SOURCE_TARGETS, id="targets"),
         pytest.param(queries.language_model_scores, definitions.UNIGRAM_SCORES, id="unigrams"),
+        pytest.param(queries.benchmark_matches, definitions.BM25_RANKING, id="ranking"),
     ],
 )
 def test_a_query_equals_its_definition(spark, data_dir, query, sql):
