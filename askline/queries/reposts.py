@@ -10,8 +10,8 @@ from askline.reposts.blocks import candidate_rows, candidate_texts
 from askline.reposts.exact import VERDICT_COLUMNS
 from askline.reposts.families import family_members, rule_impact
 from askline.reposts.rules import STRONG
-from askline.reposts.signatures import minhash_signatures
 from askline.reposts.similarity import TextMatches
+from askline.reposts.spanning import spanning_matches
 
 
 def remove_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,20 +34,17 @@ def similar_listing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_repost_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give all exact and nearly all strong pairs, by MinHash or, in a templated block, losslessly. All are verified."""
-    texts = candidate_texts(inputs.scrape(spark, data_dir))
-    matches = TextMatches.find(texts, minhash_signatures, STRONG, direct_block_texts=0)
-    return matches.advert_pairs().where("match_rule <> 'balanced'").selectExpr(
-        "left_order", "right_order", "match_rule"
-    )
+    """Give the exact and strong pairs alone, whose tighter floors prune large blocks far harder. None is missed."""
+    matches = TextMatches.find(candidate_texts(inputs.scrape(spark, data_dir)), STRONG)
+    return matches.advert_pairs().selectExpr("left_order", "right_order", "match_rule")
 
 
 def repost_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain similar adverts into families under the strong and balanced rules, and name the one to keep."""
-    return family_members(TextMatches.find(candidate_texts(inputs.scrape(spark, data_dir))))
+    return family_members(spanning_matches(candidate_texts(inputs.scrape(spark, data_dir))))
 
 
 def repost_rule_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how many adverts the exact, strong, balanced and broad rules would each remove."""
     scrape = inputs.scrape(spark, data_dir)
-    return rule_impact(scrape, TextMatches.find(candidate_texts(scrape)))
+    return rule_impact(scrape, spanning_matches(candidate_texts(scrape)))

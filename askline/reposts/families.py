@@ -59,18 +59,22 @@ def rule_impact(scrape: DataFrame, matches: TextMatches) -> DataFrame:
     return derive(impact, extra_percent=f"100 * extra_rows / {max(real_adverts, 1)}")
 
 
-def _texts_by_family(matches: TextMatches) -> DataFrame:
-    """Each distinct text under both rules, with its ``family``. All copies of a text go with it."""
+def text_families(links: DataFrame) -> DataFrame:
+    """For each ``match_rule`` and each ``text_id`` with a link under it, the ``component`` that it is chained to."""
     edges = project(
-        matches.links,
+        links,
         "block_key",
         left_node="left_text",
         right_node="right_text",
         match_rule="explode(array_distinct(array(match_rule, 'balanced')))",
     )
-    components = connected_components(edges, region="block_key", by=["match_rule"])
+    return connected_components(edges, region="block_key", by=["match_rule"]).withColumnRenamed("node", "text_id")
+
+
+def _texts_by_family(matches: TextMatches) -> DataFrame:
+    """Each distinct text under both rules, with its ``family``. All copies of a text go with it."""
     texts = project(
         matches.texts, "copy_key", "text_id", "copies", "best", match_rule="explode(array('strong', 'balanced'))"
     )
-    linked = texts.join(components.withColumnRenamed("node", "text_id"), ["match_rule", "text_id"], "left")
+    linked = texts.join(text_families(matches.links), ["match_rule", "text_id"], "left")
     return pin(derive(linked, family="coalesce(component, text_id)").drop("component"))

@@ -4,19 +4,43 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from askline.functions.sql import first_match
+from askline.functions.sql import first_match, text
+
+FIELDS = ("title", "description")
+
+
+class Route(NamedTuple):
+    """One way to meet a rule: the ``same`` field or code is equal, and all ``close`` fields reach the ``floor``."""
+
+    same: str | None
+    close: tuple[str, ...]
+    floor: int
 
 
 class Floors(NamedTuple):
-    """The similarity that a rule asks of both texts, of one if the other is identical, and under a shared code."""
+    """The similarity that a rule asks of both texts, of one if the other is identical, and under a shared code.
+
+    Under a shared code it asks that of both texts if ``coded_both``, and otherwise of either.
+    """
 
+    name: str
     both: int
     one: int
     coded: int
+    coded_both: bool
+
+    @property
+    def routes(self) -> list[Route]:
+        under_a_code = [FIELDS] if self.coded_both else [(field,) for field in FIELDS]
+        return [
+            Route(None, FIELDS, self.both),
+            *(Route(same, (close,), self.one) for same, close in (FIELDS, FIELDS[::-1])),
+            *(Route("code", close, self.coded) for close in under_a_code),
+        ]
 
 
-STRONG = Floors(both=95, one=90, coded=80)
-BALANCED = Floors(both=90, one=80, coded=70)
+STRONG = Floors("strong", both=95, one=90, coded=80, coded_both=True)
+BALANCED = Floors("balanced", both=90, one=80, coded=70, coded_both=False)
 
 
 def match_rule(same_reference: str) -> str:
@@ -24,9 +48,8 @@ def match_rule(same_reference: str) -> str:
     better = "greatest(title_similarity, description_similarity)"
     worse = "least(title_similarity, description_similarity)"
 
-    def meets(floors: Floors, under_a_code: str) -> str:
+    def meets(floors: Floors) -> str:
         by_text = f"{worse} >= {floors.both} OR ({better} = 100 AND {worse} >= {floors.one})"
-        return f"{by_text} OR ({same_reference} AND {under_a_code} >= {floors.coded})"
+        return f"{by_text} OR ({same_reference} AND {worse if floors.coded_both else better} >= {floors.coded})"
 
-    rules = {f"{worse} = 100": "'exact'", meets(STRONG, worse): "'strong'", meets(BALANCED, better): "'balanced'"}
-    return first_match(rules.items())
+    return first_match([(f"{worse} = 100", "'exact'"), *((meets(rule), text(rule.name)) for rule in (STRONG, BALANCED))])

@@ -1,158 +1,176 @@
-"""Signatures that spare a large block the comparison of every text with every other.
+"""A lossless filter that spares a large block the comparison of every text with every other.
 
-Each function takes distinct texts (``block_key``, ``text_id``, ``title_text`` and
-``description_text``) and returns ``text_id`` with an array of ``signatures``. Only
-texts of one block that share a signature are then compared. A function may add a
-``sketch``, by which ``sketches_allow`` rules out more pairs.
+Each way of meeting a rule is a *route*: a scope within which one field must be close. Under an equal
+title it is the description, under an equal description the title, and so on. Where both fields must be
+close, the one that is more selective in that scope will do.
+
+The longer of two close strings is cut into chunks. An edit spoils one chunk at most, so of any t chunks,
+t less the edits occur in the other string, near the same place (Qin et al., "Efficient exact edit similarity
+query processing with the asymmetric signature scheme", 2011). Each string takes the width and the rarest
+chunks that promise the fewest partners. If it has too few rare ones, nothing could rule its rivals out. It then
+takes the empty chunk, which they all hold.
+
+Strings of one ``family`` never meet. So chunks that only a string's own family holds count as unique.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from askline.functions.sql import array, text
+from askline.functions.sql import all_of, array, struct, text
 from askline.operators.frames import aggregate, derive, fan_out, project, union
 from askline.operators.lookup import Lookup
-from askline.reposts.rules import STRONG
+from askline.operators.tiles import tiled_join
+from askline.reposts.rules import FIELDS, Route
+from askline.session import shuffle_width, together
 from askline.sources.workspace import pin
 
-_GRAM = 3
-_SHINGLE = 4
-_BANDS = 32
-_HASHES_PER_BAND = 4
-_FIELDS = ("title", "description")
-# A block's template is the shingles that over half of its texts, and over this many, have.
-_TEMPLATE_TEXTS = 100
-_SKETCH_WORDS = 16
-_TEXT_KEY = ("block_key", "text_id")
+_WIDTHS = (0, 3, 4)
+_TILE_TEXTS = 64
+_TILE_CHUNKS = 1024
+# What comparing two texts costs, in meetings of a chunk with a string that holds it.
+_COMPARISON_COST = 32
+_CARRIED = ("entry_no", "family", "size")
+_MEETING = ("signature", "is_leading")
 
 
-def lossless_signatures(texts: DataFrame) -> DataFrame:
-    """Signatures that every pair meeting a text rule shares.
+def candidate_pairs(entries: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    """Pairs ``a`` and ``b`` among which is every pair of different families that one of the routes leads to.
 
-    Such a pair has equal titles, equal descriptions, or titles at least 90% alike. In the
-    last case at most ``length / 9`` edits separate the titles, each spoiling at most three
-    trigrams, so both hold their rarest common trigram among their ``3 * edits + 1`` rarest
-    (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
+    ``entries`` is stored, and has a unique ``entry_no``, a ``family`` and the struct ``entry``: ``block_key``,
+    ``code``, ``title`` and ``description``. A pair may come more than once.
     """
-    grams = project(
-        texts,
-        "block_key",
-        "text_id",
-        needed=f"{_GRAM} * (length(title_text) DIV 9) + 1",
-        gram=f"explode(array_distinct({_hashed_pieces('title_text', _GRAM)}))",
+    strings = _contested_strings(entries, routes)
+    holders = pin(
+        aggregate(
+            _pieces(strings, step="1"),
+            ["signature", "width", *_CARRIED],
+            first_place="min(place)",
+            last_place="max(place)",
+        )
     )
-    # A trigram that occurs once can pair nothing; it only takes up a place among the rarest.
-    shared = aggregate(grams, ["block_key", "gram"], uses="count(*)").where("uses > 1")
-    ranked = derive(
-        Lookup.of(shared).join(grams, ["block_key", "gram"]),
-        rarity="row_number() OVER (PARTITION BY text_id ORDER BY uses NULLS FIRST, gram)",
+    crowds = _crowds(holders)
+    seeds = pin(_of_selective_fields(pin(_rarest_chunks(strings, crowds))))
+    # The chunks of a signature's leading family meet only the holders outside it.
+    sides = "explode(IF(family = leader, array(false), array(false, true)))"
+    held = derive(crowds.join(holders, ["signature"], "inner"), is_leading=sides)
+    pairs = together(
+        entries.sparkSession,
+        lambda: _through_chunks(seeds.where("width > 0"), held.where("width > 0"), entries),
+        lambda: _with_all_rivals(seeds.where("width = 0"), held.where("width = 0"), entries),
     )
-    rarest = aggregate(ranked.where("rarity <= needed AND uses > 1"), ["text_id"], grams="collect_list(gram)")
-    whole_texts = "array(xxhash64('title', title_text), xxhash64('description', description_text))"
-    return project(
-        texts.join(rarest, "text_id", "left"), "text_id", signatures=f"concat({whole_texts}, coalesce(grams, array()))"
-    )
-
+    return union(pairs).where("a.block_key = b.block_key AND a.code <=> b.code")
 
-def minhash_signatures(texts: DataFrame) -> DataFrame:
-    """Signatures that nearly every pair meeting the strong text rule shares, and few others do.
-
-    Only telling shingles are sketched: those that some other text of the block has too. Texts that
-    share 60% of these agree on one of 32 bands of four minimum hashes with probability 0.99.
-
-    In a block with a template that would be nearly every pair, while the fillings alone do not tell
-    how alike whole texts are. Such a block gets lossless signatures instead, and each text a ``sketch``.
-    """
-    pieces = f"array_distinct(concat({', '.join(_hashed_pieces(f'{field}_text', _SHINGLE) for field in _FIELDS)}))"
-    shingles = pin(project(texts, *_TEXT_KEY, pieces=pieces)).selectExpr(*_TEXT_KEY, "explode(pieces) AS shingle")
-    shared = Lookup.of(aggregate(shingles, ["block_key", "shingle"], uses="count(*)").where("uses > 1"))
-    blocks = aggregate(texts, ["block_key"], usual=f"greatest(count(*) DIV 2, {_TEMPLATE_TEXTS})")
-    blocks = blocks.join(aggregate(shared.frame, ["block_key"], most_uses="max(uses)"), "block_key")
-    templated = Lookup.of(blocks.where("most_uses > usual").drop("most_uses"))
-
-    telling = shared.join(templated.join(shingles, ["block_key"], "anti"), ["block_key", "shingle"], "semi")
-    minima = (f"array_min(transform(telling, one -> xxhash64(one, band, {n})))" for n in range(_HASHES_PER_BAND))
-    bands = f"explode(array_distinct(transform(sequence(1, {_BANDS}), band -> xxhash64({', '.join(minima)}))))"
-    signed = project(aggregate(telling, _TEXT_KEY, telling="collect_list(shingle)"), *_TEXT_KEY, signature=bands)
-    if templated.frame.isEmpty():
-        return _one_per_gathering(pin(signed))
-    grams = _counted_grams(templated.join(texts, ["block_key"], "inner"))
-    return _one_per_gathering(pin(union([signed, _rarest_grams(grams)]))).join(_sketches(grams), "text_id", "left")
-
-
-def sketches_allow(left: str, right: str, edits: str) -> str:
-    """A condition that holds if two texts are within ``edits``, each of which spoils at most three trigrams.
-
-    It also holds for texts without a sketch.
-    """
-    lost = " + ".join(f"bit_count({left}[{word}] & ~{right}[{word}])" for word in range(_SKETCH_WORDS))
-    return f"{left} IS NULL OR {lost} <= {_GRAM} * ({edits})"
 
-
-def _counted_grams(texts: DataFrame) -> DataFrame:
-    """Every trigram of both fields with its ``uses`` in the block. ``other`` is a hash of the text's other field."""
-    fields = (
+def _contested_strings(entries: DataFrame, routes: Sequence[Route]) -> DataFrame:
+    """A row for each entry, route and field, with the ``edits`` allowed, in the scopes that hold several families."""
+    variants = (
         {
+            "applies": "entry.code IS NOT NULL" if route.same == "code" else "entry.code IS NULL",
+            "scope": f"xxhash64(entry.block_key, {number}, entry.{route.same or 'block_key'})",
+            "both_differ": str(route.same is None),
+            "has_choice": str(len(route.close) > 1),
             "field": text(field),
-            "size": f"length({field}_text)",
-            "other": f"xxhash64({other}_text)",
-            "pieces": _hashed_pieces(f"{field}_text", _GRAM),
+            "string": f"entry.{field}",
+            "size": f"length(entry.{field})",
+            "edits": f"INT(length(entry.{field}) * {100 - route.floor}L DIV 100)",
         }
-        for field, other in zip(_FIELDS, reversed(_FIELDS))
+        for number, route in enumerate(routes)
+        for field in route.close
     )
-    pieces = pin(fan_out(texts, [*_TEXT_KEY, "usual"], fields))
-    grams = pieces.selectExpr("*", "posexplode(pieces) AS (place, gram)").drop("pieces")
-    gram_key = ["block_key", "field", "gram"]
-    return pin(Lookup.of(aggregate(grams, gram_key, uses="count(DISTINCT text_id)")).join(grams, gram_key))
-
+    strings = fan_out(entries, ["entry_no", "family"], variants).where("applies")
+    mixed = aggregate(strings, ["scope"], is_mixed="min(family) < max(family)").where("is_mixed")
+    contested = Lookup.of(mixed).join(strings, ["scope"], "semi")
+    return pin(contested.repartition(shuffle_width(entries.sparkSession), "entry_no"))
 
-def _rarest_grams(grams: DataFrame) -> DataFrame:
-    """A row for each ``signature`` of a text; every pair meeting the strong text rule shares one.
-
-    Of ``edits`` + 1 trigrams that do not overlap, one survives. So if both texts take trigrams, rarest
-    first, until they hold as many, both hold their rarest common one. Either one field is equal and
-    the other gets the wider budget, or both are close and the block's more selective field will do.
-    """
-    # Trigrams that start a multiple of their width apart do not overlap.
-    apart = f"row_number() OVER (PARTITION BY text_id, field, place % {_GRAM} ORDER BY uses, gram)"
-
-    def needed_for(floor: int) -> str:
-        enough = f"IF(apart > size * {100 - floor}L DIV {floor}, struct(uses, gram), NULL)"
-        return f"struct(uses, gram) <= min({enough}) OVER (PARTITION BY text_id, field)"
-
-    marked = derive(derive(grams, apart=apart), for_one=needed_for(STRONG.one), for_both=needed_for(STRONG.both))
-    taken = marked.where("for_one AND uses > 1").select(*_TEXT_KEY, "field", "other", "gram", "for_both")
-    rarest = pin(taken.distinct())
-    close = rarest.where("for_both")
-    crowds = aggregate(close, ["block_key", "field", "gram"], members="count(*)")
-    costs = aggregate(crowds, ["block_key", "field"], pairs="sum(members * members)")
-    selective = Lookup.of(aggregate(costs, ["block_key"], field="min(struct(pairs, field)).field"))
-    return union(
-        [
-            project(rarest, *_TEXT_KEY, signature="xxhash64(field, other, gram)"),
-            project(selective.join(close, ["block_key", "field"], "semi"), *_TEXT_KEY, signature="gram"),
-        ]
-    )
 
+def _pieces(strings: DataFrame, step: str) -> DataFrame:
+    """The ``signature`` of the pieces of each ``width`` that start ``step`` apart, and their ``place``."""
+    widths = derive(strings, width=f"explode({array(map(str, _WIDTHS))})").where("width <= size")
+    # With four bytes to every character, a piece is found without reading all before it.
+    fixed = derive(widths, letters="explode(array(encode(string, 'UTF-32')))")
+    places = derive(fixed, place=f"explode(IF(width = 0, array(0), sequence(0, size - width, greatest({step}, 1))))")
+    piece = "substring(letters, 4 * place + 1, 4 * width)"
+    return derive(places, signature=f"xxhash64(scope, field, {piece})").drop("string", "letters")
 
-def _sketches(grams: DataFrame) -> DataFrame:
-    """For each text a bitmap of its trigrams that are not the template's."""
-    bit = "IF(uses <= usual, shiftleft(1L, INT(gram & 63)), 0L)"
-    placed = derive(grams, word=f"pmod(shiftright(gram, 6), {_SKETCH_WORDS})", bit=bit)
-    words = (f"bit_or(IF(word = {word}, bit, 0L))" for word in range(_SKETCH_WORDS))
-    return aggregate(placed, ["text_id"], sketch=array(words))
 
+def _crowds(holders: DataFrame) -> Lookup:
+    """For the signatures that several families hold: all ``uses``, the ``leader`` and its ``leader_uses``."""
+    by_family = aggregate(holders, ["signature", "family"], leader_uses="count(*)")
+    crowds = aggregate(by_family, ["signature"], uses="sum(leader_uses)", most="max((leader_uses, family AS leader))")
+    return Lookup.of(crowds.select("signature", "uses", "most.*").where("uses > leader_uses"))
 
-def _one_per_gathering(signed: DataFrame) -> DataFrame:
-    """Rename signatures after the texts that have them, so that a text travels once to each different company."""
-    company = {"members": "count(*)", "company": "bit_xor(xxhash64(text_id))"}
-    gatherings = Lookup.of(aggregate(signed, ["block_key", "signature"], **company).where("members > 1"))
-    met = gatherings.join(signed, ["block_key", "signature"], "inner")
-    return aggregate(met, ["text_id"], signatures="collect_set(company)")
 
+def _rarest_chunks(strings: DataFrame, crowds: Lookup) -> DataFrame:
+    """The chunks under which each string seeks ``rivals``, with how many of them a close one has ``needed``.
 
-def _hashed_pieces(value: str, width: int) -> str:
-    """Hashes of all overlapping pieces of a text; a shorter text is its own single piece."""
-    starts = f"sequence(1, greatest(length({value}) - {width - 1}, 1))"
-    return f"transform({starts}, start -> xxhash64(substr({value}, start, {width})))"
+    Its rarest t chunks cause ``meetings``, so at most meetings / needed strings pass. Usually far
+    fewer do, which is why ``needed`` counts twice when the choices are rated.
+    """
+    chunks = derive(
+        crowds.join(_pieces(strings, step="width"), ["signature"]),
+        is_leading="family <=> leader",
+        rivals="coalesce(uses - IF(family = leader, leader_uses, 1), 0)",
+    )
+    own = "PARTITION BY entry_no, scope, field"
+    by_rarity = f"OVER ({own}, width ORDER BY rivals, place)"
+    counted = derive(
+        chunks.repartition("entry_no"),
+        needed=f"row_number() {by_rarity} - edits",
+        meetings=f"sum(rivals) {by_rarity}",
+        all_rivals=f"max(IF(width = 0, rivals, 0)) OVER ({own})",
+    )
+    choice = struct(rating="meetings / needed / needed", width="width", needed="needed")
+    halves_the_rivals = "needed > 0 AND 2 * meetings <= all_rivals * needed"
+    chosen = derive(counted, best=f"min(IF({halves_the_rivals}, {choice}, NULL)) OVER ({own})")
+    taken = chosen.where("rivals > 0 AND IF(best IS NULL, width = 0, width = best.width AND needed <= best.needed)")
+    kept = ("scope", "field", "both_differ", "has_choice", "width", "place", "edits", "rivals")
+    return project(taken, *_MEETING, *_CARRIED, *kept, needed="best.needed")
+
+
+def _of_selective_fields(seeds: DataFrame) -> DataFrame:
+    """Where either field would do, the chunks of the one that is cheaper in the scope."""
+    cost = f"rivals * IF(width = 0, {_COMPARISON_COST}, 1)"
+    first, second = (f"sum(IF(field = {text(field)}, {cost}, 0))" for field in FIELDS)
+    dearer = f"IF({first} > {second}, {', '.join(map(text, FIELDS))})"
+    spared = Lookup.of(aggregate(seeds.where("has_choice"), ["scope"], field=dearer))
+    return spared.join(seeds, ["scope", "field"], "anti")
+
+
+def _through_chunks(seeds: DataFrame, holders: DataFrame, entries: DataFrame) -> DataFrame:
+    """The pairs that share enough chunks. They are counted on narrow rows, and only then given their texts."""
+    shrinkage = "(a.size - b.size)"
+    # A chunk moves by the edits before it, and the edits after it must make up the rest of the shrinkage.
+    lined_up = [
+        f"2 * (b.last_place - a.place) + {shrinkage} >= -a.edits",
+        f"2 * (b.first_place - a.place) + {shrinkage} <= a.edits",
+    ]
+    met = _meet(seeds, ("scope", "place", "needed"), holders, ("first_place", "last_place"), _TILE_CHUNKS)
+    named = met.where(all_of(lined_up)).selectExpr("a.scope", "a.needed", "a.entry_no AS a_no", "b.entry_no AS b_no")
+    shared = aggregate(named, ["a_no", "b_no", "scope", "needed"], chunks="count(*)")
+    pairs = shared.where("chunks >= needed").select("a_no", "b_no").distinct()
+    for side in "ab":
+        texts = project(entries, **{f"{side}_no": "entry_no", side: "entry"})
+        pairs = pairs.repartition(shuffle_width(entries.sparkSession), f"{side}_no").join(texts, f"{side}_no")
+    return pairs.select("a", "b")
+
+
+def _with_all_rivals(seeds: DataFrame, holders: DataFrame, entries: DataFrame) -> DataFrame:
+    """The pairs of the empty chunk. They are too many to be shuffled, so the texts travel to where they meet."""
+    seeds, holders = (pin(side.join(entries.select("entry_no", "entry"), "entry_no")) for side in (seeds, holders))
+    met = _meet(seeds, ("entry", "both_differ"), holders, ("entry",), _TILE_TEXTS)
+    differ = all_of(f"a.entry.{field} <> b.entry.{field}" for field in FIELDS)
+    return project(met.where(f"NOT a.both_differ OR {differ}"), a="a.entry", b="b.entry")
+
+
+def _meet(
+    seeds: DataFrame, of_seed: Sequence[str], holders: DataFrame, of_holder: Sequence[str], tile_rows: int
+) -> DataFrame:
+    """Each chunk ``a`` with the holders ``b`` from other families that are shorter by no more than its edits."""
+    left = project(seeds, *_MEETING, a=f"struct({', '.join([*_CARRIED, 'edits', *of_seed])})")
+    right = project(holders, *_MEETING, b=f"struct({', '.join([*_CARRIED, *of_holder])})")
+    shorter = "a.size - b.size BETWEEN IF(a.entry_no > b.entry_no, 0, 1) AND a.edits"
+    met = tiled_join(left, right, _MEETING, ("a.entry_no", "b.entry_no"), tile_rows)
+    return met.where(f"a.family <> b.family AND {shorter}")

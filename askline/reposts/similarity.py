@@ -4,14 +4,13 @@ Similarity is ``100 * (1 - edit distance / longer length)`` over the whole norma
 Edit distances are costly, so they are computed as rarely as exactness allows:
 
 * identical copies are collapsed to one text before anything is compared;
-* in a large block, only texts that share a signature meet;
-* lengths and sketches rule out pairs before titles do, and titles before descriptions;
-* the texts under one signature are cut into tiles, so no task gets a whole crowd.
+* in a large block, only texts that share enough rare chunks meet, and no match is lost by that;
+* lengths rule out pairs before titles do, and titles before descriptions;
+* texts that must all meet are cut into tiles, so no task gets a whole crowd.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -19,29 +18,77 @@ from pyspark.sql import DataFrame
 from askline.functions.sql import all_of, first_match, struct
 from askline.operators.frames import aggregate, derive, derive_once, project, union
 from askline.operators.lookup import Lookup
-from askline.reposts.rules import BALANCED, Floors, match_rule
-from askline.reposts.signatures import lossless_signatures, sketches_allow
-from askline.session import shuffle_width, together
+from askline.operators.tiles import join_tiles, tile_count
+from askline.reposts.rules import BALANCED, FIELDS, STRONG, Floors, match_rule
+from askline.reposts.signatures import candidate_pairs
+from askline.session import together
 from askline.sources.workspace import pin
 
-# Blocks with more distinct texts than this are searched by signature.
+# In a block of up to this many distinct texts, comparing them all costs less than indexing them.
 DIRECT_BLOCK_TEXTS = 128
 _TILE_TEXTS = 32
 _TILE_COPIES = 256
 # A shorter shared end costs less to compare than to measure.
 _WORTH_SKIPPING = 16
 
-Signatures = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class DistinctTexts:
+    """The distinct texts of ``candidate_texts``, ready to be compared.
+
+    ``texts`` has one row per ``copy_key``: its ``text_id`` (the lowest ``source_order``), its number of
+    ``copies`` and its ``best`` merit. A text that has rivals in its block has an ``entry`` of its own and
+    one for each code that its copies carry. These are ``direct`` in small blocks and ``crowded`` in large
+    ones, if there are any.
+    """
+
+    members: DataFrame
+    texts: DataFrame
+    direct: DataFrame
+    crowded: DataFrame | None
+
+    @classmethod
+    def of(cls, members: DataFrame, direct_block_texts: int = DIRECT_BLOCK_TEXTS) -> DistinctTexts:
+        content = ["copy_key", "block_key", "title_text", "description_text"]
+        texts = pin(aggregate(members, content, text_id="min(source_order)", copies="count(*)", best="max(merit)"))
+        blocks, ids = together(
+            members.sparkSession,
+            lambda: Lookup.of(aggregate(texts, ["block_key"], rivals="count(*)").where("rivals > 1")),
+            lambda: Lookup.stored(texts.selectExpr("copy_key", "text_id")),
+        )
+        coded = members.where("specific_reference IS NOT NULL").selectExpr(*content, "specific_reference").distinct()
+        both = union([texts.selectExpr("text_id", *content), ids.join(coded, ["copy_key"])])
+        entry = struct(
+            id="text_id",
+            key="copy_key",
+            block_key="block_key",
+            code="specific_reference",
+            **{field: f"{field}_text" for field in FIELDS},
+            **{f"{field}_length": f"length({field}_text)" for field in FIELDS},
+        )
+        contested = blocks.join(both, ["block_key"], "inner")
+        entries = pin(project(contested, "rivals", entry=entry, entry_no="monotonically_increasing_id()"))
+        is_crowded = f"rivals > {direct_block_texts}"
+        crowded = None if blocks.frame.where(is_crowded).isEmpty() else entries.where(is_crowded).drop("rivals")
+        return cls(members, texts, entries.where(f"NOT {is_crowded}"), crowded)
+
+    def direct_links(self, floors: Floors) -> DataFrame:
+        """All links in the small blocks. A text meets fewer than ``direct_block_texts`` others."""
+        last_tile = f"{tile_count('rivals', _TILE_TEXTS)} - 1"
+        tiled = derive(self.direct, own=f"int(pmod(xxhash64(entry.id), {last_tile} + 1))")
+        meeting = {"block": "entry.block_key", "code": "entry.code"}
+        left = project(tiled, **meeting, a="entry", tile_a="own", tile_b=f"explode(sequence(own, {last_tile}))")
+        right = project(tiled, **meeting, b="entry", tile_a="explode(sequence(0, own))", tile_b="own")
+        pairs = join_tiles(left, right, [*meeting, "tile_a", "tile_b"])
+        return verified_links(pairs.where("tile_a < tile_b OR a.id < b.id"), floors)
 
 
 @dataclass(frozen=True)
 class TextMatches:
-    """The matches among the distinct texts of ``candidate_texts``.
+    """Matches among the ``texts`` of ``DistinctTexts``.
 
-    ``texts`` has one row per ``copy_key``: its ``text_id`` (the lowest ``source_order``),
-    its number of ``copies`` and its ``best`` merit. ``links`` has the matching pairs
-    ``left_text`` < ``right_text`` with both similarities and their ``match_rule``. A link
-    with a ``shared_reference`` holds only between the copies that carry that code.
+    ``links`` has matching pairs ``left_text`` < ``right_text`` with both similarities and their
+    ``match_rule``. A link with a ``shared_reference`` holds only between the copies that carry that code.
     """
 
     members: DataFrame
@@ -50,34 +97,14 @@ class TextMatches:
 
     @classmethod
     def find(
-        cls,
-        members: DataFrame,
-        signatures: Signatures = lossless_signatures,
-        floors: Floors = BALANCED,
-        direct_block_texts: int = DIRECT_BLOCK_TEXTS,
+        cls, members: DataFrame, floors: Floors = BALANCED, direct_block_texts: int = DIRECT_BLOCK_TEXTS
     ) -> TextMatches:
-        """Compare the texts. With ``STRONG`` floors the search is cheaper and may miss merely balanced links.
-
-        Blocks of up to ``direct_block_texts`` skip the signatures, which only lossless ones should allow.
-        """
-        content = ["copy_key", "block_key", "title_text", "description_text"]
-        texts = pin(aggregate(members, content, text_id="min(source_order)", copies="count(*)", best="max(merit)"))
-        blocks = Lookup.of(aggregate(texts, ["block_key"], rivals="count(*)").where("rivals > 1"))
-        contested = blocks.join(texts.selectExpr("text_id", *content), ["block_key"], "inner")
-
-        coded = members.where("specific_reference IS NOT NULL").selectExpr(*content, "specific_reference").distinct()
-        coded = Lookup.stored(texts.selectExpr("copy_key", "text_id")).join(coded, ["copy_key"])
-        # Texts that share a code, or a small block, meet under one common signature.
-        direct = union([contested.where(f"rivals <= {direct_block_texts}"), coded])
-        entries = [derive(direct, signatures="array(0L)", sketch="CAST(NULL AS array<bigint>)")]
-        if not blocks.frame.where(f"rivals > {direct_block_texts}").isEmpty():
-            crowded = pin(
-                contested.where(f"rivals > {direct_block_texts}").repartition(
-                    shuffle_width(texts.sparkSession), "text_id"
-                )
-            )
-            entries.append(crowded.join(signatures(crowded), "text_id"))
-        return cls(members, texts, _score(_candidate_pairs(pin(union(entries)), floors), floors))
+        """Every link that meets the rule of ``floors``. ``direct_block_texts`` changes only the work."""
+        distinct = DistinctTexts.of(members, direct_block_texts)
+        links = [distinct.direct_links(floors)]
+        if distinct.crowded is not None:
+            links.append(links_across(derive(distinct.crowded, family="entry.id"), floors))
+        return cls(members, distinct.texts, union(links))
 
     def advert_pairs(self) -> DataFrame:
         """Every matching pair of adverts, ``left_order`` < ``right_order``, exact copies included."""
@@ -106,51 +133,31 @@ class TextMatches:
         # Each pair counts once: copies in one direction, and adverts with one code through that code.
         right_link = "(shared_reference IS NOT NULL) = coalesce(specific_reference = other_reference, false)"
         once = f"IF(match_rule = 'exact', other_order < source_order, {right_link})"
-        return _join_tiles(left, right, [*end, "tile"]).where(once).selectExpr(
+        return join_tiles(left, right, [*end, "tile"]).where(once).selectExpr(
             "least(source_order, other_order) AS left_order",
             "greatest(source_order, other_order) AS right_order",
             *verdict,
         )
 
 
-def _candidate_pairs(entries: DataFrame, floors: Floors) -> DataFrame:
-    """The texts ``a`` and ``b`` that share block, code (or none) and a signature, each pair once."""
-    meeting = ["block_key", "specific_reference", "signature"]
-    entry = struct(
-        id="text_id",
-        key="copy_key",
-        title="title_text",
-        description="description_text",
-        title_length="length(title_text)",
-        description_length="length(description_text)",
-        signatures="signatures",
-        sketch="sketch",
-    )
-    signed = project(entries, *meeting[:2], "text_id", entry=entry, signature="explode(array_distinct(signatures))")
-    tiled = _tile_counts(signed, meeting, _TILE_TEXTS).join(signed, meeting)
-    tiled = derive(tiled, own="int(pmod(xxhash64(text_id), coalesce(tiles, 1)))")
-    left = project(tiled, *meeting, a="entry", tile_a="own", tile_b="explode(sequence(own, coalesce(tiles, 1) - 1))")
-    right = project(tiled, *meeting, b="entry", tile_a="explode(sequence(0, own))", tile_b="own")
+def links_across(entries: DataFrame, floors: Floors) -> DataFrame:
+    """Every link between two crowded entries whose ``family`` differs."""
+    return verified_links(candidate_pairs(entries, floors.routes), floors).distinct()
+
+
+def verified_links(pairs: DataFrame, floors: Floors) -> DataFrame:
+    """The links among pairs of entries ``a`` and ``b`` that share their block and their code, or lack of one."""
     similar_lengths = all_of(
         f"100L * least(a.{length}, b.{length}) >= {floors.one}L * greatest(a.{length}, b.{length})"
         for length in ("title_length", "description_length")
     )
-    edited_length = " + ".join(
-        f"IF(a.{field} = b.{field}, 0, greatest(a.{field}_length, b.{field}_length))"
-        for field in ("title", "description")
-    )
-    worth_comparing = [
-        "tile_a < tile_b OR a.id < b.id",
-        f"specific_reference IS NOT NULL OR ({similar_lengths})",
-        sketches_allow("a.sketch", "b.sketch", f"({edited_length}) * {100 - floors.one}L DIV 100"),
-        "signature = array_min(array_intersect(a.signatures, b.signatures))",
-    ]
-    return _join_tiles(left, right, [*meeting, "tile_a", "tile_b"]).where(all_of(worth_comparing))
+    links = _score(pairs.where(f"a.code IS NOT NULL OR {similar_lengths}"), floors)
+    return links.where(f"match_rule IN ('{STRONG.name}', '{floors.name}')")
 
 
 def _score(pairs: DataFrame, floors: Floors) -> DataFrame:
-    """Keep the pairs that meet a rule. The titles decide how alike the descriptions have to be."""
-    coded = "specific_reference IS NOT NULL"
+    """Rate the pairs that could meet the rule. The titles decide how alike the descriptions have to be."""
+    coded = "a.code IS NOT NULL"
     pairs = _with_similarity(pairs, "title", floor=f"IF({coded}, 0, {floors.one})")
     demands = {
         coded: f"IF(title_similarity >= {floors.coded}, 0, {floors.coded})",
@@ -163,17 +170,16 @@ def _score(pairs: DataFrame, floors: Floors) -> DataFrame:
     shorter = "least(a.description_length, b.description_length)"
     pairs = derive_once(pairs, head=_shared_end("left", shorter))
     pairs = derive_once(pairs, tail=_shared_end("right", f"{shorter} - head"))
-    links = project(
+    return project(
         _with_similarity(pairs, "description", floor, head="head", tail="tail"),
-        "block_key", "title_similarity", "description_similarity",
+        "a.block_key", "title_similarity", "description_similarity",
         left_text="least(a.id, b.id)",
         right_text="greatest(a.id, b.id)",
         left_key="IF(a.id < b.id, a.key, b.key)",
         right_key="IF(a.id < b.id, b.key, a.key)",
-        shared_reference="specific_reference",
+        shared_reference="a.code",
         match_rule=match_rule(coded),
     )
-    return links.where("match_rule IS NOT NULL")
 
 
 def _with_similarity(pairs: DataFrame, field: str, floor: str, head: str = "0", tail: str = "0") -> DataFrame:
@@ -195,18 +201,5 @@ def _shared_end(end: str, limit: str) -> str:
 
 
 def _tile_counts(rows: DataFrame, keys: list[str], tile_rows: int) -> Lookup:
-    """The number of ``tiles`` for each group that is too large for one.
-
-    Tiles grow with the square root of a very large group, which limits how often a row is copied.
-    """
-    sizes = aggregate(rows, keys, members="count(*)").where(f"members > {tile_rows}")
-    return Lookup.of(project(sizes, *keys, tiles=f"int(ceil(least(members / {tile_rows}, sqrt(members) / 4 + 1)))"))
-
-
-def _join_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """An inner join, null keys matching, spread over all tasks however few bytes it shuffles."""
-    tile = f"to_json(struct({', '.join(keys)}))"
-    left, right = (
-        derive(side, _tile=tile).repartition(shuffle_width(left.sparkSession), "_tile") for side in (left, right)
-    )
-    return left.join(right.drop(*keys).hint("merge"), "_tile").drop("_tile")
+    """The number of ``tiles`` for each group that is too large for one."""
+    return Lookup.of(aggregate(rows, keys, tiles=tile_count("count(*)", tile_rows)).where("tiles > 1"))

@@ -1,4 +1,6 @@
 import random
+from contextlib import contextmanager
+from functools import cache
 from itertools import combinations
 from string import ascii_lowercase
 from unittest.mock import patch
@@ -13,13 +15,14 @@ from askline.reposts.blocks import candidate_rows, candidate_texts
 from askline.reposts.exact import kept_adverts, mark_reposts
 from askline.reposts.families import family_members, rule_impact
 from askline.reposts.rules import STRONG
-from askline.reposts.signatures import minhash_signatures
-from askline.reposts.similarity import TextMatches
+from askline.reposts.similarity import DIRECT_BLOCK_TEXTS, TextMatches
+from askline.reposts.spanning import spanning_matches
 from tests.builders import NAN, column, rows, scrape
 
 ALPHABET = "abcdefghéشقة𐐨"
 
 
+@cache
 def similarity(first: str, second: str) -> float:
     steps = np.arange(len(second) + 1)
     distances, letters = steps, np.array([ord(letter) for letter in second], int)
@@ -44,6 +47,30 @@ def every_matching_pair(adverts: list[dict]) -> list[tuple]:
     return pairs
 
 
+def families_of(pairs: list[tuple]) -> list[tuple]:
+    """Rule, advert and first advert of its family, by merging along every pair."""
+    members = []
+    for rule, admitted in (("strong", {"exact", "strong"}), ("balanced", {"exact", "strong", "balanced"})):
+        groups = {}
+        for left, right, *_ in (pair for pair in pairs if pair[-1] in admitted):
+            if right not in groups.setdefault(left, {left}):
+                merged = groups[left] | groups.get(right, {right})
+                groups |= dict.fromkeys(merged, merged)
+        members += [(rule, advert, min(group)) for advert, group in groups.items()]
+    return sorted(members)
+
+
+@contextmanager
+def comparisons():
+    """Gives a function that counts the pairs whose edit distance was sought meanwhile."""
+    with patch.object(pair_search, "_score", wraps=pair_search._score) as scoring:
+        yield lambda: sum(call.args[0].count() for call in scoring.call_args_list)
+
+
+def invented_words(draw: random.Random, count: int) -> str:
+    return " ".join("".join(draw.choices(ascii_lowercase, k=draw.randint(3, 9))) for _ in range(count))
+
+
 @pytest.fixture(scope="module")
 def crowded_block():
     """One block of made-up gibberish, deliberately corrupted to land on both sides of every threshold."""
@@ -104,16 +131,57 @@ def test_pairs_equal_brute_force(spark, crowded_block, either_size, direct_block
     assert rows(matches.advert_pairs()) == expected
 
 
-def test_minhash_finds_nearly_all_strong_pairs_and_no_false_ones(spark, crowded_block):
+@pytest.mark.parametrize("direct_block_texts", [1_000, 4])
+def test_the_strong_search_finds_every_strong_pair_and_no_other(spark, crowded_block, direct_block_texts):
     adverts, expected = crowded_block
-    matches = TextMatches.find(
-        candidate_texts(scrape(spark, adverts)), minhash_signatures, STRONG, direct_block_texts=4
-    )
-    found = set(rows(matches.advert_pairs()))
-    exact, strong = ({pair for pair in expected if pair[-1] == rule} for rule in ("exact", "strong"))
-    assert {pair for pair in strong if min(pair[2:4]) < 90} <= found
-    assert exact <= found <= set(expected)
-    assert len(strong & found) >= 0.95 * len(strong)
+    matches = TextMatches.find(candidate_texts(scrape(spark, adverts)), STRONG, direct_block_texts)
+    assert rows(matches.advert_pairs()) == [pair for pair in expected if pair[-1] != "balanced"]
+
+
+def test_short_numbered_titles_equal_brute_force_in_blocks_of_every_size(spark):
+    titles = [f"apt b{building} f{floor} u{unit}" for building in range(1, 21) for floor in range(5) for unit in range(5)]
+    largest = [{"title": title, "description": "", "reference": "sale"} for title in titles]
+    pairs, adverts, expected = every_matching_pair(largest), [], []
+    for size in (99, 100, 101, DIRECT_BLOCK_TEXTS, DIRECT_BLOCK_TEXTS + 1, 500):
+        expected += [(left + len(adverts), right + len(adverts), *rest) for left, right, *rest in pairs if right < size]
+        adverts += [{**advert, "description": None, "agent_id": str(size)} for advert in largest[:size]]
+    texts = candidate_texts(scrape(spark, adverts))
+    assert rows(TextMatches.find(texts).advert_pairs()) == expected
+    assert rows(TextMatches.find(texts, STRONG, 0).advert_pairs()) == [p for p in expected if p[-1] == "strong"]
+
+
+@pytest.mark.parametrize(("same", "varied"), [("title", "description"), ("description", "title")])
+def test_thousands_of_texts_that_share_one_field_are_pruned_by_the_other(spark, same, varied):
+    draw, adverts, planted = random.Random(5), [], []
+    for order in range(5_000):
+        words = f"call us today {invented_words(draw, 14)}"
+        if order % 25 == 1:
+            # Every fifth letter is changed, which spends the whole budget of the balanced rule.
+            words = "".join("0" if n % 5 == 4 else letter for n, letter in enumerate(adverts[-1][varied]))
+            planted.append((order - 1, order, "balanced"))
+        adverts.append({same: "flat for sale", varied: words})
+    with comparisons() as counted:
+        found = TextMatches.find(candidate_texts(scrape(spark, adverts))).advert_pairs()
+    assert rows(found, "left_order", "right_order", "match_rule") == planted
+    assert counted() < 2 * len(planted)
+
+
+def test_families_from_hubs_equal_those_from_every_pair(spark, crowded_block, either_size):
+    adverts, pairs = crowded_block
+    found = family_members(spanning_matches(candidate_texts(scrape(spark, adverts)), direct_block_texts=4))
+    assert rows(found, "match_rule", "source_order", "component_id") == families_of(pairs)
+
+
+@pytest.mark.parametrize("towers", [1, 4])
+def test_thousands_of_near_copies_are_compared_about_once_each(spark, towers):
+    draw = random.Random(6)
+    templates = [invented_words(draw, 20) for _ in range(towers)]
+    adverts = scrape(spark, [{"description": f"unit {n} {templates[n % towers]}"} for n in range(5_000)])
+    with comparisons() as counted:
+        matches = spanning_matches(candidate_texts(adverts))
+    assert counted() < 5_500 and matches.links.count() < 5_500
+    impact = dict(rows(rule_impact(adverts, matches), "match_rule", "extra_rows"))
+    assert impact == {"exact": 0, "strong": 5_000 - towers, "balanced": 5_000 - towers, "broad": 4_999}
 
 
 def test_a_block_from_one_template_is_not_searched_pair_by_pair(spark, tmp_path):
@@ -131,9 +199,9 @@ def test_a_block_from_one_template_is_not_searched_pair_by_pair(spark, tmp_path)
     compared = {}
     for size in (1_250, 5_000):
         scrape(spark, adverts[:size]).write.parquet(f"{tmp_path}/{size}/raw_listings.parquet")
-        with patch.object(pair_search, "_score", wraps=pair_search._score) as scoring:
+        with comparisons() as counted:
             found = set(rows(approx_repost_pairs(spark, f"{tmp_path}/{size}")))
-        compared[size] = scoring.call_args.args[0].count()
+        compared[size] = counted()
     assert found == planted
     assert compared[5_000] < min(8 * compared[1_250], 5_000)
 
