@@ -101,11 +101,16 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The boosted fair-price model."""
+    """The boosted fair-price model.
+
+    A leaf adds ``learning_rate`` times the sum of its residuals, over its rows plus ``leaf_penalty``.
+    The ``seed`` deals the compounds into the folds from which category premiums are learned.
+    """
 
     max_rounds: int = 380
     max_depth: int = 7
     learning_rate: float = 0.055
+    leaf_penalty: float = 5.0
     min_leaf_rows: int = 20
     patience: int = 60
     min_refit_rounds: int = 100

@@ -1,41 +1,60 @@
-"""The fair-price model: MLlib's gradient-boosted trees, cut at the best round on validation rows.
+"""The fair-price model: gradient-boosted trees that stop growing when validation rows stop improving.
 
-Every tree is grown on all training rows, all features and the residuals of all trees before it.
+Every tree is grown on all training rows, all features and the residuals of all trees before it, and
+every tree is shrunk by the learning rate. The inputs are binned once, at exact quantiles.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from typing import ClassVar
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askline.config import DEFAULTS, BoostingSettings
 from askline.functions.sql import number
-from askline.models.encoding import LevelPremiums, training_table
+from askline.models.binning import Edges, bin_numbers, quantile_edges
+from askline.models.boosting_rounds import Booster, Progress, Round
+from askline.models.encoding import LevelPremiums
+from askline.models.residual_trees import NO_SPLIT, ROW, Grower
 from askline.models.trees import Trees, as_matrix
-from askline.operators.frames import aggregate, derive, local_table, only_row
+from askline.operators.frames import aggregate, derive, local_table, only_row, project, union
 from askline.operators.lookup import Lookup
 from askline.schemas import FEATURES
-from askline.session import together
-from askline.sources import files
+from askline.session import shuffle_width, task_rows, together
 from askline.sources.tables import Outputs
-from askline.sources.workspace import shared_folder
+from askline.sources.workspace import pin
 
-# The mean is taken over whole multiples of 1 / _UNIT, so it does not depend on the order of the tasks.
-_UNIT = 2**16
+# A pass over fewer rows than this is over before a further task could start.
+_ROWS_WORTH_A_TASK = 20_000
 _TREE_SCHEMA = "round int, feature array<bigint>, threshold array<double>, value array<double>, cover array<double>"
+_ROUND_SCHEMA = (
+    "round_no int, leaf_no array<int>, records array<bigint>, residual_sum array<double>, leaf_value array<double>,"
+    " fit_rmse double, validation_rmse double, validation_mae double"
+)
+
+
+class Fit(NamedTuple):
+    """A model to be fitted. With ``validation`` rows it stops ``patience`` rounds after its best one."""
+
+    train: DataFrame
+    settings: BoostingSettings = DEFAULTS.boosting
+    validation: DataFrame | None = None
 
 
 @dataclass(frozen=True)
 class BoostedModel:
-    """Predicts ``mean_log_price`` plus the output of its trees; null if it had no training rows."""
+    """Predicts ``mean_log_price`` plus the output of its trees; null if it had no training rows.
+
+    The ``history`` of a model that was just fitted has every round grown, also those beyond the best.
+    """
 
     kind: ClassVar[str] = "boosted"
     features: ClassVar[Sequence[str]] = FEATURES
@@ -43,43 +62,25 @@ class BoostedModel:
     encoder: LevelPremiums
     mean_log_price: float | None
     trees: Trees
+    history: Sequence[Round] = ()
 
     @classmethod
     def fit(
         cls, train: DataFrame, settings: BoostingSettings = DEFAULTS.boosting, validation: DataFrame | None = None
     ) -> BoostedModel:
-        """Fit ``max_rounds`` trees. With ``validation`` rows, keep them up to ``best_round`` by absolute error."""
-        spark = train.sparkSession
-        exact_mean = f"try_divide(sum(bigint(rint(log_price * {_UNIT}))), count(*)) / {_UNIT}"
-        encoder, (records, mean) = together(
-            spark,
-            lambda: LevelPremiums.fit(train),
-            lambda: only_row(aggregate(train, records="count(*)", mean=exact_mean)),
-        )
-        if not records:
-            return cls(encoder, mean, Trees.blank(0, settings.max_depth))
-
-        def examples(rows: DataFrame, training: bool) -> DataFrame:
-            encoded = derive(encoder.with_inputs(rows, training), label=f"log_price - {number(mean)}")
-            return encoded.select("source_order", "label", array_to_vector("inputs").alias("features"))
-
-        fitted = GBTRegressor(
-            maxIter=settings.max_rounds,
-            maxDepth=settings.max_depth,
-            # MLlib's gradient of the squared loss is twice the residual. Its first tree is not shrunk.
-            stepSize=settings.learning_rate / 2,
-            minInstancesPerNode=settings.min_leaf_rows,
-            seed=settings.seed,
-        ).fit(training_table(examples(train, training=True), records))
-        model = cls(encoder, mean, as_arrays(spark, fitted))
-        if validation is None:
-            return model
-        errors = fitted.evaluateEachIteration(examples(validation, training=False), "absolute")
-        return model.first(best_round(errors, settings.patience))
-
-    def first(self, rounds: int) -> BoostedModel:
-        """The model as it was after so many rounds."""
-        return replace(self, trees=self.trees.first(rounds))
+        """Fit ``max_rounds`` trees, or those up to the earliest lowest absolute error on ``validation`` rows."""
+        return fit_together([Fit(train, settings, validation)])[0]
+
+    def training_log(self, spark: SparkSession) -> DataFrame:
+        """A row for every non-empty leaf of every round in the ``history``, with the errors after that round."""
+        rounds = []
+        for round_no, (tree, leaf_values, *errors) in enumerate(self.history, start=1):
+            leaves = np.flatnonzero(tree.records)
+            columns = (tree.records[leaves].astype(int), tree.residual_sum[leaves], leaf_values[leaves])
+            rounds.append((round_no, list(range(1, len(leaves) + 1)), *columns, *errors))
+        table = local_table(spark, rounds, _ROUND_SCHEMA)
+        leaves = "inline(arrays_zip(leaf_no, records, residual_sum, leaf_value))"
+        return table.selectExpr("round_no", leaves, "fit_rmse", "validation_rmse", "validation_mae")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         return self._predicted(rows).drop("inputs")
@@ -123,35 +124,70 @@ class BoostedModel:
         return cls(LevelPremiums(Lookup.stored(folder.read("premiums"))), saved["mean_log_price"], trees)
 
 
-def best_round(errors: Sequence[float], patience: int) -> int:
-    """The number of rounds with the lowest error before ``patience`` rounds in a row bring none lower."""
-    best = 0
-    for place, error in enumerate(errors):
-        if error < errors[best]:
-            best = place
-        elif place - best >= patience:
-            break
-    return best + 1
-
-
-def as_arrays(spark: SparkSession, fitted: GBTRegressionModel) -> Trees:
-    """MLlib's trees, weighted, in the form that explanations need. Their nodes come from the model's saved table."""
-    with files.temporary_folder(spark, shared_folder(spark)) as folder:
-        fitted.save(f"{folder}/model")
-        table = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*").toArrow()
-    nodes = {(node["treeID"], node["id"]): node for node in table.to_pylist()}
-    depth = fitted.getMaxDepth()
-    trees = Trees.blank(fitted.getNumTrees, depth)
-    for tree, weight in enumerate(fitted.treeWeights):
-        pending = [(nodes[tree, 0], 1)]
-        while pending:
-            node, place = pending.pop()
-            if node["leftChild"] < 0:
-                leaf = (place << depth + 1 - place.bit_length()) - 2**depth
-                trees.value[tree, leaf], trees.cover[tree, leaf] = weight * node["prediction"], node["rawCount"]
-            else:
-                trees.feature[tree, place - 1] = node["split"]["featureIndex"]
-                (trees.threshold[tree, place - 1],) = node["split"]["leftCategoriesOrThreshold"]
-                left, right = (nodes[tree, node[side]] for side in ("leftChild", "rightChild"))
-                pending += [(left, 2 * place), (right, 2 * place + 1)]
+def fit_together(fits: Sequence[Fit], refits: Sequence[Fit] = ()) -> list[BoostedModel]:
+    """The models of ``fits`` and then of ``refits``, grown in shared passes. Each is what it would be alone.
+
+    A refit gets as many rounds as prove best for the first fit, within its own ``min_refit_rounds``
+    and ``max_rounds``.
+    """
+    everything = [*fits, *refits]
+    spark = everything[0].train.sparkSession
+    encoders, means, tables = zip(*together(spark, *(partial(_examples, *fit) for fit in enumerate(everything))))
+    examples = pin(union(tables))
+    edges, records = together(spark, lambda: quantile_edges(examples.where("fitted"), "fit_no"), examples.count)
+
+    progress: list[Progress] = []
+    for fit_no, (_, settings, _) in enumerate(everything):
+        bin_counts = np.array([len(own) + 1 for own in edges.get(fit_no, ())])
+        rule = (settings.max_depth, settings.min_leaf_rows, settings.leaf_penalty, settings.learning_rate)
+        progress.append(Progress(Grower(bin_counts, *rule), settings, progress[0] if fit_no >= len(fits) else None))
+    if edges:
+        Booster(_blocks(examples, records, edges), {n: progress[n] for n in edges}, task_rows(spark)).run()
+    return [
+        BoostedModel(encoder, mean, _best_trees(fit, edges.get(fit_no, ())), fit.rounds)
+        for fit_no, (encoder, mean, fit) in enumerate(zip(encoders, means, progress))
+    ]
+
+
+def _examples(fit_no: int, fit: Fit) -> tuple[LevelPremiums, float | None, DataFrame]:
+    """A fit's encoder, its mean log price, and its rows as inputs and residuals from that mean."""
+    # A decimal sum does not depend on the order of the tasks.
+    exact_mean = "DOUBLE(avg(CAST(log_price AS DECIMAL(18, 14))))"
+    encoder, (mean,) = together(
+        fit.train.sparkSession,
+        lambda: LevelPremiums.fit(fit.train, fit.settings.seed),
+        lambda: only_row(aggregate(fit.train, mean=exact_mean)),
+    )
+    parts = {True: fit.train} if fit.validation is None else {True: fit.train, False: fit.validation}
+    encoded = union(derive(encoder.with_inputs(rows, fitted), fitted=str(fitted)) for fitted, rows in parts.items())
+    columns = {"fit_no": str(fit_no), "residual": f"log_price - {number(mean)}"}
+    return encoder, mean, project(encoded, "source_order", "inputs", "fitted", **columns)
+
+
+def _blocks(examples: DataFrame, records: int, edges: dict[int, Edges]) -> RDD:
+    """The binned rows of the fits that have ``edges``, as ``Booster`` takes them."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for fit_no, own_edges in edges.items():
+                if len(own := batch.filter(batch["fit_no"].to_numpy() == fit_no)):
+                    rows = np.empty(len(own), ROW)
+                    rows["residual"], rows["fitted"] = own["residual"], own["fitted"]
+                    rows["bins"] = bin_numbers(as_matrix(own["inputs"]), own_edges)
+                    yield pa.record_batch({"fit_no": [fit_no], "rows": [rows.tobytes()]})
+
+    tasks = max(min(math.ceil(records / _ROWS_WORTH_A_TASK), shuffle_width(examples.sparkSession)), 2)
+    packed = examples.repartition(tasks, "source_order").mapInArrow(pack, "fit_no bigint, rows binary")
+    return packed.rdd.map(lambda block: (block.fit_no, np.frombuffer(block.rows, ROW)))
+
+
+def _best_trees(fit: Progress, edges: Edges) -> Trees:
+    """The trees up to the best round, with thresholds on the inputs themselves."""
+    limits = np.full((len(FEATURES), NO_SPLIT + 1), np.inf)
+    for feature, own in enumerate(edges):
+        limits[feature, : len(own)] = own
+    trees = Trees.blank(fit.best_rounds, fit.settings.max_depth)
+    for place, (tree, leaf_values, *_) in enumerate(fit.rounds[: fit.best_rounds]):
+        for part, values in zip(trees, (tree.feature, limits[tree.feature, tree.threshold], leaf_values, tree.records)):
+            part[place] = values
     return trees

@@ -124,9 +124,10 @@ class LevelPremiums:
     """
 
     premiums: Lookup
+    seed: int = DEFAULTS.boosting.seed
 
     @classmethod
-    def fit(cls, train: DataFrame) -> LevelPremiums:
+    def fit(cls, train: DataFrame, seed: int = DEFAULTS.boosting.seed) -> LevelPremiums:
         rate = f"bigint(log_price_per_sqm * {_UNIT})"
         rows = project(train, "source_order", "split_group", *CATEGORICAL_FEATURES, rate=rate)
         mean = "sum(rate) DIV nullif(count(*), 0)"
@@ -139,7 +140,7 @@ class LevelPremiums:
             lambda: only_row(aggregate(rows, mean=mean))["mean"] or 0,
             *(partial(mean_around, name) for name in _SURROUNDINGS),
         )
-        compared = derive(rows, fold=_fold())
+        compared = derive(rows, fold=_fold(seed))
         for place, means in zip(_SURROUNDINGS.values(), surroundings):
             compared = means.join(compared, place)
         usual = {name: f"around_{name}" if name in _SURROUNDINGS else f"{overall}L" for name in CATEGORICAL_FEATURES}
@@ -152,19 +153,19 @@ class LevelPremiums:
             f"sum(IF(fold = {fold}, 0, excess)) / (sum(IF(fold = {fold}, 0, records)) + {_PRIOR_ROWS}) / {_UNIT}"
             for fold in range(_FOLDS + 1)
         )
-        return cls(Lookup.of(aggregate(folds, LEVEL, premium=without_fold)))
+        return cls(Lookup.of(aggregate(folds, LEVEL, premium=without_fold)), seed)
 
     def with_inputs(self, rows: DataFrame, training: bool = False) -> DataFrame:
         """Add ``inputs``, one number per model feature. A missing number sorts below all others."""
         numbers = [f"least(greatest(nanvl(double({name}), NULL), -1e9D), 1e9D)" for name in NUMERIC_FEATURES]
-        choice = _fold() if training else _FOLDS
+        choice = _fold(self.seed) if training else _FOLDS
         levels = [f"coalesce({name}_code[{choice}], 0D)" for name in CATEGORICAL_FEATURES]
         encoded = derive(join_levels(rows, self.premiums, "premium"), inputs=array([*numbers, *levels]))
         return encoded.drop(*(f"{name}_code" for name in CATEGORICAL_FEATURES))
 
 
-def _fold() -> str:
-    return f"int(pmod(xxhash64(split_group), {_FOLDS}))"
+def _fold(seed: int) -> str:
+    return f"int(pmod(xxhash64(split_group, {seed}), {_FOLDS}))"
 
 
 def join_levels(rows: DataFrame, table: Lookup, value: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import asdict, astuple, dataclass, replace
-from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,7 +13,7 @@ from askline.config import DEFAULTS, BoostingSettings, ConfidenceRules, Settings
 from askline.functions.pricing import difference, pricing_status
 from askline.functions.sql import number
 from askline.models.baseline import MedianBaseline
-from askline.models.boosting import BoostedModel
+from askline.models.boosting import BoostedModel, Fit, fit_together
 from askline.models.evaluation import accuracy
 from askline.models.manifest import Manifest
 from askline.models.profile import TrainingProfile
@@ -25,7 +24,6 @@ from askline.session import together
 from askline.sources.tables import Outputs
 
 Predictor = MedianBaseline | BoostedModel
-Refit = tuple[DataFrame, BoostingSettings]
 PREDICTORS = {predictor.kind: predictor for predictor in (BoostedModel, MedianBaseline)}
 
 FAIR_PRICE_COLUMNS = (
@@ -108,7 +106,7 @@ class FairPriceModel(CalibratedModel):
     @classmethod
     def fit_boosted(cls, split: DataFrame, settings: BoostingSettings = DEFAULTS.boosting) -> FairPriceModel:
         """Fit the boosted model on listings that have a ``data_split``."""
-        before_refit, final = boost(split, settings, [(split.where(IS_TRAIN_OR_VALIDATION), settings)])
+        before_refit, final = boost(split, settings, [final_fit(split, settings)])
         return cls.from_fits(before_refit, final, split)
 
     @classmethod
@@ -192,26 +190,30 @@ def calibrated_baseline(split: DataFrame) -> CalibratedModel:
 
 
 def boost(
-    split: DataFrame, settings: BoostingSettings = DEFAULTS.boosting, refits: Sequence[Refit] = ()
+    split: DataFrame, settings: BoostingSettings = DEFAULTS.boosting, refits: Sequence[Fit] = ()
 ) -> list[BoostedModel]:
     """The boosted model of the train rows, stopped early on the validation rows, and then the ``refits``.
 
-    The refits are those of ``refit``. They grow alongside the first fit and are cut to length afterwards.
+    The refits are those of ``refit``, but they keep pace with the search and share its passes.
     """
-    fits = [(split.where(IS_TRAIN), settings, split.where(IS_VALIDATION)), *refits]
-    stopped, *others = together(split.sparkSession, *(partial(BoostedModel.fit, *fit) for fit in fits))
-    return [stopped, *(other.first(_refit_rounds(stopped, own)) for other, (_, own) in zip(others, refits))]
+    return fit_together([Fit(split.where(IS_TRAIN), settings, split.where(IS_VALIDATION))], refits)
 
 
-def refit(stopped: BoostedModel, rows: DataFrame, settings: BoostingSettings) -> BoostedModel:
-    """A model of other rows, with as many rounds as proved best and at least ``min_refit_rounds``."""
-    return BoostedModel.fit(rows, replace(settings, max_rounds=_refit_rounds(stopped, settings)))
+def refit(stopped: BoostedModel, refits: Sequence[Fit]) -> list[BoostedModel]:
+    """Models of other rows, each with as many rounds as proved best and at least ``min_refit_rounds``."""
 
+    def shortened(settings: BoostingSettings) -> BoostingSettings:
+        rounds = min(max(stopped.trees.rounds, settings.min_refit_rounds), settings.max_rounds)
+        return replace(settings, max_rounds=rounds)
 
-def _refit_rounds(stopped: BoostedModel, settings: BoostingSettings) -> int:
-    return min(max(stopped.trees.rounds, settings.min_refit_rounds), settings.max_rounds)
+    return fit_together([Fit(fit.train, shortened(fit.settings)) for fit in refits])
+
+
+def final_fit(split: DataFrame, settings: BoostingSettings = DEFAULTS.boosting) -> Fit:
+    """The refit that gives the deployed model: on all rows but the test rows."""
+    return Fit(split.where(IS_TRAIN_OR_VALIDATION), settings)
 
 
 def final_boosted_model(split: DataFrame, settings: BoostingSettings = DEFAULTS.boosting) -> BoostedModel:
     """The predictor of ``FairPriceModel.fit_boosted``, without its range and profile."""
-    return boost(split, settings, [(split.where(IS_TRAIN_OR_VALIDATION), settings)])[1]
+    return boost(split, settings, [final_fit(split, settings)])[1]

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from askline.config import DEFAULTS, BoostingSettings, Settings
 from askline.functions.sql import mapped, number, text
 from askline.models.baseline import MedianBaseline
-from askline.models.boosting import BoostedModel
+from askline.models.boosting import BoostedModel, Fit
 from askline.models.evaluation import accuracy
-from askline.models.fair_price import Refit, boost
+from askline.models.fair_price import boost
 from askline.models.forest import ForestModel
 from askline.models.ridge import RidgeModel
 from askline.models.split import IS_TRAIN, IS_TRAIN_OR_VALIDATION, IS_VALIDATION, deal_folds
@@ -82,10 +82,10 @@ class CrossValidation:
         if folds.frame.where("fold = 2").isEmpty():
             self.dealt = self.dealt.limit(0)
 
-    def refits(self, settings: BoostingSettings = DEFAULTS.boosting) -> list[Refit]:
-        """What ``boost`` must fit to predict each fold."""
+    def refits(self, settings: BoostingSettings = DEFAULTS.boosting) -> list[Fit]:
+        """What ``boost`` or ``refit`` must fit to predict each fold. Both folds then grow in the same passes."""
         shorter = replace(settings, max_rounds=settings.max_fold_rounds, learning_rate=settings.fold_learning_rate)
-        return [(self.dealt.where(f"fold <> {fold}"), replace(shorter, seed=settings.seed + fold)) for fold in _FOLDS]
+        return [Fit(self.dealt.where(f"fold <> {n}"), replace(shorter, seed=settings.seed + n)) for n in _FOLDS]
 
     def errors(self, boosted: Sequence[BoostedModel]) -> DataFrame:
         """Errors of the baseline and of the fitted ``refits`` on each fold; no rows under two groups."""

@@ -50,9 +50,6 @@ class Trees(NamedTuple):
     def depth(self) -> int:
         return self.feature.shape[1].bit_length()
 
-    def first(self, rounds: int) -> Trees:
-        return Trees(*(part[:rounds] for part in self))
-
     def leaves(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree, the leaf that each row ends in."""
         flat, row_start = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]

@@ -12,10 +12,10 @@ from askline.market.marts import EGP_PER_USD, holdout_predictions, in_dollars
 from askline.models.boosting import BoostedModel
 from askline.models.evaluation import SLICE_DIMENSIONS, accuracy, errors_by_slice
 from askline.models.explain import contribution_rows, explain, mean_contributions, rank_features
-from askline.models.fair_price import FairPriceModel, refit
+from askline.models.fair_price import FairPriceModel, boost, final_fit, refit
 from askline.models.manifest import Manifest
 from askline.models.selection import CANDIDATES, CrossValidation, Trial, compare
-from askline.models.split import IS_TEST, IS_TRAIN_OR_VALIDATION
+from askline.models.split import IS_TEST
 from askline.operators.frames import derive, union
 from askline.schemas import FEATURES
 from askline.session import together
@@ -24,24 +24,38 @@ from askline.sources.workspace import pin
 
 
 def train_with_benchmarks(split: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> FairPriceModel:
-    """Fit the boosted model, and publish ``model_comparison`` and ``cross_validation`` on the way.
+    """Fit the boosted model, and publish ``model_comparison``, ``cross_validation`` and ``training_log`` on the way.
 
     The candidates are tried one after another, so that each is timed by itself.
     """
     spark = outputs.spark
     trials = {name: Trial.run(name, split, settings) for name in CANDIDATES}
     stopped, folds = trials[BoostedModel.kind].model, CrossValidation(split)
-    refits = [(split.where(IS_TRAIN_OR_VALIDATION), settings.boosting), *folds.refits(settings.boosting)]
-    final, *per_fold = together(spark, *(partial(refit, stopped, *fit) for fit in refits))
+    final, *per_fold = refit(stopped, [final_fit(split, settings.boosting), *folds.refits(settings.boosting)])
     model, *_ = together(
         spark,
         lambda: FairPriceModel.from_fits(stopped, final, split),
         lambda: publish_cross_validation(folds.errors(per_fold), outputs),
         lambda: publish_comparison(list(trials.values()), outputs),
+        lambda: publish_training_log(stopped, final, outputs),
     )
     return model
 
 
+def train_with_log(split: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> FairPriceModel:
+    """Fit the boosted model, and publish only its ``training_log``."""
+    stopped, final = boost(split, settings.boosting, [final_fit(split, settings.boosting)])
+    publish_training_log(stopped, final, outputs)
+    return FairPriceModel.from_fits(stopped, final, split)
+
+
+def publish_training_log(stopped: BoostedModel, final: BoostedModel, outputs: Outputs) -> DataFrame:
+    """Every leaf and the errors of every round, of the ``search`` and the ``final`` fit. Empty without train rows."""
+    fits = {"search": stopped, "final": final} if stopped.history else {"search": stopped}
+    log = union(model.training_log(outputs.spark).selectExpr(f"'{name}' AS fit", "*") for name, model in fits.items())
+    return outputs.write("training_log", derive(log, best_rounds=str(stopped.trees.rounds)))
+
+
 def publish_comparison(trials: list[Trial], outputs: Outputs) -> DataFrame:
     return outputs.write_summary("model_comparison", compare(trials), ["list_rank"])
 

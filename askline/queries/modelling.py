@@ -83,6 +83,13 @@ def boosted_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(model.predict(split.where(IS_VALIDATION)), *_PREDICTION, best_rounds=str(model.trees.rounds))
 
 
+def boosted_training_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boost until validation stops improving, refit and save the needed rounds, and give every leaf and error."""
+    split, outputs = _learning_rows(spark, data_dir), inputs.new_outputs(spark, "training")
+    training.train_with_log(split, outputs).save(outputs.path("model"), split)
+    return outputs.read("training_log")
+
+
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the four candidate models on the same validation rows, by error in EGP and by time."""
     split = _learning_rows(spark, data_dir)

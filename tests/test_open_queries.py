@@ -1,13 +1,8 @@
 """Queries without one right answer: estimates stay within their bounds, and models beat the baseline."""
 
-from concurrent.futures import Future
-from dataclasses import replace
-
 import numpy as np
 import pytest
 
-from askline.config import DEFAULTS
-from askline.models.boosting import BoostedModel
 from askline.quality.profile import approximate_cardinality
 from askline.queries import cleaning, dashboard, inputs, market, modelling, quality, reposts, runs, valuation
 from askline.schemas import FEATURES
@@ -23,32 +18,16 @@ def listings(small_dir):
 
 @pytest.fixture(scope="module")
 def learned(spark, small_dir):
-    """The queries that fit models, each run from the raw scrape. Boosted fits of equal rows are made only once."""
-    fit, fits = BoostedModel.fit, {}
-
-    def fit_once(train, settings=DEFAULTS.boosting, validation=None):
-        digest = f"bit_xor(xxhash64(source_order, log_price, {', '.join(FEATURES)}))"
-        is_fold = settings.learning_rate == settings.fold_learning_rate
-        longest = replace(settings, max_rounds=settings.max_fold_rounds if is_fold else DEFAULTS.boosting.max_rounds)
-        request = (longest, *(part and part.selectExpr(digest).first()[0] for part in (train, validation)))
-        if fits.setdefault(request, own := Future()) is own:
-            try:
-                own.set_result(fit(train, longest, validation))
-            except Exception as problem:
-                own.set_exception(problem)
-        return fits[request].result().first(settings.max_rounds)
-
+    """The queries that fit models, each run from the raw scrape."""
     fitting = [
         modelling.boosted_price_model, modelling.forest_price_model, modelling.ridge_price_model,
         modelling.compare_models, modelling.grouped_cross_validation, modelling.train_and_evaluate,
         modelling.feature_importance, modelling.explain_listings, modelling.global_contributions,
         valuation.value_properties, valuation.explain_valuations,
-        modelling.describe_saved_models, modelling.model_performance_in_usd,
+        modelling.describe_saved_models, modelling.model_performance_in_usd, modelling.boosted_training_log,
         runs.market_run_with_training, runs.market_run_from_saved_model, runs.published_valuations_in_usd,
     ]
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(BoostedModel, "fit", fit_once)
-        results = together(spark, *(lambda query=query: query(spark, small_dir).toArrow() for query in fitting))
+    results = together(spark, *(lambda query=query: query(spark, small_dir).toArrow() for query in fitting))
     return {query.__name__: result.to_pandas() for query, result in zip(fitting, results)}
 
 
@@ -166,6 +145,25 @@ def test_final_model_beats_the_baseline_on_test_rows(learned, baseline):
     assert (predicted.pricing_status == "Fairly priced").mean() == pytest.approx(0.9, abs=0.06)
 
 
+def test_the_training_log_accounts_for_every_row_and_round(learned, baseline):
+    log, predicted = learned["boosted_training_log"], learned["boosted_price_model"]
+    (best,) = {*log.best_rounds, *predicted.best_rounds}
+    assert log.leaf_value.to_numpy() == pytest.approx(0.055 * log.residual_sum / (log.records + 5))
+    added = log.records * log.leaf_value
+    log = log.assign(added=added, saved=2 * log.leaf_value * log.residual_sum - added * log.leaf_value)
+    sums, errors = (how(log.groupby(["fit", "round_no"])) for how in (lambda rows: rows.sum(), lambda rows: rows.max()))
+    fits = {"search": (["train"], min(best + 60, 380)), "final": (["train", "validation"], max(best, 100))}
+    for fit, (splits, rounds) in fits.items():
+        targets, own = baseline.log_price[baseline.data_split.isin(splits)], sums.loc[fit]
+        assert own.index.tolist() == list(range(1, rounds + 1)) and set(own.records) == {len(targets)}
+        assert own.residual_sum.to_numpy() == pytest.approx(own.added - own.added.cumsum(), abs=1e-6)
+        squares = targets.var(ddof=0) - own.saved.cumsum() / len(targets)
+        assert errors.fit_rmse[fit].to_numpy() == pytest.approx(np.sqrt(squares))
+    assert errors.validation_mae["search"].idxmin() == best and errors.validation_mae["final"].isna().all()
+    held_out_error = root_mean_square(predicted.log_price - predicted.predicted_log_price)
+    assert errors.validation_rmse["search", best] == pytest.approx(held_out_error)
+
+
 def test_boosting_wins_in_both_folds(learned, small_dir):
     errors = learned["grouped_cross_validation"].set_index(["model", "fold"]).sort_index()
     assert (errors.mae_egp["boosted"] < errors.mae_egp["baseline"]).all()
