@@ -8,19 +8,21 @@ The rows have a ``source_order``, their inputs as ``bins`` and a whole-numbered
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from askline.config import ForestSettings
 from askline.models.subtrees import NO_GAIN
 from askline.models.trees import as_matrix
-from askline.operators.frames import aggregate, derive, project
+from askline.operators.frames import aggregate, derive, project, union
 from askline.schemas import FEATURES
-from askline.session import ship_by_value, task_rows
+from askline.session import broadcast_bytes, ship_by_value, task_rows
 from askline.sources.workspace import pin
 
 ship_by_value(__name__)
@@ -32,20 +34,54 @@ _DRAWS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)])
 class Crown(NamedTuple):
     """The ascending ``numbers`` of the nodes that were split, each by a ``feature`` and a ``threshold``.
 
-    Node n has the children 2n and 2n + 1. All roots have equally many bits, so no two trees share a
-    number. There is at most one split for each node that the forest's settings allow.
+    Node n has the children 2n and 2n + 1. All ``roots`` have equally many bits, so no two trees share a
+    number. ``tips`` are the unsplit nodes that a pass is about, ascending, and ``marks`` has a number for each.
     """
 
     trees: int
     tried: int
     seed: int
+    roots: np.ndarray
     numbers: np.ndarray = np.empty(0, np.int64)
-    feature: np.ndarray = np.empty(0, np.int64)
-    threshold: np.ndarray = np.empty(0, np.int64)
-
-    @property
-    def roots(self) -> np.ndarray:
-        return np.arange(self.trees) + (1 << self.trees.bit_length())
+    feature: np.ndarray = np.empty(0, np.uint8)
+    threshold: np.ndarray = np.empty(0, np.uint8)
+    tips: np.ndarray = np.empty(0, np.int64)
+    marks: np.ndarray = np.empty(0, np.int32)
+
+    def with_tips(self, tips: np.ndarray, marks: np.ndarray | int = 0) -> Crown:
+        return self._replace(tips=tips, marks=np.full(len(tips), marks, np.int32))
+
+    def trees_of(self, nodes: np.ndarray) -> np.ndarray:
+        """The tree of each node, counted from 0."""
+        bits = self.trees.bit_length()
+        return (nodes >> np.frexp(nodes)[1] - 1 - bits) - (1 << bits)
+
+    def parts(self, limit: int, further_bytes: Sequence[int] | int = 0) -> Iterator[Crown]:
+        """Crowns of successive trees that take at most ``limit`` bytes, with each tree's ``further_bytes``.
+
+        A part has at least one tree, whose size the forest's depth bounds: 7 MB at depth 18.
+        """
+        of_splits, of_tips = self.trees_of(self.numbers), self.trees_of(self.tips)
+        splits, tips = (np.bincount(owners, minlength=self.trees) for owners in (of_splits, of_tips))
+        ends, first = np.append(0, np.cumsum(10 * splits + 12 * tips + further_bytes)), 0
+        while first < self.trees:
+            stop = max(int(np.searchsorted(ends, ends[first] + limit, "right")) - 1, first + 1)
+            own_splits, own_tips = ((first <= owners) & (owners < stop) for owners in (of_splits, of_tips))
+            yield self._replace(
+                roots=self.roots[first:stop],
+                **{name: getattr(self, name)[own_splits] for name in ("numbers", "feature", "threshold")},
+                **{name: getattr(self, name)[own_tips] for name in ("tips", "marks")},
+            )
+            first = stop
+
+    def ends(self) -> np.ndarray:
+        """All nodes at which rows leave the crown, ascending."""
+        return np.setdiff1d(np.concatenate([self.roots, 2 * self.numbers, 2 * self.numbers + 1]), self.numbers)
+
+    def marks_of(self, nodes: np.ndarray) -> np.ndarray:
+        """Each node's mark, or -1 if it is no tip."""
+        places = np.searchsorted(self.tips, nodes)
+        return np.where(np.append(self.tips, 0)[places] == nodes, np.append(self.marks, -1)[places], -1)
 
     def depth_of(self, node: int) -> int:
         return node.bit_length() - 1 - self.trees.bit_length()
@@ -69,23 +105,33 @@ class Crown(NamedTuple):
         return nodes
 
 
-def grow_crown(rows: DataFrame, records: int, settings: ForestSettings) -> tuple[Crown, dict[int, int]]:
-    """The crown, and the values of those leaves that are too crowded for a task and yet cannot be split."""
-    limit = task_rows(rows.sparkSession)
-    crown = Crown(settings.trees, max(round(settings.feature_share * len(FEATURES)), 1), settings.seed)
-    crowded, leaves = crown.roots if records > limit else (), {}
+def grow_crown(rows: DataFrame, records: int, settings: ForestSettings) -> tuple[Crown, list[DataFrame]]:
+    """The crown, and tables of the leaves that are too crowded for a task: their ``node`` and ``value``."""
+    limit, tried = task_rows(rows.sparkSession), max(round(settings.feature_share * len(FEATURES)), 1)
+    crown = Crown(settings.trees, tried, settings.seed, np.arange(settings.trees) + (1 << settings.trees.bit_length()))
+    crowded, leaves = crown.roots if records > limit else (), []
     while len(crowded):
-        best = pin(_best_cuts(_histograms(rows, crown, crowded), settings.min_leaf_rows))
+        best = by_parts(crown.with_tips(crowded), rows, partial(_best_cuts, min_leaf_rows=settings.min_leaf_rows))
         is_split = f"gain > {NO_GAIN}D AND {crown.depth_of(int(crowded[0])) < settings.max_depth}"
-        leaves |= dict(best.where(f"NOT ({is_split})").select("node", "value").collect())
+        leaves.append(best.where(f"NOT ({is_split})").select("node", "value"))
         splits = best.where(is_split).select("node", "feature", "threshold", "left_rows", "right_rows").toArrow()
         nodes, feature, threshold, *sides = (column.to_numpy() for column in splits.sort_by("node").columns)
-        grown = {"numbers": nodes, "feature": feature, "threshold": threshold}
+        grown = {"numbers": nodes, "feature": feature.astype(np.uint8), "threshold": threshold.astype(np.uint8)}
         crown = crown._replace(**{name: np.append(getattr(crown, name), more) for name, more in grown.items()})
         crowded = (2 * nodes[:, None] + [0, 1])[np.column_stack(sides) > limit]
     return crown, leaves
 
 
+def by_parts(crown: Crown, rows: DataFrame, job: Callable[[DataFrame, Broadcast], DataFrame]) -> DataFrame:
+    """The stored results of a job on the rows and each part of the crown that is small enough to be broadcast."""
+    spark = rows.sparkSession
+    parts = [spark.sparkContext.broadcast(tuple(part)) for part in crown.parts(broadcast_bytes(spark))]
+    results = pin(union(job(rows, part) for part in parts))
+    for part in parts:
+        part.unpersist()
+    return results
+
+
 def bins_of(batch: pa.RecordBatch) -> np.ndarray:
     return as_matrix(batch["bins"]).view(np.uint8)
 
@@ -98,16 +144,17 @@ def _scramble(values: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
     return mixed ^ mixed >> 31
 
 
-def _histograms(rows: DataFrame, crown: Crown, crowded: np.ndarray) -> DataFrame:
-    """The ``records``, their ``mass`` of draws and their target ``total``, by crowded node, tried feature and bin."""
+def _histograms(rows: DataFrame, part: Broadcast) -> DataFrame:
+    """The ``records``, their ``mass`` of draws and their target ``total``, by tip, tried feature and bin."""
     keys, sums = ["node", "feature", "bin"], ["records", "mass", "total"]
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        crown = Crown(*part.value)
         for batch in batches:
             bins, ids, target = bins_of(batch), batch["source_order"].to_numpy(), batch["target"].to_numpy()
             for root in crown.roots:
                 nodes, draws = crown.branches(root, bins), crown.draws(root, ids)
-                counted = (crowded.take(np.searchsorted(crowded, nodes), mode="clip") == nodes) & (draws > 0)
+                counted = (crown.marks_of(nodes) >= 0) & (draws > 0)
                 row, feature = np.nonzero(crown.features_tried(nodes) & counted[:, None])
                 cells = (nodes[row], feature, bins[row, feature], np.ones_like(row), draws[row], (draws * target)[row])
                 table = pa.table([column.astype(np.int64) for column in cells], keys + sums)
@@ -118,11 +165,11 @@ def _histograms(rows: DataFrame, crown: Crown, crowded: np.ndarray) -> DataFrame
     return aggregate(cells, keys, **{name: f"sum({name})" for name in sums})
 
 
-def _best_cuts(cells: DataFrame, min_leaf_rows: int) -> DataFrame:
-    """Each node's mean ``value`` and the cut with the highest ``gain``. A window here holds one feature's bins."""
+def _best_cuts(rows: DataFrame, part: Broadcast, min_leaf_rows: int) -> DataFrame:
+    """Each tip's mean ``value`` and the cut with the highest ``gain``. A window here holds one feature's bins."""
     feature = "PARTITION BY node, feature"
     cuts = project(
-        cells,
+        _histograms(rows, part),
         "node",
         "feature",
         threshold=f"(bin + lead(bin) OVER ({feature} ORDER BY bin)) DIV 2",

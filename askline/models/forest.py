@@ -1,162 +1,135 @@
 """The random forest benchmark.
 
 Deep trees are mostly tiny nodes, for which a pass over the cluster is a waste. So only the crown
-is grown by such passes. The rows are then shuffled to the branch they fall in, and each branch is
+is grown by such passes. The rows are then shuffled to the branches they fall in, and each branch is
 finished inside one task, as in PLANET (Panda et al., 2009). The finished branches stay a table,
-however large the forest. Every input is binned once, at its exact quantiles, and travels as a byte.
+however large the forest. To predict, the trees go to the rows, in broadcasts of a measured size.
+Every input is binned once, at its exact quantiles, and travels as a byte.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askline.config import DEFAULTS, ForestSettings
 from askline.functions.sql import array, number
-from askline.models.crown import Crown, bins_of, grow_crown
+from askline.models.binning import BINS, Edges, bin_numbers, quantile_edges
+from askline.models.crown import Crown, grow_crown
 from askline.models.encoding import Preprocessor
-from askline.models.subtrees import BINS, Subtree, grow
+from askline.models.groves import grow_groves, plan_groves
+from askline.models.subtrees import Subtree
 from askline.models.trees import as_matrix
-from askline.operators.frames import aggregate, derive, local_table, only_row, project, union
-from askline.operators.lookup import Lookup
-from askline.operators.ranking import Tally, running_totals
-from askline.schemas import CATEGORICAL_FEATURES, FEATURES
-from askline.session import ship_by_value, shuffle_width, task_rows, together
+from askline.operators.frames import aggregate, derive, only_row, project, union
+from askline.schemas import CATEGORICAL_FEATURES
+from askline.session import broadcast_bytes, ship_by_value, together
 from askline.sources.workspace import pin
 
 ship_by_value(__name__)
 
 # Targets are whole multiples of 1 / _UNIT above the lowest log price.
 _UNIT = 2**20
-_VISIT = np.dtype([("source_order", "<i8"), ("target", "<i4"), ("draws", "u1"), ("bins", "u1", len(FEATURES))])
-_SUBTREE_SCHEMA = ", ".join(["branch bigint", *(f"{name} array<int>" for name in Subtree._fields)])
+_PACKED = Subtree(feature=np.uint8, threshold=np.int16, child=np.int32, value=np.int32)
+_NODE_BYTES = sum(np.dtype(kind).itemsize for kind in _PACKED)
+_TIP_BYTES = 12
 
 
 @dataclass(frozen=True)
 class ForestModel:
-    """Averages its trees. Without a ``crown`` there were no training rows, and it predicts null.
-
-    ``edges`` holds, for each input, the upper ends of all its bins but the last.
-    """
+    """Averages its trees. Without a ``crown`` there were no training rows, and it predicts null."""
 
     preprocessor: Preprocessor
     target_range: tuple[float | None, float | None]
-    edges: tuple[list[float], ...] = ()
+    edges: Edges = ()
     crown: Crown | None = None
     subtrees: DataFrame | None = None
 
     @classmethod
     def fit(cls, train: DataFrame, settings: ForestSettings = DEFAULTS.forest) -> ForestModel:
         """The same rows and settings give the same forest, however they are partitioned or limited."""
-        spark = train.sparkSession
         preprocessor, (records, lowest, highest) = together(
-            spark,
+            train.sparkSession,
             lambda: Preprocessor.fit(train),
             lambda: only_row(aggregate(train, n="count(*)", low="min(log_price)", high="max(log_price)")),
         )
         if not records:
             return cls(preprocessor, (lowest, highest))
-        inputs = pin(_inputs(train, preprocessor, target=f"rint((log_price - {number(lowest)}) * {_UNIT})"))
-        edges = _quantile_edges(inputs)
+        target = f"BIGINT(rint((log_price - {number(lowest)}) * {_UNIT}))"
+        inputs = pin(project(_with_inputs(train, preprocessor), "source_order", "inputs", target=target))
+        (edges,) = quantile_edges(inputs).values()
         rows = pin(_binned(inputs, edges))
-        crown, leaves = grow_crown(rows, records, settings)
-        ready = local_table(spark, ((node, [0], [BINS], [0], [mean]) for node, mean in leaves.items()), _SUBTREE_SCHEMA)
-        grown = _finish(_visits(rows, crown, bootstrap=True, skipped=leaves), crown, settings)
-        return cls(preprocessor, (lowest, highest), edges, crown, pin(union([ready, grown])))
+
+        crown, crowded_leaves = grow_crown(rows, records, settings)
+        branches = crown.ends()
+        for leaves in crowded_leaves:
+            branches = np.setdiff1d(branches, leaves.toArrow()["node"].to_numpy())
+        one_leaf = {"feature": "array(0)", "threshold": f"array({BINS})", "child": "array(0)"}
+        ready = (project(leaves, branch="node", **one_leaf, value="array(INT(value))") for leaves in crowded_leaves)
+        grown = grow_groves(rows, plan_groves(rows, crown, branches), settings)
+        return cls(preprocessor, (lowest, highest), edges, crown, union([grown, *ready]))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_log_price`` to rows that have a unique ``source_order``."""
+        """Add ``predicted_log_price`` to rows that have a unique ``source_order``.
+
+        A forest within ``spark.askline.broadcastBytes`` votes in one scan. A larger one votes part by
+        part, each adding to a stored tally that has one narrow row per listing.
+        """
         if self.crown is None:
             return derive(rows, predicted_log_price=number(None))
-        visits = pin(_visits(_binned(_inputs(rows, self.preprocessor, target="0"), self.edges), self.crown))
-        # A branch with many visitors is served by several tasks, each with its own copy of the subtree.
-        parts = f"ceil(sum(length(visitors)) / {_VISIT.itemsize * task_rows(rows.sparkSession)})"
-        demand = Lookup.of(aggregate(visits, ["branch"], parts=parts))
-        asked = derive(demand.join(visits, ["branch"], "inner"), part="pmod(xxhash64(visitors), parts)")
-        grown = derive(demand.join(self.subtrees, ["branch"], "inner"), part="explode(sequence(0L, parts - 1))")
-        meetings = _by_branch(asked.drop("parts"), "part").cogroup(_by_branch(grown.drop("parts"), "part"))
-        votes = meetings.applyInArrow(_vote, "source_order bigint, vote int")
-        means = aggregate(votes, ["source_order"], _mean_vote="avg(vote)")
+        bits = self.crown.trees.bit_length()
+        subtrees = derive(self.subtrees, tree=f"INT(shiftright(branch, length(bin(branch)) - {bits + 1}) - {1 << bits})")
+        sizes = dict(aggregate(subtrees, ["tree"], size=f"sum({_NODE_BYTES}L * size(child) + {_TIP_BYTES})").collect())
+        limit = broadcast_bytes(rows.sparkSession)
+        *earlier, last = self.crown.parts(limit, [sizes.get(tree, 0) for tree in range(self.crown.trees)])
+
+        voters = derive(_binned(_with_inputs(rows, self.preprocessor), self.edges), _votes="0L")
+        if earlier:
+            tally = voters.select("source_order", "bins", "_votes")
+            for part in earlier:
+                tally = pin(_with_votes(tally, part, subtrees))
+            voters = rows.join(tally, "source_order")
         lowest, highest = map(number, self.target_range)
-        within_range = f"least({lowest} + _mean_vote / {_UNIT}, {highest})"
-        return project(rows.join(means, "source_order", "left"), *rows.columns, predicted_log_price=within_range)
+        within_range = f"least({lowest} + try_divide(_votes, {len(sizes)}) / {_UNIT}, {highest})"
+        return project(_with_votes(voters, last, subtrees), *rows.columns, predicted_log_price=within_range)
 
 
-def _inputs(rows: DataFrame, preprocessor: Preprocessor, target: str) -> DataFrame:
+def _with_inputs(rows: DataFrame, preprocessor: Preprocessor) -> DataFrame:
     ordinals = (f"coalesce({name}_code, -1)" for name in CATEGORICAL_FEATURES)
     inputs = array(f"float({value})" for value in (*preprocessor.scaler.scaled().values(), *ordinals))
-    coded = preprocessor.codes.with_codes(rows, "ordinal_index")
-    return project(coded, "source_order", inputs=inputs, target=f"BIGINT({target})")
-
-
-def _quantile_edges(rows: DataFrame) -> tuple[list[float], ...]:
-    """A value's bin is the quantile in which its middle rank among all rows lies."""
-    values = aggregate(rows.selectExpr("posexplode(inputs) AS (feature, value)"), ["feature", "value"], n="count(*)")
-    ranked = running_totals(values, "value", ["feature"], rank=Tally("n"))
-    binned = derive(ranked, bin=f"(2 * rank_upto - rank_tied) * {BINS // 2} DIV rank_total")
-    ends = aggregate(aggregate(binned, ["feature", "bin"], last="max(value)"), ["feature"], ends="collect_list(last)")
-    return tuple(sorted(own)[:-1] for _, own in sorted(ends.collect()))
+    return project(preprocessor.codes.with_codes(rows, "ordinal_index"), *rows.columns, inputs=inputs)
 
 
-def _binned(rows: DataFrame, edges: tuple[list[float], ...]) -> DataFrame:
+def _binned(rows: DataFrame, edges: Edges) -> DataFrame:
     @F.arrow_udf("array<tinyint>")
     def bins(inputs: pa.Array) -> pa.Array:
-        numbers = np.column_stack(list(map(np.searchsorted, edges, as_matrix(inputs).T)))
-        return pa.ListArray.from_arrays(np.arange(0, numbers.size + 1, len(edges)), numbers.astype(np.int8).ravel())
+        numbers = bin_numbers(as_matrix(inputs), edges).view(np.int8)
+        return pa.ListArray.from_arrays(np.arange(0, numbers.size + 1, len(edges)), numbers.ravel())
 
     return rows.withColumn("bins", bins("inputs")).drop("inputs")
 
 
-def _visits(rows: DataFrame, crown: Crown, bootstrap: bool = False, skipped: Collection[int] = ()) -> DataFrame:
-    """For each batch of rows and each ``branch`` that it reaches, the ``visitors`` as one array of ``_VISIT``."""
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            visitors = np.empty(len(batch), _VISIT)
-            visitors["source_order"], visitors["target"] = batch["source_order"], batch["target"]
-            visitors["bins"] = bins_of(batch)
-            for root in crown.roots:
-                visitors["draws"] = crown.draws(root, visitors["source_order"]) if bootstrap else 1
-                drawn = visitors.compress(visitors["draws"])
-                branches = crown.branches(root, drawn["bins"])
-                reached, counts = np.unique(branches, return_counts=True)
-                groups = zip(reached.tolist(), np.split(drawn.take(np.argsort(branches)), np.cumsum(counts)))
-                if packed := {branch: group.tobytes() for branch, group in groups if branch not in skipped}:
-                    yield pa.record_batch({"branch": list(packed), "visitors": list(packed.values())})
-
-    return rows.mapInArrow(route, "branch bigint, visitors binary")
-
-
-def _unpacked(visits: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(visits["visitors"].to_pylist()), _VISIT)
-
-
-def _finish(visits: DataFrame, crown: Crown, settings: ForestSettings) -> DataFrame:
-    """Grow each branch down to the forest's depth."""
-    max_depth, min_leaf_rows = settings.max_depth, settings.min_leaf_rows
-
-    def grow_branch(own: pa.Table) -> pa.Table:
-        rows, branch = _unpacked(own), own["branch"][0].as_py()
-        examples = (rows["bins"], rows["target"], rows["draws"].astype(np.int64))
-        subtree = grow(*examples, branch, max_depth - crown.depth_of(branch), min_leaf_rows, crown.features_tried)
-        nodes = {name: pa.array([part.astype(np.int32)]) for name, part in subtree._asdict().items()}
-        return pa.table({"branch": [branch], **nodes})
-
-    return _by_branch(visits).applyInArrow(grow_branch, _SUBTREE_SCHEMA)
-
-
-def _by_branch(frame: DataFrame, *further: str) -> GroupedData:
-    """Groups that are spread over all tasks, since their work is far heavier than their bytes."""
-    return frame.repartition(shuffle_width(frame.sparkSession), "branch", *further).groupBy("branch", *further)
-
-
-def _vote(visits: pa.Table, subtrees: pa.Table) -> pa.Table:
-    if not (len(visits) and len(subtrees)):
-        return pa.table({"source_order": pa.array([], pa.int64()), "vote": pa.array([], pa.int32())})
-    rows, subtree = _unpacked(visits), Subtree(*(subtrees[name][0].values.to_numpy() for name in Subtree._fields))
-    return pa.table({"source_order": rows["source_order"].copy(), "vote": subtree.predict(rows["bins"])})
+def _with_votes(rows: DataFrame, part: Crown, subtrees: DataFrame) -> DataFrame:
+    """Add the votes of a part's trees to ``_votes``. Its subtrees are laid end to end, and tips mark their starts."""
+    first, last = part.trees_of(part.roots[[0, -1]])
+    table = subtrees.where(f"tree BETWEEN {first} AND {last}").toArrow().sort_by("branch")
+    sizes = pc.list_value_length(table["child"]).to_numpy()
+    starts = np.cumsum(sizes, dtype=np.int32) - sizes
+    nodes = Subtree(*(pc.list_flatten(table[name]).to_numpy().astype(kind) for name, kind in _PACKED._asdict().items()))
+    linked = nodes._replace(child=nodes.child + np.repeat(starts, sizes))
+    # A tree whose bootstrap drew no row has no subtree and no vote.
+    voting = part._replace(roots=part.roots[np.unique(table["tree"]) - first])
+    marked = voting.with_tips(table["branch"].to_numpy(), starts)
+    shared = rows.sparkSession.sparkContext.broadcast((tuple(marked), tuple(linked)))
+
+    @F.arrow_udf("bigint")
+    def votes(bins: pa.Array) -> pa.Array:
+        crown, below, inputs = Crown(*shared.value[0]), Subtree(*shared.value[1]), as_matrix(bins).view(np.uint8)
+        each = (below.predict(inputs, crown.marks_of(crown.branches(root, inputs))) for root in crown.roots)
+        return pa.array(sum(each, np.zeros(len(inputs), np.int64)))
+
+    return rows.withColumn("_votes", F.col("_votes") + votes("bins"))

@@ -11,11 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 
+from askline.models.binning import BINS
 from askline.session import ship_by_value
 
 ship_by_value(__name__)
 
-BINS = 256
 # A smaller gain is rounding noise.
 NO_GAIN = 1e-3
 _CACHED_VALUES = 8_000
@@ -29,8 +29,8 @@ class Subtree(NamedTuple):
     child: np.ndarray
     value: np.ndarray
 
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        rows, node = np.arange(len(inputs)), np.zeros(len(inputs), dtype=np.int32)
+    def predict(self, inputs: np.ndarray, start: np.ndarray | int = 0) -> np.ndarray:
+        rows, node = np.arange(len(inputs)), np.full(len(inputs), start)
         while (self.child[node] != node).any():
             node = self.child[node] + (inputs[rows, self.feature[node]] > self.threshold[node])
         return self.value[node]

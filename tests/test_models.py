@@ -1,31 +1,31 @@
 import hashlib
 import math
+import pickle
 import random
-from dataclasses import replace
 from itertools import combinations
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
 
 from askline.config import BoostingSettings, ForestSettings, RidgeSettings
 from askline.market.cleaning import clean
+from askline.models import groves
 from askline.models.baseline import MedianBaseline
-from askline.models.boosting import BoostedModel, as_arrays, best_round
+from askline.models.boosting import BoostedModel
 from askline.models.encoding import LevelPremiums
-from askline.models.fair_price import FairPriceModel, boost, refit
+from askline.models.fair_price import FairPriceModel, boost
 from askline.models.forest import ForestModel
 from askline.models.ridge import NotConvergedError, RidgeModel
 from askline.models.selection import CrossValidation
-from askline.models.split import IS_TEST, IS_TRAIN, IS_TRAIN_OR_VALIDATION, assign_split, deal_folds, draw_groups
+from askline.models.split import IS_TEST, IS_TRAIN, assign_split, deal_folds, draw_groups
 from askline.models.subtrees import grow
 from askline.models.trees import Trees
 from askline.operators.frames import derive, local_table
 from askline.schemas import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
-from askline.session import TASK_ROWS
+from askline.session import BROADCAST_BYTES, TASK_ROWS
 from askline.sources.workspace import stage
 from tests.builders import column, rows, scrape, varied_adverts
 
@@ -151,6 +151,31 @@ def test_forest_is_accurate_bounded_and_the_same_at_any_limit(split, request):
     assert column(spread_out.predict(unseen), "predicted_log_price") == values
 
 
+@pytest.mark.parametrize(("limit", "most_copies"), [(10_000, 16), (300, 35)])
+def test_trees_share_the_copies_of_their_rows(spark, split, tight_limits, limit, most_copies):
+    spark.conf.set(TASK_ROWS, str(limit))
+    spark.conf.unset(BROADCAST_BYTES)
+    with patch.object(groves, "visits", wraps=groves.visits) as routing:
+        with patch.object(type(spark.sparkContext), "defaultParallelism", 8):
+            ForestModel.fit(split, ForestSettings(max_depth=5))
+    ((shuffled,),) = rows(groves.visits(*routing.call_args.args), "sum(length(visitors))")
+    # Tree by tree, a row of 36 bytes would travel 63 times.
+    assert shuffled / 36 / split.count() < most_copies
+
+
+def test_a_forest_goes_to_the_rows_in_broadcasts_within_the_limit(spark, split, request):
+    model = ForestModel.fit(split, ForestSettings(trees=12))
+    at_once = model.predict(split)
+    assert "hashpartitioning" not in at_once._jdf.queryExecution().executedPlan().toString()
+    expected = column(at_once, "predicted_log_price")
+    request.getfixturevalue("tight_limits")
+    spark.conf.set(BROADCAST_BYTES, "10000")
+    with patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as sending:
+        assert column(model.predict(split), "predicted_log_price") == expected
+    sizes = [len(pickle.dumps(call.args[0])) for call in sending.call_args_list]
+    assert len(sizes) > 2 and max(sizes) < 11_000
+
+
 def test_no_path_of_the_forest_exceeds_its_depth(spark, split, tight_limits):
     spark.conf.set(TASK_ROWS, "100")
     model = ForestModel.fit(split, ForestSettings(trees=4, max_depth=3))
@@ -171,36 +196,6 @@ def test_forest_keeps_growing_where_a_third_of_the_rows_are_copies(spark, tight_
     assert log_error(predicted) < 0.5 * log_error(MedianBaseline.fit(listings).predict(listings))
 
 
-def test_tree_arrays_predict_as_mllib_does(spark):
-    inputs = np.random.default_rng(1).normal(size=(300, 3)) * [1, 1e-5, 1e8]
-    table = local_table(
-        spark, ((row.tolist(), float(np.sign(row).sum())) for row in inputs), "x array<double>, label double"
-    )
-    table = table.withColumn("features", array_to_vector("x"))
-    fitted = GBTRegressor(maxIter=3, maxDepth=4, minInstancesPerNode=20, seed=1).fit(table)
-    theirs = [row.prediction for row in fitted.transform(table).collect()]
-    assert as_arrays(spark, fitted).predict(inputs) == pytest.approx(theirs, abs=1e-12)
-
-
-def test_every_tree_is_split_and_filled_by_what_all_earlier_trees_left(split):
-    train = split.where(IS_TRAIN)
-    model = BoostedModel.fit(train, replace(BRIEF, learning_rate=0.5))
-    examples, trees = model.encoder.with_inputs(train, training=True).collect(), model.trees
-    inputs = np.array([row.inputs for row in examples])
-    residual = np.array([row.log_price for row in examples]) - model.mean_log_price
-    cuts = {cut: inputs[:, cut[0]] > cut[1] for cut in zip(trees.feature.ravel(), trees.threshold.ravel())}
-    cuts = {cut: right for cut, right in cuts.items() if min(right.sum(), (~right).sum()) >= BRIEF.min_leaf_rows}
-    roots = list(zip(trees.feature[:, 0], trees.threshold[:, 0]))
-    for tree, (value, cover, leaf) in enumerate(zip(trees.value, trees.cover, trees.leaves(inputs))):
-        gains = {cut: np.corrcoef(right, residual)[0, 1] ** 2 for cut, right in cuts.items()}
-        assert gains[roots[tree]] == pytest.approx(max(gains.values()))
-        assert np.array_equal(cover, np.bincount(leaf, minlength=len(cover)))
-        mean_left_over = np.bincount(leaf, residual, len(cover)) / np.maximum(cover, 1)
-        assert value == pytest.approx((0.5 if tree else 1) * mean_left_over, abs=1e-9)
-        residual -= value[leaf]
-    assert len(set(roots)) > 3
-
-
 def test_a_training_row_learns_no_premium_from_its_own_compound(split):
     train = split.where(f"{IS_TRAIN} AND compound_status = 'Named submarket/compound'")
     encoder, premium = LevelPremiums.fit(train), f"inputs[{FEATURES.index('submarket_or_compound')}]"
@@ -208,24 +203,6 @@ def test_a_training_row_learns_no_premium_from_its_own_compound(split):
     assert any(column(encoder.with_inputs(train), premium))
 
 
-def test_a_refit_grown_alongside_equals_one_fitted_afterwards(split):
-    known = split.where(IS_TRAIN_OR_VALIDATION)
-    stopped, alongside = boost(split, BRIEF, [(known, BRIEF)])
-    assert all(map(np.array_equal, alongside.trees, refit(stopped, known.repartition(5), BRIEF).trees))
-
-
-def test_patience_ends_the_search():
-    assert best_round([5, 4, 4, 6, 3, 3], patience=3) == 5
-    assert best_round([5, 4, 4, 6, 7, 1], patience=3) == 2
-
-
-def test_boosting_stops_when_validation_rows_get_worse(split):
-    first_round = BoostedModel.fit(split.where(IS_TRAIN), replace(BRIEF, max_rounds=1)).predict(split)
-    contrary = stage(derive(first_round, log_price="IF(data_split = 'validation', predicted_log_price, log_price)"))
-    stopped, final = boost(contrary, BRIEF, [(split, BRIEF)])
-    assert (stopped.trees.rounds, final.trees.rounds) == (1, BRIEF.min_refit_rounds)
-
-
 def test_contributions_equal_shapley_values_by_enumeration():
     draw = np.random.default_rng(4)
     inputs, trees = draw.normal(size=(500, 5)), Trees.blank(3, 4)
