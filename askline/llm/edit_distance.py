@@ -6,6 +6,11 @@ from collections.abc import Sequence
 from os.path import commonprefix
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+_WORD_BITS = 64
+_CELLS_AT_ONCE = 1 << 21
+_COLUMNS_AT_ONCE = 128
 
 
 def banded_distance(left: str, right: str, limit: int) -> int:
@@ -38,33 +43,95 @@ def banded_distance(left: str, right: str, limit: int) -> int:
     return distance
 
 
-def banded_distances(lefts: Sequence[str], rights: Sequence[str], limit: int) -> np.ndarray:
-    """``banded_distance`` of many pairs at once, which pays where strings are long and bands are wide.
+def banded_distances(lefts: Sequence[str], rights: Sequence[str], limits: np.ndarray | int) -> np.ndarray:
+    """``banded_distance`` of many pairs, each with its own limit.
+
+    Where the band would exceed a machine word, a pair first loses its common ends and is tried in
+    narrower bands. Its cost then follows its true distance rather than its limit.
+    """
+    limits = np.broadcast_to(limits, len(lefts))
+    pairs = [_middles(*pair) if limit >= _WORD_BITS else pair for *pair, limit in zip(lefts, rights, limits.tolist())]
+    sizes = np.array([(len(left), len(right)) for left, right in pairs], np.int64).reshape(-1, 2)
+    distances, bands = limits + 1, np.abs(sizes[:, 0] - sizes[:, 1]) + 2 * _WORD_BITS - 1
+    pending = np.flatnonzero(np.abs(sizes[:, 0] - sizes[:, 1]) <= limits)
+    while len(pending):
+        bands, longer = np.minimum(bands, limits), sizes.max(axis=1)
+        queue = pending[np.argsort(longer[pending])]
+        while len(queue):
+            # Pairs of similar length are aligned together.
+            columns = int(longer[queue[0]]) * 3 // 2 + 32
+            count = min(np.searchsorted(longer[queue], columns), _CELLS_AT_ONCE // columns + 1)
+            some, queue = queue[:count], queue[count:]
+            distances[some] = _aligned([pairs[number] for number in some], sizes[some], bands[some])
+        pending, bands = pending[(distances > bands)[pending] & (bands < limits)[pending]], 4 * bands
+    return distances
+
+
+def _aligned(pairs: Sequence[Sequence[str]], sizes: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Myers' algorithm on all pairs at once, each in the ``limit`` + 1 diagonals that a cheap enough path can use.
 
-    The bands lie side by side in one integer, with spare bits between them to catch the carries. Shorter
-    pairs are padded with a common ending, which costs no edits.
+    A narrow band is one integer of an array. Wide bands lie side by side in one long integer, with
+    spare bits between them to catch the carries. Shorter pairs get a common ending, which costs no edits.
     """
-    pairs, columns, width = len(lefts), max(map(len, rights)), 2 * limit + 1
-    lane = width // 8 + 1
-    rows = np.full((pairs, max(columns, *map(len, lefts)) + 8 * lane), -1, np.int32)
-    characters = np.full((columns, pairs, 1), -1, np.int32)
-    rows[:, :limit] = -2
-    for pair, (left, right) in enumerate(zip(lefts, rights)):
-        rows[pair, limit : limit + len(left)], characters[: len(right), pair, 0] = code_points(left), code_points(right)
-    gaps = np.array([len(left) - len(right) for left, right in zip(lefts, rights)])
-    last_byte, last_bit = np.divmod(8 * lane * np.arange(pairs) + limit + gaps.clip(-limit, limit), 8)
-    band, falls = (int.from_bytes((2**bits - 1).to_bytes(lane, "little") * pairs, "little") for bits in (width, limit))
+    gaps, width, columns = sizes[:, 0] - sizes[:, 1], int(limits.max()) + 1, int(sizes[:, 1].max())
+    leads, is_narrow = (limits - gaps) // 2, width <= _WORD_BITS
+    lane = np.min_scalar_type(2**width - 1).itemsize if is_narrow else width // 8 + 1
+
+    def vectors(lanes: np.ndarray) -> np.ndarray | int:
+        return lanes.view(f"<u{lane}") if is_narrow else int.from_bytes(lanes.tobytes(), "little")
+
+    def lowest_bits(counts: np.ndarray) -> np.ndarray:
+        return np.packbits(np.arange(8 * lane) < counts[:, None], axis=1, bitorder="little")
+
+    rows = _padded(["\0" * lead + left for (left, _), lead in zip(pairs, leads.tolist())], columns + 8 * lane)
+    characters = _padded([right for _, right in pairs], columns)
+    band, falls = vectors(lowest_bits(np.full(len(pairs), width))), vectors(lowest_bits(leads))
+    last_diagonal = vectors(lowest_bits(leads + gaps + 1) ^ lowest_bits(leads + gaps))
     rises, distances = band ^ falls, np.abs(gaps)
-    for column in range(columns):
-        equal = np.packbits(rows[:, column : column + 8 * lane] == characters[column], bitorder="little")
-        matches = int.from_bytes(equal.tobytes(), "little")
-        unchanged = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
-        distances += ~np.frombuffer(unchanged.to_bytes(lane * pairs, "little"), np.uint8)[last_byte] >> last_bit & 1
-        if column % width == 0 and distances.min() > limit:
+    for first in range(0, columns, _COLUMNS_AT_ONCE):
+        unchanged_there = []
+        for lanes in _matches(rows[:, first:], characters[:, first : first + _COLUMNS_AT_ONCE], lane, width):
+            matches = vectors(lanes)
+            unchanged = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
+            gains, losses, above = falls | band ^ (unchanged | rises), unchanged & rises, unchanged >> 1 & band
+            rises, falls = losses | band ^ (above | gains), above & gains
+            unchanged_there.append(unchanged & last_diagonal)
+        if not is_narrow:
+            joined = b"".join(bits.to_bytes(lane * len(pairs), "little") for bits in unchanged_there)
+            unchanged_there = np.frombuffer(joined, np.uint8).reshape(-1, len(pairs), lane)
+        distances += len(unchanged_there) - np.count_nonzero(unchanged_there, axis=(0, 2))
+        if (distances > limits).all():
             break
-        gains, losses, above = falls | band ^ (unchanged | rises), unchanged & rises, unchanged >> 1 & band
-        rises, falls = losses | band ^ (above | gains), above & gains
-    return np.minimum(distances, limit + 1)
+    return np.minimum(distances, limits + 1)
+
+
+def _matches(rows: np.ndarray, characters: np.ndarray, lane: int, width: int) -> np.ndarray:
+    """By column and pair, ``lane`` bytes whose bit i says whether the column's character is that of row column + i."""
+    columns = characters.shape[1]
+    if width > _WORD_BITS:
+        equal = sliding_window_view(rows, 8 * lane, axis=1)[:, :columns] == characters[:, :, None]
+        return np.packbits(equal, axis=2, bitorder="little").swapaxes(0, 1)
+    rows, characters = np.ascontiguousarray(rows[:, : columns + width].T), np.ascontiguousarray(characters.T)
+    planes = np.zeros((lane, *characters.shape), np.uint8)
+    for bit in reversed(range(width)):
+        plane = planes[bit // 8]
+        plane += plane
+        plane += (rows[bit : bit + columns] == characters).view(np.uint8)
+    return np.stack(planes, axis=2)
+
+
+def _padded(strings: Sequence[str], width: int) -> np.ndarray:
+    """A matrix of code points, in the smallest type that holds them."""
+    codes = code_points("".join(string.ljust(width, "\0") for string in strings)).reshape(len(strings), width)
+    return codes.astype(np.min_scalar_type(codes.max(initial=0)))
+
+
+def _middles(left: str, right: str) -> tuple[str, str]:
+    """Two strings without what they begin and end with alike."""
+    shorter, (first, second) = min(len(left), len(right)), map(code_points, (left, right))
+    head = int(np.append(first[:shorter] != second[:shorter], True).argmax())
+    tail = int(np.append(first[::-1][: shorter - head] != second[::-1][: shorter - head], True).argmax())
+    return left[head : len(left) - tail], right[head : len(right) - tail]
 
 
 def code_points(text: str) -> np.ndarray:

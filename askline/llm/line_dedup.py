@@ -1,8 +1,8 @@
 """Removing the lines that repeat, exactly or nearly, an earlier line anywhere in the corpus.
 
-Exact repeats fall to a digest before anything else is done, so a frequent line is indexed once.
-The distinct lines then meet in a segment index, as hashes only: one index for the short lines, whose
-edit budget is fixed, and one for the long lines. Edit distances are computed just for lines that met.
+Exact repeats go before anything else is done, so a frequent line is indexed once.
+The distinct lines then meet in a segment index: one for the short lines, whose edit budget is
+fixed, and one for the long lines. Edit distances are computed just for lines that met.
 """
 
 from __future__ import annotations
@@ -57,7 +57,9 @@ def dedup_lines(documents: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     (``of_doc_id``, ``of_line_no``) and the ``edits`` between them; line numbers start at 0.
 
     Blank lines always stay and are not counted, and a null text stays null. Rows that are equal in
-    id and text are one document, and each gets its result. An empty table gives an empty result.
+    id and text are one document, and each gets its result; different texts under one id go by their
+    hash. Lines of any length are compared whole, at a cost of length times distance.
+    An empty table gives an empty result.
     """
     return project(
         _cleaned(documents.select("doc_id", "text"), rule),
@@ -97,43 +99,31 @@ def _cleaned(documents: DataFrame, rule: LineRule) -> DataFrame:
 def _verdicts(documents: DataFrame, rule: LineRule) -> DataFrame:
     """``kept`` and ``near_copies`` of every document in which some line occurs for the first time."""
     index = SegmentIndex(rule.max_edits, rule.bucket_rows)
-    near_long = f"size >= {max(rule.long_chars - rule.max_edits - 1, rule.min_fuzzy_chars)}"
-    with stored(_first_occurrences(documents, index, rule)) as lines:
-        meetings = index.meetings(lines.select("id", "buckets"))
-        compared = union([lines.where(near_long), lines.where(f"NOT {near_long}").join(meetings, "id", "semi")])
-        with stored(_with_text(documents, compared)) as strings:
-            short_matches = index.earlier_matches(meetings, strings.where(f"size < {rule.long_chars}"))
-            long_matches = RelativeIndex(rule.edit_percent).earlier_matches(strings.where(near_long))
-            originals = project(strings, "rank", match_id="id", of_doc_id="doc_id", of_line_no="rank.line_no")
+    with stored(_first_occurrences(documents)) as lines:
+        short = lines.where(f"size >= {rule.min_fuzzy_chars} AND size < {rule.long_chars}")
+        long = lines.where(f"size >= {max(rule.long_chars - rule.max_edits - 1, rule.min_fuzzy_chars)}")
+        long_matches = RelativeIndex(rule.edit_percent, rule.bucket_rows).earlier_matches(long)
+        with stored(derive(short, buckets=index.buckets("string", "size"))) as indexed:
+            short_matches = index.earlier_matches(index.meetings(indexed.select("id", "buckets")), indexed)
+            originals = project(lines, "rank", match_id="id", of_doc_id="doc_id", of_line_no="rank.line_no")
             found = union([short_matches, long_matches]).join(originals, "match_id")
-            earliest = aggregate(found, ["id"], best="min(struct(rank, match_id, of_doc_id, of_line_no, edits))")
-            matches = earliest.select("id", "best.*")
-            evidence = "struct(line_no, of_doc_id, of_line_no, edits)"
+            earliest = aggregate(found, ["id"], best="min(struct(rank, of_doc_id, of_line_no, edits))")
+            evidence = "struct(line_no, best.of_doc_id, best.of_line_no, best.edits)"
             return store(
                 aggregate(
-                    lines.join(matches, "id", "left"),
+                    lines.select("id", "rank.*").join(earliest, "id", "left").repartition(*IDENTITY),
                     IDENTITY,
-                    kept="collect_list(IF(match_id IS NULL, line_no, NULL))",
-                    near_copies=f"sort_array(collect_list(IF(match_id IS NULL, NULL, {evidence})))",
+                    kept="collect_list(IF(best IS NULL, line_no, NULL))",
+                    near_copies=f"sort_array(collect_list(IF(best IS NULL, NULL, {evidence})))",
                 )
             )
 
 
-def _first_occurrences(documents: DataFrame, index: SegmentIndex, rule: LineRule) -> DataFrame:
-    """The first place of each distinct line, with ``id``, ``size`` and ``buckets``. Tasks drop their own repeats."""
-    texts = identified(documents, lines=f"transform({_split('text')}, line -> {_trimmed('line')})")
-    lines = texts.selectExpr(*IDENTITY, "posexplode_outer(lines) AS (line_no, line)").where("line <> ''")
-    buckets = f"IF(size >= {rule.min_fuzzy_chars} AND size < {rule.long_chars}, {index.buckets('line', 'size')}, NULL)"
-    hashed = project(derive(lines, size="length(line)"), *_PLACE, "size", digest="unhex(sha1(line))", buckets=buckets)
-    firsts = first_in_groups(hashed, _PLACE, 1, ["digest"])
-    return project(firsts, *_PLACE, "size", "buckets", id="monotonically_increasing_id()")
-
-
-def _with_text(documents: DataFrame, lines: DataFrame) -> DataFrame:
-    """``id``, ``doc_id``, ``rank``, ``string`` and ``size`` of some of the first occurrences."""
-    wanted = aggregate(lines, IDENTITY, wanted="collect_list(struct(id, line_no))")
-    owners = attach(documents.select("doc_id", "text"), wanted).dropDuplicates(list(IDENTITY))
-    fetch = f"line -> struct(line.id AS id, line.line_no AS line_no, {_trimmed('lines[line.line_no]')} AS string)"
-    found = derive_once(owners, lines=_split("document.text"))
-    found = found.selectExpr(*IDENTITY, "document.doc_id", f"inline(transform(wanted, {fetch}))")
-    return project(found, "id", "doc_id", "string", size="length(string)", rank=f"struct({', '.join(_PLACE)})")
+def _first_occurrences(documents: DataFrame) -> DataFrame:
+    """Each distinct line as ``string``, with its first place as ``rank``. Tasks drop their own repeats first."""
+    lines = identified(documents, "doc_id", lines=_split("text"))
+    numbered = lines.selectExpr(*IDENTITY, "doc_id", "posexplode_outer(lines) AS (line_no, line)")
+    bare = project(numbered, *_PLACE, "doc_id", string=_trimmed("line")).where("string <> ''")
+    firsts = first_in_groups(derive(bare, digest="xxhash64(string)"), _PLACE, 1, ["digest", "string"])
+    rank = f"struct({', '.join(_PLACE)})"
+    return project(firsts, "doc_id", "string", size="length(string)", rank=rank, id="monotonically_increasing_id()")

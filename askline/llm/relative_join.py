@@ -1,247 +1,128 @@
 """An exact edit-distance join whose budget is a share of the longer string's length.
 
-As in ``edit_join``, a string is indexed under one segment more than the edits it may take, so that one
-stays intact. A probe for every length, segment and shift would grow with the cube of the budget. So
-strings of similar length form a *tier* with one segment width, and a string probes the tiers in its reach
-with all its substrings of that width. A Bloom filter of the segments drops most probes before the shuffle.
+As in ``edit_join``, a string is indexed under more segments than the edits it may take, so that some stay
+intact. ``segment_cells`` finds who holds them. Small buckets give pairs, which are verified. A string
+with enough segments in small buckets needs no more than that. For the others, the members of a very
+large bucket, such as lines with one opening, are indexed again under narrower segments, of which enough
+may lie outside what they share. What still remains is mostly near copies, and goes to ``crowds``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, groupby
-from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from askline.llm.batches import chunks, places_within, starts_of
-from askline.llm.edit_distance import banded_distances, code_points
-from askline.llm.heavy_hitters import with_group_totals
+from askline.llm.crowds import MATCHES, crowds_of, earliest_matches
+from askline.llm.edit_distance import banded_distances
 from askline.llm.scratch import store, stored
+from askline.llm.segment_cells import meetings
 from askline.operators.frames import aggregate, derive, project, union
 from askline.operators.lookup import Lookup
+from askline.session import shuffle_width
 
-_SEGMENTS_PER_WORD = 4
-_WORDS_PER_ROW = 1 << 16
-_CHUNK_BYTES = 1 << 16
-_EDITS_PER_ALIGNMENT = 1 << 15
-_FIRST_SEATS, _SEAT_GROWTH = 4, 16
-_BASE, _MIXER = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
-_MASKS = np.bitwise_or.reduce(1 << np.random.default_rng(0).integers(64, size=(4, 1 << 14), dtype=np.uint64))
-_ENTRIES = "bucket bigint, id bigint, place int, span int, indexed boolean"
+_NARROWER = (2, 4)
+_LENGTH_CLASSES_PER_DOUBLING = 4
 
-
-class Tier(NamedTuple):
-    """The strings with these ``sizes``: their segments' ``width``, and their ``words`` of the Bloom filter."""
-
-    sizes: range
-    width: int
-    words: range
+Keep = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class RelativeIndex:
     """Strings are close within ``percent`` edits for every 100 characters of the longer one.
 
-    ``filter_words`` bounds the part of the Bloom filter that is broadcast at once; it never changes what is found.
+    The other settings bound the work of a task and never change what is found: the members beyond which
+    a bucket is indexed again, the segments that a cell has in reach, and the characters of a crowd's tile.
     """
 
     percent: int
-    filter_words: int = 1 << 22
+    bucket_rows: int = 2_000
+    cell_segments: int = 1 << 21
+    tile_chars: int = 1 << 18
 
     def earlier_matches(self, strings: DataFrame) -> DataFrame:
         """For each string ``id`` that is close to one of lower rank: the lowest such ``match_id`` and the ``edits``.
 
-        ``strings`` is stored and has ``id``, ``string``, its ``size`` and a unique ``rank``. The segments of a
-        bucket are seated by rank and tried in growing runs. A string stops once nothing untried could precede
-        its best match, so a large group of near copies is not compared pair by pair.
+        ``strings`` is stored and has ``id``, ``string``, its ``size`` and a unique ``rank``.
         """
-        best = project(strings.limit(0), "id", match_rank="rank", match_id="id", edits="0L")
-        if not (tiers := self._tiers(strings)):
-            return best.drop("match_rank")
         with ExitStack() as scratch:
 
             def keep(frame: DataFrame) -> DataFrame:
                 return scratch.enter_context(stored(frame))
 
-            probes = self._meetings(strings, tiers, scratch)
-            renamed = {f"match_{name}": name for name in ("id", "rank", "size", "place", "span")}
-            seat = "row_number() OVER (PARTITION BY bucket ORDER BY rank)"
-            segments = keep(project(probes.where("indexed"), "bucket", **renamed, seat=seat))
-            tried, seats = 0, _FIRST_SEATS
-            while not probes.isEmpty():
-                pairs = keep(self._lined_up(probes, segments.where(f"seat > {tried} AND seat <= {seats}")))
-                wanted = Lookup.stored(keep(project(pairs, id="explode(array(id, match_id))").distinct()))
-                ranked = _verified(pairs, keep(wanted.join(strings, ["id"], "semi", balanced=True)))
-                lowest = aggregate(union([best, ranked]), ["id"], best="min(struct(match_rank, match_id, edits))")
-                best = keep(lowest.select("id", "best.*"))
-                waiting = project(segments.where(f"seat = {seats + 1}"), "bucket", next_rank="match_rank")
-                unsettled = probes.join(waiting, "bucket").join(project(best, "id", found="match_rank"), "id", "left")
-                probes = keep(unsettled.where("next_rank < coalesce(found, rank)").drop("next_rank", "found"))
-                tried, seats = seats, seats * _SEAT_GROWTH
-            return store(best.drop("match_rank"))
-
-    def _segments(self, size: np.ndarray | int) -> np.ndarray | int:
-        """One more than the edits between a string and the longest one that is close to it."""
-        return size * self.percent // (100 - self.percent) + 1
-
-    def _reach(self, sizes: range) -> range:
-        """The sizes of the strings that can be close to one of ``sizes``."""
-        return range(sizes[0] - sizes[0] * self.percent // 100, sizes[-1] + self._segments(sizes[-1]))
-
-    def _tiers(self, strings: DataFrame) -> list[Tier]:
-        """The tiers that hold a string. Each spans a quarter of its shortest length."""
-        counts = dict(aggregate(strings, ["size"], strings="count(*)").collect())
-        tiers, low, used = [], min(counts, default=1), 0
-        while low <= max(counts, default=0):
-            sizes = range(low, low + low // 4 + 1)
-            if segments := sum(count * self._segments(size) for size, count in counts.items() if size in sizes):
-                width = low * (100 - self.percent) // (low * self.percent + 100 - self.percent)
-                tiers.append(Tier(sizes, width, range(used, used + segments // _SEGMENTS_PER_WORD + 1)))
-                used = tiers[-1].words.stop
-            low = sizes.stop
-        return tiers
-
-    def _meetings(self, strings: DataFrame, tiers: Sequence[Tier], scratch: ExitStack) -> DataFrame:
-        """The entries of the buckets in which a segment meets another string, stored until ``scratch`` closes."""
-        with ExitStack() as passes:
-            parts = []
-            for first in range(0, tiers[-1].words.stop, self.filter_words):
-                words = range(first, min(first + self.filter_words, tiers[-1].words.stop))
-                served = [tier for tier in tiers if tier.words.start < words.stop and words.start < tier.words.stop]
-                sizes = self._reach(range(served[0].sizes.start, served[-1].sizes.stop))
-                near = strings.where(f"size BETWEEN {sizes[0]} AND {sizes[-1]}").select("id", "size", "string")
-                bloom = strings.sparkSession.sparkContext.broadcast(self._bloom(near, served, words))
-                sift = partial(self._entries, tiers=served, words=words, bloom=bloom)
-                parts.append(passes.enter_context(stored(near.mapInArrow(sift, _ENTRIES))))
-                bloom.destroy()
-            counted = with_group_totals(union(parts), "bucket", members="count(*)", owned="max(indexed)")
-            met = counted.where("members > 1 AND owned").drop("members", "owned")
-            return scratch.enter_context(stored(met.join(strings.select("id", "rank", "size"), "id")))
-
-    def _bloom(self, strings: DataFrame, tiers: Sequence[Tier], words: range) -> np.ndarray:
-        """Some ``words`` of the filter, and an empty word at each end that stands for all the others."""
-
-        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            bits = np.zeros(len(words) + 2, np.uint64)
-            for tier, rows in _by_tier(batches, {tier: tier.sizes for tier in tiers}):
-                buckets = _buckets(rows, tier, self._segment_starts(rows, tier))
-                np.bitwise_or.at(bits, _word(buckets, tier, words).clip(0, len(bits) - 1), _mask(buckets))
-            bits[[0, -1]] = 0
-            for first in range(0, len(bits), _WORDS_PER_ROW):
-                yield pa.record_batch({"first": [first], "bits": [bits[first : first + _WORDS_PER_ROW].tobytes()]})
-
-        schema, cores = "first bigint, bits binary", strings.sparkSession.sparkContext.defaultParallelism
-        filled = strings.coalesce(cores).mapInArrow(fill, schema)
-        with stored(filled.groupBy("first").applyInArrow(_merge_bits, schema)) as merged:
-            return np.concatenate([np.frombuffer(bits, np.uint64) for _, bits in sorted(merged.collect())])
-
-    def _entries(
-        self, batches: Iterator[pa.RecordBatch], tiers: Sequence[Tier], words: range, bloom: Broadcast
-    ) -> Iterator[pa.RecordBatch]:
-        """A row for each string and bucket that passes the filter, ``indexed`` if it is one of the string's segments.
-
-        The substring first occurs at ``place``, and last ``span`` characters later.
-        """
-        for tier, rows in _by_tier(batches, {tier: self._reach(tier.sizes) for tier in tiers}):
-            sizes, buckets = rows["size"].to_numpy(), _buckets(rows, tier)
-            starts, masks, indexed = starts_of(sizes), _mask(buckets), np.zeros(len(buckets), bool)
-            indexed[self._segment_starts(rows, tier)] = True
-            hits = np.flatnonzero(bloom.value.take(_word(buckets, tier, words), mode="clip") & masks == masks)
-            hits = hits[np.argsort(buckets[hits], kind="stable")]
-            owners = np.searchsorted(starts, hits, "right") - 1
-            inside = hits + tier.width <= (starts + sizes)[owners]
-            if not inside.any():
-                continue
-            hits, owners = hits[inside], owners[inside]
-            firsts = np.flatnonzero(np.append(True, (np.diff(buckets[hits]) != 0) | (np.diff(owners) != 0)))
-            places = (hits - starts[owners]).astype(np.int32)
-            yield pa.record_batch(
-                {
-                    "bucket": buckets[hits[firsts]].view(np.int64),
-                    "id": rows["id"].take(owners[firsts]),
-                    "place": places[firsts],
-                    "span": np.maximum.reduceat(places, firsts) - places[firsts],
-                    "indexed": np.logical_or.reduceat(indexed[hits], firsts),
-                }
-            )
-
-    def _segment_starts(self, rows: pa.RecordBatch, tier: Tier) -> np.ndarray:
-        """Where the segments of the tier's own strings start when all strings are laid end to end."""
-        sizes = rows["size"].to_numpy().astype(np.int64)
-        counts = np.where(_within(sizes, tier.sizes), self._segments(sizes), 0)
-        return np.repeat(starts_of(sizes), counts) + places_within(counts) * tier.width
-
-    def _lined_up(self, probes: DataFrame, segments: DataFrame) -> DataFrame:
-        """The pairs whose ``budget`` covers a shared segment's shift from the front plus its shift from the back."""
-        met = derive(probes.join(segments, "bucket"), budget=f"greatest(size, match_size) * {self.percent}L DIV 100")
-        return (
-            met.where("match_rank < rank AND abs(size - match_size) <= budget")
-            .where("2L * (place - match_place - match_span) <= size - match_size + budget")
-            .where("2L * (place + span - match_place) >= size - match_size - budget")
-            .select("id", "match_id", "budget")
-            .distinct()
+            pairs, members = self._candidates(strings, keep)
+            crowds = keep(crowds_of(members))
+            wanted = union([project(pairs, id="explode(array(id, other))"), crowds.select("id")])
+            texts = keep(_among(strings, wanted).select("id", "rank", "size", "string"))
+            in_crowds = earliest_matches(texts.join(crowds, "id"), self.percent, self.tile_chars, keep)
+            found = union([self._verified(pairs, texts), *in_crowds])
+            ranked = found.join(project(texts, "rank", match_id="id"), "match_id")
+            best = aggregate(ranked, ["id"], best="min(struct(rank, match_id, edits))")
+            return store(best.select("id", "best.match_id", "best.edits"))
+
+    def _candidates(self, strings: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+        """Pairs of ``id`` and ``other``, and each ``id`` of the crowded buckets that may hold further close pairs."""
+        met = keep(meetings(strings, self.percent, 1, self.cell_segments))
+        demands = keep(_demands(met))
+        members = keep(_of_open_buckets(project(met.where("is_crowded"), "id", "segments", bucket="other"), demands))
+        pairs = [_pairs(met, demands)]
+        for fineness in _NARROWER:
+            large = Lookup.of(aggregate(members, ["bucket"], rows="count(*)").where(f"rows > {self.bucket_rows}"))
+            if large.frame.isEmpty():
+                break
+            retried, others = (large.join(members, ["bucket"], how) for how in ("semi", "anti"))
+            met = keep(meetings(keep(_among(strings, retried)), self.percent, fineness, self.cell_segments))
+            demands = keep(_demands(met))
+            members = keep(union([others, _of_open_buckets(retried, demands)]))
+            pairs.append(_pairs(met, demands).where("needed > 0"))
+        return keep(union(pairs).select("id", "other").distinct()), members
+
+    def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+        """The ``MATCHES`` among pairs. Those of similar length go to the same tasks, to be aligned together."""
+        sides = pairs.join(project(texts, other="id", other_rank="rank", other_string="string"), "other").join(texts, "id")
+        ordered = project(
+            sides,
+            "string",
+            "other_string",
+            later="IF(rank > other_rank, id, other)",
+            earlier="IF(rank > other_rank, other, id)",
+            budget=f"size * {self.percent}L DIV 100",
         )
+        tasks = shuffle_width(pairs.sparkSession)
+        lots = derive(
+            ordered,
+            length_class=f"INT(log2(budget + 1) * {_LENGTH_CLASSES_PER_DOUBLING})",
+            lot=f"pmod(xxhash64(later, earlier), {tasks // 16 + 1})",
+        )
+        return lots.repartition(tasks, "length_class", "lot").sortWithinPartitions("budget").mapInArrow(_align, MATCHES)
 
 
-def _within(sizes: np.ndarray, wanted: range) -> np.ndarray:
-    return (wanted.start <= sizes) & (sizes < wanted.stop)
-
-
-def _by_tier(batches: Iterator[pa.RecordBatch], sizes: dict[Tier, range]) -> Iterator[tuple[Tier, pa.RecordBatch]]:
-    """Small chunks of the rows whose size is among those given for a tier."""
-    for batch in batches:
-        for tier, wanted in sizes.items():
-            if len(rows := batch.filter(_within(batch["size"].to_numpy(), wanted))):
-                yield from ((tier, rows[part]) for part in chunks(rows["string"], _CHUNK_BYTES))
-
-
-def _buckets(rows: pa.RecordBatch, tier: Tier, places: np.ndarray | slice = slice(None)) -> np.ndarray:
-    """A hash of the tier and of the substring at each place of the strings laid end to end."""
-    hashes, covered = code_points("".join(rows["string"].to_pylist())).astype(np.uint64), 1
-    while step := min(covered, tier.width - covered):
-        longer = hashes[:-step] * pow(_BASE, covered, 1 << 64)
-        longer += hashes[step:]
-        hashes, covered = longer, covered + step
-    hashes = (hashes[places] + tier.sizes.start) * _MIXER
-    return hashes ^ hashes >> 32
-
-
-def _word(buckets: np.ndarray, tier: Tier, words: range) -> np.ndarray:
-    """Each bucket's place in the part of the filter that holds ``words``; beyond its ends for another part."""
-    return ((buckets >> 32) * len(tier.words) >> 32).view(np.int64) + (tier.words.start - words.start + 1)
+def _demands(met: DataFrame) -> DataFrame:
+    """For each ``id`` with segments in crowded buckets, how many of its others a close partner has ``needed``."""
+    return aggregate(met.where("is_crowded AND segments > 0"), ["id"], needed="max(spare) - sum(segments)")
 
 
-def _mask(buckets: np.ndarray) -> np.ndarray:
-    return _MASKS.take(buckets.view(np.int64) & len(_MASKS) - 1)
+def _pairs(met: DataFrame, demands: DataFrame) -> DataFrame:
+    shared = aggregate(met.where("NOT is_crowded"), ["id", "other", "spare"], segments="sum(segments)")
+    return derive(shared.join(demands, "id", "left"), needed="coalesce(needed, spare)").where("segments >= needed")
 
 
-def _merge_bits(parts: pa.Table) -> pa.Table:
-    bits = np.bitwise_or.reduce([np.frombuffer(part, np.uint64) for part in parts["bits"].to_pylist()])
-    return pa.table({"first": parts["first"][:1], "bits": [bits.tobytes()]})
+def _of_open_buckets(members: DataFrame, demands: DataFrame) -> DataFrame:
+    """The members of the buckets that hold a segment of some string whose small buckets do not suffice."""
+    open_owners = members.where("segments > 0").join(demands.where("needed <= 0"), "id", "semi")
+    return Lookup.of(open_owners.select("bucket").distinct()).join(members, ["bucket"], "semi")
 
 
-def _verified(pairs: DataFrame, strings: DataFrame) -> DataFrame:
-    """The pairs that are within their budget, with their ``edits`` and ``match_rank``."""
-    texts = pairs.join(project(strings, match_id="id", match="string"), "match_id")
-    texts = texts.join(strings.select("id", "string").hint("merge"), "id")
-    close = texts.mapInArrow(_align, "id bigint, match_id bigint, edits bigint")
-    return close.join(project(strings, match_id="id", match_rank="rank"), "match_id")
+def _among(strings: DataFrame, wanted: DataFrame) -> DataFrame:
+    return Lookup.of(wanted.select("id").distinct()).sifted_join(strings, "id", "inner", balanced=True)
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs with similar budgets, and so similar lengths, are aligned together."""
     for batch in batches:
         budgets = batch["budget"].to_numpy()
-        for bits, places in groupby(np.argsort(budgets).tolist(), key=lambda place: int(budgets[place]).bit_length()):
-            for some in map(list, batched(places, max(_EDITS_PER_ALIGNMENT >> bits, 1))):
-                rows = batch.take(some)
-                edits = banded_distances(rows["match"].to_pylist(), rows["string"].to_pylist(), int(budgets[some[-1]]))
-                aligned = pa.record_batch({"id": rows["id"], "match_id": rows["match_id"], "edits": edits})
-                yield aligned.filter(edits <= budgets[some])
+        edits = banded_distances(batch["string"].to_pylist(), batch["other_string"].to_pylist(), budgets)
+        aligned = pa.record_batch({"id": batch["later"], "match_id": batch["earlier"], "edits": edits})
+        yield aligned.filter(edits <= budgets)

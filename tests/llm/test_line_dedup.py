@@ -1,12 +1,17 @@
 import random
 from functools import cache
+from string import ascii_lowercase
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from askline.llm import crowds, line_dedup, queries, segment_cells
 from askline.llm.edit_distance import banded_distance, banded_distances, parity_sketch
 from askline.llm.line_dedup import LineRule, dedup_lines, drop_repeated_lines
 from askline.llm.relative_join import RelativeIndex
+from askline.llm.scratch import store
 from askline.operators.frames import local_table
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
@@ -95,10 +100,10 @@ def test_removed_lines_equal_brute_force(spark, rule):
     assert found(spark, rows, rule) == bag(expected)
 
 
-@pytest.mark.parametrize("limit", [0, 3, 4, 11, 40])
+@pytest.mark.parametrize("limit", [0, 3, 4, 7, 11, 31, 40, 63, 64, 150])
 def test_distances_of_many_pairs_equal_the_whole_table(limit):
     draw = random.Random(limit)
-    lefts = ["".join(draw.choices("ab", k=draw.randint(0, 90))) for _ in range(300)]
+    lefts = ["".join(draw.choices("ab\0", k=draw.randint(0, 90 + 3 * limit))) for _ in range(300)]
     rights = [mistyped(draw, left, draw.randint(0, 2 * limit + 2)) for left in lefts]
     expected = [min(table_distance(*pair), limit + 1) for pair in zip(lefts, rights)]
     assert banded_distances(lefts, rights, limit).tolist() == expected
@@ -110,7 +115,12 @@ def test_a_long_line_with_another_word_is_a_near_repeat(spark):
     assert (2, 1, 0, 1, [(0, 1, 0, 7)], "") in found(spark, rows, LineRule())
 
 
-def test_long_lines_equal_brute_force(spark):
+@pytest.mark.parametrize("is_cramped", [False, True])
+def test_long_lines_equal_brute_force(spark, monkeypatch, is_cramped):
+    if is_cramped:
+        monkeypatch.setattr(line_dedup, "RelativeIndex", lambda percent, _: RelativeIndex(percent, 8, tile_chars=100))
+        for name, value in {"SMALL_BUCKET": 4, "_ENTRIES_AT_ONCE": 8, "_CHUNK_BYTES": 200}.items():
+            monkeypatch.setattr(segment_cells, name, value)
     # Lines made up for the test, and corrupted to land on both sides of their budgets.
     draw = random.Random(8)
     stock = ["".join(draw.choices("abcdeé ", k=size)) for size in (56, 58, 60, 71, 90, 113, 180, 300)] + ["la " * 30]
@@ -123,7 +133,8 @@ def test_long_lines_equal_brute_force(spark):
     assert found(spark, rows, LineRule()) == bag(expected)
 
 
-def test_evenly_spread_edits_are_found_with_the_filter_in_parts(spark):
+@pytest.mark.parametrize("cell_segments", [1_000_000, 20])
+def test_evenly_spread_edits_are_found_in_cells_of_any_size(spark, cell_segments):
     # Lines made up for the test; a copy gains a character after every 19, which spends its whole budget.
     draw, rows, expected = random.Random(9), [], []
     for size in range(57, 400):
@@ -132,7 +143,39 @@ def test_evenly_spread_edits_are_found_with_the_filter_in_parts(spark):
         rows += [(n, n, len(text), text) for n, text in enumerate(draw.sample([line, copy], 2), start=2 * size)]
         expected.append((2 * size + 1, 2 * size, size // 19))
     strings = local_table(spark, rows, "id bigint, rank bigint, size int, string string")
-    assert bag(RelativeIndex(5, filter_words=1_000).earlier_matches(strings)) == bag(expected)
+    assert bag(RelativeIndex(5, cell_segments=cell_segments).earlier_matches(strings)) == bag(expected)
+
+
+def with_one_opening(count: int) -> list[str]:
+    """Made-up lines that share their first 48 characters. Only the last two are close."""
+    draw = random.Random(10)
+    opening, *rests = ("".join(draw.choices(ascii_lowercase, k=size)) for size in [48, *[70] * (count - 1)])
+    return [opening + rest for rest in (*rests, mistyped(draw, rests[-1], 5))]
+
+
+def test_lines_with_one_opening_are_indexed_again_instead_of_being_paired(spark):
+    lines = with_one_opening(1_600)
+    strings = local_table(spark, ((n, len(line), line) for n, line in enumerate(lines)), "id long, size int, string string")
+    pairs, members = RelativeIndex(5, bucket_rows=300)._candidates(strings, store)
+    assert [sorted(pair) for pair in pairs.collect()] == [[1_598, 1_599]] and members.count() < 100
+
+
+@pytest.mark.parametrize("count", [400, 1_600])
+def test_a_crowd_that_shares_only_its_opening_is_not_verified_pair_by_pair(count):
+    roles = {"crowd": 0, "meeting": 0, "crowds": [0], "is_seeker": True, "is_rival": True}
+    rows = pa.Table.from_pylist([{"id": n, "string": line, **roles} for n, line in enumerate(with_one_opening(count))])
+    with patch.object(crowds, "banded_distances", wraps=banded_distances) as aligning:
+        (match,) = crowds.first_matches(rows, 5).to_pylist()
+    assert (match["id"], match["match_id"]) == (count - 1, count - 2)
+    assert sum(len(call.args[0]) for call in aligning.call_args_list) < count / 10
+
+
+def test_the_query_cleans_a_stored_table(spark, tmp_path):
+    line = prose(random.Random(11), 40_000)
+    rows = [(1, f"{line}\nShort"), (2, f"Short\n{line[:99_000]}#{line[99_000:]}\nOwn")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    cleaned = queries.deduplicated_lines(spark, str(tmp_path)).select("doc_id", "n_exact", "n_near", "text")
+    assert bag(cleaned) == [(1, 0, 0, rows[0][1]), (2, 1, 1, "Own")]
 
 
 def test_lines_from_one_template_are_split_up_without_losing_a_match(spark):
