@@ -33,6 +33,7 @@ _TREES_WORTH_A_CHECKPOINT = 200
 _TASKS_PER_SUM = 64
 
 Block = tuple[int, np.ndarray]
+Branch = tuple[int, int]
 Totals = dict[int, tuple[np.ndarray, ...]]
 
 
@@ -147,10 +148,10 @@ class Booster:
             for place in np.flatnonzero(request.tree.sizes(request.level)).tolist()
         ]
         routed = self._blocks.flatMap(partial(_by_branch, requests)).partitionBy(len(branches), branches.index)
-        grown = routed.mapPartitions(partial(_finish_branch, requests)).collect()
-        for (number, place), (arrays, _) in zip(branches, grown, strict=True):
+        grown = routed.mapPartitions(partial(_finish_branches, requests)).collect()
+        for (number, place), arrays, _ in grown:
             requests[number].tree.graft(Tree(*arrays), requests[number].level, place)
-        return reduce(_added, (totals for _, totals in grown))
+        return reduce(_added, (totals for *_, totals in grown))
 
     def _store_residuals(self) -> None:
         requests, earlier = {number: self._request(number) for number in self._fits}, self._blocks
@@ -192,19 +193,22 @@ def _added(first: Totals, second: Totals) -> Totals:
     return first | second | {n: tuple(map(np.add, first[n], second[n])) for n in first.keys() & second.keys()}
 
 
-def _by_branch(requests: dict[int, _Request], block: Block) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+def _by_branch(requests: dict[int, _Request], block: Block) -> Iterator[tuple[Branch, np.ndarray]]:
     for number, rows in _current(requests, [block]):
         places = requests[number].tree.places(rows, requests[number].level)
         for place in np.unique(places).tolist():
             yield (number, place), rows.compress(places == place)
 
 
-def _finish_branch(
-    requests: dict[int, _Request], parts: Iterable[tuple[tuple[int, int], np.ndarray]]
-) -> Iterator[tuple[list[np.ndarray], Totals]]:
-    """The arrays of a tree with this task's branch grown, and the level 0 totals of the rows after it."""
-    ((number, place), *_), blocks = zip(*parts)
-    rows, (grower, _, crown, level) = np.concatenate(blocks), requests[number]
-    tree = Tree(*map(np.copy, crown))
-    grower.finish(rows, tree, level, place)
-    yield list(tree), {number: grower.totals(grower.advanced(rows, [tree]))}
+def _finish_branches(
+    requests: dict[int, _Request], parts: Iterable[tuple[Branch, np.ndarray]]
+) -> Iterator[tuple[Branch, list[np.ndarray], Totals]]:
+    """For each branch, the arrays of a tree in which it is grown, and the level 0 totals of its rows after that."""
+    gathered: dict[Branch, list[np.ndarray]] = {}
+    for branch, rows in parts:
+        gathered.setdefault(branch, []).append(rows)
+    for (number, place), blocks in gathered.items():
+        rows, (grower, _, crown, level) = np.concatenate(blocks), requests[number]
+        tree = Tree(*map(np.copy, crown))
+        grower.finish(rows, tree, level, place)
+        yield (number, place), list(tree), {number: grower.totals(grower.advanced(rows, [tree]))}

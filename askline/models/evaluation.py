@@ -17,6 +17,7 @@ from askline.operators.quantiles import Quantile, median, summarize
 from askline.operators.ranking import top_rows
 
 SLICE_DIMENSIONS = ("property_type", "market_region", "market_tier", "town")
+COVERAGE = "avg(IF(pricing_status = 'Fairly priced', 1, 0))"
 
 _ERROR = "abs(price_egp - predicted_fair_price)"
 _RESIDUAL = difference("price_egp", "predicted_fair_price")
@@ -44,7 +45,7 @@ def accuracy(priced: DataFrame, by: Sequence[str] = (), /, **extra: str) -> Data
 
 def accuracy_by_split(scored: DataFrame) -> DataFrame:
     """``accuracy`` of each split, with the share of its prices that the fair range covers."""
-    return accuracy(scored, ["data_split"], coverage="avg(IF(pricing_status = 'Fairly priced', 1, 0))")
+    return accuracy(scored, ["data_split"], coverage=COVERAGE)
 
 
 def with_errors(priced: DataFrame) -> DataFrame:

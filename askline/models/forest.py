@@ -82,7 +82,7 @@ class ForestModel:
         if self.crown is None:
             return derive(rows, predicted_log_price=number(None))
         bits = self.crown.trees.bit_length()
-        subtrees = derive(self.subtrees, tree=f"INT(shiftright(branch, length(bin(branch)) - {bits + 1}) - {1 << bits})")
+        subtrees = derive(self.subtrees, tree=f"shiftright(branch, length(bin(branch)) - {bits + 1}) - {1 << bits}")
         sizes = dict(aggregate(subtrees, ["tree"], size=f"sum({_NODE_BYTES}L * size(child) + {_TIP_BYTES})").collect())
         limit = broadcast_bytes(rows.sparkSession)
         *earlier, last = self.crown.parts(limit, [sizes.get(tree, 0) for tree in range(self.crown.trees)])

@@ -113,7 +113,8 @@ class Grower(NamedTuple):
         gainers = np.flatnonzero(merit.max(axis=1) > self._merit(whole[:, nodes, 0]))
         nodes, cells = nodes[gainers], merit[gainers].argmax(axis=1)
         numbers = 2**level - 1 + first + nodes
-        tree.feature[numbers], tree.threshold[numbers] = feature_of[cells], cells - self._first_cells()[feature_of[cells]]
+        tree.feature[numbers] = feature_of[cells]
+        tree.threshold[numbers] = cells - self._first_cells()[feature_of[cells]]
         for side, places in ((left, leaves[nodes]), (right, leaves[nodes] + half)):
             tree.records[places], tree.residual_sum[places] = side[:, gainers, cells]
         return bool(len(nodes))
@@ -139,16 +140,18 @@ class Grower(NamedTuple):
         return self._histogram(rows.take(counted), parent[counted] - parents.start, len(parents))
 
     def _histogram(self, rows: np.ndarray, places: np.ndarray, nodes: int) -> np.ndarray:
-        width = int(self.bin_counts.sum())
-        cells = (rows["bins"] + self._first_cells() + (places * width)[:, None]).ravel()
-        weights = (None, np.repeat(_on_grid(rows["residual"]), len(self.bin_counts)))
-        return np.array([np.bincount(cells, weight, nodes * width) for weight in weights], float).reshape(2, nodes, -1)
+        histogram, residuals = np.empty((2, nodes, self.bin_counts.sum())), _on_grid(rows["residual"])
+        for bins, first, count in zip(rows["bins"].T, self._first_cells().tolist(), self.bin_counts.tolist()):
+            cells = places * count + bins
+            for plane, weights in zip(histogram, (None, residuals)):
+                plane[:, first : first + count] = np.bincount(cells, weights, nodes * count).reshape(nodes, count)
+        return histogram
 
 
-def with_siblings(smaller: np.ndarray, parents: np.ndarray, tree: Tree, level: int, first_parent: int = 0) -> np.ndarray:
-    """The histogram of both children of each parent, from that of the smaller ones."""
+def with_siblings(smaller: np.ndarray, parents: np.ndarray, tree: Tree, level: int, first: int = 0) -> np.ndarray:
+    """The histogram of both children of each parent from place ``first`` on, given that of the smaller ones."""
     nodes = np.arange(parents.shape[1])
-    places = 2 * nodes + _smaller_sides(tree, level)[first_parent + nodes]
+    places = 2 * nodes + _smaller_sides(tree, level)[first + nodes]
     children = np.empty((2, 2 * len(nodes), parents.shape[2]))
     children[:, places], children[:, places ^ 1] = smaller, parents - smaller
     return children

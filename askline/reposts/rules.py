@@ -52,4 +52,5 @@ def match_rule(same_reference: str) -> str:
         by_text = f"{worse} >= {floors.both} OR ({better} = 100 AND {worse} >= {floors.one})"
         return f"{by_text} OR ({same_reference} AND {worse if floors.coded_both else better} >= {floors.coded})"
 
-    return first_match([(f"{worse} = 100", "'exact'"), *((meets(rule), text(rule.name)) for rule in (STRONG, BALANCED))])
+    near = ((meets(floors), text(floors.name)) for floors in (STRONG, BALANCED))
+    return first_match([(f"{worse} = 100", "'exact'"), *near])

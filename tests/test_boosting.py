@@ -114,7 +114,8 @@ def test_both_folds_grow_in_the_same_passes_at_their_own_rate(split):
 
 
 @pytest.mark.parametrize(
-    ("errors", "best", "grown"), [([5, 4, 4, 6, 3, 3, 2, 2, 1], 7, 8), ([5, 4, 4, 6, 7, 1], 2, 5), ([1, 1, 1, 1, 0], 1, 4)]
+    ("errors", "best", "grown"),
+    [([5, 4, 4, 6, 3, 3, 2, 2, 1], 7, 8), ([5, 4, 4, 6, 7, 1], 2, 5), ([1, 1, 1, 1, 0], 1, 4)],
 )
 def test_patience_ends_the_search(errors, best, grown):
     search = Progress(Grower(np.ones(1), 1, 1, 5, 0.1), BRIEF)
@@ -130,7 +131,8 @@ def test_no_tree_is_grown_after_the_stop_or_beyond_the_refit(split, searched):
         stopped, final = boost(contrary, replace(BRIEF, patience=5), [Fit(split, BRIEF)])
     assert (stopped.trees.rounds, len(stopped.history), final.trees.rounds) == (1, 6, BRIEF.min_refit_rounds)
     assert sum(len(call.args[1]) for call in growing.call_args_list) == 6 + BRIEF.min_refit_rounds
-    assert all(np.array_equal(own.leaf_values, usual.leaf_values) for own, usual in zip(stopped.history, searched.history))
+    for own, usual in zip(stopped.history, searched.history):
+        assert np.array_equal(own.leaf_values, usual.leaf_values)
 
 
 def test_the_saved_model_has_the_logged_leaves_and_the_log_is_replaced(spark, split, outputs):
