@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,9 @@ from askline.models.fair_price import PREDICTORS
 from askline.models.manifest import Manifest
 from askline.plans.assurance import check_run
 from askline.plans.ingestion import ingest_exports, numbered
-from askline.plans.market_run import is_complete, run_from_exports, run_market
+from askline.plans.market_run import active_model, is_complete, run_from_exports, run_market
+from askline.plans.price_history import PriceHistory
+from askline.plans.promotion import retrain_and_promote
 from askline.plans.valuations import value_subjects
 from askline.schemas import SCRAPE, MissingColumnsError
 from askline.session import build_session
@@ -63,31 +66,49 @@ def value(spark: SparkSession, options: argparse.Namespace) -> int:
     """Value a table of properties with the model and the market of a finished run."""
     published, outputs = _finished_run(spark, options), Outputs(spark, options.output)
     subjects, market = spark.read.parquet(options.subjects), published.read("market_mart")
-    settings = _settings(spark, options)
-    valued = value_subjects(subjects, market, published.path("model"), outputs, settings, options.egp_per_usd)
+    model, settings = published.path(active_model(published)), _settings(spark, options)
+    valued = value_subjects(subjects, market, model, outputs, settings, options.egp_per_usd)
     print(f"valued {valued.count():,} subjects into {options.output}")
     return 0
 
 
 def describe(spark: SparkSession, options: argparse.Namespace) -> int:
     """Show how a run's saved model was trained and how accurate it proved."""
-    table = Manifest.load(spark, Outputs(spark, options.root).path("model")).table(spark)
+    published = Outputs(spark, options.root)
+    table = Manifest.load(spark, published.path(active_model(published))).table(spark)
     shown = table if options.egp_per_usd is None else in_dollars(table, options.egp_per_usd)
     for name, content in shown.first().asDict().items():
         print(f"{name:16} {'' if content is None else content}")
     return 0
 
 
+def promote(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Retrain on later scrapes, and put the new model to use if it prices the newest adverts better."""
+    later, cutoff = spark.read.parquet(options.rescrapes), options.cutoff.replace(tzinfo=options.cutoff.tzinfo or UTC)
+    settings = _settings(spark, options)
+    retrain_and_promote(_scrape(spark, options), later, options.root, cutoff, options.model, settings).show()
+    return 0
+
+
+def history(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Add later scrapes to the history of asking prices, which begins with the first scrape."""
+    prices = PriceHistory(Outputs(spark, options.root))
+    prices.start(_scrape(spark, options))
+    prices.merge(spark.read.parquet(options.rescrapes))
+    print(f"the history under {options.root} has {prices.read().count():,} price periods")
+    return 0
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="askline", description="Asking-price analytics for property listings.")
     commands = parser.add_subparsers(required=True)
-    actions = (ingest, run, check, value, describe)
+    actions = (ingest, run, check, value, describe, promote, history)
     parsers = {command: commands.add_parser(command.__name__, help=command.__doc__) for command in actions}
     for command, arguments in parsers.items():
         arguments.set_defaults(command=command)
         if command is not ingest:
             arguments.add_argument("--root", required=True, help="the run's output folder")
-        if command in (run, check):
+        if command in (run, check, promote, history):
             source = arguments.add_mutually_exclusive_group(required=True)
             source.add_argument("--parquet", help="the scrape as a Parquet table")
             source.add_argument("--csv", help="a folder with the scrape as CSV in deduplicated/ or raw/")
@@ -95,12 +116,18 @@ def _parser() -> argparse.ArgumentParser:
                 source.add_argument("--exports", help="the scraper's own CSV file, or a folder of them")
         if command in (value, describe):
             arguments.add_argument("--egp-per-usd", type=float, help="give amounts in US dollars, at this rate")
-        if command in (run, value):
+        if command in (run, value, promote):
             arguments.add_argument("--settings", help="a JSON file that overrides default settings")
         if command in (ingest, value):
             arguments.add_argument("--output", required=True, help="the folder for the results")
+        if command in (promote, history):
+            arguments.add_argument("--rescrapes", required=True, help="the later sightings, as a Parquet table")
+        if command in (run, promote):
+            arguments.add_argument("--model", choices=list(PREDICTORS), default="boosted")
+    parsers[promote].add_argument(
+        "--cutoff", required=True, type=datetime.fromisoformat, help="learn from what came before then; UTC by default"
+    )
     parsers[ingest].add_argument("--exports", required=True, help="the folder of CSV files")
-    parsers[run].add_argument("--model", choices=list(PREDICTORS), default="boosted")
     parsers[run].add_argument("--no-retrain", dest="retrain", action="store_false", help="score with the saved model")
     parsers[value].add_argument("--subjects", required=True, help="the properties to value, as a Parquet table")
     return parser

@@ -22,7 +22,7 @@ from askline.plans.decisions import RunCounts, record_decisions
 from askline.plans.ingestion import ingest_exports, numbered
 from askline.plans.preparation import deduplicate, prepare_listings
 from askline.plans.publishing import write_report, write_summaries
-from askline.plans.training import evaluate_on_test_rows, train_with_benchmarks
+from askline.plans.training import evaluate_on_test_rows, train_with_benchmarks, train_with_log
 from askline.schemas import SCRAPE, require_columns
 from askline.session import together
 from askline.sources.tables import Outputs
@@ -35,6 +35,7 @@ LISTING_TABLES = (
 )
 
 _STATE = "run_state.json"
+_ACTIVE_MODEL = "active_model.json"
 
 
 def run_market(
@@ -50,8 +51,8 @@ def run_market(
 ) -> Outputs:
     """Run the ``STAGES`` on a scrape and publish everything under ``root``.
 
-    ``model`` is "boosted" or "baseline". With ``retrain`` off nothing is fitted: the model
-    saved under ``root`` scores the new scrape. ``benchmarks`` also compares and cross-validates
+    ``model`` is "boosted" or "baseline". With ``retrain`` off nothing is fitted: the ``active_model``
+    under ``root`` scores the new scrape. ``benchmarks`` also compares and cross-validates
     a boosted model. ``decision_log`` seeds the run's own copy of that journal.
 
     Each finished stage is recorded with the tables that it wrote. An unfinished run that is started
@@ -93,6 +94,17 @@ def run_from_exports(spark: SparkSession, exports: str, root: str, **options) ->
     return run_market(adverts.select(*SCRAPE), root, **options)
 
 
+def active_model(outputs: Outputs) -> str:
+    """The name under a run's root of the model in use: the one last trained there, or promoted since."""
+    return outputs.read_json(_ACTIVE_MODEL, default={}).get("model", "model")
+
+
+def activate_model(outputs: Outputs, name: str) -> None:
+    """Make a completely saved model the one that later runs load."""
+    if name != active_model(outputs):
+        outputs.write_json(_ACTIVE_MODEL, {"model": name})
+
+
 def tables_of_last_run(outputs: Outputs) -> list[str]:
     """The tables that the stages of the last run under this root wrote. Any other is left from an earlier one."""
     return [name for names in outputs.read_json(_STATE, default={}).get("tables", {}).values() for name in names]
@@ -140,10 +152,10 @@ class _Run:
         self.outputs.write_json(_STATE, {"status": status, "tables": self.finished, "request": request})
 
     def manifest(self) -> Manifest:
-        return Manifest.load(self.outputs.spark, self.outputs.path("model"))
+        return Manifest.load(self.outputs.spark, self.outputs.path(active_model(self.outputs)))
 
     def saved_model(self) -> FairPriceModel:
-        return FairPriceModel.load(self.outputs.spark, self.outputs.path("model"))
+        return FairPriceModel.load(self.outputs.spark, self.outputs.path(active_model(self.outputs)))
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -164,8 +176,9 @@ class _Run:
         elif self.benchmarks:
             self.model = train_with_benchmarks(self.listings, self.outputs, self.settings)
         else:
-            self.model = FairPriceModel.fit_boosted(self.listings, self.settings.boosting)
+            self.model = train_with_log(self.listings, self.outputs, self.settings)
         self.model.save(self.outputs.path("model"), self.listings, self.settings)
+        activate_model(self.outputs, "model")
 
     def publish(self) -> None:
         outputs, listings, model = self.outputs, self.listings, self.model or self.saved_model()

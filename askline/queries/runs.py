@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from askline.market.marts import EGP_PER_USD, in_dollars
 from askline.plans import decisions, refresh
 from askline.plans.assurance import check_run, output_totals
 from askline.plans.market_run import run_from_exports, run_market
+from askline.plans.price_history import PriceHistory
+from askline.plans.promotion import retrain_and_promote
 from askline.plans.valuations import value_subjects
 from askline.queries import inputs
 from askline.session import together
@@ -18,6 +21,8 @@ from askline.sources.scrape_files import land
 from askline.sources.workspace import new_folder, stage
 from askline.streaming.feeds import in_periods
 
+RETRAINING_CUTOFF = datetime(2025, 10, 15, tzinfo=UTC)
+
 
 def market_run_with_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything, from the raw scrape to a trained boosted model and its reports, and give the market mart."""
@@ -114,6 +119,22 @@ def upsert_rescrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build each advert's history of asking prices, batch by batch: how long each stood, and each cut or rise."""
+    history = PriceHistory(inputs.new_outputs(spark, "history"))
+    history.start(inputs.scrape(spark, data_dir))
+    for batch in in_periods(inputs.rescrapes(spark, data_dir), "received_at"):
+        history.merge(batch)
+    return history.read()
+
+
+def retrain_and_promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the baseline on the rescrapes up to mid-October, and keep whichever model prices newer adverts better."""
+    scrape, root = inputs.scrape(spark, data_dir), new_folder(spark, "run")
+    run_market(scrape, root, model="baseline", stop_after="train")
+    return retrain_and_promote(scrape, inputs.rescrapes(spark, data_dir), root, RETRAINING_CUTOFF, model="baseline")
+
+
 def append_exclusion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the exclusion audit with each later day's rejects that it does not hold yet."""
     log = refresh.ExclusionLog(inputs.new_outputs(spark, "refresh"))
