@@ -96,7 +96,8 @@ def format_conversations(
     # Rows that are equal in all else are interchangeable; a serial number lets them lie in different slices.
     serial = derive(cut, serial="monotonically_increasing_id()")
     numbered = number_rows(serial, [*_TURN_ORDER, "serial"], ["conv_id"], "place")
-    return union(_formatted(some, template) for some in (whole, derive(numbered, part=f"(place - 1) DIV {part_turns}")))
+    parts = derive(numbered, part=f"(place - 1) DIV {part_turns}")
+    return union(_formatted(some, template) for some in (whole, parts))
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
@@ -122,10 +123,10 @@ def _formatted(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     # Collecting before the shuffle would save nothing, and only hold the texts in memory twice.
     collected = aggregate(rows.repartition(*keys), keys, turns=f"sort_array(collect_list({turn}))")
     pieces = derive_once(collected, pieces=_pieces(_messages("turns"), template))
+    span = struct(start="_so_far.reached", length="length(_piece.text)")
     advance = struct(
         reached="_so_far.reached + length(_piece.text)",
-        spans="IF(_piece.trained AND _piece.text <> '',"
-        f" array_append(_so_far.spans, {struct(start='_so_far.reached', length='length(_piece.text)')}), _so_far.spans)",
+        spans=f"IF(_piece.trained AND _piece.text <> '', array_append(_so_far.spans, {span}), _so_far.spans)",
     )
     return project(
         pieces,

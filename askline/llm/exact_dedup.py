@@ -24,7 +24,8 @@ def mark_duplicates(documents: DataFrame) -> DataFrame:
 
     Texts are equal when they are identical after lower-casing A-Z, and null is the empty text.
     The largest id of a group stays; a null id loses to any other. Repeated rows each count
-    towards the group and get the same verdict. An empty table gives an empty result.
+    towards the group and get the same verdict. An empty table gives an empty result. A text of any
+    length is digested whole and is never shuffled.
     """
     digests = store(project(documents, "doc_id", text_sha256=_DIGEST))
     groups = with_group_totals(digests, "text_sha256", keep_id="max(doc_id)", group_size="count(*)")

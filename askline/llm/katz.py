@@ -103,6 +103,7 @@ class KatzModel:
         ``score`` is the log10 probability of the text and its end. ``base_score`` is the same under
         unigram counts with one half added, for comparison. A null or empty text is the end token alone,
         and an empty table gives an empty result. A model fitted on no rows scores every text 0.
+        Every token of a very long text counts; the text is then a block by itself.
         """
         blocks = map_blocks(documents, lambda block: [block.to_row()], BLOCK)
         questions = [(table, partial(_block_keys, order=n)) for n, table in enumerate(self.tables, start=1)]

@@ -77,6 +77,7 @@ class LanguageIdentifier:
         """A struct of the likeliest ``lang`` of a text column and its probability, ``score``.
 
         A text that is null or has no letter is ``und`` with score 0. Ties go to the first language by name.
+        All windows of a text vote by their length, however long the text is.
         """
         predict = partial(_predict, languages=self.languages, network=self.network, width=self.window_bytes)
         return map_texts(text, predict, "lang string, score double")

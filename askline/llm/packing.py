@@ -29,7 +29,8 @@ def pack(pieces: DataFrame, capacity: int, nearly_full: float = 0.99, leaf_items
     Other columns pass through, unless they have one of these two names. Repeated rows are packed
     separately, and an empty table gives an empty result. A row whose length is null or outside 1 to
     ``capacity`` gets nulls for its place. A leaf gets up to about ``leaf_items`` pieces and any other
-    node four times as many; bins that are too many to share a node stay as they are.
+    node four times as many; bins that are too many to share a node stay as they are. Pieces of equal length
+    are taken in the order in which they are read, so which of them share a sequence follows the partitioning.
     """
     items = store(project(pieces, item="monotonically_increasing_id()", fill="BIGINT(length)", row="struct(*)"))
     shares_a_bin = f"fill BETWEEN 1 AND {capacity - 1}"

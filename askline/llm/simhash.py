@@ -46,6 +46,7 @@ def group_near_duplicates(
     A group is everything that chains of fingerprints within ``max_distance`` bits connect; texts
     without words are linked like any other. Repeated rows each get their result. A null id names
     no group, so a group of only such rows has none. An empty table gives an empty result.
+    Every shingle of a text votes, however long the text, and a tied vote leaves its bit 0.
     """
     labelled = _labelled(documents, shingle_words, max_distance)
     groups = with_group_totals(labelled, "component", component_id="min(doc_id)")

@@ -66,6 +66,7 @@ class Archive:
         Among pages with equal payloads, the smallest id is the response and the others revisit it;
         a null id comes last. Null html is the empty payload, and a page without a URL gets a URN.
         Rows that are equal in all three columns give one record. An empty table gives an empty archive.
+        A page of any length is one record and is never truncated.
         """
         addressed = _addressed(pages, "CAST(html AS BINARY)", "page_id", "url")
         urn = f"concat('{_PAGE_URN}', coalesce(CAST(page_id AS STRING), 'none'))"

@@ -33,7 +33,8 @@ def odd_turns(template: ChatTemplate = ChatTemplate()) -> list[tuple]:
 def in_order(rows: list[tuple]) -> dict[int | None, list[tuple[str, str]]]:
     """The role and text of each conversation's turns."""
     filled = [(conv_id, turn is None, turn or 0, role or "", text or "") for conv_id, turn, role, text in rows]
-    return {key: [row[3:] for row in sorted(row for row in filled if row[0] == key)] for key in {row[0] for row in rows}}
+    ids = {row[0] for row in rows}
+    return {conv_id: [row[3:] for row in sorted(row for row in filled if row[0] == conv_id)] for conv_id in ids}
 
 
 def written_by_hand(turns: list[tuple[str, str]], template: ChatTemplate) -> tuple[str, list[tuple[int, int]]]:

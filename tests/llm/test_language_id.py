@@ -1,9 +1,10 @@
 import random
+from itertools import batched
 
 import numpy as np
 import pytest
 
-from askline.llm.byte_network import ByteNetwork
+from askline.llm.byte_network import PADDING, ByteNetwork
 from askline.llm.language_id import LanguageIdentifier, Training
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -20,6 +21,24 @@ def model(spark):
     return LanguageIdentifier.fit(documents(spark, [*ROWS[:120], *ODD_ROWS, *without_letters]), BRIEF)
 
 
+def test_predictions_equal_a_plain_loop_over_windows_places_and_taps(spark, model):
+    network, width = model.network, model.window_bytes
+    taps = network.filters.reshape(-1, network.embedding.shape[1], network.filters.shape[1])
+
+    def probabilities(window: bytes) -> np.ndarray:
+        padded = window.ljust(width + len(taps), bytes([PADDING]))
+        responses = [sum(network.embedding[padded[at + n]] @ tap for n, tap in enumerate(taps)) for at in range(width)]
+        odds = np.exp(np.maximum(np.max(responses, axis=0) + network.filter_bias, 0) @ network.weights + network.bias)
+        return odds / odds.sum()
+
+    texts = [f"{first[1]} {second[1].upper()}" for first, second in zip(ROWS[:6], ROWS[1:])]
+    found = documents(spark, enumerate(texts)).select("text", model.predict("text")).collect()
+    for text, (lang, score) in found:
+        windows = [bytes(window) for window in batched(text.lower().encode(), width)]
+        shares = np.average([*map(probabilities, windows)], axis=0, weights=[*map(len, windows)])
+        assert (lang, score) == (model.languages[shares.argmax()], pytest.approx(shares.max(), abs=1e-4))
+
+
 def test_gradients_equal_finite_differences():
     draw = np.random.default_rng(1)
     network = ByteNetwork(*(part.astype(float) for part in vars(ByteNetwork.untrained(3, (1, 3), 2, 2, draw)).values()))

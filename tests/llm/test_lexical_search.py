@@ -24,7 +24,8 @@ def by_scoring_everything(rows: list[tuple], queries: list[tuple], k: int, scori
     def score(own: Counter, terms: set[str]) -> int:
         norm = 100 - scoring.b_percent + scoring.b_percent * own.total() * len(corpus) // all_terms
         weights = {term: math.floor(1000 * math.log((2 * len(corpus) + 2) / (2 * holders[term] + 1))) for term in terms}
-        return sum(weights[term] * (10**9 * own[term] // (1000 * own[term] + scoring.k1_tenths * norm)) for term in terms)
+        damping = scoring.k1_tenths * norm
+        return sum(weights[term] * (10**9 * own[term] // (1000 * own[term] + damping)) for term in terms)
 
     ranked = []
     for item in {item for item, _ in queries}:

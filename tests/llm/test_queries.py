@@ -1,7 +1,8 @@
 """The corpus queries on a sample of real size, against plain statements of what they return."""
 
 import random
-from hashlib import sha256
+from base64 import b32encode
+from hashlib import sha1, sha256
 from zlib import crc32
 
 import pyarrow.parquet as pq
@@ -26,6 +27,13 @@ def remainders(corpus, divisor: int) -> list[int]:
     return [crc32(str(doc_id).encode()) % divisor for doc_id in corpus.index]
 
 
+def test_every_page_comes_back_from_the_archive(spark, tiny_dir):
+    pages = pq.read_table(f"{tiny_dir}/pages.parquet").to_pandas().set_index("page_id").sort_index()
+    found = queries.archived_pages(spark, tiny_dir).toArrow().to_pandas().set_index("page_id").sort_index()
+    assert found.payload_digest.tolist() == [b32encode(sha1(html.encode()).digest()).decode() for html in pages.html]
+    assert (found.record_type == "revisit").tolist() == pages.html.duplicated().tolist()
+
+
 def test_held_out_languages_are_recognised(spark, small_dir, corpus):
     found = by_document(queries.predicted_languages, spark, small_dir)
     assert found.held_out.tolist() == [remainder == 2 for remainder in remainders(corpus, 4)]
