@@ -21,14 +21,16 @@ from askline.llm.edit_distance import banded_distances, code_points
 from askline.operators.frames import aggregate, derive, only_row, project
 from askline.operators.lookup import Lookup
 from askline.operators.ranking import number_rows
-from askline.session import shuffle_width
+from askline.session import shuffle_width, task_rows
 
 MATCHES = "id bigint, match_id bigint, edits bigint"
 
 _CHUNK = 5
 _BITS_PER_CHARACTER = 4
+_FEWEST_TILE_ROWS, _MOST_TILE_ROWS = 8, 512
 _TILE_GROWTH = 16
-_SEEKERS_AT_ONCE = 512
+_SEATS_WORTH_A_TASK, _FEWEST_TASKS = 20_000, 8
+_PAIRS_WORTH_A_BITMAP = 16
 
 
 def crowds_of(members: DataFrame) -> DataFrame:
@@ -44,12 +46,13 @@ def earliest_matches(
 
     ``strings`` also has ``id``, ``rank``, ``string`` and ``size``. ``keep`` stores a table.
     """
-    seats = number_rows(project(strings, "id", "rank", "size", crowd="explode(crowds)"), ["rank"], ["crowd"], "seat")
-    tiling = aggregate(seats, ["crowd"], tile_rows=f"{tile_chars} DIV max(size) + 8")
-    tiled = derive(Lookup.of(tiling).join(seats, ["crowd"]), tile="(seat - 1) DIV tile_rows")
+    tile_rows = f"least({tile_chars} DIV longest + {_FEWEST_TILE_ROWS}, {_MOST_TILE_ROWS})"
+    tiled = derive(_seated(strings, keep), tile=f"(seat - 1) DIV {tile_rows}")
     seekers = seated = keep(tiled.select("id", "crowd", "seat", "tile"))
-    (last_tile,) = only_row(aggregate(seated, last="coalesce(max(tile), -1)"))
+    last_tile, seats = only_row(aggregate(seated, last="coalesce(max(tile), -1)", seats="count(*)"))
+    tasks = min(seats // _SEATS_WORTH_A_TASK + _FEWEST_TASKS, shuffle_width(strings.sparkSession))
     texts, tried, stop = strings.select("id", "string", "crowds"), 0, 1
+    search = partial(_search, percent=percent, chars=8 * tile_chars)
     while tried <= last_tile:
         calls = derive(seekers, rival_tile=f"explode(sequence({tried}L, least(tile, {stop - 1})))", is_seeker="true")
         called = calls.select("crowd", "tile", "rival_tile").distinct()
@@ -61,10 +64,10 @@ def earliest_matches(
             is_seeker="max(is_seeker)",
             is_rival="NOT min(is_seeker)",
         )
-        spread = both.join(texts, "id").repartition(shuffle_width(strings.sparkSession), "crowd", "tile", "rival_tile")
+        spread = both.join(texts, "id").repartition(tasks, "crowd", "tile", "rival_tile")
         ordered = spread.sortWithinPartitions("crowd", "tile", "rival_tile", "seat")
         meetings = derive(ordered, meeting="xxhash64(crowd, tile, rival_tile)")
-        found = keep(meetings.mapInArrow(partial(_search, percent=percent, chars=tile_chars), f"crowd bigint, {MATCHES}"))
+        found = keep(meetings.mapInArrow(search, f"crowd bigint, {MATCHES}"))
         yield found.drop("crowd")
         seekers = seekers.where(f"tile >= {stop}").join(found, ["crowd", "id"], "anti")
         tried, stop = stop, stop * _TILE_GROWTH
@@ -74,7 +77,7 @@ def first_matches(rows: pa.Table, percent: int) -> pa.Table:
     """The first close rival of each seeker in whole meetings of two tiles. Rivals are tried in growing runs."""
     strings, sizes = rows["string"].to_numpy(), pc.utf8_length(rows["string"]).to_numpy().astype(np.int64)
     meetings = zip(*np.unique(rows["meeting"], return_index=True, return_counts=True)[1:])
-    seekers, rivals = np.hstack([first + _candidates(rows.slice(first, count), percent) for first, count in meetings])
+    seekers, rivals = np.hstack([int(first) + _candidates(rows.slice(first, n), percent) for first, n in meetings])
     turns = places_within(np.diff(np.flatnonzero(np.diff(seekers, prepend=-1, append=-1))))
     match, edits, run = np.full(len(rows), -1), np.zeros(len(rows), np.int64), 2
     while len(seekers):
@@ -91,6 +94,16 @@ def first_matches(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table([*matched.columns, *found], ["crowd", "id", "match_id", "edits"])
 
 
+def _seated(strings: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each ``id`` in each ``crowd`` with its ``seat`` by rank, and the size of the crowd's ``longest`` string."""
+    rows = keep(project(strings, "id", "rank", "size", crowd="explode(crowds)"))
+    crowds = Lookup.of(aggregate(rows, ["crowd"], longest="max(size)", members="count(*)"))
+    if crowds.frame.where(f"members > {task_rows(strings.sparkSession)}").isEmpty():
+        over = "OVER (PARTITION BY crowd"
+        return derive(rows, seat=f"row_number() {over} ORDER BY rank)", longest=f"max(size) {over})")
+    return crowds.join(number_rows(rows, ["rank"], ["crowd"], "seat"), ["crowd"])
+
+
 def _search(batches: Iterator[pa.RecordBatch], percent: int, chars: int) -> Iterator[pa.RecordBatch]:
     """Small meetings are searched together, so that their pairs can be aligned at once."""
     held = []
@@ -113,19 +126,17 @@ def _candidates(meeting: pa.Table, percent: int) -> np.ndarray:
     """
     sizes = pc.utf8_length(meeting["string"]).to_numpy().astype(np.int64)
     seekers, rivals = (np.flatnonzero(meeting[role]) for role in ("is_seeker", "is_rival"))
-    chunks, substrings = _bitmaps(meeting["string"].to_pylist(), sizes)
-    lacks, lower = (~substrings[rivals]).astype(np.float32).T, _lower_crowds(meeting)
-    pairs = [np.empty((2, 0), np.int32)]
-    for some in np.split(seekers, range(_SEEKERS_AT_ONCE, len(seekers), _SEEKERS_AT_ONCE)):
-        limits = np.maximum(sizes[some, None], sizes[rivals]) * percent // 100
-        possible = (rivals < some[:, None]) & (np.abs(sizes[some, None] - sizes[rivals]) <= limits)
-        possible &= (lower[some] @ lower[rivals].T == 0) & (chunks[some].astype(np.float32) @ lacks <= limits)
-        left, right = np.nonzero(possible)
-        pairs.append(np.array([some[left], rivals[right]], np.int32))
-    return np.hstack(pairs)
-
-
-def _bitmaps(strings: list[str], sizes: np.ndarray) -> np.ndarray:
+    lower, limits = _lower_crowds(meeting), np.maximum(sizes[seekers, None], sizes[rivals]) * percent // 100
+    possible = (rivals < seekers[:, None]) & (np.abs(sizes[seekers, None] - sizes[rivals]) <= limits)
+    possible &= lower[seekers] @ lower[rivals].T == 0
+    if np.count_nonzero(possible) > _PAIRS_WORTH_A_BITMAP * len(meeting):
+        chunks, substrings = _bitmaps(meeting["string"].to_numpy(), sizes)
+        possible &= chunks[seekers].astype(np.float32) @ (~substrings[rivals]).astype(np.float32).T <= limits
+    left, right = np.nonzero(possible)
+    return np.array([seekers[left], rivals[right]], np.int32)
+
+
+def _bitmaps(strings: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each string, a bitmap of its successive chunks and one of all its substrings of that width."""
     codes, counts = code_points("".join(strings)), np.maximum(sizes - _CHUNK + 1, 0)
     owners, places = np.repeat(np.arange(len(sizes)), counts), places_within(counts)

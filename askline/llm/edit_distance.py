@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -50,8 +51,10 @@ def banded_distances(lefts: Sequence[str], rights: Sequence[str], limits: np.nda
     narrower bands. Its cost then follows its true distance rather than its limit.
     """
     limits = np.broadcast_to(limits, len(lefts))
-    pairs = [_middles(*pair) if limit >= _WORD_BITS else pair for *pair, limit in zip(lefts, rights, limits.tolist())]
-    sizes = np.array([(len(left), len(right)) for left, right in pairs], np.int64).reshape(-1, 2)
+    pairs = list(zip(lefts, rights))
+    for number in np.flatnonzero(limits >= _WORD_BITS):
+        pairs[number] = _middles(*pairs[number])
+    sizes = np.fromiter(map(len, chain.from_iterable(pairs)), np.int64).reshape(-1, 2)
     distances, bands = limits + 1, np.abs(sizes[:, 0] - sizes[:, 1]) + 2 * _WORD_BITS - 1
     pending = np.flatnonzero(np.abs(sizes[:, 0] - sizes[:, 1]) <= limits)
     while len(pending):
@@ -62,7 +65,7 @@ def banded_distances(lefts: Sequence[str], rights: Sequence[str], limits: np.nda
             columns = int(longer[queue[0]]) * 3 // 2 + 32
             count = min(np.searchsorted(longer[queue], columns), _CELLS_AT_ONCE // columns + 1)
             some, queue = queue[:count], queue[count:]
-            distances[some] = _aligned([pairs[number] for number in some], sizes[some], bands[some])
+            distances[some] = _aligned([pairs[number] for number in some.tolist()], sizes[some], bands[some])
         pending, bands = pending[(distances > bands)[pending] & (bands < limits)[pending]], 4 * bands
     return distances
 
@@ -121,9 +124,13 @@ def _matches(rows: np.ndarray, characters: np.ndarray, lane: int, width: int) ->
 
 
 def _padded(strings: Sequence[str], width: int) -> np.ndarray:
-    """A matrix of code points, in the smallest type that holds them."""
-    codes = code_points("".join(string.ljust(width, "\0") for string in strings)).reshape(len(strings), width)
-    return codes.astype(np.min_scalar_type(codes.max(initial=0)))
+    """A matrix of code points, which are single bytes where the text allows it."""
+    joined = "".join([string.ljust(width, "\0") for string in strings])
+    try:
+        codes = np.frombuffer(joined.encode("latin-1"), np.uint8)
+    except UnicodeEncodeError:
+        codes = code_points(joined)
+    return codes.reshape(len(strings), width)
 
 
 def _middles(left: str, right: str) -> tuple[str, str]:

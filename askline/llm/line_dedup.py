@@ -21,6 +21,7 @@ from askline.operators.frames import aggregate, derive, derive_once, project, un
 from askline.operators.ranking import first_in_groups
 
 _PLACE = (*IDENTITY, "line_no")
+_BLANKS = (" ", r"\t", r"\r")
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,9 @@ def _split(text: str) -> str:
 
 
 def _trimmed(line: str) -> str:
-    return rf"btrim({line}, ' \t\r')"
+    """``btrim`` walks through the whole line, so it is spared the many lines that need no trimming."""
+    padded = " OR ".join(f"{end}({line}, '{blank}')" for end in ("startswith", "endswith") for blank in _BLANKS)
+    return f"IF({padded}, btrim({line}, '{''.join(_BLANKS)}'), {line})"
 
 
 def _cleaned(documents: DataFrame, rule: LineRule) -> DataFrame:

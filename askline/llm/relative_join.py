@@ -67,14 +67,16 @@ class RelativeIndex:
         """Pairs of ``id`` and ``other``, and each ``id`` of the crowded buckets that may hold further close pairs."""
         met = keep(meetings(strings, self.percent, 1, self.cell_segments))
         demands = keep(_demands(met))
-        members = keep(_of_open_buckets(project(met.where("is_crowded"), "id", "segments", bucket="other"), demands))
+        members = keep(aggregate(met.where("is_crowded"), ["other AS bucket", "id"], segments="max(segments)"))
+        members = keep(_of_open_buckets(members, demands))
         pairs = [_pairs(met, demands)]
         for fineness in _NARROWER:
             large = Lookup.of(aggregate(members, ["bucket"], rows="count(*)").where(f"rows > {self.bucket_rows}"))
             if large.frame.isEmpty():
                 break
             retried, others = (large.join(members, ["bucket"], how) for how in ("semi", "anti"))
-            met = keep(meetings(keep(_among(strings, retried)), self.percent, fineness, self.cell_segments))
+            strings = keep(_among(strings, retried))
+            met = keep(meetings(strings, self.percent, fineness, self.cell_segments))
             demands = keep(_demands(met))
             members = keep(union([others, _of_open_buckets(retried, demands)]))
             pairs.append(_pairs(met, demands).where("needed > 0"))
@@ -82,9 +84,9 @@ class RelativeIndex:
 
     def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The ``MATCHES`` among pairs. Those of similar length go to the same tasks, to be aligned together."""
-        sides = pairs.join(project(texts, other="id", other_rank="rank", other_string="string"), "other").join(texts, "id")
+        others = project(texts, other="id", other_rank="rank", other_string="string")
         ordered = project(
-            sides,
+            pairs.join(others, "other").join(texts, "id"),
             "string",
             "other_string",
             later="IF(rank > other_rank, id, other)",
@@ -123,6 +125,6 @@ def _among(strings: DataFrame, wanted: DataFrame) -> DataFrame:
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         budgets = batch["budget"].to_numpy()
-        edits = banded_distances(batch["string"].to_pylist(), batch["other_string"].to_pylist(), budgets)
+        edits = banded_distances(*(batch[side].to_numpy(False) for side in ("string", "other_string")), budgets)
         aligned = pa.record_batch({"id": batch["later"], "match_id": batch["earlier"], "edits": edits})
         yield aligned.filter(edits <= budgets)

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from askline.functions.sql import first_match, struct
-from askline.llm.batches import chunks, places_within, starts_of
+from askline.llm.batches import chunks, joined_bytes, places_within, starts_of
 from askline.llm.edit_distance import code_points
 from askline.operators.frames import aggregate, derive, project
 from askline.session import shuffle_width
@@ -29,10 +29,12 @@ from askline.session import shuffle_width
 SMALL_BUCKET = 16
 
 _WINDOWS_PER_TIER, _FEWEST_SEGMENTS = 3, 12
-_CHUNK_BYTES, _ENTRIES_AT_ONCE = 1 << 16, 1 << 19
+_CHUNK_BYTES, _ENTRIES_AT_ONCE = 1 << 16, 400_000
 _BASE, _MIXER = 0x9E3779B1, np.uint32(0x85EBCA6B)
-_ENTRY = np.dtype([("bucket", "<i8"), ("id", "<i8"), ("size", "<i4"), ("place", "<i4"), ("segments", "<i8")])
-_MEETINGS = "id bigint, other bigint, is_crowded boolean, segments bigint, spare bigint"
+# A bucket's hash leaves so many low bits free, for sorting entries by bucket and then by arrival.
+_ARRIVAL_BITS = 28
+_ENTRY = np.dtype([("bucket", "<u8"), ("name", "<i8"), ("id", "<i8"), ("size", "<i4"), ("place", "<i4"), ("own", "?")])
+_MEETINGS = "id bigint, other bigint, is_crowded boolean, spare bigint, segments bigint"
 
 
 class Tier(NamedTuple):
@@ -59,7 +61,8 @@ def meetings(strings: DataFrame, percent: int, fineness: int, cell_segments: int
     Segments are so narrow that a string has more of them than the ``percent`` edits it may take, and
     ``fineness`` times narrower still. A close partner holds at least the ``spare`` ones, those beyond the edits.
     A row says that so many ``segments`` of ``id`` occur in the ``other`` string. If ``is_crowded``, it says instead
-    that ``id`` is a member of the bucket ``other``, with so many of its own segments, perhaps none.
+    that ``id`` is a member of the bucket ``other``, with so many of its own segments, perhaps none. A crowded
+    bucket is named after its first member, so those that near copies share become a few.
     """
     counts = dict(aggregate(strings, ["size"], strings="count(*)").collect())
     if not (tiers := plan_tiers(counts, percent, fineness, cell_segments)):
@@ -149,88 +152,87 @@ class _CellIndex:
         """Index the rows' segments and probe with all their substrings. Says whether it is time to ``report``."""
         ids, sizes, starts = (rows[name].to_numpy() for name in ("id", "size", "start"))
         lengths, width = pc.utf8_length(rows["piece"]).to_numpy(), self._tier.width
-        firsts, (front, back) = starts_of(lengths), _substring_hashes(rows["piece"], width)
-        slots = self._slots(front, back)
+        firsts, (hashes, check_bits) = starts_of(lengths), _substring_hashes(rows["piece"], width)
         counts = ((starts + lengths).clip(self._window.start, self._window.stop) - self._window.start) // width
         counts *= (sizes >= self._tier.low) & (starts <= self._window.start)
         own = np.repeat(firsts + self._window.start - starts, counts) + places_within(counts) * width
-        self._bitmap[slots[own]] = True
-        passed = self._bitmap.take(slots)
-        hits, is_segment = np.flatnonzero(passed), np.zeros_like(passed)
-        is_segment[own] = True
+        slots, masks = self._bits(hashes)
+        np.bitwise_or.at(self._bitmap, slots[own], masks[own])
+        passed = self._bitmap.take(slots) & masks == masks
+        hits, is_own = np.flatnonzero(passed), np.zeros_like(passed)
+        is_own[own] = True
 
         owners = np.repeat(np.arange(len(rows)), np.diff(np.searchsorted(hits, firsts), append=len(hits)))
         inside = hits + width <= (firsts + lengths)[owners]
         hits, owners = hits[inside], owners[inside]
         entries = np.empty(len(hits), _ENTRY)
-        entries["bucket"], entries["segments"] = front[hits].astype(np.int64) << 32 | back[hits], is_segment[hits]
-        entries["id"], entries["size"], entries["place"] = ids[owners], sizes[owners], hits + (starts - firsts)[owners]
+        entries["bucket"] = (hashes[hits].astype(np.uint64) << 4 | check_bits[hits] >> 28) << _ARRIVAL_BITS
+        entries["name"] = entries["id"] = ids[owners]
+        entries["size"], entries["own"] = sizes[owners], is_own[hits]
+        entries["place"] = hits + (starts - firsts)[owners]
         self._entries.append(entries)
         self._room -= len(entries)
         return self._room <= 0
 
     def report(self, next_size: int) -> Iterator[pa.RecordBatch]:
         """What met since the last report. Only the segments that a string of ``next_size`` can reach are kept."""
-        entries, known = np.concatenate(self._entries, dtype=_ENTRY), len(self._entries[0])
-        in_reach = (entries["segments"] > 0) & (entries["size"] - self._edits(entries) <= next_size)
-        order = np.argsort(entries["bucket"])
-        equal = np.diff(entries["bucket"][order]) == 0
-        shared = np.sort(order[np.append(equal, False) | np.append(False, equal)] if len(order) else order)
-        shared = shared[np.argsort(entries["bucket"][shared], kind="stable")]
-        _, firsts, counts = np.unique(entries["bucket"][shared], return_index=True, return_counts=True)
-        crowded = np.repeat(counts > SMALL_BUCKET, counts)
+        entries, known = np.frombuffer(bytearray().join(self._entries), _ENTRY), len(self._entries[0])
+        keys = np.sort(entries["bucket"] | np.arange(len(entries), dtype=np.uint64))
+        repeats = np.zeros(len(keys) + 1, bool)
+        repeats[1:-1] = keys[1:] ^ keys[:-1] < 1 << _ARRIVAL_BITS
+        is_shared = repeats[:-1] | repeats[1:]
+        shared = (keys[is_shared] & (1 << _ARRIVAL_BITS) - 1).astype(np.int64)
+        firsts = np.flatnonzero(~repeats[:-1][is_shared])
+        counts = np.diff(firsts, append=len(shared))
+        first_of, crowded = np.repeat(firsts, counts), np.repeat(counts > SMALL_BUCKET, counts)
 
         # An entry is paired with those of its bucket that came before it.
         earlier = places_within(counts) * (~crowded & (shared >= known))
-        owners = shared[np.repeat(np.repeat(firsts, counts), earlier) + places_within(earlier)]
+        owners = shared[np.repeat(first_of, earlier) + places_within(earlier)]
         yield from self._pairs(entries.take(owners), entries.take(np.repeat(shared, earlier)))
-        # The latest segments of a crowded bucket are enough to show later strings that it is crowded.
-        yield from self._members(entries.take(shared[crowded]))
-        later = np.cumsum(in_reach[shared][::-1])[::-1]
-        in_reach[shared[later - np.repeat(np.append(later, 0)[firsts + counts], counts) > SMALL_BUCKET]] = False
+        entries["name"][shared[crowded]] = names = entries["name"][shared[first_of[crowded]]]
+        yield from self._summed(entries.take(shared[crowded]), names, is_crowded=True)
+
         if next_size:
+            # The latest segments of a crowded bucket are enough to show later strings that it is crowded.
+            in_reach = entries["own"] & (entries["size"] <= next_size * 100 // (100 - self._percent))
+            later = np.append(np.cumsum(in_reach[shared][::-1])[::-1], 0)
+            in_reach[shared[later[:-1] - np.repeat(later[firsts + counts], counts) > SMALL_BUCKET]] = False
             self._keep(entries.compress(in_reach))
 
     def _pairs(self, owners: np.ndarray, holders: np.ndarray) -> Iterator[pa.RecordBatch]:
         """A segment moves by the edits before it, and those after it must make up the rest of the shrinkage."""
         shift, shrinkage = holders["place"] - owners["place"], owners["size"] - holders["size"]
         lined_up = np.abs(shift) + np.abs(shift + shrinkage) <= self._edits(owners)
-        wanted = lined_up & (owners["segments"] > 0) & (owners["id"] != holders["id"])
+        wanted = lined_up & owners["own"] & (owners["id"] != holders["id"])
         return self._summed(owners.compress(wanted), holders["id"][wanted], is_crowded=False)
 
-    def _members(self, entries: np.ndarray) -> Iterator[pa.RecordBatch]:
-        cell = hash((self._tier.low, self._window.start))
-        return self._summed(entries, entries["bucket"] ^ cell, is_crowded=True)
-
     def _summed(self, entries: np.ndarray, others: np.ndarray, is_crowded: bool) -> Iterator[pa.RecordBatch]:
         spare = entries["size"] // self._tier.width - self._edits(entries)
         keys = {"id": entries["id"], "other": others, "is_crowded": np.full(len(others), is_crowded), "spare": spare}
-        table = pa.table({**keys, "segments": entries["segments"]}).group_by(list(keys), use_threads=False)
-        summed = table.aggregate([("segments", "sum")]).rename_columns([*keys, "segments"])
-        yield from summed.select(["id", "other", "is_crowded", "segments", "spare"]).to_batches()
+        table = pa.table({**keys, "own": entries["own"].astype(np.int64)}).group_by(list(keys), use_threads=False)
+        yield from table.aggregate([("own", "sum")]).rename_columns([*keys, "segments"]).to_batches()
 
     def _keep(self, entries: np.ndarray) -> None:
         self._entries, self._room = [entries], max(len(entries), _ENTRIES_AT_ONCE)
-        self._bitmap = np.zeros(8 << self._room.bit_length(), bool)
-        self._bitmap[self._slots(*(np.uint32(entries["bucket"] >> bits) for bits in (32, 0)))] = True
+        self._bitmap = np.zeros(1 << (self._room // 2).bit_length(), np.uint32)
+        np.bitwise_or.at(self._bitmap, *self._bits((entries["bucket"] >> 32).astype(np.uint32)))
 
-    def _slots(self, front: np.ndarray, back: np.ndarray) -> np.ndarray:
-        slots = front * _MIXER
-        slots += back
-        slots *= _MIXER
-        slots >>= np.uint32(33 - len(self._bitmap).bit_length())
-        return slots
+    def _bits(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each hash's word of the bitmap, and its two bits there."""
+        one = np.uint32(1)
+        return hashes >> 33 - len(self._bitmap).bit_length(), one << (hashes & 31) | one << (hashes >> 5 & 31)
 
     def _edits(self, entries: np.ndarray) -> np.ndarray:
         return entries["size"].astype(np.int64) * self._percent // 100
 
 
 def _substring_hashes(pieces: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the front and the back half of the substring at each place of the pieces laid end to end."""
-    hashes, covered, half = code_points("".join(pieces.to_pylist())), 1, -(-width // 2)
-    while step := min(covered, half - covered):
-        longer = hashes[:-step] * np.uint32(pow(_BASE, covered, 1 << 32))
-        longer += hashes[step:]
-        hashes, covered = longer, covered + step
-    back = hashes[width - half :]
-    return hashes[: len(back)], back
+    """A hash of the substring at each place of the pieces laid end to end, and another of its beginning."""
+    hashes = beginnings = code_points(joined_bytes(pieces)[0].tobytes().decode()) * _MIXER
+    covered = 1
+    while step := min(covered, width - covered):
+        beginnings, hashes = hashes, hashes[:-step] * np.uint32(pow(_BASE, covered, 1 << 32))
+        hashes += beginnings[step:]
+        covered += step
+    return hashes ^ hashes >> 16, beginnings

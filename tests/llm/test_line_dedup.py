@@ -154,8 +154,8 @@ def with_one_opening(count: int) -> list[str]:
 
 
 def test_lines_with_one_opening_are_indexed_again_instead_of_being_paired(spark):
-    lines = with_one_opening(1_600)
-    strings = local_table(spark, ((n, len(line), line) for n, line in enumerate(lines)), "id long, size int, string string")
+    rows = ((n, len(line), line) for n, line in enumerate(with_one_opening(1_600)))
+    strings = local_table(spark, rows, "id bigint, size int, string string")
     pairs, members = RelativeIndex(5, bucket_rows=300)._candidates(strings, store)
     assert [sorted(pair) for pair in pairs.collect()] == [[1_598, 1_599]] and members.count() < 100
 
