@@ -30,7 +30,7 @@ _BITS_PER_CHARACTER = 4
 _FEWEST_TILE_ROWS, _MOST_TILE_ROWS = 8, 512
 _TILE_GROWTH = 16
 _SEATS_WORTH_A_TASK, _FEWEST_TASKS = 20_000, 8
-_PAIRS_WORTH_A_BITMAP = 16
+_PAIRS_WORTH_A_COUNT, _TRIAL_ROWS = 4, 8
 
 
 def crowds_of(members: DataFrame) -> DataFrame:
@@ -44,10 +44,10 @@ def earliest_matches(
 ) -> Iterator[DataFrame]:
     """Tables of ``MATCHES`` among which is each string's earliest match in any of its ``crowds``.
 
-    ``strings`` also has ``id``, ``rank``, ``string`` and ``size``. ``keep`` stores a table.
+    ``strings`` is stored and also has ``id``, ``rank``, ``string`` and ``size``. ``keep`` stores a table.
     """
     tile_rows = f"least({tile_chars} DIV longest + {_FEWEST_TILE_ROWS}, {_MOST_TILE_ROWS})"
-    tiled = derive(_seated(strings, keep), tile=f"(seat - 1) DIV {tile_rows}")
+    tiled = derive(_seated(strings), tile=f"(seat - 1) DIV {tile_rows}")
     seekers = seated = keep(tiled.select("id", "crowd", "seat", "tile"))
     last_tile, seats = only_row(aggregate(seated, last="coalesce(max(tile), -1)", seats="count(*)"))
     tasks = min(seats // _SEATS_WORTH_A_TASK + _FEWEST_TASKS, shuffle_width(strings.sparkSession))
@@ -94,9 +94,9 @@ def first_matches(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table([*matched.columns, *found], ["crowd", "id", "match_id", "edits"])
 
 
-def _seated(strings: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _seated(strings: DataFrame) -> DataFrame:
     """Each ``id`` in each ``crowd`` with its ``seat`` by rank, and the size of the crowd's ``longest`` string."""
-    rows = keep(project(strings, "id", "rank", "size", crowd="explode(crowds)"))
+    rows = project(strings, "id", "rank", "size", crowd="explode(crowds)")
     crowds = Lookup.of(aggregate(rows, ["crowd"], longest="max(size)", members="count(*)"))
     if crowds.frame.where(f"members > {task_rows(strings.sparkSession)}").isEmpty():
         over = "OVER (PARTITION BY crowd"
@@ -129,25 +129,27 @@ def _candidates(meeting: pa.Table, percent: int) -> np.ndarray:
     lower, limits = _lower_crowds(meeting), np.maximum(sizes[seekers, None], sizes[rivals]) * percent // 100
     possible = (rivals < seekers[:, None]) & (np.abs(sizes[seekers, None] - sizes[rivals]) <= limits)
     possible &= lower[seekers] @ lower[rivals].T == 0
-    if np.count_nonzero(possible) > _PAIRS_WORTH_A_BITMAP * len(meeting):
-        chunks, substrings = _bitmaps(meeting["string"].to_numpy(), sizes)
-        possible &= chunks[seekers].astype(np.float32) @ (~substrings[rivals]).astype(np.float32).T <= limits
+    # Among near copies no chunks are missing, as a few of them show, and counting them for all would be a waste.
+    strings, few = meeting["string"].to_numpy(), slice(None, None, len(meeting) // _TRIAL_ROWS + 1)
+    are_many = np.count_nonzero(possible) > _PAIRS_WORTH_A_COUNT * len(meeting)
+    if are_many and (_missing_chunks(strings[few], sizes[few]) > sizes[few] * percent // 100).mean() > 0.2:
+        possible &= _missing_chunks(strings, sizes)[np.ix_(seekers, rivals)] <= limits
     left, right = np.nonzero(possible)
     return np.array([seekers[left], rivals[right]], np.int32)
 
 
-def _bitmaps(strings: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each string, a bitmap of its successive chunks and one of all its substrings of that width."""
+def _missing_chunks(strings: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For every two strings, at least how many of the first one's successive chunks the second holds nowhere."""
     codes, counts = code_points("".join(strings)), np.maximum(sizes - _CHUNK + 1, 0)
     owners, places = np.repeat(np.arange(len(sizes)), counts), places_within(counts)
     hashes = np.zeros(max(len(codes) - _CHUNK + 1, 0), np.uint32)
     for offset in range(_CHUNK):
         hashes = (hashes + codes[offset : offset + len(hashes)]) * np.uint32(0x9E3779B1)
-    bitmaps = np.zeros((2, len(sizes), _BITS_PER_CHARACTER * sizes.max() + 512), bool)
-    bits = hashes[starts_of(sizes)[owners] + places].astype(np.int64) * bitmaps.shape[2] >> 32
+    chunks, substrings = np.zeros((2, len(sizes), _BITS_PER_CHARACTER * sizes.max() + 512), np.float32)
+    bits = hashes[starts_of(sizes)[owners] + places].astype(np.int64) * chunks.shape[1] >> 32
     is_chunk = places % _CHUNK == 0
-    bitmaps[0, owners[is_chunk], bits[is_chunk]] = bitmaps[1, owners, bits] = True
-    return bitmaps
+    chunks[owners[is_chunk], bits[is_chunk]] = substrings[owners, bits] = 1
+    return chunks.sum(axis=1, keepdims=True) - chunks @ substrings.T
 
 
 def _lower_crowds(meeting: pa.Table) -> np.ndarray:

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 _WORD_BITS = 64
 _CELLS_AT_ONCE = 1 << 21
 _COLUMNS_AT_ONCE = 128
+_PAIRS_WORTH_TRANSPOSING = 128
 
 
 def banded_distance(left: str, right: str, limit: int) -> int:
@@ -73,54 +73,93 @@ def banded_distances(lefts: Sequence[str], rights: Sequence[str], limits: np.nda
 def _aligned(pairs: Sequence[Sequence[str]], sizes: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """Myers' algorithm on all pairs at once, each in the ``limit`` + 1 diagonals that a cheap enough path can use.
 
-    A narrow band is one integer of an array. Wide bands lie side by side in one long integer, with
-    spare bits between them to catch the carries. Shorter pairs get a common ending, which costs no edits.
+    Every pair has a lane of bits. Shorter pairs get a common ending, which costs no edits.
     """
     gaps, width, columns = sizes[:, 0] - sizes[:, 1], int(limits.max()) + 1, int(sizes[:, 1].max())
-    leads, is_narrow = (limits - gaps) // 2, width <= _WORD_BITS
-    lane = np.min_scalar_type(2**width - 1).itemsize if is_narrow else width // 8 + 1
-
-    def vectors(lanes: np.ndarray) -> np.ndarray | int:
-        return lanes.view(f"<u{lane}") if is_narrow else int.from_bytes(lanes.tobytes(), "little")
-
-    def lowest_bits(counts: np.ndarray) -> np.ndarray:
-        return np.packbits(np.arange(8 * lane) < counts[:, None], axis=1, bitorder="little")
-
-    rows = _padded(["\0" * lead + left for (left, _), lead in zip(pairs, leads.tolist())], columns + 8 * lane)
+    leads, lanes = (limits - gaps) // 2, _NarrowLanes(width) if width <= _WORD_BITS else _WideLanes(width)
+    rows = _padded(["\0" * lead + left for (left, _), lead in zip(pairs, leads.tolist())], columns + 8 * lanes.size)
     characters = _padded([right for _, right in pairs], columns)
-    band, falls = vectors(lowest_bits(np.full(len(pairs), width))), vectors(lowest_bits(leads))
-    last_diagonal = vectors(lowest_bits(leads + gaps + 1) ^ lowest_bits(leads + gaps))
-    rises, distances = band ^ falls, np.abs(gaps)
-    for first in range(0, columns, _COLUMNS_AT_ONCE):
+    band, falls, below_last, up_to_last = (
+        lanes.of(np.packbits(np.arange(8 * lanes.size) < bits[:, None], bitorder="little"))
+        for bits in (np.full(len(pairs), width), leads, leads + gaps, leads + gaps + 1)
+    )
+    rises, last_diagonal = band ^ falls, below_last ^ up_to_last
+    distances, running = np.abs(gaps), np.arange(len(pairs))
+    for done in range(_COLUMNS_AT_ONCE, columns + _COLUMNS_AT_ONCE, _COLUMNS_AT_ONCE):
         unchanged_there = []
-        for lanes in _matches(rows[:, first:], characters[:, first : first + _COLUMNS_AT_ONCE], lane, width):
-            matches = vectors(lanes)
+        for matches in lanes.matches(rows, characters[:, :_COLUMNS_AT_ONCE]):
             unchanged = ((((matches & rises) + rises) ^ rises) | matches | falls) & band
             gains, losses, above = falls | band ^ (unchanged | rises), unchanged & rises, unchanged >> 1 & band
             rises, falls = losses | band ^ (above | gains), above & gains
             unchanged_there.append(unchanged & last_diagonal)
-        if not is_narrow:
-            joined = b"".join(bits.to_bytes(lane * len(pairs), "little") for bits in unchanged_there)
-            unchanged_there = np.frombuffer(joined, np.uint8).reshape(-1, len(pairs), lane)
-        distances += len(unchanged_there) - np.count_nonzero(unchanged_there, axis=(0, 2))
-        if (distances > limits).all():
+        distances[running] += len(unchanged_there) - lanes.count(unchanged_there, (leads + gaps)[running])
+        rows, characters = rows[:, _COLUMNS_AT_ONCE:], characters[:, _COLUMNS_AT_ONCE:]
+        # Pairs that have ended or passed their limit give up their lanes.
+        if not (undecided := ((distances <= limits) & (sizes[:, 1] > done))[running]).any():
             break
+        if undecided.mean() < 0.8:
+            rows, characters, running = rows[undecided], characters[undecided], running[undecided]
+            band, rises, falls, last_diagonal = (lanes.only(v, undecided) for v in (band, rises, falls, last_diagonal))
     return np.minimum(distances, limits + 1)
 
 
-def _matches(rows: np.ndarray, characters: np.ndarray, lane: int, width: int) -> np.ndarray:
-    """By column and pair, ``lane`` bytes whose bit i says whether the column's character is that of row column + i."""
+class _NarrowLanes:
+    """Bands of up to 64 bits, each one integer of an array."""
+
+    def __init__(self, width: int) -> None:
+        self.width, self.size = width, np.min_scalar_type(2**width - 1).itemsize
+
+    def of(self, packed: np.ndarray) -> np.ndarray:
+        return packed.view(f"<u{self.size}")
+
+    def only(self, vector: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        return vector[wanted]
+
+    def matches(self, rows: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        """For each column, lanes whose bit i says whether its character is that of row column + i."""
+        return self.of(_bit_by_bit(rows, characters, self.width, self.size))
+
+    def count(self, vectors: list[np.ndarray], bits: np.ndarray) -> np.ndarray:
+        """In how many of the vectors each lane has its one bit, at the given place, set."""
+        return np.count_nonzero(vectors, axis=0)
+
+
+class _WideLanes:
+    """Wider bands, side by side in one long integer. Spare bits between them catch carries and counts."""
+
+    def __init__(self, width: int) -> None:
+        self.width, self.size = width, width // 8 + 2
+
+    def of(self, packed: np.ndarray) -> int:
+        return int.from_bytes(packed, "little")
+
+    def only(self, vector: int, wanted: np.ndarray) -> int:
+        return self.of(self._bytes(vector, len(wanted))[wanted])
+
+    def matches(self, rows: np.ndarray, characters: np.ndarray) -> Iterator[int]:
+        if len(rows) >= _PAIRS_WORTH_TRANSPOSING:
+            return map(self.of, _bit_by_bit(rows, characters, self.width, self.size))
+        equal = (rows[:, column : column + 8 * self.size] == own[:, None] for column, own in enumerate(characters.T))
+        return (self.of(np.packbits(bits, bitorder="little")) for bits in equal)
+
+    def count(self, vectors: list[int], bits: np.ndarray) -> np.ndarray:
+        low, high = self._bytes(sum(vectors), len(bits))[np.arange(len(bits)), [bits // 8, bits // 8 + 1]].astype(int)
+        return (low | high << 8) >> bits % 8
+
+    def _bytes(self, vector: int, lanes: int) -> np.ndarray:
+        return np.frombuffer(vector.to_bytes(self.size * lanes, "little"), np.uint8).reshape(lanes, self.size)
+
+
+def _bit_by_bit(rows: np.ndarray, characters: np.ndarray, width: int, size: int) -> np.ndarray:
+    """The bytes of every column's lanes of matches, from one comparison of all columns for each bit."""
     columns = characters.shape[1]
-    if width > _WORD_BITS:
-        equal = sliding_window_view(rows, 8 * lane, axis=1)[:, :columns] == characters[:, :, None]
-        return np.packbits(equal, axis=2, bitorder="little").swapaxes(0, 1)
-    rows, characters = np.ascontiguousarray(rows[:, : columns + width].T), np.ascontiguousarray(characters.T)
-    planes = np.zeros((lane, *characters.shape), np.uint8)
+    rows, characters = (np.ascontiguousarray(part.T) for part in (rows[:, : columns + width], characters))
+    planes = np.zeros((size, *characters.shape), np.uint8)
     for bit in reversed(range(width)):
         plane = planes[bit // 8]
         plane += plane
         plane += (rows[bit : bit + columns] == characters).view(np.uint8)
-    return np.stack(planes, axis=2)
+    return np.stack(planes, axis=2).reshape(columns, -1)
 
 
 def _padded(strings: Sequence[str], width: int) -> np.ndarray:
@@ -134,8 +173,11 @@ def _padded(strings: Sequence[str], width: int) -> np.ndarray:
 
 
 def _middles(left: str, right: str) -> tuple[str, str]:
-    """Two strings without what they begin and end with alike."""
-    shorter, (first, second) = min(len(left), len(right)), map(code_points, (left, right))
+    """Two strings without what they begin and end with alike, unless that is too little to be worth measuring."""
+    shorter = min(len(left), len(right))
+    if not (left.startswith(right[: shorter // 8]) or left.endswith(right[len(right) - shorter // 8 :])):
+        return left, right
+    first, second = code_points(left), code_points(right)
     head = int(np.append(first[:shorter] != second[:shorter], True).argmax())
     tail = int(np.append(first[::-1][: shorter - head] != second[::-1][: shorter - head], True).argmax())
     return left[head : len(left) - tail], right[head : len(right) - tail]

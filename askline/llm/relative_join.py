@@ -57,7 +57,7 @@ class RelativeIndex:
             crowds = keep(crowds_of(members))
             wanted = union([project(pairs, id="explode(array(id, other))"), crowds.select("id")])
             texts = keep(_among(strings, wanted).select("id", "rank", "size", "string"))
-            in_crowds = earliest_matches(texts.join(crowds, "id"), self.percent, self.tile_chars, keep)
+            in_crowds = earliest_matches(keep(texts.join(crowds, "id")), self.percent, self.tile_chars, keep)
             found = union([self._verified(pairs, texts), *in_crowds])
             ranked = found.join(project(texts, "rank", match_id="id"), "match_id")
             best = aggregate(ranked, ["id"], best="min(struct(rank, match_id, edits))")
@@ -74,7 +74,7 @@ class RelativeIndex:
             large = Lookup.of(aggregate(members, ["bucket"], rows="count(*)").where(f"rows > {self.bucket_rows}"))
             if large.frame.isEmpty():
                 break
-            retried, others = (large.join(members, ["bucket"], how) for how in ("semi", "anti"))
+            retried, others = (keep(large.join(members, ["bucket"], how)) for how in ("semi", "anti"))
             strings = keep(_among(strings, retried))
             met = keep(meetings(strings, self.percent, fineness, self.cell_segments))
             demands = keep(_demands(met))
