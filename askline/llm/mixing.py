@@ -1,8 +1,9 @@
 """Mixing sources to target weights, as shuffled shards of fixed-size blocks of words.
 
-The documents of a source are laid end to end in a seeded order, repeated if need be, and the
-source's target is cut from that stream in blocks. A splitting tree deals these exact quotas
-to the shards, so the mix is right to the word overall and unbiased within every shard.
+The documents of a source are laid end to end and cut into blocks. A splitting tree divides the source's
+exact quota of blocks among the shards, and each shard draws its own from a permutation of all that the
+source offers. No block is drawn twice before every other was drawn once. The last draw is cut short, so
+the mix is right to the word overall, and it is unbiased within every shard.
 """
 
 from __future__ import annotations
@@ -11,13 +12,12 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count, cycle, islice
+from itertools import cycle, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askline.llm.batches import map_texts, split_words
 from askline.llm.documents import IDENTITY, attach, identified
 from askline.llm.scratch import store
 from askline.llm.splitting_tree import SplittingTree
@@ -28,6 +28,11 @@ from askline.session import shuffle_width
 MAX_SOURCES = 100_000
 _FEWEST_SHARDS = 8
 _DOCUMENT = (*IDENTITY, "source_no")
+_WORDS = r"BIGINT(regexp_count(coalesce(text, ''), '[^\\x20\\x09-\\x0D]+'))"
+_SOURCES = (
+    "source_no bigint, name string, source_size bigint, target double, quota bigint,"
+    " offer bigint, inverse_stride bigint, shift bigint"
+)
 
 
 @dataclass(frozen=True)
@@ -51,26 +56,63 @@ class Recipe:
 class Mix:
     """A planned mix.
 
-    ``sized`` has a row per document. ``spans`` says what to read: in each ``shard``, ordered by
-    ``position``, ``words`` words of the document ``doc_id`` from ``first_word`` on, as its ``repeat``.
+    ``sized`` has a row per document, with its ``offset`` among the words of its source. ``draws`` has a
+    row per ``draw`` of a source: the ``block`` drawn, its ``shard`` and its ``slot`` there.
     """
 
+    recipe: Recipe
     sized: DataFrame
-    spans: DataFrame
+    draws: DataFrame
+
+    @property
+    def spans(self) -> DataFrame:
+        """What to read: in each ``shard``, by ``position``, ``words`` words of ``doc_id`` from ``first_word`` on."""
+        width = self.recipe.block_words
+        blocks = f"explode(sequence(offset DIV {width}, (offset + size - 1) DIV {width}))"
+        drawn = derive(
+            derive(self.sized.where("size > 0"), block=blocks).join(self.draws, ["source_no", "block"]),
+            begin=f"greatest(offset, block * {width})",
+            repeat="draw DIV offer",
+            still_wanted=f"quota - draw DIV offer * source_size - draw % offer * {width}",
+        )
+        spans = project(
+            drawn,
+            *_DOCUMENT, "doc_id", "source", "size", "repeat", "shard",
+            first_word="begin - offset",
+            words=f"least(offset + size, block * {width} + least(still_wanted, {width})) - begin",
+            position=f"slot * {width} + begin % {width}",
+        )
+        return spans.where("words > 0")
 
     def usage(self) -> DataFrame:
-        """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, the words ``taken``, and ``source``."""
-        taken = aggregate(self.spans, _DOCUMENT, taken="sum(words)")
-        rows = self.sized.join(taken, list(_DOCUMENT), "left")
-        return rows.selectExpr("doc_id", "size", "source_size", "target", "coalesce(taken, 0) AS taken", "source")
+        """Per document: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken``, ``source``, ``shards``."""
+        taken = aggregate(self.spans, _DOCUMENT, taken="sum(words)", shards="sort_array(collect_set(shard))")
+        return project(
+            self.sized.join(taken, list(_DOCUMENT), "left"),
+            "doc_id", "size", "source_size", "target",
+            taken="coalesce(taken, 0)",
+            source="source",
+            shards="coalesce(shards, array())",
+        )
 
     def whole_documents(self, documents: DataFrame) -> DataFrame:
         """The mix as uncut rows of ``documents``, once per repeat, shard by shard in reading order.
 
-        A document stands where its middle word does, so a source misses its target by half a document at most.
+        Documents follow each other as the blocks that hold their middle words are drawn, and fill the draws
+        in turn. A source therefore misses its target by half a document at most.
         """
-        middles = self.spans.where("size DIV 2 BETWEEN first_word AND first_word + words - 1")
-        placed = attach(documents, middles.select(*IDENTITY, "source", "shard", "position"))
+        width = self.recipe.block_words
+        homes = derive(self.sized.where("size > 0"), block=f"(offset + size DIV 2) DIV {width}")
+        unpermuted = "BIGINT(pmod(CAST(block - shift AS DECIMAL(18)) * inverse_stride, offer - 1))"
+        queued = derive(
+            _lay_out(homes, lot=f"IF(block = offer - 1, block, {unpermuted}) * ({2**63 - 1} DIV offer)"),
+            middle="offset + size DIV 2",
+            repeat=f"explode(sequence(0, {self.recipe.max_repeats - 1}))",
+        )
+        taken = queued.where("repeat * source_size + middle < quota")
+        dealt = derive(taken, draw=f"repeat * offer + middle DIV {width}").join(self.draws, ["source_no", "draw"])
+        places = project(dealt, *IDENTITY, "source", "shard", position=f"slot * {width} + middle % {width}")
+        placed = attach(documents, store(places))
         rows = placed.where("document.source <=> source").select("shard", "position", "document").repartition("shard")
         return rows.dropDuplicates(["shard", "position"]).sortWithinPartitions("shard", "position").select("document.*")
 
@@ -78,27 +120,24 @@ class Mix:
 def plan_mix(documents: DataFrame, recipe: Recipe) -> Mix:
     """Plan the mix of documents with a ``source``. The plan depends on the rows and the recipe alone.
 
-    A document's size is its number of words, so nothing is taken from a null or empty text. Null
-    is a source like any other. Rows equal in id, text and source are one document. An empty table
-    gives an empty mix, and more than ``MAX_SOURCES`` sources are an error.
+    A document's size is its number of words, so nothing is taken from a null or empty text, and a very long one
+    spreads over many blocks. Null is a source like any other. Rows equal in id, text and source are one
+    document. An empty table gives an empty mix, and more than ``MAX_SOURCES`` sources are an error.
     """
     spark = documents.sparkSession
-    size = map_texts("text", lambda texts: pa.array(split_words(texts)[1]), "bigint")
-    sized = store(identified(documents, "doc_id", "source", "text").withColumn("size", size).drop("text").distinct())
+    sized = store(identified(documents, "doc_id", "source", size=_WORDS).distinct())
     sizes = _source_sizes(sized)
     targets = capped_targets(list(sizes.values()), _weights(recipe, list(sizes)), recipe.total, recipe.max_repeats)
-    sources = local_table(
-        spark,
-        zip(count(), sizes, sizes.values(), map(float, targets), map(round, targets)),
-        "source_no bigint, name string, source_size bigint, target double, quota bigint",
-    )
-    sized = sized.join(F.broadcast(sources), F.expr("source <=> name")).drop("name")
-    quotas = tuple(-(-round(target) // recipe.block_words) for target in targets)
-    tree = SplittingTree(quotas, max(math.ceil(sum(quotas) / recipe.shard_blocks), _FEWEST_SHARDS), recipe.seed)
-    spans = _cut_into_blocks(_lay_out(sized, recipe.seed), recipe).join(_deal(spark, tree), ["source_no", "block"])
-    position = f"slot * {recipe.block_words} + (start + first_word) % {recipe.block_words}"
-    kept = (*_DOCUMENT, "doc_id", "source", "size", "repeat", "first_word", "words", "shard")
-    return Mix(sized, project(spans, *kept, position=position))
+    offers = tuple(_draws_for(size, size, recipe) for size in sizes.values())
+    quotas = tuple(_draws_for(round(target), size, recipe) for target, size in zip(targets, sizes.values()))
+    tree = SplittingTree(quotas, offers, max(math.ceil(sum(quotas) / recipe.shard_blocks), _FEWEST_SHARDS), recipe.seed)
+    sources = []
+    for number, ((name, size), target, offer) in enumerate(zip(sizes.items(), targets, offers)):
+        stride, shift = tree.permutation(number)
+        inverse_stride = pow(stride, -1, max(offer - 1, 1))
+        sources.append((number, name, size, float(target), round(target), offer, inverse_stride, shift))
+    sized = sized.join(F.broadcast(local_table(spark, sources, _SOURCES)), F.expr("source <=> name")).drop("name")
+    return Mix(recipe, store(_lay_out(sized, lot="xxhash64(doc_order, text_hash)")), _deal(spark, tree))
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float, max_repeats: int) -> list[Fraction]:
@@ -113,6 +152,12 @@ def capped_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
     return targets
 
 
+def _draws_for(words: int, source_size: int, recipe: Recipe) -> int:
+    """The blocks that hold so many words of a source, in which every pass ends with a short block."""
+    passes, rest = divmod(words, max(source_size, 1))
+    return passes * -(-source_size // recipe.block_words) + -(-rest // recipe.block_words)
+
+
 def _source_sizes(sized: DataFrame) -> dict[str | None, int]:
     """The words of each source, in code point order with null last."""
     found = aggregate(sized, ["source"], words="sum(size)").limit(MAX_SOURCES + 1).collect()
@@ -127,13 +172,13 @@ def _weights(recipe: Recipe, sources: Sequence[str | None]) -> list[float]:
     return list(islice(cycle(recipe.weights), len(sources)))
 
 
-def _lay_out(sized: DataFrame, seed: int) -> DataFrame:
-    """Add ``offset``, the words that precede a document in the seeded order of its source.
+def _lay_out(sized: DataFrame, lot: str) -> DataFrame:
+    """Add ``offset``, the words that precede a document in its source, by ascending ``lot``.
 
-    The order is that of a hash, whose leading bits cut even the largest source into even slices.
+    Lots are spread over all 64-bit numbers, so their leading bits cut even the largest source into even slices.
     """
     bits = (4 * shuffle_width(sized.sparkSession)).bit_length()
-    lots = derive(sized, lot=f"xxhash64(doc_order, text_hash, {seed})")
+    lots = derive(sized, lot=lot)
     sliced = derive(lots, slice=f"shiftright(lot, {64 - bits})")
     earlier = project(
         aggregate(sliced, ["source_no", "slice"], words="sum(size)"),
@@ -142,30 +187,20 @@ def _lay_out(sized: DataFrame, seed: int) -> DataFrame:
         earlier="sum(words) OVER (PARTITION BY source_no ORDER BY slice) - words",
     )
     within = "sum(size) OVER (PARTITION BY source_no, slice ORDER BY lot, doc_order, text_hash) - size"
-    return derive(sliced.join(earlier, ["source_no", "slice"]), offset=f"earlier + {within}")
-
-
-def _cut_into_blocks(laid_out: DataFrame, recipe: Recipe) -> DataFrame:
-    """A row for each part of each repeat of a document that falls into one block of its source's quota."""
-    width = recipe.block_words
-    repeats = derive(laid_out, repeat=f"explode(sequence(0, {recipe.max_repeats - 1}))")
-    starts = derive(repeats, start="repeat * source_size + offset")
-    taken = derive(starts, stop="least(start + size, quota)").where("start < stop")
-    blocks = derive(taken, block=f"explode(sequence(start DIV {width}, (stop - 1) DIV {width}))")
-    begin, end = f"greatest(start, block * {width})", f"least(stop, (block + 1) * {width})"
-    return derive(blocks, first_word=f"{begin} - start", words=f"{end} - {begin}")
+    placed = derive(sliced.join(earlier, ["source_no", "slice"]), offset=f"earlier + {within}")
+    return placed.drop("lot", "slice", "earlier")
 
 
 def _deal(spark: SparkSession, tree: SplittingTree) -> DataFrame:
-    """The ``shard`` of every block and its ``slot`` there. Each task works out its own shards."""
+    """The ``draws`` of a mix. Each task works out its own shards."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             if drawn := tree.blocks(shard):
-                sources, blocks = zip(*drawn)
+                sources, draws, blocks = zip(*drawn)
                 places = {"shard": [shard] * len(drawn), "slot": range(len(drawn))}
-                yield pa.record_batch({"source_no": sources, "block": blocks, **places})
+                yield pa.record_batch({"source_no": sources, "draw": draws, "block": blocks, **places})
 
     shards = spark.range(tree.shards, numPartitions=min(tree.shards, shuffle_width(spark)))
     # Spark would take this table to be as small as the list of shards, and broadcast it.
-    return shards.mapInArrow(draw, "source_no bigint, block bigint, shard bigint, slot bigint").hint("shuffle_hash")
+    return shards.mapInArrow(draw, "source_no long, draw long, block long, shard long, slot long").hint("shuffle_hash")

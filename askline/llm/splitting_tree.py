@@ -33,9 +33,13 @@ def draw_without_replacement(counts: np.ndarray, size: int, random: np.random.Ge
 
 @dataclass(frozen=True)
 class SplittingTree:
-    """``quotas[s]`` blocks of each source s, dealt to ``shards`` shards whose sizes differ by one at most."""
+    """``quotas[s]`` draws from each source s, dealt to ``shards`` shards whose sizes differ by one at most.
+
+    A source has ``offers[s]`` blocks. Its draws go through a permutation of them, and then through it again.
+    """
 
     quotas: tuple[int, ...]
+    offers: tuple[int, ...]
     shards: int
     seed: int
 
@@ -54,24 +58,25 @@ class SplittingTree:
                 held, earlier, low = held - left, earlier + left, middle
         return earlier, held
 
-    def blocks(self, shard: int) -> list[tuple[int, int]]:
-        """The (source, block) pairs of a shard, in the order in which they are to be read."""
-        earlier, held = self.share(shard)
-        drawn = [
-            (source, block)
-            for source in np.flatnonzero(held).tolist()
-            for block in self._permuted(source, range(earlier[source], earlier[source] + held[source]))
-        ]
+    def blocks(self, shard: int) -> list[tuple[int, int, int]]:
+        """Source, number of the draw and block drawn, for a shard, in the order in which they are to be read."""
+        earlier, held = (counts.tolist() for counts in self.share(shard))
+        drawn = []
+        for source in np.flatnonzero(held).tolist():
+            last, (stride, shift) = self.offers[source] - 1, self.permutation(source)
+            for draw in range(earlier[source], earlier[source] + held[source]):
+                turn = draw % self.offers[source]
+                drawn.append((source, draw, last if turn == last else (turn * stride + shift) % last))
         self._random(_LOCAL_ORDER, shard).shuffle(drawn)
         return drawn
 
-    def _permuted(self, source: int, draws: range) -> list[int]:
-        """Part of an affine permutation of a source's blocks; disjoint draws give disjoint blocks."""
-        quota = self.quotas[source]
-        stride, shift = self._random(_PERMUTATIONS, source).integers(quota, size=2).tolist()
-        while math.gcd(stride, quota) != 1:
+    def permutation(self, source: int) -> tuple[int, int]:
+        """Stride and shift of an affine permutation of a source's blocks. The last, which may be short, stays last."""
+        permuted = max(self.offers[source] - 1, 1)
+        stride, shift = self._random(_PERMUTATIONS, source).integers(permuted, size=2).tolist()
+        while math.gcd(stride, permuted) != 1:
             stride += 1
-        return [(draw * stride + shift) % quota for draw in draws]
+        return stride, shift
 
     def _blocks_before(self, shard: int) -> int:
         return sum(self.quotas) * shard // self.shards

@@ -1,6 +1,7 @@
 import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -18,6 +19,24 @@ ROWS = [
 ]
 
 
+def by_resharing(sizes: list[int], weights: list[int]) -> list[Fraction]:
+    """Share 150% by weight, then pass on whatever lies above twice a size until nothing does."""
+    targets, excess = [Fraction(0)] * len(sizes), Fraction(3, 2) * sum(sizes)
+    while excess:
+        takers = [weight * (target < 2 * size) for weight, target, size in zip(weights, targets, sizes)]
+        raised = [target + excess * weight / sum(takers) for target, weight in zip(targets, takers)]
+        targets = [min(target, 2 * size) for target, size in zip(raised, sizes)]
+        excess = sum(raised) - sum(targets)
+    return targets
+
+
+def test_targets_equal_a_plain_resharing_loop():
+    draw = random.Random(4)
+    for count in range(1, 40):
+        sizes, weights = [int(draw.paretovariate(0.5)) - 1 for _ in range(count)], draw.choices([5, 2, 1], k=count)
+        assert capped_targets(sizes, weights, 1.5, 2) == by_resharing(sizes, weights)
+
+
 def test_the_excess_of_a_capped_source_is_reshared():
     assert capped_targets([10, 40, 100], [5, 2, 1], 1.5, 2) == [20, 80, 125]
     assert capped_targets([100, 100, 0, 200], [3, 1, 9, 0], 0.5, 2) == [150, 50, 0, 0]
@@ -33,9 +52,11 @@ def test_draws_follow_the_hypergeometric_law():
 
 @pytest.mark.parametrize("shards", [1, 7, 400])
 def test_every_block_goes_to_exactly_one_shard(shards):
-    tree = SplittingTree((200, 0, 1, 96), shards, seed=5)
+    tree = SplittingTree(quotas=(200, 0, 1, 96), offers=(1_000, 0, 1, 48), shards=shards, seed=5)
     dealt = [tree.blocks(shard) for shard in range(shards)]
-    assert sorted(sum(dealt, [])) == [(source, n) for source, quota in enumerate(tree.quotas) for n in range(quota)]
+    sources, draws, blocks = zip(*sorted(sum(dealt, [])))
+    assert list(zip(sources, draws)) == [(source, n) for source, quota in enumerate(tree.quotas) for n in range(quota)]
+    assert len(set(blocks[:200])) == 200 and max(blocks) > 500 and sorted(blocks[201:]) == sorted([*range(48)] * 2)
     assert max(map(len, dealt)) - min(map(len, dealt)) <= 1
 
 
@@ -45,19 +66,38 @@ def test_each_source_gives_its_target_to_the_word(spark):
     assert bag((row.doc_id, row.size) for row in usage) == bag((row[0], len(words_of(row[1]))) for row in set(ROWS))
     sources = ["Z", "books", "web", "é", None]
     sizes = [sum(row.size for row in usage if row.source == source) for source in sources]
-    for source, size, target in zip(sources, sizes, capped_targets(sizes, [5, 2, 1, 5, 2], 1.5, 2)):
+    for source, size, target in zip(sources, sizes, by_resharing(sizes, [5, 2, 1, 5, 2])):
         own = [row for row in usage if row.source == source]
         assert {(row.source_size, row.target) for row in own} == {(size, float(target))}
         assert sum(row.taken for row in own) == round(target)
         assert all(row.taken <= 2 * row.size for row in own)
-        assert sum(row.taken % max(row.size, 1) > 0 for row in own) <= 1
+        assert all(target // size * row.size <= row.taken <= math.ceil(target / size) * row.size for row in own)
 
     spans = mix.spans.collect()
     places = [(span.shard, span.position + word) for span in spans for word in range(span.words)]
-    assert len(places) == len(set(places))
+    words = [(*span[:3], span.repeat, span.first_word + word) for span in spans for word in range(span.words)]
+    assert len(places) == len(set(places)) == len(set(words))
+    assert all(0 <= span.first_word <= span.size - span.words for span in spans)
+    assert {(row.doc_id, shard) for row in usage for shard in row.shards} == {(s.doc_id, s.shard) for s in spans}
     assert bag(plan_mix(documents(spark, ROWS[::-1]).repartition(5), RECIPE).spans) == bag(spans)
 
 
+def test_the_drawn_blocks_decide_what_is_taken(spark, monkeypatch):
+    table = documents(spark, ROWS)
+
+    def taken() -> tuple[list, list]:
+        mix = plan_mix(table, RECIPE)
+        return bag(mix.usage().select("doc_id", "taken")), bag(mix.whole_documents(table).select("source", "text"))
+
+    permuted = taken()
+    monkeypatch.setattr(SplittingTree, "permutation", lambda tree, source: (1, 0))
+    assert all(first != second for first, second in zip(permuted, taken()))
+    targets = dict(plan_mix(table, RECIPE).usage().select("source", "target").collect())
+    for source, target in targets.items():
+        longest = max(len(words_of(row[1])) for row in ROWS if row[3] == source)
+        assert abs(sum(len(words_of(text)) for own, text in permuted[1] if own == source) - target) <= longest / 2 + 1
+
+
 def test_whole_documents_are_repeated_or_left_out(spark):
     table = documents(spark, ROWS)
     mixed = plan_mix(table, Recipe({"books": 1, None: 1}, total=5, max_repeats=2)).whole_documents(table)
