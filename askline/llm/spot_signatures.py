@@ -1,7 +1,8 @@
 """Document fingerprints from spot signatures (Theobald, Siddharth and Paepcke, "SpotSigs", 2008).
 
 Common words mark running prose, and are rare in menus, tables and other page furniture. Each one
-anchors a signature: the anchor with the chain of content words that follows it. A document's
+anchors a signature: the anchor with the chain of content words that follows it. So does a fixed share of
+all other words, chosen by hash, which gives signatures to texts in any language. A document's
 fingerprint is its set of signatures. Everything here is built from Spark's own functions.
 """
 
@@ -29,31 +30,32 @@ COMMON_WORDS = (
 
 @dataclass(frozen=True)
 class SpotRule:
-    """A chain has ``chain_length`` content words, every ``spot_distance``-th after its anchor."""
+    """A chain has ``chain_length`` content words, every ``spot_distance``-th after its anchor.
+
+    Anchors are the listed ``anchors``, one in ``hashed_anchors`` of all words, and a text's first word.
+    """
 
     anchors: tuple[str, ...] = COMMON_WORDS
     chain_length: int = 2
     spot_distance: int = 1
+    hashed_anchors: int = 16
 
 
 def signatures(text: str, rule: SpotRule = SpotRule()) -> str:
     """An expression for the ascending, distinct 64-bit hashes of the spot signatures of a text.
 
     Words are runs of letters and digits, in lower case. A chain skips anchors and stops at the end
-    of the text. In a text without any anchor every word serves as one, so that such texts are still
-    told apart. All texts without words, null among them, share one signature.
+    of the text, which is read whole however long. All texts without words, null among them, share one signature.
     """
     words = rf"array_remove(split(lower(coalesce({text}, '')), '[^\\p{{L}}\\p{{N}}]+'), '')"
-    is_anchor = one_of("_word", rule.anchors)
+    is_anchor = f"({one_of('_word', rule.anchors)} OR xxhash64(_word) % {rule.hashed_anchors} = 0 OR _place = 0)"
     steps = [link * rule.spot_distance for link in range(1, rule.chain_length + 1)]
     # The n-th anchor, at word number p, has p - n content words before it.
     chain = ", ".join(f"get(_content, _place - _nth + {step - 1})" for step in steps)
     spots = f"transform(_anchors, (_place, _nth) -> xxhash64(_words[_place], {chain}))"
-    anchored = _let("_content", f"filter(_words, _word -> NOT {is_anchor})", spots)
-    run = ", ".join(f"get(_words, _place + {step})" for step in steps)
-    unanchored = f"IF(size(_words) = 0, array(0L), transform(_words, (_word, _place) -> xxhash64(_word, {run})))"
+    anchored = _let("_content", f"filter(_words, (_word, _place) -> NOT {is_anchor})", spots)
     anchors = f"array_remove(transform(_words, (_word, _place) -> IF({is_anchor}, _place, -1)), -1)"
-    hashes = _let("_words", words, _let("_anchors", anchors, f"IF(size(_anchors) = 0, {unanchored}, {anchored})"))
+    hashes = _let("_words", words, _let("_anchors", anchors, f"IF(size(_words) = 0, array(0L), {anchored})"))
     return f"sort_array(array_distinct({hashes}))"
 
 

@@ -2,6 +2,7 @@ import random
 
 import pytest
 import regex
+from xxhash import xxh64_intdigest
 
 from askline.llm.jaccard_join import similar_groups
 from askline.llm.spot_signatures import COMMON_WORDS, SpotRule, group_similar, likeness, signatures
@@ -11,8 +12,9 @@ from tests.llm.corpora import ODD_ROWS, bag, documents, groups_by_all_pairs, pro
 
 def plain_signatures(text: str | None, rule: SpotRule = SpotRule()) -> frozenset:
     words = regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())
-    anchors = [place for place, word in enumerate(words) if word in COMMON_WORDS] or range(len(words))
-    following = {at: [word for word in words[at + 1 : at + 60] if word not in COMMON_WORDS] for at in anchors}
+    chosen = {word for word in words if xxh64_intdigest(word.encode(), 42) % rule.hashed_anchors == 0} | {*COMMON_WORDS}
+    anchors = [place for place, word in enumerate(words) if word in chosen or place == 0]
+    following = {at: [word for word in words[at + 1 : at + 60] if word not in chosen] for at in anchors}
     step = rule.spot_distance
     chains = {(words[place], *rest[step - 1 :: step][: rule.chain_length]) for place, rest in following.items()}
     return frozenset(chains or [()])
@@ -42,6 +44,15 @@ def test_likeness_is_that_of_the_chains_after_common_words(spark, rule):
     assert list(map(tuple, found)) == [(len(left), jaccard(left, right)) for left, right in expected]
 
 
+def test_a_footer_neither_joins_unrelated_texts_nor_parts_a_text_from_itself(spark):
+    draw, footer = random.Random(4), " Powered by Example Forum"
+    first, second = (prose(draw, 500, "жу пё щи да ло ми ке ра то ны") for _ in range(2))
+    table = local_table(spark, [(first + footer, second + footer), (first, first + footer)], "one string, other string")
+    signed = project(table, a=signatures("one"), b=signatures("other"))
+    (unrelated,), (same,) = signed.selectExpr(likeness("a", "b")).collect()
+    assert unrelated < 0.1 and same > 0.8
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_link_even_on_the_threshold(spark, threshold):
     draw = random.Random(2)
