@@ -139,7 +139,7 @@ def test_the_strong_search_finds_every_strong_pair_and_no_other(spark, crowded_b
 
 
 def test_short_numbered_titles_equal_brute_force_in_blocks_of_every_size(spark):
-    titles = [f"apt b{building} f{floor} u{unit}" for building in range(1, 21) for floor in range(5) for unit in range(5)]
+    titles = [f"apt b{tower} f{floor} u{unit}" for tower in range(1, 21) for floor in range(5) for unit in range(5)]
     largest = [{"title": title, "description": "", "reference": "sale"} for title in titles]
     pairs, adverts, expected = every_matching_pair(largest), [], []
     for size in (99, 100, 101, DIRECT_BLOCK_TEXTS, DIRECT_BLOCK_TEXTS + 1, 500):
