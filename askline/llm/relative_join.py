@@ -68,18 +68,19 @@ class RelativeIndex:
         met = keep(meetings(strings, self.percent, 1, self.cell_segments))
         demands = keep(_demands(met))
         members = keep(aggregate(met.where("is_crowded"), ["other AS bucket", "id"], segments="max(segments)"))
-        members = keep(_of_open_buckets(members, demands))
-        pairs = [_pairs(met, demands)]
-        for fineness in _NARROWER:
-            large = Lookup.of(aggregate(members, ["bucket"], rows="count(*)").where(f"rows > {self.bucket_rows}"))
-            if large.frame.isEmpty():
-                break
-            retried, others = (keep(large.join(members, ["bucket"], how)) for how in ("semi", "anti"))
+        unserved, pairs = demands.where("needed <= 0"), [_pairs(met, demands)]
+        members = keep(_of_open_buckets(members, unserved))
+        large = Lookup.of(aggregate(members, ["bucket"], rows="count(*)").where(f"rows > {self.bucket_rows}"))
+        if not large.frame.isEmpty():
+            retried = keep(large.join(members, ["bucket"], "semi"))
             strings = keep(_among(strings, retried))
-            met = keep(meetings(strings, self.percent, fineness, self.cell_segments))
-            demands = keep(_demands(met))
-            members = keep(union([others, _of_open_buckets(retried, demands)]))
-            pairs.append(_pairs(met, demands).where("needed > 0"))
+            for fineness in _NARROWER:
+                met = keep(meetings(strings, self.percent, fineness, self.cell_segments))
+                demands = keep(_demands(met))
+                pairs.append(_pairs(met, demands).where("needed > 0"))
+                if (unserved := keep(demands.where("needed <= 0").join(unserved, "id", "semi"))).isEmpty():
+                    break
+            members = keep(union([large.join(members, ["bucket"], "anti"), _of_open_buckets(retried, unserved)]))
         return keep(union(pairs).select("id", "other").distinct()), members
 
     def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -112,9 +113,9 @@ def _pairs(met: DataFrame, demands: DataFrame) -> DataFrame:
     return derive(shared.join(demands, "id", "left"), needed="coalesce(needed, spare)").where("segments >= needed")
 
 
-def _of_open_buckets(members: DataFrame, demands: DataFrame) -> DataFrame:
+def _of_open_buckets(members: DataFrame, unserved: DataFrame) -> DataFrame:
     """The members of the buckets that hold a segment of some string whose small buckets do not suffice."""
-    open_owners = members.where("segments > 0").join(demands.where("needed <= 0"), "id", "semi")
+    open_owners = members.where("segments > 0").join(unserved, "id", "semi")
     return Lookup.of(open_owners.select("bucket").distinct()).join(members, ["bucket"], "semi")
 
 
