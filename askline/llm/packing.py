@@ -3,6 +3,10 @@
 The pieces are hashed to the leaves of a tree, and each leaf packs its own by best fit in decreasing
 order. Bins that are nearly full are final. The underfull ones move up to the parent node, where
 they are the items of another best-fit round, and so on to the root. Only lengths take part.
+
+Best fit leaves a node at most one bin that is half empty, and every later merge needs such a bin. So few
+merges lie on the way to the root, and a node's emptiest bins serve them as well as all of its bins would.
+Only those move up, which bounds every node and costs no sequence.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from askline.operators.frames import aggregate, project, union
 from askline.sources.workspace import pin
 
 _FAN_IN = 4
-_BIN = "bin bigint, fill bigint, members array<struct<item: bigint, offset: bigint>>"
+_BIN = "bin bigint, fill bigint, members array<struct<item: bigint, offset: bigint>>, is_open boolean"
 
 
 def pack(pieces: DataFrame, capacity: int, nearly_full: float = 0.99, leaf_items: int = 32_768) -> DataFrame:
@@ -29,7 +33,7 @@ def pack(pieces: DataFrame, capacity: int, nearly_full: float = 0.99, leaf_items
     Other columns pass through, unless they have one of these two names. Repeated rows are packed
     separately, and an empty table gives an empty result. A row whose length is null or outside 1 to
     ``capacity`` gets nulls for its place. A leaf gets up to about ``leaf_items`` pieces and any other
-    node four times as many; bins that are too many to share a node stay as they are. Pieces of equal length
+    node four times as many. In the end no two underfull sequences would fit into one. Pieces of equal length
     are taken in the order in which they are read, so which of them share a sequence follows the partitioning.
     """
     items = store(project(pieces, item="monotonically_increasing_id()", fill="BIGINT(length)", row="struct(*)"))
@@ -68,18 +72,20 @@ def best_fit(sizes: Sequence[int], capacity: int) -> list[list[int]]:
 
 def _merge_up(bins: DataFrame, capacity: int, nearly_full: float, leaf_items: int) -> DataFrame:
     """The final bins. A bin is named after its first item, so with fewer nodes its hash leads to the parent."""
-    is_final = F.col("fill") >= nearly_full * capacity
     finished = []
     nodes = _nodes_for(bins.count(), leaf_items)
+    most_open = max(leaf_items, _FAN_IN * nodes.bit_length())
+
+    def pack_node(node: pa.Table) -> pa.Table:
+        return _pack_node(node, capacity, nearly_full * capacity, most_open)
+
     while True:
         by_node = bins.withColumn("node", F.pmod(F.xxhash64("bin"), F.lit(nodes))).groupBy("node")
-        packed = pin(by_node.applyInArrow(lambda node: _pack_node(node, capacity), _BIN))
-        finished.append(packed.where(is_final))
-        bins = packed.where(~is_final)
-        parents = max(nodes // _FAN_IN, _nodes_for(bins.count(), _FAN_IN * leaf_items))
-        if parents >= nodes:
-            return union([*finished, bins])
-        nodes = parents
+        packed = pin(by_node.applyInArrow(pack_node, _BIN))
+        if nodes == 1:
+            return union([*finished, packed])
+        finished.append(packed.where("NOT is_open"))
+        bins, nodes = packed.where("is_open"), max(nodes // _FAN_IN, 1)
 
 
 def _nodes_for(items: int, per_node: int) -> int:
@@ -87,7 +93,8 @@ def _nodes_for(items: int, per_node: int) -> int:
     return 1 << max((items - 1) // per_node, 0).bit_length()
 
 
-def _pack_node(node: pa.Table, capacity: int) -> pa.Table:
+def _pack_node(node: pa.Table, capacity: int, full_from: float, most_open: int) -> pa.Table:
+    """A node's bins after best fit. Of those filled to less than ``full_from``, the emptiest stay open."""
     items = node.sort_by("bin").to_pylist()
     merged = []
     for indexes in best_fit([item["fill"] for item in items], capacity):
@@ -99,4 +106,6 @@ def _pack_node(node: pa.Table, capacity: int) -> pa.Table:
             for member in part["members"]
         ]
         merged.append({"bin": parts[0]["bin"], "fill": fill, "members": members})
+    for place, packed in enumerate(sorted(merged, key=lambda packed: packed["fill"])):
+        packed["is_open"] = place < most_open and packed["fill"] < full_from
     return pa.Table.from_pylist(merged)

@@ -77,6 +77,18 @@ def test_bins_that_cannot_merge_do_not_gather_in_one_node(spark):
     assert fills(placed) == [6] * 300
 
 
+def test_small_bins_reach_the_root_through_a_crowd_of_bins_that_take_nothing(spark):
+    lengths = [*[900] * 600, *[125] * 8]
+    placed = pack(local_table(spark, zip(lengths), "length int"), 1_000, leaf_items=10).collect()
+    assert sorted(fills(placed)) == [*[900] * 600, 1_000]
+
+
+def test_the_only_bin_with_room_meets_the_only_piece_that_needs_it(spark):
+    lengths = [600, *[900] * 600, 350]
+    placed = pack(local_table(spark, zip(lengths), "length int"), 1_000, leaf_items=10).collect()
+    assert sorted(fills(placed)) == [*[900] * 600, 950]
+
+
 def test_a_row_that_cannot_be_packed_keeps_no_place(spark):
     placed = pack(local_table(spark, zip([None, 0, 10, 11]), "length int"), 10)
     assert bag(placed.select("length", "offset")) == bag([(None, None), (0, None), (10, 0), (11, None)])
