@@ -6,8 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from askline.llm.scratch import store
-from askline.operators.frames import aggregate, derive, fan_out, project
+from askline.llm.scratch import Succession, store
+from askline.operators.frames import aggregate, derive, fan_out, local_table, project
 from askline.sources.workspace import pin
 
 _ENDS = ("left_node", "right_node")
@@ -23,15 +23,16 @@ def label_components(links: DataFrame) -> DataFrame:
     """
     merges: list[DataFrame] = []
     # A checkpoint would inherit the joins' size estimate, whose digits then triple with every step.
-    while not (links := store(links.where("left_node <> right_node").select(*_ENDS).distinct())).isEmpty():
-        step = len(merges)
-        lower = f"IF(xxhash64(left_node, {step}) < xxhash64(right_node, {step}), left_node, right_node)"
-        offers = fan_out(links, (), ({"node": end, "offer": lower} for end in _ENDS))
-        merges.append(pin(aggregate(offers, ["node"], component=f"min_by(offer, xxhash64(offer, {step}))")))
-        for end in _ENDS:
-            links = relabel(links, end, merges[-1])
+    with Succession() as steps:
+        while not (links := steps.store(links.where("left_node <> right_node").select(*_ENDS).distinct())).isEmpty():
+            step = len(merges)
+            lower = f"IF(xxhash64(left_node, {step}) < xxhash64(right_node, {step}), left_node, right_node)"
+            offers = fan_out(links, (), ({"node": end, "offer": lower} for end in _ENDS))
+            merges.append(pin(aggregate(offers, ["node"], component=f"min_by(offer, xxhash64(offer, {step}))")))
+            for end in _ENDS:
+                links = relabel(links, end, merges[-1])
     if not merges:
-        return links.toDF("node", "component")
+        return local_table(links.sparkSession, [], links.toDF("node", "component").schema.toDDL())
     labels = reduce(lambda later, earlier: relabel(earlier, "component", later), reversed(merges))
     return store(labels.select("node", "component"))
 

@@ -7,9 +7,10 @@ Once a table is written, the shuffle files behind it are of no further use and a
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from askline.sources import files
 from askline.sources.workspace import shared_folder
@@ -18,16 +19,16 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Small row groups, checked after every row, keep a reader's memory bounded when single values are large.
 _LAYOUT = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
+# For each session with writes under way: their number, and what the setting was before the first.
+_writes: dict[SparkSession, tuple[int, str]] = {}
+_writes_lock = Lock()
+
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table and return it as stored. An existing path is an error."""
     spark = frame.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(spark):
         frame.write.options(**_LAYOUT).parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -43,3 +44,36 @@ def stored(frame: DataFrame) -> Iterator[DataFrame]:
     spark = frame.sparkSession
     with files.temporary_folder(spark, shared_folder(spark)) as folder:
         yield write_table(frame, f"{folder}/table")
+
+
+class Succession(AbstractContextManager):
+    """Tables of which each replaces the one before. The last is kept for the length of a block."""
+
+    def __init__(self) -> None:
+        self._latest = ExitStack()
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Compute a table now, which may read the one before, and then release that one."""
+        with self._latest.pop_all():
+            return self._latest.enter_context(stored(frame))
+
+    def __exit__(self, *failure: object) -> None:
+        self._latest.close()
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is the session's, so of several concurrent writes only the last to end restores it."""
+    with _writes_lock:
+        count, before = _writes.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        _writes[spark] = count + 1, before
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            count, before = _writes.pop(spark)
+            if count > 1:
+                _writes[spark] = count - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -1,16 +1,26 @@
 import os
 import random
+from threading import Barrier, Event
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow as pa
+from pyspark.sql import DataFrameWriter
 
 from askline.llm.batches import chunks, joined_bytes, split_words
 from askline.llm.components import label_components
 from askline.llm.heavy_hitters import heavy_groups
-from askline.llm.scratch import stored
+from askline.llm.scratch import Succession, store, stored
 from askline.operators.frames import local_table
+from askline.session import together
 from tests.llm.corpora import ODD_ROWS, bag, lowered, words_of
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def is_on_disk(table) -> bool:
+    return all(os.path.exists(urlparse(name).path) for name in table.inputFiles())
+
 
 def test_chunks_cover_every_text_once():
     texts = pa.array([None, "", "x" * 500, "ab", "c" * 40, None, "d" * 70])
@@ -46,3 +56,34 @@ def test_a_table_stored_for_a_block_is_gone_after_it(spark):
         paths = [urlparse(name).path for name in table.inputFiles()]
         assert paths and all(map(os.path.exists, paths))
     assert not any(map(os.path.exists, paths))
+
+
+def test_nodes_linked_only_to_themselves_get_no_label(spark):
+    labels = label_components(local_table(spark, [(1, 1)], "left_node bigint, right_node bigint"))
+    assert labels.dtypes == [("node", "bigint"), ("component", "bigint")] and labels.isEmpty()
+
+
+def test_each_table_of_a_succession_is_released_once_the_next_is_written(spark):
+    with Succession() as tables:
+        first = tables.store(spark.range(3))
+        second = tables.store(first.selectExpr("id + 1 AS id"))
+        assert not is_on_disk(first) and bag(second) == [(1,), (2,), (3,)]
+    assert not is_on_disk(second)
+
+
+def test_a_write_that_ends_leaves_shuffles_released_for_one_still_under_way(spark):
+    both_began, one_ended, seen, write = Barrier(2), Event(), [], DataFrameWriter.parquet
+
+    def overlapping(writer, path):
+        if both_began.wait(60):
+            assert one_ended.wait(60)
+        seen.append(spark.conf.get(RELEASE_SHUFFLES))
+        write(writer, path)
+
+    def store_a_table():
+        store(spark.range(3))
+        one_ended.set()
+
+    with patch.object(DataFrameWriter, "parquet", overlapping):
+        together(spark, store_a_table, store_a_table)
+    assert seen == ["true", "true"] and spark.conf.get(RELEASE_SHUFFLES) == "false"
