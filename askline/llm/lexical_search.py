@@ -9,8 +9,8 @@ all documents hold therefore makes no group larger than a shard.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame
 from askline.llm.batches import joined_bytes, map_texts, split_words
 from askline.llm.best_position import ImpactLists
 from askline.llm.scratch import store, stored
-from askline.operators.frames import aggregate, derive, only_row, project, union
+from askline.operators.frames import aggregate, derive, local_table, only_row, project, union
 from askline.operators.ranking import first_in_groups
 from askline.session import broadcast_bytes
 
 # What each byte becomes: A-Z are lowered, and all other ASCII but letters and digits separates terms.
 _FOLDED = bytes(ord(chr(n).lower()) if chr(n).isalnum() else 32 for n in range(128)) + bytes(range(128, 256))
-_LEADERS = "item_id bigint, doc_id bigint, score bigint"
+LEADERS = "item_id bigint, doc_id bigint, score bigint"
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,40 @@ class Bm25:
         return f"floor(1000 * ln({2 * documents + 2}D / (2 * {holders} + 1)))"
 
 
+@dataclass(frozen=True)
+class QueryBlock:
+    """Queries whose ``terms`` are numbers in their ``vocabulary``, and the ``weights`` of those, once known."""
+
+    item_ids: pa.ChunkedArray
+    terms: pa.Array
+    vocabulary: pa.Array
+    weights: np.ndarray | None = None
+
+    @classmethod
+    def of(cls, items: pa.Table) -> QueryBlock:
+        lists = items["terms"].combine_chunks()
+        coded = lists.flatten().dictionary_encode()
+        return cls(items["item_id"], pa.ListArray.from_arrays(lists.offsets, coded.indices), coded.dictionary)
+
+    def weighed(self, weights: DataFrame) -> QueryBlock:
+        """With the ``weight`` of each ``term`` number that the corpus holds."""
+        found, by_number = weights.toArrow(), np.zeros(len(self.vocabulary), np.int64)
+        by_number[found["term"].to_numpy()] = found["weight"].to_numpy()
+        return replace(self, weights=by_number)
+
+    def leaders(
+        self, doc_ids: pa.Array, norms: np.ndarray, postings: tuple[np.ndarray, ...], k: int, scoring: Bm25
+    ) -> pa.Table:
+        """Each query's ``LEADERS`` in one shard, whose postings are document numbers, term numbers and counts."""
+        owners, terms, counts = postings
+        impacts = scoring.impacts(self.weights[terms], counts.astype(np.int64), norms[owners])
+        lists = ImpactLists(*(values[impacts > 0] for values in (owners, terms, impacts)))
+        documents, scores, _ = zip(*(lists.best(np.sort(query.values.to_numpy()), k) for query in self.terms))
+        items = self.item_ids.take(np.repeat(np.arange(len(self.terms)), list(map(len, documents))))
+        found = [items, doc_ids.take(np.concatenate(documents)), np.concatenate(scores)]
+        return pa.table(found, ["item_id", "doc_id", "score"])
+
+
 def search(
     documents: DataFrame, queries: DataFrame, k: int = 10, scoring: Bm25 = Bm25(), shard_postings: int = 1 << 21
 ) -> DataFrame:
@@ -70,93 +104,93 @@ def search(
     take two ranks. If either table is empty, so is the result. Queries are broadcast in blocks measured
     against ``spark.askline.broadcastBytes``; neither that nor ``shard_postings`` changes the result.
     """
+    return ranked(queries, k, partial(_shard_leaders, documents, k, scoring, shard_postings))
+
+
+def ranked(queries: DataFrame, k: int, leaders_for: Callable[[QueryBlock], DataFrame]) -> DataFrame:
+    """Cut the queries into blocks that can be broadcast, and merge the stored ``LEADERS`` found for each."""
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
+    spark = queries.sparkSession
     asked = queries.select("item_id", map_texts("text", _term_lists, "array<string>").alias("terms"))
     pairs = project(asked, item_id="BIGINT(item_id)", term="explode(terms)")
     with stored(aggregate(pairs, ["item_id"], terms="collect_set(term)")) as items:
         size = only_row(aggregate(items, size="sum(octet_length(concat_ws('', terms)) + 8 * size(terms) + 16)"))
-        count = math.ceil((size["size"] or 1) / broadcast_bytes(documents.sparkSession))
-        blocks = (items.where(f"pmod(xxhash64(item_id), {count}) = {number}") for number in range(count))
-        leaders = union(_shard_leaders(documents, block, k, scoring, shard_postings) for block in blocks)
-    ranked = first_in_groups(leaders, ["score DESC", "doc_id IS NULL", "doc_id"], k, ["item_id"])
-    return project(ranked, "item_id", rank="INT(list_rank)", doc_id="doc_id", score="score")
+        count = math.ceil((size["size"] or 1) / broadcast_bytes(spark))
+        blocks = (items.where(f"pmod(xxhash64(item_id), {count}) = {number}").toArrow() for number in range(count))
+        found = [leaders_for(QueryBlock.of(block)) for block in blocks if len(block)]
+    leaders = union(found or [local_table(spark, [], LEADERS)])
+    best = first_in_groups(leaders, ["score DESC", "doc_id IS NULL", "doc_id"], k, ["item_id"])
+    return project(best, "item_id", rank="INT(list_rank)", doc_id="doc_id", score="score")
+
+
+def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All terms of all texts, and how many each text has."""
+    data, offsets = joined_bytes(texts)
+    folded = pa.py_buffer(data.tobytes().translate(_FOLDED))
+    terms, lengths = split_words(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), folded))
+    return terms.cast(pa.string()), lengths
 
 
-def _shard_leaders(documents: DataFrame, items: DataFrame, k: int, scoring: Bm25, shard_postings: int) -> DataFrame:
+def count_terms(numbers: np.ndarray, lengths: np.ndarray) -> list[pa.Array]:
+    """Each text's distinct term numbers and their counts, given the numbers of all terms. Negative ones are skipped."""
+    owners = np.repeat(np.arange(len(lengths)), lengths)
+    postings, counts = np.unique((owners << 32 | numbers)[numbers >= 0], return_counts=True)
+    offsets = np.searchsorted(postings >> 32, np.arange(len(lengths) + 1))
+    return [pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in (postings, counts)]
+
+
+def in_shards(batches: Iterator[pa.RecordBatch], postings: int) -> Iterator[pa.Table]:
+    """Tables of whole documents, sorted by id, each closed by the document that brings it to ``postings``."""
+    held, room = [], postings
+    for batch in batches:
+        while len(batch):
+            filled = np.cumsum(pc.list_value_length(batch["terms"]).to_numpy())
+            taken = min(int(np.searchsorted(filled, room)) + 1, len(batch))
+            held, room, batch = [*held, batch[:taken]], room - filled[taken - 1], batch[taken:]
+            if room <= 0:
+                yield pa.Table.from_batches(held).sort_by("doc_id")
+                held, room = [], postings
+    if held:
+        yield pa.Table.from_batches(held).sort_by("doc_id")
+
+
+def _shard_leaders(documents: DataFrame, k: int, scoring: Bm25, shard_postings: int, block: QueryBlock) -> DataFrame:
     """A stored table of each shard's k best documents for each query of a block."""
-    context, block = documents.sparkSession.sparkContext, items.toArrow()
-    if not len(block):
-        return documents.sparkSession.createDataFrame([], _LEADERS)
-    lists = block["terms"].combine_chunks()
-    coded = lists.flatten().dictionary_encode()
-    vocabulary = context.broadcast(coded.dictionary)
+    context = documents.sparkSession.sparkContext
+    vocabulary = context.broadcast(block.vocabulary)
     count = partial(_term_counts, vocabulary=vocabulary)
     counts = map_texts("text", count, "length bigint, terms array<int>, counts array<int>").alias("counts")
     with stored(documents.select("doc_id", counts).select("doc_id", "counts.*")) as counted:
         corpus = only_row(aggregate(counted, documents="count_if(length > 0)", terms="coalesce(sum(length), 0)"))
         held = project(counted, term="explode(terms)")
-        weighed = aggregate(held, ["term"], weight=scoring.weight("count(*)", corpus["documents"])).toArrow()
-        weights = np.zeros(len(coded.dictionary), np.int64)
-        weights[weighed["term"].to_numpy()] = weighed["weight"].to_numpy()
-        asked = context.broadcast((block["item_id"], pa.ListArray.from_arrays(lists.offsets, coded.indices), weights))
+        weights = aggregate(held, ["term"], weight=scoring.weight("count(*)", corpus["documents"]))
+        asked = context.broadcast(block.weighed(weights))
         rows = derive(counted, doc_id="BIGINT(doc_id)", norm=scoring.norm("length", *corpus)).where("size(terms) > 0")
         rank = partial(_rank_shards, asked=asked, k=k, scoring=scoring, shard_postings=shard_postings)
-        leaders = store(rows.mapInArrow(rank, _LEADERS))
+        leaders = store(rows.mapInArrow(rank, LEADERS))
     vocabulary.destroy()
     asked.destroy()
     return leaders
 
 
-def _split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All terms of all texts, and how many each text has."""
-    data, offsets = joined_bytes(texts)
-    folded = pa.py_buffer(data.tobytes().translate(_FOLDED))
-    terms, lengths = split_words(pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), folded))
-    return terms.cast(pa.string()), lengths
-
-
 def _term_lists(texts: pa.Array) -> pa.Array:
-    terms, lengths = _split_terms(texts)
+    terms, lengths = split_terms(texts)
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), terms)
 
 
 def _term_counts(texts: pa.Array, vocabulary: Broadcast) -> pa.Array:
     """Each text's ``length`` in terms, and the numbers and ``counts`` of those that are in the vocabulary."""
-    terms, lengths = _split_terms(texts)
+    terms, lengths = split_terms(texts)
     numbers = pc.index_in(terms, vocabulary.value).fill_null(-1).to_numpy()
-    owners = np.repeat(np.arange(len(texts)), lengths)
-    postings, counts = np.unique((owners << 32 | numbers)[numbers >= 0], return_counts=True)
-    offsets = np.searchsorted(postings >> 32, np.arange(len(texts) + 1))
-    lists = (pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in (postings, counts))
-    return pa.StructArray.from_arrays([lengths, *lists], ["length", "terms", "counts"])
+    return pa.StructArray.from_arrays([lengths, *count_terms(numbers, lengths)], ["length", "terms", "counts"])
 
 
 def _rank_shards(
     batches: Iterator[pa.RecordBatch], asked: Broadcast, k: int, scoring: Bm25, shard_postings: int
 ) -> Iterator[pa.RecordBatch]:
-    item_ids, queries, weights = asked.value
-    for shard in _shards(batches, shard_postings):
+    for shard in in_shards(batches, shard_postings):
         terms, counts = (pc.list_flatten(shard[name]).to_numpy() for name in ("terms", "counts"))
         owners = np.repeat(np.arange(len(shard), dtype=np.int32), pc.list_value_length(shard["terms"]).to_numpy())
-        impacts = scoring.impacts(weights[terms], counts.astype(np.int64), shard["norm"].to_numpy()[owners])
-        lists = ImpactLists(*(values[impacts > 0] for values in (owners, terms, impacts)))
-        documents, scores, _ = zip(*(lists.best(np.sort(query.values.to_numpy()), k) for query in queries))
-        items = item_ids.take(np.repeat(np.arange(len(queries)), list(map(len, documents))))
-        found = [items, shard["doc_id"].take(np.concatenate(documents)), np.concatenate(scores)]
-        yield from pa.table(found, ["item_id", "doc_id", "score"]).to_batches()
-
-
-def _shards(batches: Iterator[pa.RecordBatch], postings: int) -> Iterator[pa.Table]:
-    """Tables of whole documents, sorted by id, each closed by the document that brings it to ``postings``."""
-    held, room = [], postings
-    for batch in batches:
-        while len(batch):
-            filled = np.cumsum(pc.list_value_length(batch["terms"]).to_numpy())
-            taken = min(int(np.searchsorted(filled, room)) + 1, len(batch))
-            held, room, batch = [*held, batch[:taken]], room - filled[taken - 1], batch[taken:]
-            if room <= 0:
-                yield pa.Table.from_batches(held).sort_by("doc_id")
-                held, room = [], postings
-    if held:
-        yield pa.Table.from_batches(held).sort_by("doc_id")
+        leaders = asked.value.leaders(shard["doc_id"], shard["norm"].to_numpy(), (owners, terms, counts), k, scoring)
+        yield from leaders.to_batches()

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from askline.llm.best_position import ImpactLists
+from askline.llm.lexical_index import LexicalIndex
 from askline.llm.lexical_search import Bm25, search
 from askline.operators.frames import local_table
 from askline.session import BROADCAST_BYTES
@@ -64,6 +65,22 @@ def test_blocks_and_shards_change_nothing(spark, corpus_and_queries, tight_limit
     assert bag(found) == bag(by_scoring_everything(rows, queries, 3, scoring))
 
 
+def test_indexes_built_apart_rank_as_one_corpus_under_any_scoring(spark, corpus_and_queries, tmp_path):
+    (rows, queries), scoring = corpus_and_queries, Bm25(k1_tenths=12, b_percent=75)
+    parts = {f"{tmp_path}/{name}": some for name, some in (("even", rows[::2]), ("odd", rows[1::2]), ("none", []))}
+    for path, some in parts.items():
+        LexicalIndex.build(documents(spark, some), path, shard_postings=700)
+    index = LexicalIndex.load(spark, *parts)
+    for asked in (queries, [(1, "needle")]):
+        found = index.search(items(spark, asked), 4, scoring)
+        assert bag(found) == bag(by_scoring_everything(rows, asked, 4, scoring))
+
+
+def test_an_index_of_texts_without_terms_finds_nothing(spark, tmp_path):
+    index = LexicalIndex.build(documents(spark, [(1, None), (2, " ,")]), f"{tmp_path}/index")
+    assert index.search(items(spark, [(1, "a")])).isEmpty()
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_a_shard_gives_the_exact_leaders_among_many_ties(seed):
     draw = np.random.default_rng(seed)
