@@ -14,11 +14,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from askline.llm.batches import map_texts, places_within, split_words, starts_of
+from askline.llm.batches import joined_bytes, map_texts, places_within, split_words, starts_of
 from askline.llm.minimizers import by_lag_scans, by_minimizers
 
 _FOUND = "runs array<struct<start: bigint, length: bigint, period: bigint>>, collapsed string"
+_IS_BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,16 @@ def find_runs(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     return documents.select("doc_id", periodic_runs("text", rule).alias("found")).select("doc_id", "found.*")
 
 
+def cut_loops(documents: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+    """All rows and columns, with a ``text`` that has the words of the collapsed text in their original layout.
+
+    A dropped word takes the white space before it along, so lines and indentation survive around a loop,
+    and a text without runs comes back unchanged. A null text stays null, and an empty table stays empty.
+    """
+    cut = map_texts("text", partial(_without_repeats, rule=rule), "string")
+    return documents.withColumn("text", F.when(F.col("text").isNotNull(), cut))
+
+
 def most_repeated(runs: str) -> str:
     """An expression for the run with the greatest length for its period, the first on a tie; null without runs."""
     is_better = "_run.length * _best.period > _best.length * _run.period"
@@ -60,17 +72,41 @@ def most_repeated(runs: str) -> str:
 
 def _describe(texts: pa.Array, rule: RunRule) -> pa.Array:
     words, counts = split_words(texts)
-    owners, starts, lengths, periods = _runs(words.dictionary_encode().indices.to_numpy(), counts, rule)
-    runs = pa.StructArray.from_arrays([starts, lengths, periods], ["start", "length", "period"])
+    owners, *spans = found = _runs(words.dictionary_encode().indices.to_numpy(), counts, rule)
+    runs = pa.StructArray.from_arrays(spans, ["start", "length", "period"])
     listed = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), runs)
 
-    offsets, is_kept = np.append(0, np.cumsum(counts)), np.ones(len(words), bool)
-    for first, length, period in zip(offsets[owners] + starts, lengths, periods):
-        is_kept[first + period : first + length] = False
+    offsets, is_kept = np.append(0, np.cumsum(counts)), _kept_words(found, counts)
     kept = pa.ListArray.from_arrays(np.append(0, np.cumsum(is_kept))[offsets], words.filter(is_kept))
     return pa.StructArray.from_arrays([listed, pc.binary_join(kept, pa.scalar(" ", words.type))], ["runs", "collapsed"])
 
 
+def _without_repeats(texts: pa.Array, rule: RunRule) -> pa.Array:
+    words, counts = split_words(texts)
+    dropped = np.flatnonzero(~_kept_words(_runs(words.dictionary_encode().indices.to_numpy(), counts, rule), counts))
+    data, offsets = joined_bytes(texts)
+    is_blank = _IS_BLANK[data]
+    ends_a_word = np.append(is_blank, True)
+    ends_a_word[offsets] = True
+    ends = np.flatnonzero(~is_blank & ends_a_word[1:]) + 1
+    # A text's first word is never dropped, so each cut begins where a word of the same text ends.
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[ends[dropped - 1]] += 1
+    edges[ends[dropped]] -= 1
+    kept = data[np.cumsum(edges[:-1], dtype=np.int8) == 0]
+    cut_before = np.append(0, np.cumsum(ends[dropped] - ends[dropped - 1]))
+    moved = offsets - cut_before[np.searchsorted(ends[dropped], offsets, "right")]
+    return pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(moved), pa.py_buffer(kept)).cast(texts.type)
+
+
+def _kept_words(runs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Whether each word of all texts lies in no run beyond that run's first period."""
+    (owners, starts, lengths, periods), is_kept = runs, np.ones(counts.sum(), bool)
+    for first, length, period in zip(starts_of(counts)[owners] + starts, lengths, periods):
+        is_kept[first + period : first + length] = False
+    return is_kept
+
+
 def _runs(words: np.ndarray, counts: np.ndarray, rule: RunRule) -> np.ndarray:
     """Text number, start, length and period of the runs among numbered words, as four rows in sorted order."""
     by_size = np.argsort(-counts)

@@ -4,7 +4,7 @@ import re
 import numpy as np
 import pytest
 
-from askline.llm.periodic_runs import RunRule, find_runs, most_repeated
+from askline.llm.periodic_runs import RunRule, cut_loops, find_runs, most_repeated
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
 
@@ -63,6 +63,23 @@ def test_very_long_texts_are_searched_whole_and_runs_stay_within_their_text(spar
     assert found(spark, rows) == bag([*expected, *[(3, [], ("ho " * 20).strip())] * 5])
 
 
+def test_cutting_loops_keeps_the_layout_and_all_other_columns(spark):
+    def cut_by_hand(text: str | None) -> str | None:
+        repeats = [range(start + period, start + length) for start, length, period in by_trying_every_period(text)[0]]
+        pieces = enumerate(re.findall(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]*", text or ""))
+        return text and "".join(piece for place, piece in pieces if not any(place in span for span in repeats))
+
+    draw, blanks = random.Random(4), [" ", " ", "\n", "\r\n\t", "  ", "\x0b"]
+    texts = ("".join(f"{word}é{draw.choice(blanks)}" for word in nested_loops(draw, 2)) for _ in range(60))
+    rows = [*((n, text.rstrip() if n % 2 else f"\t{text}") for n, text in enumerate(texts)), *ODD_ROWS]
+    rows += [(100, "Title\n\n  " + "la " * 29 + "la\n\nEnd\n"), (101, "ho " * 300_000)]
+    table = documents(spark, rows)
+    cut = cut_loops(table)
+    assert cut.columns == table.columns and cut_loops(table.limit(0)).isEmpty()
+    expected = [*((doc_id, cut_by_hand(text)) for doc_id, text in rows[:-2]), (100, "Title\n\n  la\n\nEnd\n")]
+    assert bag(cut.select("doc_id", "text")) == bag([*expected, (101, "ho ")])
+
+
 def test_the_most_repeated_run_is_the_first_of_equals(spark):
     rows = [(1, "a b " * 24 + "c " * 24), (2, "a b " * 24 + "c " * 25), (3, "plain")]
     best = find_runs(documents(spark, rows)).selectExpr("doc_id", f"{most_repeated('runs')}.start")
