@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from askline.operators.frames import aggregate, derive, project, union
 from askline.operators.lookup import Lookup
 from askline.session import shuffle_width
 
+_TILE = ("_left_tile", "_right_tile")
+
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ids: Sequence[str], tile_rows: int) -> DataFrame:
     """An inner join in which each side of a key is cut into tiles, and every two tiles may meet in another task.
@@ -17,17 +20,24 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], ids: Sequ
     ``ids`` has an expression for each side that tells its rows apart. Both sides are read twice, and
     rows without a partner are dropped before the shuffle.
     """
-    sides = union([project(left, *keys, is_left="true"), project(right, *keys, is_left="false")])
-    counts = {"_left_tiles": "count_if(is_left)", "_right_tiles": "count_if(NOT is_left)"}
-    grid = aggregate(sides, keys, **{name: tile_count(rows, tile_rows) for name, rows in counts.items()})
-    grid = Lookup.of(grid.where("_left_tiles > 0 AND _right_tiles > 0"))
+    return join_tiles(*_in_tiles(left, right, keys, ids, tile_rows), [*keys, *_TILE]).drop(*_TILE)
 
-    def placed(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
-        tiles = {own: f"int(pmod(xxhash64({row_id}), {own}s))", other: f"explode(sequence(0, {other}s - 1))"}
-        return derive(grid.join(rows, keys, "inner"), **tiles).drop(*counts)
 
-    tile = ("_left_tile", "_right_tile")
-    return join_tiles(placed(left, ids[0], *tile), placed(right, ids[1], *tile[::-1]), [*keys, *tile]).drop(*tile)
+def map_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    ids: Sequence[str],
+    tile_rows: int,
+    function: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """What ``function`` makes of every two tiles that ``tiled_join`` would pair row by row. One may be empty."""
+    tile = [*keys, *_TILE]
+    sides = (_spread(side, tile).drop(*tile) for side in _in_tiles(left, right, keys, ids, tile_rows))
+    # Naming the columns anew tells apart those of two sides that come from one table.
+    left_tiles, right_tiles = (side.toDF(*side.columns).groupBy("_tile") for side in sides)
+    return left_tiles.cogroup(right_tiles).applyInArrow(function, schema)
 
 
 def tile_count(rows: str, tile_rows: int) -> str:
@@ -37,8 +47,25 @@ def tile_count(rows: str, tile_rows: int) -> str:
 
 def join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join, null keys matching, spread over all tasks however few bytes it shuffles."""
-    tile = f"to_json(struct({', '.join(keys)}))"
-    left, right = (
-        derive(side, _tile=tile).repartition(shuffle_width(left.sparkSession), "_tile") for side in (left, right)
-    )
-    return left.join(right.drop(*keys).hint("merge"), "_tile").drop("_tile")
+    return _spread(left, keys).join(_spread(right, keys).drop(*keys).hint("merge"), "_tile").drop("_tile")
+
+
+def _in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], ids: Sequence[str], tile_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each row in its own tile, once for every tile of the other side."""
+    sides = union([project(left, *keys, is_left="true"), project(right, *keys, is_left="false")])
+    counts = {"_left_tiles": "count_if(is_left)", "_right_tiles": "count_if(NOT is_left)"}
+    grid = aggregate(sides, keys, **{name: tile_count(rows, tile_rows) for name, rows in counts.items()})
+    grid = Lookup.of(grid.where("_left_tiles > 0 AND _right_tiles > 0"))
+
+    def placed(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        tiles = {own: f"int(pmod(xxhash64({row_id}), {own}s))", other: f"explode(sequence(0, {other}s - 1))"}
+        return derive(grid.join(rows, keys, "inner"), **tiles).drop(*counts)
+
+    return placed(left, ids[0], *_TILE), placed(right, ids[1], *_TILE[::-1])
+
+
+def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    tiled = derive(rows, _tile=f"to_json(struct({', '.join(keys)}))")
+    return tiled.repartition(shuffle_width(rows.sparkSession), "_tile")

@@ -8,7 +8,7 @@ The longer of two close strings is cut into chunks. An edit spoils one chunk at
 t less the edits occur in the other string, near the same place (Qin et al., "Efficient exact edit similarity
 query processing with the asymmetric signature scheme", 2011). Each string takes the width and the rarest
 chunks that promise the fewest partners. If it has too few rare ones, nothing could rule its rivals out. It then
-takes the empty chunk, which they all hold.
+takes the empty chunk, which they all hold, and is screened against them by ``subsequences``.
 
 Strings of one ``family`` never meet. So chunks that only a string's own family holds count as unique.
 """
@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame
 from askline.functions.sql import all_of, array, struct, text
 from askline.operators.frames import aggregate, derive, fan_out, project, union
 from askline.operators.lookup import Lookup
-from askline.operators.tiles import tiled_join
+from askline.operators.tiles import map_tiles, tiled_join
 from askline.reposts.rules import FIELDS, Route
+from askline.reposts.subsequences import SCREENED, screen_tile
 from askline.session import shuffle_width, together
 from askline.sources.workspace import pin
 
 _WIDTHS = (0, 3, 4)
-_TILE_TEXTS = 64
+_TILE_TEXTS = 512
 _TILE_CHUNKS = 1024
 # What comparing two texts costs, in meetings of a chunk with a string that holds it.
 _COMPARISON_COST = 32
@@ -40,7 +41,7 @@ def candidate_pairs(entries: DataFrame, routes: Sequence[Route]) -> DataFrame:
     """Pairs ``a`` and ``b`` among which is every pair of different families that one of the routes leads to.
 
     ``entries`` is stored, and has a unique ``entry_no``, a ``family`` and the struct ``entry``: ``block_key``,
-    ``code``, ``title`` and ``description``. A pair may come more than once.
+    ``code``, ``title`` and ``description``.
     """
     strings = _contested_strings(entries, routes)
     holders = pin(
@@ -56,12 +57,16 @@ def candidate_pairs(entries: DataFrame, routes: Sequence[Route]) -> DataFrame:
     # The chunks of a signature's leading family meet only the holders outside it.
     sides = "explode(IF(family = leader, array(false), array(false, true)))"
     held = derive(crowds.join(holders, ["signature"], "inner"), is_leading=sides)
-    pairs = together(
+    found = together(
         entries.sparkSession,
-        lambda: _through_chunks(seeds.where("width > 0"), held.where("width > 0"), entries),
+        lambda: _through_chunks(seeds.where("width > 0"), held.where("width > 0")),
         lambda: _with_all_rivals(seeds.where("width = 0"), held.where("width = 0"), entries),
     )
-    return union(pairs).where("a.block_key = b.block_key AND a.code <=> b.code")
+    pairs = union(found).distinct()
+    for side in "ab":
+        texts = project(entries, **{f"{side}_no": "entry_no", side: "entry"})
+        pairs = pairs.repartition(shuffle_width(entries.sparkSession), f"{side}_no").join(texts, f"{side}_no")
+    return pairs.select("a", "b").where("a.block_key = b.block_key AND a.code <=> b.code")
 
 
 def _contested_strings(entries: DataFrame, routes: Sequence[Route]) -> DataFrame:
@@ -139,38 +144,30 @@ def _of_selective_fields(seeds: DataFrame) -> DataFrame:
     return spared.join(seeds, ["scope", "field"], "anti")
 
 
-def _through_chunks(seeds: DataFrame, holders: DataFrame, entries: DataFrame) -> DataFrame:
-    """The pairs that share enough chunks. They are counted on narrow rows, and only then given their texts."""
+def _through_chunks(seeds: DataFrame, holders: DataFrame) -> DataFrame:
+    """The entry numbers of the pairs that share enough chunks.
+
+    A chunk ``a`` meets the holders ``b`` from other families that are shorter by no more than its edits.
+    """
+    left = project(seeds, *_MEETING, a=f"struct({', '.join(_CARRIED)}, edits, scope, place, needed)")
+    right = project(holders, *_MEETING, b=f"struct({', '.join(_CARRIED)}, first_place, last_place)")
     shrinkage = "(a.size - b.size)"
     # A chunk moves by the edits before it, and the edits after it must make up the rest of the shrinkage.
     lined_up = [
+        "a.family <> b.family",
+        f"{shrinkage} BETWEEN IF(a.entry_no > b.entry_no, 0, 1) AND a.edits",
         f"2 * (b.last_place - a.place) + {shrinkage} >= -a.edits",
         f"2 * (b.first_place - a.place) + {shrinkage} <= a.edits",
     ]
-    met = _meet(seeds, ("scope", "place", "needed"), holders, ("first_place", "last_place"), _TILE_CHUNKS)
+    met = tiled_join(left, right, _MEETING, ("a.entry_no", "b.entry_no"), _TILE_CHUNKS)
     named = met.where(all_of(lined_up)).selectExpr("a.scope", "a.needed", "a.entry_no AS a_no", "b.entry_no AS b_no")
     shared = aggregate(named, ["a_no", "b_no", "scope", "needed"], chunks="count(*)")
-    pairs = shared.where("chunks >= needed").select("a_no", "b_no").distinct()
-    for side in "ab":
-        texts = project(entries, **{f"{side}_no": "entry_no", side: "entry"})
-        pairs = pairs.repartition(shuffle_width(entries.sparkSession), f"{side}_no").join(texts, f"{side}_no")
-    return pairs.select("a", "b")
+    return shared.where("chunks >= needed").select("a_no", "b_no")
 
 
 def _with_all_rivals(seeds: DataFrame, holders: DataFrame, entries: DataFrame) -> DataFrame:
-    """The pairs of the empty chunk. They are too many to be shuffled, so the texts travel to where they meet."""
-    seeds, holders = (pin(side.join(entries.select("entry_no", "entry"), "entry_no")) for side in (seeds, holders))
-    met = _meet(seeds, ("entry", "both_differ"), holders, ("entry",), _TILE_TEXTS)
-    differ = all_of(f"a.entry.{field} <> b.entry.{field}" for field in FIELDS)
-    return project(met.where(f"NOT a.both_differ OR {differ}"), a="a.entry", b="b.entry")
-
-
-def _meet(
-    seeds: DataFrame, of_seed: Sequence[str], holders: DataFrame, of_holder: Sequence[str], tile_rows: int
-) -> DataFrame:
-    """Each chunk ``a`` with the holders ``b`` from other families that are shorter by no more than its edits."""
-    left = project(seeds, *_MEETING, a=f"struct({', '.join([*_CARRIED, 'edits', *of_seed])})")
-    right = project(holders, *_MEETING, b=f"struct({', '.join([*_CARRIED, *of_holder])})")
-    shorter = "a.size - b.size BETWEEN IF(a.entry_no > b.entry_no, 0, 1) AND a.edits"
-    met = tiled_join(left, right, _MEETING, ("a.entry_no", "b.entry_no"), tile_rows)
-    return met.where(f"a.family <> b.family AND {shorter}")
+    """The same for the empty chunk. Its pairs are too many to be rows, so tiles of texts are screened as wholes."""
+    texts = entries.select("entry_no", *(f"entry.{field}" for field in FIELDS))
+    sides = ((seeds, ("field", "edits", "both_differ")), (holders, ()))
+    seekers, rivals = (pin(side.select(*_MEETING, *_CARRIED, *own).join(texts, "entry_no")) for side, own in sides)
+    return map_tiles(seekers, rivals, _MEETING, ("entry_no", "entry_no"), _TILE_TEXTS, screen_tile, SCREENED)

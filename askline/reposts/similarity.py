@@ -6,7 +6,7 @@ Edit distances are costly, so they are computed as rarely as exactness allows:
 * identical copies are collapsed to one text before anything is compared;
 * in a large block, only texts that share enough rare chunks meet, and no match is lost by that;
 * lengths rule out pairs before titles do, and titles before descriptions;
-* texts that must all meet are cut into tiles, so no task gets a whole crowd.
+* texts that must all meet are screened in tiles by a cheaper bound, so no task gets a whole crowd.
 """
 
 from __future__ import annotations

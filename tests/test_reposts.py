@@ -17,6 +17,7 @@ from askline.reposts.families import family_members, rule_impact
 from askline.reposts.rules import STRONG
 from askline.reposts.similarity import DIRECT_BLOCK_TEXTS, TextMatches
 from askline.reposts.spanning import spanning_matches
+from askline.reposts.subsequences import Strip
 from tests.builders import NAN, column, rows, scrape
 
 ALPHABET = "abcdefghéشقة𐐨"
@@ -166,6 +167,38 @@ def test_thousands_of_texts_that_share_one_field_are_pruned_by_the_other(spark,
     assert counted() < 2 * len(planted)
 
 
+def test_common_subsequences_equal_a_plain_table():
+    def common_length(first: str, second: str) -> int:
+        lengths = [0] * (len(second) + 1)
+        for letter in first:
+            above, lengths = lengths, [0]
+            for place, other in enumerate(second):
+                lengths.append(above[place] + 1 if letter == other else max(above[place + 1], lengths[-1]))
+        return lengths[-1]
+
+    draw = random.Random(7)
+    strings = ["", " ", "a" * 70, "", *("".join(draw.choices("aab 𐐨\0", k=draw.randint(1, 70))) for _ in range(30))]
+    strip = Strip(strings)
+    for string in [*strings, "xyz"]:
+        assert strip.common_lengths(string).tolist() == [common_length(string, other) for other in strings]
+
+
+def test_texts_built_from_the_same_few_phrases_are_screened_before_they_are_compared(spark):
+    draw, adverts, planted = random.Random(8), [], []
+    phrases = [invented_words(draw, 1) for _ in range(12)]
+    for order in range(1_200):
+        words = " ".join(draw.choices(phrases, k=30))
+        if order % 25 == 1:
+            # Every fifth letter is changed, which spends the whole budget of the balanced rule.
+            words = "".join("0" if n % 5 == 4 else letter for n, letter in enumerate(adverts[-1]["description"]))
+            planted.append((order - 1, order, "balanced"))
+        adverts.append({"description": words})
+    with comparisons() as counted:
+        found = TextMatches.find(candidate_texts(scrape(spark, adverts))).advert_pairs()
+    assert rows(found, "left_order", "right_order", "match_rule") == planted
+    assert counted() < len(adverts)
+
+
 def test_families_from_hubs_equal_those_from_every_pair(spark, crowded_block, either_size):
     adverts, pairs = crowded_block
     found = family_members(spanning_matches(candidate_texts(scrape(spark, adverts)), direct_block_texts=4))
