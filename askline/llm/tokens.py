@@ -11,6 +11,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -67,7 +68,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _bytes_per_token(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
@@ -87,24 +88,32 @@ class Encoder:
 
     def _word_ids(self, distinct: pa.Array) -> pa.Array:
         """The ids of each word, as bytes."""
-        words = distinct.to_numpy(zero_copy_only=False)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        if new := [word for word in words if word not in self._known]:
-            self._learn(new)
-        return pa.array([self._known[word] for word in words], pa.large_binary())
-
-    def _learn(self, words: list[bytes]) -> None:
+        if len(self._known_words) > _REMEMBERED_WORDS:
+            self._forget()
+        # The known words are many more, so they are looked up among the distinct ones and not the reverse.
+        found = pc.index_in(self._known_words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        if len(new := np.flatnonzero(places < 0)):
+            places[new] = len(self._known_words) + np.arange(len(new))
+            self._learn(distinct.take(new))
+        return self._known_ids.take(places)
+
+    def _forget(self) -> None:
+        self._known_words = self._known_ids = pa.array([], pa.large_binary())
+
+    def _learn(self, words: pa.Array) -> None:
         """Encode words many to a call, and tell their ids apart by the bytes that each token covers."""
-        data, offsets = joined_bytes(pa.array(words))
+        data, offsets = joined_bytes(words)
         starts = offsets[:-1]
         may_follow = (np.diff(offsets) > 1) & _is_word_start(data[starts], data.take(starts + 1, mode="clip"))
         may_follow[::_WORDS_PER_CALL] = False
         calls = pairwise([*starts[~may_follow], len(data)])
         ids = np.concatenate([self._ids(data[start:end].tobytes().decode()) for start, end in calls])
         bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right") * _ID.itemsize
-        encoded = ids.tobytes()
-        self._known.update(zip(words, (encoded[start:end] for start, end in pairwise(bounds.tolist()))))
+        encoded = pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+        self._known_words = pa.concat_arrays([self._known_words, words])
+        self._known_ids = pa.concat_arrays([self._known_ids, encoded])
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
