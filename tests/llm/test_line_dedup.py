@@ -170,6 +170,40 @@ def test_a_crowd_that_shares_only_its_opening_is_not_verified_pair_by_pair(count
     assert sum(len(call.args[0]) for call in aligning.call_args_list) < count / 10
 
 
+def family(count: int, size: int, edits: int) -> list[str]:
+    """Copies of one made-up line, each corrupted for the test in its own way."""
+    draw = random.Random(12)
+    line = "".join(draw.choices(ascii_lowercase, k=size))
+    return [mistyped(draw, line, edits) for _ in range(count)]
+
+
+def ranked_strings(spark, lines: list[str]):
+    rows = ((n, n, len(line), line) for n, line in enumerate(lines))
+    return local_table(spark, rows, "id bigint, rank bigint, size int, string string")
+
+
+def earliest_by_brute_force(lines: list[str]) -> list[tuple]:
+    expected = []
+    for n, line in enumerate(lines[1:], start=1):
+        limits = np.array([max(len(line), len(other)) // 20 for other in lines[:n]])
+        edits = banded_distances([line] * n, lines[:n], limits)
+        expected += [(n, int(first), int(edits[first])) for first in np.flatnonzero(edits <= limits)[:1]]
+    return expected
+
+
+def test_near_copies_are_members_of_few_buckets(spark):
+    _, members = RelativeIndex(5)._candidates(ranked_strings(spark, family(600, 200, 8)), store)
+    assert members.select("id").distinct().count() == 600 and members.count() <= 2 * 600
+
+
+def test_an_index_shuffled_in_waves_finds_the_same(spark):
+    lines = [line for size in (70, 400) for line in family(12, size, size // 30)]
+    strings = ranked_strings(spark, lines)
+    assert len(list(segment_cells.meetings(strings, 5, 1, 50, wave_bytes=1))) > 2
+    index = RelativeIndex(5, cell_segments=50, wave_bytes=1)
+    assert bag(index.earlier_matches(strings)) == bag(earliest_by_brute_force(lines))
+
+
 def test_the_query_cleans_a_stored_table(spark, tmp_path):
     line = prose(random.Random(11), 40_000)
     rows = [(1, f"{line}\nShort"), (2, f"Short\n{line[:99_000]}#{line[99_000:]}\nOwn")]
