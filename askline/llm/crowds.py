@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +26,13 @@ from askline.session import shuffle_width, task_rows
 
 MATCHES = "id bigint, match_id bigint, edits bigint"
 
+_MEETING = ("crowd", "block", "rival_block")
 _CHUNK = 5
 _BITS_PER_CHARACTER = 4
 _FEWEST_TILE_ROWS, _MOST_TILE_ROWS = 8, 512
 _TILE_GROWTH = 16
+# Tiles travel in blocks of this many, which spares as many copies of every text.
+_BLOCK_TILES = 4
 _SEATS_WORTH_A_TASK, _FEWEST_TASKS = 20_000, 8
 _PAIRS_WORTH_A_COUNT, _TRIAL_ROWS = 4, 8
 
@@ -40,55 +44,60 @@ def crowds_of(members: DataFrame) -> DataFrame:
 
 
 def earliest_matches(
-    strings: DataFrame, percent: int, tile_chars: int, keep: Callable[[DataFrame], DataFrame]
+    strings: DataFrame, percent: int, tile_chars: int, wave_bytes: int, keep: Callable[[DataFrame], DataFrame]
 ) -> Iterator[DataFrame]:
     """Tables of ``MATCHES`` among which is each string's earliest match in any of its ``crowds``.
 
     ``strings`` is stored and also has ``id``, ``rank``, ``string`` and ``size``. ``keep`` stores a table.
+    Each round tries so few blocks that it shuffles about ``wave_bytes`` of text at most, or else just one.
     """
-    tile_rows = f"least({tile_chars} DIV longest + {_FEWEST_TILE_ROWS}, {_MOST_TILE_ROWS})"
-    tiled = derive(_seated(strings), tile=f"(seat - 1) DIV {tile_rows}")
-    seekers = seated = keep(tiled.select("id", "crowd", "seat", "tile"))
-    last_tile, seats = only_row(aggregate(seated, last="coalesce(max(tile), -1)", seats="count(*)"))
-    tasks = min(seats // _SEATS_WORTH_A_TASK + _FEWEST_TASKS, shuffle_width(strings.sparkSession))
-    texts, tried, stop = strings.select("id", "string", "crowds"), 0, 1
-    search = partial(_search, percent=percent, chars=8 * tile_chars)
-    while tried <= last_tile:
-        calls = derive(seekers, rival_tile=f"explode(sequence({tried}L, least(tile, {stop - 1})))", is_seeker="true")
-        called = calls.select("crowd", "tile", "rival_tile").distinct()
-        rivals = derive(seated.withColumnRenamed("tile", "rival_tile"), is_seeker="false")
-        # A tile that tries itself travels once, since its seekers are among its rivals.
+    tile_rows = f"INT(least({tile_chars} DIV longest + {_FEWEST_TILE_ROWS}, {_MOST_TILE_ROWS}))"
+    blocked = derive(_seated(strings), block=f"(seat - 1) DIV ({_BLOCK_TILES} * {tile_rows})")
+    seekers = seated = keep(blocked.select("id", "size", "crowd", "seat", "block"))
+    texts, tried = strings.select("id", "string", "crowds"), 0
+    search = partial(_search, percent=percent, tile_chars=tile_chars)
+    load = {"seats": "count(*)", "chars": "sum(size)"}
+    while (waiting := only_row(aggregate(seekers, **load)))["seats"]:
+        stop = tried + max(min(tried * (_TILE_GROWTH - 1), wave_bytes // (2 * waiting["chars"])), 1)
+        worth = waiting["seats"] * (stop - tried) // _SEATS_WORTH_A_TASK + _FEWEST_TASKS
+        calls = derive(seekers, rival_block=f"explode(sequence({tried}L, least(block, {stop - 1})))", is_seeker="true")
+        called = calls.select(*_MEETING).distinct()
+        rivals = derive(seated.withColumnRenamed("block", "rival_block"), is_seeker="false")
+        # A block that tries itself travels once, since its seekers are among its rivals.
         both = aggregate(
-            calls.unionByName(rivals.join(called, ["crowd", "rival_tile"])),
-            ["crowd", "tile", "rival_tile", "id", "seat"],
+            calls.unionByName(rivals.join(called, ["crowd", "rival_block"])),
+            [*_MEETING, "id", "seat"],
             is_seeker="max(is_seeker)",
             is_rival="NOT min(is_seeker)",
         )
-        spread = both.join(texts, "id").repartition(tasks, "crowd", "tile", "rival_tile")
-        ordered = spread.sortWithinPartitions("crowd", "tile", "rival_tile", "seat")
-        meetings = derive(ordered, meeting="xxhash64(crowd, tile, rival_tile)")
+        spread = both.join(texts, "id").repartition(min(worth, shuffle_width(strings.sparkSession)), *_MEETING)
+        meetings = derive(spread.sortWithinPartitions(*_MEETING, "seat"), meeting=f"xxhash64({', '.join(_MEETING)})")
         found = keep(meetings.mapInArrow(search, f"crowd bigint, {MATCHES}"))
         yield found.drop("crowd")
-        seekers = seekers.where(f"tile >= {stop}").join(found, ["crowd", "id"], "anti")
-        tried, stop = stop, stop * _TILE_GROWTH
+        seekers, tried = seekers.where(f"block >= {stop}").join(found, ["crowd", "id"], "anti"), stop
 
 
-def first_matches(rows: pa.Table, percent: int) -> pa.Table:
-    """The first close rival of each seeker in whole meetings of two tiles. Rivals are tried in growing runs."""
+def first_matches(rows: pa.Table, percent: int, tile_chars: int = 1 << 18) -> pa.Table:
+    """The first close rival of each seeker in whole meetings of two blocks.
+
+    Rivals are tried tile by tile, and within a tile in growing runs.
+    """
     strings, sizes = rows["string"].to_numpy(), pc.utf8_length(rows["string"]).to_numpy().astype(np.int64)
-    meetings = zip(*np.unique(rows["meeting"], return_index=True, return_counts=True)[1:])
-    seekers, rivals = np.hstack([int(first) + _candidates(rows.slice(first, n), percent) for first, n in meetings])
-    turns = places_within(np.diff(np.flatnonzero(np.diff(seekers, prepend=-1, append=-1))))
-    match, edits, run = np.full(len(rows), -1), np.zeros(len(rows), np.int64), 2
-    while len(seekers):
-        left, right = seekers[turns < run], rivals[turns < run]
-        limits = np.maximum(sizes[left], sizes[right]) * percent // 100
-        distances = banded_distances(strings[left], strings[right], limits)
-        close = np.flatnonzero(distances <= limits)
-        settled, firsts = np.unique(left[close], return_index=True)
-        match[settled], edits[settled] = right[close[firsts]], distances[close[firsts]]
-        untried = (turns >= run) & (match[seekers] < 0)
-        seekers, rivals, turns, run = seekers[untried], rivals[untried], turns[untried], 4 * run
+    match, edits = np.full(len(rows), -1), np.zeros(len(rows), np.int64)
+    starts, counts = np.unique(rows["meeting"], return_index=True, return_counts=True)[1:]
+    meetings = (_candidates(rows[own], percent, tile_chars, match[own]) for own in map(slice, starts, starts + counts))
+    for tiles in zip_longest(*meetings, fillvalue=np.empty((2, 0), np.int32)):
+        seekers, rivals = np.hstack([int(start) + pairs for start, pairs in zip(starts, tiles)])
+        turns, run = places_within(np.diff(np.flatnonzero(np.diff(seekers, prepend=-1, append=-1)))), 2
+        while len(seekers):
+            left, right = seekers[turns < run], rivals[turns < run]
+            limits = np.maximum(sizes[left], sizes[right]) * percent // 100
+            distances = banded_distances(strings[left], strings[right], limits)
+            close = np.flatnonzero(distances <= limits)
+            settled, firsts = np.unique(left[close], return_index=True)
+            match[settled], edits[settled] = right[close[firsts]], distances[close[firsts]]
+            untried = (turns >= run) & (match[seekers] < 0)
+            seekers, rivals, turns, run = seekers[untried], rivals[untried], turns[untried], 4 * run
     matched = rows.select(["crowd", "id"]).filter(match >= 0)
     found = (rows["id"].take(match[match >= 0]), edits[match >= 0])
     return pa.table([*matched.columns, *found], ["crowd", "id", "match_id", "edits"])
@@ -104,52 +113,64 @@ def _seated(strings: DataFrame) -> DataFrame:
     return crowds.join(number_rows(rows, ["rank"], ["crowd"], "seat"), ["crowd"])
 
 
-def _search(batches: Iterator[pa.RecordBatch], percent: int, chars: int) -> Iterator[pa.RecordBatch]:
+def _search(batches: Iterator[pa.RecordBatch], percent: int, tile_chars: int) -> Iterator[pa.RecordBatch]:
     """Small meetings are searched together, so that their pairs can be aligned at once."""
     held = []
     for batch in batches:
         held.append(batch)
-        if sum(part.nbytes for part in held) > chars:
+        if sum(part.nbytes for part in held) > 2 * _BLOCK_TILES * tile_chars:
             rows = pa.Table.from_batches(held)
             last_meeting = pc.index(rows["meeting"], rows["meeting"][-1]).as_py()
             if last_meeting:
-                yield from first_matches(rows[:last_meeting], percent).to_batches()
+                yield from first_matches(rows[:last_meeting], percent, tile_chars).to_batches()
             held = rows[last_meeting:].to_batches()
     if held:
-        yield from first_matches(pa.Table.from_batches(held), percent).to_batches()
+        yield from first_matches(pa.Table.from_batches(held), percent, tile_chars).to_batches()
 
 
-def _candidates(meeting: pa.Table, percent: int) -> np.ndarray:
-    """The row numbers of seekers and of earlier rivals that may be close to them, ascending.
+def _candidates(meeting: pa.Table, percent: int, tile_chars: int, match: np.ndarray) -> Iterator[np.ndarray]:
+    """For each tile of rivals, the row numbers of seekers and of earlier rivals that may be close to them, ascending.
 
-    An edit spoils at most one of a seeker's chunks. A pair that shares several crowds is left to the lowest.
+    A seeker that has a ``match`` by then is left out, and a pair that shares several crowds is left to the lowest.
+    An edit spoils at most one of a string's chunks.
     """
-    sizes = pc.utf8_length(meeting["string"]).to_numpy().astype(np.int64)
-    seekers, rivals = (np.flatnonzero(meeting[role]) for role in ("is_seeker", "is_rival"))
-    lower, limits = _lower_crowds(meeting), np.maximum(sizes[seekers, None], sizes[rivals]) * percent // 100
-    possible = (rivals < seekers[:, None]) & (np.abs(sizes[seekers, None] - sizes[rivals]) <= limits)
-    possible &= lower[seekers] @ lower[rivals].T == 0
+    strings, sizes = meeting["string"].to_numpy(), pc.utf8_length(meeting["string"]).to_numpy().astype(np.int32)
+    seekers, all_rivals = (np.flatnonzero(meeting[role]) for role in ("is_seeker", "is_rival"))
+    lower, budgets = _lower_crowds(meeting), (sizes.astype(np.int64) * percent // 100).astype(np.int32)
+    tile_rows = min(tile_chars // sizes.max() + _FEWEST_TILE_ROWS, _MOST_TILE_ROWS)
     # Among near copies no chunks are missing, as a few of them show, and counting them for all would be a waste.
-    strings, few = meeting["string"].to_numpy(), slice(None, None, len(meeting) // _TRIAL_ROWS + 1)
-    are_many = np.count_nonzero(possible) > _PAIRS_WORTH_A_COUNT * len(meeting)
-    if are_many and (_missing_chunks(strings[few], sizes[few]) > sizes[few] * percent // 100).mean() > 0.2:
-        possible &= _missing_chunks(strings, sizes)[np.ix_(seekers, rivals)] <= limits
-    left, right = np.nonzero(possible)
-    return np.array([seekers[left], rivals[right]], np.int32)
-
-
-def _missing_chunks(strings: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For every two strings, at least how many of the first one's successive chunks the second holds nowhere."""
+    few, marks = slice(None, None, len(meeting) // _TRIAL_ROWS + 1), None
+    for rivals in np.split(all_rivals, range(tile_rows, len(all_rivals), tile_rows)):
+        seekers = seekers[(match[seekers] < 0) & (seekers > rivals.min(initial=len(meeting)))]
+        limits = np.maximum(budgets[seekers, None], budgets[rivals])
+        possible = (rivals < seekers[:, None]) & (np.abs(sizes[seekers, None] - sizes[rivals]) <= limits)
+        possible &= lower[seekers] @ lower[rivals].T == 0
+        are_many = marks is None and np.count_nonzero(possible) > _PAIRS_WORTH_A_COUNT * len(meeting)
+        if are_many and (_missing_chunks(*_chunk_marks(strings[few], sizes[few])) > budgets[few]).mean() > 0.2:
+            marks = _chunk_marks(strings, sizes)
+        if marks is not None:
+            possible &= _missing_chunks(marks[0, seekers], marks[1, rivals]) <= limits
+        left, right = np.nonzero(possible)
+        yield np.array([seekers[left], rivals[right]], np.int32)
+
+
+def _chunk_marks(strings: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Two matrices with a row for each string: the hashes of its successive chunks, and of all its substrings."""
     codes, counts = code_points("".join(strings)), np.maximum(sizes - _CHUNK + 1, 0)
     owners, places = np.repeat(np.arange(len(sizes)), counts), places_within(counts)
     hashes = np.zeros(max(len(codes) - _CHUNK + 1, 0), np.uint32)
     for offset in range(_CHUNK):
         hashes = (hashes + codes[offset : offset + len(hashes)]) * np.uint32(0x9E3779B1)
-    chunks, substrings = np.zeros((2, len(sizes), _BITS_PER_CHARACTER * sizes.max() + 512), np.float32)
-    bits = hashes[starts_of(sizes)[owners] + places].astype(np.int64) * chunks.shape[1] >> 32
+    marks = np.zeros((2, len(sizes), _BITS_PER_CHARACTER * int(sizes.max()) + 512), bool)
+    bits = hashes[starts_of(sizes)[owners] + places].astype(np.int64) * marks.shape[2] >> 32
     is_chunk = places % _CHUNK == 0
-    chunks[owners[is_chunk], bits[is_chunk]] = substrings[owners, bits] = 1
-    return chunks.sum(axis=1, keepdims=True) - chunks @ substrings.T
+    marks[0, owners[is_chunk], bits[is_chunk]] = marks[1, owners, bits] = True
+    return marks
+
+
+def _missing_chunks(chunks: np.ndarray, substrings: np.ndarray) -> np.ndarray:
+    """For every two strings, at least how many of the first one's successive chunks the second holds nowhere."""
+    return chunks.astype(np.float32) @ (~substrings).astype(np.float32).T
 
 
 def _lower_crowds(meeting: pa.Table) -> np.ndarray:

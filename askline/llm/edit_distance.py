@@ -7,11 +7,11 @@ from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 _WORD_BITS = 64
 _CELLS_AT_ONCE = 1 << 21
 _COLUMNS_AT_ONCE = 128
-_PAIRS_WORTH_TRANSPOSING = 128
 
 
 def banded_distance(left: str, right: str, limit: int) -> int:
@@ -137,10 +137,9 @@ class _WideLanes:
         return self.of(self._bytes(vector, len(wanted))[wanted])
 
     def matches(self, rows: np.ndarray, characters: np.ndarray) -> Iterator[int]:
-        if len(rows) >= _PAIRS_WORTH_TRANSPOSING:
-            return map(self.of, _bit_by_bit(rows, characters, self.width, self.size))
-        equal = (rows[:, column : column + 8 * self.size] == own[:, None] for column, own in enumerate(characters.T))
-        return (self.of(np.packbits(bits, bitorder="little")) for bits in equal)
+        bands = sliding_window_view(rows, 8 * self.size, axis=1)[:, : characters.shape[1]].transpose(1, 0, 2)
+        equal = np.equal(bands, characters.T[:, :, None], order="C")
+        return map(self.of, np.packbits(equal, bitorder="little").reshape(len(equal), -1))
 
     def count(self, vectors: list[int], bits: np.ndarray) -> np.ndarray:
         low, high = self._bytes(sum(vectors), len(bits))[np.arange(len(bits)), [bits // 8, bits // 8 + 1]].astype(int)

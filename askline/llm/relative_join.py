@@ -60,7 +60,7 @@ class RelativeIndex:
             wanted = union([project(pairs, id="explode(array(id, other))"), crowds.select("id")])
             texts = keep(_among(strings, wanted).select("id", "rank", "size", "string"))
             crowded = keep(texts.join(crowds, "id"))
-            in_crowds = earliest_matches(crowded, self.percent, self.tile_chars, keep)
+            in_crowds = earliest_matches(crowded, self.percent, self.tile_chars, self.wave_bytes, keep)
             found = union([self._verified(pairs, texts), *in_crowds])
             ranked = found.join(project(texts, "rank", match_id="id"), "match_id")
             best = aggregate(ranked, ["id"], best="min(struct(rank, match_id, edits))")

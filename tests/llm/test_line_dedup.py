@@ -204,6 +204,16 @@ def test_an_index_shuffled_in_waves_finds_the_same(spark):
     assert bag(index.earlier_matches(strings)) == bag(earliest_by_brute_force(lines))
 
 
+@pytest.mark.parametrize(("wave_bytes", "rounds"), [(1, 4), (1 << 20, 2)])
+def test_a_large_crowd_is_searched_in_rounds_of_bounded_size(spark, wave_bytes, rounds):
+    lines = family(128, 200, 9)
+    strings = ranked_strings(spark, lines).selectExpr("*", "array(0L) AS crowds")
+    tables = list(crowds.earliest_matches(strings, 5, 100, wave_bytes, store))
+    expected = earliest_by_brute_force(lines)
+    assert len(tables) == rounds and max(match for _, match, _ in expected) > 8
+    assert bag(row for table in tables for row in table.collect()) == bag(expected)
+
+
 def test_the_query_cleans_a_stored_table(spark, tmp_path):
     line = prose(random.Random(11), 40_000)
     rows = [(1, f"{line}\nShort"), (2, f"Short\n{line[:99_000]}#{line[99_000:]}\nOwn")]
