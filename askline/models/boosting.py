@@ -10,30 +10,33 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate, groupby
 from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from askline.config import DEFAULTS, BoostingSettings
-from askline.functions.sql import number
+from askline.functions.sql import first_match, number
 from askline.models.binning import Edges, bin_numbers, quantile_edges
-from askline.models.boosting_rounds import Booster, Progress, Round
+from askline.models.boosting_rounds import Block, Booster, Progress, Round
 from askline.models.encoding import LevelPremiums
-from askline.models.residual_trees import NO_SPLIT, ROW, Grower
+from askline.models.residual_trees import NO_SPLIT, Grower, Rows
 from askline.models.trees import Trees, as_matrix
 from askline.operators.frames import aggregate, derive, local_table, only_row, project, union
 from askline.operators.lookup import Lookup
 from askline.schemas import FEATURES
-from askline.session import shuffle_width, task_rows, together
+from askline.session import task_rows, together
 from askline.sources.tables import Outputs
 from askline.sources.workspace import pin
 
 # A pass over fewer rows than this is over before a further task could start.
-_ROWS_WORTH_A_TASK = 20_000
+_ROWS_WORTH_A_TASK, _MOST_TASK_ROWS = 100_000, 4_000_000
+# The columns of a block of about this many rows stay in the processor's cache.
+_BLOCK_ROWS = 60_000
 _TREE_SCHEMA = "round int, feature array<bigint>, threshold array<double>, value array<double>, cover array<double>"
 _ROUND_SCHEMA = (
     "round_no int, leaf_no array<int>, records array<bigint>, residual_sum array<double>, leaf_value array<double>,"
@@ -134,7 +137,11 @@ def fit_together(fits: Sequence[Fit], refits: Sequence[Fit] = ()) -> list[Booste
     spark = everything[0].train.sparkSession
     encoders, means, tables = zip(*together(spark, *(partial(_examples, *fit) for fit in enumerate(everything))))
     examples = pin(union(tables))
-    edges, records = together(spark, lambda: quantile_edges(examples.where("fitted"), "fit_no"), examples.count)
+    edges, sizes = together(
+        spark,
+        lambda: quantile_edges(examples.where("fitted"), "fit_no"),
+        lambda: dict(aggregate(examples, ["fit_no"], records="count(*)").collect()),
+    )
 
     progress: list[Progress] = []
     for fit_no, (_, settings, _) in enumerate(everything):
@@ -142,7 +149,8 @@ def fit_together(fits: Sequence[Fit], refits: Sequence[Fit] = ()) -> list[Booste
         rule = (settings.max_depth, settings.min_leaf_rows, settings.leaf_penalty, settings.learning_rate)
         progress.append(Progress(Grower(bin_counts, *rule), settings, progress[0] if fit_no >= len(fits) else None))
     if edges:
-        Booster(_blocks(examples, records, edges), {n: progress[n] for n in edges}, task_rows(spark)).run()
+        blocks = _blocks(examples, sizes, edges)
+        Booster(blocks, sum(sizes.values()), {n: progress[n] for n in edges}, task_rows(spark)).run()
     return [
         BoostedModel(encoder, mean, _best_trees(fit, edges.get(fit_no, ())), fit.rounds)
         for fit_no, (encoder, mean, fit) in enumerate(zip(encoders, means, progress))
@@ -164,21 +172,46 @@ def _examples(fit_no: int, fit: Fit) -> tuple[LevelPremiums, float | None, DataF
     return encoder, mean, project(encoded, "source_order", "inputs", "fitted", **columns)
 
 
-def _blocks(examples: DataFrame, records: int, edges: dict[int, Edges]) -> RDD:
-    """The binned rows of the fits that have ``edges``, as ``Booster`` takes them."""
+def _blocks(examples: DataFrame, sizes: dict[int, int], edges: dict[int, Edges]) -> RDD:
+    """The binned rows of the fits that have ``edges``, as ``Booster`` takes them.
+
+    In every pass each task reports a histogram for each of its fits. So there is just one wave of
+    tasks where the rows allow it, and the fits lie side by side, each in its share of them.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for fit_no, own_edges in edges.items():
-                if len(own := batch.filter(batch["fit_no"].to_numpy() == fit_no)):
-                    rows = np.empty(len(own), ROW)
-                    rows["residual"], rows["fitted"] = own["residual"], own["fitted"]
-                    rows["bins"] = bin_numbers(as_matrix(own["inputs"]), own_edges)
-                    yield pa.record_batch({"fit_no": [fit_no], "rows": [rows.tobytes()]})
-
-    tasks = max(min(math.ceil(records / _ROWS_WORTH_A_TASK), shuffle_width(examples.sparkSession)), 2)
-    packed = examples.repartition(tasks, "source_order").mapInArrow(pack, "fit_no bigint, rows binary")
-    return packed.rdd.map(lambda block: (block.fit_no, np.frombuffer(block.rows, ROW)))
+            keys = pa.table(batch).select(["task", "fit_no", "fitted"]).append_column("row", [np.arange(len(batch))])
+            groups = keys.group_by(["task", "fit_no", "fitted"], use_threads=False).aggregate([("row", "list")])
+            for key, places in zip(groups.drop_columns("row_list").to_pylist(), groups["row_list"]):
+                if key["fit_no"] in edges:
+                    own = batch.take(places.values)
+                    bins = bin_numbers(as_matrix(own["inputs"]), edges[key["fit_no"]])
+                    columns = {"bins": bins.T.tobytes(), "residual": np.asarray(own["residual"]).tobytes()}
+                    yield pa.RecordBatch.from_pylist([key | columns])
+
+    def unpack(parts: Iterator[Row]) -> Iterator[Block]:
+        for (fit_no, fitted), own in groupby(parts, key=lambda part: (part.fit_no, part.fitted)):
+            held, room = [], _BLOCK_ROWS
+            for part in own:
+                if room <= 0:
+                    yield fit_no, tuple(Rows.joined(held))
+                    held, room = [], _BLOCK_ROWS
+                residual = np.frombuffer(part.residual)
+                held.append(Rows(np.frombuffer(part.bins, np.uint8).reshape(-1, len(residual)), residual, fitted))
+                room -= len(residual)
+            yield fit_no, tuple(Rows.joined(held))
+
+    records, cores = sum(sizes.values()), examples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(math.ceil(records / _ROWS_WORTH_A_TASK), cores * math.ceil(records / cores / _MOST_TASK_ROWS)), 2)
+    seat = first_match(
+        (f"fit_no = {fit_no}", f"{start}L + pmod(xxhash64(source_order), {size})")
+        for (fit_no, size), start in zip(sizes.items(), accumulate(sizes.values(), initial=0))
+    )
+    dealt = derive(examples, task=f"({seat}) * {tasks} DIV {records}")
+    packed = dealt.mapInArrow(pack, "task bigint, fit_no bigint, fitted boolean, bins binary, residual binary")
+    ordered = packed.repartitionById(tasks, F.col("task").cast("int")).sortWithinPartitions("fit_no", "fitted")
+    return ordered.rdd.mapPartitions(unpack)
 
 
 def _best_trees(fit: Progress, edges: Edges) -> Trees:

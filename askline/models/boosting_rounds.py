@@ -11,28 +11,34 @@ each would take longer than most of them do.
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 
 from askline.config import BoostingSettings
-from askline.models.residual_trees import Grower, Tree, with_siblings
+from askline.models.residual_trees import Grower, Rows, Tree, with_siblings
 from askline.session import ship_by_value
 
 ship_by_value(__name__)
 
 # Finishing branches takes a shuffle, which pays only if it saves at least this many passes.
 _LEVELS_WORTH_A_SHUFFLE = 3
-# Residuals are stored anew once catching up on them has cost as much as applying this many trees.
-_TREES_WORTH_A_CHECKPOINT = 200
+# Caching the residuals anew costs a task as much as applying so many trees to its rows, and one to so many more rows.
+_TREES_WORTH_A_COPY, _ROWS_WORTH_A_WORKER = 3, 1_500_000
+# After this many rounds they also go to the shared folder, which bounds the work of rebuilding a lost block.
+_TREES_WORTH_A_CHECKPOINT = 24
 _TASKS_PER_SUM = 64
+_SETTLED_OBJECTS = 10_000
 
-Block = tuple[int, np.ndarray]
+# The number of a fit and the fields of some of its ``Rows``.
+Block = tuple[int, tuple]
 Branch = tuple[int, int]
 Totals = dict[int, tuple[np.ndarray, ...]]
 
@@ -83,25 +89,31 @@ class _Request(NamedTuple):
 
 
 class Booster:
-    """Runs fits to their end. ``blocks`` pairs the number of a fit with an array of its rows."""
+    """Runs fits to their end. ``blocks`` hold so many ``records`` in all, and in each task they lie fit by fit."""
 
-    def __init__(self, blocks: RDD, fits: Mapping[int, Progress], task_rows: int) -> None:
+    def __init__(self, blocks: RDD, records: int, fits: Mapping[int, Progress], task_rows: int) -> None:
         self._fits, self._task_rows = fits, task_rows
         self._stored_rounds = dict.fromkeys(fits, 0)
-        self._catch_up_cost = 0
-        self._blocks = _checkpointed(blocks)
+        self._catch_up_cost = self._unsaved_rounds = 0
+        self._tasks = blocks.getNumPartitions()
+        self._copy_cost = _TREES_WORTH_A_COPY + _ROWS_WORTH_A_WORKER * self._tasks / records
+        self._blocks = self._earlier_blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        blocks.checkpoint()
 
     def run(self) -> None:
         try:
             openings = self._totals({number: self._request(number) for number in self._fits})
             while active := [number for number, fit in self._fits.items() if fit.wants_round()]:
-                if self._catch_up_cost > _TREES_WORTH_A_CHECKPOINT:
+                if self._catch_up_cost > self._copy_cost or self._unsaved_rounds >= _TREES_WORTH_A_CHECKPOINT:
                     self._store_residuals()
                 trees, closings = self._grow({number: openings[number] for number in active})
                 for number, (_, error_sums) in closings.items():
                     self._fits[number].record(trees[number], error_sums)
                 openings |= closings
+                self._unsaved_rounds += 1
+                self._release_earlier_blocks()
         finally:
+            self._release_earlier_blocks()
             self._blocks.unpersist()
 
     def _grow(self, openings: Totals) -> tuple[dict[int, Tree], Totals]:
@@ -134,7 +146,7 @@ class Booster:
         if not requests:
             return {}
         self._count_catching_up(requests)
-        depth = max(math.ceil(math.log(self._blocks.getNumPartitions(), _TASKS_PER_SUM)), 1)
+        depth = max(math.ceil(math.log(self._tasks, _TASKS_PER_SUM)), 1)
         return self._blocks.mapPartitions(partial(_task_totals, requests)).treeReduce(_added, depth)
 
     def _finish(self, requests: dict[int, _Request]) -> Totals:
@@ -153,10 +165,18 @@ class Booster:
             requests[number].tree.graft(Tree(*arrays), requests[number].level, place)
         return reduce(_added, (totals for *_, totals in grown))
 
+    def _release_earlier_blocks(self) -> None:
+        if self._earlier_blocks is not self._blocks:
+            self._earlier_blocks.unpersist()
+            self._earlier_blocks = self._blocks
+
     def _store_residuals(self) -> None:
-        requests, earlier = {number: self._request(number) for number in self._fits}, self._blocks
-        self._blocks = _checkpointed(earlier.mapPartitions(partial(_current, requests)))
-        earlier.unpersist()
+        """The next pass caches them on its way."""
+        requests = {number: self._request(number) for number in self._fits}
+        self._blocks = self._blocks.mapPartitions(partial(_caught_up, requests)).persist(StorageLevel.MEMORY_AND_DISK)
+        if self._unsaved_rounds >= _TREES_WORTH_A_CHECKPOINT:
+            self._blocks.checkpoint()
+            self._unsaved_rounds = 0
         self._stored_rounds = {number: len(fit.rounds) for number, fit in self._fits.items()}
         self._catch_up_cost = 0
 
@@ -168,24 +188,28 @@ class Booster:
         self._catch_up_cost += max(len(request.unapplied) for request in requests.values())
 
 
-def _checkpointed(blocks: RDD) -> RDD:
-    """Cached for speed, and written to the shared folder so that a lost executor loses nothing."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).checkpoint()
-    blocks.count()
-    return blocks
+def _settle_worker() -> None:
+    """Exempt the imported modules from garbage collection, once. Searching them after each task outlasts the task."""
+    if gc.get_freeze_count() < _SETTLED_OBJECTS:
+        gc.freeze()
 
 
-def _current(requests: dict[int, _Request], blocks: Iterable[Block]) -> Iterator[Block]:
-    for number, rows in blocks:
+def _current(requests: dict[int, _Request], blocks: Iterable[Block]) -> Iterator[tuple[int, Rows]]:
+    _settle_worker()
+    for number, fields in blocks:
         if number in requests:
-            yield number, requests[number].grower.advanced(rows, requests[number].unapplied)
+            yield number, requests[number].grower.advanced(Rows(*fields), requests[number].unapplied)
+
+
+def _caught_up(requests: dict[int, _Request], blocks: Iterable[Block]) -> Iterator[Block]:
+    return ((number, tuple(rows)) for number, rows in _current(requests, blocks))
 
 
 def _task_totals(requests: dict[int, _Request], blocks: Iterable[Block]) -> Iterator[Totals]:
     totals: Totals = {}
-    for number, rows in _current(requests, blocks):
+    for number, own in groupby(_current(requests, blocks), key=lambda block: block[0]):
         grower, _, tree, level = requests[number]
-        totals = _added(totals, {number: grower.totals(rows, tree, level)})
+        totals = _added(totals, {number: grower.totals((rows for _, rows in own), tree, level)})
     yield totals
 
 
@@ -193,22 +217,24 @@ def _added(first: Totals, second: Totals) -> Totals:
     return first | second | {n: tuple(map(np.add, first[n], second[n])) for n in first.keys() & second.keys()}
 
 
-def _by_branch(requests: dict[int, _Request], block: Block) -> Iterator[tuple[Branch, np.ndarray]]:
+def _by_branch(requests: dict[int, _Request], block: Block) -> Iterator[tuple[Branch, tuple]]:
     for number, rows in _current(requests, [block]):
         places = requests[number].tree.places(rows, requests[number].level)
-        for place in np.unique(places).tolist():
-            yield (number, place), rows.compress(places == place)
+        for place in np.flatnonzero(np.bincount(places)).tolist():
+            yield (number, place), tuple(rows.take(np.flatnonzero(places == place)))
 
 
 def _finish_branches(
-    requests: dict[int, _Request], parts: Iterable[tuple[Branch, np.ndarray]]
+    requests: dict[int, _Request], parts: Iterable[tuple[Branch, tuple]]
 ) -> Iterator[tuple[Branch, list[np.ndarray], Totals]]:
     """For each branch, the arrays of a tree in which it is grown, and the level 0 totals of its rows after that."""
-    gathered: dict[Branch, list[np.ndarray]] = {}
-    for branch, rows in parts:
-        gathered.setdefault(branch, []).append(rows)
-    for (number, place), blocks in gathered.items():
-        rows, (grower, _, crown, level) = np.concatenate(blocks), requests[number]
+    _settle_worker()
+    gathered: dict[Branch, dict[bool, list[Rows]]] = {}
+    for branch, fields in parts:
+        rows = Rows(*fields)
+        gathered.setdefault(branch, {}).setdefault(rows.fitted, []).append(rows)
+    for (number, place), kinds in gathered.items():
+        blocks, (grower, _, crown, level) = list(map(Rows.joined, kinds.values())), requests[number]
         tree = Tree(*map(np.copy, crown))
-        grower.finish(rows, tree, level, place)
-        yield (number, place), list(tree), {number: grower.totals(grower.advanced(rows, [tree]))}
+        grower.finish(blocks, tree, level, place)
+        yield (number, place), list(tree), {number: grower.totals(grower.advanced(rows, [tree]) for rows in blocks)}

@@ -6,22 +6,40 @@ millions of rows, so a tree does not depend on how the rows are divided among ta
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
 from askline.models.binning import BINS
-from askline.schemas import FEATURES
 from askline.session import ship_by_value
 
 ship_by_value(__name__)
 
-# The ``residual`` is the target less the running prediction. Rows that are not ``fitted`` are only measured.
-ROW = np.dtype([("residual", "<f8"), ("fitted", "?"), ("bins", "u1", len(FEATURES))])
 NO_SPLIT = BINS - 1
 _GRID = 2.0**30
 
 
+class Rows(NamedTuple):
+    """Rows stored by column: ``bins`` has a line for each feature.
+
+    The ``residual`` is the target less the running prediction. Rows that are not ``fitted`` are only measured.
+    """
+
+    bins: np.ndarray
+    residual: np.ndarray
+    fitted: bool
+
+    @classmethod
+    def joined(cls, parts: Sequence[Rows]) -> Rows:
+        bins, residuals, fitted = zip(*parts)
+        return cls(np.concatenate(bins, axis=1), np.concatenate(residuals), fitted[0])
+
+    def take(self, chosen: np.ndarray) -> Rows:
+        return Rows(self.bins.take(chosen, axis=1), self.residual.take(chosen), self.fitted)
+
+
 class Tree(NamedTuple):
     """A complete binary tree, laid out like ``trees.Trees``, whose thresholds are bin numbers.
 
@@ -39,13 +57,21 @@ class Tree(NamedTuple):
         nodes = 2**depth - 1
         return cls(np.zeros(nodes, np.uint8), np.full(nodes, NO_SPLIT, np.uint8), *np.zeros((2, nodes + 1)))
 
-    def places(self, rows: np.ndarray, level: int) -> np.ndarray:
-        """The node that each row reaches on a level, counted from the left."""
-        bins, node = rows["bins"].ravel(), np.zeros(len(rows), np.intp)
-        row_start = np.arange(0, len(bins), len(FEATURES))
-        for _ in range(level):
-            node += node + 1 + (bins.take(row_start + self.feature.take(node)) > self.threshold.take(node))
-        return node - (2**level - 1)
+    def places(self, rows: Rows, level: int) -> np.ndarray:
+        """The node that each row reaches on a level, counted from the left.
+
+        Every node tests all rows, since comparing whole columns of bytes is far cheaper than following each row.
+        """
+        place_type = np.min_scalar_type(2**level - 1).type
+
+        def below(node: int, width: int) -> np.ndarray:
+            if width == 1 or self.threshold[node] == NO_SPLIT:
+                return place_type(0)
+            left, right = below(2 * node + 1, width // 2), below(2 * node + 2, width // 2)
+            goes_right = (rows.bins[self.feature[node]] > self.threshold[node]).view(np.uint8)
+            return goes_right if width == 2 else left + goes_right * (right + place_type(width // 2) - left)
+
+        return np.broadcast_to(below(0, 2**level), len(rows.residual))
 
     def sizes(self, level: int) -> np.ndarray:
         """The fitted rows in each node of a level."""
@@ -78,23 +104,27 @@ class Grower(NamedTuple):
     def leaf_values(self, tree: Tree) -> np.ndarray:
         return self.learning_rate * tree.residual_sum / np.maximum(tree.records + self.leaf_penalty, 1)
 
-    def advanced(self, rows: np.ndarray, trees: list[Tree]) -> np.ndarray:
+    def advanced(self, rows: Rows, trees: list[Tree]) -> Rows:
         """The rows with the residuals that further trees leave."""
-        rows = rows.copy()
+        residual = rows.residual
         for tree in trees:
-            rows["residual"] -= self.leaf_values(tree).take(tree.places(rows, self.depth))
-        return rows
+            residual = residual - self.leaf_values(tree).take(tree.places(rows, self.depth))
+        return Rows(rows.bins, residual, rows.fitted)
 
-    def totals(self, rows: np.ndarray, tree: Tree | None = None, level: int = 0) -> tuple[np.ndarray, ...]:
+    def totals(self, blocks: Iterable[Rows], tree: Tree | None = None, level: int = 0) -> tuple[np.ndarray, ...]:
         """What some rows add to the sums that decide a level.
 
         On level 0 that is the root's histogram and the ``error_sums`` so far. Further down it is only the
         histogram of each node's smaller child, since the other child has the rest.
         """
-        fitted = rows.compress(rows["fitted"])
-        if level == 0:
-            return self._histogram(fitted, np.zeros(len(fitted), np.intp), 1), error_sums(rows)
-        return (self._of_smaller_children(fitted, tree, level, range(2 ** (level - 1))),)
+        if level:
+            return (self._of_smaller_children(blocks, tree, level, range(2 ** (level - 1))),)
+        tally, errors = _Tally(self.bin_counts, 1), np.zeros((2, 3))
+        for rows in blocks:
+            errors += error_sums(rows)
+            if rows.fitted:
+                tally.add(rows, slice(None), np.intp(0))
+        return tally.histogram(), errors
 
     def split(self, tree: Tree, level: int, histogram: np.ndarray, first: int = 0) -> bool:
         """Give the nodes of a level, from place ``first`` on, their best cuts. Says whether any had one.
@@ -119,12 +149,11 @@ class Grower(NamedTuple):
             tree.records[places], tree.residual_sum[places] = side[:, gainers, cells]
         return bool(len(nodes))
 
-    def finish(self, rows: np.ndarray, tree: Tree, level: int, place: int) -> None:
+    def finish(self, blocks: Sequence[Rows], tree: Tree, level: int, place: int) -> None:
         """Grow all that lies below one node from all of that node's rows."""
-        rows = rows.compress(rows["fitted"])
-        histogram = self._histogram(rows, np.zeros(len(rows), np.intp), 1)
+        histogram, _ = self.totals(blocks)
         while self.split(tree, level, histogram, place) and (level := level + 1) < self.depth:
-            smaller = self._of_smaller_children(rows, tree, level, range(place, place + histogram.shape[1]))
+            smaller = self._of_smaller_children(blocks, tree, level, range(place, place + histogram.shape[1]))
             histogram, place = with_siblings(smaller, histogram, tree, level, place), 2 * place
 
     def _merit(self, sums: np.ndarray) -> np.ndarray:
@@ -134,18 +163,49 @@ class Grower(NamedTuple):
     def _first_cells(self) -> np.ndarray:
         return np.cumsum(self.bin_counts) - self.bin_counts
 
-    def _of_smaller_children(self, rows: np.ndarray, tree: Tree, level: int, parents: range) -> np.ndarray:
-        parent, side = np.divmod(tree.places(rows, level), 2)
-        counted = np.flatnonzero(side == _smaller_sides(tree, level).take(parent))
-        return self._histogram(rows.take(counted), parent[counted] - parents.start, len(parents))
+    def _of_smaller_children(self, blocks: Iterable[Rows], tree: Tree, level: int, parents: range) -> np.ndarray:
+        tally = _Tally(self.bin_counts, len(parents))
+        is_smaller = (_smaller_sides(tree, level)[:, None] == [0, 1]).ravel()
+        for rows in blocks:
+            if rows.fitted:
+                places = tree.places(rows, level)
+                counted = np.flatnonzero(is_smaller.take(places))
+                tally.add(rows, counted, (places.take(counted) >> 1).astype(np.intp) - parents.start)
+        return tally.histogram()
+
+
+class _Tally:
+    """A histogram in the making. Features with few bins are counted together, in the joint bins of a *bundle*.
+
+    Each row adds one complex number to a bin: 1 to the count in its real part, and the residual to the other.
+    """
 
-    def _histogram(self, rows: np.ndarray, places: np.ndarray, nodes: int) -> np.ndarray:
-        histogram, residuals = np.empty((2, nodes, self.bin_counts.sum())), _on_grid(rows["residual"])
-        for bins, first, count in zip(rows["bins"].T, self._first_cells().tolist(), self.bin_counts.tolist()):
-            cells = places * count + bins
-            for plane, weights in zip(histogram, (None, residuals)):
-                plane[:, first : first + count] = np.bincount(cells, weights, nodes * count).reshape(nodes, count)
-        return histogram
+    def __init__(self, bin_counts: np.ndarray, nodes: int) -> None:
+        self._counts, self._nodes, self._bundles = bin_counts.tolist(), nodes, [[]]
+        for feature in np.argsort(bin_counts).tolist():
+            if math.prod(self._counts[own] for own in (*self._bundles[-1], feature)) > BINS:
+                self._bundles.append([])
+            self._bundles[-1].append(feature)
+        self._sums = np.zeros((len(self._bundles), BINS * nodes), complex)
+
+    def add(self, rows: Rows, chosen: np.ndarray | slice, nodes: np.ndarray) -> None:
+        amounts, first_cells = 1 + 1j * _on_grid(rows.residual[chosen]), nodes * BINS
+        for sums, (first, *others) in zip(self._sums, self._bundles):
+            joint = rows.bins[first]
+            for feature in others:
+                joint = joint * np.uint8(self._counts[feature] % BINS) + rows.bins[feature]
+            np.add.at(sums, first_cells + joint[chosen], amounts)
+
+    def histogram(self) -> np.ndarray:
+        by_feature = {}
+        for sums, bundle in zip(self._sums, self._bundles):
+            shape = [self._counts[feature] for feature in bundle]
+            joint = np.ascontiguousarray(sums.reshape(self._nodes, BINS).T[: math.prod(shape)])
+            for feature, count in zip(bundle, shape):
+                joint = joint.reshape(count, -1, self._nodes)
+                by_feature[feature], joint = joint.sum(axis=1), joint.sum(axis=0)
+        cells = np.concatenate([by_feature[feature] for feature in sorted(by_feature)]).T
+        return np.array([cells.real, cells.imag], order="C")
 
 
 def with_siblings(smaller: np.ndarray, parents: np.ndarray, tree: Tree, level: int, first: int = 0) -> np.ndarray:
@@ -157,10 +217,10 @@ def with_siblings(smaller: np.ndarray, parents: np.ndarray, tree: Tree, level: i
     return children
 
 
-def error_sums(rows: np.ndarray) -> np.ndarray:
+def error_sums(rows: Rows) -> np.ndarray:
     """Count, absolute error and squared error: in one line for the fitted rows, and in one for the others."""
-    parts = (rows["residual"][rows["fitted"] == fitted] for fitted in (True, False))
-    return np.array([(len(part), _on_grid(np.abs(part)).sum(), _on_grid(part**2).sum()) for part in parts])
+    sums = (len(rows.residual), _on_grid(np.abs(rows.residual)).sum(), _on_grid(rows.residual**2).sum())
+    return np.outer([rows.fitted, not rows.fitted], sums)
 
 
 def _smaller_sides(tree: Tree, level: int) -> np.ndarray:

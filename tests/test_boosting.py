@@ -12,7 +12,7 @@ from askline.models.binning import BINS, bin_numbers, quantile_edges
 from askline.models.boosting import BoostedModel, Fit, fit_together
 from askline.models.boosting_rounds import Booster, Progress
 from askline.models.fair_price import FairPriceModel, boost, final_fit, refit
-from askline.models.residual_trees import Grower, Tree
+from askline.models.residual_trees import Grower, Rows, Tree
 from askline.models.selection import CrossValidation
 from askline.models.split import IS_TRAIN, IS_VALIDATION, assign_split
 from askline.operators.frames import derive, local_table
@@ -94,6 +94,27 @@ def test_losing_the_cached_rows_changes_nothing(split, searched):
         assert same_trees(boost(split, BRIEF)[0], searched)
 
 
+def test_the_fits_lie_side_by_side_in_the_tasks(split):
+    fits_by_task = []
+
+    def look(booster):
+        fits_by_task.extend(map(set, booster._blocks.keys().glom().collect()))
+        booster._blocks.unpersist()
+
+    with patch.object(Booster, "run", look):
+        fit_together([Fit(split, BRIEF)] * 2)
+    assert fits_by_task == [{0}, {1}]
+
+
+def test_bundled_features_have_the_histograms_of_single_ones():
+    draw, counts = np.random.default_rng(3), np.array([2, BINS, 1, 7, 3, 40, 2, 6])
+    bins, residual = draw.integers(0, counts, (500, 8)).T.astype(np.uint8), draw.integers(-99, 99, 500) / 64
+    blocks = [Rows(bins, residual, True), Rows(bins, residual, False)]
+    histogram, _ = Grower(counts, 7, 1, 5, 0.1).totals(blocks)
+    for plane, weights in zip(histogram[:, 0], (None, residual)):
+        assert np.array_equal(plane, np.concatenate([np.bincount(own, weights, n) for own, n in zip(bins, counts)]))
+
+
 def test_refits_grown_alongside_equal_those_fitted_afterwards_and_alone(split, searched):
     refits = [final_fit(split, BRIEF), *CrossValidation(split).refits(BRIEF)]
     stopped, *alongside = boost(split, BRIEF, refits)
