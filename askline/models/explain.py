@@ -10,9 +10,8 @@ from askline.models.boosting import BoostedModel
 from askline.operators.frames import aggregate, derive, fan_out, local_table, project, row_count
 from askline.operators.ranking import number_rows
 from askline.schemas import FEATURES
-from askline.session import shuffle_width
 
-_MIN_TASK_ROWS = 400
+_MIN_TASK_ROWS, _FULL_TASK_ROWS = 400, 50_000
 _VALUES = array(f"string({name})" for name in FEATURES)
 _READING = {
     "direction": "IF(contribution >= 0, 'Raises estimate', 'Lowers estimate')",
@@ -29,8 +28,12 @@ def rank_features(spark: SparkSession, model: BoostedModel) -> DataFrame:
 
 
 def explain(model: BoostedModel, rows: DataFrame, row_id: str) -> DataFrame:
-    """Add each row's ``contributions``. They cost far more than a shuffle, so the rows are shared out first."""
-    tasks = min(row_count(rows) // _MIN_TASK_ROWS + 1, shuffle_width(rows.sparkSession))
+    """Add each row's ``contributions``. They cost far more than a shuffle, so the rows are shared out first.
+
+    Every task tabulates all trees anew, so a further wave of tasks starts only once the first is full.
+    """
+    records, cores = row_count(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(records // _MIN_TASK_ROWS + 1, cores * (records // (cores * _FULL_TASK_ROWS) + 1))
     return model.with_contributions(rows.repartition(tasks, row_id))
 
 

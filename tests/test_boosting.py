@@ -11,6 +11,7 @@ from askline.models import boosting_rounds
 from askline.models.binning import BINS, bin_numbers, quantile_edges
 from askline.models.boosting import BoostedModel, Fit, fit_together
 from askline.models.boosting_rounds import Booster, Progress
+from askline.models.explain import explain
 from askline.models.fair_price import FairPriceModel, boost, final_fit, refit
 from askline.models.residual_trees import Grower, Rows, Tree
 from askline.models.selection import CrossValidation
@@ -115,6 +116,18 @@ def test_bundled_features_have_the_histograms_of_single_ones():
         assert np.array_equal(plane, np.concatenate([np.bincount(own, weights, n) for own, n in zip(bins, counts)]))
 
 
+def test_a_few_thousand_rows_are_explained_in_one_wave_of_tasks(spark, split, searched):
+    cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, 10 * cores)
+    try:
+        with patch.object(BoostedModel, "with_contributions", lambda _, shared_out: shared_out):
+            tasks = explain(searched, split.crossJoin(spark.range(2 * cores)), "source_order").rdd.getNumPartitions()
+    finally:
+        spark.conf.set(setting, usual)
+    assert tasks == cores
+
+
 def test_refits_grown_alongside_equal_those_fitted_afterwards_and_alone(split, searched):
     refits = [final_fit(split, BRIEF), *CrossValidation(split).refits(BRIEF)]
     stopped, *alongside = boost(split, BRIEF, refits)
