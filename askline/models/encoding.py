@@ -5,7 +5,6 @@ Vocabularies grow with the market, so they are tables that are joined, never lis
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,11 +19,9 @@ from askline.operators.quantiles import Quantile, median, summarize
 from askline.operators.ranking import Tally, running_totals
 from askline.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from askline.session import together
-from askline.sources.workspace import pin
 
 LEVEL = ["feature", "level_name"]
 
-_TRAINING_TASK_ROWS = 50_000
 # Targets are summed as whole multiples of 1 / _UNIT, so the order of summation cannot matter.
 _UNIT = 2**20
 _FOLDS = 5
@@ -38,12 +35,6 @@ def feature_levels(rows: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
     return fan_out(rows, kept, ({"feature": text(name), "level_name": name} for name in CATEGORICAL_FEATURES))
 
 
-def training_table(rows: DataFrame, records: int) -> DataFrame:
-    """Store training rows in an order that depends on their ids alone, so that seeded fits repeat on any cluster."""
-    tasks = max(math.ceil(records / _TRAINING_TASK_ROWS), 1)
-    return pin(rows.repartition(tasks, "source_order").sortWithinPartitions("source_order"))
-
-
 @dataclass(frozen=True)
 class RobustScaler:
     """Fills nulls with the median, then centres on it and divides by the interquartile range."""

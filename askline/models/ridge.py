@@ -1,28 +1,43 @@
-"""The linear benchmark: ridge regression on scaled numbers and one-hot levels."""
+"""The linear benchmark: ridge regression on scaled numbers and one-hot levels.
+
+The normal equations are solved by conjugate gradients, at a pass over the cached rows for each step.
+A town's indicator is nearly the sum of those of its compounds, so plain steps would get ever more
+with the market. The numbers and the commonest levels are therefore solved together, exactly, in
+every step, which leaves only the weak ties between rare levels to iterate on.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 
 from askline.config import DEFAULTS, RidgeSettings
-from askline.functions.sql import number
-from askline.models.encoding import Preprocessor, training_table
-from askline.operators.frames import aggregate, derive, only_row
-from askline.session import together
+from askline.functions.sql import array, number
+from askline.models.encoding import LEVEL, Preprocessor, join_levels
+from askline.models.trees import as_matrix
+from askline.operators.frames import aggregate, derive, local_table, only_row, project
+from askline.operators.lookup import Lookup
+from askline.session import ship_by_value, together
+
+ship_by_value(__name__)
+
+# So many indicators are solved together. Each task sums a square matrix of them.
+_EXACT_LEVELS = 1_024
+# At the minimum the gradient vanishes. This much of it may be left, as a share of the target's spread.
+_GRADIENT_TOLERANCE = 1e-12
+_ROWS_WORTH_A_TASK, _MOST_TASK_ROWS = 50_000, 2_000_000
+_TASKS_PER_SUM = 16
 
-# MLlib solves the normal equations up to this many inputs. Beyond that it iterates until the loss stops falling.
-_MAX_DIRECT_INPUTS = 4_096
-_LOSS_TOLERANCE = 1e-14
-# At the minimum the gradient vanishes. This much of it may be left, per row and unit of the target's spread.
-_GRADIENT_TOLERANCE = 1e-6
+# Some rows by column: a line for each number, the first being 1; a line for each feature with the places
+# of their indicators among all inputs; and their targets.
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 class NotConvergedError(RuntimeError):
@@ -33,78 +48,157 @@ class NotConvergedError(RuntimeError):
 class RidgeModel:
     """Minimises the squared error plus ``penalty`` times the squared weights, the intercept aside.
 
-    Without ``stages`` there was nothing to learn, and every prediction is ``mean_log_price``.
+    Without ``level_weights`` there was nothing to learn, and every prediction is the ``intercept``.
     """
 
     preprocessor: Preprocessor
     indicators: dict[str, int]
-    mean_log_price: float | None
-    stages: PipelineModel | None
+    intercept: float | None
+    number_weights: dict[str, float]
+    level_weights: Lookup | None
 
     @classmethod
     def fit(cls, train: DataFrame, settings: RidgeSettings = DEFAULTS.ridge) -> RidgeModel:
         preprocessor = Preprocessor.fit(train, settings.min_level_rows)
-        varies = {name: f"min({value}) < max({value})" for name, value in preprocessor.scaler.scaled().items()}
+        scaled = preprocessor.scaler.scaled()
+        varies = {name: f"min({value}) < max({value})" for name, value in scaled.items()}
         target = {"records": "count(*)", "mean": "avg(log_price)", "spread": "stddev_pop(log_price)"}
         found, counts = together(
             train.sparkSession,
-            lambda: only_row(aggregate(train, **target, sample_spread="stddev_samp(log_price)", **varies)),
+            lambda: only_row(aggregate(train, **target, **varies)),
             preprocessor.codes.indicator_counts,
         )
-        # A constant input earns no weight, and would make MLlib's normal equations singular.
+        # A constant input earns no weight.
+        numbers = [name for name in varies if found[name]]
         indicators = {name: count for name, count in sorted(counts.items()) if count > 1}
-        hot = [f"_hot_{name}" for name in indicators]
-        columns = [*(f"_scaled_{name}" for name in varies if found[name]), *hot]
-        if not (found["spread"] and columns):
-            return cls(preprocessor, indicators, found["mean"], None)
-
-        inputs = _with_inputs(train, preprocessor, indicators)
-        encoders = [OneHotEncoder(inputCols=[f"_index_{name}" for name in indicators], outputCols=hot)] if hot else []
-        vectorizer = Pipeline(stages=[*encoders, VectorAssembler(inputCols=columns, outputCol="_features")]).fit(inputs)
-        vectors = vectorizer.transform(inputs).selectExpr("source_order", "log_price", "_features")
-        vectors = training_table(vectors, found["records"])
-        direct = len(columns) - len(hot) + sum(indicators.values()) <= _MAX_DIRECT_INPUTS
-        # MLlib averages the errors and penalises on a standardised target; its two solvers standardise differently.
-        target_scale = found["spread"] if direct else found["sample_spread"]
-        regression = LinearRegression(
-            featuresCol="_features",
-            labelCol="log_price",
-            predictionCol="predicted_log_price",
-            solver="auto" if direct else "l-bfgs",
-            regParam=settings.penalty * target_scale / found["records"],
-            standardization=False,
-            maxIter=settings.max_iterations,
-            tol=_LOSS_TOLERANCE,
-        ).fit(vectors)
-        left = _steepest_slope(regression, vectors, settings.penalty) / found["records"] / found["spread"]
-        if not left <= _GRADIENT_TOLERANCE:
-            raise NotConvergedError(f"the ridge fit stopped at a gradient of {left:.2g}; raise max_iterations")
-        return cls(preprocessor, indicators, found["mean"], PipelineModel([vectorizer, regression]))
+        if not (found["spread"] and (numbers or indicators)):
+            return cls(preprocessor, indicators, found["mean"], {}, None)
+
+        *firsts, width = np.cumsum([len(numbers) + 1, *indicators.values()]).tolist()
+        examples = project(
+            preprocessor.codes.with_codes(train, "one_hot_index"),
+            "source_order",
+            reals=array(["1D", *map(scaled.get, numbers), f"log_price - {number(found['mean'])}"]),
+            places=array(["0", *(f"{name}_code + {first}" for name, first in zip(indicators, firsts))]),
+        )
+        blocks = _blocks(examples, found["records"]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            tolerance = _GRADIENT_TOLERANCE * found["spread"] * math.sqrt(found["records"])
+            shift, *weights = _minimum(blocks, len(numbers) + 1, width, settings, tolerance).tolist()
+        finally:
+            blocks.unpersist()
+
+        by_feature = ((name, weights[first - 1 :][: indicators[name]]) for name, first in zip(indicators, firsts))
+        table = local_table(train.sparkSession, by_feature, "feature string, weights array<double>")
+        table = table.selectExpr("feature", "posexplode(weights) AS (one_hot_index, weight)")
+        levels = preprocessor.codes.vocabulary.frame.join(table.hint("broadcast"), ["feature", "one_hot_index"])
+        level_weights = Lookup.of(levels.select(*LEVEL, "weight"))
+        return cls(preprocessor, indicators, found["mean"] + shift, dict(zip(numbers, weights)), level_weights)
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        if self.stages is None:
-            return derive(rows, predicted_log_price=number(self.mean_log_price))
-        predicted = self.stages.transform(_with_inputs(rows, self.preprocessor, self.indicators))
-        return predicted.selectExpr(*rows.columns, "predicted_log_price")
-
-
-def _steepest_slope(regression: LinearRegressionModel, vectors: DataFrame, penalty: float) -> float:
-    """The largest part of the objective's gradient, that of each input measured against the input's own size."""
-    residual, inputs = F.col("log_price") - F.col("predicted_log_price"), F.col("_features")
-    # A summary takes only positive weights, so the rows above and below the fit are summed apart.
-    sides = (Summarizer.sum(inputs, F.greatest(sign * residual, F.lit(1e-30))) for sign in (1, -1))
-    sums = only_row(regression.transform(vectors).select(*sides, Summarizer.std(inputs)))
-    above, below, spread = (vector.toArray() for vector in sums)
-    return np.abs((above - below - penalty * regression.coefficients.toArray()) / np.maximum(spread, 1)).max()
-
-
-def _with_inputs(rows: DataFrame, preprocessor: Preprocessor, indicators: dict[str, int]) -> DataFrame:
-    # An unseen level takes the last index, which the encoder drops.
-    indexes = (
-        F.expr(f"coalesce({name}_code, {count})").alias(
-            f"_index_{name}", metadata={"ml_attr": {"type": "nominal", "num_vals": count + 1}}
-        )
-        for name, count in indicators.items()
-    )
-    scaled = {f"_scaled_{name}": value for name, value in preprocessor.scaler.scaled().items()}
-    return derive(preprocessor.codes.with_codes(rows, "one_hot_index"), **scaled).select("*", *indexes)
+        if self.level_weights is None:
+            return derive(rows, predicted_log_price=number(self.intercept))
+        scaled = self.preprocessor.scaler.scaled()
+        terms = [
+            number(self.intercept),
+            *(f"{number(weight)} * {scaled[name]}" for name, weight in self.number_weights.items()),
+            *(f"coalesce({name}_code, 0D)" for name in self.indicators),
+        ]
+        weighed = join_levels(rows, self.level_weights, "weight")
+        return project(weighed, *rows.columns, predicted_log_price=" + ".join(terms))
+
+
+def _blocks(examples: DataFrame, records: int) -> RDD:
+    """The rows as a ``Block`` for each batch, in an order that depends on their ids alone."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reals, places = as_matrix(batch["reals"]).T, as_matrix(batch["places"]).T[1:].astype(np.int32)
+            yield pa.record_batch({"records": [len(batch)], "reals": [reals.tobytes()], "places": [places.tobytes()]})
+
+    def unpack(part: Row) -> Block:
+        reals = np.frombuffer(part.reals).reshape(-1, part.records)
+        return reals[:-1], np.frombuffer(part.places, np.int32).reshape(-1, part.records), reals[-1]
+
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = min(math.ceil(records / _ROWS_WORTH_A_TASK), cores * math.ceil(records / cores / _MOST_TASK_ROWS))
+    ordered = examples.repartition(tasks, "source_order").sortWithinPartitions("source_order")
+    return ordered.mapInArrow(pack, "records bigint, reals binary, places binary").rdd.map(unpack)
+
+
+def _minimum(blocks: RDD, numbers: int, width: int, settings: RidgeSettings, tolerance: float) -> np.ndarray:
+    """The best weights of ``width`` inputs, of which the first are so many ``numbers``."""
+    depth = max(math.ceil(math.log(blocks.getNumPartitions(), _TASKS_PER_SUM)), 1)
+
+    def total(part: Callable[..., np.ndarray], *arguments: object) -> np.ndarray:
+        return blocks.mapPartitions(lambda own: [part(*arguments, own)]).treeReduce(np.add, depth)
+
+    penalties = settings.penalty * (np.arange(width) > 0)
+    squares, slope = total(_moments, width)
+    common = np.append(np.arange(numbers), numbers + np.argsort(-squares[numbers:], kind="stable")[:_EXACT_LEVELS])
+    products = total(_products, common, width) + np.diag(penalties[common])
+    guess = partial(_rough_solution, common, _inverse(products), squares + penalties)
+
+    weights, direction, steps = np.zeros(width), guess(slope), 0
+    left = slope @ direction
+    while not left <= tolerance**2:
+        if steps == settings.max_iterations or not math.isfinite(left):
+            raise NotConvergedError(f"the ridge fit stopped at a gradient of {left**0.5:.2g}; raise max_iterations")
+        bend = total(_normal_product, direction) + penalties * direction
+        stride = left / (direction @ bend)
+        weights, slope, steps = weights + stride * direction, slope - stride * bend, steps + 1
+        guessed = guess(slope)
+        before, left = left, slope @ guessed
+        direction = guessed + left / before * direction
+    return weights
+
+
+def _inverse(products: np.ndarray) -> np.ndarray:
+    """A trace more on the diagonal keeps the matrix regular without a penalty. It only guides the steps."""
+    scale = np.outer(*[np.diag(products) ** -0.5] * 2)
+    return np.linalg.inv(products * scale + 1e-10 * np.eye(len(products))) * scale
+
+
+def _rough_solution(common: np.ndarray, inverse: np.ndarray, diagonal: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    solution = slope / diagonal
+    solution[common] = inverse @ slope[common]
+    return solution
+
+
+def _add_weighted_inputs(sums: np.ndarray, numbers: np.ndarray, places: np.ndarray, weights: np.ndarray) -> None:
+    sums[: len(numbers)] += numbers @ weights
+    for own in places:
+        np.add.at(sums, own, weights)
+
+
+def _moments(width: int, blocks: Iterable[Block]) -> np.ndarray:
+    """For each input, the sum of its squares and that of its products with the target."""
+    sums = np.zeros((2, width))
+    for numbers, places, target in blocks:
+        _add_weighted_inputs(sums[0], numbers**2, places, np.ones(len(target)))
+        _add_weighted_inputs(sums[1], numbers, places, target)
+    return sums
+
+
+def _products(common: np.ndarray, width: int, blocks: Iterable[Block]) -> np.ndarray:
+    """The sum of the products of every two ``common`` inputs. All others share a last line, which is dropped."""
+    size, lines = len(common) + 1, np.full(width, len(common))
+    lines[common] = np.arange(len(common))
+    sums, count = np.zeros((size, size)), 0
+    for numbers, places, _ in blocks:
+        own, count = lines.take(places), len(numbers)
+        for line, values in zip(sums, numbers):
+            _add_weighted_inputs(line, numbers, own, values)
+        for first in own:
+            np.add.at(sums.ravel(), (first * size + own).ravel(), 1.0)
+    sums[count:, :count] = sums[:count, count:].T
+    return sums[:-1, :-1]
+
+
+def _normal_product(weights: np.ndarray, blocks: Iterable[Block]) -> np.ndarray:
+    """For each input, the sum of its products with the predictions of some weights."""
+    sums = np.zeros(len(weights))
+    for numbers, places, _ in blocks:
+        predicted = weights[: len(numbers)] @ numbers + weights.take(places).sum(axis=0)
+        _add_weighted_inputs(sums, numbers, places, predicted)
+    return sums

@@ -116,6 +116,13 @@ def test_ridge_with_thousands_of_inputs_reaches_the_closed_form_or_says_so(spark
         RidgeModel.fit(wide, RidgeSettings(min_level_rows=1, max_iterations=5))
 
 
+def test_ridge_needs_few_passes_however_many_levels_there_are(spark):
+    adverts = ({**one, "district": f"D{n}", "subdistrict": f"S{n}"} for n, one in enumerate(varied_adverts(2_060)))
+    wide = stage(derive(clean(scrape(spark, adverts)), data_split="'train'"))
+    model = RidgeModel.fit(wide, RidgeSettings(min_level_rows=1, max_iterations=25))
+    assert column(model.predict(wide), "predicted_log_price") == pytest.approx(closed_form_ridge(wide, 1), abs=1e-8)
+
+
 def test_subtree_equals_a_recursive_search():
     draw = np.random.default_rng(2)
     inputs = np.column_stack([draw.integers(0, 256, 90), draw.integers(0, 4, 90), np.ones(90)]).astype(np.uint8)
