@@ -14,12 +14,13 @@ from askline.config import DEFAULTS, Settings
 from askline.functions.values import utc_day
 from askline.operators.frames import aggregate, only_row
 from askline.schemas import RESCRAPE, ddl
-from askline.session import shuffle_width
+from askline.session import preferring, shuffle_width
 from askline.sources import files
 from askline.sources.incremental import BatchTable
 from askline.sources.tables import Outputs
 
 _BYTES_PER_TASK = 128 << 20
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class FolderStream(ABC):
@@ -56,8 +57,12 @@ class FolderStream(ABC):
         return (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=checkpoint)
 
     def catch_up(self) -> None:
-        """Process all that has arrived, then stop."""
-        self.start(availableNow=True).awaitTermination()
+        """Process all that has arrived, then stop.
+
+        By itself Spark looks up each file of a batch in a task of its own, whose report far outweighs the answer.
+        """
+        with preferring(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            self.start(availableNow=True).awaitTermination()
 
     def deliver(self, rows: DataFrame) -> None:
         """Put rows into the inbox as new files."""

@@ -114,3 +114,18 @@ def test_a_large_export_is_streamed_as_lines_and_never_read_whole(spark, outputs
     query = scan.start(checkpointLocation=outputs.path("scan"))
     query.awaitTermination()
     assert sorted(source.numInputRows for source in query.recentProgress[0].sources) == [1, 162]
+
+
+def test_the_files_of_a_batch_are_not_listed_by_a_task_each(spark, outputs):
+    count, job, queries = 40 + 4 * spark.sparkContext.defaultParallelism, jobs.ExportIngestion(outputs), []
+    Path(job.inbox).mkdir(parents=True)
+    for n in range(count):
+        Path(job.inbox, f"{n}.csv").write_text(",".join(ADVERT))
+    start, settings = job.start, spark.conf.getAll
+    with patch.object(job, "start", lambda **trigger: queries.append(start(**trigger)) or queries[0]):
+        job.catch_up()
+    tracker = spark.sparkContext.statusTracker()
+    own_jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(str(queries[0].runId)))
+    stages = (tracker.getStageInfo(stage_id) for own in own_jobs for stage_id in own.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < count
+    assert job.result().count() == count and spark.conf.getAll == settings
