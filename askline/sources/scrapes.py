@@ -8,17 +8,23 @@ from askline.functions.sql import text
 from askline.functions.values import digit_string
 from askline.operators.frames import local_table, project, union
 from askline.schemas import DIGIT_COLUMNS, SCRAPE, ddl, require_columns
+from askline.session import task_rows
 from askline.sources import files
 from askline.sources.tables import read_csv_files, write_csv
 
 # The sources that a folder may hold, most preferred first, with their compression.
 SOURCES = {"deduplicated": "gzip", "raw": "none"}
+_FILES_PER_TASK = 4
 
 
 def export_scrape(scrape: DataFrame, folder: str, source: str) -> None:
-    """Write ``source_order`` and the advert columns as one of the folder's ``SOURCES``."""
+    """Write ``source_order`` and the advert columns as one of the folder's ``SOURCES``.
+
+    A CSV file whose cells may hold line breaks is read by a single task, so the files are of bounded size.
+    """
     rows = require_columns(scrape, SCRAPE).selectExpr(*SCRAPE)
-    write_csv(rows, f"{folder}/{source}", compression=SOURCES[source])
+    file_rows = max(task_rows(scrape.sparkSession) // _FILES_PER_TASK, 1)
+    write_csv(rows, f"{folder}/{source}", compression=SOURCES[source], maxRecordsPerFile=file_rows)
 
 
 def read_scrape(spark: SparkSession, folder: str) -> DataFrame:

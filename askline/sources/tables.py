@@ -28,9 +28,11 @@ def write_parquet(frame: DataFrame, path: str) -> None:
     files.mark_committed(frame.sparkSession, path)
 
 
-def write_csv(frame: DataFrame, path: str, mode: str = "overwrite", compression: str = "none") -> None:
+def write_csv(
+    frame: DataFrame, path: str, mode: str = "overwrite", compression: str = "none", **options: object
+) -> None:
     """Write UTF-8 CSV with a header, keeping every character of every value."""
-    frame.write.options(**_CSV_DIALECT).csv(
+    frame.write.options(**_CSV_DIALECT, **options).csv(
         path, mode=mode, compression=compression, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
     files.mark_committed(frame.sparkSession, path)
@@ -54,7 +56,7 @@ def read_csv_files(spark: SparkSession, folder: str, schema: str | None = None,
     """
     writes: dict[str, list[str]] = {}
     for name in files.data_files(spark, folder):
-        writes.setdefault(re.sub(r"^part-\d+-", "part-", name), []).append(f"{folder}/{name}")
+        writes.setdefault(re.sub(r"^part-\d+-(.*?)(-c\d+\..*)?$", r"part-\1", name), []).append(f"{folder}/{name}")
     layouts: dict[str, list[str]] = {}
     for paths in writes.values():
         if header := spark.read.text(paths, lineSep="\n").first():

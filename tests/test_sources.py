@@ -161,6 +161,15 @@ def test_deduplicated_source_is_preferred_only_when_whole(spark, tmp_path):
     assert rows(fallback, "source_used", "price_egp") == [("raw", float("-inf")), ("raw", None)]
 
 
+@pytest.mark.parametrize("source", ["raw", "deduplicated"])
+def test_an_export_is_cut_into_files_that_fit_a_task(spark, tmp_path, tight_limits, source):
+    titles = [f"Flat {n}\nwith a view" for n in range(60)]
+    export_scrape(scrape(spark, [{"title": title} for title in titles]).coalesce(1), str(tmp_path), source)
+    read = read_scrape(spark, str(tmp_path)).selectExpr("title", "input_file_name() AS file").collect()
+    assert max(Counter(row.file for row in read).values()) <= 25
+    assert sorted(row.title for row in read) == sorted(titles)
+
+
 def test_published_csv_tells_null_from_empty_text(spark, outputs):
     table = local_table(spark, enumerate([None, "", *AWKWARD_TEXTS]), "id int, name string")
     outputs.write_csv("names", table.limit(1))
