@@ -66,7 +66,7 @@ class LexicalIndex:
         numbered = spark.createDataFrame(pa.table({"term": terms, "number": np.arange(len(terms), dtype=np.int32)}))
         with stored(self.lists.join(F.broadcast(numbered), "term").drop("term")) as wanted:
             weights = aggregate(wanted, ["number AS term"], weight=scoring.weight("sum(size(documents))", documents))
-            asked = spark.sparkContext.broadcast(block.weighed(weights))
+            asked = spark.sparkContext.broadcast(block.weighed(weights).fields())
 
             def rank(shard: pa.Table) -> pa.Table:
                 return _rank_shard(shard, asked, k, scoring)
@@ -105,4 +105,4 @@ def _rank_shard(shard: pa.Table, asked: Broadcast, k: int, scoring: Bm25) -> pa.
     doc_ids, norms = (roster[name][0].values for name in ("documents", "counts"))
     owners, counts = (pc.list_flatten(lists[name]).to_numpy() for name in ("documents", "counts"))
     terms = np.repeat(lists["number"].to_numpy(), pc.list_value_length(lists["documents"]).to_numpy())
-    return asked.value.leaders(doc_ids, norms.to_numpy(), (owners, terms, counts), k, scoring)
+    return QueryBlock(*asked.value).leaders(doc_ids, norms.to_numpy(), (owners, terms, counts), k, scoring)
