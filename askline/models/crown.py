@@ -8,7 +8,7 @@ The rows have a ``source_order``, their inputs as ``bins`` and a whole-numbered
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -18,9 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from askline.config import ForestSettings
-from askline.models.subtrees import NO_GAIN
+from askline.models.binning import BINS
+from askline.models.subtrees import NO_GAIN, amounts, best_cuts, mean_of, rows_in
 from askline.models.trees import as_matrix
-from askline.operators.frames import aggregate, derive, project, union
+from askline.operators.frames import union
 from askline.schemas import FEATURES
 from askline.session import broadcast_bytes, ship_by_value, task_rows
 from askline.sources.workspace import pin
@@ -29,6 +30,12 @@ ship_by_value(__name__)
 
 # The cumulative distribution of how often a bootstrap draws a row: Poisson with mean 1.
 _DRAWS = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(8)])
+# A task reports one histogram per tip for so many rows, which take 40 MB.
+_TALLIED_ROWS = 1_000_000
+_CELL = np.dtype([("cell", "<i2"), ("sums", "<i8", 2)])
+_CUT_SCHEMA = (
+    "node bigint, value bigint, gain double, feature bigint, threshold bigint, left_rows bigint, right_rows bigint"
+)
 
 
 class Crown(NamedTuple):
@@ -90,9 +97,35 @@ class Crown(NamedTuple):
         """For each node, flags for the random share of the features that it may split on."""
         return _scramble(_scramble(nodes, self.seed)[:, None], np.arange(len(FEATURES))).argsort(axis=1) < self.tried
 
-    def draws(self, root: int, row_ids: np.ndarray) -> np.ndarray:
+    def lots(self, row_ids: np.ndarray) -> np.ndarray:
+        """A hash of each row, on which its ``draws`` in all trees depend."""
+        return _scramble(row_ids, self.seed)
+
+    def draws(self, root: int, lots: np.ndarray) -> np.ndarray:
         """How often a tree's bootstrap draws each row."""
-        return np.searchsorted(_DRAWS, _scramble(_scramble(row_ids, self.seed), root) / 2.0**64)
+        shares = _scramble(lots, root) / 2.0**64
+        return sum((shares > bound).view(np.uint8) for bound in _DRAWS)
+
+    def arrivals(self, root: int, columns: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """The place of each tip of a tree that some of the ``rows`` reach, and those rows. Bins lie by feature."""
+        waiting = [(int(root), rows)]
+        while waiting:
+            node, own = waiting.pop()
+            if not len(own):
+                continue
+            if (split := _place(self.numbers, node)) is not None:
+                right = columns[self.feature[split]].take(own) > self.threshold[split]
+                waiting += [(2 * node, own.compress(~right)), (2 * node + 1, own.compress(right))]
+            elif (tip := _place(self.tips, node)) is not None:
+                yield tip, own
+
+    def reaching(self, node: int, bins: np.ndarray) -> np.ndarray:
+        """The places of the rows that pass all tests on the way to one node."""
+        passed = np.ones(len(bins), bool)
+        for step in range(self.depth_of(node)):
+            split = _place(self.numbers, node >> step + 1)
+            passed &= (bins[:, self.feature[split]] > self.threshold[split]) == bool(node >> step & 1)
+        return np.flatnonzero(passed)
 
     def branches(self, root: int, bins: np.ndarray) -> np.ndarray:
         """The node at which each row leaves the crown of a tree."""
@@ -132,8 +165,35 @@ def by_parts(crown: Crown, rows: DataFrame, job: Callable[[DataFrame, Broadcast]
     return results
 
 
-def bins_of(batch: pa.RecordBatch) -> np.ndarray:
-    return as_matrix(batch["bins"]).view(np.uint8)
+def in_full_waves(rows: DataFrame, records: int) -> DataFrame:
+    """The rows in as few tasks as keep all cores busy, since every task reports histograms of its own."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores * math.ceil(records / cores / _TALLIED_ROWS), "source_order")
+
+
+def in_blocks(batches: Iterable[pa.RecordBatch], size: int = _TALLIED_ROWS) -> Iterator[pa.Table]:
+    """The rows of successive batches, about ``size`` at a time."""
+    held, records = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (records := records + len(batch)) >= size:
+            yield pa.Table.from_batches(held)
+            held, records = [], 0
+    if records:
+        yield pa.Table.from_batches(held)
+
+
+def bins_of(block: pa.Table) -> np.ndarray:
+    return as_matrix(block["bins"]).view(np.uint8)
+
+
+def columns_of(block: pa.Table) -> np.ndarray:
+    return np.ascontiguousarray(bins_of(block).T)
+
+
+def _place(ascending: np.ndarray, value: int) -> int | None:
+    place = int(ascending.searchsorted(value))
+    return place if place < len(ascending) and ascending[place] == value else None
 
 
 def _scramble(values: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
@@ -145,40 +205,51 @@ def _scramble(values: np.ndarray, salt: np.ndarray | int) -> np.ndarray:
 
 
 def _histograms(rows: DataFrame, part: Broadcast) -> DataFrame:
-    """The ``records``, their ``mass`` of draws and their target ``total``, by tip, tried feature and bin."""
-    keys, sums = ["node", "feature", "bin"], ["records", "mass", "total"]
+    """For each block of rows and each tip, as ``node``, the sums in the occupied ``cells`` of its tried features."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crown = Crown(*part.value)
-        for batch in batches:
-            bins, ids, target = bins_of(batch), batch["source_order"].to_numpy(), batch["target"].to_numpy()
-            for root in crown.roots:
-                nodes, draws = crown.branches(root, bins), crown.draws(root, ids)
-                counted = (crown.marks_of(nodes) >= 0) & (draws > 0)
-                row, feature = np.nonzero(crown.features_tried(nodes) & counted[:, None])
-                cells = (nodes[row], feature, bins[row, feature], np.ones_like(row), draws[row], (draws * target)[row])
-                table = pa.table([column.astype(np.int64) for column in cells], keys + sums)
-                summed = table.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in sums])
-                yield from summed.rename_columns(keys + sums).to_batches()
-
-    cells = rows.mapInArrow(tally, ", ".join(f"{name} bigint" for name in keys + sums))
-    return aggregate(cells, keys, **{name: f"sum({name})" for name in sums})
+        tried = crown.features_tried(crown.tips)
+        roots = crown.roots[np.isin(crown.trees_of(crown.roots), crown.trees_of(crown.tips))]
+        for block in in_blocks(batches):
+            columns, target = columns_of(block), block["target"].to_numpy()
+            lots = crown.lots(block["source_order"].to_numpy())
+            for root in roots:
+                draws = crown.draws(root, lots)
+                packed = {
+                    tip: _packed_cells(columns, tried[tip], own, amounts(target.take(own), draws.take(own)))
+                    for tip, own in crown.arrivals(root, columns, np.flatnonzero(draws > 0))
+                }
+                if packed:
+                    yield pa.record_batch({"node": crown.tips[list(packed)], "cells": list(packed.values())})
+
+    return rows.mapInArrow(tally, "node bigint, cells binary")
+
+
+def _packed_cells(columns: np.ndarray, tried: np.ndarray, rows: np.ndarray, added: np.ndarray) -> bytes:
+    sums = np.zeros((2, len(columns), BINS), np.int64)
+    for feature in np.flatnonzero(tried):
+        bins = columns[feature].take(rows).astype(np.intp)
+        for line, own in zip(sums[:, feature], added):
+            np.add.at(line, bins, own)
+    occupied = np.flatnonzero(sums[0])
+    cells = np.empty(len(occupied), _CELL)
+    cells["cell"], cells["sums"] = occupied, sums.reshape(2, -1).T[occupied]
+    return cells.tobytes()
 
 
 def _best_cuts(rows: DataFrame, part: Broadcast, min_leaf_rows: int) -> DataFrame:
-    """Each tip's mean ``value`` and the cut with the highest ``gain``. A window here holds one feature's bins."""
-    feature = "PARTITION BY node, feature"
-    cuts = project(
-        _histograms(rows, part),
-        "node",
-        "feature",
-        threshold=f"(bin + lead(bin) OVER ({feature} ORDER BY bin)) DIV 2",
-        **{f"left_{name}": f"sum({name}) OVER ({feature} ORDER BY bin)" for name in ("records", "mass", "total")},
-        **{f"all_{name}": f"sum({name}) OVER ({feature})" for name in ("records", "mass", "total")},
-    )
-    excess = "(left_total - left_mass * (all_total / all_mass))"
-    gain = f"{excess} * {excess} / (DOUBLE(left_mass) * (all_mass - left_mass))"
-    sized = derive(cuts, left_rows="left_records", right_rows="all_records - left_records")
-    rated = derive(sized, gain=f"IF(least(left_rows, right_rows) >= {min_leaf_rows}, {gain}, 0D)")
-    best = "max_by(struct(gain, feature, threshold, left_rows, right_rows), struct(gain, -left_rows, -feature))"
-    return aggregate(rated, ["node"], value="max(all_total DIV all_mass)", best=best).select("node", "value", "best.*")
+    """Each tip's mean ``value`` and the cut with the highest ``gain``. A group holds one histogram per block."""
+
+    def rate(own: pa.Table) -> pa.Table:
+        parts = np.frombuffer(b"".join(own["cells"].to_pylist()), _CELL)
+        sums = np.zeros((2, len(FEATURES) * BINS), np.int64)
+        for line, added in zip(sums, parts["sums"].T.copy()):
+            np.add.at(line, parts["cell"], added)
+        cells = np.flatnonzero(sums[0])
+        cut = best_cuts(cells, sums[:, cells], np.array([len(cells)]), min_leaf_rows)
+        chosen = {"gain": cut.gain, "feature": cut.feature, "threshold": cut.threshold}
+        sides = {"left_rows": rows_in(cut.left), "right_rows": rows_in(cut.whole - cut.left)}
+        return pa.table({"node": own["node"][:1], "value": mean_of(cut.whole), **chosen, **sides})
+
+    return _histograms(rows, part).groupBy("node").applyInArrow(rate, _CUT_SCHEMA)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from askline.config import DEFAULTS, ForestSettings
 from askline.functions.sql import array, number
 from askline.models.binning import BINS, Edges, bin_numbers, quantile_edges
-from askline.models.crown import Crown, grow_crown
+from askline.models.crown import Crown, grow_crown, in_full_waves
 from askline.models.encoding import Preprocessor
 from askline.models.groves import grow_groves, plan_groves
 from askline.models.subtrees import Subtree
@@ -62,7 +62,7 @@ class ForestModel:
         target = f"BIGINT(rint((log_price - {number(lowest)}) * {_UNIT}))"
         inputs = pin(project(_with_inputs(train, preprocessor), "source_order", "inputs", target=target))
         (edges,) = quantile_edges(inputs).values()
-        rows = pin(_binned(inputs, edges))
+        rows = pin(in_full_waves(_binned(inputs, edges), records))
 
         crown, crowded_leaves = grow_crown(rows, records, settings)
         branches = crown.ends()

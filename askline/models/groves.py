@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from askline.config import ForestSettings
-from askline.models.crown import Crown, bins_of, by_parts
+from askline.models.crown import Crown, bins_of, by_parts, columns_of, in_blocks
 from askline.models.subtrees import Subtree, grow
 from askline.operators.frames import aggregate, derive
 from askline.schemas import FEATURES
@@ -30,6 +30,7 @@ SUBTREE_SCHEMA = ", ".join(["branch bigint", *(f"{name} array<int>" for name in
 
 # A grove holds at most this many branches, and so this many times the rows of one, at 36 bytes a row.
 _MOST_BRANCHES = 16
+_ROUTED_ROWS = 50_000
 _VISIT = np.dtype([("source_order", "<i8"), ("target", "<i4"), ("bins", "u1", len(FEATURES))])
 
 
@@ -52,23 +53,21 @@ def grow_groves(rows: DataFrame, planned: Crown, settings: ForestSettings) -> Da
 
 
 def visits(rows: DataFrame, part: Broadcast) -> DataFrame:
-    """For each batch of rows and each ``grove``, the rows that any of its branches draws, packed as ``visitors``."""
+    """For each block of rows and each ``grove``, the rows that any of its branches draws, packed as ``visitors``."""
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crown = Crown(*part.value)
-        for batch in batches:
-            own = np.empty(len(batch), _VISIT)
-            own["source_order"], own["target"], own["bins"] = batch["source_order"], batch["target"], bins_of(batch)
-            calls = []
+        for block in in_blocks(batches, _ROUTED_ROWS):
+            own = np.empty(len(block), _VISIT)
+            own["source_order"], own["target"], own["bins"] = block["source_order"], block["target"], bins_of(block)
+            columns, lots, calls = columns_of(block), crown.lots(own["source_order"]), {}
             for root in crown.roots:
-                drawn = np.flatnonzero(crown.draws(root, own["source_order"]))
-                calls.append(crown.marks_of(crown.branches(root, own["bins"][drawn])) * len(own) + drawn)
-            calls = np.sort(np.concatenate(calls))
-            groves, called = np.divmod(calls[(calls >= 0) & (np.diff(calls, prepend=-1) != 0)], len(own))
-            if len(groves):
-                groves, firsts = np.unique(groves, return_index=True)
-                packed = [visitors.tobytes() for visitors in np.split(own.take(called), firsts[1:])]
-                yield pa.record_batch({"grove": groves.astype(np.int32), "visitors": packed})
+                for tip, drawn in crown.arrivals(root, columns, np.flatnonzero(crown.draws(root, lots) > 0)):
+                    calls.setdefault(crown.marks[tip], []).append(drawn)
+            for grove, drawn in calls.items():
+                called = np.zeros(len(own), bool)
+                called[np.concatenate(drawn)] = True
+                yield pa.record_batch({"grove": np.array([grove]), "visitors": [own.compress(called).tobytes()]})
 
     return rows.mapInArrow(route, "grove int, visitors binary")
 
@@ -79,8 +78,9 @@ def _grown(rows: DataFrame, part: Broadcast, max_depth: int, min_leaf_rows: int)
         visitors = np.frombuffer(b"".join(own["visitors"].to_pylist()), _VISIT)
         for branch in crown.tips[crown.marks == own["grove"][0].as_py()].tolist():
             root, levels = branch >> crown.depth_of(branch), max_depth - crown.depth_of(branch)
-            draws = crown.draws(root, visitors["source_order"]) * (crown.branches(root, visitors["bins"]) == branch)
-            if len(drawn := visitors.compress(draws)):
+            inside = crown.reaching(branch, visitors["bins"])
+            draws = crown.draws(root, crown.lots(visitors["source_order"][inside]))
+            if len(drawn := visitors.take(inside.compress(draws))):
                 examples = (drawn["bins"], drawn["target"], draws.compress(draws))
                 subtrees[branch] = grow(*examples, branch, levels, min_leaf_rows, crown.features_tried)
         nodes = (pa.array([values.astype(np.int32) for values in column]) for column in zip(*subtrees.values()))
@@ -96,11 +96,12 @@ def _landmarks(rows: DataFrame, part: Broadcast) -> DataFrame:
 
     def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         crown = Crown(*part.value)
-        for batch in (batch.sort_by("lot") for batch in batches):
+        for block in in_blocks(batches):
+            columns, lots = columns_of(block), block["lot"].to_numpy()
             for root in crown.roots:
-                branches, firsts = np.unique(crown.branches(root, bins_of(batch)), return_index=True)
-                found = pa.record_batch({"branch": branches, "lot": batch["lot"].take(firsts)})
-                yield found.filter(crown.marks_of(branches) >= 0)
+                reached = crown.arrivals(root, columns, np.arange(len(block)))
+                if found := {tip: lots.take(own).min() for tip, own in reached}:
+                    yield pa.record_batch({"branch": crown.tips[list(found)], "lot": list(found.values())})
 
     lots = derive(rows, lot="xxhash64(source_order)").mapInArrow(lowest, "branch bigint, lot bigint")
     return aggregate(lots, ["branch"], landmark="min(lot)")

@@ -18,7 +18,10 @@ ship_by_value(__name__)
 
 # A smaller gain is rounding noise.
 NO_GAIN = 1e-3
-_CACHED_VALUES = 8_000
+# One integer adds up both the number of rows, above these bits, and their weight, within them.
+_MASS_BITS = 32
+# The working arrays of so many rows stay in the processor's cache.
+_CACHED_ROWS = 2_000
 
 
 class Subtree(NamedTuple):
@@ -30,10 +33,62 @@ class Subtree(NamedTuple):
     value: np.ndarray
 
     def predict(self, inputs: np.ndarray, start: np.ndarray | int = 0) -> np.ndarray:
-        rows, node = np.arange(len(inputs)), np.full(len(inputs), start)
-        while (self.child[node] != node).any():
-            node = self.child[node] + (inputs[rows, self.feature[node]] > self.threshold[node])
-        return self.value[node]
+        flat, row_start = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
+        node = np.full(len(inputs), start, np.intp)
+        while ((left := self.child.take(node)) != node).any():
+            np.add(left, flat.take(row_start + self.feature.take(node)) > self.threshold.take(node), out=node)
+        return self.value.take(node)
+
+
+class Cuts(NamedTuple):
+    """The best cut of each of some nodes, and the ``amounts`` of the node and of its left side."""
+
+    gain: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    whole: np.ndarray
+    left: np.ndarray
+
+
+def amounts(target: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Two lines of integers with a column for each row. Their sums are all that a split needs to know."""
+    weight = weight.astype(np.int64)
+    return np.array([weight + (1 << _MASS_BITS), weight * target])
+
+
+def rows_in(sums: np.ndarray) -> np.ndarray:
+    return sums[0] >> _MASS_BITS
+
+
+def mean_of(sums: np.ndarray) -> np.ndarray:
+    return sums[1] // _mass(sums)
+
+
+def best_cuts(cells: np.ndarray, sums: np.ndarray, lengths: np.ndarray, min_leaf_rows: int) -> Cuts:
+    """Rate a cut after each of the occupied ``cells``, numbered feature * BINS + bin, by their ``sums`` of amounts.
+
+    They ascend within each node, and ``lengths`` says how many each node has. Of equally good cuts the one
+    with the fewest rows on the left wins, then the first feature.
+    """
+    starts, feature = np.cumsum(lengths) - lengths, cells // BINS
+    opens = np.append(True, feature[1:] != feature[:-1])
+    opens[starts] = True
+    firsts = np.flatnonzero(opens)
+    totals, left = np.add.reduceat(sums, firsts, axis=1), sums.copy()
+    # Each feature takes back the total of the one before it, so that one running sum serves them all.
+    left[:, firsts[1:]] -= totals[:, :-1]
+    np.cumsum(left, axis=1, out=left)
+
+    whole = totals[:, np.searchsorted(firsts, starts)]
+    mass, left_mass, left_rows = _mass(whole).astype(float), _mass(left).astype(float), rows_in(left)
+    gain = np.square(left[1] - left_mass * (whole[1] / mass).repeat(lengths))
+    gain /= np.maximum(left_mass * (mass.repeat(lengths) - left_mass), 1)
+    gain *= (left_rows >= min_leaf_rows) & (left_rows <= (rows_in(whole) - max(min_leaf_rows, 1)).repeat(lengths))
+
+    peaks = np.flatnonzero(gain == np.maximum.reduceat(gain, starts).repeat(lengths))
+    cut = np.minimum.reduceat(left_rows[peaks] * len(cells) + peaks, np.searchsorted(peaks, starts)) % len(cells)
+    low, high = cells[cut] % BINS, cells.take(cut + 1, mode="clip") % BINS
+    return Cuts(gain[cut], feature[cut], (low + high) // 2, whole, left[:, cut])
 
 
 def grow(
@@ -45,73 +100,101 @@ def grow(
     min_leaf_rows: int,
     features_tried: Callable[[np.ndarray], np.ndarray],
 ) -> Subtree:
-    """Split by squared error, all nodes of one level at a time.
+    """Split by squared error, all nodes of one level at a time, at their ``best_cuts``.
 
-    Node n has the children 2n and 2n + 1, and ``features_tried`` gives a row of flags for each such
-    number. Of equally good splits the one with the fewest rows on the left wins, then the first feature.
-    ``order`` lists the unfinished rows once per feature, by node and then by that feature, so one
-    running sum rates every possible split of every node.
+    Node n has the children 2n and 2n + 1, and ``features_tried`` gives a row of flags for each such number.
     """
-    columns, weighted = np.ascontiguousarray(inputs.T), weight * target
-    order = np.argsort(columns, axis=1, kind="stable")
-    numbers, sizes, first_node, levels = np.array([root]), np.array([len(target)]), 0, []
-    while len(sizes):
-        starts, rows = np.cumsum(sizes) - sizes, order[0]
-        node = np.repeat(np.arange(len(sizes)), sizes)
-        mass, total = (np.add.reduceat(values[rows], starts) for values in (weight, weighted))
-
-        tried = np.repeat(features_tried(numbers).T, sizes, axis=1)
-        gain, best_feature = _rate_cuts(columns, order, tried, node, (weight, mass), (weighted, total))
-        left_rows = np.arange(len(rows)) - starts[node] + 1
-        gain *= np.minimum(left_rows, sizes[node] - left_rows) >= min_leaf_rows
-        peaks = np.flatnonzero(gain == np.maximum.reduceat(gain, starts)[node])
-        cut = peaks[np.searchsorted(peaks, starts)]
-        feature, splits = best_feature[cut], (gain[cut] > NO_GAIN) & (len(levels) < depth)
-
-        low, high = (columns[feature, order[feature, place]] for place in (cut, np.minimum(cut + 1, len(rows) - 1)))
-        next_node, left_child = first_node + len(sizes), 2 * (np.cumsum(splits) - 1)
-        child = np.where(splits, next_node + left_child, np.arange(first_node, next_node))
-        levels.append((feature, np.where(splits, (low.astype(int) + high) // 2, BINS), child, total // mass))
-
-        finished = 2 * int(splits.sum())
-        destination = np.zeros(len(target), dtype=np.min_scalar_type(finished))
-        goes_right = columns[feature[node], rows] > low[node]
-        destination[rows] = np.where(splits[node], left_child[node] + goes_right, finished)
-        sizes, first_node = np.bincount(destination[rows], minlength=finished)[:finished], next_node
-        numbers = (2 * numbers[splits, None] + [0, 1]).ravel()
-        for some in _few_at_a_time(order):
-            order[some] = _take_by_row(order[some], np.argsort(destination.take(order[some]), axis=1, kind="stable"))
-        order = order[:, : sizes.sum()]
-    return Subtree(*map(np.concatenate, zip(*levels)))
-
-
-def _rate_cuts(
-    columns: np.ndarray, order: np.ndarray, tried: np.ndarray, node: np.ndarray, *sums: tuple[np.ndarray, np.ndarray]
-) -> tuple[np.ndarray, np.ndarray]:
-    """For a cut after each position of ``order``, the best gain and the feature that gives it.
-
-    ``sums`` holds the weights, and then the weighted targets, each by row and by node.
+    inputs, own = np.ascontiguousarray(inputs), amounts(target, weight)
+    frontier, numbers = _Frontier(inputs, own), np.array([root])
+    nodes, values, splits = [numbers], [mean_of(own.sum(axis=1, keepdims=True))], []
+    for level in range(1, depth + 1):
+        cuts = frontier.cuts(features_tried(numbers), min_leaf_rows)
+        split, sides = cuts.gain > NO_GAIN, np.stack([cuts.left, cuts.whole - cuts.left], axis=2)
+        splits.append((numbers[split], cuts.feature[split], cuts.threshold[split]))
+        children = 2 * numbers[:, None] + [0, 1]
+        nodes.append(children[split].ravel())
+        values.append(mean_of(sides[:, split]).ravel())
+        growing = split[:, None] & (rows_in(sides) >= 2 * min_leaf_rows)
+        if level == depth or not growing.any():
+            break
+        numbers = children.take(frontier.divide(cuts, growing))
+
+    order = np.argsort(numbers := np.concatenate(nodes))
+    numbers, size = numbers[order], len(order)
+    tree = Subtree(np.zeros(size, np.int64), np.full(size, BINS), np.arange(size), np.concatenate(values)[order])
+    for parents, feature, threshold in splits:
+        places = np.searchsorted(numbers, parents)
+        tree.feature[places], tree.threshold[places] = feature, threshold
+        tree.child[places] = np.searchsorted(numbers, 2 * parents)
+    return tree
+
+
+class _Frontier:
+    """The nodes that may still be split, with their rows and the sums in their occupied cells.
+
+    When a node is divided, only the rows of its smaller child are added up; the other child has the rest.
+    So that the other rows need no touching, a row knows its cells by *tickets*, which stay valid as cells move.
     """
-    best, best_feature = np.zeros(len(node)), np.zeros(len(node), np.int64)
-    mass, total = (by_node[node].astype(float) for _, by_node in sums)
-    earlier = [(by_row, (np.cumsum(by_node) - by_node)[node]) for by_row, by_node in sums]
-    for some in _few_at_a_time(order):
-        left_mass, left_total = (by_row.take(order[some]).cumsum(axis=1) - before for by_row, before in earlier)
-        left_mass = left_mass.astype(float)
-        gain = np.square(left_total - left_mass * (total / mass)) / np.maximum(left_mass * (mass - left_mass), 1)
-        values = _take_by_row(columns[some], order[some])
-        gain[:, :-1] *= tried[some, :-1] & (values[:, :-1] < values[:, 1:])
-        for feature, own in enumerate(gain, start=some.start):
-            np.putmask(best_feature, own > best, feature)
-            np.maximum(best, own, out=best)
-    return best, best_feature
-
-
-def _few_at_a_time(order: np.ndarray) -> list[slice]:
-    """Runs of features whose working arrays stay in the processor's cache."""
-    step = max(_CACHED_VALUES // order.shape[1], 1)
-    return [slice(start, start + step) for start in range(0, len(order), step)]
-
-
-def _take_by_row(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return matrix.take(places + np.arange(len(matrix))[:, None] * matrix.shape[1])
+
+    def __init__(self, inputs: np.ndarray, own: np.ndarray) -> None:
+        self._inputs, self._amounts = inputs, own
+        self._rows, self._node = np.arange(len(inputs)), np.zeros(len(inputs), np.intp)
+        self._held = inputs + np.arange(inputs.shape[1]) * BINS
+        self._issued = inputs.shape[1] * BINS
+        self._tickets = np.arange(self._issued)
+        sums, tickets = self._take_out(self._rows)
+        cells = np.flatnonzero(sums[0])
+        self._cells, self._sums, self._tickets = cells.astype(np.int32), sums[:, cells], tickets[cells]
+        self._lengths = np.array([len(cells)])
+
+    def cuts(self, tried: np.ndarray, min_leaf_rows: int) -> Cuts:
+        flags = tried.take(np.arange(0, tried.size, tried.shape[1]).repeat(self._lengths) + self._cells // BINS)
+        chosen = np.flatnonzero(flags)
+        return best_cuts(self._cells[chosen], self._sums.take(chosen, axis=1), self._by_node(chosen), min_leaf_rows)
+
+    def divide(self, cuts: Cuts, growing: np.ndarray) -> np.ndarray:
+        """Replace the nodes by their ``growing`` children, and give the flat place of each among those flags."""
+        rows, node, first_child = self._rows, self._node, np.arange(0, growing.size, 2)
+        values = self._inputs.take(rows * self._inputs.shape[1] + cuts.feature.take(node))
+        child = 2 * node + (values > cuts.threshold.take(node))
+        smaller = first_child + (2 * rows_in(cuts.left) > rows_in(cuts.whole))
+        counted = np.zeros(growing.size, bool)
+        counted[smaller] = growing.any(axis=1)
+        moved, tickets = self._take_out(rows.compress(counted.take(child)))
+
+        parts = []
+        for side, sums, own in ((smaller, moved, tickets), (smaller ^ 1, self._sums - moved, self._tickets)):
+            grows = growing.take(side)
+            kept = np.flatnonzero((sums[0] != 0) & grows.repeat(self._lengths))
+            cells = (self._cells.take(kept), sums.take(kept, axis=1), own.take(kept))
+            parts.append((side[grows], self._by_node(kept)[grows], *cells))
+        children, self._lengths, self._cells, self._sums, self._tickets = map(np.hstack, zip(*parts))
+
+        places = np.full(growing.size, -1)
+        places[children] = np.arange(len(children))
+        unfinished = growing.take(child)
+        self._rows, self._node = rows[unfinished], places.take(child)[unfinished]
+        return children
+
+    def _by_node(self, chosen: np.ndarray) -> np.ndarray:
+        """How many of some ascending places among the cells belong to each node."""
+        return np.diff(np.searchsorted(chosen, np.cumsum(self._lengths)), prepend=0)
+
+    def _take_out(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sums of some rows in every cell, and the new tickets under which they now hold those cells."""
+        cells, width = len(self._tickets), self._inputs.shape[1]
+        place_of, sums = np.empty(self._issued, np.intp), np.zeros((2, cells), np.int64)
+        place_of[self._tickets] = np.arange(cells)
+        for start in range(0, len(rows), _CACHED_ROWS):
+            some = rows[start : start + _CACHED_ROWS]
+            places = place_of.take(self._held.take(some, axis=0))
+            for line, own in zip(sums, self._amounts):
+                np.add.at(line, places.ravel(), own.take(some).repeat(width))
+            places += self._issued
+            self._held[some] = places
+        self._issued += cells
+        return sums, np.arange(self._issued - cells, self._issued)
+
+
+def _mass(sums: np.ndarray) -> np.ndarray:
+    return sums[0] & (1 << _MASS_BITS) - 1

@@ -12,7 +12,7 @@ import pytest
 
 from askline.config import BoostingSettings, ForestSettings, RidgeSettings
 from askline.market.cleaning import clean
-from askline.models import groves
+from askline.models import crown, groves
 from askline.models.baseline import MedianBaseline
 from askline.models.boosting import BoostedModel
 from askline.models.encoding import LevelPremiums
@@ -25,7 +25,7 @@ from askline.models.subtrees import grow
 from askline.models.trees import Trees
 from askline.operators.frames import derive, local_table
 from askline.schemas import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
-from askline.session import BROADCAST_BYTES, TASK_ROWS
+from askline.session import BROADCAST_BYTES, TASK_ROWS, preferring
 from askline.sources.workspace import stage
 from tests.builders import column, rows, scrape, varied_adverts
 
@@ -170,6 +170,15 @@ def test_trees_share_the_copies_of_their_rows(spark, split, tight_limits, limit,
     assert shuffled / 36 / split.count() < most_copies
 
 
+def test_a_task_reports_one_histogram_per_node_however_its_rows_are_batched(spark, split, tight_limits):
+    spark.conf.unset(BROADCAST_BYTES)
+    with preferring(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+        with patch.object(crown, "_histograms", wraps=crown._histograms) as tallying:
+            ForestModel.fit(split, ForestSettings(trees=3, max_depth=1))
+        reported = crown._histograms(*tallying.call_args_list[0].args).count()
+    assert 0 < reported <= 3 * spark.sparkContext.defaultParallelism
+
+
 def test_a_forest_goes_to_the_rows_in_broadcasts_within_the_limit(spark, split, request):
     model = ForestModel.fit(split, ForestSettings(trees=12))
     at_once = model.predict(split)
