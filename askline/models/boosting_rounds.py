@@ -6,14 +6,15 @@ each pass. Once every node below the root fits a task, the rows are shuffled to
 finishes its branch by the same rule (PLANET: Panda et al., 2009). That saves passes and changes no tree.
 
 The passes run on cached NumPy blocks, as an RDD: there are thousands of them, and planning a query for
-each would take longer than most of them do.
+each would take longer than most of them do. For the same reason the code of the tasks is broadcast once,
+and a pass carries only the arrays of its trees.
 """
 
 from __future__ import annotations
 
 import gc
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from itertools import groupby
@@ -24,7 +25,7 @@ from pyspark import RDD, StorageLevel
 
 from askline.config import BoostingSettings
 from askline.models.residual_trees import Grower, Rows, Tree, with_siblings
-from askline.session import ship_by_value
+from askline.session import broadcast_function, ship_by_value
 
 ship_by_value(__name__)
 
@@ -34,8 +35,12 @@ _LEVELS_WORTH_A_SHUFFLE = 3
 _TREES_WORTH_A_COPY, _ROWS_WORTH_A_WORKER = 3, 1_500_000
 # After this many rounds they also go to the shared folder, which bounds the work of rebuilding a lost block.
 _TREES_WORTH_A_CHECKPOINT = 24
+# Below the root a pass brings only the rows that it counts up to date, at about this share of the cost.
+_COUNTED_SHARE = 0.3
 _TASKS_PER_SUM = 64
 _SETTLED_OBJECTS = 10_000
+# Filled once a worker has counted its exempt objects, which takes some milliseconds.
+_SETTLED: list[bool] = []
 
 # The number of a fit and the fields of some of its ``Rows``.
 Block = tuple[int, tuple]
@@ -87,6 +92,14 @@ class _Request(NamedTuple):
     tree: Tree | None = None
     level: int = 0
 
+    def plain(self) -> tuple:
+        """The request in tuples and arrays, which travel without the code of any class."""
+        return tuple(self.grower), list(map(tuple, self.unapplied)), self.tree and tuple(self.tree), self.level
+
+    @classmethod
+    def from_plain(cls, grower: tuple, unapplied: list[tuple], tree: tuple | None, level: int) -> _Request:
+        return cls(Grower(*grower), list(map(Tree._make, unapplied)), tree and Tree(*tree), level)
+
 
 class Booster:
     """Runs fits to their end. ``blocks`` hold so many ``records`` in all, and in each task they lie fit by fit."""
@@ -95,7 +108,7 @@ class Booster:
         self._fits, self._task_rows = fits, task_rows
         self._stored_rounds = dict.fromkeys(fits, 0)
         self._catch_up_cost = self._unsaved_rounds = 0
-        self._tasks = blocks.getNumPartitions()
+        self._tasks, self._code = blocks.getNumPartitions(), broadcast_function(blocks.context, _run_step)
         self._copy_cost = _TREES_WORTH_A_COPY + _ROWS_WORTH_A_WORKER * self._tasks / records
         self._blocks = self._earlier_blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         blocks.checkpoint()
@@ -136,8 +149,8 @@ class Booster:
                 else:
                     deeper[number] = request
             histograms = {
-                number: with_siblings(smaller, histograms[number], trees[number], level)
-                for number, (smaller,) in self._totals(deeper).items()
+                number: with_siblings(np.array(smaller), histograms[number], trees[number], level)
+                for number, smaller in self._totals(deeper).items()
             }
         return trees, self._totals(complete) | self._finish(branching)
 
@@ -145,26 +158,34 @@ class Booster:
         """One pass over all rows."""
         if not requests:
             return {}
-        self._count_catching_up(requests)
-        depth = max(math.ceil(math.log(self._tasks, _TASKS_PER_SUM)), 1)
-        return self._blocks.mapPartitions(partial(_task_totals, requests)).treeReduce(_added, depth)
+        self._count_catching_up(requests.values(), of_all_rows=False)
+        totals = self._blocks.mapPartitionsWithIndex(self._step(_task_totals, requests))
+        if self._tasks <= _TASKS_PER_SUM:
+            return reduce(_added, totals.collect())
+        return totals.treeReduce(_added, math.ceil(math.log(self._tasks, _TASKS_PER_SUM)))
 
     def _finish(self, requests: dict[int, _Request]) -> Totals:
         """Complete the requests' trees, with a task for each node of their level."""
         if not requests:
             return {}
-        self._count_catching_up(requests)
+        self._count_catching_up(requests.values(), of_all_rows=True)
         branches = [
             (number, place)
             for number, request in requests.items()
             for place in np.flatnonzero(request.tree.sizes(request.level)).tolist()
         ]
-        routed = self._blocks.flatMap(partial(_by_branch, requests)).partitionBy(len(branches), branches.index)
-        grown = routed.mapPartitions(partial(_finish_branches, requests)).collect()
+        routed = self._blocks.mapPartitionsWithIndex(self._step(_by_branch, requests))
+        gathered = routed.partitionBy(len(branches), branches.index)
+        grown = gathered.mapPartitionsWithIndex(self._step(_finish_branches, requests)).collect()
         for (number, place), arrays, _ in grown:
             requests[number].tree.graft(Tree(*arrays), requests[number].level, place)
         return reduce(_added, (totals for *_, totals in grown))
 
+    def _step(self, step: Callable, requests: dict[int, _Request]) -> Callable[[int, Iterable], Iterator]:
+        """A small function by which a task calls one of the broadcast steps."""
+        code, name, plain = self._code, step.__name__, {number: own.plain() for number, own in requests.items()}
+        return lambda _, items: code.value(name, plain, items)
+
     def _release_earlier_blocks(self) -> None:
         if self._earlier_blocks is not self._blocks:
             self._earlier_blocks.unpersist()
@@ -173,7 +194,8 @@ class Booster:
     def _store_residuals(self) -> None:
         """The next pass caches them on its way."""
         requests = {number: self._request(number) for number in self._fits}
-        self._blocks = self._blocks.mapPartitions(partial(_caught_up, requests)).persist(StorageLevel.MEMORY_AND_DISK)
+        caught_up = self._blocks.mapPartitionsWithIndex(self._step(_caught_up, requests))
+        self._blocks = caught_up.persist(StorageLevel.MEMORY_AND_DISK)
         if self._unsaved_rounds >= _TREES_WORTH_A_CHECKPOINT:
             self._blocks.checkpoint()
             self._unsaved_rounds = 0
@@ -184,18 +206,26 @@ class Booster:
         fit = self._fits[number]
         return _Request(fit.grower, [done.tree for done in fit.rounds[self._stored_rounds[number] :]], tree, level)
 
-    def _count_catching_up(self, requests: dict[int, _Request]) -> None:
-        self._catch_up_cost += max(len(request.unapplied) for request in requests.values())
+    def _count_catching_up(self, requests: Iterable[_Request], of_all_rows: bool) -> None:
+        costs = (len(own.unapplied) * (_COUNTED_SHARE if own.level and not of_all_rows else 1) for own in requests)
+        self._catch_up_cost += max(costs)
+
+
+def _run_step(name: str, plain: dict[int, tuple], items: Iterable) -> Iterator:
+    _settle_worker()
+    steps = {step.__name__: step for step in (_caught_up, _task_totals, _by_branch, _finish_branches)}
+    return steps[name]({number: _Request.from_plain(*fields) for number, fields in plain.items()}, items)
 
 
 def _settle_worker() -> None:
     """Exempt the imported modules from garbage collection, once. Searching them after each task outlasts the task."""
-    if gc.get_freeze_count() < _SETTLED_OBJECTS:
-        gc.freeze()
+    if not _SETTLED:
+        _SETTLED.append(True)
+        if gc.get_freeze_count() < _SETTLED_OBJECTS:
+            gc.freeze()
 
 
 def _current(requests: dict[int, _Request], blocks: Iterable[Block]) -> Iterator[tuple[int, Rows]]:
-    _settle_worker()
     for number, fields in blocks:
         if number in requests:
             yield number, requests[number].grower.advanced(Rows(*fields), requests[number].unapplied)
@@ -207,18 +237,21 @@ def _caught_up(requests: dict[int, _Request], blocks: Iterable[Block]) -> Iterat
 
 def _task_totals(requests: dict[int, _Request], blocks: Iterable[Block]) -> Iterator[Totals]:
     totals: Totals = {}
-    for number, own in groupby(_current(requests, blocks), key=lambda block: block[0]):
-        grower, _, tree, level = requests[number]
-        totals = _added(totals, {number: grower.totals((rows for _, rows in own), tree, level)})
+    for number, own in groupby(blocks, key=lambda block: block[0]):
+        if number in requests:
+            grower, unapplied, tree, level = requests[number]
+            stored = (Rows(*fields) for _, fields in own)
+            totals = _added(totals, {number: grower.totals(stored, tree, level, unapplied)})
     yield totals
 
 
 def _added(first: Totals, second: Totals) -> Totals:
-    return first | second | {n: tuple(map(np.add, first[n], second[n])) for n in first.keys() & second.keys()}
+    add = partial(np.add, dtype=float)
+    return first | second | {n: tuple(map(add, first[n], second[n])) for n in first.keys() & second.keys()}
 
 
-def _by_branch(requests: dict[int, _Request], block: Block) -> Iterator[tuple[Branch, tuple]]:
-    for number, rows in _current(requests, [block]):
+def _by_branch(requests: dict[int, _Request], blocks: Iterable[Block]) -> Iterator[tuple[Branch, tuple]]:
+    for number, rows in _current(requests, blocks):
         places = requests[number].tree.places(rows, requests[number].level)
         for place in np.flatnonzero(np.bincount(places)).tolist():
             yield (number, place), tuple(rows.take(np.flatnonzero(places == place)))
@@ -228,7 +261,6 @@ def _finish_branches(
     requests: dict[int, _Request], parts: Iterable[tuple[Branch, tuple]]
 ) -> Iterator[tuple[Branch, list[np.ndarray], Totals]]:
     """For each branch, the arrays of a tree in which it is grown, and the level 0 totals of its rows after that."""
-    _settle_worker()
     gathered: dict[Branch, dict[bool, list[Rows]]] = {}
     for branch, fields in parts:
         rows = Rows(*fields)

@@ -7,7 +7,7 @@ millions of rows, so a tree does not depend on how the rows are divided among ta
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,8 @@ ship_by_value(__name__)
 
 NO_SPLIT = BINS - 1
 _GRID = 2.0**30
+# With fewer rows than this, calling NumPy costs more than its work on them.
+_ROWS_WORTH_A_CALL = 40_000
 
 
 class Rows(NamedTuple):
@@ -104,26 +106,29 @@ class Grower(NamedTuple):
     def leaf_values(self, tree: Tree) -> np.ndarray:
         return self.learning_rate * tree.residual_sum / np.maximum(tree.records + self.leaf_penalty, 1)
 
-    def advanced(self, rows: Rows, trees: list[Tree]) -> Rows:
+    def advanced(self, rows: Rows, trees: Sequence[Tree]) -> Rows:
         """The rows with the residuals that further trees leave."""
         residual = rows.residual
         for tree in trees:
             residual = residual - self.leaf_values(tree).take(tree.places(rows, self.depth))
         return Rows(rows.bins, residual, rows.fitted)
 
-    def totals(self, blocks: Iterable[Rows], tree: Tree | None = None, level: int = 0) -> tuple[np.ndarray, ...]:
-        """What some rows add to the sums that decide a level.
+    def totals(
+        self, blocks: Iterable[Rows], tree: Tree | None = None, level: int = 0, unapplied: Sequence[Tree] = ()
+    ) -> tuple[np.ndarray, ...]:
+        """What some rows, once ``advanced`` by the ``unapplied`` trees, add to the sums that decide a level.
 
         On level 0 that is the root's histogram and the ``error_sums`` so far. Further down it is only the
-        histogram of each node's smaller child, since the other child has the rest.
+        two planes of the histogram of each node's smaller child, since the other child has the rest.
         """
         if level:
-            return (self._of_smaller_children(blocks, tree, level, range(2 ** (level - 1))),)
+            records, sums = self._of_smaller_children(blocks, tree, level, range(2 ** (level - 1)), unapplied)
+            return records.astype(np.min_scalar_type(int(records.max()))), sums
         tally, errors = _Tally(self.bin_counts, 1), np.zeros((2, 3))
-        for rows in blocks:
+        for rows in (self.advanced(stored, unapplied) for stored in blocks):
             errors += error_sums(rows)
             if rows.fitted:
-                tally.add(rows, slice(None), np.intp(0))
+                tally.add(rows, np.intp(0))
         return tally.histogram(), errors
 
     def split(self, tree: Tree, level: int, histogram: np.ndarray, first: int = 0) -> bool:
@@ -163,14 +168,12 @@ class Grower(NamedTuple):
     def _first_cells(self) -> np.ndarray:
         return np.cumsum(self.bin_counts) - self.bin_counts
 
-    def _of_smaller_children(self, blocks: Iterable[Rows], tree: Tree, level: int, parents: range) -> np.ndarray:
+    def _of_smaller_children(
+        self, blocks: Iterable[Rows], tree: Tree, level: int, parents: range, unapplied: Sequence[Tree] = ()
+    ) -> np.ndarray:
         tally = _Tally(self.bin_counts, len(parents))
-        is_smaller = (_smaller_sides(tree, level)[:, None] == [0, 1]).ravel()
-        for rows in blocks:
-            if rows.fitted:
-                places = tree.places(rows, level)
-                counted = np.flatnonzero(is_smaller.take(places))
-                tally.add(rows, counted, (places.take(counted) >> 1).astype(np.intp) - parents.start)
+        for rows, places in _in_smaller_children(blocks, tree, level):
+            tally.add(self.advanced(rows, unapplied), (places >> 1).astype(np.intp) - parents.start)
         return tally.histogram()
 
 
@@ -188,13 +191,13 @@ class _Tally:
             self._bundles[-1].append(feature)
         self._sums = np.zeros((len(self._bundles), BINS * nodes), complex)
 
-    def add(self, rows: Rows, chosen: np.ndarray | slice, nodes: np.ndarray) -> None:
-        amounts, first_cells = 1 + 1j * _on_grid(rows.residual[chosen]), nodes * BINS
+    def add(self, rows: Rows, nodes: np.ndarray) -> None:
+        amounts, first_cells = 1 + 1j * _on_grid(rows.residual), nodes * BINS
         for sums, (first, *others) in zip(self._sums, self._bundles):
             joint = rows.bins[first]
             for feature in others:
                 joint = joint * np.uint8(self._counts[feature] % BINS) + rows.bins[feature]
-            np.add.at(sums, first_cells + joint[chosen], amounts)
+            np.add.at(sums, first_cells + joint, amounts)
 
     def histogram(self) -> np.ndarray:
         by_feature = {}
@@ -223,6 +226,23 @@ def error_sums(rows: Rows) -> np.ndarray:
     return np.outer([rows.fitted, not rows.fitted], sums)
 
 
+def _in_smaller_children(blocks: Iterable[Rows], tree: Tree, level: int) -> Iterator[tuple[Rows, np.ndarray]]:
+    """The fitted rows that reach the smaller of two siblings on a level, in new blocks, with their places."""
+    is_smaller = (_smaller_sides(tree, level)[:, None] == [0, 1]).ravel()
+    held, reached = [], []
+    for rows in blocks:
+        if rows.fitted:
+            places = tree.places(rows, level)
+            counted = np.flatnonzero(is_smaller.take(places))
+            held.append(rows.take(counted))
+            reached.append(places.take(counted))
+            if sum(map(len, reached)) >= _ROWS_WORTH_A_CALL:
+                yield Rows.joined(held), np.concatenate(reached)
+                held, reached = [], []
+    if held:
+        yield Rows.joined(held), np.concatenate(reached)
+
+
 def _smaller_sides(tree: Tree, level: int) -> np.ndarray:
     return tree.sizes(level).reshape(-1, 2).argmin(axis=1)
 

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import cloudpickle, inheritable_thread_target
+from pyspark import Broadcast, SparkContext, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.askline.taskRows"
@@ -79,3 +79,15 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def ship_by_value(module_name: str) -> None:
     """Send a module's functions along with the tasks that use them, so executors need not import it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast_function(context: SparkContext, function: Callable) -> Broadcast:
+    """A function with all that it calls, for a long series of jobs: a worker unpacks it once, not in every task."""
+    return context.broadcast(_Packed(cloudpickle.dumps(function)))
+
+
+class _Packed(bytes):
+    """A pickled object that arrives as the object itself. A broadcast alone would send a function by its name."""
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (bytes(self),)

@@ -4,6 +4,7 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.serializers import CloudPickleSerializer
 
 from askline.config import BoostingSettings, Settings
 from askline.market.cleaning import clean
@@ -116,6 +117,30 @@ def test_bundled_features_have_the_histograms_of_single_ones():
         assert np.array_equal(plane, np.concatenate([np.bincount(own, weights, n) for own, n in zip(bins, counts)]))
 
 
+def test_a_pass_carries_its_trees_but_not_the_code_that_grows_them(split, searched):
+    dumps, commands = CloudPickleSerializer.dumps, []
+
+    def recorded(serializer, command):
+        commands.append(dumps(serializer, command))
+        return commands[-1]
+
+    with patch.object(CloudPickleSerializer, "dumps", recorded):
+        assert same_trees(boost(split, BRIEF)[0], searched)
+    assert len(commands) > BRIEF.max_rounds and not any(b"_Tally" in command for command in commands)
+
+
+def test_a_lower_level_brings_only_the_rows_it_counts_up_to_date():
+    draw, grower = np.random.default_rng(4), Grower(np.array([9, BINS, 30]), 3, 5, 5, 0.5)
+    stored = Rows(draw.integers(0, grower.bin_counts, (900, 3)).T.astype(np.uint8), draw.normal(size=900), True)
+    earlier, growing = Tree.unsplit(3), Tree.unsplit(3)
+    grower.finish([stored], earlier, 0, 0)
+    grower.finish([current := grower.advanced(stored, [earlier])], growing, 0, 0)
+    with patch.object(Grower, "advanced", autospec=True, side_effect=Grower.advanced) as advancing:
+        totals = grower.totals([stored], growing, 2, [earlier])
+    assert all(map(np.array_equal, totals, grower.totals([current], growing, 2)))
+    assert 0 < sum(len(call.args[1].residual) for call in advancing.call_args_list) <= 450
+
+
 def test_a_few_thousand_rows_are_explained_in_one_wave_of_tasks(spark, split, searched):
     cores, setting = spark.sparkContext.defaultParallelism, "spark.sql.shuffle.partitions"
     usual = spark.conf.get(setting)
