@@ -18,6 +18,8 @@ ship_by_value(__name__)
 
 # Contributions are added up as integers, so a row's result does not depend on its batch.
 _FIXED_POINT = 2.0**50
+# A twig is a subtree of the last so many levels.
+_TWIG_LEVELS = 2
 
 
 def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -51,13 +53,34 @@ class Trees(NamedTuple):
         return self.feature.shape[1].bit_length()
 
     def leaves(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
-        """For each tree, the leaf that each row ends in."""
-        flat, row_start = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
-        for feature, threshold in zip(self.feature, self.threshold):
-            node = np.zeros(len(inputs), np.int64)
-            for _ in range(self.depth):
-                node += node + 1 + (flat.take(row_start + feature.take(node)) > threshold.take(node))
-            yield node - len(feature)
+        """For each tree, the leaf that each row ends in. From the last level up, each node picks that of a child."""
+        for goes_right in self._turns(inputs):
+            width = len(goes_right) // 2 + 1
+            leaf, below = goes_right[width - 1 :].astype(np.min_scalar_type(len(goes_right)), copy=False), 2
+            while width := width // 2:
+                left, leaf = leaf[::2], leaf[1::2] + below
+                leaf -= left
+                leaf *= goes_right[width - 1 : 2 * width - 1]
+                leaf += left
+                below *= 2
+            yield leaf[0].astype(np.intp)
+
+    def _turns(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, a line per node that is 1 for the rows which would go right there.
+
+        Inputs are first replaced by their rank among the thresholds, since comparing whole columns of
+        bytes is far cheaper than following each row.
+        """
+        cuts = [np.unique(self.threshold[self.feature == feature]) for feature in range(inputs.shape[1])]
+        rank_type = np.min_scalar_type(max(int((own < np.inf).sum()) for own in cuts))
+        ranks, limits = np.empty(inputs.shape[::-1], rank_type), np.empty(self.threshold.shape, rank_type)
+        for feature, own in enumerate(cuts):
+            testing = self.feature == feature
+            # NaN exceeds no threshold.
+            ranks[feature] = np.searchsorted(own, np.fmax(inputs[:, feature], -np.inf))
+            limits[testing] = np.searchsorted(own, self.threshold[testing])
+        for feature, limit in zip(self.feature, limits):
+            yield (ranks.take(feature, axis=0) > limit[:, None]).view(np.uint8)
 
     def outputs(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """For each tree, what it adds to each row's prediction."""
@@ -87,10 +110,12 @@ class Trees(NamedTuple):
 
         What a leaf credits to the features on its path depends only on which of them the row
         fails. So credits are tabulated per leaf and pattern, and rows look theirs up (Yang, 2021).
+        The leaves of a twig share most of their tests, so their tables are added up before any row looks.
         """
-        columns = np.ascontiguousarray(inputs.T)
-        total = np.zeros(columns.shape, np.int64)
-        for feature, threshold, value, cover in zip(*self):
+        total = np.zeros(inputs.shape[::-1], np.int64)
+        tests, strays = _twigs(self.depth)
+        bits = (1 << np.arange(tests.shape[1])).astype(np.min_scalar_type(strays.shape[2] - 1))
+        for feature, value, cover, goes_right in zip(self.feature, self.value, self.cover, self._turns(inputs)):
             leaves = np.flatnonzero(cover)
             lineage = ((leaves[:, None] + len(cover)) >> np.arange(self.depth, -1, -1)) - 1
             nodes, children = lineage[:, :-1], lineage[:, 1:]
@@ -101,17 +126,36 @@ class Trees(NamedTuple):
             np.multiply.at(passing, (np.arange(len(leaves))[:, None], player), reached[children] / reached[nodes])
             credits = np.rint(_credits(passing) * value[leaves, None, None] * _FIXED_POINT).astype(np.int64)
 
-            goes_right = columns[feature] > threshold[:, None]
-            bit = (1 << player).astype(np.min_scalar_type(len(cover) - 1))
-            failed = np.zeros((len(leaves), len(inputs)), bit.dtype)
-            for level in range(self.depth):
-                failed |= (goes_right[nodes[:, level]] != (children[:, level, None] % 2 == 0)) * bit[:, level, None]
-            for leaf, pattern in enumerate(failed):
-                players = np.flatnonzero(passing[leaf] < 1)
-                total[feature[nodes[leaf, players]]] += credits[leaf, players].take(pattern, axis=1)
+            failed = np.bitwise_or.reduce(strays[leaves] << player[:, :, None].astype(strays.dtype), axis=1)
+            leaf, place = np.nonzero(passing < 1)
+            earned = credits.take(((leaf * self.depth + place) * len(cover))[:, None] + failed[leaf])
+            twigs, tables = leaves[leaf] * len(tests) // len(cover), {}
+            for twig, earner, own in zip(twigs.tolist(), feature[nodes[leaf, place]].tolist(), earned):
+                by_feature = tables.setdefault(twig, {})
+                by_feature[earner] = by_feature[earner] + own if earner in by_feature else own
+
+            outcomes = sum(goes_right.take(own, axis=0) * bit for own, bit in zip(tests.T, bits))
+            for twig, by_feature in tables.items():
+                outcome = outcomes[twig].astype(np.intp)
+                for earner, table in by_feature.items():
+                    total[earner] += table.take(outcome)
         return total.T / _FIXED_POINT
 
 
+def _twigs(depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes above and in each twig, and for each leaf, level and outcome whether it strays from the leaf's path.
+
+    An outcome has a bit for each of those nodes, which is set if a row goes right there.
+    """
+    lineage = ((np.arange(2**depth)[:, None] + 2**depth) >> np.arange(depth, -1, -1)) - 1
+    nodes, right_child = lineage[:, :-1], lineage[:, 1:] % 2 == 0
+    size = 2 ** min(depth, _TWIG_LEVELS)
+    tests = np.array([np.unique(own) for own in nodes.reshape(-1, size * depth)])
+    bit = (nodes[:, :, None] == tests.repeat(size, axis=0)[:, None, :]).argmax(axis=2)
+    strays = (np.arange(2 ** tests.shape[1]) >> bit[:, :, None]) & 1 != right_child[:, :, None]
+    return tests, strays.astype(np.min_scalar_type(2**depth - 1))
+
+
 def _credits(passing: np.ndarray) -> np.ndarray:
     """The share of a leaf's value that each player on its path earns, for every pattern of failures.
 
