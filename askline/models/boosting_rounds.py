@@ -18,6 +18,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,8 @@ _TREES_WORTH_A_COPY, _ROWS_WORTH_A_WORKER = 3, 1_500_000
 _TREES_WORTH_A_CHECKPOINT = 24
 # Below the root a pass brings only the rows that it counts up to date, at about this share of the cost.
 _COUNTED_SHARE = 0.3
+# Once the unfinished fits have less than this share of the rows, they are dealt out over all tasks.
+_BUSY_SHARE = 0.6
 _TASKS_PER_SUM = 64
 _SETTLED_OBJECTS = 10_000
 # Filled once a worker has counted its exempt objects, which takes some milliseconds.
@@ -76,6 +79,11 @@ class Progress:
             wanted = self.best_rounds + self.settings.patience
         return len(self.rounds) < min(wanted, self.settings.max_rounds)
 
+    def is_finished(self) -> bool:
+        """A refit that wants no round may only be waiting for its leader."""
+        waits = self.leader and not self.leader.is_finished() and len(self.rounds) < self.settings.max_rounds
+        return not (waits or self.wants_round())
+
     def record(self, tree: Tree, error_sums: np.ndarray) -> None:
         (fitted, _, fit_squares), (measured, absolute, squares) = error_sums.tolist()
         rmse, mae = (math.sqrt(squares / measured), absolute / measured) if measured else (None, None)
@@ -105,11 +113,10 @@ class Booster:
     """Runs fits to their end. ``blocks`` hold so many ``records`` in all, and in each task they lie fit by fit."""
 
     def __init__(self, blocks: RDD, records: int, fits: Mapping[int, Progress], task_rows: int) -> None:
-        self._fits, self._task_rows = fits, task_rows
+        self._fits, self._records, self._task_rows = fits, records, task_rows
         self._stored_rounds = dict.fromkeys(fits, 0)
         self._catch_up_cost = self._unsaved_rounds = 0
         self._tasks, self._code = blocks.getNumPartitions(), broadcast_function(blocks.context, _run_step)
-        self._copy_cost = _TREES_WORTH_A_COPY + _ROWS_WORTH_A_WORKER * self._tasks / records
         self._blocks = self._earlier_blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
         blocks.checkpoint()
 
@@ -117,7 +124,12 @@ class Booster:
         try:
             openings = self._totals({number: self._request(number) for number in self._fits})
             while active := [number for number, fit in self._fits.items() if fit.wants_round()]:
-                if self._catch_up_cost > self._copy_cost or self._unsaved_rounds >= _TREES_WORTH_A_CHECKPOINT:
+                unfinished = {n: openings[n][1][:, 0].sum() for n, fit in self._fits.items() if not fit.is_finished()}
+                per_task = self._records / self._tasks
+                copy_cost = _TREES_WORTH_A_COPY + _ROWS_WORTH_A_WORKER / per_task
+                if sum(unfinished.values()) < _BUSY_SHARE * self._records and per_task > self._task_rows:
+                    self._deal_again(unfinished)
+                elif self._catch_up_cost > copy_cost or self._unsaved_rounds >= _TREES_WORTH_A_CHECKPOINT:
                     self._store_residuals()
                 trees, closings = self._grow({number: openings[number] for number in active})
                 for number, (_, error_sums) in closings.items():
@@ -191,6 +203,18 @@ class Booster:
             self._earlier_blocks.unpersist()
             self._earlier_blocks = self._blocks
 
+    def _deal_again(self, sizes: dict[int, int]) -> None:
+        """Keep only the fits whose ``sizes`` are given, and let them take over the tasks of the others."""
+
+        def seated(task: int, blocks: Iterable[Block]) -> Iterator[tuple[tuple[int, int], Block]]:
+            kept = (block for block in blocks if block[0] in sizes)
+            return (((block[0], seat), block) for seat, block in enumerate(kept, start=task))
+
+        keyed = self._blocks.mapPartitionsWithIndex(seated)
+        dealt = keyed.repartitionAndSortWithinPartitions(self._tasks, itemgetter(1)).values()
+        self._blocks, self._records = dealt.persist(StorageLevel.MEMORY_AND_DISK), sum(sizes.values())
+        self._blocks.checkpoint()
+
     def _store_residuals(self) -> None:
         """The next pass caches them on its way."""
         requests = {number: self._request(number) for number in self._fits}

@@ -20,7 +20,7 @@ from askline.models.split import IS_TRAIN, IS_VALIDATION, assign_split
 from askline.operators.frames import derive, local_table
 from askline.plans.training import train_with_log
 from askline.session import TASK_ROWS
-from askline.sources.workspace import stage
+from askline.sources.workspace import shared_folder, stage
 from tests.builders import rows, scrape, varied_adverts
 
 BRIEF = BoostingSettings(max_rounds=8, min_refit_rounds=4, max_fold_rounds=5, patience=3, min_leaf_rows=10)
@@ -108,6 +108,30 @@ def test_the_fits_lie_side_by_side_in_the_tasks(split):
     assert fits_by_task == [{0}, {1}]
 
 
+def test_a_fit_takes_over_the_tasks_of_those_that_have_finished(spark):
+    draw, grower = np.random.default_rng(5), Grower(np.array([20, 20]), 2, 5, 5, 0.5)
+    blocks = [(n // 4, (draw.integers(0, 20, (2, 50), np.uint8), draw.normal(size=50), True)) for n in range(8)]
+
+    def run(task_rows):
+        fits = {n: Progress(grower, replace(BRIEF, max_rounds=rounds)) for n, rounds in enumerate((4, 1))}
+        booster = Booster(spark.sparkContext.parallelize(blocks, 2), 400, fits, task_rows)
+        booster.run()
+        return booster._blocks.keys().glom().collect(), [done.leaf_values.tolist() for done in fits[0].rounds]
+
+    shared_folder(spark)
+    (dealt_again, leaves), (left_in_place, expected) = run(task_rows=100), run(task_rows=200)
+    assert dealt_again == [[0, 0], [0, 0]] and left_in_place == [[0] * 4, [1] * 4] and leaves == expected
+
+
+def test_a_refit_that_waits_for_its_leader_is_not_finished():
+    search = Progress(Grower(np.ones(1), 1, 1, 5, 0.1), BRIEF)
+    waiting = Progress(search.grower, replace(BRIEF, min_refit_rounds=1), search)
+    for fit in (waiting, search, search, search, search):
+        assert not waiting.is_finished()
+        fit.record(Tree.unsplit(1), np.array([[1, 0, 0], [1, 1, 0]]))
+    assert waiting.is_finished()
+
+
 def test_bundled_features_have_the_histograms_of_single_ones():
     draw, counts = np.random.default_rng(3), np.array([2, BINS, 1, 7, 3, 40, 2, 6])
     bins, residual = draw.integers(0, counts, (500, 8)).T.astype(np.uint8), draw.integers(-99, 99, 500) / 64
