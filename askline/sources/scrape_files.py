@@ -9,19 +9,23 @@ by many tasks at once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from askline.functions.adverts import IS_PLACEHOLDER, IS_SALE
 from askline.functions.sql import array, first_match, text_array
 from askline.functions.values import DECIMAL_PATTERN, INTEGER_PATTERN, digit_string, whole_match
-from askline.operators.frames import aggregate, derive, derive_once, project, spread, union
+from askline.operators.frames import aggregate, derive, derive_once, project, union
 from askline.operators.lookup import Lookup
 from askline.schemas import ADVERT, DIGIT_COLUMNS
+from askline.session import shuffle_width
 from askline.sources.csv_records import cells_of, join_lines, records_of
 from askline.sources.workspace import stage
 
 # Spark lists each top-level folder in a task of its own, so there should be few of them.
 _SHARDS = 61
+# On a mounted disk Hadoop would write a checksum file beside every export, at the cost of the export itself.
+_WITHOUT_SIDE_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 _FILE_QUALITY = {
     "records": "count(record_no)",
     "malformed_records": "count_if(malformed)",
@@ -34,7 +38,10 @@ FILE_QUALITY_SCHEMA = ", ".join(f"{name} bigint" for name in ("file_id", *_FILE_
 
 
 def land(exports: DataFrame, folder: str) -> None:
-    """Add each row's ``csv_text`` to a folder as a file of its own, under ``shard=<n>/file_id=<id>``."""
+    """Add each row's ``csv_text`` to a folder as a file of its own, under ``shard=<n>/file_id=<id>``.
+
+    A shard has a single writer, so it is committed by one rename. With several, its files are moved one by one.
+    """
     # The writer ends every file with a line feed, so the text must neither double nor absorb it.
     body = first_match(
         [
@@ -43,8 +50,11 @@ def land(exports: DataFrame, folder: str) -> None:
         ],
         "csv_text",
     )
-    texts = project(exports, "file_id", shard=f"pmod(file_id, {_SHARDS})", value=body)
-    spread(texts, "shard").write.mode("append").partitionBy("shard", "file_id").text(folder)
+    spark = exports.sparkSession
+    shards = max(_SHARDS, spark.sparkContext.defaultParallelism)
+    texts = project(exports, "file_id", shard=f"pmod(file_id, {shards})", value=body)
+    dealt = texts.repartitionById(min(shards, shuffle_width(spark)), F.expr("INT(coalesce(shard, 0))"))
+    dealt.write.mode("append").options(**_WITHOUT_SIDE_FILES).partitionBy("shard", "file_id").text(folder)
 
 
 def read_landed(reader: DataFrameReader | DataStreamReader, folder: str, whole_bytes: int) -> DataFrame:

@@ -202,3 +202,12 @@ def test_later_batches_replace_keys_across_snapshots(spark, outputs):
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stage(spark.range(3)).inputFiles())
+
+
+def test_each_shard_is_landed_by_one_task_and_each_export_as_one_file(spark, tmp_path):
+    splits = spark.sparkContext.defaultParallelism + 1
+    land(spark.range(0, 130, 1, splits).selectExpr("id AS file_id", "string(id) AS csv_text"), str(tmp_path))
+    landed = list(tmp_path.glob("shard=*/file_id=*/*"))
+    assert sorted(path.read_bytes() for path in landed) == sorted(b"%d\n" % number for number in range(130))
+    writers = {(path.parents[1].name, path.name.split("-")[1]) for path in landed}
+    assert len(writers) == len({shard for shard, _ in writers})
