@@ -30,6 +30,8 @@ from askline.session import broadcast_function, ship_by_value
 
 ship_by_value(__name__)
 
+# Blocks are bytes already. At PySpark's usual levels every pass would have to decompress them first.
+_READY_TO_SEND = StorageLevel.MEMORY_AND_DISK_DESER
 # Finishing branches takes a shuffle, which pays only if it saves at least this many passes.
 _LEVELS_WORTH_A_SHUFFLE = 3
 # Caching the residuals anew costs a task as much as applying so many trees to its rows, and one to so many more rows.
@@ -117,7 +119,7 @@ class Booster:
         self._stored_rounds = dict.fromkeys(fits, 0)
         self._catch_up_cost = self._unsaved_rounds = 0
         self._tasks, self._code = blocks.getNumPartitions(), broadcast_function(blocks.context, _run_step)
-        self._blocks = self._earlier_blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = self._earlier_blocks = blocks.persist(_READY_TO_SEND)
         blocks.checkpoint()
 
     def run(self) -> None:
@@ -212,14 +214,14 @@ class Booster:
 
         keyed = self._blocks.mapPartitionsWithIndex(seated)
         dealt = keyed.repartitionAndSortWithinPartitions(self._tasks, itemgetter(1)).values()
-        self._blocks, self._records = dealt.persist(StorageLevel.MEMORY_AND_DISK), sum(sizes.values())
+        self._blocks, self._records = dealt.persist(_READY_TO_SEND), sum(sizes.values())
         self._blocks.checkpoint()
 
     def _store_residuals(self) -> None:
         """The next pass caches them on its way."""
         requests = {number: self._request(number) for number in self._fits}
         caught_up = self._blocks.mapPartitionsWithIndex(self._step(_caught_up, requests))
-        self._blocks = caught_up.persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = caught_up.persist(_READY_TO_SEND)
         if self._unsaved_rounds >= _TREES_WORTH_A_CHECKPOINT:
             self._blocks.checkpoint()
             self._unsaved_rounds = 0

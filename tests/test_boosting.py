@@ -123,6 +123,20 @@ def test_a_fit_takes_over_the_tasks_of_those_that_have_finished(spark):
     assert dealt_again == [[0, 0], [0, 0]] and left_in_place == [[0] * 4, [1] * 4] and leaves == expected
 
 
+def test_cached_rows_need_no_decompressing_in_any_pass(spark):
+    draw, grower = np.random.default_rng(6), Grower(np.array([20, 20]), 2, 5, 5, 0.5)
+    blocks = [(0, (draw.integers(0, 20, (2, 50), np.uint8), draw.normal(size=50), True)) for _ in range(2)]
+    fits = {0: Progress(grower, replace(BRIEF, max_rounds=3))}
+    shared_folder(spark)
+    with (
+        patch.object(RDD, "persist", autospec=True, side_effect=RDD.persist) as caching,
+        patch.object(boosting_rounds, "_TREES_WORTH_A_CHECKPOINT", 2),
+    ):
+        Booster(spark.sparkContext.parallelize(blocks, 2), 100, fits, 200).run()
+    levels = [call.args[1] for call in caching.call_args_list]
+    assert len(levels) == 2 and all(level.deserialized and level.useDisk for level in levels)
+
+
 def test_a_refit_that_waits_for_its_leader_is_not_finished():
     search = Progress(Grower(np.ones(1), 1, 1, 5, 0.1), BRIEF)
     waiting = Progress(search.grower, replace(BRIEF, min_refit_rounds=1), search)
