@@ -21,6 +21,10 @@ NO_SPLIT = BINS - 1
 _GRID = 2.0**30
 # With fewer rows than this, calling NumPy costs more than its work on them.
 _ROWS_WORTH_A_CALL = 40_000
+# Down to this level a tree has so few nodes that each can test all rows.
+_LEVELS_BY_COLUMN = 5
+# The joint bins of a bundle, for one node and for all nodes together, that stay in the processor's cache.
+_NODE_CELLS, _LEVEL_CELLS = 4_096, 16_384
 
 
 class Rows(NamedTuple):
@@ -39,7 +43,7 @@ class Rows(NamedTuple):
         return cls(np.concatenate(bins, axis=1), np.concatenate(residuals), fitted[0])
 
     def take(self, chosen: np.ndarray) -> Rows:
-        return Rows(self.bins.take(chosen, axis=1), self.residual.take(chosen), self.fitted)
+        return Rows(_at(self.bins, chosen), _at(self.residual, chosen), self.fitted)
 
 
 class Tree(NamedTuple):
@@ -62,18 +66,19 @@ class Tree(NamedTuple):
     def places(self, rows: Rows, level: int) -> np.ndarray:
         """The node that each row reaches on a level, counted from the left.
 
-        Every node tests all rows, since comparing whole columns of bytes is far cheaper than following each row.
+        Near the root every node tests all rows, since comparing whole columns of bytes is far cheaper than
+        following each row. But the nodes double with every level, so further down each row takes only its own test.
         """
-        place_type = np.min_scalar_type(2**level - 1).type
-
-        def below(node: int, width: int) -> np.ndarray:
-            if width == 1 or self.threshold[node] == NO_SPLIT:
-                return place_type(0)
-            left, right = below(2 * node + 1, width // 2), below(2 * node + 2, width // 2)
-            goes_right = (rows.bins[self.feature[node]] > self.threshold[node]).view(np.uint8)
-            return goes_right if width == 2 else left + goes_right * (right + place_type(width // 2) - left)
-
-        return np.broadcast_to(below(0, 2**level), len(rows.residual))
+        count, top = len(rows.residual), min(level, _LEVELS_BY_COLUMN)
+        places = self._below(rows, 0, 0, 2**top).astype(np.intp)
+        for width in (2**deeper for deeper in range(top, level)):
+            nodes = slice(width - 1, 2 * width - 1)
+            cells = _at(self.feature[nodes] * np.intp(count), places)
+            cells += np.arange(count)
+            goes_right = _at(rows.bins.ravel(), cells) > _at(self.threshold[nodes], places)
+            places += places
+            places += goes_right
+        return places
 
     def sizes(self, level: int) -> np.ndarray:
         """The fitted rows in each node of a level."""
@@ -89,6 +94,16 @@ class Tree(NamedTuple):
         leaves = slice(place * width, (place + 1) * width)
         self.records[leaves], self.residual_sum[leaves] = other.records[leaves], other.residual_sum[leaves]
 
+    def _below(self, rows: Rows, node: int, first: int, width: int) -> np.ndarray:
+        """Where the rows would end up from a node that has ``width`` places below it, from ``first`` on."""
+        if width == 1 or self.threshold[node] == NO_SPLIT:
+            return np.full(len(rows.residual), first, np.uint8)
+        reached, half = (rows.bins[self.feature[node]] > self.threshold[node]).view(np.uint8), width // 2
+        if half == 1:
+            return np.add(reached, first, out=reached)
+        reached *= self._below(rows, 2 * node + 2, first + half, half)
+        return np.maximum(reached, self._below(rows, 2 * node + 1, first, half), out=reached)
+
 
 class Grower(NamedTuple):
     """The rule by which the trees of one fit are split and filled.
@@ -110,7 +125,7 @@ class Grower(NamedTuple):
         """The rows with the residuals that further trees leave."""
         residual = rows.residual
         for tree in trees:
-            residual = residual - self.leaf_values(tree).take(tree.places(rows, self.depth))
+            residual = residual - _at(self.leaf_values(tree), tree.places(rows, self.depth))
         return Rows(rows.bins, residual, rows.fitted)
 
     def totals(
@@ -173,7 +188,7 @@ class Grower(NamedTuple):
     ) -> np.ndarray:
         tally = _Tally(self.bin_counts, len(parents))
         for rows, places in _in_smaller_children(blocks, tree, level):
-            tally.add(self.advanced(rows, unapplied), (places >> 1).astype(np.intp) - parents.start)
+            tally.add(self.advanced(rows, unapplied), (places >> 1) - parents.start)
         return tally.histogram()
 
 
@@ -185,30 +200,36 @@ class _Tally:
 
     def __init__(self, bin_counts: np.ndarray, nodes: int) -> None:
         self._counts, self._nodes, self._bundles = bin_counts.tolist(), nodes, [[]]
+        most = max(min(_NODE_CELLS, _LEVEL_CELLS // nodes), BINS)
         for feature in np.argsort(bin_counts).tolist():
-            if math.prod(self._counts[own] for own in (*self._bundles[-1], feature)) > BINS:
+            if math.prod(self._counts[own] for own in (*self._bundles[-1], feature)) > most:
                 self._bundles.append([])
             self._bundles[-1].append(feature)
-        self._sums = np.zeros((len(self._bundles), BINS * nodes), complex)
+        self._cell_type = np.min_scalar_type(most * nodes)
+        self._sums = [np.zeros(nodes * math.prod(bin_counts[bundle]), complex) for bundle in self._bundles]
 
     def add(self, rows: Rows, nodes: np.ndarray) -> None:
-        amounts, first_cells = 1 + 1j * _on_grid(rows.residual), nodes * BINS
+        amounts, nodes = np.empty(len(rows.residual), complex), nodes.astype(self._cell_type)
+        amounts.real, amounts.imag = 1, _in_grid_steps(rows.residual)
         for sums, (first, *others) in zip(self._sums, self._bundles):
-            joint = rows.bins[first]
+            cells = rows.bins[first].astype(self._cell_type)
             for feature in others:
-                joint = joint * np.uint8(self._counts[feature] % BINS) + rows.bins[feature]
-            np.add.at(sums, first_cells + joint, amounts)
+                cells *= self._counts[feature]
+                cells += rows.bins[feature]
+            if self._nodes > 1:
+                cells *= self._nodes
+                cells += nodes
+            np.add.at(sums, cells.astype(np.intp), amounts)
 
     def histogram(self) -> np.ndarray:
         by_feature = {}
-        for sums, bundle in zip(self._sums, self._bundles):
-            shape = [self._counts[feature] for feature in bundle]
-            joint = np.ascontiguousarray(sums.reshape(self._nodes, BINS).T[: math.prod(shape)])
-            for feature, count in zip(bundle, shape):
-                joint = joint.reshape(count, -1, self._nodes)
+        for joint, bundle in zip(self._sums, self._bundles):
+            for feature in bundle[:-1]:
+                joint = joint.reshape(self._counts[feature], -1, self._nodes)
                 by_feature[feature], joint = joint.sum(axis=1), joint.sum(axis=0)
+            by_feature[bundle[-1]] = joint.reshape(-1, self._nodes)
         cells = np.concatenate([by_feature[feature] for feature in sorted(by_feature)]).T
-        return np.array([cells.real, cells.imag], order="C")
+        return np.array([cells.real, cells.imag / _GRID], order="C")
 
 
 def with_siblings(smaller: np.ndarray, parents: np.ndarray, tree: Tree, level: int, first: int = 0) -> np.ndarray:
@@ -222,8 +243,8 @@ def with_siblings(smaller: np.ndarray, parents: np.ndarray, tree: Tree, level: i
 
 def error_sums(rows: Rows) -> np.ndarray:
     """Count, absolute error and squared error: in one line for the fitted rows, and in one for the others."""
-    sums = (len(rows.residual), _on_grid(np.abs(rows.residual)).sum(), _on_grid(rows.residual**2).sum())
-    return np.outer([rows.fitted, not rows.fitted], sums)
+    errors = (_in_grid_steps(error).sum() / _GRID for error in (np.abs(rows.residual), rows.residual**2))
+    return np.outer([rows.fitted, not rows.fitted], (len(rows.residual), *errors))
 
 
 def _in_smaller_children(blocks: Iterable[Rows], tree: Tree, level: int) -> Iterator[tuple[Rows, np.ndarray]]:
@@ -233,9 +254,9 @@ def _in_smaller_children(blocks: Iterable[Rows], tree: Tree, level: int) -> Iter
     for rows in blocks:
         if rows.fitted:
             places = tree.places(rows, level)
-            counted = np.flatnonzero(is_smaller.take(places))
+            counted = np.flatnonzero(_at(is_smaller, places))
             held.append(rows.take(counted))
-            reached.append(places.take(counted))
+            reached.append(_at(places, counted))
             if sum(map(len, reached)) >= _ROWS_WORTH_A_CALL:
                 yield Rows.joined(held), np.concatenate(reached)
                 held, reached = [], []
@@ -247,5 +268,11 @@ def _smaller_sides(tree: Tree, level: int) -> np.ndarray:
     return tree.sizes(level).reshape(-1, 2).argmin(axis=1)
 
 
-def _on_grid(values: np.ndarray) -> np.ndarray:
-    return np.rint(values * _GRID) / _GRID
+def _in_grid_steps(values: np.ndarray) -> np.ndarray:
+    steps = values * _GRID
+    return np.rint(steps, out=steps)
+
+
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The columns at places that are known to exist. Wrapping them takes under half as long as checking them."""
+    return values.take(places, axis=-1, mode="wrap")

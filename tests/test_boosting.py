@@ -1,3 +1,5 @@
+import gc
+import weakref
 from dataclasses import replace
 from unittest.mock import patch
 
@@ -14,7 +16,7 @@ from askline.models.boosting import BoostedModel, Fit, fit_together
 from askline.models.boosting_rounds import Booster, Progress
 from askline.models.explain import explain
 from askline.models.fair_price import FairPriceModel, boost, final_fit, refit
-from askline.models.residual_trees import Grower, Rows, Tree
+from askline.models.residual_trees import NO_SPLIT, Grower, Rows, Tree
 from askline.models.selection import CrossValidation
 from askline.models.split import IS_TRAIN, IS_VALIDATION, assign_split
 from askline.operators.frames import derive, local_table
@@ -137,6 +139,26 @@ def test_cached_rows_need_no_decompressing_in_any_pass(spark):
     assert len(levels) == 2 and all(level.deserialized and level.useDisk for level in levels)
 
 
+@pytest.mark.parametrize("level", range(10))
+def test_rows_reach_the_nodes_of_a_plain_descent_and_are_released_at_once(level):
+    draw, tree = np.random.default_rng(7), Tree.unsplit(9)
+    bins, nodes = draw.integers(0, BINS, (6, 3_000), np.uint8), np.zeros(3_000, int)
+    tree.feature[:], tree.threshold[:] = draw.integers(0, 6, 511), draw.integers(60, 200, 511)
+    for unsplit in (4, 9, 10, 19, 20, 21, 22):
+        tree.threshold[unsplit] = NO_SPLIT
+    for _ in range(level):
+        nodes = 2 * nodes + 1 + (bins[tree.feature[nodes], np.arange(3_000)] > tree.threshold[nodes])
+    block = weakref.ref(bins)
+    gc.disable()
+    try:
+        places = tree.places(Rows(bins, np.zeros(3_000), True), level)
+        del bins
+        assert block() is None
+    finally:
+        gc.enable()
+    assert np.array_equal(places, nodes - (2**level - 1))
+
+
 def test_a_refit_that_waits_for_its_leader_is_not_finished():
     search = Progress(Grower(np.ones(1), 1, 1, 5, 0.1), BRIEF)
     waiting = Progress(search.grower, replace(BRIEF, min_refit_rounds=1), search)
