@@ -70,7 +70,7 @@ class Lookup:
         return rows.join(table.hint(strategy), F.expr(condition), how).drop("_salt", *aliases.values())
 
     def sifted_join(self, rows: DataFrame, key: str, how: str, balanced: bool = False) -> DataFrame:
-        """A left or inner ``join`` for wide rows of which few have a match.
+        """A ``join`` for wide rows of which few have a match.
 
         Where the table is too large to broadcast, a Bloom filter of its keys that just fits the limit is
         broadcast instead, and only the rows that pass it are shuffled.
@@ -84,7 +84,7 @@ class Lookup:
         passes = F.expr(f"(_bits & {bits}) <=> {bits}")
         passed, others = (tested.where(condition).drop("_word", "_bits") for condition in (passes, ~passes))
         matched = self.join(passed, [key], how, balanced)
-        return union([matched, others]) if how == "left" else matched
+        return union([matched, others]) if how in ("left", "anti") else matched
 
 
 def _row_hash(rows: DataFrame, keys: Sequence[str]) -> str:

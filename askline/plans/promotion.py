@@ -18,6 +18,7 @@ from askline.operators.frames import local_table, only_row
 from askline.operators.ranking import number_rows
 from askline.plans.market_run import activate_model, active_model, run_market
 from askline.plans.refresh import CurrentListings
+from askline.reposts.blocks import in_blocks_of
 from askline.reposts.exact import kept_adverts, mark_reposts
 from askline.schemas import FEATURES, SCRAPE
 from askline.session import together
@@ -64,7 +65,10 @@ def retrain_and_promote(
 
     def later_listings() -> DataFrame:
         current.merge(rescrapes.where(f"NOT {is_earlier}"))
-        return unseen_listings(_as_scrape(current.read()), earlier, settings.cleaning)
+        latest = current.read()
+        # A block without a new advert yields no trial listing, and most blocks have none.
+        concerned = stage(in_blocks_of(latest, latest.join(earlier.select("listing_id"), "listing_id", "anti")))
+        return unseen_listings(_as_scrape(concerned), earlier, settings.cleaning)
 
     choices = {"model": model, "settings": settings, "benchmarks": False, "stop_after": "train"}
     trial, _ = together(spark, later_listings, lambda: run_market(_as_scrape(earlier), outputs.path(folder), **choices))

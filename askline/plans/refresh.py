@@ -54,12 +54,13 @@ class CurrentListings:
         batch = applied[-1] + 1
         delivered = _sightings(_once_each(rescrapes), "rescrape")
         fresh = stage(delivered.join(self._merged.read(applied[1:]), "origin_id", "anti"))
-        together(
+        ids, *_ = together(
             fresh.sparkSession,
+            lambda: Lookup.of(fresh.selectExpr("listing_id").distinct()),
             lambda: self._merged.write(batch, fresh.selectExpr("origin_id")),
             lambda: self._quarantine.write(batch, fresh.where(f"NOT {_HAS_ID}")),
         )
-        known = stored.join(fresh.selectExpr("listing_id").distinct(), "listing_id", "semi")
+        known = ids.sifted_join(stored, "listing_id", "semi", balanced=True)
         self._table.upsert(batch, _latest(union([known, fresh])))
 
     def read(self) -> DataFrame:

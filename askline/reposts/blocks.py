@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from askline.functions.adverts import IS_PLACEHOLDER
 from askline.functions.sql import array, fingerprint, struct
 from askline.functions.values import digit_string, instant, normalised, present
-from askline.operators.frames import aggregate, derive, derive_once
+from askline.operators.frames import aggregate, derive, derive_once, project
 from askline.operators.lookup import Lookup
 from askline.schemas import ADVERT, SCRAPE, require_columns
 from askline.sources.workspace import stage
@@ -25,6 +25,7 @@ BLOCK_FIELDS = (
     "payment_method",
 )
 _BLOCK_VALUES = [present(digit_string(name) if name == "agent_id" else name, ADVERT[name]) for name in BLOCK_FIELDS]
+_BLOCK_HASH = f"xxhash64({', '.join(_BLOCK_VALUES)})"
 
 
 def with_block_key(adverts: DataFrame) -> DataFrame:
@@ -84,12 +85,18 @@ def candidate_texts(scrape: DataFrame) -> DataFrame:
     return stage(with_copy_key(members).selectExpr("source_order", "listing_id", *compared))
 
 
+def in_blocks_of(adverts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The adverts that may share a block with one of the ``chosen``. No other has any bearing on their reposts."""
+    hashes = Lookup.of(project(chosen, _block_hash=_BLOCK_HASH).distinct())
+    return hashes.sifted_join(derive(adverts, _block_hash=_BLOCK_HASH), "_block_hash", "semi").drop("_block_hash")
+
+
 def _possible_members(scrape: DataFrame) -> DataFrame:
     """Leave out most adverts, those alone in their block, by a cheap hash before any text is read.
 
     A hash collision only lets a lone advert through; ``block_key`` still tells it apart.
     """
     adverts = with_block_key(require_columns(scrape, SCRAPE))
-    hashed = derive(adverts, _block_hash=f"xxhash64({', '.join(_BLOCK_VALUES)})")
+    hashed = derive(adverts, _block_hash=_BLOCK_HASH)
     shared = aggregate(hashed, ["_block_hash"], members="count(*)").where("members > 1").drop("members")
     return Lookup.of(shared).sifted_join(hashed, "_block_hash", "inner").drop("_block_hash")

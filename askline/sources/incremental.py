@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from askline.operators.frames import derive, union
+from askline.operators.lookup import Lookup
 from askline.operators.ranking import first_in_groups
 from askline.sources import files
 from askline.sources.tables import write_parquet
@@ -102,7 +103,13 @@ class KeyedTable:
         reader = BatchTable(self.spark, self.changes.path, base.schema)
         versions = union(derive(reader.read([batch]), _batch=str(batch)) for batch in pending)
         newest = first_in_groups(versions, ["_batch DESC"], 1, self.keys).selectExpr(*base.columns)
-        return union([newest, base.join(versions.selectExpr(*self.keys), list(self.keys), "anti")])
+        return union([newest, self._without(base, versions.selectExpr(*self.keys))])
+
+    def _without(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+        """Batches replace few of the rows, so under a single key the others are not shuffled."""
+        if len(self.keys) > 1:
+            return rows.join(replaced, list(self.keys), "anti")
+        return Lookup.stored(replaced).sifted_join(rows, self.keys[0], "anti", balanced=True)
 
 
 def absent_from(new: DataFrame, existing: DataFrame, key: str) -> DataFrame:

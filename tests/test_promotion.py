@@ -4,9 +4,11 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import Row
 
+from askline.operators.lookup import Lookup
 from askline.plans import promotion
 from askline.plans.market_run import active_model, run_market
 from askline.plans.promotion import is_better, retrain_and_promote, unseen_listings
+from askline.plans.refresh import CurrentListings
 from tests.builders import column, moment, rescrapes, rows, scrape, varied_adverts
 
 
@@ -41,6 +43,48 @@ def test_a_repost_of_a_known_advert_is_not_unseen(spark):
     assert column(unseen_listings(scrape(spark, adverts), known), "source_order") == [2]
 
 
+def test_only_the_blocks_of_new_adverts_are_searched_for_trial_listings(spark, outputs, either_size):
+    adverts = varied_adverts(62)
+    first = scrape(spark, adverts[:60])
+    later = {"repost": adverts[0], "new": adverts[60], "twin": adverts[60], "other": adverts[61], "L1": adverts[1]}
+    arrivals = (
+        {**advert, "listing_id": name, "rescrape_id": n, "received_at": moment(25)}
+        for n, (name, advert) in enumerate(later.items())
+    )
+    searched = []
+
+    def search(adverts, *rest):
+        trial = unseen_listings(adverts, *rest)
+        searched.extend([sorted(column(adverts, "listing_id")), trial.count()])
+        return trial
+
+    with (
+        patch.object(promotion, "unseen_listings", search),
+        patch.object(promotion, "run_market", side_effect=InterruptedError),
+        patch.object(promotion.Manifest, "load"),
+        pytest.raises(InterruptedError),
+    ):
+        retrain_and_promote(first, rescrapes(spark, arrivals), outputs.root, moment(20), model="baseline")
+    assert searched == [["L0", "new", "other", "repost", "twin"], 2]
+
+
+def test_listings_that_no_rescrape_touches_are_read_without_a_shuffle(spark, outputs, tight_limits):
+    current = CurrentListings(outputs)
+    current.start(scrape(spark, [{}] * 600))
+    cuts = ({"listing_id": f"L{n}", "rescrape_id": n, "price_egp": 1.0} for n in range(40))
+    current.merge(rescrapes(spark, cuts))
+    shuffled, join = [], Lookup.join
+
+    def counted(lookup, listings, *rest):
+        shuffled.append(listings.count())
+        return join(lookup, listings, *rest)
+
+    with patch.object(Lookup, "join", counted):
+        latest = current.read()
+    assert len(shuffled) == 1 and 40 <= shuffled[0] < 80
+    assert rows(latest, "count(*)", "count(DISTINCT listing_id)", "count_if(price_egp = 1)") == [(600, 600, 40)]
+
+
 @pytest.mark.parametrize(
     ("errors", "wins"), [((9, 0.9), True), ((9, 1.1), False), ((10 - 1e-9, 0.5), False), ((None, None), False)]
 )
