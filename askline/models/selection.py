@@ -51,7 +51,19 @@ class Trial:
     @classmethod
     def run(cls, name: str, split: DataFrame, settings: Settings = DEFAULTS) -> Trial:
         started = time.perf_counter()
-        model = CANDIDATES[name](split, settings)
+        return cls._applied(name, CANDIDATES[name](split, settings), split, started)
+
+    @classmethod
+    def run_boosted(
+        cls, split: DataFrame, refits: Sequence[Fit], settings: Settings = DEFAULTS
+    ) -> tuple[Trial, list[BoostedModel]]:
+        """The boosted trial, and the ``refits`` that grow in its passes. Its ``fit_seconds`` cover them too."""
+        started = time.perf_counter()
+        stopped, *refitted = boost(split, settings.boosting, refits)
+        return cls._applied(BoostedModel.kind, stopped, split, started), refitted
+
+    @classmethod
+    def _applied(cls, name: str, model: Any, split: DataFrame, started: float) -> Trial:
         fitted = time.perf_counter()
         predicted = model.predict(split.where(IS_VALIDATION))
         predictions = pin(predicted.selectExpr("source_order", "price_egp", "log_price", "predicted_log_price"))

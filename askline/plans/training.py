@@ -12,7 +12,7 @@ from askline.market.marts import EGP_PER_USD, holdout_predictions, in_dollars
 from askline.models.boosting import BoostedModel
 from askline.models.evaluation import SLICE_DIMENSIONS, accuracy, errors_by_slice
 from askline.models.explain import contribution_rows, explain, mean_contributions, rank_features
-from askline.models.fair_price import FairPriceModel, boost, final_fit, refit
+from askline.models.fair_price import FairPriceModel, boost, final_fit
 from askline.models.manifest import Manifest
 from askline.models.selection import CANDIDATES, CrossValidation, Trial, compare
 from askline.models.split import IS_TEST
@@ -26,17 +26,19 @@ from askline.sources.workspace import pin
 def train_with_benchmarks(split: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> FairPriceModel:
     """Fit the boosted model, and publish ``model_comparison``, ``cross_validation`` and ``training_log`` on the way.
 
-    The candidates are tried one after another, so that each is timed by itself.
+    The candidates are tried one after another, so that each is timed by itself. The final model and those of
+    the folds grow in the boosted candidate's passes, so its ``fit_seconds`` are those of all four.
     """
-    spark = outputs.spark
-    trials = {name: Trial.run(name, split, settings) for name in CANDIDATES}
-    stopped, folds = trials[BoostedModel.kind].model, CrossValidation(split)
-    final, *per_fold = refit(stopped, [final_fit(split, settings.boosting), *folds.refits(settings.boosting)])
+    spark, folds = outputs.spark, CrossValidation(split)
+    rivals = [Trial.run(name, split, settings) for name in CANDIDATES if name != BoostedModel.kind]
+    refits = [final_fit(split, settings.boosting), *folds.refits(settings.boosting)]
+    boosted, (final, *per_fold) = Trial.run_boosted(split, refits, settings)
+    stopped = boosted.model
     model, *_ = together(
         spark,
         lambda: FairPriceModel.from_fits(stopped, final, split),
         lambda: publish_cross_validation(folds.errors(per_fold), outputs),
-        lambda: publish_comparison(list(trials.values()), outputs),
+        lambda: publish_comparison([*rivals, boosted], outputs),
         lambda: publish_training_log(stopped, final, outputs),
     )
     return model

@@ -20,7 +20,7 @@ from askline.models.residual_trees import NO_SPLIT, Grower, Rows, Tree
 from askline.models.selection import CrossValidation
 from askline.models.split import IS_TRAIN, IS_VALIDATION, assign_split
 from askline.operators.frames import derive, local_table
-from askline.plans.training import train_with_log
+from askline.plans.training import train_with_benchmarks, train_with_log
 from askline.session import TASK_ROWS
 from askline.sources.workspace import shared_folder, stage
 from tests.builders import rows, scrape, varied_adverts
@@ -221,6 +221,14 @@ def test_refits_grown_alongside_equal_those_fitted_afterwards_and_alone(split, s
     assert same_trees(alongside[2], *refit(stopped, refits[2:]))
 
 
+def test_a_training_with_benchmarks_grows_all_its_boosted_models_in_one_series_of_passes(split, searched, outputs):
+    with patch.object(Booster, "run", autospec=True, side_effect=Booster.run) as running:
+        model = train_with_benchmarks(split, outputs, Settings(boosting=BRIEF))
+    assert running.call_count == 1
+    assert same_trees(model.predictor, *refit(searched, [final_fit(split, BRIEF)]))
+    assert outputs.read_csv("model_comparison").count() == outputs.read_csv("cross_validation").count() == 4
+
+
 def test_both_folds_grow_in_the_same_passes_at_their_own_rate(split):
     passes = []
     for refits in (both := CrossValidation(split).refits(BRIEF))[:1], both:
