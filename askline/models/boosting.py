@@ -45,11 +45,15 @@ _ROUND_SCHEMA = (
 
 
 class Fit(NamedTuple):
-    """A model to be fitted. With ``validation`` rows it stops ``patience`` rounds after its best one."""
+    """A model to be fitted. With ``validation`` rows it stops ``patience`` rounds after its best one.
+
+    Where it only matters whether the best round comes before ``enough_rounds``, it also stops once it does not.
+    """
 
     train: DataFrame
     settings: BoostingSettings = DEFAULTS.boosting
     validation: DataFrame | None = None
+    enough_rounds: float = math.inf
 
 
 @dataclass(frozen=True)
@@ -144,10 +148,11 @@ def fit_together(fits: Sequence[Fit], refits: Sequence[Fit] = ()) -> list[Booste
     )
 
     progress: list[Progress] = []
-    for fit_no, (_, settings, _) in enumerate(everything):
+    for fit_no, (_, settings, _, enough_rounds) in enumerate(everything):
         bin_counts = np.array([len(own) + 1 for own in edges.get(fit_no, ())])
         rule = (settings.max_depth, settings.min_leaf_rows, settings.leaf_penalty, settings.learning_rate)
-        progress.append(Progress(Grower(bin_counts, *rule), settings, progress[0] if fit_no >= len(fits) else None))
+        leader = progress[0] if fit_no >= len(fits) else None
+        progress.append(Progress(Grower(bin_counts, *rule), settings, leader, enough_rounds))
     if edges:
         blocks = _blocks(examples, sizes, edges)
         Booster(blocks, sum(sizes.values()), {n: progress[n] for n in edges}, task_rows(spark)).run()

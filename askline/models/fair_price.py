@@ -199,6 +199,12 @@ def boost(
     return fit_together([Fit(split.where(IS_TRAIN), settings, split.where(IS_VALIDATION))], refits)
 
 
+def refits_alone(split: DataFrame, settings: BoostingSettings, refits: Sequence[Fit]) -> list[BoostedModel]:
+    """The ``refits`` of ``boost`` without its first model, whose search ends once it can lengthen none of them."""
+    longest = max(fit.settings.max_rounds for fit in refits)
+    return fit_together([Fit(split.where(IS_TRAIN), settings, split.where(IS_VALIDATION), longest)], refits)[1:]
+
+
 def refit(stopped: BoostedModel, refits: Sequence[Fit]) -> list[BoostedModel]:
     """Models of other rows, each with as many rounds as proved best and at least ``min_refit_rounds``."""
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from askline.market.tiers import assign_tiers
 from askline.models import explain
 from askline.models.baseline import MedianBaseline
 from askline.models.encoding import CategoryCodes, RobustScaler
-from askline.models.fair_price import FairPriceModel, boost, final_boosted_model
+from askline.models.fair_price import FairPriceModel, boost, final_boosted_model, refits_alone
 from askline.models.manifest import Manifest
 from askline.models.profile import TrainingProfile
 from askline.models.selection import CANDIDATES, CrossValidation, Trial
@@ -101,9 +100,7 @@ def grouped_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how stable the baseline and the boosted model are across two folds that share no compound."""
     split = _learning_rows(spark, data_dir)
     folds = CrossValidation(split)
-    # The folds' rounds are capped, so the search need not look further than one patience beyond that cap.
-    search = replace(DEFAULTS.boosting, max_rounds=DEFAULTS.boosting.max_fold_rounds + DEFAULTS.boosting.patience)
-    _, *per_fold = boost(split, search, folds.refits())
+    per_fold = refits_alone(split, DEFAULTS.boosting, folds.refits())
     return training.publish_cross_validation(folds.errors(per_fold), inputs.new_outputs(spark, "model"))
 
 

@@ -15,7 +15,7 @@ from askline.models.binning import BINS, bin_numbers, quantile_edges
 from askline.models.boosting import BoostedModel, Fit, fit_together
 from askline.models.boosting_rounds import Booster, Progress
 from askline.models.explain import explain
-from askline.models.fair_price import FairPriceModel, boost, final_fit, refit
+from askline.models.fair_price import FairPriceModel, boost, final_fit, refit, refits_alone
 from askline.models.residual_trees import NO_SPLIT, Grower, Rows, Tree
 from askline.models.selection import CrossValidation
 from askline.models.split import IS_TRAIN, IS_VALIDATION, assign_split
@@ -221,6 +221,15 @@ def test_refits_grown_alongside_equal_those_fitted_afterwards_and_alone(split, s
     assert same_trees(alongside[2], *refit(stopped, refits[2:]))
 
 
+def test_a_search_for_the_folds_alone_ends_once_their_rounds_are_settled(split, searched):
+    refits = CrossValidation(split).refits(BRIEF)
+    with patch.object(Booster, "_grow", autospec=True, side_effect=Booster._grow) as growing:
+        per_fold = refits_alone(split, BRIEF, refits)
+    assert growing.call_count <= BRIEF.max_fold_rounds + 1 < len(searched.history)
+    assert sum(0 in call.args[1] for call in growing.call_args_list) == BRIEF.max_fold_rounds
+    assert len(per_fold) == 2 and all(map(same_trees, per_fold, refit(searched, refits)))
+
+
 def test_a_training_with_benchmarks_grows_all_its_boosted_models_in_one_series_of_passes(split, searched, outputs):
     with patch.object(Booster, "run", autospec=True, side_effect=Booster.run) as running:
         model = train_with_benchmarks(split, outputs, Settings(boosting=BRIEF))
