@@ -51,3 +51,17 @@ def starts_of(lengths: np.ndarray) -> np.ndarray:
 def places_within(lengths: np.ndarray) -> np.ndarray:
     """For runs laid end to end, each element's place in its own run."""
     return np.arange(lengths.sum()) - np.repeat(starts_of(lengths), lengths)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, least_bytes: int) -> Iterator[pa.Table]:
+    """Rows that arrive group by group, in tables of about ``least_bytes`` or more that divide no group."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) > least_bytes:
+            rows = pa.Table.from_batches(held)
+            if last_group := pc.index(rows[key], rows[key][-1]).as_py():
+                yield rows[:last_group]
+            held = rows[last_group:].to_batches()
+    if held:
+        yield pa.Table.from_batches(held)

@@ -4,6 +4,9 @@ Near copies share dozens of crowded buckets. Those with the same MinHash of thei
 *crowd*, so a string joins only a few. A crowd is seated by rank and cut into tiles of bounded size.
 Strings try the earliest tiles first and stop at their first match, so near copies are not compared pair
 by pair. Within two tiles, a count of missing chunks rules out the pairs that share only a template.
+
+Tiles travel in *blocks*, and a text is shuffled once for each block that it meets. So blocks grow with
+their crowd, as far as a task can hold their text, and the task works through them in *parts* of a few tiles.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from askline.llm.batches import places_within, starts_of
+from askline.llm.batches import places_within, starts_of, whole_groups
 from askline.llm.edit_distance import banded_distances, code_points
 from askline.operators.frames import aggregate, derive, only_row, project
 from askline.operators.lookup import Lookup
@@ -27,12 +30,12 @@ from askline.session import shuffle_width, task_rows
 MATCHES = "id bigint, match_id bigint, edits bigint"
 
 _MEETING = ("crowd", "block", "rival_block")
+_ROLES = ("is_seeker", "is_rival")
 _CHUNK = 5
 _BITS_PER_CHARACTER = 4
 _FEWEST_TILE_ROWS, _MOST_TILE_ROWS = 8, 512
 _TILE_GROWTH = 16
-# Tiles travel in blocks of this many, which spares as many copies of every text.
-_BLOCK_TILES = 4
+_PART_TILES, _MOST_BLOCK_PARTS, _CROWD_BLOCKS = 4, 32, 4
 _SEATS_WORTH_A_TASK, _FEWEST_TASKS = 20_000, 8
 _PAIRS_WORTH_A_COUNT, _TRIAL_ROWS = 4, 8
 
@@ -51,8 +54,9 @@ def earliest_matches(
     ``strings`` is stored and also has ``id``, ``rank``, ``string`` and ``size``. ``keep`` stores a table.
     Each round tries so few blocks that it shuffles about ``wave_bytes`` of text at most, or else just one.
     """
-    tile_rows = f"INT(least({tile_chars} DIV longest + {_FEWEST_TILE_ROWS}, {_MOST_TILE_ROWS}))"
-    blocked = derive(_seated(strings), block=f"(seat - 1) DIV ({_BLOCK_TILES} * {tile_rows})")
+    part_rows = f"({_PART_TILES} * least({tile_chars} DIV longest + {_FEWEST_TILE_ROWS}, {_MOST_TILE_ROWS}))"
+    parts = f"least((members - 1) DIV ({_CROWD_BLOCKS} * {part_rows}) + 1, {_MOST_BLOCK_PARTS})"
+    blocked = derive(_seated(strings), block=f"(seat - 1) DIV ({parts} * {part_rows})")
     seekers = seated = keep(blocked.select("id", "size", "crowd", "seat", "block"))
     texts, tried = strings.select("id", "string", "crowds"), 0
     search = partial(_search, percent=percent, tile_chars=tile_chars)
@@ -104,28 +108,54 @@ def first_matches(rows: pa.Table, percent: int, tile_chars: int = 1 << 18) -> pa
 
 
 def _seated(strings: DataFrame) -> DataFrame:
-    """Each ``id`` in each ``crowd`` with its ``seat`` by rank, and the size of the crowd's ``longest`` string."""
+    """Each ``id`` in each ``crowd`` with its ``seat`` by rank, the crowd's ``members`` and its ``longest`` size."""
     rows = project(strings, "id", "rank", "size", crowd="explode(crowds)")
     crowds = Lookup.of(aggregate(rows, ["crowd"], longest="max(size)", members="count(*)"))
     if crowds.frame.where(f"members > {task_rows(strings.sparkSession)}").isEmpty():
         over = "OVER (PARTITION BY crowd"
-        return derive(rows, seat=f"row_number() {over} ORDER BY rank)", longest=f"max(size) {over})")
+        whole = {"longest": f"max(size) {over})", "members": f"count(*) {over})"}
+        return derive(rows, seat=f"row_number() {over} ORDER BY rank)", **whole)
     return crowds.join(number_rows(rows, ["rank"], ["crowd"], "seat"), ["crowd"])
 
 
 def _search(batches: Iterator[pa.RecordBatch], percent: int, tile_chars: int) -> Iterator[pa.RecordBatch]:
     """Small meetings are searched together, so that their pairs can be aligned at once."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(part.nbytes for part in held) > 2 * _BLOCK_TILES * tile_chars:
-            rows = pa.Table.from_batches(held)
-            last_meeting = pc.index(rows["meeting"], rows["meeting"][-1]).as_py()
-            if last_meeting:
-                yield from first_matches(rows[:last_meeting], percent, tile_chars).to_batches()
-            held = rows[last_meeting:].to_batches()
-    if held:
-        yield from first_matches(pa.Table.from_batches(held), percent, tile_chars).to_batches()
+    for rows in whole_groups(batches, "meeting", 2 * _PART_TILES * tile_chars):
+        yield from _whole_meetings(rows, percent, tile_chars)
+
+
+def _whole_meetings(rows: pa.Table, percent: int, tile_chars: int) -> Iterator[pa.RecordBatch]:
+    """The meetings of more than two parts one by one, and then all others at once."""
+    starts, counts = np.unique(rows["meeting"], return_index=True, return_counts=True)[1:]
+    sizes, is_small = pc.utf8_length(rows["string"]).to_numpy(), np.ones(len(rows), bool)
+    for own in map(slice, starts, starts + counts):
+        part_rows = _PART_TILES * _tile_rows(sizes[own], tile_chars)
+        if own.stop - own.start > 2 * part_rows:
+            is_small[own] = False
+            yield from _part_by_part(rows[own].combine_chunks(), part_rows, percent, tile_chars)
+    if is_small.any():
+        yield from first_matches(rows.filter(is_small), percent, tile_chars).to_batches()
+
+
+def _part_by_part(meeting: pa.Table, part_rows: int, percent: int, tile_chars: int) -> Iterator[pa.RecordBatch]:
+    """Each part of the seekers tries the parts of earlier rivals in turn, and sheds those that find a match."""
+    ids, texts = meeting["id"].to_numpy(), meeting.drop_columns(list(_ROLES))
+    seekers, rivals = (np.flatnonzero(meeting[role]) for role in _ROLES)
+    for waiting in np.split(seekers, range(part_rows, len(seekers), part_rows)):
+        for first in range(0, len(rivals), part_rows):
+            if waiting.max(initial=0) <= rivals[first]:
+                break
+            places = np.union1d(waiting, tried := rivals[first : first + part_rows])
+            part = texts.take(places)
+            for role, players in zip(_ROLES, (waiting, tried)):
+                part = part.append_column(role, [np.isin(places, players)])
+            found = first_matches(part, percent, tile_chars)
+            yield from found.to_batches()
+            waiting = waiting[~np.isin(ids[waiting], found["id"].to_numpy())]
+
+
+def _tile_rows(sizes: np.ndarray, tile_chars: int) -> int:
+    return min(tile_chars // int(sizes.max()) + _FEWEST_TILE_ROWS, _MOST_TILE_ROWS)
 
 
 def _candidates(meeting: pa.Table, percent: int, tile_chars: int, match: np.ndarray) -> Iterator[np.ndarray]:
@@ -135,9 +165,9 @@ def _candidates(meeting: pa.Table, percent: int, tile_chars: int, match: np.ndar
     An edit spoils at most one of a string's chunks.
     """
     strings, sizes = meeting["string"].to_numpy(), pc.utf8_length(meeting["string"]).to_numpy().astype(np.int32)
-    seekers, all_rivals = (np.flatnonzero(meeting[role]) for role in ("is_seeker", "is_rival"))
+    seekers, all_rivals = (np.flatnonzero(meeting[role]) for role in _ROLES)
     lower, budgets = _lower_crowds(meeting), (sizes.astype(np.int64) * percent // 100).astype(np.int32)
-    tile_rows = min(tile_chars // sizes.max() + _FEWEST_TILE_ROWS, _MOST_TILE_ROWS)
+    tile_rows = _tile_rows(sizes, tile_chars)
     # Among near copies no chunks are missing, as a few of them show, and counting them for all would be a waste.
     few, marks = slice(None, None, len(meeting) // _TRIAL_ROWS + 1), None
     for rivals in np.split(all_rivals, range(tile_rows, len(all_rivals), tile_rows)):

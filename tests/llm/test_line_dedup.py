@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from askline.llm import crowds, line_dedup, queries, segment_cells
+from askline.llm import crowds, line_dedup, queries, relative_join, segment_cells
 from askline.llm.edit_distance import banded_distance, banded_distances, parity_sketch
 from askline.llm.line_dedup import LineRule, dedup_lines, drop_repeated_lines
 from askline.llm.relative_join import RelativeIndex
@@ -215,6 +215,27 @@ def test_a_large_crowd_is_searched_in_rounds_of_bounded_size(spark, wave_bytes,
     assert bag({row.id: row for row in latest_first}.values()) == bag(expected)
 
 
+def test_a_larger_crowd_meets_in_larger_blocks_and_not_in_more(spark):
+    lines = family(400, 200, 9)
+    strings = ranked_strings(spark, lines).selectExpr("*", "array(0L) AS crowds")
+    tables = list(crowds.earliest_matches(strings, 5, 100, 1, store))
+    expected = earliest_by_brute_force(lines)
+    assert len(tables) == 4 and max(match for _, match, _ in expected) > 32
+    assert bag(row for table in tables for row in table.collect()) == bag(expected)
+
+
+def test_near_copies_are_verified_without_shuffling_a_text_for_each_pair(spark):
+    lines = family(40, 300, 8)
+    strings, places = ranked_strings(spark, lines), [(n, other) for n in range(40) for other in range(n)]
+    longer_first = (sorted(pair, key=lambda n: -len(lines[n])) for pair in places)
+    pairs = local_table(spark, longer_first, "id bigint, other bigint")
+    assert relative_join._lots(pairs, strings, 5).count() <= 4 * len(lines)
+    limits = np.array([max(len(lines[n]) for n in pair) // 20 for pair in places])
+    edits = banded_distances(*([lines[n] for n in side] for side in zip(*places)), limits)
+    expected = [(*pair, int(own)) for pair, own, limit in zip(places, edits, limits) if own <= limit]
+    assert 0 < len(expected) < len(places) and bag(RelativeIndex(5)._verified(pairs, strings)) == bag(expected)
+
+
 def test_the_query_cleans_a_stored_table(spark, tmp_path):
     line = prose(random.Random(11), 40_000)
     rows = [(1, f"{line}\nShort"), (2, f"Short\n{line[:99_000]}#{line[99_000:]}\nOwn")]
