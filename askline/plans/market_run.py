@@ -24,7 +24,7 @@ from askline.plans.preparation import deduplicate, prepare_listings
 from askline.plans.publishing import write_report, write_summaries
 from askline.plans.training import evaluate_on_test_rows, train_with_benchmarks, train_with_log
 from askline.schemas import SCRAPE, require_columns
-from askline.session import together
+from askline.session import preferring, together
 from askline.sources.tables import Outputs
 
 STAGES = ("deduplicate", "prepare", "train", "publish")
@@ -36,6 +36,8 @@ LISTING_TABLES = (
 
 _STATE = "run_state.json"
 _ACTIVE_MODEL = "active_model.json"
+# The JVM interprets longer methods, such as those generated for a whole stage over all columns of a scrape.
+_COMPILED_STAGES = {"spark.sql.codegen.hugeMethodLimit": 8_000}
 
 
 def run_market(
@@ -69,15 +71,16 @@ def run_market(
         if changed := run.manifest().changed_cleaning(settings):
             warnings.warn(f"the saved model was trained under other cleaning rules: {', '.join(changed)}", stacklevel=2)
 
-    request = run.request()
-    run.resume(request)
-    run.record(request)
-    steps = dict(zip(STAGES, (run.deduplicate, run.prepare, run.train, run.publish)))
-    for stage in STAGES[len(run.finished) : STAGES.index(stop_after) + 1]:
-        before = len(outputs.written)
-        steps[stage]()
-        run.finished[stage] = sorted(outputs.written[before:])
+    with preferring(outputs.spark, _COMPILED_STAGES):
+        request = run.request()
+        run.resume(request)
         run.record(request)
+        steps = dict(zip(STAGES, (run.deduplicate, run.prepare, run.train, run.publish)))
+        for stage in STAGES[len(run.finished) : STAGES.index(stop_after) + 1]:
+            before = len(outputs.written)
+            steps[stage]()
+            run.finished[stage] = sorted(outputs.written[before:])
+            run.record(request)
     return outputs
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from askline.functions.adverts import IS_PLACEHOLDER
@@ -26,6 +28,7 @@ BLOCK_FIELDS = (
 )
 _BLOCK_VALUES = [present(digit_string(name) if name == "agent_id" else name, ADVERT[name]) for name in BLOCK_FIELDS]
 _BLOCK_HASH = f"xxhash64({', '.join(_BLOCK_VALUES)})"
+_COMPARED = ("block_key", "copy_key", "title_text", "description_text", "specific_reference", "merit")
 
 
 def with_block_key(adverts: DataFrame) -> DataFrame:
@@ -70,8 +73,8 @@ def candidate_rows(scrape: DataFrame) -> DataFrame:
     return Lookup.of(block_sizes(members)).join(members, ["block_key"], "inner").drop("block_key")
 
 
-def candidate_texts(scrape: DataFrame) -> DataFrame:
-    """A stored table of all that is needed to compare the adverts which may share a block.
+def candidate_texts(scrape: DataFrame, compared: Sequence[str] = _COMPARED) -> DataFrame:
+    """A stored table of the adverts which may share a block, with all columns needed to compare them, or some.
 
     ``specific_reference`` is the advertiser's code where it can identify a property:
     five characters or more, with a digit.
@@ -81,7 +84,6 @@ def candidate_texts(scrape: DataFrame) -> DataFrame:
         specific_reference="IF(length(reference) >= 5 AND reference RLIKE '[0-9]', reference, NULL)",
         merit=merit("source_order", listing_id="listing_id"),
     )
-    compared = ("block_key", "copy_key", "title_text", "description_text", "specific_reference", "merit")
     return stage(with_copy_key(members).selectExpr("source_order", "listing_id", *compared))
 
 

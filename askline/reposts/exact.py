@@ -20,7 +20,7 @@ def mark_reposts(scrape: DataFrame) -> DataFrame:
     best advert is found by an aggregate that combines before the shuffle, so a group may
     be of any size.
     """
-    members = candidate_texts(scrape).selectExpr("source_order", "copy_key", "merit")
+    members = candidate_texts(scrape, ("copy_key", "merit")).drop("listing_id")
     groups = aggregate(members, ["copy_key"], best="max(merit)", copies="count(*)").where("copies > 1")
     winners = project(groups, "copy_key", _winner="best.source_order", _winner_listing="best.listing_id")
     losers = Lookup.of(winners).join(members, ["copy_key"], "inner").where("source_order <> _winner")

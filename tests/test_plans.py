@@ -54,6 +54,15 @@ def test_run_publishes_consistent_tables_without_personal_fields(adverts, unbrok
     assert [row.list_rank for row in unbroken.read_csv("tier_summary").collect()] == [1, 2, 3, 4]
 
 
+def test_a_run_keeps_its_stages_short_enough_to_be_compiled_and_leaves_the_session_as_it_was(
+    spark, adverts, outputs, monkeypatch
+):
+    setting, seen = "spark.sql.codegen.hugeMethodLimit", []
+    monkeypatch.setattr(market_run, "deduplicate", lambda *_: seen.append(spark.conf.get(setting)))
+    run_market(adverts, outputs.root, model="baseline", stop_after="deduplicate")
+    assert seen == ["8000"] and spark.conf.get(setting, None) is None
+
+
 def test_crashed_run_resumes_and_ends_like_an_unbroken_one(spark, adverts, unbroken, outputs, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(market_run, "opportunities", crash)

@@ -18,6 +18,7 @@ from askline.reposts.rules import STRONG
 from askline.reposts.similarity import DIRECT_BLOCK_TEXTS, TextMatches
 from askline.reposts.spanning import spanning_matches
 from askline.reposts.subsequences import Strip
+from askline.sources.workspace import stage
 from tests.builders import NAN, column, rows, scrape
 
 ALPHABET = "abcdefghéشقة𐐨"
@@ -290,3 +291,11 @@ def test_rules_without_components_report_zeros(spark):
     adverts = scrape(spark, [{}])
     impact = rule_impact(adverts, TextMatches.find(candidate_texts(adverts)))
     assert rows(impact.drop("match_rule")) == [(0, 0, 0, 0)] * 4
+
+
+def test_exact_reposts_are_marked_without_storing_their_texts(spark):
+    advert = {"title": "Flat by the park", "description": "Bright and quiet"}
+    with patch("askline.reposts.blocks.stage", wraps=stage) as storing:
+        marked = mark_reposts(scrape(spark, [advert, advert]))
+    assert sorted(row.outcome for row in marked.collect()) == ["kept", "repost"]
+    assert not {"title_text", "description_text"} & set(storing.call_args.args[0].columns)
