@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from askline.config import DEFAULTS, Settings
@@ -30,6 +32,24 @@ VALUATION_COLUMNS = (
 )
 
 
+class Matches(NamedTuple):
+    """What a valuation takes from the market alone: its ``facts``, and the subjects' published ``comparables``."""
+
+    facts: MarketFacts
+    comparables: DataFrame
+
+
+def match_subjects(subjects: DataFrame, tiered: DataFrame, outputs: Outputs, settings: Settings = DEFAULTS) -> Matches:
+    """The steps of ``value_subjects`` that need no model, so that they can run while one is being trained."""
+    facts = MarketFacts(tiered)
+    comparables, _ = together(
+        outputs.spark,
+        lambda: _publish_comparables(pin(complete(subjects, facts, settings)), facts, outputs, settings),
+        lambda: facts.price_ranks,
+    )
+    return Matches(facts, comparables)
+
+
 def value_subjects(
     subjects: DataFrame,
     tiered: DataFrame,
@@ -37,15 +57,19 @@ def value_subjects(
     outputs: Outputs,
     settings: Settings = DEFAULTS,
     egp_per_usd: float | None = None,
+    matches: Matches | None = None,
 ) -> DataFrame:
     """Publish and return ``valuations``. Nothing is fitted.
 
     ``tiered`` is a stored market with tiers, such as a run's mart. Also publishes
     ``rejected_subjects``, ``comparables``, the ``valuation_report`` and, for a boosted
     model, each subject's largest ``contributions``. With ``egp_per_usd`` the report is in US dollars.
+    ``matches`` are those of ``match_subjects`` for the same arguments, if it has run already.
     """
     spark, rules = outputs.spark, settings.valuation
-    model, facts = together(spark, lambda: FairPriceModel.load(spark, model_path), lambda: MarketFacts(tiered))
+    model, facts = together(
+        spark, lambda: FairPriceModel.load(spark, model_path), lambda: matches.facts if matches else MarketFacts(tiered)
+    )
     estimated = pin(with_estimate(complete(subjects, facts, settings), model))
 
     def appraise() -> DataFrame:
@@ -55,8 +79,8 @@ def value_subjects(
         return outputs.write("valuations", valued.selectExpr(*VALUATION_COLUMNS))
 
     def compare() -> None:
-        comparables = with_listing_details(nearest_listings(estimated, facts, rules), tiered, facts)
-        export_report(estimated, outputs.write("comparables", comparables), outputs, egp_per_usd)
+        comparables = matches.comparables if matches else _publish_comparables(estimated, facts, outputs, settings)
+        export_report(estimated, comparables, outputs, egp_per_usd)
 
     def justify() -> None:
         if isinstance(model.predictor, BoostedModel):
@@ -80,3 +104,8 @@ def export_report(
         "valuation_report", lines.repartitionByRange("subject_id").sortWithinPartitions("subject_id", "line_no")
     )
     return outputs.read_csv("valuation_report")
+
+
+def _publish_comparables(completed: DataFrame, facts: MarketFacts, outputs: Outputs, settings: Settings) -> DataFrame:
+    nearest = nearest_listings(completed, facts, settings.valuation)
+    return outputs.write("comparables", with_listing_details(nearest, facts.listings, facts))

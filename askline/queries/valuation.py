@@ -9,7 +9,7 @@ from askline.models.explain import explain, largest_contributions
 from askline.models.fair_price import CalibratedModel, FairPriceModel, calibrated_baseline, final_boosted_model
 from askline.models.profile import TrainingProfile
 from askline.models.split import IS_TRAIN_OR_VALIDATION, assign_split
-from askline.plans.valuations import export_report, value_subjects
+from askline.plans.valuations import export_report, match_subjects, value_subjects
 from askline.queries import inputs
 from askline.schemas import FEATURES
 from askline.session import together
@@ -77,12 +77,13 @@ def value_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the boosted model, then value all subjects with it: price, range, tier and confidence."""
     listings = _market(spark, data_dir, *_SHOWN, *inputs.LEARNING_COLUMNS)
     split, outputs = assign_split(listings), inputs.new_outputs(spark, "valuation")
-    tiered, _ = together(
+    requests = inputs.subjects(spark, data_dir)
+    matches, _ = together(
         spark,
-        lambda: stage(assign_tiers(listings)),
+        lambda: match_subjects(requests, stage(assign_tiers(listings)), outputs),
         lambda: FairPriceModel.fit_boosted(split).save(outputs.path("model"), split),
     )
-    return value_subjects(inputs.subjects(spark, data_dir), tiered, outputs.path("model"), outputs)
+    return value_subjects(requests, matches.facts.listings, outputs.path("model"), outputs, matches=matches)
 
 
 def explain_valuations(spark: SparkSession, data_dir: str) -> DataFrame:

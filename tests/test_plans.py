@@ -13,6 +13,7 @@ from askline.plans.decisions import LOG_COLUMNS, RunCounts, record_decisions
 from askline.plans.market_run import LISTING_TABLES, is_complete, run_market, tables_of_last_run
 from askline.plans.monitoring import report_drift
 from askline.plans.refresh import CurrentListings, ExclusionLog, location_changes, publish_locations
+from askline.plans.valuations import match_subjects, value_subjects
 from askline.schemas import ADVERT, PERSONAL_PREFIXES
 from askline.sources import files
 from askline.sources.incremental import KeyedTable
@@ -43,6 +44,20 @@ def crash(*_, **__):
     raise OSError("a failure made up for the test")
 
 
+def test_subjects_matched_ahead_of_the_model_are_valued_alike_and_not_matched_again(
+    spark, unbroken, outputs, tmp_path, monkeypatch
+):
+    given = subjects(spark, [{}, {"area_sqm": 95.0}]), unbroken.read("market_mart")
+    in_one_go = Outputs(spark, str(tmp_path / "in_one_go"))
+    value_subjects(*given, unbroken.path("model"), in_one_go)
+    matches = match_subjects(*given, outputs)
+    monkeypatch.setattr("askline.plans.valuations.nearest_listings", crash)
+    value_subjects(*given, unbroken.path("model"), outputs, matches=matches)
+    assert outputs.read("comparables").count() == 16
+    for name in ("valuations", "comparables"):
+        assert_same_table(outputs.read(name).toArrow(), in_one_go.read(name).toArrow())
+
+
 def test_run_publishes_consistent_tables_without_personal_fields(adverts, unbroken):
     assert is_complete(unbroken)
     assert all(row.passed for row in check_run(adverts, unbroken).collect())
@@ -63,6 +78,13 @@ def test_a_run_keeps_its_stages_short_enough_to_be_compiled_and_leaves_the_sessi
     assert seen == ["8000"] and spark.conf.get(setting, None) is None
 
 
+def test_a_restart_after_training_does_not_draw_the_split_again(adverts, unbroken, outputs, monkeypatch):
+    run_market(adverts, outputs.root, model="baseline", stop_after="train")
+    monkeypatch.setattr("askline.models.split.draw_groups", crash)
+    run_market(adverts, outputs.root, model="baseline")
+    assert_same_table(outputs.read("market_mart").toArrow(), unbroken.read("market_mart").toArrow())
+
+
 def test_crashed_run_resumes_and_ends_like_an_unbroken_one(spark, adverts, unbroken, outputs, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(market_run, "opportunities", crash)
