@@ -17,7 +17,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial, reduce
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -50,6 +50,8 @@ _SETTLED: list[bool] = []
 # The number of a fit and the fields of some of its ``Rows``.
 Block = tuple[int, tuple]
 Branch = tuple[int, int]
+# The fields of some of a branch's ``Rows``, and what they add to its histogram.
+Parcel = tuple[Branch, tuple[tuple, np.ndarray | int]]
 Totals = dict[int, tuple[np.ndarray, ...]]
 
 
@@ -277,23 +279,32 @@ def _added(first: Totals, second: Totals) -> Totals:
     return first | second | {n: tuple(map(add, first[n], second[n])) for n in first.keys() & second.keys()}
 
 
-def _by_branch(requests: dict[int, _Request], blocks: Iterable[Block]) -> Iterator[tuple[Branch, tuple]]:
+def _by_branch(requests: dict[int, _Request], blocks: Iterable[Block]) -> Iterator[Parcel]:
+    """Branches differ widely in size and the tasks that send them do not, so these count the first histogram."""
     for number, rows in _current(requests, blocks):
-        places = requests[number].tree.places(rows, requests[number].level)
+        grower, _, tree, level = requests[number]
+        places = tree.places(rows, level)
         for place in np.flatnonzero(np.bincount(places)).tolist():
-            yield (number, place), tuple(rows.take(np.flatnonzero(places == place)))
+            own = rows.take(np.flatnonzero(places == place))
+            yield (number, place), (tuple(own), grower.histogram(own) if own.fitted else 0)
 
 
 def _finish_branches(
-    requests: dict[int, _Request], parts: Iterable[tuple[Branch, tuple]]
+    requests: dict[int, _Request], parcels: Iterable[Parcel]
 ) -> Iterator[tuple[Branch, list[np.ndarray], Totals]]:
-    """For each branch, the arrays of a tree in which it is grown, and the level 0 totals of its rows after that."""
-    gathered: dict[Branch, dict[bool, list[Rows]]] = {}
-    for branch, fields in parts:
-        rows = Rows(*fields)
-        gathered.setdefault(branch, {}).setdefault(rows.fitted, []).append(rows)
-    for (number, place), kinds in gathered.items():
-        blocks, (grower, _, crown, level) = list(map(Rows.joined, kinds.values())), requests[number]
+    """For each branch, the arrays of a tree in which it is grown, and the level 0 totals of its rows after that.
+
+    A branch's parcels arrive together. It grows once its fitted rows are there, and does not wait for the input to end.
+    """
+    for (number, place), own in groupby(parcels, key=itemgetter(0)):
+        grower, _, crown, level = requests[number]
+        arriving = ((Rows(*fields), counted) for _, (fields, counted) in own)
+        blocks, histogram, missing = [], 0, crown.sizes(level)[place]
+        while missing:
+            rows, counted = next(arriving)
+            blocks.append(rows)
+            histogram, missing = histogram + counted, missing - len(rows.residual) * rows.fitted
         tree = Tree(*map(np.copy, crown))
-        grower.finish(blocks, tree, level, place)
-        yield (number, place), list(tree), {number: grower.totals(grower.advanced(rows, [tree]) for rows in blocks)}
+        grower.finish(blocks, tree, level, place, histogram)
+        everything = chain(blocks, (rows for rows, _ in arriving))
+        yield (number, place), list(tree), {number: grower.totals(everything, unapplied=[tree])}

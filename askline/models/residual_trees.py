@@ -169,9 +169,18 @@ class Grower(NamedTuple):
             tree.records[places], tree.residual_sum[places] = side[:, gainers, cells]
         return bool(len(nodes))
 
-    def finish(self, blocks: Sequence[Rows], tree: Tree, level: int, place: int) -> None:
-        """Grow all that lies below one node from all of that node's rows."""
-        histogram, _ = self.totals(blocks)
+    def histogram(self, rows: Rows) -> np.ndarray:
+        """That of some fitted rows of one node."""
+        tally = _Tally(self.bin_counts, 1)
+        tally.add(rows, np.intp(0))
+        return tally.histogram()
+
+    def finish(
+        self, blocks: Sequence[Rows], tree: Tree, level: int, place: int, histogram: np.ndarray | None = None
+    ) -> None:
+        """Grow all that lies below one node from all of that node's rows, whose ``histogram`` may be known."""
+        if histogram is None:
+            histogram, _ = self.totals(blocks)
         while self.split(tree, level, histogram, place) and (level := level + 1) < self.depth:
             smaller = self._of_smaller_children(blocks, tree, level, range(place, place + histogram.shape[1]))
             histogram, place = with_siblings(smaller, histogram, tree, level, place), 2 * place

@@ -87,6 +87,33 @@ def test_trees_do_not_depend_on_how_the_rows_are_spread(spark, split, searched,
     assert max(branches, default=0) <= limit and bool(branches) == (limit > 25)
 
 
+def test_a_branch_grows_once_its_fitted_rows_are_there_and_still_measures_the_later_ones():
+    draw, grower = np.random.default_rng(8), Grower(np.array([20, 20]), 4, 5, 5, 0.5)
+    kinds = (True, False, True, False)
+    stored = [Rows(draw.integers(0, 20, (2, 300), np.uint8), draw.normal(size=300), fitted) for fitted in kinds]
+    stored = [own._replace(residual=own.residual + 3 * (own.bins[0] > 9)) for own in stored]
+    expected, tree = Tree.unsplit(4), Tree.unsplit(4)
+    grower.finish(stored, expected, 0, 0)
+    grower.split(tree, 0, grower.totals(stored)[0])
+    requests = {0: boosting_rounds._Request(grower, [], tree, 1)}
+    parcels = list(boosting_rounds._by_branch(requests, [(0, tuple(own)) for own in stored]))
+    grown_on_arrival, totals = [], {}
+
+    def arriving(place):
+        for parcel in parcels[place::2]:
+            grown_on_arrival.append(finishing.call_count > place)
+            yield parcel
+
+    with patch.object(Grower, "finish", autospec=True, side_effect=Grower.finish) as finishing:
+        for place in (0, 1):
+            ((_, arrays, own),) = boosting_rounds._finish_branches(requests, arriving(place))
+            tree.graft(Tree(*arrays), 1, place)
+            totals = boosting_rounds._added(totals, own)
+    assert grown_on_arrival == [False, False, False, True] * 2
+    assert all(map(np.array_equal, tree, expected))
+    assert all(map(np.array_equal, totals[0], grower.totals(stored, unapplied=[expected])))
+
+
 def test_losing_the_cached_rows_changes_nothing(split, searched):
     grow = Booster._grow
 
