@@ -17,10 +17,10 @@ from askline.models.boosting import BoostedModel
 from askline.models.fair_price import PREDICTORS, FairPriceModel
 from askline.models.manifest import Manifest
 from askline.models.split import split_rule
-from askline.operators.frames import aggregate, derive, only_row
+from askline.operators.frames import derive
 from askline.plans.decisions import RunCounts, record_decisions
 from askline.plans.ingestion import ingest_exports, numbered
-from askline.plans.preparation import deduplicate, prepare_listings
+from askline.plans.preparation import deduplicate, prepare_listings, was_deduplicated
 from askline.plans.publishing import write_report, write_summaries
 from askline.plans.training import evaluate_on_test_rows, train_with_benchmarks, train_with_log
 from askline.schemas import SCRAPE, require_columns
@@ -134,16 +134,17 @@ class _Run:
     split: str | None = None
 
     def request(self) -> dict:
-        """What must be the same for a restart to be the same run: the scrape's content and the options."""
-        content = aggregate(self.scrape, records="count(*)", digest=f"bit_xor(xxhash64({', '.join(SCRAPE)}))")
+        """What must be the same, besides the scrape's content, for a restart to be the same run."""
         options = {"model": self.kind, "retrain": self.retrain, "benchmarks": self.benchmarks}
-        return {"scrape": only_row(content).asDict(), **options, "settings": json.loads(self.settings.to_json())}
+        return {**options, "settings": json.loads(self.settings.to_json())}
 
     def resume(self, request: dict) -> None:
         """Take over the finished stages of an interrupted run of the same request, as far as they are still whole."""
         outputs = self.outputs
         state = outputs.read_json(_STATE, default={})
         tables = state.get("tables", {}) if state.get("status") == "unfinished" and state["request"] == request else {}
+        if tables and not was_deduplicated(self.scrape, outputs):
+            tables = {}
 
         def is_whole(stage: str) -> bool:
             has_model = stage != "train" or FairPriceModel.is_saved_at(outputs.spark, outputs.path("model"))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from askline.config import DEFAULTS, CleaningRules, Settings
 from askline.market.cleaning import AREA_WAS_RECOVERED, accepted, count_reasons, rejects, screen
@@ -10,7 +11,7 @@ from askline.market.tiers import PRICE_CELL, rank_towns, tier_table
 from askline.operators.frames import aggregate, derive, only_row, row_count
 from askline.operators.lookup import Lookup
 from askline.reposts.exact import kept_adverts, mark_reposts, removal_audit
-from askline.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+from askline.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES, SCRAPE
 from askline.session import together
 from askline.sources.scrapes import export_scrape, read_scrape
 from askline.sources.tables import Outputs
@@ -22,6 +23,9 @@ ANALYTICAL_COLUMNS = (
 )
 TIER_COLUMNS = ("tier_score", "market_tier", "luxury_location_indicator")
 _ALSO_STORED = ("log_price_per_sqm", "market_region_original", "title", "detail_url", "listed_date")
+_SOURCE = "deduplication.json"
+_ROW_HASH = f"xxhash64({', '.join(SCRAPE)})"
+_CONTENT = {"records": "count(*)", "digest": "bit_xor(_row_hash)"}
 
 
 class RowsLostError(RuntimeError):
@@ -29,17 +33,29 @@ class RowsLostError(RuntimeError):
 
 
 def deduplicate(scrape: DataFrame, outputs: Outputs) -> DataFrame:
-    """Publish ``deduplicated_listings`` and the ``repost_audit``, and return the former."""
-    marked = mark_reposts(scrape)
+    """Publish ``deduplicated_listings`` and the ``repost_audit``, and return the former.
+
+    Writing the listings reads the whole scrape anyway, so its digest for ``deduplication.json`` is taken on the way.
+    """
+    marked, content = mark_reposts(scrape), Observation()
+    measures = (F.expr(value).alias(name) for name, value in _CONTENT.items())
+    digested = derive(marked, _row_hash=_ROW_HASH).observe(content, *measures).drop("_row_hash")
     kept, audit = together(
         outputs.spark,
-        lambda: outputs.write("deduplicated_listings", kept_adverts(marked)),
+        lambda: outputs.write("deduplicated_listings", kept_adverts(digested)),
         lambda: outputs.write("repost_audit", removal_audit(marked)),
     )
     _check_balance("repost removal", *together(outputs.spark, scrape.count, kept.count, audit.count))
+    outputs.write_json(_SOURCE, content.get)
     return kept
 
 
+def was_deduplicated(scrape: DataFrame, outputs: Outputs) -> bool:
+    """Whether a scrape has the content of the one that ``deduplicate`` last finished there. It reads all of it."""
+    content = only_row(aggregate(derive(scrape, _row_hash=_ROW_HASH), **_CONTENT))
+    return outputs.read_json(_SOURCE, default={}) == content.asDict()
+
+
 def export_deduplicated(scrape: DataFrame, outputs: Outputs) -> DataFrame:
     """Export the canonical adverts as the gzip CSV source of the output folder.
 

@@ -6,12 +6,13 @@ import pytest
 from askline.__main__ import main
 from askline.config import Settings
 from askline.models.manifest import Manifest
-from askline.operators.frames import local_table
+from askline.operators.frames import derive, local_table
 from askline.plans import market_run
 from askline.plans.assurance import check_run
 from askline.plans.decisions import LOG_COLUMNS, RunCounts, record_decisions
 from askline.plans.market_run import LISTING_TABLES, is_complete, run_market, tables_of_last_run
 from askline.plans.monitoring import report_drift
+from askline.plans.preparation import deduplicate, was_deduplicated
 from askline.plans.refresh import CurrentListings, ExclusionLog, location_changes, publish_locations
 from askline.plans.valuations import match_subjects, value_subjects
 from askline.schemas import ADVERT, PERSONAL_PREFIXES
@@ -181,6 +182,21 @@ def test_unfinished_run_is_not_resumed_with_another_scrape(spark, outputs):
         assert column(outputs.read("deduplicated_listings"), "price_egp") == [price]
 
 
+def test_a_fresh_run_does_not_read_its_scrape_before_the_first_stage(adverts, outputs, monkeypatch):
+    unreadable = derive(adverts, description="string(raise_error('a failure made up for the test'))")
+    monkeypatch.setattr(market_run, "deduplicate", lambda *_: None)
+    run_market(unreadable, outputs.root, stop_after="deduplicate")
+    assert list(outputs.read_json("run_state.json")["tables"]) == ["deduplicate"]
+
+
+def test_the_digest_taken_while_deduplicating_covers_the_removed_adverts_too(spark, outputs, either_size):
+    changes = [{}, {}, {"listing_type": "project_recommendation"}]
+    given = scrape(spark, changes)
+    assert deduplicate(given, outputs).count() < len(changes) and was_deduplicated(given, outputs)
+    assert not was_deduplicated(derive(given, title="IF(source_order = 2, 'edited', title)"), outputs)
+    assert deduplicate(given.limit(0), outputs).isEmpty() and was_deduplicated(given.limit(0), outputs)
+
+
 def test_command_line_checks_a_run_and_values_subjects(spark, adverts, unbroken, outputs, capsys):
     outputs.write("scrape", adverts)
     outputs.write("subjects", subjects(spark, [{}, {"area_sqm": 5.0}]))
